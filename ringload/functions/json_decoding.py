@@ -8,11 +8,14 @@ regular expression first marks every scalar, turning the string ``"ab"`` into ``
 Everything runs in the JVM.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ringload.functions.columns import any_of, bind
+from ringload.functions.times import epoch_micros
 
 _MARK = "|"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
@@ -24,9 +27,11 @@ _MARKED_SCALAR = rf'(?s)(")\|({_STRING_BODY}")|"({_NUMBER})\|"'
 
 # Written behind each document. It has no mark, so no document can contain it.
 _END = "end"
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FAULT = "fault"
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _FAULT}
 _OBJECT_TYPES = (T.StructType, T.MapType)
 _ANY_OBJECT = T.MapType(T.StringType(), T.StringType())
+_TIME_WITH_OFFSET = r":.*[Z+-]"
 
 # Byte-order marks, and the hex digits of valid UTF-16 in each byte order: single units or pairs.
 _UTF8_BOM = b"\xef\xbb\xbf"
@@ -107,23 +112,26 @@ def _only_object(text: Column, shape: T.DataType) -> Column:
     """The parts of the object that makes up the whole text, else null."""
     if isinstance(shape, T.StructType):
         shape = T.StructType([*shape.fields, T.StructField(_END, T.StringType())])
-    values = _values_before(text, f'{{"{_END}":""}}', shape)
-    return bind(values, lambda found: F.when(_second_of_two(found)[_END].isNotNull(), found[0]))
+    return _sole(text, shape, f'{{"{_END}":""}}', lambda last: last[_END].isNotNull())
 
 
 def _only_value(text: Column) -> Column:
     """The value that makes up the whole text, as one part, else null."""
-    values = _values_before(text, f'"{_END}"', T.StringType())
-    return bind(values, lambda found: F.when(_second_of_two(found) == _END, found[0]))
+    return _sole(text, T.StringType(), f'"{_END}"', lambda last: last == _END)
 
 
-def _values_before(text: Column, end: str, shape: T.DataType) -> Column:
+def _sole(text: Column, shape: T.DataType, end: str, is_end: Callable[[Column], Column]) -> Column:
+    """Parse the text as the first of two values in a list. It is whole if the second is ``end``."""
     marked = F.regexp_replace(text, _SCALAR, f'"$2{_MARK}$1"')
-    return F.from_json(F.concat(F.lit("["), marked, F.lit(f",{end}]")), T.ArrayType(shape), _STANDARD_JSON)
+    wrapper = T.StructType().add("values", T.ArrayType(shape)).add(_FAULT, T.StringType())
+    parsed = F.from_json(F.concat(F.lit('{"values":['), marked, F.lit(f",{end}]}}")), wrapper, _STANDARD_JSON)
 
+    def first(found: Column) -> Column:
+        # Spark keeps what it read around a syntax error, and reports the error only in the fault field.
+        values = found["values"]
+        return F.when(found[_FAULT].isNull() & (F.size(values) == 2) & is_end(F.get(values, 1)), values[0])
 
-def _second_of_two(values: Column) -> Column:
-    return F.when(F.size(values) == 2, values[1])
+    return bind(parsed, first)
 
 
 def _shape(data_type: T.DataType) -> T.DataType:
@@ -151,7 +159,12 @@ def _convert(part: Column, data_type: T.DataType) -> Column:
         return F.when(_is_string(part), F.try_to_binary(_unmarked(part), F.lit("base64")))
     if isinstance(data_type, T.VariantType):
         return F.when(part.isNotNull(), F.try_parse_json(_as_json(part)))
-    return F.when(_is_string(part), _unmarked(part).try_cast(data_type))
+    text = F.when(_is_string(part), _unmarked(part))
+    if isinstance(data_type, T.TimestampType):
+        # A time without an offset is in UTC, not in the session's zone.
+        in_utc = F.timestamp_micros(epoch_micros(text.try_cast("timestamp_ntz"), T.TimestampNTZType()))
+        return F.when(text.rlike(_TIME_WITH_OFFSET), text.try_cast(data_type)).otherwise(in_utc)
+    return text.try_cast(data_type)
 
 
 def _assemble(parts: Column, data_type: T.DataType) -> Column:
@@ -162,10 +175,12 @@ def _assemble(parts: Column, data_type: T.DataType) -> Column:
         return _assemble_list(parts, data_type.elementType)
 
     def assemble_map(members: Column) -> Column:
-        names = F.transform(members["key"], _unmarked)
-        return F.map_from_arrays(names, _assemble_list(members["value"], data_type.valueType))
+        keys = F.transform(members["key"], lambda name: _unmarked(name).try_cast(data_type.keyType))
+        if not isinstance(data_type.keyType, T.StringType):
+            keys = F.when(F.size(F.array_distinct(F.array_compact(keys))) == F.size(members), keys)
+        return F.map_from_arrays(keys, _assemble_list(members["value"], data_type.valueType))
 
-    return bind(_last_members(parts), assemble_map).try_cast(data_type)
+    return bind(_last_members(parts), assemble_map)
 
 
 def _assemble_struct(parts: Column, data_type: T.StructType) -> Column:

@@ -27,7 +27,8 @@ def with_token(rows: DataFrame, partition_key: Sequence[str]) -> DataFrame:
     first = rows.schema[partition_key[0]]
     width = FIXED_WIDTHS.get(type(first.dataType))
     if width and len(partition_key) == 1:
-        hashed = rows.withColumn(_HASH, key_bits(column(first.name), first.dataType))
+        # A constant key would otherwise be copied into every use of every step.
+        hashed = rows.withColumn(_HASH, once(key_bits(column(first.name), first.dataType)))
         for step in short_key_steps(width, _HASH, _HELPER):
             hashed = hashed.withColumns({name: F.expr(sql) for name, sql in step.items()})
     else:

@@ -17,7 +17,7 @@ from ringload.operators.documents import (
 from ringload.operators.validation import Screened, key_fault, split_by_reason
 from ringload.plans.exports import bulk_export
 from ringload.plans.spec import TableSpec
-from ringload.sources.datasets import scan_parquet
+from ringload.sources.outputs import write_once
 from ringload.sources.scratch import materialize
 from ringload.sources.storage import StoragePath
 from ringload.sources.table import KeyedTable
@@ -91,5 +91,4 @@ def export_latest_feedback(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def _store_by_outcome(decoded: DataFrame, document: str, folder: StoragePath) -> DataFrame:
     """Write one folder per outcome in a single pass. All folders but ``outcome=ok`` are the quarantine."""
-    keep_undecoded(decoded, document).write.partitionBy(OUTCOME).parquet(str(folder))
-    return scan_parquet(folder.spark, folder, decoded.schema)
+    return write_once(keep_undecoded(decoded, document), folder, OUTCOME)

@@ -16,7 +16,8 @@ from ringload.operators.layout import (
 from ringload.operators.upsert import latest_by_key
 from ringload.operators.validation import split_rejects
 from ringload.session import run_together
-from ringload.sources.datasets import dataset_size, scan_parquet
+from ringload.sources.datasets import dataset_size
+from ringload.sources.outputs import produce_once, write_once
 from ringload.sources.runs import read_runs, with_stored_position, write_sorted_runs
 
 
@@ -24,14 +25,10 @@ def write_size_partitions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, partition_mib: int = PARTITION_MIB
 ) -> DataFrame:
     """Deal all rows to one file per 256 MiB of input, whatever their keys, each sorted by the first column."""
-    recs, folder = read_input(spark, data_dir, "user_recs"), output_folder(spark, out_dir) / "partitions"
-    size = dataset_size(spark, input_path(data_dir, "user_recs"))
-    numbered = sort_partitions(repartition_by_size(recs, size, partition_mib)).withColumn(
-        "partition_id", F.spark_partition_id()
-    )
-    # One file per partition, so that a row's place in its file is its place in the partition.
-    numbered.write.option("maxRecordsPerFile", 0).parquet(str(folder))
-    return scan_parquet(spark, folder, numbered.schema).select(
+    recs, size = read_input(spark, data_dir, "user_recs"), dataset_size(spark, input_path(data_dir, "user_recs"))
+    partitions = sort_partitions(repartition_by_size(recs, size, partition_mib))
+    numbered = partitions.withColumn("partition_id", F.spark_partition_id())
+    return write_once(numbered, output_folder(spark, out_dir) / "partitions").select(
         F.lit(partitions_for_size(size, partition_mib)).alias("partition_count"),
         "partition_id",
         (F.col("_metadata.row_index") + 1).alias("row_position"),
@@ -46,11 +43,10 @@ def write_by_writer(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, writers: int = DEFAULT_WRITERS
 ) -> DataFrame:
     """Deal all rows evenly to a fixed number of writers, each with its own file, however skewed the keys."""
-    folder = output_folder(spark, out_dir) / "writers"
     dealt = repartition_for_writers(read_input(spark, data_dir, "user_recs"), writers)
     numbered = dealt.withColumn("writer_id", F.spark_partition_id())
-    numbered.write.parquet(str(folder))
-    return scan_parquet(spark, folder, numbered.schema).select("writer_id", "user_id", "surface", "item_id", "run_id")
+    stored = write_once(numbered, output_folder(spark, out_dir) / "writers")
+    return stored.select("writer_id", "user_id", "surface", "item_id", "run_id")
 
 
 def write_recommendation_runs(
@@ -60,10 +56,10 @@ def write_recommendation_runs(
     folder, key = output_folder(spark, out_dir), RECOMMENDATIONS.primary_key
     accepted, rejected = split_rejects(read_input(spark, data_dir, "user_recs"), RECOMMENDATIONS)
     winners = latest_by_key(with_token(accepted, RECOMMENDATIONS.partition_key), [TOKEN, *key], LATEST_SCORING)
-    run_together(
+    runs, _ = run_together(
         spark,
-        lambda: write_sorted_runs(winners, RECOMMENDATIONS, folder / "runs", ranges),
-        lambda: rejected.hint("rebalance").write.parquet(str(folder / "quarantine")),
+        lambda: produce_once(folder / "runs", lambda path: write_sorted_runs(winners, RECOMMENDATIONS, path, ranges)),
+        lambda: write_once(rejected.hint("rebalance"), folder / "quarantine"),
     )
-    stored = with_stored_position(read_runs(spark, folder / "runs", winners.schema))
+    stored = with_stored_position(read_runs(spark, runs, winners.schema))
     return stored.select(*key, TOKEN, RANGE_ID, "row_position")

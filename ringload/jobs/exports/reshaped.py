@@ -41,7 +41,8 @@ def export_top_lists(spark: SparkSession, data_dir: str, out_dir: str | None = N
         lists = best.groupBy(*TOP_LISTS.primary_key).agg(
             F.sort_array(F.collect_list(entry)).alias("entries"), F.max("score").alias("top_score")
         )
-        return lists.select(*TOP_LISTS.primary_key, F.col("entries.item_id").alias("item_ids"), "entries.reasons", "top_score")
+        item_ids = F.col("entries.item_id").alias("item_ids")
+        return lists.select(*TOP_LISTS.primary_key, item_ids, "entries.reasons", "top_score")
 
     table = KeyedTable(spark, output_folder(spark, out_dir), TOP_LISTS)
     append_export(_latest_scorings(spark, data_dir).transform(top_lists).one_row_per_key(), table, writers=None)

@@ -14,7 +14,7 @@ from ringload.operators.ring import OWNER, REPLICAS, Ring, node_load
 from ringload.operators.sampling import sample_partitions
 from ringload.operators.validation import loadable_rows
 from ringload.session import run_together
-from ringload.sources.datasets import scan_parquet
+from ringload.sources.outputs import write_once
 
 # For each type of partition key, an input column of that type.
 KEY_SOURCES = {
@@ -62,7 +62,7 @@ def route_recommendations(spark: SparkSession, data_dir: str, out_dir: str | Non
     recs = read_input(spark, data_dir, "user_recs").where(F.col("user_id").isNotNull())
     owned = ring.route(with_token(recs, ["user_id"])).drop(REPLICAS)
     # Rebalancing gives each node few, large files, and splits the share of a node with a hot user.
-    owned.hint("rebalance", OWNER).write.partitionBy(OWNER).parquet(str(output_folder(spark, out_dir) / "by_node"))
+    write_once(owned.hint("rebalance", OWNER), output_folder(spark, out_dir) / "by_node", OWNER)
     users = recs.groupBy("user_id").agg(F.count("*").alias("input_rows"))
     return ring.route(with_token(users, ["user_id"])).select("user_id", TOKEN, OWNER, REPLICAS, "input_rows")
 
@@ -84,8 +84,7 @@ def export_user_sample(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     def copy(name: str) -> DataFrame:
         sample = sample_partitions(read_input(spark, data_dir, name), ["user_id"], one_in)
-        sample.write.parquet(str(folder / name))
-        return scan_parquet(spark, folder / name, sample.schema).select("user_id", F.lit(name).alias("input"))
+        return write_once(sample, folder / name).select("user_id", F.lit(name).alias("input"))
 
     copies = reduce(DataFrame.unionByName, run_together(spark, *(partial(copy, name) for name in SAMPLED_INPUTS)))
     counts = [F.count_if(F.col("input") == name).alias(label) for name, label in SAMPLED_INPUTS.items()]

@@ -33,8 +33,8 @@ KEY_CANDIDATES = {
 def measure_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored size of each large input, and how many runs a bulk export of it would write."""
     sizes = [(name, dataset_size(spark, input_path(data_dir, name))) for name in LARGE_INPUTS]
-    measured = local_frame(spark, sizes, "dataset string, size_bytes long").withColumns(size_columns(F.col("size_bytes")))
-    return measured.withColumn("write_partitions", F.col("write_partitions").cast("int"))
+    planned = local_frame(spark, sizes, "dataset string, size_bytes long").withColumns(size_columns("size_bytes"))
+    return planned.withColumn("write_partitions", F.col("write_partitions").cast("int"))
 
 
 def plan_backlog(spark: SparkSession, data_dir: str, root: str = "/results") -> DataFrame:

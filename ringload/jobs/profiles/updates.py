@@ -11,12 +11,13 @@ from ringload.operators.history import change_counts, late_overwrites
 from ringload.operators.upsert import latest_by_key
 from ringload.operators.validation import loadable_rows
 from ringload.plans.exports import append_export
-from ringload.plans.series import append_series, land_by_day
+from ringload.plans.series import append_by_day
 from ringload.sources.table import KeyedTable
 
 PROFILE_STATE = replace(PROFILES, name="profile_state")
 EXPIRING_PROFILES = replace(PROFILES, ttl_seconds=25 * 86_400)
 
+FEED = "profile_updates"
 # What a narrow export overwrites, beside the time of the change.
 UPDATED = ("segment", "points")
 
@@ -26,10 +27,8 @@ def append_profile_updates(spark: SparkSession, data_dir: str, out_dir: str | No
 
     A later export replaces a user's whole row, even with nulls or an older change.
     """
-    folder, updates = output_folder(spark, out_dir), read_input(spark, data_dir, "profile_updates")
-    table = KeyedTable(spark, folder, PROFILE_STATE)
-    table.define(updates.schema)
-    append_series(land_by_day(updates, "export_day", folder / "landed"), table, order_by=LATEST_CHANGE)
+    table = KeyedTable(spark, output_folder(spark, out_dir), PROFILE_STATE)
+    append_by_day(read_input(spark, data_dir, FEED), FEED, "export_day", table, order_by=LATEST_CHANGE)
     return table.read()
 
 
@@ -38,12 +37,10 @@ def merge_profile_exports(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     Updates carry only some columns. The others keep their values, or stay null for new users.
     """
-    folder = output_folder(spark, out_dir)
-    table = KeyedTable(spark, folder, PROFILES)
+    table = KeyedTable(spark, output_folder(spark, out_dir), PROFILES)
     append_export(input_dataset(spark, data_dir, "user_profiles"), table, writers=None, order_by=LATEST_CHANGE)
-    days = land_by_day(read_input(spark, data_dir, "profile_updates"), "export_day", folder / "landed")
-    narrow = {day: updates.transform(lambda rows: rows.drop("export_day")) for day, updates in days.items()}
-    append_series(narrow, table, writers=None, order_by=LATEST_CHANGE)
+    updates = read_input(spark, data_dir, FEED)
+    append_by_day(updates, FEED, "export_day", table, store_day=False, writers=None, order_by=LATEST_CHANGE)
     table.compact()
     return table.read()
 
@@ -56,16 +53,14 @@ def live_profile_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     full = read_input(spark, data_dir, "user_profiles").select(
         "user_id", "updated_at", "display_name", "home_region", *UPDATED
     )
-    narrow = read_input(spark, data_dir, "profile_updates").select("user_id", "updated_at", *UPDATED)
+    narrow = read_input(spark, data_dir, FEED).select("user_id", "updated_at", *UPDATED)
     writes = [loadable_rows(rows, PROFILES) for rows in (full, narrow)]
     return live_cells(writes, EXPIRING_PROFILES, "updated_at", REPORT_TIME)
 
 
 def profile_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export day, how many users it inserted, changed, blanked or rewrote unchanged."""
-    profiles, updates = (
-        loadable_rows(read_input(spark, data_dir, name), PROFILES) for name in ("user_profiles", "profile_updates")
-    )
+    profiles, updates = (loadable_rows(read_input(spark, data_dir, name), PROFILES) for name in ("user_profiles", FEED))
     initial = latest_by_key(profiles, ["user_id"], LATEST_CHANGE)
     exports = latest_by_key(updates, ["user_id", "export_day"], LATEST_CHANGE)
     return change_counts(initial, exports, ["user_id"], "export_day", UPDATED)
@@ -73,6 +68,6 @@ def profile_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_profile_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports that replaced a user's row by an older change, with the row that they replaced."""
-    updates = read_input(spark, data_dir, "profile_updates").where(F.col("user_id").isNotNull())
+    updates = read_input(spark, data_dir, FEED).where(F.col("user_id").isNotNull())
     found = late_overwrites(updates, ["user_id"], "export_day", "updated_at")
     return found.withColumnsRenamed({"replaced_export": "replaced_day", "replaced_at": "replaced_updated_at"})

@@ -11,7 +11,8 @@ from ringload.operators.profiling import column_profile
 from ringload.operators.validation import REASON, repair_rejects, split_rejects
 from ringload.plans.exports import append_export
 from ringload.session import run_together
-from ringload.sources.datasets import Dataset, scan_parquet
+from ringload.sources.datasets import Dataset
+from ringload.sources.outputs import write_once
 from ringload.sources.table import KeyedTable
 
 # The latest edit wins whichever export carries it, so a repaired edit never replaces a newer one.
@@ -32,12 +33,11 @@ def screen_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Write the loadable edits and the rejects apart, and return each reject's reason and key size."""
     folder = output_folder(spark, out_dir)
     accepted, rejected = split_rejects(read_input(spark, data_dir, "item_catalog"), CATALOG)
-    run_together(
+    _, stored = run_together(
         spark,
-        lambda: accepted.write.parquet(str(folder / "accepted")),
-        lambda: rejected.hint("rebalance").write.parquet(str(folder / "rejected")),
+        lambda: write_once(accepted, folder / "accepted"),
+        lambda: write_once(rejected.hint("rebalance"), folder / "rejected"),
     )
-    stored = scan_parquet(spark, folder / "rejected", rejected.schema)
     return stored.select("edit_id", F.octet_length("sku").alias("sku_bytes"), F.col(REASON).alias("reason"))
 
 

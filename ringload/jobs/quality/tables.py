@@ -64,7 +64,8 @@ def export_clean_datasets(spark: SparkSession, data_dir: str, out_dir: str | Non
         return name, table.exports()[source.name].accepted_rows, 0, True, table.read().count()
 
     outcomes = run_together(spark, *(partial(attempt, name, spec) for name, spec in STRICT_EXPORTS.items()))
-    return local_frame(spark, outcomes, "dataset string, input_rows long, bad_rows long, exported boolean, table_rows long")
+    schema = "dataset string, input_rows long, bad_rows long, exported boolean, table_rows long"
+    return local_frame(spark, outcomes, schema)
 
 
 def overwritten_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

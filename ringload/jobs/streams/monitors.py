@@ -65,6 +65,7 @@ def monitor_catalog_edits(
             )
             add_to_totals(verdicts, name, counts, {"edit_day": F.max, "edit_count": F.sum})
 
-    catch_up(stream_input(spark, data_dir, "item_catalog", batch_bytes), handle, folder / "checkpoints" / counts.spec.name)
+    feed = stream_input(spark, data_dir, "item_catalog", batch_bytes)
+    catch_up(feed, handle, folder / "checkpoints" / counts.spec.name)
     day_share = F.col("edit_count") / F.sum("edit_count").over(Window.partitionBy("edit_day"))
     return counts.read().select("edit_day", "verdict", "edit_count", day_share.alias("day_share"))

@@ -41,7 +41,7 @@ def export_backlog(listing: DataFrame, root: str) -> DataFrame:
             F.bool_or(is_dataset).alias("_dataset"),
         )
     )
-    sizes = [value.alias(label) for label, value in size_columns(F.col("size_bytes")).items()]
+    sizes = [value.alias(label) for label, value in size_columns("size_bytes").items()]
     return folders.where("_dataset").select(
         "dataset_path", "file_count", "size_bytes", *sizes, "exported", "changed_since"
     )

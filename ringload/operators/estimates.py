@@ -1,6 +1,8 @@
-"""Cheap estimates for planning an export. Each one states its error and uses a sketch of fixed size."""
+"""Cheap estimates for planning an export. Each one states its error and uses a sketch of fixed size.
+
+Sketches of the input are merged in two levels, so that no task receives one from every file.
+"""
 
-from bisect import bisect_left
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -14,10 +16,11 @@ from ringload.sources.local import local_frame
 
 # Theta sketches of 2^14 entries: exact below that, else within about 0.8% (one standard error).
 _DISTINCT_LOG_ENTRIES = 14
-# Quantile sketches are off by at most one part in this many rows.
+# Quantiles of partition sizes are off by at most one part in this many partitions.
 _QUANTILE_ACCURACY = 10_000
-# Quantile sketches compute in doubles, which hold a token exactly once these low bits are dropped.
-_INEXACT_BITS = 11
+# KLL sketches of this size keep tokens exact and are within 0.0005 in rank, 99 times in 100.
+_TOKEN_SKETCH_SIZE = 8192
+_MERGE_GROUPS = 256
 
 
 def estimate_table_size(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -25,16 +28,14 @@ def estimate_table_size(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
     Keys are not shuffled, and the estimates depend neither on row order nor on repeats.
     """
-
-    def distinct(names: Sequence[str]) -> Column:
-        sketch = F.theta_sketch_agg(F.xxhash64(*columns(names)), _DISTINCT_LOG_ENTRIES)
-        return F.theta_sketch_estimate(sketch)
-
-    return rows.where(~any_null(spec.primary_key)).agg(
-        F.count("*").alias("keyed_rows"),
-        distinct(spec.partition_key).alias("est_partitions"),
-        distinct(spec.primary_key).alias("est_table_rows"),
+    keys = {"est_partitions": spec.partition_key, "est_table_rows": spec.primary_key}
+    sketches = (
+        F.theta_sketch_agg(F.xxhash64(*columns(key)), _DISTINCT_LOG_ENTRIES).alias(name) for name, key in keys.items()
     )
+    keyed = rows.where(~any_null(spec.primary_key))
+    partial = keyed.groupBy(_merge_group()).agg(F.count("*").alias("_rows"), *sketches)
+    estimates = (F.theta_sketch_estimate(F.theta_union_agg(name, _DISTINCT_LOG_ENTRIES)).alias(name) for name in keys)
+    return partial.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("keyed_rows"), *estimates)
 
 
 def partition_size_quantiles(rows: DataFrame, spec: TableSpec, quantiles: Sequence[float]) -> DataFrame:
@@ -63,9 +64,11 @@ def hot_values(rows: DataFrame, names: Sequence[str], share: float) -> DataFrame
     # The sketch's error is at most 3.5 rows per tracked item, out of all rows that it has seen.
     tracked, reported = int(20 / share), int(2 / share)
     cells = rows.unpivot([], columns(names), "key_column", "key_value").where(F.col("key_value").isNotNull())
-    sketches = cells.groupBy("key_column").agg(
-        F.expr(f"approx_top_k(key_value, {reported}, {tracked})").alias("_top"), F.count("*").alias("total_rows")
+    partial = cells.groupBy("key_column", _merge_group()).agg(
+        F.expr(f"approx_top_k_accumulate(key_value, {tracked})").alias("_sketch"), F.count("*").alias("_rows")
     )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(_sketch, {tracked}), {reported})")
+    sketches = partial.groupBy("key_column").agg(top.alias("_top"), F.sum("_rows").alias("total_rows"))
     values = sketches.select("key_column", F.inline("_top").alias("key_value", "est_rows"), "total_rows")
     return values.where(F.col("est_rows") >= 0.75 * share * F.col("total_rows"))
 
@@ -74,29 +77,31 @@ def balanced_splits(rows: DataFrame, runs: int) -> DataFrame:
     """The ``runs - 1`` tokens that divide rows with a ``token`` into runs of about equal row count.
 
     A run ends with its split token, so no partition is divided, and a hot one can make neighbouring
-    splits equal. A first pass sketches the quantiles, to 0.0001 in rank; a second counts the rows up
-    to each split exactly. Only a few numbers per run leave the executors.
+    splits equal. A first pass sketches the quantiles; a second counts the rows up to each split
+    exactly. Only a few numbers per run leave the executors.
     """
-    coarse = F.shiftright(TOKEN, _INEXACT_BITS)
-    tokens = rows.select(TOKEN, coarse.alias("_coarse")).where(F.col(TOKEN).isNotNull())
-    shares = [split / runs for split in range(1, runs)]
-    cuts = tokens.agg(F.percentile_approx("_coarse", shares, _QUANTILE_ACCURACY)).first()[0] if shares else None
-
-    splits = []
-    if cuts:
-        ends = sorted(set(cuts))
-        stretch = _count_below(F.col("_coarse"), ends)
-        stretches = sorted(tokens.groupBy(stretch).agg(F.max(TOKEN), F.count("*")).collect())
-        through = list(accumulate(count for _, _, count in stretches))
-        places = (bisect_left(ends, cut) for cut in cuts)
-        splits = [(no, stretches[place][1], through[place], through[-1]) for no, place in enumerate(places, 1)]
+    tokens = rows.select(TOKEN).where(F.col(TOKEN).isNotNull())
+    partial = tokens.groupBy(_merge_group()).agg(F.kll_sketch_agg_bigint(TOKEN, _TOKEN_SKETCH_SIZE).alias("_sketch"))
+    shares = F.lit([split / runs for split in range(1, runs)]).cast("array<double>")
+    quantiles = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("_sketch", _TOKEN_SKETCH_SIZE), shares)
+    cuts = partial.agg(F.when(F.count("*") > 0, quantiles)).first()[0] or []
+
+    ends = sorted(set(cuts))
+    counts = dict(tokens.groupBy(_count_below(F.col(TOKEN), ends).alias("_stretch")).count().collect()) if ends else {}
+    through = dict(zip(ends, accumulate(counts[stretch] for stretch in range(len(ends)))))
+    splits = [(number, cut, through[cut], sum(counts.values())) for number, cut in enumerate(cuts, 1)]
     return local_frame(rows.sparkSession, splits, "split_no int, split_token long, rows_through long, total_rows long")
 
 
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("_group")
+
+
 def _count_below(value: Column, bounds: Sequence[int], skipped: int = 0) -> Column:
     """How many of the ascending ``bounds`` are less than the value, by binary search."""
     if not bounds:
         return F.lit(skipped)
     middle = len(bounds) // 2
     lower = _count_below(value, bounds[:middle], skipped)
-    return F.when(value <= bounds[middle], lower).otherwise(_count_below(value, bounds[middle + 1 :], skipped + middle + 1))
+    upper = _count_below(value, bounds[middle + 1 :], skipped + middle + 1)
+    return F.when(value <= bounds[middle], lower).otherwise(upper)

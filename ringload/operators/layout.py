@@ -17,11 +17,11 @@ def partitions_for_size(size_bytes: int, partition_mib: int = PARTITION_MIB) ->
     return max(1, size_bytes // (partition_mib * MIB))
 
 
-def size_columns(size_bytes: Column) -> dict[str, Column]:
+def size_columns(size_bytes: str) -> dict[str, Column]:
     """``size_mib`` and ``write_partitions`` for a column of sizes, as in :func:`partitions_for_size`."""
 
     def whole(unit: int) -> Column:
-        return F.greatest(F.call_function("div", size_bytes, F.lit(unit)), F.lit(1))
+        return F.greatest(F.call_function("div", column(size_bytes), F.lit(unit)), F.lit(1))
 
     return {"size_mib": whole(MIB), "write_partitions": whole(PARTITION_MIB * MIB)}
 

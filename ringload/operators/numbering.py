@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -37,13 +37,15 @@ def count_earlier(
     per_group = per_group or {}
     amount = F.lit(1) if counted is None else F.when(counted, 1).otherwise(0)
     spread = rows.repartitionByRange(*columns(group), *columns(order))
+    marked = spread.withColumns({_SLICE: F.spark_partition_id(), _COUNTED: amount})
     # The cuts come from a sample. Writing them down lets both readers below see the same slices.
-    sliced = materialize(spread.withColumns({_SLICE: F.spark_partition_id(), _COUNTED: amount}))
+    written = Observation()
+    sliced = materialize(marked.observe(written, F.max(_SLICE).alias("last")))
+    slices = (written.get["last"] or 0) + 1
 
     keys = [_SLICE, *group]
-    summaries = sliced.groupBy(*columns(keys)).agg(
-        F.sum(_COUNTED).alias(_COUNTED), *(combine(value).alias(name) for name, (combine, value) in per_group.items())
-    )
+    extras = (combine(value).alias(name) for name, (combine, value) in per_group.items())
+    summaries = sliced.groupBy(*columns(keys)).agg(F.sum(_COUNTED).alias(_COUNTED), *extras)
     whole_group = Window.partitionBy(*columns(group))
     offsets = summaries.select(
         *(column(name).alias(f"_key_{place}") for place, name in enumerate(keys)),
@@ -52,10 +54,14 @@ def count_earlier(
         *(combine(F.col(name)).over(whole_group).alias(name) for name, (combine, _) in per_group.items()),
     )
 
+    # One task per slice on both sides, which serves the join and the window and keeps them balanced.
+    same_group = [column(name).eqNullSafe(F.col(f"_key_{place}")) for place, name in enumerate(group, 1)]
+    joined = sliced.repartitionById(slices, _SLICE).join(
+        offsets.repartitionById(slices, "_key_0"), [F.col(_SLICE) == F.col("_key_0"), *same_group]
+    )
     in_slice = Window.partitionBy(*columns(keys)).orderBy(*columns(order)).rowsBetween(Window.unboundedPreceding, 0)
-    same_key = [column(name).eqNullSafe(F.col(f"_key_{place}")) for place, name in enumerate(keys)]
     earlier = F.col("_before") + F.sum(_COUNTED).over(in_slice) - F.col(_COUNTED)
-    return sliced.join(offsets, same_key).select(*columns(rows.columns), earlier.alias(EARLIER), GROUP_TOTAL, *per_group)
+    return joined.select(*columns(rows.columns), earlier.alias(EARLIER), GROUP_TOTAL, *per_group)
 
 
 def with_buckets(rows: DataFrame, partition_key: Sequence[str], clustering: Sequence[str], size: int) -> DataFrame:

@@ -86,9 +86,8 @@ def compare_keys(rows: DataFrame, candidates: Mapping[str, TableSpec]) -> DataFr
             "partition_count": F.count_if(kept),
             "max_partition_rows": F.max(F.when(kept, F.col("_keys"))),
         }
-        return partitions.agg(
-            F.lit(name).alias("candidate"), *(F.coalesce(total, F.lit(0)).alias(label) for label, total in totals.items())
-        )
+        filled = (F.coalesce(total, F.lit(0)).alias(label) for label, total in totals.items())
+        return partitions.agg(F.lit(name).alias("candidate"), *filled)
 
     return reduce(DataFrame.unionByName, (figures(name, spec) for name, spec in candidates.items()))
 

@@ -31,6 +31,7 @@ from ringload.operators.validation import REASON, reject_reason, split_rejects
 from ringload.session import run_together
 from ringload.sources.datasets import Dataset
 from ringload.sources.delivery import Throttle
+from ringload.sources.outputs import write_once
 from ringload.sources.runs import export_manifest, list_runs, run_name
 from ringload.sources.scratch import shared_folder
 from ringload.sources.storage import StagingFolder
@@ -126,10 +127,7 @@ def append_export(
 def save_manifest(table: KeyedTable, batch: Batch, ranges: int) -> DataFrame:
     """Store beside a bulk export what each of ``ranges`` token ranges holds, and return it."""
     runs = table.scan([batch], [TOKEN, INPUT_ROWS]).withColumn(RANGE_ID, token_range(F.col(TOKEN), ranges))
-    manifest = export_manifest(runs, table.spec)
-    folder = str(table.path / "batches" / batch.name / f"manifest-{ranges}")
-    manifest.write.mode("ignore").parquet(folder)
-    return table.spark.read.schema(manifest.schema).parquet(folder)
+    return write_once(export_manifest(runs, table.spec), table.path / "batches" / batch.name / f"manifest-{ranges}")
 
 
 def _export(

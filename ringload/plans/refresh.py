@@ -14,6 +14,7 @@ from ringload.plans.exports import append_export
 from ringload.plans.spec import TableSpec
 from ringload.session import run_together
 from ringload.sources.datasets import Dataset
+from ringload.sources.outputs import write_once
 from ringload.sources.scratch import materialize
 from ringload.sources.storage import StoragePath
 from ringload.sources.table import KeyedTable
@@ -28,7 +29,7 @@ def export_delta(
     old: DataFrame,
     new: DataFrame,
     table: KeyedTable,
-    stale_keys: str | StoragePath,
+    stale_keys: StoragePath,
     *,
     name: str,
     compared: Sequence[str],
@@ -47,7 +48,7 @@ def export_delta(
     run_together(
         table.spark,
         lambda: append_export(fresh.loadable().one_row_per_key(), table, writers=None),
-        lambda: delta.where(stale).select(*key).write.mode("ignore").parquet(str(stale_keys)),
+        lambda: write_once(delta.where(stale).select(*key), stale_keys),
     )
     return delta
 

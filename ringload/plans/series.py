@@ -1,61 +1,77 @@
 """Apply a feed of dated exports to one table, oldest first."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ringload.functions.columns import column
 from ringload.operators.layout import DEFAULT_WRITERS
 from ringload.plans.exports import ExportResult, append_export
 from ringload.sources.datasets import Dataset
 from ringload.sources.local import local_frame
-from ringload.sources.storage import StoragePath
+from ringload.sources.scratch import shared_folder
+from ringload.sources.storage import StagingFolder
 from ringload.sources.table import KeyedTable
 
 _DAY = "landed_day"
 
 
-def land_by_day(feed: DataFrame, day: str, folder: StoragePath) -> dict[date, Dataset]:
-    """Split a feed in one pass into a Parquet dataset per value of its ``day`` column, oldest first.
+def daily_name(feed_name: str, day: date | str) -> str:
+    """The name by which a table remembers one day of a feed."""
+    return f"{feed_name} on {day}"
 
-    A folder that an earlier call has finished is used as it is.
-    """
-    if not (folder / "_SUCCESS").exists():
-        feed.withColumn(_DAY, column(day)).write.partitionBy(_DAY).parquet(str(folder))
-    return daily_datasets(folder, feed.schema)
-
-
-def daily_datasets(folder: StoragePath, schema: StructType | None = None) -> dict[date, Dataset]:
-    """The datasets in subfolders named like ``day=2025-03-14``, oldest first."""
-    days = {date.fromisoformat(entry.path.name.partition("=")[2]): entry.path for entry in folder.entries()}
-    return {day: Dataset.parquet(folder.spark, days[day], schema=schema) for day in sorted(days)}
 
-
-def append_series(
-    datasets: dict[date, Dataset],
+def append_by_day(
+    feed: DataFrame,
+    name: str,
+    day: str,
     table: KeyedTable,
     *,
+    store_day: bool = True,
     writers: int | None = DEFAULT_WRITERS,
     order_by: Sequence[str] = (),
 ) -> dict[date, ExportResult]:
-    """Append each day's dataset in turn. After a stop, call it again: finished days are skipped."""
-    return {day: append_export(datasets[day], table, writers=writers, order_by=order_by) for day in sorted(datasets)}
+    """Append the rows of each value of the date column ``day`` as one export, in ascending order.
 
+    Days that have their marker are skipped and not read. One pass splits the others into a Parquet
+    dataset each, so the feed is scanned once however many days it holds. After a stop, or when the
+    feed has grown by new days, call this again with the same ``name``.
+    """
+    prefix = daily_name(name, "")
+    known = (export for export in table.exports() if export.startswith(prefix) and table.is_exported(export))
+    results = {date.fromisoformat(export.removeprefix(prefix)): ExportResult() for export in known}
+    pending = feed.where(column(day).isNull() | ~column(day).isin(list(results))).withColumn(_DAY, column(day))
+    pending = pending if store_day else pending.drop(day)
+    schema = pending.drop(_DAY).schema
+    table.define(schema)
 
-def series_report(
-    datasets: dict[date, Dataset], results: dict[date, ExportResult], table: KeyedTable, day: str
-) -> DataFrame:
+    with StagingFolder(shared_folder(table.spark)) as stage:
+        pending.write.partitionBy(_DAY).parquet(str(stage.path))
+        landed = {_day_of(entry.path.name, name): entry.path for entry in stage.path.entries()}
+        for when in sorted(landed):
+            source = Dataset.parquet(table.spark, landed[when], daily_name(name, when), schema)
+            results[when] = append_export(source, table, writers=writers, order_by=order_by)
+    return dict(sorted(results.items()))
+
+
+def series_report(results: Mapping[date, ExportResult], name: str, day: str, table: KeyedTable) -> DataFrame:
     """Per day: whether it was skipped, its accepted and quarantined rows, and its rows in the table now."""
     batches = table.exports()
-    calls = [(when, result.skipped, batches[datasets[when].name].accepted_rows) for when, result in results.items()]
+    calls = [(when, result.skipped, batches[daily_name(name, when)].accepted_rows) for when, result in results.items()]
     report = local_frame(table.spark, calls, f"{day} date, skipped boolean, accepted_rows long")
-    counts = {"quarantined_rows": table.quarantine(), "current_rows": table.read()}
-    for name, rows in counts.items():
+    counted = {"quarantined_rows": table.quarantine(), "current_rows": table.read()}
+    for label, rows in counted.items():
         if rows is None:
-            report = report.withColumn(name, F.lit(0).cast("long"))
+            report = report.withColumn(label, F.lit(0).cast("long"))
         else:
-            report = report.join(rows.groupBy(day).agg(F.count("*").alias(name)), day, "left")
-    return report.fillna(0, list(counts))
+            report = report.join(rows.groupBy(day).agg(F.count("*").alias(label)), day, "left")
+    return report.fillna(0, list(counted))
+
+
+def _day_of(folder_name: str, feed_name: str) -> date:
+    try:
+        return date.fromisoformat(folder_name.partition("=")[2])
+    except ValueError:
+        raise ValueError(f"{feed_name} has rows without a day") from None

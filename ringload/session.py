@@ -32,6 +32,12 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
 
     All of them have ended when this returns or raises, so none is left writing in the background.
     """
+
+    def in_session(action: Callable[[], Result]) -> Result:
+        # A new thread has no active session, and Spark looks data sources and some settings up there.
+        getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(in_session), action) for action in actions]
     return [future.result() for future in futures]

@@ -7,10 +7,15 @@ from itertools import batched
 
 from pyspark.sql import SparkSession
 
+from ringload.operators.layout import MIB
 from ringload.sources.runs import Run, list_runs
 from ringload.sources.storage import StoragePath
 from ringload.sources.transfer import copy_streams
 
+# The Spark settings that hold a cluster's limits, in Mbit/s and in MiB.
+RATE_SETTING = "spark.cassandra.throughput_mbits_per_sec"
+BUFFER_SETTING = "spark.cassandra.throughput_buffer_size"
+
 
 @dataclass(frozen=True)
 class Throttle:
@@ -30,6 +35,18 @@ class Throttle:
         if min(self.mbits_per_second, self.buffer_bytes, self.runs_at_once) <= 0:
             raise ValueError(f"all limits must be positive: {self}")
 
+    @classmethod
+    def from_settings(
+        cls, spark: SparkSession, mbits_per_second: float | None = None, buffer_mib: int | None = None
+    ) -> "Throttle":
+        """The limits that the session names, where no argument overrides them. Neither has a default."""
+        given = {RATE_SETTING: mbits_per_second, BUFFER_SETTING: buffer_mib}
+        limits = {name: spark.conf.get(name, None) if value is None else value for name, value in given.items()}
+        missing = [name for name, value in limits.items() if value is None]
+        if missing:
+            raise ValueError(f"a delivery needs its limits: set {' and '.join(missing)}")
+        return cls(float(limits[RATE_SETTING]), int(limits[BUFFER_SETTING]) * MIB)
+
     @property
     def bytes_per_second(self) -> float:
         return self.mbits_per_second * 1_000_000 / 8
