@@ -11,9 +11,10 @@ from ringload.jobs.registry import all_jobs
 from ringload.operators.layout import DEFAULT_WRITERS
 from ringload.plans.exports import append_export, bulk_export
 from ringload.plans.spec import TableSpec
-from ringload.session import build_session
-from ringload.sources.datasets import Dataset
-from ringload.sources.delivery import Throttle
+from ringload.session import build_session, size_shuffles
+from ringload.sources.cluster import HOSTS_SETTING, ClusterTable
+from ringload.sources.datasets import Dataset, dataset_size
+from ringload.sources.delivery import BUFFER_SETTING, RATE_SETTING, Throttle
 from ringload.sources.table import KeyedTable
 
 WRITERS_SETTING = "spark.cassandra.write.cores"
@@ -36,6 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
+    size_shuffles(spark, dataset_size(spark, options.data_dir))
     writes = "out_dir" in inspect.signature(job).parameters
     result = job(spark, options.data_dir, options.out_dir) if writes else job(spark, options.data_dir)
     if options.result:
@@ -48,16 +50,24 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     keyspace, _, name = options.table.partition(".")
     retention = (options.ttl, options.gc_grace) if options.command == "bulk" else ()
     spec = TableSpec(keyspace, name, options.partition_key, options.clustering, *retention)
-    source, table = Dataset.parquet(spark, options.input), KeyedTable(spark, options.warehouse, spec)
+    table = (ClusterTable.connect if options.cluster else KeyedTable)(spark, options.warehouse, spec)
+    source = Dataset.parquet(spark, options.input)
+    source = source.marked_in_place() if options.mark_input else source
+    if source.location.exists():
+        size_shuffles(spark, source.usage.size_bytes)
+
     choices = {"order_by": options.order_by, "quarantine": not options.fail_on_rejects}
     if options.command == "bulk":
-        throttle = Throttle.from_settings(spark, options.mbits_per_second, options.buffer_mib)
-        result = bulk_export(source, table, throttle, ranges=options.ranges, **choices)
+        for setting, value in {RATE_SETTING: options.mbits_per_second, BUFFER_SETTING: options.buffer_mib}.items():
+            if value is not None:
+                spark.conf.set(setting, str(value))
+        result = bulk_export(source, table, Throttle.from_settings(spark), ranges=options.ranges, **choices)
     else:
         writers = options.writers or int(spark.conf.get(WRITERS_SETTING, str(DEFAULT_WRITERS)))
         result = append_export(source, table, writers=writers, **choices)
     if result.skipped:
-        print(f"skipped; to export it again, delete {table.marker(source.name)}")
+        markers = [str(marker) for marker in (table.marker(source.name), source.marker) if marker and marker.exists()]
+        print(f"skipped; to export it again, delete {' and '.join(markers)}")
     else:
         print(f"accepted {result.accepted_rows} rows with {result.batch.stored_rows} distinct keys")
 
@@ -76,12 +86,14 @@ def _parser() -> argparse.ArgumentParser:
 
     export = argparse.ArgumentParser(add_help=False)
     export.add_argument("input", help="a Parquet file or folder")
-    export.add_argument("warehouse", help="the folder that holds the tables")
+    export.add_argument("warehouse", help="the folder that holds the tables, or with --cluster their markers")
     export.add_argument("table", help="keyspace.table")
     export.add_argument("--partition-key", nargs="+", required=True, metavar="COLUMN")
     export.add_argument("--clustering", nargs="+", default=(), metavar="COLUMN")
     export.add_argument("--order-by", nargs="+", default=(), metavar="COLUMN", help="the greatest row of a key wins")
     export.add_argument("--fail-on-rejects", action="store_true", help="fail whole instead of quarantining rows")
+    export.add_argument("--cluster", action="store_true", help=f"send the rows to the hosts in {HOSTS_SETTING}")
+    export.add_argument("--mark-input", action="store_true", help="also honour and leave a marker beside the input")
 
     bulk = commands.add_parser("bulk", parents=[export], help="export through sorted runs and a throttled delivery")
     bulk.add_argument("--ttl", type=int, metavar="SECONDS")

@@ -15,8 +15,8 @@ WEEK_SECONDS = 7 * 86_400
 # The instant for which the expiry reports are made, in UTC.
 REPORT_TIME = datetime(2025, 3, 29)
 
-# What a bulk delivery may use of the network and of memory.
-DELIVERY_LIMITS = Throttle(mbits_per_second=2_000, buffer_bytes=64 * 2**20)
+# What a bulk delivery may use of the network and of memory, unless the session names other limits.
+_DELIVERY_LIMITS = Throttle(mbits_per_second=2_000, buffer_bytes=64 * 2**20)
 
 RECOMMENDATIONS = TableSpec(KEYSPACE, "user_recs", ["user_id"], ["surface", "item_id"], WEEK_SECONDS, 3_600)
 CATALOG = TableSpec(KEYSPACE, "catalog", ["sku"], ["locale"])
@@ -43,5 +43,9 @@ def input_dataset(spark: SparkSession, data_dir: str, name: str) -> Dataset:
     return Dataset.parquet(spark, input_path(data_dir, name))
 
 
+def delivery_limits(spark: SparkSession) -> Throttle:
+    return Throttle.from_settings(spark, _DELIVERY_LIMITS)
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> StoragePath:
     return StoragePath(spark, out_dir) if out_dir else new_folder(spark, "job")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringload.functions.columns import any_null
-from ringload.jobs.common import DELIVERY_LIMITS, KEYSPACE, input_dataset, output_folder, read_input
+from ringload.jobs.common import KEYSPACE, delivery_limits, input_dataset, output_folder, read_input
 from ringload.operators.documents import (
     MALFORMED,
     OK,
@@ -85,7 +85,7 @@ def export_latest_feedback(spark: SparkSession, data_dir: str, out_dir: str | No
 
     table = KeyedTable(spark, output_folder(spark, out_dir), FEEDBACK)
     messages = input_dataset(spark, data_dir, "feedback_messages").screen(decode)
-    bulk_export(messages, table, DELIVERY_LIMITS, order_by=("sent_at", "msg_id"))
+    bulk_export(messages, table, delivery_limits(spark), order_by=("sent_at", "msg_id"))
     return table.read()
 
 

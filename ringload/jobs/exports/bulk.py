@@ -1,4 +1,4 @@
-"""Bulk exports: whole datasets, through sorted runs, into tables of their own shape."""
+"""Exports of whole datasets into tables of their own shape."""
 
 from dataclasses import replace
 
@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringload.jobs.common import (
     CATALOG,
-    DELIVERY_LIMITS,
     KEYSPACE,
     LATEST_EDIT,
     LATEST_SCORING,
     RECOMMENDATIONS,
+    delivery_limits,
     input_dataset,
     output_folder,
 )
@@ -36,14 +36,14 @@ def export_recommendations(spark: SparkSession, data_dir: str, out_dir: str | No
     One user's recommendations form one partition, so that a page is served by a single read.
     """
     table = KeyedTable(spark, output_folder(spark, out_dir), RECOMMENDATIONS)
-    bulk_export(input_dataset(spark, data_dir, "user_recs"), table, DELIVERY_LIMITS, order_by=LATEST_SCORING)
+    bulk_export(input_dataset(spark, data_dir, "user_recs"), table, delivery_limits(spark), order_by=LATEST_SCORING)
     return table.read(tokens=True)
 
 
 def export_recommendations_by_surface(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bulk-export recommendations with one partition per user and surface, which keeps partitions small."""
     table = KeyedTable(spark, output_folder(spark, out_dir), RECS_BY_SURFACE)
-    bulk_export(input_dataset(spark, data_dir, "user_recs"), table, DELIVERY_LIMITS, order_by=LATEST_SCORING)
+    bulk_export(input_dataset(spark, data_dir, "user_recs"), table, delivery_limits(spark), order_by=LATEST_SCORING)
     return table.read(tokens=True).select(*RECS_BY_SURFACE.primary_key, "run_id", "score", "token")
 
 
@@ -51,7 +51,7 @@ def export_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Bulk-export the latest edit of every catalog entry, with the packaging stored as JSON text."""
     table = KeyedTable(spark, output_folder(spark, out_dir), CATALOG)
     edits = input_dataset(spark, data_dir, "item_catalog").transform(encode_structs)
-    bulk_export(edits, table, DELIVERY_LIMITS, order_by=LATEST_EDIT)
+    bulk_export(edits, table, delivery_limits(spark), order_by=LATEST_EDIT)
     shown = ["edit_id", "title", "tags", "category_paths", "price", "listed", "released", "thumb", "updated_at"]
     return table.read(tokens=True).select(*CATALOG.primary_key, *shown, "token")
 

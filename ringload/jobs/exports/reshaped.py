@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from ringload.functions.times import utc_date
 from ringload.jobs.common import (
-    DELIVERY_LIMITS,
     KEYSPACE,
     LATEST_SCORING,
     RECOMMENDATIONS,
+    delivery_limits,
     input_dataset,
     output_folder,
 )
@@ -60,7 +60,7 @@ def export_scoring_history(spark: SparkSession, data_dir: str, out_dir: str | No
 
     table = KeyedTable(spark, output_folder(spark, out_dir), HISTORY)
     scorings = input_dataset(spark, data_dir, "user_recs").transform(with_day)
-    bulk_export(scorings, table, DELIVERY_LIMITS, order_by=("run_id", "score"))
+    bulk_export(scorings, table, delivery_limits(spark), order_by=("run_id", "score"))
     return table.read(tokens=True).select(*HISTORY.primary_key, "run_id", "score", "token")
 
 

@@ -15,9 +15,11 @@ from ringload.operators.validation import reject_reason, split_rejects
 from ringload.plans.exports import append_export
 from ringload.plans.spec import TableSpec
 from ringload.sources.datasets import Dataset
+from ringload.sources.scratch import staged
 from ringload.sources.table import KeyedTable
 from ringload.streaming.files import DEFAULT_BATCH_BYTES, catch_up
-from ringload.streaming.sinks import MANIFEST_SCHEMA, add_to_totals, cached, export_with_manifest, first_deliveries
+from ringload.streaming.manifest import start_with_manifest
+from ringload.streaming.sinks import add_to_totals, first_deliveries
 
 RATINGS_MANIFEST = TableSpec(KEYSPACE, "ratings_manifest", ["token_range"])
 ACCEPTED_EDITS = TableSpec(KEYSPACE, "accepted_edits", ["edit_id"])
@@ -34,10 +36,10 @@ def follow_ratings(
     ranges: int = 16,
 ) -> DataFrame:
     """Write arriving ratings by token range and return the running manifest of what each range holds."""
-    folder, ratings = output_folder(spark, out_dir), stream_input(spark, data_dir, "item_ratings", batch_bytes)
+    folder = output_folder(spark, out_dir)
     table, manifest = KeyedTable(spark, folder, RATINGS), KeyedTable(spark, folder, RATINGS_MANIFEST)
-    manifest.define(StructType.fromDDL(MANIFEST_SCHEMA))
-    catch_up(ratings, export_with_manifest(table, manifest, ranges), folder / "checkpoints" / table.spec.name)
+    ratings = stream_input(spark, data_dir, "item_ratings", batch_bytes)
+    start_with_manifest(ratings, table, manifest, ranges, folder / "checkpoints" / table.spec.name).awaitTermination()
     return manifest.read().withColumnRenamed("token_range", RANGE_ID)
 
 
@@ -54,7 +56,7 @@ def monitor_catalog_edits(
 
     def handle(batch: DataFrame, name: str) -> None:
         day = utc_date(F.col("updated_at"), batch.schema["updated_at"].dataType)
-        with cached(first_deliveries(batch, name, seen)) as edits:
+        with staged(first_deliveries(batch, name, seen), spark) as edits:
             screened = Dataset.of(edits, name).screen(partial(split_rejects, spec=CATALOG))
             append_export(screened.transform(lambda rows: rows.select("edit_id")).one_row_per_key(), seen, writers=None)
             verdicts = edits.select(

@@ -26,9 +26,11 @@ from ringload.operators.validation import REASON, Screened, split_by_reason, spl
 from ringload.plans.exports import append_export
 from ringload.plans.spec import TableSpec
 from ringload.sources.datasets import Dataset
+from ringload.sources.scratch import staged
 from ringload.sources.table import KeyedTable
-from ringload.streaming.files import DEFAULT_BATCH_BYTES, catch_up
-from ringload.streaming.sinks import cached, first_deliveries, store_updates, upsert_into
+from ringload.streaming.files import DEFAULT_BATCH_BYTES, catch_up, start_batches
+from ringload.streaming.sinks import first_deliveries, store_updates, upsert_into
+from ringload.streaming.state import state_settings
 
 STREAMED_RECS = replace(RECOMMENDATIONS, version_by=(*LATEST_SCORING, "reasons"))
 # Rows of the initial load have no export day, so any streamed row is newer.
@@ -86,7 +88,7 @@ def follow_feedback(
 
     def handle(batch: DataFrame, name: str) -> None:
         decoded = decode_documents(first_deliveries(batch, name, table), "payload", MESSAGE_FIELDS)
-        with cached(keep_undecoded(decoded, "payload")) as messages:
+        with staged(keep_undecoded(decoded, "payload"), spark) as messages:
             append_export(Dataset.of(messages, name).screen(screen).one_row_per_key(), table, writers=None)
 
     feed = stream_input(spark, data_dir, "feedback_messages", batch_bytes)
@@ -102,6 +104,8 @@ def follow_run_log(
     registry = config_registry(stream_input(spark, data_dir, "als_runs", batch_bytes))
     table = KeyedTable(spark, folder, STREAMED_REGISTRY)
     table.define(registry.schema)
-    catch_up(registry, store_updates(table), folder / "checkpoints" / table.spec.name)
+    with state_settings(spark):
+        query = start_batches(registry, store_updates(table), folder / "checkpoints" / table.spec.name)
+    query.awaitTermination()
     trained = (F.col("success_count") > 0).alias("trained")
     return table.read().select("description", "signature", "run_count", "first_run_id", trained)

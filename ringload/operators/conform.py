@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from ringload.functions.columns import column
 from ringload.functions.json_encoding import encode_json
-from ringload.functions.times import TIME_TYPES, floor_to_millis
+from ringload.functions.times import TIME_TYPES, epoch_micros, floor_to_millis
 
 _Conversion = Callable[[Column, T.DataType], Column]
 
@@ -28,6 +28,13 @@ def floor_times(rows: DataFrame, names: Iterable[str] | None = None) -> DataFram
     return _convert(rows, rows.columns if names is None else names, TIME_TYPES, floor_to_millis)
 
 
+def as_instants(rows: DataFrame) -> DataFrame:
+    """Turn times without a zone into the instants that they mean in UTC, for sinks that know only those."""
+    return _convert(
+        rows, rows.columns, (T.TimestampNTZType,), lambda time, kind: F.timestamp_micros(epoch_micros(time, kind))
+    )
+
+
 def store_as_json(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Replace whole columns by JSON text, which can hold what the store cannot, such as null elements."""
     return rows.withColumns({name: encode_json(column(name)) for name in names})

@@ -30,6 +30,7 @@ class Screened(NamedTuple):
 
 def key_fault(schema: T.StructType, spec: TableSpec) -> Column:
     """Why the store would refuse a row's primary key; null if it would not."""
+    spec.require_columns(schema.names)
     length = key_length(schema, spec.partition_key)
     return (
         F.when(any_null(spec.primary_key), NULL_KEY)

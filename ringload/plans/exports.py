@@ -138,7 +138,7 @@ def _export(
     has_tokens: bool,
 ) -> ExportResult:
     with table.turn():
-        if table.is_exported(source.name):
+        if table.is_exported(source.name) or (source.marker and source.marker.exists()):
             logger.info("%s is in %s already", source.name, table.spec.qualified_name)
             return ExportResult()
         accepted, rejected = source.load()
@@ -156,6 +156,8 @@ def _export(
         batch = Batch(attempt.name, source.name, accepted.columns, folders, has_tokens, *attempt.totals, rejects_schema)
         table.commit(batch)
         table.mark_exported(source.name)
+        if source.marker:
+            source.marker.make_folder()
         logger.info("exported %d rows of %s to %s", batch.stored_rows, source.name, table.spec.qualified_name)
         return ExportResult(batch, created)
 
@@ -215,7 +217,7 @@ class _Attempt:
         table = self._table
         number = self.name.partition("-")[0]
         receipts = table.path / "progress" / hashlib.sha256(json.dumps([number, same_runs]).encode()).hexdigest()
-        arrived = dict(entry.path.name.split("@") for entry in receipts.entries())
+        arrived = dict(receipt.name.split("@") for receipt in receipts.children())
         with StagingFolder(shared_folder(table.spark)) as stage:
             runs.write.partitionBy(RANGE_ID).parquet(str(stage.path))
             self._take_totals()

@@ -49,7 +49,7 @@ def append_by_day(
 
     with StagingFolder(shared_folder(table.spark)) as stage:
         pending.write.partitionBy(_DAY).parquet(str(stage.path))
-        landed = {_day_of(entry.path.name, name): entry.path for entry in stage.path.entries()}
+        landed = {_day_of(folder.name, name): folder for folder in stage.path.children()}
         for when in sorted(landed):
             source = Dataset.parquet(table.spark, landed[when], daily_name(name, when), schema)
             results[when] = append_export(source, table, writers=writers, order_by=order_by)

@@ -44,6 +44,18 @@ class TableSpec:
         if len(set(self.primary_key)) < len(self.primary_key):
             raise ValueError(f"the primary key of {self.qualified_name} names a column twice")
 
+    @classmethod
+    def from_keys(cls, keyspace: str, name: str, keys: Sequence[str], *retention: int | None) -> "TableSpec":
+        """A spec from keys as CQL lists them: the first is the partition key, ``"(a,b)"`` a composite one."""
+        partition_key = [part.strip() for part in keys[0].strip().removeprefix("(").removesuffix(")").split(",")]
+        return cls(keyspace, name, partition_key, keys[1:], *retention)
+
+    def require_columns(self, names: Sequence[str]) -> None:
+        """Raise :class:`SchemaError` unless the key and version columns are among ``names``."""
+        missing = [name for name in (*self.primary_key, *self.version_by) if name not in names]
+        if missing:
+            raise SchemaError(f"{self.qualified_name} needs the columns {missing}, which the data lacks")
+
     @property
     def primary_key(self) -> tuple[str, ...]:
         return (*self.partition_key, *self.clustering)

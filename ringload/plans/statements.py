@@ -54,9 +54,7 @@ def check_schema(schema: T.StructType, spec: TableSpec) -> None:
     """Raise :class:`SchemaError` unless a table with this spec can hold these columns."""
     if len(set(schema.names)) < len(schema.names):
         raise SchemaError(f"{spec.qualified_name} would have two columns of the same name")
-    missing = [name for name in (*spec.primary_key, *spec.version_by) if name not in schema.names]
-    if missing:
-        raise SchemaError(f"{spec.qualified_name} needs the columns {missing}, which the data lacks")
+    spec.require_columns(schema.names)
     for field in schema:
         try:
             cql_type(field.dataType)

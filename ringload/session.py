@@ -19,6 +19,8 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Parquet takes several times its stored size once it is decoded.
+_INPUT_BYTES_PER_SHUFFLE_PARTITION = 256 * 2**20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -27,6 +29,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Widen the session's shuffles to what this much Parquet needs. Adaptive execution narrows small ones."""
+    needed = input_bytes // _INPUT_BYTES_PER_SHUFFLE_PARTITION
+    if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set("spark.sql.shuffle.partitions", needed)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringload.functions.columns import columns
 from ringload.functions.tokens import with_token
+from ringload.operators.conform import as_instants
 from ringload.operators.layout import MIB
 from ringload.plans.spec import TableSpec
 from ringload.sources.delivery import Throttle
@@ -14,6 +15,8 @@ from ringload.sources.storage import StoragePath
 from ringload.sources.table import Definition, KeyedTable
 
 CONNECTOR_FORMAT = "org.apache.spark.sql.cassandra"
+HOSTS_SETTING = "spark.cassandra.host"
+HOSTS_OPTION = "spark.cassandra.connection.host"
 # The connector's limit on what each task writes, in MiB per second.
 THROUGHPUT_OPTION = "spark.cassandra.output.throughputMBPerSec"
 
@@ -22,7 +25,7 @@ class ClusterTable(KeyedTable):
     """Sends rows to the cluster and keeps markers, quarantine and log in a folder beside it.
 
     Rows are visible in the cluster as they arrive. A repeated write is harmless there, because an
-    insert replaces the row of the same key.
+    insert replaces the row of the same key. A throttle's rate applies; the connector does its own buffering.
 
     Args:
         bookkeeping: the folder for everything but the rows.
@@ -46,6 +49,21 @@ class ClusterTable(KeyedTable):
         self._format = source_format
         self._options = {**(options or {}), "keyspace": spec.keyspace, "table": spec.name}
 
+    @classmethod
+    def connect(cls, spark: SparkSession, bookkeeping: str | StoragePath, spec: TableSpec) -> "ClusterTable":
+        """The table on the hosts that ``spark.cassandra.host`` lists. Needs Cassandra's Python client."""
+        try:
+            from cassandra.cluster import Cluster
+        except ImportError as error:
+            raise ImportError("creating tables in a cluster needs the Python package cassandra") from error
+        hosts = spark.conf.get(HOSTS_SETTING)
+
+        def execute(statement: str) -> None:
+            with Cluster([host.strip() for host in hosts.split(",")]) as cluster:
+                cluster.connect().execute(statement)
+
+        return cls(spark, bookkeeping, spec, execute, {HOSTS_OPTION: hosts})
+
     def write_rows(self, rows: DataFrame, folder: StoragePath) -> None:
         self._insert(rows, {})
 
@@ -69,5 +87,5 @@ class ClusterTable(KeyedTable):
 
     def _insert(self, rows: DataFrame, options: Mapping[str, str]) -> None:
         carried = [name for name in self._schema().names if name in rows.columns]
-        writer = rows.select(*columns(carried)).write.format(self._format)
+        writer = as_instants(rows.select(*columns(carried))).write.format(self._format)
         writer.options(**self._options, **options).mode("append").save()

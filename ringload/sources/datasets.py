@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ringload.operators.backlog import MARKER_SUFFIX
 from ringload.operators.validation import Screened
 from ringload.sources.storage import StoragePath, Usage
 
@@ -35,6 +36,7 @@ class Dataset:
         screened: whether the dataset sets its own rejects aside. If not, the export checks the rows
             against the table's key.
         unique: whether no two rows have the same key in the table.
+        marker: a folder beside the input that also says it is exported (see :meth:`marked_in_place`).
     """
 
     name: str
@@ -42,6 +44,7 @@ class Dataset:
     location: StoragePath | None = None
     screened: bool = False
     unique: bool = False
+    marker: StoragePath | None = None
 
     @classmethod
     def parquet(
@@ -65,6 +68,15 @@ class Dataset:
         """The stored size and age of the input; None for a DataFrame."""
         return self.location.usage() if self.location else None
 
+    def marked_in_place(self) -> Dataset:
+        """Also honour and leave the empty folder ``<input>_exported_to_cass``, which backlog plans look for.
+
+        That folder names no destination, so use this only for a dataset that goes to a single table.
+        """
+        if self.location is None:
+            raise ValueError(f"{self.name} is not stored anywhere")
+        return replace(self, marker=self.location.parent / f"{self.location.name}{MARKER_SUFFIX}")
+
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Dataset:
         """Apply ``step`` to the rows that have not been rejected."""
 

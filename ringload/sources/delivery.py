@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -12,9 +13,10 @@ from ringload.sources.runs import Run, list_runs
 from ringload.sources.storage import StoragePath
 from ringload.sources.transfer import copy_streams
 
-# The Spark settings that hold a cluster's limits, in Mbit/s and in MiB.
+# The Spark settings that hold a cluster's limits: Mbit/s, MiB, and runs in transfer together.
 RATE_SETTING = "spark.cassandra.throughput_mbits_per_sec"
 BUFFER_SETTING = "spark.cassandra.throughput_buffer_size"
+RUNS_SETTING = "spark.ringload.runs_at_once"
 
 
 @dataclass(frozen=True)
@@ -36,22 +38,28 @@ class Throttle:
             raise ValueError(f"all limits must be positive: {self}")
 
     @classmethod
-    def from_settings(
-        cls, spark: SparkSession, mbits_per_second: float | None = None, buffer_mib: int | None = None
-    ) -> "Throttle":
-        """The limits that the session names, where no argument overrides them. Neither has a default."""
-        given = {RATE_SETTING: mbits_per_second, BUFFER_SETTING: buffer_mib}
-        limits = {name: spark.conf.get(name, None) if value is None else value for name, value in given.items()}
-        missing = [name for name, value in limits.items() if value is None]
-        if missing:
-            raise ValueError(f"a delivery needs its limits: set {' and '.join(missing)}")
-        return cls(float(limits[RATE_SETTING]), int(limits[BUFFER_SETTING]) * MIB)
+    def from_settings(cls, spark: SparkSession, fallback: "Throttle | None" = None) -> "Throttle":
+        """The limits that the session names. Without a ``fallback``, rate and buffer are required."""
+        rate, buffer_mib, runs = (spark.conf.get(name, None) for name in (RATE_SETTING, BUFFER_SETTING, RUNS_SETTING))
+        if fallback is None and None in (rate, buffer_mib):
+            raise ValueError(f"a delivery needs its limits: set {RATE_SETTING} and {BUFFER_SETTING}")
+        return cls(
+            fallback.mbits_per_second if rate is None else float(rate),
+            fallback.buffer_bytes if buffer_mib is None else int(buffer_mib) * MIB,
+            int(runs or (fallback.runs_at_once if fallback else 1)),
+        )
 
     @property
     def bytes_per_second(self) -> float:
         return self.mbits_per_second * 1_000_000 / 8
 
 
+class _File(NamedTuple):
+    source: StoragePath
+    target: StoragePath
+    size: int
+
+
 def send_runs(runs: Sequence[Run], target: StoragePath, throttle: Throttle) -> int:
     """Copy runs into ``target`` in one Spark job and return the bytes sent.
 
@@ -59,17 +67,19 @@ def send_runs(runs: Sequence[Run], target: StoragePath, throttle: Throttle) -> i
     task gets the share of the rate that matches its share of the bytes.
     """
     spark = target.spark
-    files = [(file, target / run.folder.name / file.path.name) for run in runs for file in run.files()]
-    total = sum(file.size for file, _ in files)
+    files = [
+        _File(file, target / run.folder.name / file.name, file.file_size()) for run in runs for file in run.files()
+    ]
+    total = sum(file.size for file in files)
     if not total:
         return 0
     count = min(len(files), spark.sparkContext.defaultParallelism, throttle.buffer_bytes)
     shares = [files[start::count] for start in range(count)]
     copy = partial(
         copy_streams,
-        streams=[[(file.path.encoded(), to.encoded()) for file, to in share] for share in shares],
-        bytes_per_second=[throttle.bytes_per_second * sum(file.size for file, _ in share) / total for share in shares],
-        chunk_bytes=min(throttle.buffer_bytes // count, max(file.size for file, _ in files)),
+        streams=[[(file.source.encoded(), file.target.encoded()) for file in share] for share in shares],
+        bytes_per_second=[throttle.bytes_per_second * sum(file.size for file in share) / total for share in shares],
+        chunk_bytes=min(throttle.buffer_bytes // count, max(file.size for file in files)),
     )
     reports = spark.range(count, numPartitions=count).mapInArrow(copy, "sent_bytes long").collect()
     return sum(report.sent_bytes for report in reports)

@@ -16,7 +16,7 @@ from ringload.functions.tokens import RANGE_ID, TOKEN
 from ringload.operators.layout import cluster_by_token
 from ringload.operators.upsert import INPUT_ROWS
 from ringload.plans.spec import TableSpec
-from ringload.sources.storage import Entry, StoragePath
+from ringload.sources.storage import StoragePath
 
 
 @dataclass(frozen=True)
@@ -26,8 +26,8 @@ class Run:
     range_id: int
     folder: StoragePath
 
-    def files(self) -> list[Entry]:
-        return self.folder.entries()
+    def files(self) -> list[StoragePath]:
+        return self.folder.children()
 
 
 def run_name(range_id: int) -> str:
@@ -42,7 +42,7 @@ def write_sorted_runs(rows: DataFrame, spec: TableSpec, path: str | StoragePath,
 
 def list_runs(path: StoragePath) -> list[Run]:
     """The runs under a folder, in ring order."""
-    named = (entry.path for entry in path.entries() if entry.path.name.startswith(f"{RANGE_ID}="))
+    named = (child for child in path.children() if child.name.startswith(f"{RANGE_ID}="))
     runs = [Run(int(folder.name.partition("=")[2]), folder) for folder in named]
     return sorted(runs, key=lambda run: run.range_id)
 

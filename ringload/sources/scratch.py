@@ -4,11 +4,13 @@ import atexit
 import shutil
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringload.sources.storage import StoragePath
+from ringload.sources.storage import StagingFolder, StoragePath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -45,3 +47,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = str(new_folder(spark, "table"))
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def staged(rows: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
+    """Like :func:`materialize` for the length of a ``with`` block, after which the files are removed."""
+    with StagingFolder(shared_folder(reader)) as stage:
+        rows.write.parquet(str(stage.path))
+        yield reader.read.schema(rows.schema).parquet(str(stage.path))

@@ -9,14 +9,6 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    """A file or folder found in a listing."""
-
-    path: StoragePath
-    is_folder: bool
-    size: int
-
-
 class Usage(NamedTuple):
     """What lies under a path at any depth, hidden and empty files included."""
 
@@ -64,16 +56,22 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path())
 
-    def entries(self) -> list[Entry]:
+    def children(self) -> list[StoragePath]:
         """What the folder holds, by name and without hidden names; nothing if it does not exist."""
         if not self.exists():
             return []
-        named = {status.getPath().getName(): status for status in self._files.listStatus(self._path())}
-        return [
-            Entry(self / name, status.isDirectory(), status.getLen())
-            for name, status in sorted(named.items())
-            if not name.startswith((".", "_"))
-        ]
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path()))
+        if len(paths) == 0:
+            return []
+        # Fetched as the one text "{folder/a,folder/b}", so that a long listing is not one call per entry.
+        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        folder = paths[0].toString().rpartition("/")[0]
+        names = sorted(f",{listing[1:-1]}".split(f",{folder}/")[1:])
+        return [self / name for name in names if not name.startswith((".", "_"))]
+
+    def file_size(self) -> int:
+        return self._files.getFileStatus(self._path()).getLen()
 
     def usage(self) -> Usage:
         summary = self._files.getContentSummary(self._path())
@@ -87,6 +85,10 @@ class StoragePath:
         finally:
             stream.close()
 
+    def make_folder(self) -> None:
+        if not self._files.mkdirs(self._path()):
+            raise OSError(f"could not create {self}")
+
     def publish(self, text: str = "") -> None:
         """Create a small file that appears whole or not at all. An existing file is kept."""
         if self.exists():

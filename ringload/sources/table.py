@@ -152,9 +152,9 @@ class KeyedTable:
 
     def batches(self) -> list[Batch]:
         """All log entries, oldest first."""
-        for entry in (self.path / "log").entries():
-            if entry.path.name not in self._log:
-                self._log[entry.path.name] = Batch(**json.loads(entry.path.read_text()))
+        for entry in (self.path / "log").children():
+            if entry.name not in self._log:
+                self._log[entry.name] = Batch(**json.loads(entry.read_text()))
         return [self._log[name] for name in sorted(self._log)]
 
     def exports(self) -> dict[str, Batch]:

@@ -22,7 +22,9 @@ def stream_parquet(
     if location.is_file():
         # Spark watches folders and patterns, so a single file is named by a pattern of one.
         location = location.parent / f"{{{location.name}}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(str(location))
+    # By default Spark ignores a file that arrives with a modification time more than a week old.
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="100000d")
+    return reader.parquet(str(location))
 
 
 def start_batches(

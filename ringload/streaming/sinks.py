@@ -1,33 +1,28 @@
 """Micro-batch handlers that write to keyed tables.
 
-Their state is the tables themselves. No watermark is involved, so no row is ever too late, and each
-write carries the batch's name, so a replayed batch neither loses nor doubles rows.
+No watermark is involved, so no row is ever too late. Each write carries the batch's name, so a replayed
+batch neither loses nor doubles rows.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringload.functions.columns import column, columns
-from ringload.functions.tokens import TOKEN, token_range
-from ringload.operators.upsert import INPUT_ROWS, latest_by_key
-from ringload.plans.exports import append_export, bulk_export
+from ringload.operators.upsert import latest_by_key
+from ringload.plans.exports import append_export
 from ringload.sources.datasets import Dataset
 from ringload.sources.table import KeyedTable
 from ringload.streaming.files import BatchHandler
 
-MANIFEST_SCHEMA = """
-    token_range int, received_rows bigint, table_rows bigint, partition_count bigint, min_token bigint, max_token bigint
-"""
 # A table of running totals is merged into one batch whenever it has this many.
 _COMPACT_AT = 16
 
 
 def upsert_into(table: KeyedTable) -> BatchHandler:
-    """Upsert each batch and quarantine its rejects.
+    """Upsert each batch and quarantine its rejects, without reading the table.
 
     Give the table a ``version_by``, so that the result does not depend on the order of arrival.
     """
@@ -46,90 +41,32 @@ def store_updates(table: KeyedTable) -> BatchHandler:
 
 
 def first_deliveries(batch: DataFrame, name: str, table: KeyedTable) -> DataFrame:
-    """One row for each key of the batch that no other batch has stored in ``table`` or quarantined."""
-    key = table.spec.primary_key
-    known = [rows for rows in (table.written_keys(without=name), table.quarantine(without=name)) if rows is not None]
-    earlier = reduce(DataFrame.unionByName, (rows.select(*columns(key)) for rows in known)) if known else None
-    return not_among(latest_by_key(batch, key), earlier, key)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that several writes need. Whatever a lost executor held is computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    """One row for each id of the batch that no other batch has stored in ``table`` or quarantined.
 
-
-def not_among(rows: DataFrame, earlier: DataFrame | None, key: Sequence[str]) -> DataFrame:
-    """The rows, one per key, whose key does not occur in ``earlier``.
-
-    Only earlier rows within the batch's span of the first key column are read, which for rising ids
-    is little more than the late arrivals reach back.
+    This suits ids that rise with time: of the earlier ids, only those within the batch's own span are
+    read, and Parquet's statistics skip the others. For keys in no order, use ``first_seen``.
     """
-    if earlier is None:
+    key = table.spec.primary_key
+    rows = latest_by_key(batch, key)
+    known = [found for found in (table.written_keys(without=name), table.quarantine(without=name)) if found is not None]
+    if not known:
         return rows
-    first = column(key[0])
-    low, high = rows.agg(F.min(first), F.max(first)).first()
-    nearby = earlier.where(first.between(F.lit(low), F.lit(high))).select(*columns(key))
-    known = nearby.join(rows.select(*columns(key)), list(key), "semi").distinct()
-    return rows.join(known, list(key), "anti").select(*columns(rows.columns))
+    leading = column(key[0])
+    low, high = batch.agg(F.min(leading), F.max(leading)).first()
+    earlier = reduce(DataFrame.unionByName, (found.select(*columns(key)) for found in known))
+    return rows.join(earlier.where(leading.between(low, high)), list(key), "anti").select(*columns(rows.columns))
 
 
 def add_to_totals(
-    delta: DataFrame, name: str, totals: KeyedTable, combine: Mapping[str, Callable[[str], Column]]
+    figures: DataFrame, name: str, totals: KeyedTable, combine: Mapping[str, Callable[[str], Column]]
 ) -> None:
-    """Fold a batch's figures into a small table of running totals, such as ``{"rows": F.sum}``."""
+    """Fold a batch's figures into a small table of running totals, by aggregates such as ``{"rows": F.sum}``."""
 
     def updated(rows: DataFrame) -> DataFrame:
         if totals.batches():
             rows = rows.unionByName(totals.read(without=name))
-        figures = (aggregate(figure).alias(figure) for figure, aggregate in combine.items())
-        return rows.groupBy(*columns(totals.spec.primary_key)).agg(*figures)
+        aggregates = (aggregate(figure).alias(figure) for figure, aggregate in combine.items())
+        return rows.groupBy(*columns(totals.spec.primary_key)).agg(*aggregates)
 
-    append_export(Dataset.of(delta, name).transform(updated).loadable().one_row_per_key(), totals, writers=1)
+    append_export(Dataset.of(figures, name).transform(updated).loadable().one_row_per_key(), totals, writers=None)
     totals.compact(_COMPACT_AT)
-
-
-def export_with_manifest(table: KeyedTable, manifest: KeyedTable, ranges: int) -> BatchHandler:
-    """Write each batch by token range and keep a running manifest (:data:`MANIFEST_SCHEMA`).
-
-    The manifest counts the rows received, repeats included, and the distinct keys and partitions over
-    all batches, and has each range's extreme tokens.
-    """
-    spec = table.spec
-    combine = {
-        "received_rows": F.sum,
-        "table_rows": F.sum,
-        "partition_count": F.sum,
-        "min_token": F.min,
-        "max_token": F.max,
-    }
-
-    def handle(batch: DataFrame, name: str) -> None:
-        bulk_export(Dataset.of(batch, name), table, ranges=ranges)
-        written = table.scan([table.exports()[name]], [TOKEN, INPUT_ROWS])
-        earlier = table.written_keys(without=name)
-        partitions = written.select(*columns(spec.partition_key), TOKEN).distinct()
-        new_keys = not_among(written, earlier, spec.primary_key)
-        new_partitions = not_among(partitions, earlier, spec.partition_key)
-
-        def figures(rows: DataFrame, received: Column, keys: int, new: int) -> DataFrame:
-            return rows.select(
-                token_range(F.col(TOKEN), ranges).alias("token_range"),
-                received.cast("long").alias("received_rows"),
-                F.lit(keys).cast("long").alias("table_rows"),
-                F.lit(new).cast("long").alias("partition_count"),
-                F.col(TOKEN).alias("min_token"),
-                F.col(TOKEN).alias("max_token"),
-            )
-
-        delta = (
-            figures(written, F.col(INPUT_ROWS), 0, 0)
-            .unionByName(figures(new_keys, F.lit(0), 1, 0))
-            .unionByName(figures(new_partitions, F.lit(0), 0, 1))
-        )
-        add_to_totals(delta, name, manifest, combine)
-
-    return handle

@@ -1,13 +1,15 @@
 """The connector's side is played by a data source that records what it is given."""
 
 import json
+import sys
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from ringload import ClusterTable, Dataset, TableSpec, Throttle, append_export, bulk_export
-from ringload.sources.cluster import THROUGHPUT_OPTION
+from ringload.sources.cluster import HOSTS_SETTING, THROUGHPUT_OPTION
 from tests import plain
 
 SPEC = TableSpec("ks", "t", ["id"], ttl_seconds=60)
@@ -70,6 +72,18 @@ def test_a_bulk_load_sends_each_run_in_token_order_under_the_cap(spark, cluster)
         assert float(write["options"][THROUGHPUT_OPTION.lower()]) == pytest.approx(1)
 
 
+def test_the_client_gets_the_hosts_and_the_create_statement(spark, tmp_path, monkeypatch):
+    session, client = spark.newSession(), MagicMock()
+    # Made up for the test: the hosts, and the client that would reach them.
+    session.conf.set(HOSTS_SETTING, "one.invalid, two.invalid")
+    monkeypatch.setitem(sys.modules, "cassandra", client)
+    monkeypatch.setitem(sys.modules, "cassandra.cluster", client)
+    table = ClusterTable.connect(session, str(tmp_path), SPEC)
+    table.define(spark.range(1).schema)
+    client.Cluster.assert_called_once_with(["one.invalid", "two.invalid"])
+    client.Cluster().__enter__().connect().execute.assert_called_once_with(table.definition().create_statement)
+
+
 def test_a_failed_create_statement_leaves_no_definition(spark, tmp_path):
     def refuse(_):
         raise ConnectionError

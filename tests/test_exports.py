@@ -109,6 +109,13 @@ def test_each_table_has_its_own_marker(spark, source, table, tmp_path):
     assert tuples(by_label.quarantine()) == [(None, 3, "null_key")]
 
 
+def test_a_marker_beside_the_input_is_left_and_honoured(spark, source, table, tmp_path):
+    append_export(source.marked_in_place(), table, writers=None)
+    assert list((tmp_path / "input_exported_to_cass").iterdir()) == []
+    other = KeyedTable(spark, str(tmp_path), replace(SPEC, name="other"))
+    assert append_export(source.marked_in_place(), other).skipped and not other.path.exists()
+
+
 def test_runs_follow_the_size_of_the_input(source, table, monkeypatch):
     monkeypatch.setattr("ringload.plans.exports.partitions_for_size", lambda size: 2 if size > 0 else 1)
     bulk_export(source.transform(lambda rows: rows.sparkSession.range(50)), table, FAST)
@@ -271,16 +278,27 @@ def test_delivery_keeps_to_its_rate_and_copies_bytes_exactly(spark, many_tasks,
 
 
 def test_both_limits_are_required(spark):
+    session = spark.newSession()
+    session.conf.set(RATE_SETTING, "200")
     with pytest.raises(ValueError, match=BUFFER_SETTING):
-        Throttle.from_settings(spark, mbits_per_second=5)
+        Throttle.from_settings(session)
     with pytest.raises(ValueError):
         Throttle(0, 1)
-    session = spark.newSession()
-    session.conf.set(RATE_SETTING, "200")
+    assert Throttle.from_settings(session, Throttle(1, 2, 3)) == Throttle(200, 2, 3)
     session.conf.set(BUFFER_SETTING, "64")
     assert Throttle.from_settings(session) == Throttle(200, 64 * 2**20)
 
 
+def test_listings_take_any_name_and_skip_hidden_ones(spark, tmp_path):
+    folder = tmp_path / "a, {b} é"
+    folder.mkdir()
+    location = StoragePath(spark, str(folder))
+    assert location.children() == (location / "absent").children() == []
+    for name in ("x,y", "z}", " 100%", ".hidden", "_SUCCESS"):
+        (folder / name).write_text(name)
+    assert [child.read_text() for child in location.children()] == [" 100%", "x,y", "z}"]
+
+
 def test_a_staging_folder_removes_nothing_but_itself(spark, tmp_path):
     (tmp_path / "keep").write_text("")
     with StagingFolder(StoragePath(spark, str(tmp_path))) as stage:

@@ -97,7 +97,7 @@ def test_files_hold_disjoint_ranges_in_storage_order(spark, many_tasks, configur
         (*row.values(), run.range_id)
         for run in runs
         for file in run.files()
-        for row in pq.ParquetFile(str(file.path).removeprefix("file:")).read().to_pylist()
+        for row in pq.ParquetFile(str(file).removeprefix("file:")).read().to_pylist()
     ]
     assert stored == [row[:4] for row in expected]
     assert all(run.files() for run in runs)

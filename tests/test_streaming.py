@@ -1,5 +1,6 @@
 """Each stream job gets its input in several batches, out of order, and is stopped on the way."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -38,7 +39,7 @@ STREAMS = {
 
 
 def _with_stop(spark, job, odd_dir, tmp_path, monkeypatch, streamed, last_table, after_marker):
-    """Two files arrive, the job stops in its second batch, the third file arrives, and it runs again."""
+    """Two files arrive, the job stops in its second batch, a third with an old date arrives, and it runs again."""
     data, out = tmp_path / "data", str(tmp_path / "out")
     shutil.copytree(odd_dir, data, ignore=lambda folder, _: ["part-0.parquet"] * folder.endswith(f"{streamed}.parquet"))
     mark, marked = KeyedTable.mark_exported, []
@@ -56,7 +57,8 @@ def _with_stop(spark, job, odd_dir, tmp_path, monkeypatch, streamed, last_table,
         job(spark, str(data), out, batch_bytes=1)
     assert "None" not in marked[-1].split()
 
-    shutil.copy(Path(odd_dir, f"{streamed}.parquet", "part-0.parquet"), data / f"{streamed}.parquet")
+    late = shutil.copy(Path(odd_dir, f"{streamed}.parquet", "part-0.parquet"), data / f"{streamed}.parquet")
+    os.utime(late, (86_400, 86_400))
     return job(spark, str(data), out, batch_bytes=1), out
 
 

@@ -1,9 +1,10 @@
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
-from ringload import TableSpec
-from ringload.operators.conform import conform_columns, floor_times, restore_from_json, store_as_json
+from ringload import SchemaError, TableSpec
+from ringload.operators.conform import as_instants, conform_columns, floor_times, restore_from_json, store_as_json
 from ringload.operators.validation import REASON, repair_rejects, split_rejects
 from ringload.sources.local import local_frame
 from tests.support import assert_same_rows, dicts, tuples
@@ -45,6 +46,11 @@ def test_strict_rule_also_refuses_null_text_and_lists_but_not_null_numbers(spark
     assert tuples(rejected.select("id", REASON)) == [(2, "null_value"), (3, "null_value")]
 
 
+def test_a_missing_key_column_is_named(spark):
+    with pytest.raises(SchemaError, match="'c'"):
+        split_rejects(_cases(spark).drop("c"), SPEC)
+
+
 def test_null_map_values_are_faults_and_null_struct_fields_are_not(spark):
     rows = spark.sql(
         """VALUES (1, map('a', array(1)), named_struct('x', int(NULL))),
@@ -71,6 +77,11 @@ def test_times_are_floored_toward_the_past_in_any_zone(spark):
     assert zoned.select(F.unix_micros("at")).first()[0] == 1_762_075_800_000_000
 
 
+def test_times_without_a_zone_mean_utc(spark):
+    instants = as_instants(local_frame(spark, [(datetime(1970, 1, 2),)], "at timestamp_ntz"))
+    assert instants.select(F.unix_seconds("at")).first()[0] == 86_400
+
+
 def test_structs_become_json_at_any_depth(spark):
     rows = spark.sql(
         "SELECT named_struct('a', 1, 'b', string(NULL)) AS `a.b`, array(named_struct('x', '\"'), NULL) AS all"
