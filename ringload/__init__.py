@@ -1,7 +1,8 @@
 """Export large datasets to keyed tables of a wide-column store, with PySpark."""
 
+from ringload.plans.attempt import UnloadableRowsError
 from ringload.plans.chain import ChainError, ExportTask, run_chain
-from ringload.plans.exports import ExportResult, UnloadableRowsError, append_export, bulk_export
+from ringload.plans.exports import ExportResult, append_export, bulk_export
 from ringload.plans.spec import SchemaError, TableSpec
 from ringload.session import build_session
 from ringload.sources.cluster import ClusterTable

@@ -54,7 +54,7 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     source = Dataset.parquet(spark, options.input)
     source = source.marked_in_place() if options.mark_input else source
     if source.location.exists():
-        size_shuffles(spark, source.usage.size_bytes)
+        size_shuffles(spark, source.usage().size_bytes)
 
     choices = {"order_by": options.order_by, "quarantine": not options.fail_on_rejects}
     if options.command == "bulk":

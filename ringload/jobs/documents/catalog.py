@@ -38,7 +38,7 @@ def export_title_documents(spark: SparkSession, data_dir: str, out_dir: str | No
     """Export a key-value table with one document per product, from each locale to its latest title."""
 
     def documents(edits: DataFrame) -> DataFrame:
-        titles = latest_by_key(edits, CATALOG.primary_key, LATEST_EDIT)
+        titles = latest_by_key(edits, CATALOG.primary_key, LATEST_EDIT, keep=["title"])
         return build_documents(titles, ["sku"], "locale", "title").withColumnRenamed("member_count", "locale_count")
 
     table = KeyedTable(spark, output_folder(spark, out_dir), TITLES)

@@ -45,7 +45,8 @@ def export_top_lists(spark: SparkSession, data_dir: str, out_dir: str | None = N
         return lists.select(*TOP_LISTS.primary_key, item_ids, "entries.reasons", "top_score")
 
     table = KeyedTable(spark, output_folder(spark, out_dir), TOP_LISTS)
-    append_export(_latest_scorings(spark, data_dir).transform(top_lists).one_row_per_key(), table, writers=None)
+    source = _latest_scorings(spark, data_dir, "score", "reasons").transform(top_lists).one_row_per_key()
+    append_export(source, table, writers=None)
     return table.read()
 
 
@@ -72,22 +73,16 @@ def export_bucketed_recommendations(
     Reading a user's buckets from 0 to ``bucket_count - 1`` gives their rows in clustering order.
     """
 
-    def bucketed(winners: DataFrame) -> DataFrame:
-        scores = winners.select(*RECOMMENDATIONS.primary_key, "score")
+    def bucketed(scores: DataFrame) -> DataFrame:
         return with_buckets(scores, RECOMMENDATIONS.partition_key, RECOMMENDATIONS.clustering, bucket_rows)
 
     table = KeyedTable(spark, output_folder(spark, out_dir), BUCKETED)
-    source = _latest_scorings(spark, data_dir, kept=()).transform(bucketed).one_row_per_key()
+    source = _latest_scorings(spark, data_dir, "score").transform(bucketed).one_row_per_key()
     append_export(source, table, writers=None)
     return table.read().select(*RECOMMENDATIONS.primary_key, "bucket_no", "bucket_count", "score")
 
 
-def _latest_scorings(spark: SparkSession, data_dir: str, kept: tuple[str, ...] = ("reasons",)) -> Dataset:
-    """One row per recommendation. Of the columns that do not pick the winner, only ``kept`` are shuffled."""
-
-    def winners(recs: DataFrame) -> DataFrame:
-        key = RECOMMENDATIONS.primary_key
-        return latest_by_key(recs.select(*key, *LATEST_SCORING, *kept), key, LATEST_SCORING)
-
-    recs = input_dataset(spark, data_dir, "user_recs")
-    return recs.screen(partial(split_rejects, spec=RECOMMENDATIONS)).transform(winners)
+def _latest_scorings(spark: SparkSession, data_dir: str, *keep: str) -> Dataset:
+    """The key and these columns of each recommendation's latest scoring, with the rejects set aside."""
+    recs = input_dataset(spark, data_dir, "user_recs").screen(partial(split_rejects, spec=RECOMMENDATIONS))
+    return recs.transform(partial(latest_by_key, key=RECOMMENDATIONS.primary_key, order_by=LATEST_SCORING, keep=keep))

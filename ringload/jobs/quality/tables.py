@@ -16,7 +16,8 @@ from ringload.jobs.common import (
 )
 from ringload.operators.profiling import overwritten_keys
 from ringload.operators.validation import loadable_rows, split_rejects
-from ringload.plans.exports import UnloadableRowsError, append_export
+from ringload.plans.attempt import UnloadableRowsError
+from ringload.plans.exports import append_export
 from ringload.plans.spec import TableSpec
 from ringload.session import run_together
 from ringload.sources.local import local_frame

@@ -10,7 +10,6 @@ from pyspark.sql.window import Window
 
 from ringload.functions.columns import any_null, column, columns
 from ringload.functions.keys import FIXED_WIDTHS
-from ringload.functions.times import epoch_micros
 from ringload.operators.validation import COLLECTION_TYPES, has_null_element
 from ringload.plans.spec import TableSpec
 
@@ -51,18 +50,16 @@ def overwritten_keys(rows: DataFrame, spec: TableSpec, written_at: str) -> DataF
     ``version_count`` counts the distinct rows. ``tied_latest`` says that several of them share the
     latest time, so that the time alone does not decide which survives.
     """
-    key = columns(spec.primary_key)
-    versions = rows.groupBy(*columns(rows.columns)).agg(F.count("*").alias("_copies"))
-    rest = columns(name for name in rows.columns if name not in (*spec.primary_key, written_at))
-    age = -epoch_micros(column(written_at), rows.schema[written_at].dataType)
-    # The greatest and the least of the latest versions; they differ exactly if there is a tie.
-    greatest = F.max(F.struct(column(written_at), F.struct(*rest).alias("rest")))
-    least = F.min(F.struct(age.isNull(), age, F.struct(*rest).alias("rest")))
-    report = versions.groupBy(*key).agg(
-        F.sum("_copies").alias("row_count"),
-        F.count("*").alias("version_count"),
-        greatest[written_at].alias("latest_at"),
-        (greatest["rest"] != least["rest"]).alias("tied_latest"),
+    key, time = columns(spec.primary_key), column(written_at)
+    versions = rows.groupBy(*columns(rows.columns)).agg(F.count("*").alias("_rows"))
+    times = versions.groupBy(*key, time).agg(F.sum("_rows").alias("_rows"), F.count("*").alias("_versions"))
+    # max_by passes over a null time, so it finds nothing for a key that has no other.
+    latest_versions = F.coalesce(F.max_by("_versions", time), F.sum("_versions"))
+    report = times.groupBy(*key).agg(
+        F.sum("_rows").alias("row_count"),
+        F.sum("_versions").alias("version_count"),
+        F.max(time).alias("latest_at"),
+        (latest_versions > 1).alias("tied_latest"),
     )
     return report.where(F.col("row_count") > 1)
 

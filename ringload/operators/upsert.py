@@ -21,19 +21,30 @@ _EXPORT = "_export"
 
 
 def latest_by_key(
-    rows: DataFrame, key: Sequence[str], order_by: Sequence[str] = (), count_rows: bool = False
+    rows: DataFrame,
+    key: Sequence[str],
+    order_by: Sequence[str] = (),
+    *,
+    keep: Sequence[str] | None = None,
+    count_rows: bool = False,
 ) -> DataFrame:
     """One whole row per key: the greatest by ``order_by``, then by the other columns in schema order.
 
-    The result depends neither on the order of the input nor on repeats. ``count_rows`` adds a column
-    ``_input_rows`` with the number of rows that had the key.
+    The result depends neither on the order of the input nor on repeats.
+
+    Args:
+        keep: return only these of the winner's other columns. Those that rank after them are not read.
+        count_rows: add a column ``_input_rows`` with the number of rows that had the key.
     """
+    kept = [field for field in rows.schema if keep is None or field.name in (*key, *keep)]
     ranked = [name for name in dict.fromkeys([*order_by, *rows.columns]) if name not in key]
+    while ranked and keep is not None and ranked[-1] not in keep:
+        ranked.pop()
     aggregates = [F.count("*").alias(INPUT_ROWS)]
     if ranked:
         aggregates.append(F.max(_comparable_row(rows.schema, ranked)).alias("_winner"))
     winners = rows.groupBy(*columns(key)).agg(*aggregates)
-    fields = [column(field.name) if field.name in key else _field("_winner", field) for field in rows.schema]
+    fields = [column(field.name) if field.name in key else _field("_winner", field) for field in kept]
     return winners.select(*fields, *([INPUT_ROWS] if count_rows else []))
 
 

@@ -6,19 +6,14 @@ keep one row per key, write, make the batch visible, and write the marker last.
 rows are written.
 """
 
-import hashlib
-import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import batched
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ringload.functions.tokens import RANGE_ID, TOKEN, token_range, with_token
-from ringload.operators.conform import floor_times
+from ringload.functions.tokens import RANGE_ID, TOKEN, token_range
 from ringload.operators.layout import (
     DEFAULT_WRITERS,
     partitions_for_size,
@@ -26,28 +21,19 @@ from ringload.operators.layout import (
     sort_by_token,
     spread_by_token,
 )
-from ringload.operators.upsert import INPUT_ROWS, latest_by_key
-from ringload.operators.validation import REASON, reject_reason, split_rejects
+from ringload.operators.upsert import INPUT_ROWS
+from ringload.plans.attempt import Attempt
 from ringload.session import run_together
 from ringload.sources.datasets import Dataset
 from ringload.sources.delivery import Throttle
 from ringload.sources.outputs import write_once
-from ringload.sources.runs import export_manifest, list_runs, run_name
-from ringload.sources.scratch import shared_folder
-from ringload.sources.storage import StagingFolder
+from ringload.sources.receipts import Receipts
+from ringload.sources.runs import export_manifest
 from ringload.sources.table import Batch, KeyedTable
 
 logger = logging.getLogger(__name__)
 
 
-class UnloadableRowsError(ValueError):
-    """An export without a quarantine met rows that the table cannot take. No row became visible."""
-
-    def __init__(self, dataset: str, counts: dict[str, int]):
-        super().__init__(f"{dataset} holds unloadable rows: {counts}")
-        self.counts = counts
-
-
 @dataclass(frozen=True)
 class ExportResult:
     """What one call did. A skipped call did nothing and has no batch."""
@@ -77,8 +63,8 @@ def bulk_export(
     """Export through sorted runs, the fast way to fill a table.
 
     The runs are built in parallel in the shared folder and then delivered in ring order within the
-    throttle's limits. If the export stops, the next call on the unchanged input delivers only the
-    runs that have not arrived.
+    throttle's limits. If the export stops, the next call on the unchanged input builds and delivers
+    only the runs that have not arrived.
 
     Args:
         throttle: the limits of the delivery. Without one the runs are written straight to the table.
@@ -87,16 +73,23 @@ def bulk_export(
         quarantine: keep rejects with their reason. If false, any reject fails the whole export.
     """
 
-    def write(rows: DataFrame, attempt: _Attempt) -> list[str]:
-        count = ranges or partitions_for_size(source.usage.size_bytes if source.usage else 0)
-        winners = attempt.winners(rows, order_by, tokens=True)
-        runs = sort_by_token(attempt.counted(spread_by_token(winners, table.spec, count)), table.spec)
+    def write(attempt: Attempt) -> None:
+        count = ranges or partitions_for_size(attempt.usage.size_bytes if attempt.usage else 0)
+        winners = attempt.winners(order_by, tokens=True)
+
+        def runs_from(first: int) -> DataFrame:
+            missing = winners.where(token_range(F.col(TOKEN), count) >= first) if first else winners
+            return sort_by_token(attempt.counted(spread_by_token(missing, table.spec, count)), table.spec)
+
         if throttle is None:
-            return attempt.write(runs)
-        same_runs = [source.name, source.usage or attempt.name, rows.schema.json(), list(order_by), count]
-        return attempt.stage_and_deliver(runs, throttle, same_runs)
+            attempt.write(runs_from(0))
+        else:
+            # Nothing tells whether a DataFrame has changed, so only a stored input can be continued.
+            same_runs = [source.name, attempt.usage or attempt.name, attempt.rows.schema.json(), order_by, count]
+            receipts = Receipts(table.path / "progress", attempt.name, same_runs)
+            attempt.stage_and_deliver(runs_from(receipts.next_range), throttle, receipts)
 
-    return _export(source, table, quarantine, write, has_tokens=True)
+    return _export(source, table, quarantine, write)
 
 
 def append_export(
@@ -117,11 +110,11 @@ def append_export(
         quarantine: keep rejects with their reason. If false, any reject fails the whole export.
     """
 
-    def write(rows: DataFrame, attempt: _Attempt) -> list[str]:
-        winners = attempt.winners(rows, order_by, tokens=False)
-        return attempt.write(attempt.counted(repartition_for_writers(winners, writers) if writers else winners))
+    def write(attempt: Attempt) -> None:
+        winners = attempt.winners(order_by, tokens=False)
+        attempt.write(attempt.counted(repartition_for_writers(winners, writers) if writers else winners))
 
-    return _export(source, table, quarantine, write, has_tokens=False)
+    return _export(source, table, quarantine, write)
 
 
 def save_manifest(table: KeyedTable, batch: Batch, ranges: int) -> DataFrame:
@@ -130,116 +123,19 @@ def save_manifest(table: KeyedTable, batch: Batch, ranges: int) -> DataFrame:
     return write_once(export_manifest(runs, table.spec), table.path / "batches" / batch.name / f"manifest-{ranges}")
 
 
-def _export(
-    source: Dataset,
-    table: KeyedTable,
-    quarantine: bool,
-    write: Callable[[DataFrame, "_Attempt"], list[str]],
-    has_tokens: bool,
-) -> ExportResult:
+def _export(source: Dataset, table: KeyedTable, quarantine: bool, write: Callable[[Attempt], None]) -> ExportResult:
     with table.turn():
         if table.is_exported(source.name) or (source.marker and source.marker.exists()):
             logger.info("%s is in %s already", source.name, table.spec.qualified_name)
             return ExportResult()
-        accepted, rejected = source.load()
-        table.check(accepted.schema)
-        if not source.screened:
-            accepted, rejected = split_rejects(accepted, table.spec)
-        if rejected is not None and not quarantine:
-            _refuse_rejects(source, rejected)
-            rejected = None
-        created = table.define(accepted.schema)
-
-        attempt = _Attempt(source, table, accepted.schema)
-        folders, _ = run_together(table.spark, lambda: write(accepted, attempt), lambda: attempt.quarantine(rejected))
-        rejects_schema = None if rejected is None else rejected.schema.jsonValue()
-        batch = Batch(attempt.name, source.name, accepted.columns, folders, has_tokens, *attempt.totals, rejects_schema)
+        attempt = Attempt(source, table, quarantine)
+        created = table.define(attempt.rows.schema)
+        run_together(table.spark, lambda: write(attempt), attempt.write_quarantine)
+
+        batch = attempt.batch()
         table.commit(batch)
         table.mark_exported(source.name)
         if source.marker:
             source.marker.make_folder()
         logger.info("exported %d rows of %s to %s", batch.stored_rows, source.name, table.spec.qualified_name)
         return ExportResult(batch, created)
-
-
-def _refuse_rejects(source: Dataset, rejected: DataFrame) -> None:
-    counts = dict(rejected.groupBy(REASON).count().collect())
-    if counts:
-        raise UnloadableRowsError(source.name, counts)
-
-
-class _Attempt:
-    """One try at writing a batch. It writes only to folders of its own."""
-
-    def __init__(self, source: Dataset, table: KeyedTable, schema: StructType):
-        self.name = table.new_batch_name()
-        self.totals = (0, 0)
-        self._source, self._table, self._schema = source, table, schema
-        self._folder = _rows_folder(self.name)
-        self._observation = Observation()
-
-    def winners(self, rows: DataFrame, order_by: Sequence[str], tokens: bool) -> DataFrame:
-        """One row per key. Keys are compared as the store keeps them, values before they are floored."""
-        spec = self._table.spec
-        keyed = floor_times(rows, spec.primary_key)
-        key = spec.primary_key
-        if tokens:
-            keyed, key = with_token(keyed, spec.partition_key), (TOKEN, *key)
-        if self._source.unique:
-            winners = keyed.withColumn(INPUT_ROWS, F.lit(1).cast("long"))
-        else:
-            winners = latest_by_key(keyed, key, [*spec.version_by, *order_by], count_rows=True)
-        # Versions stay exact until they are read, since later exports are compared with them.
-        return floor_times(winners, [name for name in rows.columns if name not in (*key, *spec.version_by)])
-
-    def counted(self, rows: DataFrame) -> DataFrame:
-        """Count in the tasks that write. Spark takes each of those once, also after losing an executor."""
-        unloadable = reject_reason(self._schema, self._table.spec).isNotNull() if self._source.screened else False
-        return rows.observe(
-            self._observation,
-            F.sum(INPUT_ROWS).alias("accepted"),
-            F.count("*").alias("stored"),
-            F.count_if(F.lit(unloadable)).alias("unloadable"),
-        )
-
-    def write(self, rows: DataFrame) -> list[str]:
-        """Write straight to the table and return the batch's folders."""
-        self._table.write_rows(rows, self._table.path / self._folder)
-        self._take_totals()
-        return [self._folder]
-
-    def stage_and_deliver(self, runs: DataFrame, throttle: Throttle, same_runs: list) -> list[str]:
-        """Finish all runs, deliver them in turn, and return the batch's folders.
-
-        A receipt notes each run that has arrived. It holds for a later attempt with equal
-        ``same_runs``, as long as no other export has reached the table in between.
-        """
-        table = self._table
-        number = self.name.partition("-")[0]
-        receipts = table.path / "progress" / hashlib.sha256(json.dumps([number, same_runs]).encode()).hexdigest()
-        arrived = dict(receipt.name.split("@") for receipt in receipts.children())
-        with StagingFolder(shared_folder(table.spark)) as stage:
-            runs.write.partitionBy(RANGE_ID).parquet(str(stage.path))
-            self._take_totals()
-            pending = [run for run in list_runs(stage.path) if str(run.range_id) not in arrived]
-            for wave in batched(pending, throttle.runs_at_once):
-                table.receive_runs(wave, table.path / self._folder, throttle)
-                for run in wave:
-                    (receipts / f"{run.range_id}@{self.name}").publish()
-                    stage.discard(run.folder.name)
-        earlier = [f"{_rows_folder(name)}/{run_name(int(range_id))}" for range_id, name in arrived.items()]
-        return [*earlier, self._folder] if pending else earlier
-
-    def quarantine(self, rejected: DataFrame | None) -> None:
-        if rejected is not None:
-            rejected.hint("rebalance").write.parquet(str(self._table.path / "quarantine" / self.name))
-
-    def _take_totals(self) -> None:
-        totals = self._observation.get
-        if totals["unloadable"]:
-            raise UnloadableRowsError(self._source.name, {"after screening": totals["unloadable"]})
-        self.totals = (totals["accepted"] or 0, totals["stored"])
-
-
-def _rows_folder(batch_name: str) -> str:
-    return f"batches/{batch_name}/rows"

@@ -20,9 +20,13 @@ from ringload.sources.storage import StoragePath
 from ringload.sources.table import KeyedTable
 
 
-def table_rows(rows: DataFrame, spec: TableSpec, order_by: Sequence[str] = ()) -> DataFrame:
-    """The rows that an export would leave in an empty table, before their times are floored."""
-    return latest_by_key(loadable_rows(rows, spec), spec.primary_key, order_by)
+def table_rows(
+    rows: DataFrame, spec: TableSpec, order_by: Sequence[str] = (), keep: Sequence[str] | None = None
+) -> DataFrame:
+    """The rows that an export would leave in an empty table; with ``keep``, only their key and these columns."""
+    loadable = floor_times(loadable_rows(rows, spec), spec.primary_key)
+    winners = latest_by_key(loadable, spec.primary_key, [*spec.version_by, *order_by], keep=keep)
+    return floor_times(winners, [name for name in winners.columns if name not in (*spec.primary_key, *spec.version_by)])
 
 
 def export_delta(
@@ -41,7 +45,7 @@ def export_delta(
     for whoever deletes them. Returns the differences, as ``diff_by_key`` describes them.
     """
     spec, key = table.spec, columns(table.spec.primary_key)
-    before = table_rows(old, spec, order_by).select(*key, *columns(compared))
+    before = table_rows(old, spec, order_by, keep=compared)
     delta = materialize(diff_by_key(before, table_rows(new, spec, order_by), spec.primary_key, compared))
     stale = F.col(CHANGE) == STALE
     fresh = Dataset.of(delta.where(~stale).select(*key, "new.*").select(*columns(new.columns)), name)
@@ -58,8 +62,5 @@ def verify_export(
 ) -> DataFrame:
     """The keys on which the table, as read back, disagrees with what the source should have left in it."""
     key = table.spec.primary_key
-    needed = columns(dict.fromkeys([*key, *order_by, *compared]))
-    loadable = floor_times(loadable_rows(source, table.spec), key).select(*needed)
-    expected = floor_times(latest_by_key(loadable, key, order_by))
-    kept = columns([*key, *compared])
-    return reconcile(expected.select(*kept), table.read().select(*kept), key, compared)
+    expected = floor_times(table_rows(source, table.spec, order_by, keep=compared))
+    return reconcile(expected, table.read().select(*columns(expected.columns)), key, compared)

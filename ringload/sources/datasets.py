@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -63,7 +62,6 @@ class Dataset:
         """Any DataFrame."""
         return cls(name, lambda: Screened(rows, None))
 
-    @cached_property
     def usage(self) -> Usage | None:
         """The stored size and age of the input; None for a DataFrame."""
         return self.location.usage() if self.location else None

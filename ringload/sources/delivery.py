@@ -18,6 +18,9 @@ RATE_SETTING = "spark.cassandra.throughput_mbits_per_sec"
 BUFFER_SETTING = "spark.cassandra.throughput_buffer_size"
 RUNS_SETTING = "spark.ringload.runs_at_once"
 
+# Below this, starting another task takes longer than it saves.
+_BYTES_PER_STREAM = 16 * MIB
+
 
 @dataclass(frozen=True)
 class Throttle:
@@ -73,7 +76,8 @@ def send_runs(runs: Sequence[Run], target: StoragePath, throttle: Throttle) -> i
     total = sum(file.size for file in files)
     if not total:
         return 0
-    count = min(len(files), spark.sparkContext.defaultParallelism, throttle.buffer_bytes)
+    worthwhile = -(-total // _BYTES_PER_STREAM)
+    count = min(len(files), worthwhile, spark.sparkContext.defaultParallelism, throttle.buffer_bytes)
     shares = [files[start::count] for start in range(count)]
     copy = partial(
         copy_streams,

@@ -84,6 +84,11 @@ class Batch:
     replaces: list[str] = field(default_factory=list)
 
 
+def rows_folder(batch_name: str) -> str:
+    """Where a batch keeps its rows, relative to the table."""
+    return f"batches/{batch_name}/rows"
+
+
 class KeyedTable:
     """The destination of exports. Creating the object writes nothing."""
 
@@ -208,12 +213,15 @@ class KeyedTable:
         folders = [str(self.path / folder) for batch in batches for folder in batch.folders]
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
+    def quarantine_folder(self, batch_name: str) -> StoragePath:
+        return self.path / "quarantine" / batch_name
+
     def quarantine(self, without: str | None = None) -> DataFrame | None:
         """The rejected rows of all exports with their ``reject_reason``; None if none kept a quarantine."""
         folders = defaultdict(list)
         for batch in self.exports().values():
             if batch.rejects_schema and batch.export_id != without:
-                folders[json.dumps(batch.rejects_schema)].append(str(self.path / "quarantine" / batch.name))
+                folders[json.dumps(batch.rejects_schema)].append(str(self.quarantine_folder(batch.name)))
         parts = [
             self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(*paths)
             for schema, paths in folders.items()
@@ -231,9 +239,9 @@ class KeyedTable:
             for batches in self._layers(live) if self.spec.version_by else [live]:
                 if len(batches) >= max(2, min_batches):
                     name, rows = self.new_batch_name(), self._merged(batches)
-                    folder = f"batches/{name}/rows"
-                    self.write_rows(rows, self.path / folder)
-                    self.commit(Batch(name, None, rows.columns, [folder], replaces=[old.name for old in batches]))
+                    self.write_rows(rows, self.path / rows_folder(name))
+                    replaced = [batch.name for batch in batches]
+                    self.commit(Batch(name, None, rows.columns, [rows_folder(name)], replaces=replaced))
 
     def _create(self, definition: Definition) -> None:
         (self.path / "definition.json").publish(definition.to_json())

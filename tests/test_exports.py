@@ -159,6 +159,24 @@ def test_a_restart_sends_only_what_is_missing(spark, table, tmp_path, monkeypatc
     assert save_manifest(table, result.batch, 4).agg(F.sum("row_count")).first()[0] == result.accepted_rows
 
 
+def test_a_restart_after_the_last_run_only_commits(source, table, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(table, "commit", _stop)
+        bulk_export(source, table, FAST, ranges=2)
+    monkeypatch.setattr(table, "receive_runs", _stop)
+    assert bulk_export(source, table, FAST, ranges=2).accepted_rows == 4
+    assert tuples(table.read()) == STORED
+
+
+def test_receipts_lapse_when_another_export_comes_between(source, frame, table, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(table, "commit", _stop)
+        bulk_export(source, table, FAST, ranges=2)
+    append_export(frame("between", [("z", 1), ("z", 9)]), table, writers=None)
+    assert len(bulk_export(source, table, FAST, ranges=2).batch.folders) == 1
+    assert tuples(table.read()) == [*STORED, ("z", 9)]
+
+
 @pytest.mark.parametrize("step", ["write_rows", "commit", "mark_exported"])
 def test_a_stop_at_any_step_leaves_no_marker_and_doubles_nothing(source, table, monkeypatch, step):
     with monkeypatch.context() as patch, pytest.raises(Stop):
@@ -263,7 +281,8 @@ def test_concurrent_exports_take_turns(spark, tmp_path):
 
 
 @pytest.mark.parametrize("runs_at_once", [1, 3])
-def test_delivery_keeps_to_its_rate_and_copies_bytes_exactly(spark, many_tasks, tmp_path, runs_at_once):
+def test_delivery_keeps_to_its_rate_and_copies_bytes_exactly(spark, many_tasks, tmp_path, monkeypatch, runs_at_once):
+    monkeypatch.setattr("ringload.sources.delivery._BYTES_PER_STREAM", 1)
     rows = with_token(spark.range(4000).withColumn("noise", F.sha2(F.col("id").cast("string"), 256)), ["id"])
     write_sorted_runs(rows, SPEC, str(tmp_path / "runs"), 3)
     staged = {path.relative_to(tmp_path / "runs"): path.read_bytes() for path in tmp_path.glob("runs/*/part-*")}

@@ -18,10 +18,17 @@ def test_the_greatest_row_wins_whole_in_any_order(spark):
     rows = [(1, 1, "z"), (1, 2, "a"), (1, 2, "b"), (1, None, "zz"), *[(2, None, None)] * 2, (3, 1, "é"), (3, 1, "z")]
     for seed in range(3):
         random.Random(seed).shuffle(rows)
-        winners = latest_by_key(local_frame(spark, rows, "id int, version int, v string"), ["id"], ["version"], True)
+        shuffled = local_frame(spark, rows, "id int, version int, v string")
+        winners = latest_by_key(shuffled, ["id"], ["version"], count_rows=True)
         assert tuples(winners) == [(1, 2, "b", 4), (2, None, None, 2), (3, 1, "é", 2)]
 
 
+def test_columns_that_rank_after_the_kept_ones_are_not_read(spark):
+    rows = spark.range(8).selectExpr("0 AS key", "id % 2 AS first", "-id AS kept", "rand() AS unread", "id % 3 AS at")
+    winners = latest_by_key(rows, ["key"], ["at"], keep=["kept"])
+    assert tuples(winners) == [(0, -5)] and "unread" not in physical_plan(winners)
+
+
 def test_nan_is_highest_and_lists_compare_by_element(spark):
     rows = [(1, math.inf, []), (1, math.nan, None), (2, 0.0, ["a", "z"]), (2, 0.0, ["b"]), (3, 0.0, None), (3, 0.0, [])]
     winners = tuples(latest_by_key(local_frame(spark, rows, "id int, score float, tags array<string>"), ["id"]))
