@@ -11,6 +11,7 @@ from ringload.models.configs import (
     sign_als_configs,
     signature_collisions,
 )
+from ringload.operators.lookup import look_up
 from ringload.operators.validation import Screened, reject_reason, split_by_reason
 from ringload.plans.exports import append_export
 from ringload.plans.spec import TableSpec
@@ -21,6 +22,8 @@ REGISTRY = TableSpec(KEYSPACE, "model_registry", ["signature"], ["description"])
 RECS_BY_MODEL = TableSpec(KEYSPACE, "recs_by_model", ["signature", "user_id"], ["surface", "item_id"])
 
 UNKNOWN_RUN = "unknown_run"
+# A run id and a signature of at most eleven characters, as a row in memory.
+_SIGNED_RUN_BYTES = 64
 
 
 def describe_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +59,8 @@ def export_recommendations_by_model(spark: SparkSession, data_dir: str, out_dir:
     """Export recommendations under their model's signature, so that several models are served side by side."""
 
     def sign(recs: DataFrame) -> Screened:
-        # The run log grows, so Spark decides from its actual size whether to broadcast it.
-        signed = recs.join(sign_runs(spark, data_dir), "run_id", "left").select("signature", *recs.columns)
+        signatures = {"run_id": sign_runs(spark, data_dir)}
+        signed = look_up(recs, signatures, _SIGNED_RUN_BYTES).select("signature", *recs.columns)
         unknown = F.when(F.col("signature").isNull(), UNKNOWN_RUN)
         return split_by_reason(signed, unknown.otherwise(reject_reason(signed.schema, RECS_BY_MODEL)))
 

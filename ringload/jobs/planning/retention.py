@@ -1,4 +1,4 @@
-"""What the time to live of one week does to the recommendations."""
+"""What the time to live and the GC grace do to the recommendations."""
 
 from dataclasses import replace
 from datetime import datetime
@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringload.jobs.common import LATEST_SCORING, RECOMMENDATIONS, REPORT_TIME, WEEK_SECONDS, read_input
 from ringload.operators.expiry import expiry_schedule, live_rows
+from ringload.operators.profiling import tombstones
 from ringload.operators.validation import loadable_rows
+from ringload.plans.refresh import table_rows
 
 
 def live_recommendations(
@@ -24,3 +26,9 @@ def recommendation_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the recommendations that expire and the users left with none, if nothing is rescored."""
     recs = loadable_rows(read_input(spark, data_dir, "user_recs"), RECOMMENDATIONS)
     return expiry_schedule(recs, RECOMMENDATIONS, "scored_at")
+
+
+def recommendation_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the deletion marks that one export would leave, which slow reads until the GC grace is over."""
+    stored = table_rows(read_input(spark, data_dir, "user_recs"), RECOMMENDATIONS, LATEST_SCORING)
+    return tombstones(stored, RECOMMENDATIONS)

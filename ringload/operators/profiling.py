@@ -14,6 +14,8 @@ from ringload.operators.validation import COLLECTION_TYPES, has_null_element
 from ringload.plans.spec import TableSpec
 
 _DECIMAL_BYTES = 16
+# The store's default for how many tombstones one read may meet before it logs a warning.
+TOMBSTONE_WARNING = 1_000
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -89,6 +91,24 @@ def compare_keys(rows: DataFrame, candidates: Mapping[str, TableSpec]) -> DataFr
     return reduce(DataFrame.unionByName, (figures(name, spec) for name, spec in candidates.items()))
 
 
+def tombstones(table_rows: DataFrame, spec: TableSpec, warning_at: int = TOMBSTONE_WARNING) -> DataFrame:
+    """Per partition, the deletion marks that inserting its rows would leave. Needs one row per key.
+
+    Inserting a null deletes the cell, and inserting a list or map first deletes whatever it held. The
+    marks stay for the table's GC grace, and every read of the partition steps over them.
+    """
+    values = [field for field in table_rows.schema if field.name not in spec.primary_key]
+    collections = sum(isinstance(field.dataType, COLLECTION_TYPES) for field in values)
+    scalars = columns(field.name for field in values if not isinstance(field.dataType, COLLECTION_TYPES))
+    partitions = table_rows.groupBy(*columns(spec.partition_key)).agg(
+        F.count("*").alias("row_count"),
+        F.sum(sum((value.isNull().cast("int") for value in scalars), F.lit(0))).alias("null_cells"),
+        (F.count("*") * collections).alias("replaced_collections"),
+    )
+    total = F.col("null_cells") + F.col("replaced_collections")
+    return partitions.withColumns({"tombstones": total, "over_warning": total > warning_at})
+
+
 def payload_bytes(value: Column, data_type: T.DataType) -> Column:
     """The bytes of a value in the store, without overhead. Fixed-width values count also when null."""
     if isinstance(data_type, T.MapType):

@@ -70,13 +70,21 @@ def loadable_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def has_null_element(value: Column, data_type: T.ArrayType | T.MapType) -> Column:
-    """Whether a list or map holds a null at any depth; null if it is null itself."""
+    """Whether a list or map holds a null at any depth; not true if it is null itself.
+
+    The common cases avoid ``exists``, whose lambda would take the filter out of generated code.
+    """
     if isinstance(data_type, T.MapType):
         return has_null_element(F.map_values(value), T.ArrayType(data_type.valueType))
     inner = data_type.elementType
-    if isinstance(inner, COLLECTION_TYPES):
+    if isinstance(inner, T.ArrayType):
+        # Flattening gives null if an inner list is null.
+        return value.isNotNull() & (F.flatten(value).isNull() | has_null_element(F.flatten(value), inner))
+    if isinstance(inner, T.MapType):
         return F.exists(value, lambda element: element.isNull() | has_null_element(element, inner))
-    return F.exists(value, lambda element: element.isNull())
+    if isinstance(inner, T.StructType):
+        return F.exists(value, lambda element: element.isNull())
+    return (F.size(value) > 0) & F.get(F.sort_array(value), 0).isNull()
 
 
 def drop_null_elements(rows: DataFrame) -> DataFrame:

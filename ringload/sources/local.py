@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Rows as a local relation, whose size the planner knows and which needs no Python worker."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     rows = list(rows)
     values = {name: [row[place] for row in rows] for place, name in enumerate(fields.names)}
     return spark.createDataFrame(pa.table(values), fields)

@@ -18,6 +18,7 @@ from ringload.operators.layout import (
     size_columns,
     sort_partitions,
 )
+from ringload.operators.lookup import look_up
 from ringload.operators.numbering import count_earlier, top_rows, with_buckets
 from ringload.sources.datasets import dataset_size
 from ringload.sources.local import local_frame
@@ -156,6 +157,19 @@ def test_only_the_last_bucket_is_short(spark, many_tasks):
     assert [size[3] for size in sizes] == sorted(size[3] for size in sizes)
 
 
+@pytest.mark.parametrize("row_bytes", [8, 2**40])
+def test_lookups_match_every_row_and_spread_copies_of_a_hot_one(spark, many_tasks, row_bytes):
+    key = "if(id % 2 = 0, 7, nullif(id % 1200, 1)) AS key"
+    rows = spark.range(4000, numPartitions=8).selectExpr(key, "1L AS other")
+    tables = {"key": spark.range(1000).selectExpr("id AS key", "-id AS value"), "other": spark.range(2).toDF("other")}
+    found = look_up(rows, {"key": tables["key"]}, row_bytes)
+    expected = [{**row, "value": -row["key"] if row["key"] in range(1000) else None} for row in dicts(rows)]
+    assert_same_rows(found, expected)
+    assert_same_rows(look_up(rows, tables, row_bytes), expected)
+    assert ("SortMergeJoin" in physical_plan(found)) == (row_bytes > 8)
+    assert max(_task_sizes(found)) < 0.5 * len(expected)
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     best = top_rows(_skewed(spark), ["user"], [F.desc("item")], 2)
     assert "Partial" in physical_plan(best).partition("Exchange")[2]

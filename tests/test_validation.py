@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ringload import SchemaError, TableSpec
 from ringload.operators.conform import as_instants, conform_columns, floor_times, restore_from_json, store_as_json
-from ringload.operators.validation import REASON, repair_rejects, split_rejects
+from ringload.operators.validation import REASON, loadable_rows, repair_rejects, split_rejects
 from ringload.sources.local import local_frame
 from tests.support import assert_same_rows, dicts, tuples
 
@@ -59,6 +59,24 @@ def test_null_map_values_are_faults_and_null_struct_fields_are_not(spark):
     assert [row.id for row in split_rejects(rows, TableSpec("ks", "t", ["id"])).accepted.collect()] == [1]
 
 
+@pytest.mark.parametrize(
+    ("value", "loadable"),
+    [
+        ("array(array(array(1), array()), array())", True),
+        ("array(array(array(1), NULL))", False),
+        ("array(array(array(2.5D, NULL)))", False),
+        ("array(map(1, 1))", True),
+        ("array(map(1, int(NULL)))", False),
+        ("array(named_struct('m', map(1, int(NULL))))", True),
+        ("array(named_struct('m', map(1, 1)), NULL)", False),
+        ("array(true, NULL, false)", False),
+    ],
+)
+def test_nulls_are_found_in_any_collection(spark, value, loadable):
+    rows = spark.sql(f"VALUES (1, {value}) AS t(id, value)")
+    assert loadable_rows(rows, TableSpec("ks", "t", ["id"])).count() == loadable
+
+
 def test_repair_drops_only_null_elements(spark):
     repaired = repair_rejects(split_rejects(_cases(spark), SPEC).rejected).distinct()
     expected = [(1, ["x", "x"], None), (2, None, [["x"]]), (3, [], [[], ["y"]])]
