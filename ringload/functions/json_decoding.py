@@ -5,16 +5,18 @@ as integers, respells numbers that it reads as text, and takes an object where t
 regular expression first marks every scalar, turning the string ``"ab"`` into ``"|ab"`` and the number
 ``1.50`` into ``"1.50|"``. ``from_json`` then checks the syntax and splits one level at a time into
 *parts*, strings whose first character tells their JSON type, and SQL expressions convert the parts.
-Everything runs in the JVM.
+Everything runs in the JVM. Documents on which ``from_json`` alone is known to be right skip the marking.
 """
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ringload.functions.columns import any_of, bind
+from ringload.functions.columns import any_of, bind, quoted
+from ringload.functions.encodings import decode_text
 from ringload.functions.times import epoch_micros
 
 _MARK = "|"
@@ -25,21 +27,17 @@ _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _SCALAR = rf'(?s)"({_STRING_BODY})"?|({_NUMBER})(?!\s*+:)'
 _MARKED_SCALAR = rf'(?s)(")\|({_STRING_BODY}")|"({_NUMBER})\|"'
 
-# Written behind each document. It has no mark, so no document can contain it.
-_END = "end"
+# The name in the text that is written around each document. It is new in every process, so that no
+# document can contain it and close that text early.
+_END = uuid4().hex[:16]
 _FAULT = "fault"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _FAULT}
 _OBJECT_TYPES = (T.StructType, T.MapType)
 _ANY_OBJECT = T.MapType(T.StringType(), T.StringType())
+# Types that from_json either reads as wanted or reports as a fault; for text, see _may_be_respelled.
+_PLAIN_TYPES = (T.IntegerType, T.LongType, T.BooleanType, T.StringType)
 _TIME_WITH_OFFSET = r":.*[Z+-]"
 
-# Byte-order marks, and the hex digits of valid UTF-16 in each byte order: single units or pairs.
-_UTF8_BOM = b"\xef\xbb\xbf"
-_UTF16_FORMS = {
-    "UTF-16LE": (b"\xff\xfe", r"\A(?:..(?!D[89A-F])..|..D[89AB]..D[C-F])*+\z"),
-    "UTF-16BE": (b"\xfe\xff", r"\A(?:(?!D[89A-F])....|D[89AB]..D[C-F]..)*+\z"),
-}
-
 
 def decode_json(text: Column, data_type: T.DataType | str, strict: bool = False) -> Column:
     """Decode one JSON value as ``data_type``. Malformed text gives null, or an error if ``strict``.
@@ -51,10 +49,13 @@ def decode_json(text: Column, data_type: T.DataType | str, strict: bool = False)
     """
     if isinstance(data_type, str):
         data_type = T.DataType.fromDDL(data_type)
+    marked = _marked(text)
     if isinstance(data_type, _OBJECT_TYPES):
-        value = bind(_only_object(text, _shape(data_type)), lambda parts: _assemble(parts, data_type))
+        value = bind(_only_object(marked, _shape(data_type)), lambda parts: _assemble(parts, data_type))
     else:
-        value = bind(_only_value(text), lambda part: _convert(part, data_type))
+        value = bind(_only_value(marked), lambda part: _convert(part, data_type))
+    if isinstance(data_type, T.StructType) and _is_plain(data_type):
+        value = F.coalesce(_decode_plainly(text, data_type), value)
     if not strict:
         return value
     message = F.concat(F.lit("malformed JSON: "), F.coalesce(text, F.lit("<null>")))
@@ -62,24 +63,10 @@ def decode_json(text: Column, data_type: T.DataType | str, strict: bool = False)
 
 
 def decode_json_bytes(data: Column, data_type: T.DataType | str, strict: bool = False) -> Column:
-    """Like :func:`decode_json`, for a document stored as bytes (see :func:`decode_text`)."""
+    """Like :func:`decode_json`, for a document stored as bytes (see ``decode_text``)."""
     return decode_json(decode_text(data), data_type, strict)
 
 
-def decode_text(data: Column) -> Column:
-    """Bytes as text; null if they are invalid in their encoding, never a replacement character.
-
-    A byte-order mark selects UTF-8, UTF-16LE or UTF-16BE and is dropped. Without one it is UTF-8.
-    """
-    after_utf8_bom = F.substr(data, F.lit(len(_UTF8_BOM) + 1))
-    text = F.when(F.startswith(data, F.lit(_UTF8_BOM)), F.try_validate_utf8(after_utf8_bom.cast("string")))
-    for charset, (bom, valid_digits) in _UTF16_FORMS.items():
-        body = F.substr(data, F.lit(len(bom) + 1))
-        decoded = F.when(F.hex(body).rlike(valid_digits), F.decode(body, charset))
-        text = text.when(F.startswith(data, F.lit(bom)), decoded)
-    return text.otherwise(F.try_validate_utf8(data.cast("string")))
-
-
 def json_to_map(text: Column, value_type: T.DataType | str = "variant", strict: bool = False) -> Column:
     """Decode a JSON object as a map from names to ``value_type``; by default, to values of any type."""
     if isinstance(value_type, str):
@@ -87,29 +74,61 @@ def json_to_map(text: Column, value_type: T.DataType | str = "variant", strict:
     return decode_json(text, T.MapType(T.StringType(), value_type), strict)
 
 
-def json_members(text: Column, with_values: bool = True) -> Column:
+def json_members(text: Column) -> Column:
     """The top-level members of a JSON object of unknown shape; null if the text is not one object.
 
-    Each member has a ``field_name`` and a ``json_type``. ``with_values`` adds ``text_value`` for
-    strings and booleans, ``number_value`` for numbers, and ``value_json`` for every type.
+    Explode the list and pass each member to :func:`member_fields`.
     """
+    return _last_members(_only_object(_marked(text), _ANY_OBJECT))
+
+
+def member_fields(member: Column) -> dict[str, Column]:
+    """A member's name and JSON type, and its value as text (strings, booleans), as a number, and as JSON."""
+    part = member["value"]
+    return {
+        "field_name": _unmarked(member["key"]),
+        "json_type": _json_type(part),
+        "text_value": F.when(_is_string(part), _unmarked(part)).when(_is_boolean(part), part),
+        "number_value": F.when(_is_number(part), _digits(part).cast("double")),
+        "value_json": _as_json(part),
+    }
+
+
+def _is_plain(data_type: T.DataType) -> bool:
+    if isinstance(data_type, T.StructType):
+        return all(_is_plain(field.dataType) for field in data_type)
+    return _is_plain(data_type.elementType) if isinstance(data_type, T.ArrayType) else type(data_type) in _PLAIN_TYPES
+
+
+def _decode_plainly(text: Column, data_type: T.StructType) -> Column:
+    """What ``from_json`` makes of the text, in a fraction of the time; null wherever that could be wrong."""
+
+    def trusted(found: Column) -> Column:
+        doubtful = F.coalesce(_may_be_respelled(found, data_type), F.lit(False))
+        return F.when(~doubtful, found.dropFields(quoted(_END)))
+
+    return bind(_only_object(text, data_type.toNullable()), trusted)
+
+
+def _may_be_respelled(value: Column, data_type: T.DataType) -> Column:
+    """Whether some text in the value starts like a number, list or object, and so may have been one."""
+    if isinstance(data_type, T.StructType):
+        texts = (field for field in data_type if not isinstance(field.dataType, (T.IntegralType, T.BooleanType)))
+        return any_of(_may_be_respelled(value[field.name], field.dataType) for field in texts)
+    if isinstance(data_type, T.ArrayType):
+        return F.exists(value, lambda element: _may_be_respelled(element, data_type.elementType))
+    if isinstance(data_type, T.StringType):
+        # A number beyond the range of doubles comes back as Infinity in quotes.
+        return F.contains(F.lit('{[-0123456789"'), F.substring(value, 1, 1))
+    return F.lit(False)
 
-    def describe(member: Column) -> Column:
-        part = member["value"]
-        fields = [_unmarked(member["key"]).alias("field_name"), _json_type(part).alias("json_type")]
-        if with_values:
-            fields += [
-                F.when(_is_string(part), _unmarked(part)).when(_is_boolean(part), part).alias("text_value"),
-                F.when(_is_number(part), _digits(part).cast("double")).alias("number_value"),
-                _as_json(part).alias("value_json"),
-            ]
-        return F.struct(*fields)
 
-    return F.transform(_last_members(_only_object(text, _ANY_OBJECT)), describe)
+def _marked(text: Column) -> Column:
+    return F.regexp_replace(text, _SCALAR, f'"$2{_MARK}$1"')
 
 
 def _only_object(text: Column, shape: T.DataType) -> Column:
-    """The parts of the object that makes up the whole text, else null."""
+    """The object that makes up the whole text, else null."""
     if isinstance(shape, T.StructType):
         shape = T.StructType([*shape.fields, T.StructField(_END, T.StringType())])
     return _sole(text, shape, f'{{"{_END}":""}}', lambda last: last[_END].isNotNull())
@@ -122,13 +141,12 @@ def _only_value(text: Column) -> Column:
 
 def _sole(text: Column, shape: T.DataType, end: str, is_end: Callable[[Column], Column]) -> Column:
     """Parse the text as the first of two values in a list. It is whole if the second is ``end``."""
-    marked = F.regexp_replace(text, _SCALAR, f'"$2{_MARK}$1"')
-    wrapper = T.StructType().add("values", T.ArrayType(shape)).add(_FAULT, T.StringType())
-    parsed = F.from_json(F.concat(F.lit('{"values":['), marked, F.lit(f",{end}]}}")), wrapper, _STANDARD_JSON)
+    wrapper = T.StructType().add(_END, T.ArrayType(shape)).add(_FAULT, T.StringType())
+    parsed = F.from_json(F.concat(F.lit(f'{{"{_END}":['), text, F.lit(f",{end}]}}")), wrapper, _STANDARD_JSON)
 
     def first(found: Column) -> Column:
         # Spark keeps what it read around a syntax error, and reports the error only in the fault field.
-        values = found["values"]
+        values = found[_END]
         return F.when(found[_FAULT].isNull() & (F.size(values) == 2) & is_end(F.get(values, 1)), values[0])
 
     return bind(parsed, first)

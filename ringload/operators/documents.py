@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, StructType
 
 from ringload.functions.columns import column, columns, once
-from ringload.functions.json_decoding import decode_json, decode_text, json_members
+from ringload.functions.encodings import decode_text
+from ringload.functions.json_decoding import decode_json, json_members, member_fields
 from ringload.functions.json_encoding import encode_json
 
 OUTCOME = "outcome"
@@ -44,19 +45,23 @@ def keep_undecoded(decoded: DataFrame, document: str, also: Column | None = None
 def document_members(rows: DataFrame, document: str) -> DataFrame:
     """One row per top-level member of each JSON object, in place of the document.
 
-    Anything but one standard JSON object gives no rows. See ``json_members`` for the columns.
+    Anything but one standard JSON object gives no rows. See ``member_fields`` for the columns.
     """
-    others = [name for name in rows.columns if name != document]
-    return rows.select(*columns(others), F.inline(json_members(column(document))))
+    others = columns(name for name in rows.columns if name != document)
+    members = rows.select(*others, F.explode(json_members(column(document))).alias("_member"))
+    return members.withColumns(member_fields(F.col("_member"))).drop("_member")
 
 
 def field_census(rows: DataFrame, document: str, seen_at: str) -> DataFrame:
     """Per top-level name and JSON type, how many documents have it, and the first and last time."""
-    members = rows.select(column(seen_at), F.inline(json_members(column(document), with_values=False)))
-    return members.groupBy("field_name", "json_type").agg(
-        F.count("*").alias("document_count"),
-        F.min(column(seen_at)).alias("first_seen"),
-        F.max(column(seen_at)).alias("last_seen"),
+    return (
+        document_members(rows, document)
+        .groupBy("field_name", "json_type")
+        .agg(
+            F.count("*").alias("document_count"),
+            F.min(column(seen_at)).alias("first_seen"),
+            F.max(column(seen_at)).alias("last_seen"),
+        )
     )
 
 

@@ -82,8 +82,11 @@ def _typed(value, kind):
         return json.dumps(value) if isinstance(value, bool) else str(value)
     if isinstance(kind, int) and isinstance(value, str):
         if isinstance(value, Number) or re.fullmatch(r"-?[0-9]+", value):
-            if -(2 ** (kind - 1)) - 1 < Decimal(value) < 2 ** (kind - 1):
-                return int(Decimal(value))
+            # Decimal refuses huge exponents, so the float sorts those out first.
+            size = abs(float(value))
+            number = 0 if size < 0.5 else int(Decimal(value)) if size < 2**65 else 2**65
+            if -(2 ** (kind - 1)) <= number < 2 ** (kind - 1):
+                return number
     raise Malformed
 
 

@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ringload.functions.json_decoding import decode_json, decode_json_bytes, decode_text, json_to_map
+from ringload.functions.encodings import decode_text
+from ringload.functions.json_decoding import decode_json, decode_json_bytes, json_to_map
 from ringload.functions.json_encoding import encode_json
 from ringload.jobs.documents import feeds
 from ringload.operators.documents import decode_documents, document_members
@@ -62,9 +63,18 @@ EDGE_CASES = [
     {"n":1}{"n":2}
     {"n":1},{"n":2}
     {"n":1}]
+    ],"values":[{"n":1}
+    {"n":1}],"fault":null,"x":[{}
     {"n":1},{"end":""}]
     {"n":1,}
     {"text":{]"a":null}}
+    {"text":1e999,"tags":[-1e999,1.0,-0,100000000000000000000]}
+    {"text":1e999}
+    {"text":-0}
+    {"tags":[1.50]}
+    {"n":1,"inner":{"n":2,"grid":[[3]],"other":{"n":"x"}},"n":null}
+    {"inner":""}
+    {"tags":""}
     {"z":[1,]}
     {'n':5}
     {"z":NaN}
@@ -158,7 +168,7 @@ def test_strict_decoding_fails_on_malformed_text(spark, text):
 def test_decoding_runs_once_per_row_in_the_jvm(spark):
     texts = spark.range(3).select(F.col("id").cast("string").alias("doc"))
     plan = physical_plan(decode_documents(texts, "doc", "a int, b int").where("a > 0 AND outcome = 'ok'"))
-    assert plan.count("from_json") == 1 and "Python" not in plan
+    assert plan.count("regexp_replace") == 1 and "Python" not in plan
 
 
 @pytest.mark.parametrize(
