@@ -10,7 +10,7 @@ from ringload.operators.backlog import export_backlog
 from ringload.operators.estimates import estimate_table_size, hot_values, partition_size_quantiles
 from ringload.operators.layout import size_columns
 from ringload.operators.profiling import compare_keys, widest_partitions
-from ringload.plans.refresh import table_rows
+from ringload.operators.upsert import exported_rows
 from ringload.plans.spec import TableSpec
 from ringload.sources.datasets import dataset_size
 from ringload.sources.local import local_frame
@@ -50,7 +50,7 @@ def compare_recommendation_keys(spark: SparkSession, data_dir: str) -> DataFrame
 
 def widest_user_partitions(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """The users whose recommendations would make the largest partitions, with their share of the table."""
-    stored = table_rows(read_input(spark, data_dir, "user_recs"), RECOMMENDATIONS, LATEST_SCORING)
+    stored = exported_rows(read_input(spark, data_dir, "user_recs"), RECOMMENDATIONS, LATEST_SCORING)
     return widest_partitions(stored, RECOMMENDATIONS, count)
 
 

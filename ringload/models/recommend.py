@@ -47,7 +47,8 @@ def recommend(model: FactorModel, rated: DataFrame, length: int, block_bytes: in
         ids, vectors = _fetch(block, model.rank)
         shared = spark.sparkContext.broadcast((ids, vectors))
         # At most one entry per item of the block, however much a user has rated.
-        seen = rated.join(block, ITEM, "semi").groupBy(USER).agg(F.collect_list(ITEM).alias("seen"))
+        rated_in_block = rated.join(F.broadcast(block.select(ITEM)), ITEM, "semi")
+        seen = rated_in_block.groupBy(USER).agg(F.collect_list(ITEM).alias("seen"))
         users = open_users.join(seen, USER, "left").repartition(tasks, USER)
         open_users = users.mapInArrow(partial(improve_lists, block=shared, length=length), open_users.schema)
         if number == block_count - 1:

@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from ringload.functions.columns import columns
 from ringload.operators.compare import CHANGE, STALE, diff_by_key, reconcile
 from ringload.operators.conform import floor_times
-from ringload.operators.upsert import latest_by_key
-from ringload.operators.validation import loadable_rows
+from ringload.operators.upsert import exported_rows
 from ringload.plans.exports import append_export
-from ringload.plans.spec import TableSpec
 from ringload.session import run_together
 from ringload.sources.datasets import Dataset
 from ringload.sources.outputs import write_once
@@ -20,15 +18,6 @@ from ringload.sources.storage import StoragePath
 from ringload.sources.table import KeyedTable
 
 
-def table_rows(
-    rows: DataFrame, spec: TableSpec, order_by: Sequence[str] = (), keep: Sequence[str] | None = None
-) -> DataFrame:
-    """The rows that an export would leave in an empty table; with ``keep``, only their key and these columns."""
-    loadable = floor_times(loadable_rows(rows, spec), spec.primary_key)
-    winners = latest_by_key(loadable, spec.primary_key, [*spec.version_by, *order_by], keep=keep)
-    return floor_times(winners, [name for name in winners.columns if name not in (*spec.primary_key, *spec.version_by)])
-
-
 def export_delta(
     old: DataFrame,
     new: DataFrame,
@@ -45,8 +34,8 @@ def export_delta(
     for whoever deletes them. Returns the differences, as ``diff_by_key`` describes them.
     """
     spec, key = table.spec, columns(table.spec.primary_key)
-    before = table_rows(old, spec, order_by, keep=compared)
-    delta = materialize(diff_by_key(before, table_rows(new, spec, order_by), spec.primary_key, compared))
+    before = exported_rows(old, spec, order_by, keep=compared)
+    delta = materialize(diff_by_key(before, exported_rows(new, spec, order_by), spec.primary_key, compared))
     stale = F.col(CHANGE) == STALE
     fresh = Dataset.of(delta.where(~stale).select(*key, "new.*").select(*columns(new.columns)), name)
     run_together(
@@ -62,5 +51,5 @@ def verify_export(
 ) -> DataFrame:
     """The keys on which the table, as read back, disagrees with what the source should have left in it."""
     key = table.spec.primary_key
-    expected = floor_times(table_rows(source, table.spec, order_by, keep=compared))
+    expected = floor_times(exported_rows(source, table.spec, order_by, keep=compared))
     return reconcile(expected, table.read().select(*columns(expected.columns)), key, compared)

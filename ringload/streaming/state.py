@@ -8,31 +8,39 @@ from pyspark.sql import functions as F
 
 from ringload.functions.columns import columns
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PARTITIONS_SETTING = "spark.ringload.state_partitions"
+
+_STORE = "spark.sql.streaming.stateStore"
+_STORE_DEFAULTS = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the entries for a metric would cost one more lookup per write.
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @contextmanager
 def state_settings(spark: SparkSession) -> Iterator[None]:
     """Start a query with state inside this block. It keeps the settings; the session does not.
 
-    Unless the session says otherwise, the state lives on the executors' disks instead of their heaps
-    and has one partition per core. That number is fixed for good when the query first starts.
+    The state has one partition per core, or as many as ``spark.ringload.state_partitions`` says. That
+    number is fixed for good when the query first starts. Unless the session names another store, the
+    state lives on the executors' disks instead of their heaps.
     """
-    defaults = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # Counting the entries for a metric would cost one more lookup per write.
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    }
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    settings = {name: spark.conf.get(name, None) or value for name, value in _STORE_DEFAULTS.items()}
+    cores = str(spark.sparkContext.defaultParallelism)
+    settings["spark.sql.shuffle.partitions"] = spark.conf.get(PARTITIONS_SETTING, cores)
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
-        for name, value in unset.items():
+        for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def first_seen(stream: DataFrame, key: Sequence[str]) -> DataFrame:

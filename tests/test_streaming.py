@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from ringload import KeyedTable
 from ringload.jobs.equivalents import equivalent_sql
 from ringload.jobs.streams import monitors, tables
+from ringload.streaming.state import state_settings
 from tests import plain
 from tests.support import assert_same_rows, input_rows, run_sql
 
@@ -78,6 +79,13 @@ def test_results_do_not_depend_on_batches_or_restarts(spark, odd_dir, tmp_path,
         assert KeyedTable(spark, out, monitors.ACCEPTED_EDITS).quarantine().count() == rejected
 
 
+def test_state_settings_end_with_their_block(spark):
+    before = spark.conf.getAll
+    with state_settings(spark):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(spark.sparkContext.defaultParallelism)
+    assert spark.conf.getAll == before
+
+
 def test_each_message_is_written_or_quarantined_once(spark, odd_dir, tmp_path, monkeypatch):
     job = tables.follow_feedback
     result, out = _with_stop(spark, job, odd_dir, tmp_path, monkeypatch, "feedback_messages", tables.MESSAGES, False)
