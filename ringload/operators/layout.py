@@ -8,6 +8,7 @@ from ringload.functions.tokens import RANGE_ID, TOKEN, token_range
 from ringload.plans.spec import TableSpec
 
 MIB = 2**20
+# How much stored input makes one partition of a bulk export, and how many tasks write an append.
 PARTITION_MIB = 256
 DEFAULT_WRITERS = 10
 

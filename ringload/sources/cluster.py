@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ringload.functions.columns import columns
 from ringload.functions.tokens import with_token
 from ringload.operators.conform import as_instants
-from ringload.operators.layout import MIB
 from ringload.plans.spec import TableSpec
-from ringload.sources.delivery import Throttle
+from ringload.sources.delivery import Throttle, paced_rows
 from ringload.sources.runs import Run
 from ringload.sources.storage import StoragePath
 from ringload.sources.table import Definition, KeyedTable
@@ -17,15 +16,13 @@ from ringload.sources.table import Definition, KeyedTable
 CONNECTOR_FORMAT = "org.apache.spark.sql.cassandra"
 HOSTS_SETTING = "spark.cassandra.host"
 HOSTS_OPTION = "spark.cassandra.connection.host"
-# The connector's limit on what each task writes, in MiB per second.
-THROUGHPUT_OPTION = "spark.cassandra.output.throughputMBPerSec"
 
 
 class ClusterTable(KeyedTable):
     """Sends rows to the cluster and keeps markers, quarantine and log in a folder beside it.
 
     Rows are visible in the cluster as they arrive. A repeated write is harmless there, because an
-    insert replaces the row of the same key. A throttle's rate applies; the connector does its own buffering.
+    insert replaces the row of the same key.
 
     Args:
         bookkeeping: the folder for everything but the rows.
@@ -65,12 +62,12 @@ class ClusterTable(KeyedTable):
         return cls(spark, bookkeeping, spec, execute, {HOSTS_OPTION: hosts})
 
     def write_rows(self, rows: DataFrame, folder: StoragePath) -> None:
-        self._insert(rows, {})
+        carried = [name for name in self._schema().names if name in rows.columns]
+        writer = as_instants(rows.select(*columns(carried))).write.format(self._format)
+        writer.options(**self._options).mode("append").save()
 
     def receive_runs(self, runs: Sequence[Run], folder: StoragePath, throttle: Throttle) -> None:
-        rows = self.spark.read.option("recursiveFileLookup", True).parquet(*(str(run.folder) for run in runs))
-        tasks = min(sum(len(run.files()) for run in runs), self.spark.sparkContext.defaultParallelism)
-        self._insert(rows.coalesce(tasks), {THROUGHPUT_OPTION: str(throttle.bytes_per_second / MIB / tasks)})
+        self.write_rows(paced_rows(runs, throttle), folder)
 
     def read(self, tokens: bool = False, without: str | None = None) -> DataFrame:
         if without is not None:
@@ -84,8 +81,3 @@ class ClusterTable(KeyedTable):
     def _create(self, definition: Definition) -> None:
         self._execute(definition.create_statement)
         super()._create(definition)
-
-    def _insert(self, rows: DataFrame, options: Mapping[str, str]) -> None:
-        carried = [name for name in self._schema().names if name in rows.columns]
-        writer = as_instants(rows.select(*columns(carried))).write.format(self._format)
-        writer.options(**self._options, **options).mode("append").save()

@@ -1,17 +1,23 @@
 """Deliver finished runs without flooding the destination."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ringload.functions.tokens import TOKEN
 from ringload.operators.layout import MIB
-from ringload.sources.runs import Run, list_runs
+from ringload.session import run_together
+from ringload.sources.runs import Run, file_order, list_runs
 from ringload.sources.storage import StoragePath
-from ringload.sources.transfer import copy_streams
+from ringload.sources.transfer import ARROW_SCHEMES, copy_streams, pass_rows
+
+logger = logging.getLogger(__name__)
 
 # The Spark settings that hold a cluster's limits: Mbit/s, MiB, and runs in transfer together.
 RATE_SETTING = "spark.cassandra.throughput_mbits_per_sec"
@@ -56,6 +62,10 @@ class Throttle:
     def bytes_per_second(self) -> float:
         return self.mbits_per_second * 1_000_000 / 8
 
+    def share(self, parts: int) -> "Throttle":
+        """The limits for each of ``parts`` transfers that run together."""
+        return Throttle(self.mbits_per_second / parts, max(1, self.buffer_bytes // parts))
+
 
 class _File(NamedTuple):
     source: StoragePath
@@ -63,33 +73,59 @@ class _File(NamedTuple):
     size: int
 
 
-def send_runs(runs: Sequence[Run], target: StoragePath, throttle: Throttle) -> int:
-    """Copy runs into ``target`` in one Spark job and return the bytes sent.
+def send_runs(runs: Sequence[Run], target: StoragePath, throttle: Throttle) -> None:
+    """Transfer runs into the folder ``target`` together.
 
-    Files travel as they are, so nothing is decoded or sorted again. They are dealt to tasks, and each
-    task gets the share of the rate that matches its share of the bytes.
+    Where Arrow reaches both file systems the files travel as they are. Elsewhere, as on HDFS, Spark
+    reads and writes the rows, which keeps their order but takes more work.
     """
-    spark = target.spark
+    if {target.scheme, *(run.folder.scheme for run in runs)} <= ARROW_SCHEMES.keys():
+        _copy_runs(runs, target, throttle)
+        return
+
+    def rewrite(run: Run) -> None:
+        paced_rows([run], throttle.share(len(runs))).write.parquet(str(target / run.folder.name))
+
+    run_together(target.spark, *(partial(rewrite, run) for run in runs))
+
+
+def paced_rows(runs: Sequence[Run], throttle: Throttle) -> DataFrame:
+    """The rows of the runs in stored order, for any sink. Whatever writes them keeps to the throttle."""
+    spark = runs[0].folder.spark
+    rows = spark.read.option("recursiveFileLookup", True).parquet(*(str(run.folder) for run in runs))
+    tasks = _task_count(spark, [file.file_size() for run in runs for file in run.files()], throttle)
+    place = F.struct(TOKEN, *file_order(F.col("_metadata.file_name")), "_metadata.row_index")
+    ordered = rows.withColumn("_place", place).repartitionByRange(tasks, "_place").sortWithinPartitions("_place")
+    limits = throttle.share(tasks)
+    pace = partial(pass_rows, bytes_per_second=limits.bytes_per_second, chunk_bytes=limits.buffer_bytes)
+    return ordered.drop("_place").mapInArrow(pace, rows.schema)
+
+
+def load_runs(spark: SparkSession, path: str | StoragePath, target: str | StoragePath, throttle: Throttle) -> None:
+    """Deliver all runs under ``path`` to the folder ``target``, in ring order."""
+    for wave in batched(list_runs(StoragePath(spark, path)), throttle.runs_at_once):
+        send_runs(wave, StoragePath(spark, target), throttle)
+
+
+def _copy_runs(runs: Sequence[Run], target: StoragePath, throttle: Throttle) -> None:
+    """Deal the files to tasks. Each gets the share of the rate that matches its share of the bytes."""
     files = [
         _File(file, target / run.folder.name / file.name, file.file_size()) for run in runs for file in run.files()
     ]
-    total = sum(file.size for file in files)
-    if not total:
-        return 0
-    worthwhile = -(-total // _BYTES_PER_STREAM)
-    count = min(len(files), worthwhile, spark.sparkContext.defaultParallelism, throttle.buffer_bytes)
-    shares = [files[start::count] for start in range(count)]
+    sizes = [file.size for file in files]
+    tasks = _task_count(target.spark, sizes, throttle)
+    shares = [files[start::tasks] for start in range(tasks)]
+    rate_per_byte = throttle.bytes_per_second / sum(sizes)
     copy = partial(
         copy_streams,
         streams=[[(file.source.encoded(), file.target.encoded()) for file in share] for share in shares],
-        bytes_per_second=[throttle.bytes_per_second * sum(file.size for file in share) / total for share in shares],
-        chunk_bytes=min(throttle.buffer_bytes // count, max(file.size for file in files)),
+        bytes_per_second=[rate_per_byte * sum(file.size for file in share) for share in shares],
+        chunk_bytes=min(throttle.share(tasks).buffer_bytes, max(sizes)),
     )
-    reports = spark.range(count, numPartitions=count).mapInArrow(copy, "sent_bytes long").collect()
-    return sum(report.sent_bytes for report in reports)
+    reports = target.spark.range(tasks, numPartitions=tasks).mapInArrow(copy, "sent_bytes long").collect()
+    logger.info("sent %d bytes of ranges %s", sum(report.sent_bytes for report in reports), [r.range_id for r in runs])
 
 
-def load_runs(spark: SparkSession, path: str | StoragePath, target: str | StoragePath, throttle: Throttle) -> int:
-    """Deliver all runs under ``path`` to the folder ``target``, in ring order. Returns the bytes sent."""
-    runs, destination = list_runs(StoragePath(spark, path)), StoragePath(spark, target)
-    return sum(send_runs(wave, destination, throttle) for wave in batched(runs, throttle.runs_at_once))
+def _task_count(spark: SparkSession, file_sizes: Sequence[int], throttle: Throttle) -> int:
+    worthwhile = -(-sum(file_sizes) // _BYTES_PER_STREAM)
+    return min(len(file_sizes), worthwhile, spark.sparkContext.defaultParallelism, throttle.buffer_bytes)

@@ -4,9 +4,10 @@ A run is written by as many tasks as its size calls for. Its files, taken by par
 another, so even a single huge partition never passes through one task.
 """
 
+import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.window import Window
@@ -18,6 +19,9 @@ from ringload.operators.upsert import INPUT_ROWS
 from ringload.plans.spec import TableSpec
 from ringload.sources.storage import StoragePath
 
+# Spark names a file after the task that wrote it and its place among that task's files.
+FILE_NUMBERS = (r"part-(\d+)", r"[.-]c(\d+)\.")
+
 
 @dataclass(frozen=True)
 class Run:
@@ -27,7 +31,8 @@ class Run:
     folder: StoragePath
 
     def files(self) -> list[StoragePath]:
-        return self.folder.children()
+        """The files in the order in which they continue one another."""
+        return sorted(self.folder.children(), key=lambda file: [int(re.search(n, file.name)[1]) for n in FILE_NUMBERS])
 
 
 def run_name(range_id: int) -> str:
@@ -52,6 +57,11 @@ def read_runs(spark: SparkSession, path: str | StoragePath, schema: StructType)
     return spark.read.schema(StructType([*schema.fields, StructField(RANGE_ID, IntegerType())])).parquet(str(path))
 
 
+def file_order(file_name: Column) -> list[Column]:
+    """What to sort by to take a run's files in order."""
+    return [F.regexp_extract(file_name, number, 1).cast("long") for number in FILE_NUMBERS]
+
+
 def with_stored_position(runs: DataFrame, name: str = "row_position") -> DataFrame:
     """Add each row's place in its run as stored, from 1, to the result of :func:`read_runs`.
 
@@ -59,8 +69,7 @@ def with_stored_position(runs: DataFrame, name: str = "row_position") -> DataFra
     where each file starts.
     """
     placed = runs.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias(name))
-    file_order = [F.regexp_extract("_file", number, 1).cast("long") for number in (r"part-(\d+)", r"\.c(\d+)")]
-    through = F.sum("count").over(Window.partitionBy(RANGE_ID).orderBy(*file_order))
+    through = F.sum("count").over(Window.partitionBy(RANGE_ID).orderBy(*file_order(F.col("_file"))))
     counts = placed.groupBy(RANGE_ID, "_file").count()
     starts = counts.select(RANGE_ID, "_file", (through - F.col("count") + 1).alias("_start"))
     positioned = placed.join(starts, [RANGE_ID, "_file"]).withColumn(name, F.col("_start") + F.col(name))

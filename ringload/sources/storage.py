@@ -27,7 +27,7 @@ class StoragePath:
         files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._uri = files.makeQualified(path).toString()
         # The default local file system hides checksum files, which would falsify sizes.
-        self._files = files.getRawFileSystem() if self._uri.startswith("file:") else files
+        self._files = files.getRawFileSystem() if self.scheme == "file" else files
 
     def __str__(self) -> str:
         return self._uri
@@ -42,6 +42,10 @@ class StoragePath:
     def name(self) -> str:
         return self._uri.rpartition("/")[2]
 
+    @property
+    def scheme(self) -> str:
+        return self._uri.partition(":")[0]
+
     @property
     def parent(self) -> StoragePath:
         return self._at(self._path().getParent().toString())

@@ -1,4 +1,4 @@
-"""The part of a delivery that runs on executors: copying files at a limited rate."""
+"""The part of a delivery that runs on executors: passing on files or rows at a limited rate."""
 
 import sys
 import time
@@ -12,8 +12,31 @@ from pyspark import cloudpickle
 # Executors receive these functions with the task and need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# URI schemes that Hadoop and Arrow spell differently.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# The URI schemes that Arrow reaches without further setup, and its own names for them.
+ARROW_SCHEMES = {"file": "file", "s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
+
+
+class Pace:
+    """Counts what a task has sent, and pauses it whenever it is ahead of its rate."""
+
+    def __init__(self, bytes_per_second: float):
+        self.sent = 0
+        self._rate, self._started = bytes_per_second, time.monotonic()
+
+    def wait_after(self, size: int) -> None:
+        self.sent += size
+        time.sleep(max(0.0, self._started + self.sent / self._rate - time.monotonic()))
+
+
+def pass_rows(batches: Iterator[pa.RecordBatch], bytes_per_second: float, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Hand on rows unchanged, in chunks of about ``chunk_bytes``, counting their size in memory."""
+    pace = Pace(bytes_per_second)
+    for batch in batches:
+        chunk_rows = max(1, batch.num_rows * chunk_bytes // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, chunk_rows):
+            chunk = batch.slice(start, chunk_rows)
+            yield chunk
+            pace.wait_after(chunk.nbytes)
 
 
 def copy_streams(
@@ -30,11 +53,11 @@ def copy_streams(
 
 
 def copy_files(copies: Sequence[tuple[str, str]], bytes_per_second: float, chunk_bytes: int) -> int:
-    """Copy (source, target) URIs chunk by chunk, pausing whenever the copy is ahead of the rate.
+    """Copy (source, target) URIs chunk by chunk and return the bytes sent.
 
     A target appears only when it is complete, so a task that runs again skips what is there.
     """
-    started, sent = time.monotonic(), 0
+    pace = Pace(bytes_per_second)
     for source, target in copies:
         source_files, source_path = _locate(source)
         target_files, target_path = _locate(target)
@@ -48,12 +71,11 @@ def copy_files(copies: Sequence[tuple[str, str]], bytes_per_second: float, chunk
             target_files.open_output_stream(draft, compression=None) as writer,
         ):
             while chunk := reader.read(chunk_bytes):
-                sent += writer.write(chunk)
-                time.sleep(max(0.0, started + sent / bytes_per_second - time.monotonic()))
+                pace.wait_after(writer.write(chunk))
         target_files.move(draft, target_path)
-    return sent
+    return pace.sent
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, colon, rest = uri.partition(":")
-    return fs.FileSystem.from_uri(_ARROW_SCHEMES.get(scheme, scheme) + colon + rest)
+    return fs.FileSystem.from_uri(ARROW_SCHEMES[scheme] + colon + rest)

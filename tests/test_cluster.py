@@ -2,6 +2,7 @@
 
 import json
 import sys
+import time
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from ringload import ClusterTable, Dataset, TableSpec, Throttle, append_export, bulk_export
-from ringload.sources.cluster import HOSTS_SETTING, THROUGHPUT_OPTION
+from ringload.sources.cluster import HOSTS_SETTING
 from tests import plain
 
 SPEC = TableSpec("ks", "t", ["id"], ttl_seconds=60)
@@ -63,13 +64,22 @@ def test_an_append_creates_the_table_and_writes_through_its_writers(spark, clust
 
 def test_a_bulk_load_sends_each_run_in_token_order_under_the_cap(spark, cluster):
     table, _, writes = cluster
-    bulk_export(_source(spark), table, Throttle(mbits_per_second=8 * 2**20 / 1e6, buffer_bytes=2**20), ranges=2)
+    pace, paced = table.receive_runs, []
+
+    def timed(*arguments):
+        started = time.monotonic()
+        pace(*arguments)
+        paced.append(time.monotonic() - started)
+
+    table.receive_runs = timed
+    # Each of the 39 rows has at least the 16 bytes of its two columns.
+    bulk_export(_source(spark), table, Throttle(mbits_per_second=39 * 16 * 8 / 1e6 / 2, buffer_bytes=64), ranges=2)
+    assert sum(paced) >= 2
     assert sorted((row for write in writes() for row in write["rows"]), key=str) == _expected()
     assert len(writes()) == 2
     for write in writes():
         tokens = [plain.long_token(row["id"]) for row in write["rows"]]
         assert tokens == sorted(tokens) and (tokens[0] < 0) == (tokens[-1] < 0)
-        assert float(write["options"][THROUGHPUT_OPTION.lower()]) == pytest.approx(1)
 
 
 def test_the_client_gets_the_hosts_and_the_create_statement(spark, tmp_path, monkeypatch):

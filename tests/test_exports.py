@@ -5,6 +5,7 @@ from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,13 +23,14 @@ from ringload import (
     run_chain,
 )
 from ringload.functions.tokens import with_token
+from ringload.operators.conform import conform_columns
 from ringload.plans.exports import save_manifest
 from ringload.plans.refresh import export_delta, verify_export
 from ringload.plans.series import append_by_day, daily_name, series_report
 from ringload.session import run_together
-from ringload.sources.delivery import BUFFER_SETTING, RATE_SETTING, load_runs
+from ringload.sources.delivery import BUFFER_SETTING, RATE_SETTING, load_runs, paced_rows
 from ringload.sources.local import local_frame
-from ringload.sources.runs import write_sorted_runs
+from ringload.sources.runs import list_runs, write_sorted_runs
 from ringload.sources.scratch import shared_folder
 from ringload.sources.storage import StagingFolder, StoragePath
 from tests import plain
@@ -290,10 +292,33 @@ def test_delivery_keeps_to_its_rate_and_copies_bytes_exactly(spark, many_tasks,
     throttle = Throttle(mbits_per_second=size * 8 / 1e6 / 2, buffer_bytes=4096, runs_at_once=runs_at_once)
 
     started = time.monotonic()
-    assert load_runs(spark, str(tmp_path / "runs"), str(tmp_path / "target"), throttle) == size
+    load_runs(spark, str(tmp_path / "runs"), str(tmp_path / "target"), throttle)
     assert time.monotonic() - started >= 2
     assert {path.relative_to(tmp_path / "target"): path.read_bytes() for path in tmp_path.glob("target/*/*")} == staged
-    assert load_runs(spark, str(tmp_path / "runs"), str(tmp_path / "target"), throttle) == 0
+
+    written = {path: path.stat().st_mtime_ns for path in tmp_path.glob("target/*/*")}
+    load_runs(spark, str(tmp_path / "runs"), str(tmp_path / "target"), throttle)
+    assert {path: path.stat().st_mtime_ns for path in tmp_path.glob("target/*/*")} == written
+
+
+def test_delivery_through_spark_keeps_rows_and_order(spark, many_tasks, configured, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("ringload.sources.delivery.ARROW_SCHEMES", {})
+    monkeypatch.setattr("ringload.sources.delivery._BYTES_PER_STREAM", 20_000)
+    configured(**{"spark.sql.files.maxRecordsPerFile": "10"})
+    spec = TableSpec("ks", "t", ["locale"], ["edit_id"])
+    edits = conform_columns(spark.read.parquet(f"{odd_dir}/item_catalog.parquet"))
+    rows = with_token(edits.where(F.length("locale") > 0), ["locale"])
+    write_sorted_runs(rows, spec, str(tmp_path / "runs"), 2)
+    load_runs(spark, str(tmp_path / "runs"), str(tmp_path / "target"), Throttle(1000, 5000, runs_at_once=2))
+
+    def stored(name):
+        runs = list_runs(StoragePath(spark, str(tmp_path / name)))
+        files = [[pq.ParquetFile(_local(file)).read().to_pylist() for file in run.files()] for run in runs]
+        return [[row for file in run for row in file] for run in files]
+
+    assert stored("target") == stored("runs") and sum(map(len, stored("runs"))) == rows.count()
+    stretches = paced_rows(list_runs(StoragePath(spark, str(tmp_path / "runs"))), FAST)
+    assert stretches.select(F.spark_partition_id()).distinct().count() > 1
 
 
 def test_both_limits_are_required(spark):
