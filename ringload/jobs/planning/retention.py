@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ringload.jobs.common import LATEST_SCORING, RECOMMENDATIONS, REPORT_TIME, WEEK_SECONDS, read_input
 from ringload.operators.expiry import expiry_schedule, live_rows
 from ringload.operators.profiling import tombstones
-from ringload.operators.upsert import exported_rows
 from ringload.operators.validation import loadable_rows
 
 
@@ -30,5 +29,4 @@ def recommendation_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, the deletion marks that one export would leave, which slow reads until the GC grace is over."""
-    stored = exported_rows(read_input(spark, data_dir, "user_recs"), RECOMMENDATIONS, LATEST_SCORING)
-    return tombstones(stored, RECOMMENDATIONS)
+    return tombstones(read_input(spark, data_dir, "user_recs"), RECOMMENDATIONS, LATEST_SCORING)

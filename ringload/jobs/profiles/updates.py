@@ -61,8 +61,8 @@ def live_profile_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export day, how many users it inserted, changed, blanked or rewrote unchanged."""
     profiles, updates = (loadable_rows(read_input(spark, data_dir, name), PROFILES) for name in ("user_profiles", FEED))
-    initial = latest_by_key(profiles, ["user_id"], LATEST_CHANGE)
-    exports = latest_by_key(updates, ["user_id", "export_day"], LATEST_CHANGE)
+    initial = latest_by_key(profiles, ["user_id"], LATEST_CHANGE, keep=UPDATED)
+    exports = latest_by_key(updates, ["user_id", "export_day"], LATEST_CHANGE, keep=UPDATED)
     return change_counts(initial, exports, ["user_id"], "export_day", UPDATED)
 
 

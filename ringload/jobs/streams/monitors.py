@@ -1,7 +1,5 @@
 """Running totals of what streams have delivered."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,7 +9,7 @@ from ringload.functions.times import utc_date
 from ringload.functions.tokens import RANGE_ID
 from ringload.jobs.common import CATALOG, KEYSPACE, RATINGS, output_folder
 from ringload.jobs.streams.inputs import stream_input
-from ringload.operators.validation import reject_reason, split_rejects
+from ringload.operators.validation import REASON, Screened, reject_reason
 from ringload.plans.exports import append_export
 from ringload.plans.spec import TableSpec
 from ringload.sources.datasets import Dataset
@@ -54,20 +52,33 @@ def monitor_catalog_edits(
     seen, counts = KeyedTable(spark, folder, ACCEPTED_EDITS), KeyedTable(spark, folder, EDIT_COUNTS)
     counts.define(StructType.fromDDL(EDIT_COUNTS_SCHEMA))
 
+    def screen(edits: DataFrame) -> Screened:
+        rejected = F.col(REASON).isNotNull()
+        return Screened(edits.where(~rejected).select("edit_id"), edits.where(rejected))
+
     def handle(batch: DataFrame, name: str) -> None:
-        day = utc_date(F.col("updated_at"), batch.schema["updated_at"].dataType)
-        with staged(first_deliveries(batch, name, seen), spark) as edits:
-            screened = Dataset.of(edits, name).screen(partial(split_rejects, spec=CATALOG))
-            append_export(screened.transform(lambda rows: rows.select("edit_id")).one_row_per_key(), seen, writers=None)
-            verdicts = edits.select(
-                F.coalesce(reject_reason(edits.schema, CATALOG), F.lit("accepted")).alias("verdict"),
-                F.coalesce(day.cast("string"), F.lit("")).alias("day_text"),
-                day.alias("edit_day"),
-                F.lit(1).cast("long").alias("edit_count"),
-            )
-            add_to_totals(verdicts, name, counts, {"edit_day": F.max, "edit_count": F.sum})
+        with staged(first_deliveries(_with_verdicts(batch), name, seen), spark) as edits:
+            append_export(Dataset.of(edits, name).screen(screen).one_row_per_key(), seen, writers=None)
+            add_to_totals(_edit_figures(edits), name, counts, {"edit_day": F.max, "edit_count": F.sum})
 
     feed = stream_input(spark, data_dir, "item_catalog", batch_bytes)
     catch_up(feed, handle, folder / "checkpoints" / counts.spec.name)
     day_share = F.col("edit_count") / F.sum("edit_count").over(Window.partitionBy("edit_day"))
     return counts.read().select("edit_day", "verdict", "edit_count", day_share.alias("day_share"))
+
+
+def _with_verdicts(edits: DataFrame) -> DataFrame:
+    """Add the reject reason. Accepted edits keep only their id and time, so the rest is never shuffled."""
+    checked = edits.withColumn(REASON, reject_reason(edits.schema, CATALOG))
+    contents = [name for name in edits.columns if name not in ("edit_id", "updated_at")]
+    return checked.withColumns({name: F.when(F.col(REASON).isNotNull(), F.col(name)) for name in contents})
+
+
+def _edit_figures(edits: DataFrame) -> DataFrame:
+    day = utc_date(F.col("updated_at"), edits.schema["updated_at"].dataType)
+    return edits.select(
+        F.coalesce(REASON, F.lit("accepted")).alias("verdict"),
+        F.coalesce(day.cast("string"), F.lit("")).alias("day_text"),
+        day.alias("edit_day"),
+        F.lit(1).cast("long").alias("edit_count"),
+    )

@@ -1,6 +1,6 @@
 """Exact reports on what an export would do to a dataset, before it runs."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 
 from ringload.functions.columns import any_null, column, columns
 from ringload.functions.keys import FIXED_WIDTHS
+from ringload.operators.upsert import exported_rows
 from ringload.operators.validation import COLLECTION_TYPES, has_null_element
 from ringload.plans.spec import TableSpec
 
@@ -91,19 +92,22 @@ def compare_keys(rows: DataFrame, candidates: Mapping[str, TableSpec]) -> DataFr
     return reduce(DataFrame.unionByName, (figures(name, spec) for name, spec in candidates.items()))
 
 
-def tombstones(table_rows: DataFrame, spec: TableSpec, warning_at: int = TOMBSTONE_WARNING) -> DataFrame:
-    """Per partition, the deletion marks that inserting its rows would leave. Needs one row per key.
+def tombstones(
+    rows: DataFrame, spec: TableSpec, order_by: Sequence[str] = (), warning_at: int = TOMBSTONE_WARNING
+) -> DataFrame:
+    """Per partition, the deletion marks that an export of the rows would leave.
 
     Inserting a null deletes the cell, and inserting a list or map first deletes whatever it held. The
     marks stay for the table's GC grace, and every read of the partition steps over them.
     """
-    values = [field for field in table_rows.schema if field.name not in spec.primary_key]
-    collections = sum(isinstance(field.dataType, COLLECTION_TYPES) for field in values)
-    scalars = columns(field.name for field in values if not isinstance(field.dataType, COLLECTION_TYPES))
-    partitions = table_rows.groupBy(*columns(spec.partition_key)).agg(
+    values = [field for field in rows.schema if field.name not in spec.primary_key]
+    scalars = [field.name for field in values if not isinstance(field.dataType, COLLECTION_TYPES)]
+    nulls = sum((value.isNull().cast("int") for value in columns(scalars)), F.lit(0))
+    stored = exported_rows(rows, spec, order_by, keep=scalars)
+    partitions = stored.groupBy(*columns(spec.partition_key)).agg(
         F.count("*").alias("row_count"),
-        F.sum(sum((value.isNull().cast("int") for value in scalars), F.lit(0))).alias("null_cells"),
-        (F.count("*") * collections).alias("replaced_collections"),
+        F.sum(nulls).alias("null_cells"),
+        (F.count("*") * (len(values) - len(scalars))).alias("replaced_collections"),
     )
     total = F.col("null_cells") + F.col("replaced_collections")
     return partitions.withColumns({"tombstones": total, "over_warning": total > warning_at})

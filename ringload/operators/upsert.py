@@ -6,7 +6,7 @@ text by its UTF-8 bytes, lists element by element.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -68,19 +68,16 @@ def merge_exports(exports: Sequence[DataFrame], key: Sequence[str], version_by:
     then no longer matter.
     """
     tagged = _stacked(exports)
-    carried_by = defaultdict(list)
-    for name in tagged.columns:
-        if name not in (*key, _EXPORT):
-            carried_by[_carriers(exports, name)].append(name)
-
-    aggregates, holder = [F.count("*")], {}
-    for number, (carriers, names) in enumerate(carried_by.items()):
-        candidate = _comparable_row(tagged.schema, list(dict.fromkeys([*(version_by or [_EXPORT]), *names])))
-        aggregates.append(F.max(F.when(F.col(_EXPORT).isin(*carriers), candidate)).alias(f"_winner_{number}"))
-        holder.update(dict.fromkeys(names, f"_winner_{number}"))
     fields = [field for field in tagged.schema if field.name != _EXPORT]
-    merged = tagged.groupBy(*columns(key)).agg(*aggregates)
-    return merged.select(*(column(f.name) if f.name in key else _field(holder[f.name], f) for f in fields))
+    carriers = {field.name: _carriers(exports, field.name) for field in fields if field.name not in key}
+    if version_by:
+        return _merge_versions(tagged, key, version_by, carriers).select(*columns(field.name for field in fields))
+    # One aggregate per column, so that Spark reads and shuffles only the columns that are asked for.
+    latest = (
+        F.max_by(column(name), F.when(F.col(_EXPORT).isin(*numbers), F.col(_EXPORT))).alias(name)
+        for name, numbers in carriers.items()
+    )
+    return tagged.groupBy(*columns(key)).agg(F.count("*"), *latest).select(*columns(field.name for field in fields))
 
 
 def merge_cells(writes: Sequence[DataFrame], key: Sequence[str], written_at: str) -> DataFrame:
@@ -99,6 +96,21 @@ def merge_cells(writes: Sequence[DataFrame], key: Sequence[str], written_at: str
     return merged.select(*columns(key), *(_field(f"_cell_{n}", cell) for n, cell in enumerate(cells)))
 
 
+def _merge_versions(
+    tagged: DataFrame, key: Sequence[str], version_by: Sequence[str], carriers: Mapping[str, tuple[int, ...]]
+) -> DataFrame:
+    """Columns that the same exports carry are decided together, so that a tie never mixes two rows."""
+    together = defaultdict(list)
+    for name, numbers in carriers.items():
+        together[numbers].append(name)
+    aggregates, values = [F.count("*")], []
+    for place, (numbers, names) in enumerate(together.items()):
+        candidate = _comparable_row(tagged.schema, list(dict.fromkeys([*version_by, *names])))
+        aggregates.append(F.max(F.when(F.col(_EXPORT).isin(*numbers), candidate)).alias(f"_winner_{place}"))
+        values += [_field(f"_winner_{place}", tagged.schema[name]) for name in names]
+    return tagged.groupBy(*columns(key)).agg(*aggregates).select(*columns(key), *values)
+
+
 def _stacked(exports: Sequence[DataFrame]) -> DataFrame:
     tagged = (rows.withColumn(_EXPORT, F.lit(number)) for number, rows in enumerate(exports))
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)

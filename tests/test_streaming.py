@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from ringload import KeyedTable
 from ringload.jobs.equivalents import equivalent_sql
 from ringload.jobs.streams import monitors, tables
+from ringload.operators.validation import REASON
 from ringload.streaming.state import state_settings
 from tests import plain
 from tests.support import assert_same_rows, input_rows, run_sql
@@ -76,7 +77,10 @@ def test_results_do_not_depend_on_batches_or_restarts(spark, odd_dir, tmp_path,
         assert KeyedTable(spark, out, quarantined).quarantine().count() == run_sql(rejects, odd_dir).num_rows
     if job is monitors.monitor_catalog_edits:
         rejected = sum(row.edit_count for row in result.collect() if row.verdict != "accepted")
-        assert KeyedTable(spark, out, monitors.ACCEPTED_EDITS).quarantine().count() == rejected
+        quarantine = KeyedTable(spark, out, monitors.ACCEPTED_EDITS).quarantine().drop(REASON)
+        edits = {row["edit_id"]: row for row in input_rows(odd_dir, "item_catalog")}
+        assert quarantine.count() == rejected
+        assert_same_rows(quarantine, [edits[row.edit_id] for row in quarantine.select("edit_id").distinct().collect()])
 
 
 def test_state_settings_end_with_their_block(spark):

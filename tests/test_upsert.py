@@ -64,6 +64,13 @@ def test_later_exports_overwrite_only_the_columns_that_they_carry(spark):
     assert tuples(merge_exports([*exports, exports[-1]], ["id"])) == expected
 
 
+def test_a_merge_reads_only_the_columns_that_are_asked_for(spark):
+    exports = [spark.range(3).selectExpr("id", f"{number} AS wanted", "map(id, id) AS unread") for number in (1, 2)]
+    wanted = merge_exports(exports, ["id"]).select("wanted")
+    assert tuples(wanted) == [(2,)] * 3 and "unread" not in physical_plan(wanted)
+    assert tuples(merge_exports(exports, ["id"]).where("id = 1")) == [(1, 2, [(1, 1)])]
+
+
 def test_versions_decide_whatever_the_order_of_exports(spark):
     full = local_frame(spark, [(1, 5, "a", 10), (2, 1, "b", 20)], "id int, version int, name string, score int")
     narrow = local_frame(spark, [(1, 4, 11), (2, 2, None), (2, 0, 9)], "id int, version int, score int")
