@@ -54,7 +54,7 @@ def test_a_bulk_export_combines_before_its_first_shuffle_and_cuts_on_the_whole_k
             plans.append(physical_plan(rows))
             super().write_rows(rows, folder)
 
-    rows = spark.range(10).selectExpr("id % 3 AS user", "id AS item", "string(id) AS text")
+    rows = spark.range(10).selectExpr("id % 3 AS user", "id % 2 AS item", "string(id) AS text")
     bulk_export(Dataset.of(rows, "rows"), Recorded(spark, str(tmp_path), TableSpec("ks", "t", ["user"], ["item"])))
     _, ordering, combining = plans[0].split("Exchange")
     assert re.match(r" rangepartitioning\(token#.*, user#.*, item#", ordering)
