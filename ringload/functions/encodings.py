@@ -3,23 +3,31 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Byte-order marks, and the hex digits of valid UTF-16 in each byte order: single units or pairs.
-_UTF8_BOM = b"\xef\xbb\xbf"
-_UTF16_FORMS = {
-    "UTF-16LE": (b"\xff\xfe", r"\A(?:..(?!D[89A-F])..|..D[89AB]..D[C-F])*+\z"),
-    "UTF-16BE": (b"\xfe\xff", r"\A(?:(?!D[89A-F])....|D[89AB]..D[C-F]..)*+\z"),
+_BYTE_ORDER_MARKS = {"UTF-8": b"\xef\xbb\xbf", "UTF-16LE": b"\xff\xfe", "UTF-16BE": b"\xfe\xff"}
+# The hex digits of valid UTF-16 in each byte order: single units, or surrogates in pairs.
+_VALID_UTF16 = {
+    "UTF-16LE": r"\A(?:..(?!D[89A-F])..|..D[89AB]..D[C-F])*+\z",
+    "UTF-16BE": r"\A(?:(?!D[89A-F])....|D[89AB]..D[C-F]..)*+\z",
 }
 
 
-def decode_text(data: Column) -> Column:
+def decode_text(data: Column, charset: str = "UTF-8") -> Column:
     """Bytes as text; null if they are invalid in their encoding, never a replacement character.
 
-    A byte-order mark selects UTF-8, UTF-16LE or UTF-16BE and is dropped. Without one it is UTF-8.
+    A byte-order mark selects UTF-8, UTF-16LE or UTF-16BE and is dropped. Without one, ``charset``
+    says which of the three it is.
     """
-    after_utf8_bom = F.substr(data, F.lit(len(_UTF8_BOM) + 1))
-    text = F.when(F.startswith(data, F.lit(_UTF8_BOM)), F.try_validate_utf8(after_utf8_bom.cast("string")))
-    for charset, (bom, valid_digits) in _UTF16_FORMS.items():
-        body = F.substr(data, F.lit(len(bom) + 1))
-        decoded = F.when(F.hex(body).rlike(valid_digits), F.decode(body, charset))
-        text = text.when(F.startswith(data, F.lit(bom)), decoded)
-    return text.otherwise(F.try_validate_utf8(data.cast("string")))
+    if charset not in _BYTE_ORDER_MARKS:
+        raise ValueError(f"the charset must be one of {list(_BYTE_ORDER_MARKS)}, not {charset!r}")
+    text = _decode(data, charset)
+    for marked_charset, mark in _BYTE_ORDER_MARKS.items():
+        after_mark = F.substr(data, F.lit(len(mark) + 1))
+        text = F.when(F.startswith(data, F.lit(mark)), _decode(after_mark, marked_charset)).otherwise(text)
+    return text
+
+
+def _decode(data: Column, charset: str) -> Column:
+    if charset == "UTF-8":
+        return F.try_validate_utf8(data.cast("string"))
+    # Spark's decode fails the whole job on invalid bytes, so they are checked first.
+    return F.when(F.hex(data).rlike(_VALID_UTF16[charset]), F.decode(data, charset))

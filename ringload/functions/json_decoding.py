@@ -62,9 +62,11 @@ def decode_json(text: Column, data_type: T.DataType | str, strict: bool = False)
     return F.coalesce(value, F.raise_error(message))
 
 
-def decode_json_bytes(data: Column, data_type: T.DataType | str, strict: bool = False) -> Column:
+def decode_json_bytes(
+    data: Column, data_type: T.DataType | str, strict: bool = False, charset: str = "UTF-8"
+) -> Column:
     """Like :func:`decode_json`, for a document stored as bytes (see ``decode_text``)."""
-    return decode_json(decode_text(data), data_type, strict)
+    return decode_json(decode_text(data, charset), data_type, strict)
 
 
 def json_to_map(text: Column, value_type: T.DataType | str = "variant", strict: bool = False) -> Column:

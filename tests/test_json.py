@@ -255,6 +255,14 @@ def test_bytes_are_decoded_by_their_mark_and_never_replaced(spark):
     assert [row[0].text for row in decoded.collect()] == ["é🧩\ufffe"] * 4
 
 
+def test_bytes_without_a_mark_are_read_in_the_given_charset(spark):
+    unmarked = F.lit('{"n":1}'.encode("utf-16-be"))
+    assert _value(spark, decode_json_bytes(unmarked, "n int", charset="UTF-16BE")) == {"n": 1}
+    assert _value(spark, decode_json_bytes(unmarked, "n int")) is None
+    with pytest.raises(ValueError):
+        decode_text(unmarked, "KOI8-R")
+
+
 def test_feedback_is_decoded_and_malformed_text_is_kept(spark, odd_dir, tmp_path):
     expected, malformed = [], []
     for message in _messages(odd_dir):
