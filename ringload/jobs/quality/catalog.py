@@ -16,7 +16,7 @@ from ringload.sources.outputs import write_once
 from ringload.sources.table import KeyedTable
 
 # The latest edit wins whichever export carries it, so a repaired edit never replaces a newer one.
-VERSIONED_CATALOG = replace(CATALOG, version_by=LATEST_EDIT)
+VERSIONED_CATALOG = replace(CATALOG, name="repaired_catalog", version_by=LATEST_EDIT)
 
 
 def conform_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

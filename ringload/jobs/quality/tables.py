@@ -1,5 +1,6 @@
 """Checks of whole datasets against the tables that they are meant for."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +57,7 @@ def export_clean_datasets(spark: SparkSession, data_dir: str, out_dir: str | Non
     warehouse = output_folder(spark, out_dir)
 
     def attempt(name: str, spec: TableSpec) -> tuple:
-        table = KeyedTable(spark, warehouse, spec)
+        table = KeyedTable(spark, warehouse, replace(spec, name=f"strict_{spec.name}"))
         source = input_dataset(spark, data_dir, name).screen(partial(split_rejects, spec=spec, strict=True))
         try:
             append_export(source, table, writers=None, quarantine=False)

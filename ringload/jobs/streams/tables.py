@@ -32,11 +32,13 @@ from ringload.streaming.files import DEFAULT_BATCH_BYTES, catch_up, start_batche
 from ringload.streaming.sinks import first_deliveries, store_updates, upsert_into
 from ringload.streaming.state import state_settings
 
-STREAMED_RECS = replace(RECOMMENDATIONS, version_by=(*LATEST_SCORING, "reasons"))
+STREAMED_RECS = replace(RECOMMENDATIONS, name="streamed_recs", version_by=(*LATEST_SCORING, "reasons"))
 # Rows of the initial load have no export day, so any streamed row is newer.
-STREAMED_PROFILES = replace(PROFILES, version_by=("export_day", "updated_at", "segment", "points"))
+STREAMED_PROFILES = replace(
+    PROFILES, name="streamed_profiles", version_by=("export_day", "updated_at", "segment", "points")
+)
 # A configuration's run count only grows, so the greatest is the latest.
-STREAMED_REGISTRY = replace(REGISTRY, version_by=("run_count",))
+STREAMED_REGISTRY = replace(REGISTRY, name="streamed_registry", version_by=("run_count",))
 MESSAGES = TableSpec(KEYSPACE, "messages", ["msg_id"])
 MESSAGE_FIELDS = feedback_schema("user_id", "item_id", "kind", "dwell_ms")
 
