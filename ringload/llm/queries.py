@@ -9,10 +9,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringload.llm import bpe, chat, language_model, licenses, packing, simhash
+from ringload.llm import bpe, chat, forest, language_model, licenses, lines, neighbours, packing, simhash, toxicity
 from ringload.llm.frames import read_table, tokenizer_file
 
 
+def find_nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 20, the 20 others with the largest inner product."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return neighbours.search(neighbours.build_graph(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def fit_toxicity(spark: SparkSession, data_dir: str, max_rows: int = 30_000) -> toxicity.ToxicityChain:
+    """A chain of the seeded categories and then ``toxic``, trained on at most ``max_rows`` labelled documents."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic").dropna()
+    sample = toxicity.labelled_sample(read_table(spark, data_dir, "documents"), labels, max_rows)
+    categories = toxicity.seeded_categories(F.col("toxic") == 1, F.col("text"))
+    return toxicity.fit_chain(sample.withColumns(categories), [*categories, "toxic"], max_rows)
+
+
+def rate_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of every category, and whether it is rejected as toxic."""
+    rated = toxicity.classify(read_table(spark, data_dir, "documents"), fit_toxicity(spark, data_dir))
+    chances = [F.col("toxicity")[name].alias(f"p_{name}") for name in (*toxicity.CATEGORY_SEEDS, "toxic")]
+    return rated.select("doc_id", *chances, "toxicity.rejected")
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash over 3-word shingles, in hex, and its group under links of at most 2 bits."""
     groups = simhash.simhash_groups(read_table(spark, data_dir, "documents"), shingle_words=3, max_distance=2)
@@ -23,9 +44,9 @@ def audit_transcripts(turns: DataFrame) -> DataFrame:
     """Format text turns, then read them back: per conversation, digests of its turns and of its loss text."""
     segments = chat.format_conversations(turns.withColumn("parts", chat.text_parts(F.col("text"))))
     read = chat.read_turns(F.col("text"))
-    lines = F.transform(read, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    rendered = F.transform(read, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     loss = chat.read_loss_text(F.col("text"), F.col("loss_spans"))
-    parts = F.struct("segment", F.array_join(lines, "").alias("turns"), loss.alias("loss"))
+    parts = F.struct("segment", F.array_join(rendered, "").alias("turns"), loss.alias("loss"))
     conversations = segments.groupBy("conv_id").agg(
         F.sum(F.size(read)).alias("n_turns"),
         F.sort_array(F.collect_list(parts)).alias("parts"),
@@ -41,6 +62,12 @@ def audit_transcripts(turns: DataFrame) -> DataFrame:
     )
 
 
+def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that share 80% of their words with an earlier line, and their numbers."""
+    cleaned = lines.dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"), threshold=0.8)
+    return cleaned.withColumn("n_removed", F.size("removed_lines").cast("long"))
+
+
 def pack_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents into sequences of 1024 ids: where each piece lies, its ids, and their checksum."""
     sequences = packing.pack_documents(documents, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), capacity=1024)
@@ -70,6 +97,11 @@ def label_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def link_close_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and component, among vectors of its label with a cosine of 0.98 or more."""
+    return forest.link_near_duplicates(spark.read.parquet(f"{data_dir}/embeddings.parquet"), 0.98, group_col="label")
+
+
 def round_trip_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: its token count, and digests of its ids and of the decoded bytes."""
 
