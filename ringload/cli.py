@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from ringload.jobs.registry import all_jobs
-from ringload.operators.layout import DEFAULT_WRITERS
+from ringload.operators.layout import DEFAULT_WRITERS, SESSION_WRITERS, WRITERS_SETTING
 from ringload.plans.exports import append_export, bulk_export
 from ringload.plans.spec import TableSpec
 from ringload.session import build_session, size_shuffles
@@ -17,7 +17,6 @@ from ringload.sources.datasets import Dataset, dataset_size
 from ringload.sources.delivery import BUFFER_SETTING, RATE_SETTING, Throttle
 from ringload.sources.table import KeyedTable
 
-WRITERS_SETTING = "spark.cassandra.write.cores"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -54,7 +53,7 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     source = Dataset.parquet(spark, options.input)
     source = source.marked_in_place() if options.mark_input else source
     if source.location.exists():
-        size_shuffles(spark, source.usage().size_bytes)
+        size_shuffles(spark, dataset_size(spark, source.location))
 
     choices = {"order_by": options.order_by, "quarantine": not options.fail_on_rejects}
     if options.command == "bulk":
@@ -63,8 +62,7 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
                 spark.conf.set(setting, str(value))
         result = bulk_export(source, table, Throttle.from_settings(spark), ranges=options.ranges, **choices)
     else:
-        writers = options.writers or int(spark.conf.get(WRITERS_SETTING, str(DEFAULT_WRITERS)))
-        result = append_export(source, table, writers=writers, **choices)
+        result = append_export(source, table, writers=options.writers or SESSION_WRITERS, **choices)
     if result.skipped:
         markers = [str(marker) for marker in (table.marker(source.name), source.marker) if marker and marker.exists()]
         print(f"skipped; to export it again, delete {' and '.join(markers)}")

@@ -84,7 +84,7 @@ def export_latest_feedback(spark: SparkSession, data_dir: str, out_dir: str | No
         return Screened(accepted.select("user_id", "item_id", "kind", "msg_id", "sent_at"), rejected.drop(OUTCOME))
 
     table = KeyedTable(spark, output_folder(spark, out_dir), FEEDBACK)
-    messages = input_dataset(spark, data_dir, "feedback_messages").screen(decode)
+    messages = input_dataset(spark, data_dir, "feedback_messages").screen(decode, version="1")
     bulk_export(messages, table, delivery_limits(spark), order_by=("sent_at", "msg_id"))
     return table.read()
 

@@ -50,7 +50,7 @@ def export_recommendations_by_surface(spark: SparkSession, data_dir: str, out_di
 def export_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bulk-export the latest edit of every catalog entry, with the packaging stored as JSON text."""
     table = KeyedTable(spark, output_folder(spark, out_dir), CATALOG)
-    edits = input_dataset(spark, data_dir, "item_catalog").transform(encode_structs)
+    edits = input_dataset(spark, data_dir, "item_catalog").transform(encode_structs, version="1")
     bulk_export(edits, table, delivery_limits(spark), order_by=LATEST_EDIT)
     shown = ["edit_id", "title", "tags", "category_paths", "price", "listed", "released", "thumb", "updated_at"]
     return table.read(tokens=True).select(*CATALOG.primary_key, *shown, "token")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ringload.functions.tokens import RANGE_ID, TOKEN, with_token
 from ringload.jobs.common import LATEST_SCORING, RECOMMENDATIONS, input_path, output_folder, read_input
 from ringload.operators.layout import (
-    DEFAULT_WRITERS,
+    SESSION_WRITERS,
     PARTITION_MIB,
     partitions_for_size,
     repartition_by_size,
@@ -40,7 +40,7 @@ def write_size_partitions(
 
 
 def write_by_writer(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, writers: int = DEFAULT_WRITERS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, writers: int = SESSION_WRITERS
 ) -> DataFrame:
     """Deal all rows evenly to a fixed number of writers, each with its own file, however skewed the keys."""
     dealt = repartition_for_writers(read_input(spark, data_dir, "user_recs"), writers)

@@ -60,7 +60,7 @@ def export_scoring_history(spark: SparkSession, data_dir: str, out_dir: str | No
         return recs.withColumn("scored_day", utc_date(F.col("scored_at"), recs.schema["scored_at"].dataType))
 
     table = KeyedTable(spark, output_folder(spark, out_dir), HISTORY)
-    scorings = input_dataset(spark, data_dir, "user_recs").transform(with_day)
+    scorings = input_dataset(spark, data_dir, "user_recs").transform(with_day, version="1")
     bulk_export(scorings, table, delivery_limits(spark), order_by=("run_id", "score"))
     return table.read(tokens=True).select(*HISTORY.primary_key, "run_id", "score", "token")
 

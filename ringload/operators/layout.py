@@ -11,6 +11,9 @@ MIB = 2**20
 # How much stored input makes one partition of a bulk export, and how many tasks write an append.
 PARTITION_MIB = 256
 DEFAULT_WRITERS = 10
+WRITERS_SETTING = "spark.cassandra.write.cores"
+# As a number of writers: as many as that setting says, or else the default.
+SESSION_WRITERS = 0
 
 
 def partitions_for_size(size_bytes: int, partition_mib: int = PARTITION_MIB) -> int:
@@ -32,9 +35,9 @@ def repartition_by_size(rows: DataFrame, size_bytes: int, partition_mib: int = P
     return rows.repartition(partitions_for_size(size_bytes, partition_mib))
 
 
-def repartition_for_writers(rows: DataFrame, writers: int = DEFAULT_WRITERS) -> DataFrame:
-    """Deal the rows evenly, whatever their keys, to a fixed number of writing tasks."""
-    return rows.repartition(writers)
+def repartition_for_writers(rows: DataFrame, writers: int = SESSION_WRITERS) -> DataFrame:
+    """Deal the rows evenly, whatever their keys, to a fixed number of writing tasks, by default the session's."""
+    return rows.repartition(writers or int(rows.sparkSession.conf.get(WRITERS_SETTING, str(DEFAULT_WRITERS))))
 
 
 def sort_partitions(rows: DataFrame, by: str | None = None) -> DataFrame:

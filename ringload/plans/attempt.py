@@ -1,6 +1,7 @@
 """One try at turning a dataset into a batch of a table."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import batched
 
 from pyspark.sql import DataFrame, Observation
@@ -11,7 +12,7 @@ from ringload.operators.conform import floor_times
 from ringload.operators.upsert import INPUT_ROWS, latest_by_key
 from ringload.operators.validation import REASON, reject_reason, split_rejects
 from ringload.sources.datasets import Dataset
-from ringload.sources.delivery import Throttle
+from ringload.sources.delivery import Throttle, check_access
 from ringload.sources.receipts import Receipts, RowCounts
 from ringload.sources.runs import list_runs, run_name
 from ringload.sources.scratch import shared_folder
@@ -35,12 +36,12 @@ class Attempt:
 
     Attributes:
         rows: the dataset's loadable rows.
-        usage: the input's size and age, taken before its files were listed for reading.
+        fingerprint: if ``resumable``, the dataset's, taken before its files were listed for reading.
     """
 
-    def __init__(self, source: Dataset, table: KeyedTable, quarantine: bool):
+    def __init__(self, source: Dataset, table: KeyedTable, quarantine: bool, resumable: bool = False):
         self.name = table.new_batch_name()
-        self.usage = source.usage()
+        self.fingerprint = source.fingerprint() if resumable else None
         self.rows, self._rejected = source.load()
         table.check(self.rows.schema)
         if not source.screened:
@@ -88,16 +89,16 @@ class Attempt:
         self._folders = [rows_folder(self.name)]
 
     def stage_and_deliver(self, runs: DataFrame, throttle: Throttle, receipts: Receipts) -> None:
-        """Finish all runs in the shared folder, then deliver them in ring order and remove each one."""
+        """Finish all runs in the shared folder, then deliver them in ring order and remove those that have arrived."""
         table = self._table
         with StagingFolder(shared_folder(table.spark)) as stage:
+            check_access(stage.path, table.path)
             runs.write.partitionBy(RANGE_ID).parquet(str(stage.path))
             self._counts = receipts.whole_counts(self._observed_counts())
-            staged = list_runs(stage.path)
-            for wave in batched(staged, throttle.runs_at_once):
-                table.receive_runs(wave, table.path / rows_folder(self.name), throttle)
-                for run in wave:
-                    receipts.note(run.range_id)
+            staged = [replace(run, receipt=receipts.receipt(run.range_id)) for run in list_runs(stage.path)]
+            for shipment in batched(staged, throttle.runs_per_job):
+                table.receive_runs(shipment, table.path / rows_folder(self.name), throttle)
+                for run in shipment:
                     stage.discard(run.folder.name)
         earlier = [f"{rows_folder(name)}/{run_name(range_id)}" for range_id, name in receipts.earlier.items()]
         self._folders = [*earlier, rows_folder(self.name)] if staged else earlier
@@ -118,6 +119,8 @@ class Attempt:
             accepted_rows=self._counts.accepted,
             stored_rows=self._counts.stored,
             rejects_schema=None if self._rejected is None else self._rejected.schema.jsonValue(),
+            replaces=self._table.unmarked_batches(self._source.name),
+            awaits_marker=True,
         )
 
     def _observed_counts(self) -> RowCounts:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ringload.functions.tokens import RANGE_ID, TOKEN, token_range
 from ringload.operators.layout import (
-    DEFAULT_WRITERS,
+    SESSION_WRITERS,
     partitions_for_size,
     repartition_for_writers,
     sort_by_token,
@@ -26,6 +26,7 @@ from ringload.plans.attempt import Attempt
 from ringload.session import run_together
 from ringload.sources.datasets import Dataset
 from ringload.sources.delivery import Throttle
+from ringload.sources.listing import stored_bytes
 from ringload.sources.outputs import write_once
 from ringload.sources.receipts import Receipts
 from ringload.sources.runs import export_manifest
@@ -63,18 +64,21 @@ def bulk_export(
     """Export through sorted runs, the fast way to fill a table.
 
     The runs are built in parallel in the shared folder and then delivered in ring order within the
-    throttle's limits. If the export stops, the next call on the unchanged input builds and delivers
-    only the runs that have not arrived.
+    throttle's limits. If the export stops, the next call builds and delivers only the runs that have not
+    arrived, provided that the source's fingerprint shows it to be unchanged.
 
     Args:
         throttle: the limits of the delivery. Without one the runs are written straight to the table.
         order_by: the columns that choose among rows of one key, before the others in schema order.
-        ranges: the number of token ranges; by default one per 256 MiB of stored input.
+        ranges: the number of token ranges; by default one per 256 MiB of stored input. A DataFrame has no
+            known size, so it needs this.
         quarantine: keep rejects with their reason. If false, any reject fails the whole export.
     """
+    if not ranges and source.location is None:
+        raise ValueError(f"the size of {source.name} is unknown, so its export needs ranges")
 
     def write(attempt: Attempt) -> None:
-        count = ranges or partitions_for_size(attempt.usage.size_bytes if attempt.usage else 0)
+        count = ranges or partitions_for_size(stored_bytes(source.location))
         winners = attempt.winners(order_by, tokens=True)
 
         def runs_from(first: int) -> DataFrame:
@@ -84,19 +88,18 @@ def bulk_export(
         if throttle is None:
             attempt.write(runs_from(0))
         else:
-            # Nothing tells whether a DataFrame has changed, so only a stored input can be continued.
-            same_runs = [source.name, attempt.usage or attempt.name, attempt.rows.schema.json(), order_by, count]
+            same_runs = [source.name, attempt.fingerprint or attempt.name, attempt.rows.schema.json(), order_by, count]
             receipts = Receipts(table.path / "progress", attempt.name, same_runs)
             attempt.stage_and_deliver(runs_from(receipts.next_range), throttle, receipts)
 
-    return _export(source, table, quarantine, write)
+    return _export(source, table, quarantine, write, resumable=throttle is not None)
 
 
 def append_export(
     source: Dataset,
     table: KeyedTable,
     *,
-    writers: int | None = DEFAULT_WRITERS,
+    writers: int | None = SESSION_WRITERS,
     order_by: Sequence[str] = (),
     quarantine: bool = True,
 ) -> ExportResult:
@@ -105,14 +108,15 @@ def append_export(
     Keys that the dataset lacks keep their rows, and columns that it lacks keep their values.
 
     Args:
-        writers: how many tasks write at once. None leaves that to Spark and saves a shuffle.
+        writers: how many tasks write at once; by default ``spark.cassandra.write.cores``, or else ten.
+            None leaves that to Spark and saves a shuffle.
         order_by: the columns that choose among rows of one key, before the others in schema order.
         quarantine: keep rejects with their reason. If false, any reject fails the whole export.
     """
 
     def write(attempt: Attempt) -> None:
         winners = attempt.winners(order_by, tokens=False)
-        attempt.write(attempt.counted(repartition_for_writers(winners, writers) if writers else winners))
+        attempt.write(attempt.counted(winners if writers is None else repartition_for_writers(winners, writers)))
 
     return _export(source, table, quarantine, write)
 
@@ -123,18 +127,21 @@ def save_manifest(table: KeyedTable, batch: Batch, ranges: int) -> DataFrame:
     return write_once(export_manifest(runs, table.spec), table.path / "batches" / batch.name / f"manifest-{ranges}")
 
 
-def _export(source: Dataset, table: KeyedTable, quarantine: bool, write: Callable[[Attempt], None]) -> ExportResult:
+def _export(
+    source: Dataset, table: KeyedTable, quarantine: bool, write: Callable[[Attempt], None], resumable: bool = False
+) -> ExportResult:
     with table.turn():
         if table.is_exported(source.name) or (source.marker and source.marker.exists()):
             logger.info("%s is in %s already", source.name, table.spec.qualified_name)
             return ExportResult()
-        attempt = Attempt(source, table, quarantine)
+        attempt = Attempt(source, table, quarantine, resumable)
         created = table.define(attempt.rows.schema)
         run_together(table.spark, lambda: write(attempt), attempt.write_quarantine)
 
         batch = attempt.batch()
         table.commit(batch)
         table.mark_exported(source.name)
+        table.seal(batch)
         if source.marker:
             source.marker.make_folder()
         logger.info("exported %d rows of %s to %s", batch.stored_rows, source.name, table.spec.qualified_name)

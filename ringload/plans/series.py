@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringload.functions.columns import column
-from ringload.operators.layout import DEFAULT_WRITERS
+from ringload.operators.layout import SESSION_WRITERS
 from ringload.plans.exports import ExportResult, append_export
 from ringload.sources.datasets import Dataset
 from ringload.sources.local import local_frame
@@ -30,7 +30,7 @@ def append_by_day(
     table: KeyedTable,
     *,
     store_day: bool = True,
-    writers: int | None = DEFAULT_WRITERS,
+    writers: int | None = SESSION_WRITERS,
     order_by: Sequence[str] = (),
 ) -> dict[date, ExportResult]:
     """Append the rows of each value of the date column ``day`` as one export, in ascending order.

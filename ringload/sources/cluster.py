@@ -8,7 +8,7 @@ from ringload.functions.columns import columns
 from ringload.functions.tokens import with_token
 from ringload.operators.conform import as_instants
 from ringload.plans.spec import TableSpec
-from ringload.sources.delivery import Throttle, paced_rows
+from ringload.sources.delivery import Throttle, write_runs
 from ringload.sources.runs import Run
 from ringload.sources.storage import StoragePath
 from ringload.sources.table import Definition, KeyedTable
@@ -67,7 +67,7 @@ class ClusterTable(KeyedTable):
         writer.options(**self._options).mode("append").save()
 
     def receive_runs(self, runs: Sequence[Run], folder: StoragePath, throttle: Throttle) -> None:
-        self.write_rows(paced_rows(runs, throttle), folder)
+        write_runs(runs, throttle, lambda rows, _: self.write_rows(rows, folder))
 
     def read(self, tokens: bool = False, without: str | None = None) -> DataFrame:
         if without is not None:

@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from ringload.operators.backlog import MARKER_SUFFIX
 from ringload.operators.validation import Screened
-from ringload.sources.storage import StoragePath, Usage
+from ringload.sources.listing import files_fingerprint, stored_bytes
+from ringload.sources.storage import StoragePath
 
 
 def scan_parquet(spark: SparkSession, path: str | StoragePath, schema: StructType | str | None = None) -> DataFrame:
@@ -21,7 +22,7 @@ def scan_parquet(spark: SparkSession, path: str | StoragePath, schema: StructTyp
 
 def dataset_size(spark: SparkSession, path: str | StoragePath) -> int:
     """Stored bytes of a file, or of all files under a folder, hidden ones included."""
-    return StoragePath(spark, path).usage().size_bytes
+    return stored_bytes(StoragePath(spark, path))
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,7 @@ class Dataset:
             against the table's key.
         unique: whether no two rows have the same key in the table.
         marker: a folder beside the input that also says it is exported (see :meth:`marked_in_place`).
+        versions: for each step, the version that its caller gave it.
     """
 
     name: str
@@ -44,6 +46,7 @@ class Dataset:
     screened: bool = False
     unique: bool = False
     marker: StoragePath | None = None
+    versions: tuple[str | None, ...] = ()
 
     @classmethod
     def parquet(
@@ -62,9 +65,14 @@ class Dataset:
         """Any DataFrame."""
         return cls(name, lambda: Screened(rows, None))
 
-    def usage(self) -> Usage | None:
-        """The stored size and age of the input; None for a DataFrame."""
-        return self.location.usage() if self.location else None
+    def fingerprint(self) -> list | None:
+        """What is the same whenever the rows are: the input's files and the steps' versions.
+
+        Nothing tells whether a DataFrame or a step without a version has changed, so these give None.
+        """
+        if self.location is None or None in self.versions:
+            return None
+        return [files_fingerprint(self.location), *self.versions]
 
     def marked_in_place(self) -> Dataset:
         """Also honour and leave the empty folder ``<input>_exported_to_cass``, which backlog plans look for.
@@ -75,20 +83,27 @@ class Dataset:
             raise ValueError(f"{self.name} is not stored anywhere")
         return replace(self, marker=self.location.parent / f"{self.location.name}{MARKER_SUFFIX}")
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Dataset:
-        """Apply ``step`` to the rows that have not been rejected."""
+    def transform(self, step: Callable[[DataFrame], DataFrame], version: str | None = None) -> Dataset:
+        """Apply ``step`` to the rows that have not been rejected.
+
+        A stopped bulk export is continued only under the same ``version``, so change it with the step.
+        """
 
         def load() -> Screened:
             accepted, rejected = self.load()
             return Screened(step(accepted), rejected)
 
-        return replace(self, load=load, unique=False)
+        return replace(self, load=load, unique=False, versions=(*self.versions, version))
+
+    def screen(self, split: Callable[[DataFrame], Screened], version: str | None = None) -> Dataset:
+        """Set rejects aside at this point. Later steps must keep the remaining rows loadable.
 
-    def screen(self, split: Callable[[DataFrame], Screened]) -> Dataset:
-        """Set rejects aside at this point. Later steps must keep the remaining rows loadable."""
+        ``version`` is as in :meth:`transform`.
+        """
         if self.screened:
             raise ValueError(f"{self.name} is screened already")
-        return replace(self, load=lambda: split(self.load().accepted), screened=True)
+        versions = (*self.versions, version)
+        return replace(self, load=lambda: split(self.load().accepted), screened=True, versions=versions)
 
     def loadable(self) -> Dataset:
         """Declare that the steps yield only loadable rows, which saves a second pass over them.

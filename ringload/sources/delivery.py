@@ -1,31 +1,28 @@
 """Deliver finished runs without flooding the destination."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched
-from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringload.functions.tokens import TOKEN
 from ringload.operators.layout import MIB
 from ringload.session import run_together
+from ringload.sources.arrow_files import arrow_reaches, locate
 from ringload.sources.runs import Run, file_order, list_runs
 from ringload.sources.storage import StoragePath
-from ringload.sources.transfer import ARROW_SCHEMES, copy_streams, pass_rows
+from ringload.sources.transfer import copy_runs, pass_rows
 
 logger = logging.getLogger(__name__)
 
-# The Spark settings that hold a cluster's limits: Mbit/s, MiB, and runs in transfer together.
+# The Spark settings that hold a cluster's limits: Mbit/s, MiB, and tasks that send together.
 RATE_SETTING = "spark.cassandra.throughput_mbits_per_sec"
 BUFFER_SETTING = "spark.cassandra.throughput_buffer_size"
-RUNS_SETTING = "spark.ringload.runs_at_once"
-
-# Below this, starting another task takes longer than it saves.
-_BYTES_PER_STREAM = 16 * MIB
+SENDERS_SETTING = "spark.ringload.senders"
 
 
 @dataclass(frozen=True)
@@ -35,27 +32,32 @@ class Throttle:
     Attributes:
         mbits_per_second: the average rate that everything in transfer stays below.
         buffer_bytes: the most that is read but not yet written, over everything in transfer.
-        runs_at_once: how many runs are in transfer together. They share the rate and the buffer.
+        senders: how many tasks send, each one run at a time. They share the rate and the buffer.
+        runs_per_job: how many runs are handed to the senders at once, and then removed from the stage.
     """
 
     mbits_per_second: float
     buffer_bytes: int
-    runs_at_once: int = 1
+    senders: int = 1
+    runs_per_job: int = 256
 
     def __post_init__(self) -> None:
-        if min(self.mbits_per_second, self.buffer_bytes, self.runs_at_once) <= 0:
+        if min(self.mbits_per_second, self.buffer_bytes, self.senders, self.runs_per_job) <= 0:
             raise ValueError(f"all limits must be positive: {self}")
 
     @classmethod
     def from_settings(cls, spark: SparkSession, fallback: "Throttle | None" = None) -> "Throttle":
         """The limits that the session names. Without a ``fallback``, rate and buffer are required."""
-        rate, buffer_mib, runs = (spark.conf.get(name, None) for name in (RATE_SETTING, BUFFER_SETTING, RUNS_SETTING))
+        settings = (RATE_SETTING, BUFFER_SETTING, SENDERS_SETTING)
+        rate, buffer_mib, senders = (spark.conf.get(name, None) for name in settings)
         if fallback is None and None in (rate, buffer_mib):
             raise ValueError(f"a delivery needs its limits: set {RATE_SETTING} and {BUFFER_SETTING}")
-        return cls(
-            fallback.mbits_per_second if rate is None else float(rate),
-            fallback.buffer_bytes if buffer_mib is None else int(buffer_mib) * MIB,
-            int(runs or (fallback.runs_at_once if fallback else 1)),
+        limits = fallback or cls(float(rate), int(buffer_mib) * MIB)
+        return replace(
+            limits,
+            mbits_per_second=limits.mbits_per_second if rate is None else float(rate),
+            buffer_bytes=limits.buffer_bytes if buffer_mib is None else int(buffer_mib) * MIB,
+            senders=int(senders or limits.senders),
         )
 
     @property
@@ -67,65 +69,75 @@ class Throttle:
         return Throttle(self.mbits_per_second / parts, max(1, self.buffer_bytes // parts))
 
 
-class _File(NamedTuple):
-    source: StoragePath
-    target: StoragePath
-    size: int
-
-
 def send_runs(runs: Sequence[Run], target: StoragePath, throttle: Throttle) -> None:
-    """Transfer runs into the folder ``target`` together.
+    """Transfer runs into the folder ``target``, in order.
 
-    Where Arrow reaches both file systems the files travel as they are. Elsewhere, as on HDFS, Spark
-    reads and writes the rows, which keeps their order but takes more work.
+    Where Arrow may open both file systems, one job's senders work through all the runs and copy the files as they
+    are. Elsewhere Spark reads and writes the rows with its own settings, in one job per run.
     """
-    if {target.scheme, *(run.folder.scheme for run in runs)} <= ARROW_SCHEMES.keys():
+    if arrow_reaches(target, *(run.folder for run in runs)):
         _copy_runs(runs, target, throttle)
-        return
+    else:
+        write_runs(runs, throttle, lambda rows, run: rows.write.parquet(str(target / run.folder.name)))
+
+
+def write_runs(runs: Sequence[Run], throttle: Throttle, write: Callable[[DataFrame, Run], None]) -> None:
+    """Hand each run's rows to ``write``, as many runs at a time as there are senders, and leave their receipts."""
+
+    def send(run: Run, limits: Throttle) -> None:
+        write(paced_rows(run, limits), run)
 
-    def rewrite(run: Run) -> None:
-        paced_rows([run], throttle.share(len(runs))).write.parquet(str(target / run.folder.name))
+    for wave in batched(runs, throttle.senders):
+        run_together(wave[0].folder.spark, *(partial(send, run, throttle.share(len(wave))) for run in wave))
+        leave_receipts(wave)
 
-    run_together(target.spark, *(partial(rewrite, run) for run in runs))
 
+def paced_rows(run: Run, throttle: Throttle) -> DataFrame:
+    """The rows of a run in stored order, in one task and without a shuffle. Their writer keeps to the throttle."""
+    rows = run.folder.spark.read.parquet(str(run.folder))
+    ordered = rows.select("*", "_metadata").coalesce(1)
+    ordered = ordered.sortWithinPartitions(*file_order(F.col("_metadata.file_name")), "_metadata.row_index")
+    pace = partial(pass_rows, bytes_per_second=throttle.bytes_per_second, chunk_bytes=throttle.buffer_bytes)
+    return ordered.drop("_metadata").mapInArrow(pace, rows.schema)
 
-def paced_rows(runs: Sequence[Run], throttle: Throttle) -> DataFrame:
-    """The rows of the runs in stored order, for any sink. Whatever writes them keeps to the throttle."""
-    spark = runs[0].folder.spark
-    rows = spark.read.option("recursiveFileLookup", True).parquet(*(str(run.folder) for run in runs))
-    tasks = _task_count(spark, [file.file_size() for run in runs for file in run.files()], throttle)
-    place = F.struct(TOKEN, *file_order(F.col("_metadata.file_name")), "_metadata.row_index")
-    ordered = rows.withColumn("_place", place).repartitionByRange(tasks, "_place").sortWithinPartitions("_place")
-    limits = throttle.share(tasks)
-    pace = partial(pass_rows, bytes_per_second=limits.bytes_per_second, chunk_bytes=limits.buffer_bytes)
-    return ordered.drop("_place").mapInArrow(pace, rows.schema)
+
+def leave_receipts(runs: Sequence[Run]) -> None:
+    """Record that the runs have arrived, in order."""
+    for run in runs:
+        if run.receipt:
+            run.receipt.publish()
 
 
 def load_runs(spark: SparkSession, path: str | StoragePath, target: str | StoragePath, throttle: Throttle) -> None:
     """Deliver all runs under ``path`` to the folder ``target``, in ring order."""
-    for wave in batched(list_runs(StoragePath(spark, path)), throttle.runs_at_once):
-        send_runs(wave, StoragePath(spark, target), throttle)
+    for shipment in batched(list_runs(StoragePath(spark, path)), throttle.runs_per_job):
+        send_runs(shipment, StoragePath(spark, target), throttle)
+
+
+def check_access(*paths: StoragePath) -> None:
+    """Fail now, before anything is staged, if senders are to use Arrow on a remote store that refuses it."""
+    if arrow_reaches(*paths) and any(path.scheme != "file" for path in paths):
+        uris = [path.encoded() for path in paths]
+
+        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for files, path in map(locate, uris):
+                files.get_file_info(path)
+            yield from batches
+
+        paths[0].spark.range(1, numPartitions=1).mapInArrow(probe, "id long").collect()
 
 
 def _copy_runs(runs: Sequence[Run], target: StoragePath, throttle: Throttle) -> None:
-    """Deal the files to tasks. Each gets the share of the rate that matches its share of the bytes."""
-    files = [
-        _File(file, target / run.folder.name / file.name, file.file_size()) for run in runs for file in run.files()
+    senders = min(throttle.senders, len(runs))
+    # Receipts must not skip a run, so several senders get theirs only when all have finished.
+    copies = [
+        (run.folder.encoded(), (target / run.folder.name).encoded(), run.receipt.encoded() if run.receipt and senders == 1 else None)
+        for run in runs
     ]
-    sizes = [file.size for file in files]
-    tasks = _task_count(target.spark, sizes, throttle)
-    shares = [files[start::tasks] for start in range(tasks)]
-    rate_per_byte = throttle.bytes_per_second / sum(sizes)
-    copy = partial(
-        copy_streams,
-        streams=[[(file.source.encoded(), file.target.encoded()) for file in share] for share in shares],
-        bytes_per_second=[rate_per_byte * sum(file.size for file in share) for share in shares],
-        chunk_bytes=min(throttle.share(tasks).buffer_bytes, max(sizes)),
-    )
-    reports = target.spark.range(tasks, numPartitions=tasks).mapInArrow(copy, "sent_bytes long").collect()
-    logger.info("sent %d bytes of ranges %s", sum(report.sent_bytes for report in reports), [r.range_id for r in runs])
-
-
-def _task_count(spark: SparkSession, file_sizes: Sequence[int], throttle: Throttle) -> int:
-    worthwhile = -(-sum(file_sizes) // _BYTES_PER_STREAM)
-    return min(len(file_sizes), worthwhile, spark.sparkContext.defaultParallelism, throttle.buffer_bytes)
+    limits = throttle.share(senders)
+    shares = [copies[start::senders] for start in range(senders)]
+    copy = partial(copy_runs, shares=shares, bytes_per_second=limits.bytes_per_second, chunk_bytes=limits.buffer_bytes)
+    reports = target.spark.range(senders, numPartitions=senders).mapInArrow(copy, "sent_bytes long").collect()
+    if senders > 1:
+        leave_receipts(runs)
+    logger.info("sent %d bytes in %d runs", sum(report.sent_bytes for report in reports), len(runs))

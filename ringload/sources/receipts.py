@@ -39,6 +39,6 @@ class Receipts:
         record.publish(json.dumps(staged))
         return RowCounts(*json.loads(record.read_text()))
 
-    def note(self, range_id: int) -> None:
-        """Record that this attempt has delivered a run."""
-        (self._folder / f"{range_id}@{self._batch_name}").publish()
+    def receipt(self, range_id: int) -> StoragePath:
+        """The file that says that this attempt has delivered a run."""
+        return self._folder / f"{range_id}@{self._batch_name}"

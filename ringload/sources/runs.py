@@ -25,10 +25,11 @@ FILE_NUMBERS = (r"part-(\d+)", r"[.-]c(\d+)\.")
 
 @dataclass(frozen=True)
 class Run:
-    """The finished files of one token range."""
+    """The finished files of one token range, and the file that is to say when they have been delivered."""
 
     range_id: int
     folder: StoragePath
+    receipt: StoragePath | None = None
 
     def files(self) -> list[StoragePath]:
         """The files in the order in which they continue one another."""

@@ -3,20 +3,11 @@
 from __future__ import annotations
 
 import copy
-from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
-class Usage(NamedTuple):
-    """What lies under a path at any depth, hidden and empty files included."""
-
-    size_bytes: int
-    file_count: int
-    modified_millis: int
-
-
 class StoragePath:
     """A location such as ``hdfs://…``, ``s3a://…`` or a local path, with the session's credentials."""
 
@@ -74,13 +65,9 @@ class StoragePath:
         names = sorted(f",{listing[1:-1]}".split(f",{folder}/")[1:])
         return [self / name for name in names if not name.startswith((".", "_"))]
 
-    def file_size(self) -> int:
-        return self._files.getFileStatus(self._path()).getLen()
-
-    def usage(self) -> Usage:
-        summary = self._files.getContentSummary(self._path())
-        modified = self._files.getFileStatus(self._path()).getModificationTime()
-        return Usage(summary.getLength(), summary.getFileCount(), modified)
+    def summary_bytes(self) -> int:
+        """The file system's own figure for the bytes under the path, hidden files included."""
+        return self._files.getContentSummary(self._path()).getLength()
 
     def read_text(self) -> str:
         stream = self._files.open(self._path())

@@ -5,6 +5,7 @@ Every export adds a batch of files and never changes older ones::
     <warehouse>/<keyspace>/<table>/
         definition.json        columns, key, retention and CQL statements, fixed by the first export
         batches/<batch>/rows/  one row per key that the export carried
+        batches/<batch>/sealed says that the export got as far as its marker
         quarantine/<batch>/    the export's rejects, each with its reason
         progress/              runs of a bulk export that have arrived, for a restart
         log/<batch>.json       makes the batch visible, all at once
@@ -70,7 +71,8 @@ class Batch:
     Attributes:
         folders: where the rows are, relative to the table.
         rejects_schema: the columns of the export's quarantine, if it has one.
-        replaces: earlier batches that a compaction has merged into this one.
+        replaces: earlier batches that a compaction has merged into this one, or stopped tries at its export.
+        awaits_marker: whether the batch counts as finished only once it is sealed.
     """
 
     name: str
@@ -82,6 +84,7 @@ class Batch:
     stored_rows: int = 0
     rejects_schema: dict | None = None
     replaces: list[str] = field(default_factory=list)
+    awaits_marker: bool = False
 
 
 def rows_folder(batch_name: str) -> str:
@@ -155,6 +158,15 @@ class KeyedTable:
     def mark_exported(self, export_id: str) -> None:
         self.marker(export_id).publish(export_id)
 
+    def seal(self, batch: Batch) -> None:
+        """Record that a batch's marker was written, which stays true if someone removes the marker."""
+        self._seal(batch).publish()
+
+    def unmarked_batches(self, export_id: str) -> list[str]:
+        """The live batches of a dataset whose export stopped before its marker."""
+        own = (batch for batch in self._live_batches() if batch.export_id == export_id and batch.awaits_marker)
+        return [batch.name for batch in own if not self._seal(batch).exists()]
+
     def batches(self) -> list[Batch]:
         """All log entries, oldest first."""
         for entry in (self.path / "log").children():
@@ -243,6 +255,9 @@ class KeyedTable:
                     replaced = [batch.name for batch in batches]
                     self.commit(Batch(name, None, rows.columns, [rows_folder(name)], replaces=replaced))
 
+    def _seal(self, batch: Batch) -> StoragePath:
+        return self.path / "batches" / batch.name / "sealed"
+
     def _create(self, definition: Definition) -> None:
         (self.path / "definition.json").publish(definition.to_json())
 

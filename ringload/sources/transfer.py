@@ -9,11 +9,13 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 
+from ringload.sources.arrow_files import locate
+
 # Executors receive these functions with the task and need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The URI schemes that Arrow reaches without further setup, and its own names for them.
-ARROW_SCHEMES = {"file": "file", "s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
+# The URIs of a run's folder, of its copy, and of an empty file to leave once it has arrived.
+RunCopy = tuple[str, str, str | None]
 
 
 class Pace:
@@ -39,43 +41,34 @@ def pass_rows(batches: Iterator[pa.RecordBatch], bytes_per_second: float, chunk_
             pace.wait_after(chunk.nbytes)
 
 
-def copy_streams(
-    tasks: Iterator[pa.RecordBatch],
-    streams: Sequence[Sequence[tuple[str, str]]],
-    bytes_per_second: Sequence[float],
-    chunk_bytes: int,
+def copy_runs(
+    tasks: Iterator[pa.RecordBatch], shares: Sequence[Sequence[RunCopy]], bytes_per_second: float, chunk_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """Copy the files of each stream whose number arrives in ``tasks``, and report the bytes sent."""
-    for batch in tasks:
-        numbers = batch.column(0).to_pylist()
-        sent = [copy_files(streams[number], bytes_per_second[number], chunk_bytes) for number in numbers]
-        yield pa.record_batch({"sent_bytes": pa.array(sent, pa.int64())})
-
-
-def copy_files(copies: Sequence[tuple[str, str]], bytes_per_second: float, chunk_bytes: int) -> int:
-    """Copy (source, target) URIs chunk by chunk and return the bytes sent.
-
-    A target appears only when it is complete, so a task that runs again skips what is there.
-    """
+    """Copy the runs of each share whose number arrives in ``tasks``, in order, and report the bytes sent."""
     pace = Pace(bytes_per_second)
-    for source, target in copies:
-        source_files, source_path = _locate(source)
-        target_files, target_path = _locate(target)
-        if target_files.get_file_info(target_path).is_file:
+    for batch in tasks:
+        for number in batch.column(0).to_pylist():
+            for source, target, receipt in shares[number]:
+                _copy_folder(source, target, pace, chunk_bytes)
+                if receipt:
+                    files, path = locate(receipt)
+                    files.open_output_stream(path, compression=None).close()
+    yield pa.record_batch({"sent_bytes": pa.array([pace.sent], pa.int64())})
+
+
+def _copy_folder(source: str, target: str, pace: Pace, chunk_bytes: int) -> None:
+    """Copy chunk by chunk. A file appears only when it is complete, so a task that runs again skips what is there."""
+    (source_files, source_folder), (target_files, target_folder) = locate(source), locate(target)
+    target_files.create_dir(target_folder)
+    arrived = {info.base_name for info in target_files.get_file_info(fs.FileSelector(target_folder))}
+    for info in sorted(source_files.get_file_info(fs.FileSelector(source_folder)), key=lambda info: info.base_name):
+        if info.base_name in arrived or info.base_name.startswith((".", "_")):
             continue
-        folder = target_path.rpartition("/")[0]
-        target_files.create_dir(folder)
-        draft = f"{folder}/.{uuid4().hex}"
+        draft = f"{target_folder}/.{uuid4().hex}"
         with (
-            source_files.open_input_stream(source_path, compression=None) as reader,
+            source_files.open_input_stream(info.path, compression=None) as reader,
             target_files.open_output_stream(draft, compression=None) as writer,
         ):
-            while chunk := reader.read(chunk_bytes):
+            while chunk := reader.read(min(chunk_bytes, max(info.size, 1))):
                 pace.wait_after(writer.write(chunk))
-        target_files.move(draft, target_path)
-    return pace.sent
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, colon, rest = uri.partition(":")
-    return fs.FileSystem.from_uri(ARROW_SCHEMES[scheme] + colon + rest)
+        target_files.move(draft, f"{target_folder}/{info.base_name}")

@@ -23,7 +23,7 @@ def _lose_shuffle_output_once(spark, done: threading.Event) -> None:
         time.sleep(0.02)
 
 
-@pytest.mark.parametrize("export", [append_export, partial(bulk_export, throttle=Throttle(1000, 2**20))])
+@pytest.mark.parametrize("export", [append_export, partial(bulk_export, throttle=Throttle(1000, 2**20), ranges=1)])
 def test_an_export_survives_the_loss_of_its_shuffle_output(spark, many_tasks, tmp_path, export):
     rows_read = spark.sparkContext.accumulator(0)
 

@@ -5,6 +5,7 @@ from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -24,24 +25,30 @@ from ringload import (
 )
 from ringload.functions.tokens import with_token
 from ringload.operators.conform import conform_columns
+from ringload.operators.layout import WRITERS_SETTING
 from ringload.plans.exports import save_manifest
 from ringload.plans.refresh import export_delta, verify_export
 from ringload.plans.series import append_by_day, daily_name, series_report
 from ringload.session import run_together
+from ringload.sources.arrow_files import SCHEMES_SETTING
 from ringload.sources.delivery import BUFFER_SETTING, RATE_SETTING, load_runs, paced_rows
 from ringload.sources.local import local_frame
 from ringload.sources.runs import list_runs, write_sorted_runs
 from ringload.sources.scratch import shared_folder
 from ringload.sources.storage import StagingFolder, StoragePath
 from tests import plain
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 SPEC = TableSpec("ks", "t", ["id"])
 COLUMNS = "label string, id long"
 ROWS = [("b", 1), (None, 3), ("a", 2), ("a", 1), ("lost", None), ("lost", None)]
 STORED = [(None, 3), ("a", 2), ("b", 1)]
 FAST = Throttle(10_000, 2**20)
-EXPORTS = {"bulk": partial(bulk_export, throttle=FAST), "direct": bulk_export, "append": append_export}
+EXPORTS = {
+    "bulk": partial(bulk_export, throttle=FAST, ranges=1),
+    "direct": partial(bulk_export, ranges=1),
+    "append": append_export,
+}
 
 
 class Stop(Exception):
@@ -129,14 +136,24 @@ def test_appends_use_their_writers(spark, table):
     assert len(list(_local(table.path).glob("batches/*/rows/part-*"))) == 7
 
 
+def test_appends_follow_the_writer_count_of_the_session(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(WRITERS_SETTING, "3")
+    append_export(Dataset.of(session.range(1000), "numbers"), KeyedTable(session, str(tmp_path), SPEC))
+    assert len(list(tmp_path.glob("ks/t/batches/*/rows/part-*"))) == 3
+
+
 def _stopping(table, monkeypatch, after_runs):
     """Let a delivery break off, and record which ranges are sent."""
     sent, receive = [], table.receive_runs
 
     def receive_until_stop(runs, folder, throttle):
+        stops = not sent
+        # The last run before the stop arrives, but its receipt does not.
+        runs = [*runs[:after_runs], replace(runs[after_runs], receipt=None)] if stops else runs
         receive(runs, folder, throttle)
         sent.extend(run.range_id for run in runs)
-        if len(sent) == after_runs + 1:
+        if stops:
             raise Stop
 
     monkeypatch.setattr(table, "receive_runs", receive_until_stop)
@@ -161,6 +178,51 @@ def test_a_restart_sends_only_what_is_missing(spark, table, tmp_path, monkeypatc
     assert save_manifest(table, result.batch, 4).agg(F.sum("row_count")).first()[0] == result.accepted_rows
 
 
+def test_a_restart_notices_a_nested_file_rewritten_at_the_same_length(spark, table, tmp_path, monkeypatch):
+    def write(label):
+        rows = pa.table({"id": range(100), "label": [label] * 100})
+        pq.write_table(rows, tmp_path / "in/d=1/p.parquet", compression="none")
+        return Dataset.parquet(spark, str(tmp_path / "in"))
+
+    (tmp_path / "in/d=1").mkdir(parents=True)
+    _stopping(table, monkeypatch, after_runs=1)
+    with pytest.raises(Stop):
+        bulk_export(write("old"), table, FAST, ranges=4)
+    bulk_export(write("new"), table, FAST, ranges=4)
+    assert tuples(table.read().groupBy("label").count()) == [("new", 100)]
+
+
+@pytest.mark.parametrize(("versions", "reused"), [((None, None), 0), (("1", "2"), 0), (("1", "1"), 2)])
+def test_runs_of_a_transform_are_reused_only_under_its_version(spark, source, table, monkeypatch, versions, reused):
+    sent = _stopping(table, monkeypatch, after_runs=2)
+    with pytest.raises(Stop):
+        bulk_export(source.transform(lambda _: spark.range(100), versions[0]), table, FAST, ranges=4)
+    bulk_export(source.transform(lambda _: spark.range(100), versions[1]), table, FAST, ranges=4)
+    assert sent[3:] == list(range(reused, 4)) and table.read().count() == 100
+
+
+def test_a_source_of_unknown_size_needs_ranges(frame, table):
+    with pytest.raises(ValueError, match="needs ranges"):
+        bulk_export(frame("rows", ROWS), table)
+    assert not table.path.exists()
+
+
+def test_one_sender_delivers_many_runs_in_a_few_jobs(spark, table):
+    receive, tracker = table.receive_runs, spark.sparkContext.statusTracker()
+
+    def receive_in_group(*arguments):
+        spark.sparkContext.setJobGroup("delivery", "")
+        receive(*arguments)
+
+    table.receive_runs = receive_in_group
+    bulk_export(Dataset.of(spark.range(10_000), "numbers"), table, FAST, ranges=500)
+    stages = [stage for job in tracker.getJobIdsForGroup("delivery") for stage in tracker.getJobInfo(job).stageIds]
+    assert [tracker.getStageInfo(stage).numTasks for stage in stages] == [1, 1]
+    receipts = sorted(_local(table.path).glob("progress/*/*@*"), key=lambda path: int(path.name.partition("@")[0]))
+    assert len(receipts) == 500 and receipts == sorted(receipts, key=lambda path: path.stat().st_mtime_ns)
+    assert table.read().count() == 10_000 and not _staging_folders(spark)
+
+
 def test_a_restart_after_the_last_run_only_commits(source, table, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(table, "commit", _stop)
@@ -187,6 +249,14 @@ def test_a_stop_at_any_step_leaves_no_marker_and_doubles_nothing(source, table,
     assert not table.is_exported(source.name)
     assert append_export(source, table).accepted_rows == 4
     assert tuples(table.read()) == STORED and table.quarantine().count() == 2
+    assert table.written_keys().count() == len(STORED)
+
+
+def test_an_export_after_its_marker_was_removed_upserts(frame, table):
+    append_export(frame("feed", [("a", 1), ("a", 2)]), table, writers=None)
+    _local(table.marker("feed")).unlink()
+    append_export(frame("feed", [("b", 2)]), table, writers=None)
+    assert tuples(table.read()) == [("a", 1), ("b", 2)]
 
 
 def test_the_first_export_defines_the_table_for_good(spark, frame, tmp_path):
@@ -211,7 +281,7 @@ def test_the_first_export_defines_the_table_for_good(spark, frame, tmp_path):
 @pytest.mark.parametrize("columns", ["other long", "token string, id long", "label struct<x: int>, id long"])
 def test_unfit_columns_are_refused_before_any_write(spark, table, columns):
     with pytest.raises(SchemaError):
-        bulk_export(Dataset.of(spark.createDataFrame([], columns), "unfit"), table, FAST)
+        bulk_export(Dataset.of(spark.createDataFrame([], columns), "unfit"), table, FAST, ranges=1)
     assert not table.path.exists()
 
 
@@ -234,7 +304,7 @@ def test_keys_are_floored_before_and_values_after_the_choice(spark, frame, tmp_p
     rows, columns = [(1, early, "z"), (1, late, "a")], "id long, at timestamp_ntz, v string"
     for clustering, winner in (([], "a"), (["at"], "z")):
         table = KeyedTable(spark, str(tmp_path / winner), replace(SPEC, clustering=clustering))
-        bulk_export(frame("times", rows, columns), table, order_by=["at"])
+        bulk_export(frame("times", rows, columns), table, order_by=["at"], ranges=1)
         assert tuples(table.read()) == [(1, floored, winner)]
 
 
@@ -282,14 +352,13 @@ def test_concurrent_exports_take_turns(spark, tmp_path):
     assert tuples(KeyedTable(spark, str(tmp_path), SPEC).read().groupBy("label").count()) in ([("a", 50)], [("b", 50)])
 
 
-@pytest.mark.parametrize("runs_at_once", [1, 3])
-def test_delivery_keeps_to_its_rate_and_copies_bytes_exactly(spark, many_tasks, tmp_path, monkeypatch, runs_at_once):
-    monkeypatch.setattr("ringload.sources.delivery._BYTES_PER_STREAM", 1)
+@pytest.mark.parametrize("senders", [1, 3])
+def test_delivery_keeps_to_its_rate_and_copies_bytes_exactly(spark, many_tasks, tmp_path, senders):
     rows = with_token(spark.range(4000).withColumn("noise", F.sha2(F.col("id").cast("string"), 256)), ["id"])
     write_sorted_runs(rows, SPEC, str(tmp_path / "runs"), 3)
     staged = {path.relative_to(tmp_path / "runs"): path.read_bytes() for path in tmp_path.glob("runs/*/part-*")}
     size = sum(map(len, staged.values()))
-    throttle = Throttle(mbits_per_second=size * 8 / 1e6 / 2, buffer_bytes=4096, runs_at_once=runs_at_once)
+    throttle = Throttle(mbits_per_second=size * 8 / 1e6 / 2, buffer_bytes=4096, senders=senders)
 
     started = time.monotonic()
     load_runs(spark, str(tmp_path / "runs"), str(tmp_path / "target"), throttle)
@@ -301,15 +370,13 @@ def test_delivery_keeps_to_its_rate_and_copies_bytes_exactly(spark, many_tasks,
     assert {path: path.stat().st_mtime_ns for path in tmp_path.glob("target/*/*")} == written
 
 
-def test_delivery_through_spark_keeps_rows_and_order(spark, many_tasks, configured, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr("ringload.sources.delivery.ARROW_SCHEMES", {})
-    monkeypatch.setattr("ringload.sources.delivery._BYTES_PER_STREAM", 20_000)
-    configured(**{"spark.sql.files.maxRecordsPerFile": "10"})
+def test_delivery_through_spark_keeps_rows_and_order(spark, many_tasks, configured, odd_dir, tmp_path):
+    configured(**{SCHEMES_SETTING: "", "spark.sql.files.maxRecordsPerFile": "10"})
     spec = TableSpec("ks", "t", ["locale"], ["edit_id"])
     edits = conform_columns(spark.read.parquet(f"{odd_dir}/item_catalog.parquet"))
     rows = with_token(edits.where(F.length("locale") > 0), ["locale"])
     write_sorted_runs(rows, spec, str(tmp_path / "runs"), 2)
-    load_runs(spark, str(tmp_path / "runs"), str(tmp_path / "target"), Throttle(1000, 5000, runs_at_once=2))
+    load_runs(spark, str(tmp_path / "runs"), str(tmp_path / "target"), Throttle(1000, 5000, senders=2))
 
     def stored(name):
         runs = list_runs(StoragePath(spark, str(tmp_path / name)))
@@ -317,8 +384,8 @@ def test_delivery_through_spark_keeps_rows_and_order(spark, many_tasks, configur
         return [[row for file in run for row in file] for run in files]
 
     assert stored("target") == stored("runs") and sum(map(len, stored("runs"))) == rows.count()
-    stretches = paced_rows(list_runs(StoragePath(spark, str(tmp_path / "runs"))), FAST)
-    assert stretches.select(F.spark_partition_id()).distinct().count() > 1
+    paced = paced_rows(list_runs(StoragePath(spark, str(tmp_path / "runs")))[0], FAST)
+    assert "Exchange" not in physical_plan(paced) and paced.select(F.spark_partition_id()).distinct().count() == 1
 
 
 def test_both_limits_are_required(spark):

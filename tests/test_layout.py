@@ -64,10 +64,13 @@ def test_partitions_are_sorted_by_the_first_column_nulls_first(spark):
 
 
 def test_sizes_count_hidden_and_nested_files(spark, tmp_path):
-    (tmp_path / "deep er").mkdir()
-    for name, size in {"a": 3, ".a.crc": 5, "_SUCCESS": 0, "deep er/_b": 7}.items():
+    for folder in ("deep er/.x/y%/z", "empty"):
+        (tmp_path / folder).mkdir(parents=True)
+    sizes = {"a": 3, ".a.crc": 5, "_SUCCESS": 0, "deep er/_b": 7, "deep er/.x/c": 100, "deep er/.x/y%/z/d": 1000}
+    for name, size in sizes.items():
         (tmp_path / name).write_bytes(b"x" * size)
-    assert dataset_size(spark, str(tmp_path)) == 15
+    assert dataset_size(spark, str(tmp_path)) == StoragePath(spark, str(tmp_path)).summary_bytes() == 1115
+    assert dataset_size(spark, str(tmp_path / "empty")) == 0
     assert dataset_size(spark, str(tmp_path / "a")) == 3
 
 
