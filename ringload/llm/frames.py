@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringload.functions.columns import column
+from ringload.sources.datasets import dataset_size
 from ringload.sources.scratch import materialize, shared_folder
-from ringload.sources.storage import StagingFolder, StoragePath
+from ringload.sources.storage import StagingFolder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ONE_SPLIT_BYTES = 128 * 2**20
@@ -31,7 +33,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``<data_dir>/<name>.parquet``. A lone small file, which Spark would give to one task, is dealt to all cores."""
     rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
     files = rows.inputFiles()
-    if len(files) != 1 or StoragePath(spark, f"{data_dir}/{name}.parquet").usage().size_bytes > _ONE_SPLIT_BYTES:
+    if len(files) != 1 or dataset_size(spark, unquote(files[0])) > _ONE_SPLIT_BYTES:
         return rows
     key = column(rows.columns[0])
     # The order is fixed, so that a task which runs again sees its rows as it did the first time.
