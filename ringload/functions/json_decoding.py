@@ -22,9 +22,9 @@ from ringload.functions.times import epoch_micros
 _MARK = "|"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
-# The closing quote is optional so that cut-off text is scanned only once. A number in front of a
-# colon is left alone, because quotes would turn it into a valid name.
-_SCALAR = rf'(?s)"({_STRING_BODY})"?|({_NUMBER})(?!\s*+:)'
+# A string that is cut off is matched whole, so that it is not scanned again, and keeps a stray quote, so that it
+# stays malformed. A number in front of a colon is left alone, because quotes would turn it into a valid name.
+_SCALAR = rf'(?s)"({_STRING_BODY})"|("{_STRING_BODY})|({_NUMBER})(?!\s*+:)'
 _MARKED_SCALAR = rf'(?s)(")\|({_STRING_BODY}")|"({_NUMBER})\|"'
 
 # The name in the text that is written around each document. It is new in every process, so that no
@@ -36,6 +36,7 @@ _OBJECT_TYPES = (T.StructType, T.MapType)
 _ANY_OBJECT = T.MapType(T.StringType(), T.StringType())
 # Types that from_json either reads as wanted or reports as a fault; for text, see _may_be_respelled.
 _PLAIN_TYPES = (T.IntegerType, T.LongType, T.BooleanType, T.StringType)
+_LONG_DIGITS = 19
 _TIME_WITH_OFFSET = r":.*[Z+-]"
 
 
@@ -45,7 +46,9 @@ def decode_json(text: Column, data_type: T.DataType | str, strict: bool = False)
     Names match exactly, unknown ones are ignored, missing ones give null, and of a repeated name the
     last value counts. Integers may be quoted, and fractions are cut toward zero. Text fields take
     numbers and booleans as written. Text is malformed if it is null or anything but one standard
-    JSON value, if a field holds another type, or if a number overflows.
+    JSON value, if a field holds another type, or if a number overflows. It also counts as malformed
+    beyond the limits of Spark's parser, even in a field that is ignored: about 1,000 levels of nesting,
+    50,000 characters in a name and 20 million in a string.
     """
     if isinstance(data_type, str):
         data_type = T.DataType.fromDDL(data_type)
@@ -126,7 +129,7 @@ def _may_be_respelled(value: Column, data_type: T.DataType) -> Column:
 
 
 def _marked(text: Column) -> Column:
-    return F.regexp_replace(text, _SCALAR, f'"$2{_MARK}$1"')
+    return F.regexp_replace(text, _SCALAR, f'"$3{_MARK}$1$2"')
 
 
 def _only_object(text: Column, shape: T.DataType) -> Column:
@@ -239,18 +242,25 @@ def _last_members(parts: Column) -> Column:
 
 def _integer(part: Column) -> Column:
     digits = _digits(part)
-    # The double only guards the exact decimal against exponents that would take forever to expand.
-    expanded = F.when(F.abs(digits.cast("double")) < 1, 0).otherwise(
-        digits.try_cast("decimal(38,18)").try_cast("long")
-    )
     return (
         F.when(_is_string(part), F.when(part.rlike(r"\A.-?[0-9]+\z"), _unmarked(part).try_cast("long")))
         .when(~_is_number(part), None)
-        .when(part.contains("e") | part.contains("E"), expanded)
+        .when(part.contains("e") | part.contains("E"), bind(F.split(digits, "[eE]"), _shifted))
         .otherwise(F.substring_index(digits, ".", 1).try_cast("long"))
     )
 
 
+def _shifted(halves: Column) -> Column:
+    """The whole part of a mantissa times a power of ten. The point moves in the text, so nothing is rounded."""
+    mantissa, exponent = F.get(halves, 0), F.get(halves, 1).try_cast("double")
+    significant = F.ltrim(F.replace(mantissa, F.lit(".")), F.lit("-0"))
+    decimals = F.length(F.regexp_extract(mantissa, r"\.([0-9]*)", 1))
+    places = F.length(significant) - decimals + exponent
+    whole = F.rpad(significant, F.least(places, F.lit(_LONG_DIGITS + 1)).try_cast("int"), "0")
+    sign = F.when(mantissa.startswith("-"), "-").otherwise("")
+    return F.when((significant == "") | (places <= 0), 0).otherwise(F.concat(sign, whole).try_cast("long"))
+
+
 def _scalar_text(part: Column) -> Column:
     return F.when(_is_string(part), _unmarked(part)).when(_is_number(part), _digits(part))
 

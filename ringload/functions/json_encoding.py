@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ringload.functions.columns import bind
+
 # Nulls are part of the value and are written. Times are written in UTC with all their digits.
 _OPTIONS = {
     "ignoreNullFields": "false",
@@ -12,14 +14,19 @@ _OPTIONS = {
 }
 
 
-def encode_json(value: Column, pretty: bool = False) -> Column:
-    """JSON text of a struct, map, list or scalar; a null value stays null.
+def encode_container(value: Column, pretty: bool = False) -> Column:
+    """JSON text of a struct, map or list; a null value stays null.
 
     Members keep their order. With ``pretty``, each member of an object gets its own line, indented
     by two spaces per level, and lists stay on one line.
     """
-    # to_json refuses scalars, so every value goes in as a list of one and loses the brackets again.
+    return F.to_json(value, {**_OPTIONS, "pretty": str(pretty).lower()})
+
+
+def encode_json(value: Column, pretty: bool = False) -> Column:
+    """Like :func:`encode_container`, for a value that may also be a scalar."""
+    # to_json refuses scalars, so the value goes in as a list of one and loses the brackets again.
     brackets = len("[ " if pretty else "[")
-    listed = F.to_json(F.array(value), {**_OPTIONS, "pretty": str(pretty).lower()})
-    text = F.substr(listed, F.lit(1 + brackets), F.length(listed) - 2 * brackets)
+    listed = encode_container(F.array(value), pretty)
+    text = bind(listed, lambda whole: F.substr(whole, F.lit(1 + brackets), F.length(whole) - 2 * brackets))
     return F.when(value.isNotNull(), text)

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringload.functions.json_encoding import encode_json
+from ringload.functions.json_encoding import encode_container
 from ringload.jobs.common import CATALOG, KEYSPACE, LATEST_EDIT, input_dataset, output_folder, read_input
 from ringload.operators.conform import restore_from_json, store_as_json
 from ringload.operators.documents import build_documents
@@ -69,4 +69,4 @@ def archive_nested_columns(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def _documents(edits: DataFrame, members: Sequence[str], pretty: bool) -> DataFrame:
     # A redelivered edit is an exact copy, and so is its document.
-    return edits.select("edit_id", encode_json(F.struct(*members), pretty).alias("doc")).distinct()
+    return edits.select("edit_id", encode_container(F.struct(*members), pretty).alias("doc")).distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ringload.functions.columns import column
-from ringload.functions.json_encoding import encode_json
+from ringload.functions.json_encoding import encode_container, encode_json
 from ringload.functions.times import TIME_TYPES, epoch_micros, floor_to_millis
 
 _Conversion = Callable[[Column, T.DataType], Column]
@@ -20,7 +20,7 @@ def conform_columns(rows: DataFrame) -> DataFrame:
 
 def encode_structs(rows: DataFrame) -> DataFrame:
     """Replace structs by their JSON text, also inside lists and map values."""
-    return _convert(rows, rows.columns, (T.StructType,), lambda value, _: encode_json(value))
+    return _convert(rows, rows.columns, (T.StructType,), lambda value, _: encode_container(value))
 
 
 def floor_times(rows: DataFrame, names: Iterable[str] | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import BinaryType, DataType, StructType
 from ringload.functions.columns import column, columns, once
 from ringload.functions.encodings import decode_text
 from ringload.functions.json_decoding import decode_json, json_members, member_fields
-from ringload.functions.json_encoding import encode_json
+from ringload.functions.json_encoding import encode_container
 
 OUTCOME = "outcome"
 OK, MISSING, BAD_ENCODING, MALFORMED = "ok", "missing", "bad_encoding", "malformed"
@@ -75,5 +75,5 @@ def build_documents(rows: DataFrame, key: Sequence[str], name: str, value: str)
     members = F.map_from_entries(F.sort_array(F.collect_list(entry)))
     grouped = rows.groupBy(*columns(key)).agg(members.alias("_members"))
     return grouped.select(
-        *columns(key), encode_json(F.col("_members")).alias("doc"), F.size("_members").alias("member_count")
+        *columns(key), encode_container(F.col("_members")).alias("doc"), F.size("_members").alias("member_count")
     )

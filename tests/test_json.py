@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ringload.functions.encodings import decode_text
 from ringload.functions.json_decoding import decode_json, decode_json_bytes, json_to_map
-from ringload.functions.json_encoding import encode_json
+from ringload.functions.json_encoding import encode_container, encode_json
 from ringload.jobs.documents import feeds
 from ringload.operators.documents import decode_documents, document_members
 from ringload.operators.validation import REASON
@@ -320,3 +320,38 @@ def test_latest_feedback_is_exported(spark, odd_dir, tmp_path):
             latest[value["user_id"], value["item_id"]] = {**value, "msg_id": message["msg_id"], "sent_at": sent_at}
     assert_same_rows(feeds.export_latest_feedback(spark, odd_dir, str(tmp_path)), list(latest.values()))
     assert_same_rows(KeyedTable(spark, str(tmp_path), feeds.FEEDBACK).quarantine().select("payload", REASON), rejects)
+
+
+def test_fractions_with_an_exponent_are_cut_and_never_rounded(spark):
+    expected = {
+        "1.99999999999999999999e0": 1,
+        "9.9999999999999999999e-1": 0,
+        "-0.000123999999999999999999E+6": -123,
+        "-9.223372036854775808e18": -(2**63),
+        "9.223372036854775808e18": None,
+        "120e-1": 12,
+        "0.0e99999999999999999999": 0,
+        "5e-99999999999999999999": 0,
+        "5e99999999999999999999": None,
+    }
+    texts = spark.createDataFrame([(text,) for text in expected], "text string")
+    assert dict(texts.select("text", decode_json(F.col("text"), "bigint")).collect()) == expected
+
+
+@pytest.mark.parametrize(("text", "kind"), [('"abc', "string"), ('"12', "int"), ('"', "string"), ('",', "string")])
+def test_a_string_without_its_closing_quote_is_malformed(spark, text, kind):
+    assert _value(spark, decode_json(F.lit(text), kind)) is None
+
+
+def test_the_stated_limits_of_the_parser_hold(spark):
+    def decoded(ignored):
+        return _value(spark, decode_json(F.lit(f'{{"a":1.5,{ignored}}}'), "a int"))
+
+    assert decoded(f'"x":{"[" * 990}{"]" * 990}') and decoded(f'"{"x" * 49_000}":0')
+    assert decoded(f'"x":{"[" * 1200}{"]" * 1200}') is None and decoded(f'"{"x" * 60_000}":0') is None
+
+
+@pytest.mark.parametrize("encode", [encode_json, encode_container])
+def test_a_value_is_serialized_once(spark, encode):
+    plan = spark.range(2).select(encode(F.struct("id")).alias("text"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("to_json") + plan.count("StructsToJsonEvaluator") == 1
