@@ -1,26 +1,28 @@
 """Each user's best items under a model, exactly, without joining all users with all items.
 
-Items are taken in blocks of bounded size, longest vectors first. A block is broadcast, and every user
-who is still open merges it into their list. A score is at most the product of the two vectors' lengths,
-so a user is finished as soon as the longest remaining item cannot beat the end of their list. The
-blocks stop when no user is open.
+Items are taken in blocks of bounded size, longest vectors first. A block is shuffled to each shard of the
+users who are still open, and they merge it into their lists. A score is at most the product of the two
+vectors' lengths, so a user is finished as soon as the longest remaining item cannot beat the end of their
+list. The blocks stop when no user is open. No vector passes through the driver.
 """
 
-from functools import partial, reduce
+from functools import reduce
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ringload.models.scoring import BOUND_SLACK, improve_lists
+from ringload.models.scoring import improve_lists
 from ringload.models.training import ITEM, USER, FactorModel
+from ringload.operators.lookup import look_up
 from ringload.operators.numbering import EARLIER, count_earlier
-from ringload.sources.scratch import materialize
+from ringload.sources.scratch import materialize, shared_folder
+from ringload.sources.storage import StagingFolder
 
 # The most that one block of item ids and vectors may weigh.
 BLOCK_BYTES = 64 * 2**20
-_USERS_PER_TASK = 50_000
+_USERS_PER_SHARD = 200_000
 _EMPTY_SLOT = float("-inf")
+_LISTS = f"{USER} long, factors array<float>, item_ids array<long>, scores array<float>, open boolean"
 
 
 def recommend(model: FactorModel, rated: DataFrame, length: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -33,36 +35,36 @@ def recommend(model: FactorModel, rated: DataFrame, length: int, block_bytes: in
     block_items = max(1, block_bytes // (8 + 4 * model.rank))
     block_count = -(-model.item_count // block_items)
     items = _in_blocks(model, block_items, block_count)
-    tasks = max(spark.sparkContext.defaultParallelism, model.user_count // _USERS_PER_TASK)
     open_users = model.users.select(
         USER,
         "factors",
         F.array_repeat(F.lit(0).cast("long"), length).alias("item_ids"),
         F.array_repeat(F.lit(_EMPTY_SLOT).cast("float"), length).alias("scores"),
     )
+    if block_count <= 1:
+        lists = _improved(open_users, model.user_count, items, _seen(rated, items), length)
+    else:
+        with StagingFolder(shared_folder(spark)) as stage:
+
+            def stored(rows: DataFrame, name: str, *folders: str) -> DataFrame:
+                rows.write.partitionBy(*folders).parquet(str(stage.path / name))
+                return spark.read.schema(rows.schema).parquet(str(stage.path / name))
+
+            items = stored(items.hint("rebalance", "_block"), "items", "_block")
+            seen = stored(_seen(rated, items), "seen", "_block")
+            finished, open_count = [], model.user_count
+            for number in range(block_count):
+                inputs, left = (rows.where(F.col("_block") == number) for rows in (items, seen)), Observation()
+                improved = _improved(open_users, open_count, *inputs, length).observe(left, F.count_if("open").alias("n"))
+                improved = improved.withColumn("open", F.col("open").cast("int") * int(number < block_count - 1))
+                improved = stored(improved, f"users-{number}", "open")
+                finished.append(materialize(improved.where("open = 0").drop("factors", "open")))
+                stage.discard(f"users-{number - 1}")
+                open_users, open_count = improved.where("open = 1").drop("open"), left.get["n"]
+                if not open_count:
+                    break
+        lists = reduce(DataFrame.unionByName, finished)
 
-    finished = []
-    for number in range(block_count):
-        block = items.where(F.col("_block") == number)
-        ids, vectors = _fetch(block, model.rank)
-        shared = spark.sparkContext.broadcast((ids, vectors))
-        # At most one entry per item of the block, however much a user has rated.
-        rated_in_block = rated.join(F.broadcast(block.select(ITEM)), ITEM, "semi")
-        seen = rated_in_block.groupBy(USER).agg(F.collect_list(ITEM).alias("seen"))
-        users = open_users.join(seen, USER, "left").repartition(tasks, USER)
-        open_users = users.mapInArrow(partial(improve_lists, block=shared, length=length), open_users.schema)
-        if number == block_count - 1:
-            break
-        improved = materialize(open_users)
-        shared.destroy()
-        reach = _norm(F.col("factors")) * float(np.linalg.norm(vectors[-1])) * BOUND_SLACK
-        can_gain = reach > F.col("scores")[length - 1]
-        finished.append(improved.where(~can_gain))
-        open_users = improved.where(can_gain)
-        if open_users.isEmpty():
-            break
-
-    lists = reduce(DataFrame.unionByName, finished, open_users)
     slots = lists.select(USER, F.posexplode(F.arrays_zip("item_ids", "scores")).alias("_place", "_slot"))
     return slots.where(F.col("_slot.scores") > _EMPTY_SLOT).select(
         USER,
@@ -79,16 +81,23 @@ def _in_blocks(model: FactorModel, block_items: int, block_count: int) -> DataFr
         return items.withColumn("_block", F.lit(0))
     ranked = count_earlier(items.withColumn("_shortness", -_norm(F.col("factors"))), [], ["_shortness", ITEM])
     block = F.call_function("div", F.col(EARLIER), F.lit(block_items))
-    return materialize(ranked.select(ITEM, "factors", block.alias("_block")))
+    return ranked.select(ITEM, "factors", block.cast("int").alias("_block"))
+
+
+def _seen(rated: DataFrame, items: DataFrame) -> DataFrame:
+    """What each user has rated in each block: at most one entry per item of the block, however much they rate."""
+    placed = look_up(rated.select(USER, ITEM), {ITEM: items.select(ITEM, "_block")}, row_bytes=32).dropna()
+    return placed.groupBy("_block", USER).agg(F.collect_list(ITEM).alias("seen"))
 
 
-def _fetch(block: DataFrame, rank: int) -> tuple[np.ndarray, np.ndarray]:
-    """One block's ids and vectors, longest first."""
-    table = block.select(ITEM, "factors").toArrow()
-    ids = table[ITEM].to_numpy()
-    vectors = table["factors"].combine_chunks().flatten().to_numpy().reshape(-1, rank)
-    order = np.lexsort((ids, -np.linalg.norm(vectors, axis=1)))
-    return ids[order], vectors[order]
+def _improved(users: DataFrame, user_count: int, block: DataFrame, seen: DataFrame, length: int) -> DataFrame:
+    """The users' lists with one block merged in, and whether shorter items could still improve each."""
+    shards = max(users.sparkSession.sparkContext.defaultParallelism, user_count // _USERS_PER_SHARD)
+    sharded = users.join(seen.drop("_block"), USER, "left").withColumn("_shard", F.pmod(F.xxhash64(USER), F.lit(shards)))
+    copies = block.select(ITEM, "factors").toDF(ITEM, "vector")
+    copies = copies.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1))))
+    grouped = sharded.repartition(shards, "_shard").groupBy("_shard").cogroup(copies.repartition(shards, "_copy").groupBy("_copy"))
+    return grouped.applyInArrow(lambda shard, held: improve_lists(shard, held, length), _LISTS)
 
 
 def _norm(vector: Column) -> Column:

@@ -1,12 +1,11 @@
 """The part of recommending that runs on executors: improving users' lists with one block of items."""
 
 import sys
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 
 # Executors receive these functions with the task and need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -17,24 +16,30 @@ _TILE_USERS, _TILE_ITEMS = 512, 1024
 BOUND_SLACK = 1.001
 
 
-def improve_lists(batches: Iterator[pa.RecordBatch], block: Broadcast, length: int) -> Iterator[pa.RecordBatch]:
+def improve_lists(users: pa.Table, items: pa.Table, length: int) -> pa.Table:
     """Merge a block's items into each user's ``item_ids`` and ``scores``, best first.
 
-    ``block`` holds item ids and vectors by falling vector length. A user's ``seen`` items are left
-    out. Lists are padded to ``length`` with the score minus infinity.
+    A user's ``seen`` items are left out. Lists are padded to ``length`` with the score minus infinity. A user
+    stays ``open`` if an item no longer than the block's shortest could still enter their list.
     """
-    item_ids, item_vectors = block.value
-    by_id = np.argsort(item_ids)
-    for batch in batches:
-        for start in range(0, batch.num_rows, _TILE_USERS):
-            users = batch.slice(start, _TILE_USERS)
-            ids, scores = _matrix(users["item_ids"]).copy(), _matrix(users["scores"]).copy()
-            seen_rows = pc.list_parent_indices(users["seen"]).to_numpy()
-            seen_places = by_id[np.searchsorted(item_ids, users["seen"].flatten().to_numpy(), sorter=by_id)]
-            _improve(_matrix(users["factors"]), ids, scores, seen_rows, seen_places, item_ids, item_vectors)
-            offsets = np.arange(0, ids.size + 1, length, dtype=np.int32)
-            lists = [pa.ListArray.from_arrays(offsets, values.ravel()) for values in (ids, scores)]
-            yield pa.record_batch([users[0], users["factors"], *lists], users.schema.names[:4])
+    lists = users.select(users.schema.names[:4]).append_column("open", pa.repeat(False, len(users)))
+    if not len(users) or not len(items):
+        return lists
+    item_ids, item_vectors = items[0].to_numpy(), _matrix(items[1].combine_chunks())
+    norms = np.linalg.norm(item_vectors, axis=1)
+    longest_first = np.lexsort((item_ids, -norms))
+    item_ids, item_vectors = item_ids[longest_first], item_vectors[longest_first]
+    by_id, improved = np.argsort(item_ids), []
+    for tile in users.to_batches(_TILE_USERS):
+        vectors, ids, scores = _matrix(tile["factors"]), _matrix(tile["item_ids"]).copy(), _matrix(tile["scores"]).copy()
+        seen_rows = pc.list_parent_indices(tile["seen"]).to_numpy()
+        seen_places = by_id[np.searchsorted(item_ids, tile["seen"].flatten().to_numpy(), sorter=by_id)]
+        _improve(vectors, ids, scores, seen_rows, seen_places, item_ids, item_vectors)
+        offsets = np.arange(0, ids.size + 1, length, dtype=np.int32)
+        merged = [pa.ListArray.from_arrays(offsets, values.ravel()) for values in (ids, scores)]
+        still_open = np.linalg.norm(vectors, axis=1) * norms.min() * BOUND_SLACK > scores[:, -1]
+        improved.append(pa.record_batch([tile[0], tile["factors"], *merged, still_open], lists.schema.names))
+    return pa.Table.from_batches(improved)
 
 
 def _matrix(lists: pa.ListArray) -> np.ndarray:
