@@ -1,5 +1,7 @@
 """Running totals of what streams have delivered."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,7 +9,7 @@ from pyspark.sql.window import Window
 
 from ringload.functions.times import utc_date
 from ringload.functions.tokens import RANGE_ID
-from ringload.jobs.common import CATALOG, KEYSPACE, RATINGS, output_folder
+from ringload.jobs.common import CATALOG, KEYSPACE, LATEST_RATING, RATINGS, output_folder
 from ringload.jobs.streams.inputs import stream_input
 from ringload.operators.validation import REASON, Screened, reject_reason
 from ringload.plans.exports import append_export
@@ -15,10 +17,12 @@ from ringload.plans.spec import TableSpec
 from ringload.sources.datasets import Dataset
 from ringload.sources.scratch import staged
 from ringload.sources.table import KeyedTable
-from ringload.streaming.files import DEFAULT_BATCH_BYTES, catch_up
+from ringload.streaming.files import DEFAULT_BATCH_BYTES, start_batches
 from ringload.streaming.manifest import start_with_manifest
-from ringload.streaming.sinks import add_to_totals, first_deliveries
+from ringload.streaming.sinks import add_to_totals
+from ringload.streaming.state import first_seen, state_settings
 
+STREAMED_RATINGS = replace(RATINGS, version_by=LATEST_RATING)
 RATINGS_MANIFEST = TableSpec(KEYSPACE, "ratings_manifest", ["token_range"])
 ACCEPTED_EDITS = TableSpec(KEYSPACE, "accepted_edits", ["edit_id"])
 # A key cannot be null, so the day is also kept as text, which is empty for edits without a time.
@@ -35,7 +39,7 @@ def follow_ratings(
 ) -> DataFrame:
     """Write arriving ratings by token range and return the running manifest of what each range holds."""
     folder = output_folder(spark, out_dir)
-    table, manifest = KeyedTable(spark, folder, RATINGS), KeyedTable(spark, folder, RATINGS_MANIFEST)
+    table, manifest = KeyedTable(spark, folder, STREAMED_RATINGS), KeyedTable(spark, folder, RATINGS_MANIFEST)
     ratings = stream_input(spark, data_dir, "item_ratings", batch_bytes)
     start_with_manifest(ratings, table, manifest, ranges, folder / "checkpoints" / table.spec.name).awaitTermination()
     return manifest.read().withColumnRenamed("token_range", RANGE_ID)
@@ -57,12 +61,14 @@ def monitor_catalog_edits(
         return Screened(edits.where(~rejected).select("edit_id"), edits.where(rejected))
 
     def handle(batch: DataFrame, name: str) -> None:
-        with staged(first_deliveries(_with_verdicts(batch), name, seen), spark) as edits:
+        with staged(batch, spark) as edits:
             append_export(Dataset.of(edits, name).screen(screen).one_row_per_key(), seen, writers=None)
             add_to_totals(_edit_figures(edits), name, counts, {"edit_day": F.max, "edit_count": F.sum})
 
-    feed = stream_input(spark, data_dir, "item_catalog", batch_bytes)
-    catch_up(feed, handle, folder / "checkpoints" / counts.spec.name)
+    feed = first_seen(_with_verdicts(stream_input(spark, data_dir, "item_catalog", batch_bytes)), ["edit_id"])
+    with state_settings(spark):
+        query = start_batches(feed, handle, folder / "checkpoints" / counts.spec.name)
+    query.awaitTermination()
     day_share = F.col("edit_count") / F.sum("edit_count").over(Window.partitionBy("edit_day"))
     return counts.read().select("edit_day", "verdict", "edit_count", day_share.alias("day_share"))
 

@@ -29,8 +29,8 @@ from ringload.sources.datasets import Dataset
 from ringload.sources.scratch import staged
 from ringload.sources.table import KeyedTable
 from ringload.streaming.files import DEFAULT_BATCH_BYTES, catch_up, start_batches
-from ringload.streaming.sinks import first_deliveries, store_updates, upsert_into
-from ringload.streaming.state import state_settings
+from ringload.streaming.sinks import store_updates, upsert_into
+from ringload.streaming.state import first_seen, state_settings
 
 STREAMED_RECS = replace(RECOMMENDATIONS, name="streamed_recs", version_by=(*LATEST_SCORING, "reasons"))
 # Rows of the initial load have no export day, so any streamed row is newer.
@@ -39,7 +39,8 @@ STREAMED_PROFILES = replace(
 )
 # A configuration's run count only grows, so the greatest is the latest.
 STREAMED_REGISTRY = replace(REGISTRY, name="streamed_registry", version_by=("run_count",))
-MESSAGES = TableSpec(KEYSPACE, "messages", ["msg_id"])
+# No id is stored twice. The version only lets one scan read all batches.
+MESSAGES = TableSpec(KEYSPACE, "messages", ["msg_id"], version_by=("sent_at",))
 MESSAGE_FIELDS = feedback_schema("user_id", "item_id", "kind", "dwell_ms")
 
 
@@ -89,12 +90,14 @@ def follow_feedback(
         return Screened(accepted.select(*stored.names), rejected.select("msg_id", "sent_at", "payload", REASON))
 
     def handle(batch: DataFrame, name: str) -> None:
-        decoded = decode_documents(first_deliveries(batch, name, table), "payload", MESSAGE_FIELDS)
+        decoded = decode_documents(batch, "payload", MESSAGE_FIELDS)
         with staged(keep_undecoded(decoded, "payload"), spark) as messages:
             append_export(Dataset.of(messages, name).screen(screen).one_row_per_key(), table, writers=None)
 
     feed = stream_input(spark, data_dir, "feedback_messages", batch_bytes)
-    catch_up(feed, handle, folder / "checkpoints" / table.spec.name)
+    with state_settings(spark):
+        query = start_batches(first_seen(feed, ["msg_id"]), handle, folder / "checkpoints" / table.spec.name)
+    query.awaitTermination()
     return table.read()
 
 

@@ -43,7 +43,8 @@ def start_with_manifest(
     """Export each batch as sorted runs, and add it to ``manifest``, a table keyed by ``token_range``.
 
     The manifest counts accepted rows, repeats included, and the distinct keys and partitions over all
-    batches. Streaming state tells which of these are new, so a batch never reads earlier ones.
+    batches. Streaming state tells which of these are new, so a batch never reads earlier ones. Give
+    ``table`` a ``version_by``, so that the rows it keeps do not depend on the order of arrival.
     """
     spec = table.spec
     manifest.define(StructType.fromDDL(MANIFEST_SCHEMA))

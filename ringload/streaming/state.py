@@ -3,10 +3,9 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from ringload.functions.columns import columns
 
 PARTITIONS_SETTING = "spark.ringload.state_partitions"
 
@@ -44,11 +43,16 @@ def state_settings(spark: SparkSession) -> Iterator[None]:
 
 
 def first_seen(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each distinct key once, in the batch that first delivers it. For the update output mode.
+    """One row for each distinct key, in the batch that first delivers it: a key is new if it has no state yet.
 
-    ``dropDuplicates`` would shuffle every copy of a key to one task; an aggregation reduces them
-    first. A key is new if its earliest time is the batch's own, which stays the same on a replay.
+    ``dropDuplicates`` alone would shuffle every copy of a key to one task, so each task thins its rows first.
     """
-    timed = stream.withColumn("_since", F.current_timestamp())
-    earliest = timed.groupBy(*columns(key)).agg(F.min("_since").alias("_since"))
-    return earliest.where(F.col("_since") == F.current_timestamp()).drop("_since")
+    names = list(key)
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table([*batch.select(names).columns, np.arange(len(batch))], [*map(str, range(len(names))), "row"])
+            firsts = numbered.group_by(numbered.column_names[:-1]).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(names)

@@ -2,8 +2,11 @@
 
 import os
 import shutil
+from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,7 +16,7 @@ from ringload.jobs.streams import monitors, tables
 from ringload.operators.validation import REASON
 from ringload.streaming.state import state_settings
 from tests import plain
-from tests.support import assert_same_rows, input_rows, run_sql
+from tests.support import assert_same_rows, input_rows, physical_plan, run_sql
 
 # Each job, its streamed input, its last table, and the table and condition of its quarantine.
 STREAMS = {
@@ -33,7 +36,7 @@ STREAMS = {
     monitors.follow_ratings: (
         "item_ratings",
         monitors.RATINGS_MANIFEST,
-        monitors.RATINGS,
+        monitors.STREAMED_RATINGS,
         "FROM item_ratings WHERE user_id IS NULL OR item_id IS NULL",
     ),
     monitors.monitor_catalog_edits: ("item_catalog", monitors.EDIT_COUNTS, None, None),
@@ -104,4 +107,16 @@ def test_each_message_is_written_or_quarantined_once(spark, odd_dir, tmp_path, m
     table = KeyedTable(spark, out, tables.MESSAGES)
     assert_same_rows(result, stored)
     assert_same_rows(table.quarantine().select("msg_id", "payload"), malformed)
-    assert sum(batch.stored_rows for batch in table.exports().values()) == len(stored)
+    assert table.written_keys().count() == len(stored)
+    assert physical_plan(table.read()).count("FileScan") == 1
+
+
+def test_the_stored_rating_does_not_depend_on_arrival_order(spark, tmp_path):
+    (tmp_path / "item_ratings.parquet").mkdir()
+    for number, day in enumerate((9, 1)):
+        rating = {"user_id": [1], "item_id": [2], "rating": pa.array([day], pa.float32()), "rated_at": [datetime(2025, 3, day)]}
+        pq.write_table(pa.table(rating), path := tmp_path / f"item_ratings.parquet/{number}.parquet")
+        os.utime(path, (86_400 * (number + 1),) * 2)
+    (totals,) = monitors.follow_ratings(spark, str(tmp_path), str(tmp_path / "out"), batch_bytes=1).collect()
+    assert (totals.received_rows, totals.table_rows) == (2, 1)
+    assert KeyedTable(spark, str(tmp_path / "out"), monitors.STREAMED_RATINGS).read().first().rating == 9
