@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringload.functions.columns import bind, column
+from ringload.functions.columns import bind, column, once
 from ringload.llm.frames import Workspace, keep, text_of, whole_row
 
 _RARITY_SLOTS = 2**20
@@ -108,7 +108,9 @@ def _signatures(lines: DataFrame, rarity: Column, ratio: Fraction) -> DataFrame:
 
     hashes = F.transform(_words(F.col("line")), _token)
     tokens = F.sort_array(F.array_distinct(F.transform(hashes, ranked)))
-    sets = lines.withColumn("levels", rarity).select(*_PLACE, F.explode(F.array(tokens)).alias("tokens"))
+    # The two projections collapse, so the table is read where it lies and never copied into a row.
+    ordered = lines.withColumn("levels", rarity).select(*_PLACE, tokens.alias("tokens"))
+    sets = ordered.select(*_PLACE, once(F.col("tokens")).alias("tokens"))
     size = F.size("tokens")
     bitmap = F.expr("aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63)))")
     prefix = F.slice("tokens", 1, size - _ceil(size, ratio) + 1)
