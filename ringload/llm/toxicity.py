@@ -27,6 +27,8 @@ _BLOCK_BYTES = 4 * 2**20
 _STEM_LENGTHS = (4, 6)
 # A G statistic that chance exceeds about once in 15,000 terms.
 _MIN_EVIDENCE = 16.0
+# The value of the constant feature. A large one needs only a small weight, which the penalty hardly touches.
+_INTERCEPT = 4.0
 _PUNCTUATION_TO_SPACE = np.where(np.isin(np.arange(256), list(string.punctuation.encode())), 32, np.arange(256)).astype(np.uint8)
 
 
@@ -68,7 +70,7 @@ def fit_chain(
     max_rows: int = 30_000,
     max_terms: int = 4096,
     folds: int = 5,
-    penalty: float = 0.1,
+    penalty: float = 1.0,
     text_col: str = "text",
 ) -> ToxicityChain:
     """Train a chain on texts with one 0/1 or boolean column per category, in the order of ``categories``.
@@ -160,7 +162,7 @@ def _tally(owners: np.ndarray, positions: np.ndarray, kinds: list[pa.Array], voc
 
 
 def _features(rows: np.ndarray, columns: np.ndarray, counts: np.ndarray, height: int, width: int) -> Features:
-    return Features(rows, columns, np.log1p(counts.astype(float)), width, np.ones((height, 1)))
+    return Features(rows, columns, np.log1p(counts.astype(float)), width, np.full((height, 1), _INTERCEPT))
 
 
 def _telling_terms(sample: DataFrame, names: list[str], max_terms: int) -> tuple[str, ...]:
