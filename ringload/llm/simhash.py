@@ -1,12 +1,13 @@
 """Near-duplicate documents by SimHash fingerprints and pigeonhole blocks (Manku et al., 2007)."""
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringload.functions.columns import column
@@ -108,7 +109,9 @@ def close_pairs(prints: DataFrame, max_distance: int, bucket_limit: int, space:
         raise ValueError("max_distance must be between 0 and 8")
     limit = max(bucket_limit, 2 ** (max_distance + 1))
     spark = prints.sparkSession
-    crowded = prints.select("fingerprint", F.lit(0).cast("long").alias("mask"), F.array().cast("array<long>").alias("skipped"))
+    # No bit is fixed yet. A literal mask would be folded away, and turn the hash join below into a nested loop.
+    unmasked = F.col("fingerprint").bitwiseAND(0).alias("mask")
+    crowded = prints.select("fingerprint", unmasked, F.array().cast("array<long>").alias("skipped"))
     masks, pairs = [0], []
     while masks:
         rules = [rule for mask in masks for rule in _refinements(mask, max_distance)]
@@ -125,10 +128,7 @@ def close_pairs(prints: DataFrame, max_distance: int, bucket_limit: int, space:
         pairs.append(_verified(shared.where(F.col("size") <= limit), max_distance))
         crowded = shared.where(F.col("size") > limit).select("fingerprint", "mask", "skipped")
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
-    found = pairs[0]
-    for more in pairs[1:]:
-        found = found.union(more)
-    return found
+    return reduce(DataFrame.unionByName, pairs)
 
 
 def _refinements(mask: int, max_distance: int) -> Iterator[tuple[int, int, list[int]]]:
@@ -149,7 +149,7 @@ def _verified(entries: DataFrame, max_distance: int) -> DataFrame:
     """Close pairs within buckets. A pair belongs to the bucket of the first two blocks on which it agrees."""
     left = entries.select("bucket", "skipped", F.col("fingerprint").alias("a"))
     right = entries.select("bucket", F.col("fingerprint").alias("b"))
-    difference: Column = F.col("a").bitwiseXOR(F.col("b"))
+    difference = F.col("a").bitwiseXOR(F.col("b"))
     return (
         left.join(right, "bucket")
         .where((F.col("a") > F.col("b")) & (F.bit_count(difference) <= max_distance))
