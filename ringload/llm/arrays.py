@@ -52,6 +52,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
+def release_memory() -> None:
+    """Hand freed Arrow buffers back to the system. Python workers are reused, and would keep their peak."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Regroup rows so that a block's column ``text`` holds about ``block_bytes``, or one longer text."""
     waiting, size = [], 0
@@ -67,5 +72,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
             if size >= block_bytes:
                 yield pa.concat_batches(waiting)
                 waiting, size = [], 0
+                release_memory()
     if waiting:
         yield pa.concat_batches(waiting)
+    release_memory()

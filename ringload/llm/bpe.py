@@ -7,7 +7,7 @@ import heapq
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from ringload.functions.columns import column
-from ringload.llm.arrays import binaries_of, bytes_of, lists_of, offsets_of, runs_of
+from ringload.llm.arrays import binaries_of, bytes_of, lists_of, offsets_of, release_memory, runs_of
 from ringload.llm.exchange import exchange, id_arrays, ids_from, pack, unpack, word_arrays, words_from
 from ringload.llm.frames import shuffle_width, text_of
 
@@ -27,6 +27,7 @@ from ringload.llm.frames import shuffle_width, text_of
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _BLOCK_BYTES = 8 * 2**20
+_IDS_AT_ONCE = 2**18
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -144,12 +145,19 @@ def decode_documents(
     tokens = pa.array([by_id.get(number, _REPLACEMENT) for number in range(max(by_id) + 2)], pa.binary())
     table = encoded.sparkSession.sparkContext.broadcast(tokens)
 
-    @F.arrow_udf(BinaryType())
-    def decode(ids: pa.Array) -> pa.Array:
+    def look_up(ids: pa.Array) -> pa.Array:
         unknown = len(table.value) - 1
         numbers = ids.flatten().fill_null(unknown).to_numpy()
         data, offsets = bytes_of(table.value.take(np.where((numbers < 0) | (numbers > unknown), unknown, numbers)))
         decoded = binaries_of(data, offsets[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())])
         return pc.if_else(ids.is_null(), None, decoded)
 
+    @F.arrow_udf(BinaryType())
+    def decode(ids: pa.Array) -> pa.Array:
+        ends = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())[1:]
+        cuts = [0, *np.flatnonzero(np.diff(ends // _IDS_AT_ONCE)) + 1, len(ids)]
+        decoded = pa.concat_arrays([look_up(ids[start:stop]) for start, stop in pairwise(cuts)])
+        release_memory()
+        return decoded
+
     return encoded.withColumn(output_col, decode(column(ids_col)))

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringload.llm.arrays import binaries_of, bytes_of, offsets_of, text_blocks
+from ringload.llm.arrays import binaries_of, bytes_of, offsets_of, release_memory, text_blocks
 
 Ask = Callable[[pa.RecordBatch], tuple[bytes, Mapping[int, bytes]]]
 Answer = Callable[[list[bytes]], Iterable[bytes]]
@@ -55,7 +55,9 @@ def exchange(texts: DataFrame, block_bytes: int, ask: Ask, answer: Answer, finis
 
     def gather(messages: pa.Table) -> pa.Table:
         payloads = dict(zip(messages["route"].to_pylist(), messages["payload"].to_pylist()))
-        return finish(payloads.pop(-1 - messages["block"][0].as_py()), payloads)
+        finished = finish(payloads.pop(-1 - messages["block"][0].as_py()), payloads)
+        release_memory()
+        return finished
 
     replies = texts.mapInArrow(send, _MESSAGE).groupBy(F.col("route")).applyInArrow(reply, _MESSAGE)
     return replies.groupBy("block").applyInArrow(gather, schema)
