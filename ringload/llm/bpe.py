@@ -20,7 +20,17 @@ from pyspark.sql.types import BinaryType
 
 from ringload.functions.columns import column
 from ringload.llm.arrays import binaries_of, bytes_of, lists_of, offsets_of, release_memory, runs_of
-from ringload.llm.exchange import exchange, id_arrays, ids_from, pack, unpack, word_arrays, words_from
+from ringload.llm.exchange import (
+    exchange,
+    id_arrays,
+    ids_from,
+    pack,
+    pack_words,
+    skewed_arrays,
+    skewed_from,
+    unpack,
+    unpack_words,
+)
 from ringload.llm.frames import shuffle_width, text_of
 
 # How the GPT-2 family of vocabularies splits a text into pre-tokens.
@@ -92,25 +102,24 @@ def encode_documents(
     bucket_count = buckets or shuffle_width(spark)
 
     def ask(block: pa.RecordBatch) -> tuple[bytes, dict[int, bytes]]:
-        words, positions, lengths = _pre_tokens(block["text"], pattern)
-        homes = np.fromiter(map(zlib.crc32, words.to_pylist()), np.int64, len(words)) % bucket_count
-        messages = {bucket: pack(*word_arrays(words.take(chosen))) for bucket, chosen in runs_of(homes)}
-        return pack(*id_arrays(block["doc_id"]), lengths, positions, homes), messages
+        words, homes, positions, lengths = _pre_tokens(block["text"], pattern, bucket_count)
+        messages = {bucket: pack_words(words.take(chosen).to_pylist()) for bucket, chosen in runs_of(homes)}
+        return pack(*id_arrays(block["doc_id"]), lengths, homes, *skewed_arrays(positions)), messages
 
     def answer(messages: list[bytes]) -> Iterator[bytes]:
         known, table = {}, ranks.value
         for message in messages:
-            words = words_from(*unpack(message)).to_pylist()
+            words = unpack_words(message)
             known.update((word, tuple(encode_word(word, table))) for word in words if word not in known)
             ids = [known[word] for word in words]
             yield pack(np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int32))
 
     def finish(state: bytes, replies: dict[int, bytes]) -> pa.Table:
-        doc_ids, missing, lengths, positions, homes = unpack(state)
+        doc_ids, missing, lengths, homes, *positions = unpack(state)
         answered = [unpack(replies[bucket]) for bucket in np.unique(homes).tolist()]
         ids, counts = (np.concatenate([np.empty(0, np.int32), *(reply[n] for reply in answered)]) for n in (0, 1))
         places = np.argsort(np.argsort(homes, kind="stable")).astype(np.int32)
-        in_order = lists_of(ids.astype(np.int32), counts).take(places[positions])
+        in_order = lists_of(ids.astype(np.int32), counts).take(places[skewed_from(*positions)])
         doc_lengths = np.diff(in_order.offsets.to_numpy()[offsets_of(lengths)])
         return pa.table({"doc_id": ids_from(doc_ids, missing), "ids": lists_of(in_order.flatten(), doc_lengths)})
 
@@ -118,19 +127,23 @@ def encode_documents(
     return exchange(texts, block_bytes, ask, answer, finish, "doc_id long, ids array<int>")
 
 
-def _pre_tokens(texts: pa.BinaryArray, pattern: str) -> tuple[pa.BinaryArray, np.ndarray, np.ndarray]:
-    """The distinct words, frequent ones first; the word at each position; and how many each text has."""
+def _pre_tokens(
+    texts: pa.BinaryArray, pattern: str, bucket_count: int
+) -> tuple[pa.BinaryArray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words, frequent ones first; their buckets; the word at each position; how many each text has."""
     compiled = regex.compile(pattern)
     if compiled.groups:
         raise ValueError("the split pattern may hold only non-capturing groups")
     split = [pa.array(compiled.findall(text.as_py().decode(errors="replace")), pa.string()) for text in texts]
     coded = pa.concat_arrays(split).cast(pa.binary()).dictionary_encode()
     positions = coded.indices.to_numpy()
-    # Small numbers for frequent words make the positions compress, and rare words compress best in sorted order.
-    counts = np.bincount(positions, minlength=len(coded.dictionary))
-    ranking = pa.table({"rarity": -np.frexp(counts)[1], "word": coded.dictionary})
-    order = pc.sort_indices(ranking, [("rarity", "ascending"), ("word", "ascending")]).to_numpy()
-    return coded.dictionary.take(order), np.argsort(order).astype(np.int32)[positions], np.array(list(map(len, split)))
+    words = coded.dictionary
+    homes = np.fromiter(map(zlib.crc32, words.to_pylist()), np.int64, len(words)) % bucket_count
+    # Small numbers for frequent words make the positions compress; buckets and words compress best when sorted.
+    ranking = pa.table({"rarity": -np.frexp(np.bincount(positions))[1], "home": homes, "word": words})
+    order = pc.sort_indices(ranking, [(name, "ascending") for name in ranking.column_names]).to_numpy()
+    lengths = np.array(list(map(len, split)))
+    return words.take(order), homes[order], np.argsort(order).astype(np.int32)[positions], lengths
 
 
 def decode_documents(

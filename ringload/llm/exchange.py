@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringload.llm.arrays import binaries_of, bytes_of, offsets_of, release_memory, text_blocks
+from ringload.llm.arrays import release_memory, text_blocks
 
 Ask = Callable[[pa.RecordBatch], tuple[bytes, Mapping[int, bytes]]]
 Answer = Callable[[list[bytes]], Iterable[bytes]]
@@ -100,12 +100,26 @@ def ids_from(values: np.ndarray, missing: np.ndarray) -> pa.Array:
     return pa.array(values.astype(np.int64), mask=missing.astype(bool))
 
 
-def word_arrays(words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """Byte strings as arrays that :func:`pack` takes."""
-    data, offsets = bytes_of(words)
-    return data, np.diff(offsets)
+def skewed_arrays(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of which most are small, as arrays that each hold bytes of one distribution."""
+    high = numbers >> 8
+    return np.minimum(high, 255), (numbers & 255)[np.argsort(high > 0, kind="stable")], high[high >= 255] - 255
 
 
-def words_from(data: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
-    """The inverse of :func:`word_arrays`."""
-    return binaries_of(data, offsets_of(lengths))
+def skewed_from(high: np.ndarray, low: np.ndarray, excess: np.ndarray) -> np.ndarray:
+    """The inverse of :func:`skewed_arrays`."""
+    numbers = high.astype(np.int32)
+    numbers[high == 255] += excess
+    numbers <<= 8
+    numbers[np.argsort(high > 0, kind="stable")] += low
+    return numbers
+
+
+def pack_words(words: list[bytes]) -> bytes:
+    """One or more UTF-8 strings as compressed bytes, separated by a byte that UTF-8 never uses."""
+    return zstandard.compress(b"\xff".join(words), 12)
+
+
+def unpack_words(payload: bytes) -> list[bytes]:
+    """The inverse of :func:`pack_words`."""
+    return zstandard.decompress(payload).split(b"\xff")
