@@ -13,6 +13,7 @@ from ringload.operators.upsert import INPUT_ROWS, latest_by_key
 from ringload.operators.validation import REASON, reject_reason, split_rejects
 from ringload.sources.datasets import Dataset
 from ringload.sources.delivery import Throttle, check_access
+from ringload.sources.names import renamed, stored_name
 from ringload.sources.receipts import Receipts, RowCounts
 from ringload.sources.runs import list_runs, run_name
 from ringload.sources.scratch import shared_folder
@@ -35,7 +36,8 @@ class Attempt:
     if any row is unloadable.
 
     Attributes:
-        rows: the dataset's loadable rows.
+        schema: the dataset's columns.
+        rows: its loadable rows, under their stored names.
         fingerprint: if ``resumable``, the dataset's, taken before its files were listed for reading.
     """
 
@@ -43,9 +45,11 @@ class Attempt:
         self.name = table.new_batch_name()
         self.fingerprint = source.fingerprint() if resumable else None
         self.rows, self._rejected = source.load()
-        table.check(self.rows.schema)
+        self.schema = self.rows.schema
+        table.check(self.schema)
+        self.rows = renamed(self.rows, stored_name)
         if not source.screened:
-            self.rows, self._rejected = split_rejects(self.rows, table.spec)
+            self.rows, self._rejected = split_rejects(self.rows, table.stored_spec)
         if self._rejected is not None and not quarantine:
             if counts := dict(self._rejected.groupBy(REASON).count().collect()):
                 raise UnloadableRowsError(source.name, counts)
@@ -59,14 +63,14 @@ class Attempt:
 
     def winners(self, order_by: Sequence[str], tokens: bool) -> DataFrame:
         """One row per key. Keys are compared as the store keeps them, values before they are floored."""
-        spec, key = self._table.spec, self._table.spec.primary_key
+        spec, key = self._table.stored_spec, self._table.stored_spec.primary_key
         keyed = floor_times(self.rows, key)
         if tokens:
             keyed, key = with_token(keyed, spec.partition_key), (TOKEN, *key)
         if self._source.unique:
             winners = keyed.withColumn(INPUT_ROWS, F.lit(1).cast("long"))
         else:
-            winners = latest_by_key(keyed, key, [*spec.version_by, *order_by], count_rows=True)
+            winners = latest_by_key(keyed, key, [*spec.version_by, *map(stored_name, order_by)], count_rows=True)
         self._has_tokens = tokens
         # Versions stay exact until they are read, since later exports are compared with them.
         return floor_times(winners, [name for name in self.rows.columns if name not in (*key, *spec.version_by)])
@@ -74,7 +78,7 @@ class Attempt:
     def counted(self, winners: DataFrame) -> DataFrame:
         """Count rows after their last shuffle, where Spark takes each task once even if it runs again."""
         unchecked = self._source.screened
-        unloadable = reject_reason(self.rows.schema, self._table.spec).isNotNull() if unchecked else F.lit(False)
+        unloadable = reject_reason(self.rows.schema, self._table.stored_spec).isNotNull() if unchecked else F.lit(False)
         return winners.observe(
             self._observation,
             F.sum(INPUT_ROWS).alias("accepted"),

@@ -83,7 +83,8 @@ def bulk_export(
 
         def runs_from(first: int) -> DataFrame:
             missing = winners.where(token_range(F.col(TOKEN), count) >= first) if first else winners
-            return sort_by_token(attempt.counted(spread_by_token(missing, table.spec, count)), table.spec)
+            spread = spread_by_token(missing, table.stored_spec, count)
+            return sort_by_token(attempt.counted(spread), table.stored_spec)
 
         if throttle is None:
             attempt.write(runs_from(0))
@@ -124,7 +125,7 @@ def append_export(
 def save_manifest(table: KeyedTable, batch: Batch, ranges: int) -> DataFrame:
     """Store beside a bulk export what each of ``ranges`` token ranges holds, and return it."""
     runs = table.scan([batch], [TOKEN, INPUT_ROWS]).withColumn(RANGE_ID, token_range(F.col(TOKEN), ranges))
-    return write_once(export_manifest(runs, table.spec), table.path / "batches" / batch.name / f"manifest-{ranges}")
+    return write_once(export_manifest(runs, table.stored_spec), table.path / "batches" / batch.name / f"manifest-{ranges}")
 
 
 def _export(
@@ -135,7 +136,7 @@ def _export(
             logger.info("%s is in %s already", source.name, table.spec.qualified_name)
             return ExportResult()
         attempt = Attempt(source, table, quarantine, resumable)
-        created = table.define(attempt.rows.schema)
+        created = table.define(attempt.schema)
         run_together(table.spark, lambda: write(attempt), attempt.write_quarantine)
 
         batch = attempt.batch()

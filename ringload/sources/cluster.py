@@ -9,6 +9,7 @@ from ringload.functions.tokens import with_token
 from ringload.operators.conform import as_instants
 from ringload.plans.spec import TableSpec
 from ringload.sources.delivery import Throttle, write_runs
+from ringload.sources.names import original_name, renamed
 from ringload.sources.runs import Run
 from ringload.sources.storage import StoragePath
 from ringload.sources.table import Definition, KeyedTable
@@ -63,7 +64,7 @@ class ClusterTable(KeyedTable):
 
     def write_rows(self, rows: DataFrame, folder: StoragePath) -> None:
         carried = [name for name in self._schema().names if name in rows.columns]
-        writer = as_instants(rows.select(*columns(carried))).write.format(self._format)
+        writer = as_instants(renamed(rows.select(*columns(carried)), original_name)).write.format(self._format)
         writer.options(**self._options).mode("append").save()
 
     def receive_runs(self, runs: Sequence[Run], folder: StoragePath, throttle: Throttle) -> None:

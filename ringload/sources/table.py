@@ -12,6 +12,7 @@ Every export adds a batch of files and never changes older ones::
         markers/<hash>         says that a dataset is exported; delete it to export the dataset again
 
 An export that stops leaves no log entry, so readers never see half of it. Reading merges the batches.
+Files hold the columns under their stored names (see :mod:`ringload.sources.names`).
 """
 
 from __future__ import annotations
@@ -32,15 +33,15 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ringload.functions.columns import column
 from ringload.functions.tokens import RANGE_ID, TOKEN, with_token
 from ringload.operators.conform import floor_times
-from ringload.operators.upsert import INPUT_ROWS, merge_exports
+from ringload.operators.upsert import merge_exports
 from ringload.operators.validation import REASON
 from ringload.plans.spec import SchemaError, TableSpec
 from ringload.plans.statements import check_schema, create_statement, insert_statement
 from ringload.sources.delivery import Throttle, send_runs
+from ringload.sources.names import original_name, renamed, stored_name, stored_spec
 from ringload.sources.runs import Run
 from ringload.sources.storage import StoragePath
 
-_RESERVED_COLUMNS = (TOKEN, RANGE_ID, INPUT_ROWS, REASON)
 _KEY_PARTS = ("partition_key", "clustering", "version_by")
 
 _turns: dict[str, threading.RLock] = {}
@@ -98,6 +99,7 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, warehouse: str | StoragePath, spec: TableSpec):
         self.spark = spark
         self.spec = spec
+        self.stored_spec = stored_spec(spec)
         self.path = StoragePath(spark, warehouse) / spec.keyspace / spec.name
         self._definition: Definition | None = None
         self._log: dict[str, Batch] = {}
@@ -125,9 +127,6 @@ class KeyedTable:
     def check(self, schema: StructType) -> None:
         """Raise :class:`SchemaError` unless the table can take rows with these columns."""
         check_schema(schema, self.spec)
-        reserved = [name for name in schema.names if name.lower() in _RESERVED_COLUMNS]
-        if reserved:
-            raise SchemaError(f"the column names {reserved} are reserved")
         stored = self.definition()
         if stored is None:
             return
@@ -199,23 +198,27 @@ class KeyedTable:
         """One row per key, in the table's columns and, with ``tokens``, the partition's ``token``.
 
         ``without`` leaves one dataset out, which lets a repeated export see the table as it was before.
+        A column of the table that is itself called ``token`` then appears as ``own_token``.
         """
         batches = self._live_batches(without)
         has_tokens = tokens and len(batches) == 1 and batches[0].has_tokens
         rows = self.scan(batches, [TOKEN] if has_tokens else []) if len(batches) <= 1 else self._merged(batches)
-        rows = floor_times(rows, self.spec.version_by)
+        rows = floor_times(rows, self.stored_spec.version_by)
         fields = [
             column(field.name) if field.name in rows.columns else F.lit(None).cast(field.dataType).alias(field.name)
             for field in self._schema()
         ]
-        if has_tokens:
-            return rows.select(*fields, TOKEN)
-        return with_token(rows.select(*fields), self.spec.partition_key) if tokens else rows.select(*fields)
+        if not tokens:
+            return renamed(rows.select(*fields), original_name)
+        rows = rows.select(*fields, TOKEN) if has_tokens else with_token(rows.select(*fields), self.stored_spec.partition_key)
+        return _with_original_names(rows, TOKEN)
 
     def written_keys(self, without: str | None = None) -> DataFrame | None:
         """The primary key of every stored row, repeats included; None if nothing is stored."""
         batches = self._live_batches(without)
-        return self.scan(batches).select(*map(column, self.spec.primary_key)) if batches else None
+        if not batches:
+            return None
+        return renamed(self.scan(batches).select(*map(column, self.stored_spec.primary_key)), original_name)
 
     def scan(self, batches: Sequence[Batch], counters: Sequence[str] = ()) -> DataFrame:
         """The rows of some batches as stored, unmerged. ``counters`` adds ``token`` or the input rows."""
@@ -235,7 +238,7 @@ class KeyedTable:
             if batch.rejects_schema and batch.export_id != without:
                 folders[json.dumps(batch.rejects_schema)].append(str(self.quarantine_folder(batch.name)))
         parts = [
-            self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(*paths)
+            _with_original_names(self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(*paths), REASON)
             for schema, paths in folders.items()
         ]
         return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts) if parts else None
@@ -265,7 +268,7 @@ class KeyedTable:
         stored = self.definition()
         if stored is None:
             raise FileNotFoundError(f"{self.spec.qualified_name} has not been created in {self.path}")
-        return stored.schema
+        return StructType([StructField(stored_name(field.name), field.dataType) for field in stored.schema])
 
     def _live_batches(self, without: str | None = None) -> list[Batch]:
         batches = self.batches()
@@ -282,7 +285,12 @@ class KeyedTable:
 
     def _merged(self, batches: Sequence[Batch]) -> DataFrame:
         layers = [self.scan(layer) for layer in self._layers(batches)]
-        return merge_exports(layers, self.spec.primary_key, self.spec.version_by)
+        return merge_exports(layers, self.stored_spec.primary_key, self.stored_spec.version_by)
+
+
+def _with_original_names(rows: DataFrame, added: str) -> DataFrame:
+    """Restore the names, except those that would clash with the ``added`` column."""
+    return renamed(rows, lambda name: name if name.lower().endswith(added) else original_name(name))
 
 
 def _typed_names(schema: StructType) -> set[str]:

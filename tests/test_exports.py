@@ -278,13 +278,29 @@ def test_the_first_export_defines_the_table_for_good(spark, frame, tmp_path):
     assert tuples(stored.read()) == [(None, 2), ("a", 1)]
 
 
-@pytest.mark.parametrize("columns", ["other long", "token string, id long", "label struct<x: int>, id long"])
+@pytest.mark.parametrize("columns", ["other long", "label struct<x: int>, id long"])
 def test_unfit_columns_are_refused_before_any_write(spark, table, columns):
     with pytest.raises(SchemaError):
         bulk_export(Dataset.of(spark.createDataFrame([], columns), "unfit"), table, FAST, ranges=1)
     assert not table.path.exists()
 
 
+@pytest.mark.parametrize("kind", EXPORTS)
+def test_columns_may_have_the_names_of_helper_columns(spark, frame, tmp_path, kind):
+    columns = "token long, range_id int, reject_reason string, own_token string"
+    table = KeyedTable(spark, str(tmp_path), TableSpec("ks", "t", ["token"], ["range_id"]))
+    rows = [(1, 7, "a", "z"), (1, 7, "b", "y"), (None, 7, "mine", "x")]
+    EXPORTS[kind](frame("first", rows, columns), table, order_by=["reject_reason"])
+    assert tuples(table.read(tokens=True)) == [(1, 7, "b", "y", plain.long_token(1))]
+    assert table.quarantine().columns == ["token", "range_id", "own_reject_reason", "own_token", "reject_reason"]
+    assert tuples(table.quarantine()) == [(None, 7, "mine", "x", "null_key")]
+
+    append_export(frame("second", [(2, 8, "c", "w")], columns), table, writers=None)
+    table.compact()
+    assert table.read().columns == ["token", "range_id", "reject_reason", "own_token"]
+    assert tuples(table.read()) == [(1, 7, "b", "y"), (2, 8, "c", "w")]
+
+
 def test_without_a_quarantine_one_reject_fails_the_export(source, table):
     with pytest.raises(UnloadableRowsError) as refusal:
         bulk_export(source, table, FAST, quarantine=False)
