@@ -31,7 +31,7 @@ from ringload.llm.exchange import (
     unpack,
     unpack_words,
 )
-from ringload.llm.frames import shuffle_width, text_of
+from ringload.llm.frames import shuffle_width, text_bytes
 
 # How the GPT-2 family of vocabularies splits a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -123,7 +123,7 @@ def encode_documents(
         doc_lengths = np.diff(in_order.offsets.to_numpy()[offsets_of(lengths)])
         return pa.table({"doc_id": ids_from(doc_ids, missing), "ids": lists_of(in_order.flatten(), doc_lengths)})
 
-    texts = documents.select(column(id_col).cast("long").alias("doc_id"), text_of(text_col).cast("binary").alias("text"))
+    texts = text_bytes(documents, id_col, text_col)
     return exchange(texts, block_bytes, ask, answer, finish, "doc_id long, ids array<int>")
 
 

@@ -75,7 +75,10 @@ def _attachment(kind: str, part: Column, tokens: Column) -> Column:
 
 def _visited(kind: str, piece: Column, ref: Column, tokens: Column) -> Column:
     return F.struct(
-        F.lit(kind).alias("type"), piece.alias("piece"), ref.cast("string").alias("ref"), tokens.cast("long").alias("tokens")
+        F.lit(kind).alias("type"),
+        piece.alias("piece"),
+        ref.cast("string").alias("ref"),
+        tokens.cast("long").alias("tokens"),
     )
 
 
@@ -115,13 +118,14 @@ def format_conversations(
     rendered = F.concat(header, F.array_join("parts.piece", _PART_SEPARATOR), F.lit(TURN_END))
     earlier = Window.partitionBy("conv_id", "segment").orderBy("turn", "role", "parts")
     start = F.sum(F.length(rendered)).over(earlier.rowsBetween(Window.unboundedPreceding, 0)) - F.length(rendered)
+    trained = F.col("role").isin(*trained_roles)
     placed = visited.withColumn("start", start).select(
         "conv_id",
         "segment",
         F.struct(
             "start",
             rendered.alias("text"),
-            _located(F.col("parts"), F.col("start") + F.length(header), F.col("role").isin(*trained_roles)).alias("parts"),
+            _located(F.col("parts"), F.col("start") + F.length(header), trained).alias("parts"),
         ).alias("turn"),
     )
     segments = placed.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
@@ -172,5 +176,9 @@ def read_turns(transcript: Column) -> Column:
 
 def read_loss_text(transcript: Column, spans: Column) -> Column:
     """All text under the loss spans, unescaped and in order, with nothing between."""
-    pieces = F.transform(spans, lambda span: unescape(F.substring(transcript, span["start"].cast("int") + 1, span["length"])))
+
+    def covered(span: Column) -> Column:
+        return unescape(F.substring(transcript, span["start"].cast("int") + 1, span["length"]))
+
+    pieces = F.transform(spans, covered)
     return F.array_join(pieces, "")

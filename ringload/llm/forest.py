@@ -84,7 +84,8 @@ def _descend(nodes: DataFrame, trees: int, leaf_size: int, margin: float, seed:
     """Each node with the sorted ids of all its ``leaves``."""
     doubles = F.col("vector").cast("array<double>")
     largest = F.array_max(F.transform(doubles, lambda value: F.abs(value)))
-    scaled = nodes.withColumn("largest", largest).select("group", F.transform(doubles, lambda v: v / F.col("largest")).alias("v"))
+    shrunk = F.transform(doubles, lambda value: value / F.col("largest"))
+    scaled = nodes.withColumn("largest", largest).select("group", shrunk.alias("v"))
     norms = scaled.withColumn("norm", F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, value: total + value * value)))
     # Rounding keeps the order of summation out of the planes.
     means = (
@@ -95,7 +96,8 @@ def _descend(nodes: DataFrame, trees: int, leaf_size: int, margin: float, seed:
         .agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre"), F.max("size").alias("size"))
     )
     depth = F.greatest(F.ceil(F.log2(F.col("size") / leaf_size)), F.lit(0)).alias("depth")
-    rooted = nodes.join(means, "group").select("node", "copies", "vector", "centre", depth, F.xxhash64("group").alias("root"))
+    root = F.xxhash64("group").alias("root")
+    rooted = nodes.join(means, "group").select("node", "copies", "vector", "centre", depth, root)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,7 +138,8 @@ def _compare(placed: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     tiled = entries.join(sizes.select("leaf", F.ceil(F.col("count") / tile_rows).alias("tiles")), "leaf")
     tiled = tiled.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
     tiled = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    tasks = tiled.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}).drop("tiles", "other")
+    tile_pair = {"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}
+    tasks = tiled.withColumns(tile_pair).drop("tiles", "other")
 
     def compare(key: tuple, rows: pa.Table) -> pa.Table:
         leaf, low, high = (part.as_py() for part in key)
@@ -153,8 +156,10 @@ def _compare(placed: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
         links = np.bincount(np.r_[left, right], np.r_[close @ copies[right], copies[left] @ close], len(nodes))
         pairs = np.nonzero(close)
         a, b = spanning_stars(left[pairs[0]], right[pairs[1]])
-        counts = {"a": nodes[links > 0], "b": pa.nulls(np.count_nonzero(links), pa.int64()), "links": links[links > 0].astype(np.int64)}
-        return pa.concat_tables([pa.table(counts), pa.table({"a": nodes[a], "b": nodes[b], "links": np.zeros(len(a), np.int64)})])
+        linked = np.flatnonzero(links)
+        counts = {"a": nodes[linked], "b": pa.nulls(len(linked), pa.int64()), "links": links[linked].astype(np.int64)}
+        spanning = {"a": nodes[a], "b": nodes[b], "links": np.zeros(len(a), np.int64)}
+        return pa.concat_tables([pa.table(counts), pa.table(spanning)])
 
     return tasks.groupBy("leaf", "low", "high").applyInArrow(compare, _FOUND)
 

@@ -29,6 +29,11 @@ def text_of(name: str) -> Column:
     return F.coalesce(column(name), F.lit(""))
 
 
+def text_bytes(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Only ``doc_id`` and the binary ``text``, in which null reads as empty."""
+    return documents.select(column(id_col).cast("long").alias("doc_id"), text_of(text_col).cast("binary").alias("text"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``<data_dir>/<name>.parquet``. A lone small file, which Spark would give to one task, is dealt to all cores."""
     rows = spark.read.parquet(f"{data_dir}/{name}.parquet")

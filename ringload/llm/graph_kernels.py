@@ -11,7 +11,8 @@ _PIVOTS_AT_ONCE = 512
 
 def edge_table(node: np.ndarray, neighbour: np.ndarray, score: np.ndarray) -> pa.Table:
     """Newly found edges."""
-    return pa.table({"node": node, "neighbour": neighbour, "score": score.astype(np.float64), "fresh": np.ones(len(node), bool)})
+    fresh = np.ones(len(node), bool)
+    return pa.table({"node": node, "neighbour": neighbour, "score": score.astype(np.float64), "fresh": fresh})
 
 
 def no_edges() -> pa.Table:
@@ -51,7 +52,8 @@ def local_join(circles: pa.Table, members: pa.Table, degree: int, scale: float)
     A pair is proposed if one of its edges to the pivot is fresh, and it beats the node's worst edge so far.
     """
     members = members.sort_by("node")
-    nodes, floors, vectors = members["node"].to_numpy(), members["floor"].to_numpy().astype(np.float32), _scaled(members, scale)
+    nodes, vectors = members["node"].to_numpy(), _scaled(members, scale)
+    floors = members["floor"].to_numpy().astype(np.float32)
     circles = circles.group_by(["pivot", "node"], use_threads=False).aggregate([("fresh", "any")]).sort_by("pivot")
     _, pivots = np.unique(circles["pivot"].to_numpy(), return_inverse=True)
     seats = ranks_in_runs(pivots)
@@ -68,7 +70,8 @@ def local_join(circles: pa.Table, members: pa.Table, degree: int, scale: float)
         better = scores > np.where(seated >= 0, floors[seated], np.inf)[:, :, None]
         better &= (new[:, :, None] | new[:, None, :]) & (seated >= 0)[:, None, :] & ~np.eye(seated.shape[1], dtype=bool)
         pivot, left, right = np.nonzero(better)
-        proposals.append(edge_table(nodes[seated[pivot, left]], nodes[seated[pivot, right]], scores[pivot, left, right]))
+        node, neighbour = nodes[seated[pivot, left]], nodes[seated[pivot, right]]
+        proposals.append(edge_table(node, neighbour, scores[pivot, left, right]))
         if sum(map(len, proposals[1:])) > 1_000_000:
             proposals = [best_edges(pa.concat_tables(proposals), degree)]
     return best_edges(pa.concat_tables(proposals), degree)
@@ -81,9 +84,11 @@ def score_candidates(requests: pa.Table, members: pa.Table, beam: int) -> pa.Tab
     members = members.sort_by("node")
     nodes, vectors = members["node"].to_numpy(), matrix_of(members["vector"]).astype(np.float64)
     candidates = requests["candidates"].combine_chunks()
-    places = np.split(np.searchsorted(nodes, candidates.flatten().to_numpy()), offsets_of(candidates.value_lengths())[1:-1])
+    borders = offsets_of(candidates.value_lengths())[1:-1]
+    places = np.split(np.searchsorted(nodes, candidates.flatten().to_numpy()), borders)
+    query_vectors = matrix_of(requests["vector"]).astype(np.float64)
     found, scores = [], []
-    for query, floor, chosen in zip(matrix_of(requests["vector"]).astype(np.float64), requests["floor"].to_numpy(), places):
+    for query, floor, chosen in zip(query_vectors, requests["floor"].to_numpy(), places):
         products = np.einsum("ij,j->i", vectors[chosen], query)
         passing = np.flatnonzero(products >= floor)
         passing = passing[np.lexsort((chosen[passing], -products[passing]))[:beam]]

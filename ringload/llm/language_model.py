@@ -114,7 +114,8 @@ def _count_unigrams(texts: DataFrame, vocabulary_size: int, block_bytes: int, sp
             yield pa.record_batch([words, *counts], ["word", "target", "background"])
 
     sums = [F.sum(name).alias(name) for name in ("target", "background")]
-    counted = space.save(texts.mapInArrow(count, "word string, target long, background long").groupBy("word").agg(*sums))
+    by_block = texts.mapInArrow(count, "word string, target long, background long")
+    counted = space.save(by_block.groupBy("word").agg(*sums))
     # A corpus of n words has fewer than sqrt(2n) different counts.
     histogram = counted.groupBy(F.col("background").alias("times")).agg(F.count("*").alias("words"), *sums).collect()
     size, least = 0, np.iinfo(np.int64).max

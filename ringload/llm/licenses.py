@@ -121,7 +121,8 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_wor
         "template int, label string, text string, exact boolean",
     ).withColumn("words", license_words(F.col("text")))
     too_short = F.raise_error(F.concat(F.lit(f"a template needs {gram_words} words: "), "text"))
-    sized = listed.withColumn("template_words", F.when(F.size("words") >= gram_words, F.size("words")).otherwise(too_short))
+    length = F.when(F.size("words") >= gram_words, F.size("words")).otherwise(too_short)
+    sized = listed.withColumn("template_words", length)
     grams = _grams(sized, ["template", "label", "exact", "template_words"], gram_words).withColumnsRenamed(
         {"position": "template_position", "gram": "template_gram"}
     )

@@ -31,7 +31,9 @@ def probabilities(features: Features, weights: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -features.times(weights)))
 
 
-def fit_logistic(features: Features, labels: np.ndarray, used: np.ndarray, penalty: float, steps: int = 80) -> np.ndarray:
+def fit_logistic(
+    features: Features, labels: np.ndarray, used: np.ndarray, penalty: float, steps: int = 80
+) -> np.ndarray:
     """The weights that minimise the log loss of the ``used`` rows plus a ridge penalty, by L-BFGS."""
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:

@@ -67,7 +67,8 @@ def build_graph(
             grouped = edges.withColumn("block", _block("node", blocks)).groupBy("block")
             return grouped.applyInArrow(lambda group: kernels.best_edges(group.drop_columns("block"), degree), EDGES)
 
-        groups = [F.struct(F.lit(salt), F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(size // _SEED_GROUP_NODES + 1))) for salt in (1, 2)]
+        group_count = F.lit(size // _SEED_GROUP_NODES + 1)
+        groups = [F.struct(F.lit(salt), F.pmod(F.xxhash64("node", F.lit(salt)), group_count)) for salt in (1, 2)]
         seeded = nodes.withColumn("group", F.explode(F.array(*map(F.xxhash64, groups)))).groupBy("group")
         edges = space.save(best(seeded.applyInArrow(lambda group: kernels.compare_group(group, degree, scale), EDGES)))
         for _ in range(max_rounds):
@@ -76,13 +77,16 @@ def build_graph(
             space.release(previous)
             if _share(edges, "fresh") < min_change:
                 break
-        adjacency = _circles(edges, degree).groupBy(F.col("pivot").alias("node")).agg(F.collect_set("node").alias("neighbours"))
-        return NeighbourGraph(keep(nodes.join(adjacency, "node", "left")), keep(members.select("id", "node")), size, width)
+        around = _circles(edges, degree).groupBy(F.col("pivot").alias("node"))
+        adjacency = around.agg(F.collect_set("node").alias("neighbours"))
+        linked = keep(nodes.join(adjacency, "node", "left"))
+        return NeighbourGraph(linked, keep(members.select("id", "node")), size, width)
 
 
 def _block_count(rows: DataFrame, size: int, block_rows: int) -> int:
     """Enough blocks to bound each, and to use all cores unless that makes them tiny."""
-    return max(math.ceil(size / block_rows), min(rows.sparkSession.sparkContext.defaultParallelism, 8 * size // block_rows), 1)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(size / block_rows), min(cores, 8 * size // block_rows), 1)
 
 
 def _block(name: str, blocks: int) -> Column:
@@ -142,10 +146,12 @@ def search(
         asking = space.save(_usable_queries(queries, graph.width, id_col, vector_col))
         query_blocks = _block_count(asking, asking.count(), _BLOCK_QUERIES)
         blocks = _block_count(asking, graph.size, _BLOCK_NODES)
-        entries = [row.node for row in graph.nodes.select("node").orderBy(F.xxhash64("node")).limit(_ENTRY_NODES).collect()]
+        fixed = graph.nodes.select("node").orderBy(F.xxhash64("node")).limit(_ENTRY_NODES)
+        entries = [row.node for row in fixed.collect()]
         own = asking.join(graph.members.withColumnRenamed("id", "query"), "query", "left")
         starts = F.array_union(F.array_compact(F.array("node")), F.lit(entries).cast("array<long>"))
-        wanted, beams = own.select("query", "vector", F.lit(float("-inf")).alias("floor"), starts.alias("candidates")), None
+        wanted = own.select("query", "vector", F.lit(float("-inf")).alias("floor"), starts.alias("candidates"))
+        beams = None
         while True:
             edges = _scored(wanted, graph.nodes, blocks, beam)
             if beams is not None:
@@ -159,7 +165,7 @@ def search(
             if _share(beams, "fresh") < _SETTLED_SHARE:
                 break
             wanted = _expanded(beams, graph.nodes, asking)
-        found = beams.where(F.col("place") <= k).select(F.col("node").alias("query"), F.col("neighbour").alias("node"), "score")
+        found = beams.where(F.col("place") <= k).select("node", "neighbour", "score").toDF("query", "node", "score")
         return keep(_ranked(found, graph.members, k))
 
 
@@ -182,14 +188,17 @@ def _scored(wanted: DataFrame, nodes: DataFrame, blocks: int, beam: int) -> Data
         for batch in batches:
             for start in range(0, len(batch), 128):
                 part = batch.slice(start, 128)
-                candidates, owners = part["candidates"].flatten().to_numpy(), pc.list_parent_indices(part["candidates"]).to_numpy()
+                candidates = part["candidates"].flatten().to_numpy()
+                owners = pc.list_parent_indices(part["candidates"]).to_numpy()
                 order = np.argsort(cells := owners * blocks + _blocks_of(candidates, blocks))
                 distinct, sizes = np.unique(cells, return_counts=True)
                 routed = part.select(["query", "vector", "floor"]).take(distinct // blocks)
-                yield routed.append_column("candidates", lists_of(candidates[order], sizes)).append_column("block", pa.array(distinct % blocks))
+                routed = routed.append_column("candidates", lists_of(candidates[order], sizes))
+                yield routed.append_column("block", pa.array(distinct % blocks))
 
     vector_type = wanted.schema["vector"].dataType.simpleString()
-    requests = wanted.mapInArrow(split, f"query long, vector {vector_type}, floor double, candidates array<long>, block long")
+    schema = f"query long, vector {vector_type}, floor double, candidates array<long>, block long"
+    requests = wanted.mapInArrow(split, schema)
     homes = nodes.select("node", "vector", _block("node", blocks).alias("home"))
     grouped = requests.groupBy("block").cogroup(homes.groupBy("home"))
     return grouped.applyInArrow(lambda asked, members: kernels.score_candidates(asked, members, beam), EDGES)
@@ -210,7 +219,8 @@ def recall(graph: NeighbourGraph, results: DataFrame, k: int = 20, sample_querie
     The truth is one brute-force pass of that sample over all nodes. A result that ties with it counts as true.
     """
     sample = results.select(F.col("query_id").alias("id")).distinct().join(graph.members, "id")
-    sample = sample.orderBy(F.xxhash64("id")).limit(sample_queries).join(graph.nodes.select("node", "vector"), "node").toArrow()
+    sample = sample.orderBy(F.xxhash64("id")).limit(sample_queries)
+    sample = sample.join(graph.nodes.select("node", "vector"), "node").toArrow()
     if not len(sample):
         return 1.0
     ids, vectors = sample["id"].to_numpy(), matrix_of(sample["vector"]).astype(np.float64)
@@ -219,10 +229,14 @@ def recall(graph: NeighbourGraph, results: DataFrame, k: int = 20, sample_querie
         for batch in batches:
             scores = vectors @ matrix_of(batch["vector"]).astype(np.float64).T
             best = np.argsort(-scores, axis=1)[:, : k + 1]
-            found = [np.repeat(ids, best.shape[1]), batch["node"].to_numpy()[best].ravel(), np.take_along_axis(scores, best, 1).ravel()]
+            nodes, kept = batch["node"].to_numpy()[best], np.take_along_axis(scores, best, 1)
+            found = [np.repeat(ids, best.shape[1]), nodes.ravel(), kept.ravel()]
             yield pa.record_batch(found, ["query", "node", "score"])
 
-    truth = _ranked(graph.nodes.select("node", "vector").mapInArrow(compare, "query long, node long, score double"), graph.members, k)
-    bars = truth.groupBy("query_id").agg((F.min("score") - 1e-12 * F.abs(F.min("score"))).alias("bar"), F.count("*").alias("wanted"))
+    compared = graph.nodes.select("node", "vector").mapInArrow(compare, "query long, node long, score double")
+    truth = _ranked(compared, graph.members, k)
+    bar = F.min("score") - 1e-12 * F.abs(F.min("score"))
+    bars = truth.groupBy("query_id").agg(bar.alias("bar"), F.count("*").alias("wanted"))
     hits = results.where(F.col("rank") <= k).join(bars, "query_id").groupBy("query_id", "wanted")
-    return hits.agg(F.count_if(F.col("score") >= F.col("bar")).alias("hits")).agg(F.sum("hits") / F.sum("wanted")).first()[0]
+    counted = hits.agg(F.count_if(F.col("score") >= F.col("bar")).alias("hits"))
+    return counted.agg(F.sum("hits") / F.sum("wanted")).first()[0]

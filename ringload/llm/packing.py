@@ -12,9 +12,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringload.functions.columns import column
 from ringload.llm.arrays import text_blocks
-from ringload.llm.frames import keep, text_of
+from ringload.llm.frames import keep, text_bytes
 from ringload.llm.tokenizing import TextEncoder
 
 _ID_BYTES = 4
@@ -108,7 +107,7 @@ def pack_documents(
         windows = OpenWindows(capacity, len(leftovers)).pack(pieces)
         return pa.Table.from_batches(_batches(windows, _MERGED | key[0].as_py() << 32))
 
-    texts = documents.select(column(id_col).cast("long").alias("doc_id"), text_of(text_col).cast("binary").alias("text"))
+    texts = text_bytes(documents, id_col, text_col)
     packed = keep(texts.mapInArrow(pack, _SCHEMA))
     neighbours = F.floor(F.shiftright("sequence_id", 32) / _MERGE_FAN_IN).alias("neighbours")
     merged = packed.where("leftover").select("*", neighbours).groupBy("neighbours").applyInArrow(merge, _SCHEMA)

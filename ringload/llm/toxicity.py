@@ -29,7 +29,8 @@ _STEM_LENGTHS = (4, 6)
 _MIN_EVIDENCE = 16.0
 # The value of the constant feature. A large one needs only a small weight, which the penalty hardly touches.
 _INTERCEPT = 4.0
-_PUNCTUATION_TO_SPACE = np.where(np.isin(np.arange(256), list(string.punctuation.encode())), 32, np.arange(256)).astype(np.uint8)
+_PUNCTUATION = string.punctuation.encode()
+_PUNCTUATION_TO_SPACE = np.frombuffer(bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION)), np.uint8)
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,10 @@ def fit_chain(
     empty. A category without positive rows, as with an empty table, flags nothing.
     """
     names = [f"label{number}" for number in range(len(categories))]
-    flags = [F.max(F.coalesce(column(c).cast("boolean").cast("int"), F.lit(0))).alias(n) for c, n in zip(categories, names)]
+    flags = [
+        F.max(F.coalesce(column(category).cast("boolean").cast("int"), F.lit(0))).alias(name)
+        for category, name in zip(categories, names)
+    ]
     with Workspace(labelled.sparkSession) as space:
         texts = space.save(labelled.groupBy(F.make_valid_utf8(text_of(text_col)).alias("text")).agg(*flags))
         texts = texts.withColumn("key", F.xxhash64("text"))
@@ -101,14 +105,17 @@ def fit_chain(
         labels, out_of_fold = counted[name].to_numpy().astype(float), np.zeros(len(counted))
         for fold in range(folds):
             held_out = fold_of == fold
-            out_of_fold[held_out] = probabilities(features, fit_logistic(features, labels, ~held_out, penalty))[held_out]
+            without_fold = fit_logistic(features, labels, ~held_out, penalty)
+            out_of_fold[held_out] = probabilities(features, without_fold)[held_out]
         weights.append(fit_logistic(features, labels, np.ones(len(labels)), penalty))
         thresholds.append(_best_threshold(out_of_fold, labels))
         features = features.with_column(out_of_fold)
     return ToxicityChain(tuple(categories), terms, tuple(weights), tuple(thresholds))
 
 
-def classify(documents: DataFrame, chain: ToxicityChain, text_col: str = "text", output_col: str = "toxicity") -> DataFrame:
+def classify(
+    documents: DataFrame, chain: ToxicityChain, text_col: str = "text", output_col: str = "toxicity"
+) -> DataFrame:
     """Add a struct with each category's probability and ``rejected``: whether the last one passes its threshold.
 
     Whole texts are read, and nothing is shuffled. A null or empty text gets the probabilities of a text without
@@ -120,9 +127,13 @@ def classify(documents: DataFrame, chain: ToxicityChain, text_col: str = "text",
     def predict(texts: pa.Array) -> pa.Array:
         vocabulary = pa.array(chain.terms, pa.string())
         blocks = text_blocks([pa.record_batch([texts], ["text"])], _BLOCK_BYTES)
-        parts = [chain.predict(_features(*_known_terms(b["text"], vocabulary), len(b), len(vocabulary))) for b in blocks]
+        parts = [
+            chain.predict(_features(*_known_terms(block["text"], vocabulary), len(block), len(vocabulary)))
+            for block in blocks
+        ]
         chances = np.concatenate([np.empty((0, len(chain.categories))), *parts])
-        return pa.StructArray.from_arrays([*chances.T, chances[:, -1] > chain.thresholds[-1]], [*chain.categories, "rejected"])
+        rejected = chances[:, -1] > chain.thresholds[-1]
+        return pa.StructArray.from_arrays([*chances.T, rejected], [*chain.categories, "rejected"])
 
     return documents.withColumn(output_col, predict(F.make_valid_utf8(text_of(text_col))))
 
@@ -173,8 +184,9 @@ def _telling_terms(sample: DataFrame, names: list[str], max_terms: int) -> tuple
             owners, positions, kinds = _term_occurrences(block["text"])
             terms = pa.concat_arrays(kinds).drop_null().unique()
             rows, numbers, _ = _tally(owners, positions, kinds, terms)
-            positives = [np.bincount(numbers[block[name].to_numpy()[rows] == 1], minlength=len(terms)) for name in names]
-            yield pa.record_batch([terms, np.bincount(numbers, minlength=len(terms)), *positives], ["term", "texts", *names])
+            among = [numbers, *(numbers[block[name].to_numpy()[rows] == 1] for name in names)]
+            counts = [np.bincount(found, minlength=len(terms)) for found in among]
+            yield pa.record_batch([terms, *counts], ["term", "texts", *names])
 
     shares = sample.agg(*map(F.avg, names)).first()
     schema = ", ".join(["term string", "texts long", *(f"{name} long" for name in names)])

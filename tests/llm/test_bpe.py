@@ -33,7 +33,9 @@ def test_documents_encode_as_in_tiktoken_and_decode_to_their_bytes(spark, many_t
     alphabet = "  \n\t\rab'sSé1²Ⅷ.  　\u0085\x1f\x1c\x0b​́日🙂"
     rows = odd_rows() + [(100 + n, prose(chance, n) + "".join(chance.choices(alphabet, k=60))) for n in range(200)]
 
-    encoded = encode_documents(documents(spark, rows, ("ids", "block", "route")), vocabulary, buckets=5, block_bytes=4000)
+    encoded = encode_documents(
+        documents(spark, rows, ("ids", "block", "route")), vocabulary, buckets=5, block_bytes=4000
+    )
     found = decode_documents(encoded, vocabulary).collect()
 
     expected = [(i, tuple(reference.encode_ordinary(text or "")), (text or "").encode()) for i, text in rows]

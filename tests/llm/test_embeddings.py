@@ -21,11 +21,18 @@ def test_links_equal_brute_force(spark, many_tasks):
     centres = chance.standard_normal((300, WIDTH))
     spread = centres[chance.integers(300, size=700)] + 0.14 * chance.standard_normal((700, WIDTH))
     crowd = centres[0] + 0.1 * chance.standard_normal((150, WIDTH))
-    vectors = np.vstack([spread * chance.uniform(0.1, 1e20, (700, 1)), crowd, np.tile(centres[1], (50, 1))]).astype(np.float32)
+    vectors = np.vstack(
+        [spread * chance.uniform(0.1, 1e20, (700, 1)), crowd, np.tile(centres[1], (50, 1))]
+    ).astype(np.float32)
     labels = chance.integers(2, size=len(vectors))
     ids = chance.permutation(len(vectors)) * 2**33 - 2**40
     rows = list(zip(ids.tolist(), vectors.tolist(), labels.tolist()))
-    loners = [*((n, vector, 0) for n, vector in enumerate(UNUSABLE, 1)), (10, rows[0][1], None), (11, rows[0][1], None), (12, [1.0], 0)]
+    loners = [
+        *((n, vector, 0) for n, vector in enumerate(UNUSABLE, 1)),
+        (10, rows[0][1], None),
+        (11, rows[0][1], None),
+        (12, [1.0], 0),
+    ]
     units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     close = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(ids), dtype=bool)
     roots = components(ids.tolist(), ids[np.argwhere(close)].tolist())
@@ -49,7 +56,9 @@ def test_search_finds_the_largest_inner_products(spark, monkeypatch):
     results = search(graph, frame.where("vec_id % 20 = 0"), k=10, beam=60)
 
     hits = []
-    for query, listed in results.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score")))).collect():
+    for query, listed in results.groupBy("query_id").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score")))
+    ).collect():
         own = scores[query + 1000]
         assert [row.rank for row in listed] == list(range(1, 11)) and query not in {row.vec_id for row in listed}
         assert [row.score for row in listed] == pytest.approx([own[row.vec_id + 1000] for row in listed], rel=1e-12)

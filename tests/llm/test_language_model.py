@@ -14,11 +14,15 @@ PRIOR = 200.0
 
 def plain_losses(rows, targets, order, vocabulary_size):
     """Both models by counting in dictionaries, leaving each document out of its own score."""
-    split = [[word.decode().strip(string.punctuation).lower() for word in (text or "").encode().split()] for _, text in rows]
+    split = [
+        [word.decode().strip(string.punctuation).lower() for word in (text or "").encode().split()] for _, text in rows
+    ]
     counts = Counter(word for words in split for word in words if word)
     least = next(n for n in range(2, 10**6) if sum(count >= n for count in counts.values()) <= vocabulary_size)
     known = {word for word, count in counts.items() if count >= least}
-    texts = [["<s>"] * order + [word if word in known else "<?>" for word in words if word] + ["</s>"] for words in split]
+    texts = [
+        ["<s>"] * order + [word if word in known else "<?>" for word in words if word] + ["</s>"] for words in split
+    ]
 
     def grams(text):
         ends = range(order + 1, len(text) + 1)
@@ -39,7 +43,9 @@ def plain_losses(rows, targets, order, vocabulary_size):
                 chance = 1 / (len(known) + 2)
                 for n in range(1, order + 1):
                     gram, weight = tuple(text[end - n : end]), PRIOR if n > 1 else len(known) + 2
-                    seen, context = (model[key] - member[number] * own[number][key] for key in (gram, ("after", *gram[:-1])))
+                    seen, context = (
+                        model[key] - member[number] * own[number][key] for key in (gram, ("after", *gram[:-1]))
+                    )
                     chance = (scale * seen + weight * chance) / (scale * context + weight)
                 bits -= math.log2(chance)
             losses.append(bits / (len(text) - order))
@@ -54,7 +60,9 @@ def ids(spark, values):
 def test_losses_equal_brute_force(spark, monkeypatch, order):
     monkeypatch.setattr(language_model, "_GRAMS_PER_BUCKET", 20_000)
     chance = random.Random(1)
-    rows = [row for row in odd_rows() if "İ" not in (row[1] or "")] + [(100 + n, prose(chance, n, 60)) for n in range(80)]
+    rows = [
+        row for row in odd_rows() if "İ" not in (row[1] or "")
+    ] + [(100 + n, prose(chance, n, 60)) for n in range(80)]
     targets = {-5, 3, *range(100, 180, 3)}
     frame = documents(spark, rows, ("target", "score"))
 
@@ -63,7 +71,9 @@ def test_losses_equal_brute_force(spark, monkeypatch, order):
     def key(row):
         return row[0] or 0, row[1]
 
-    for found, expected in zip(sorted(scores.collect(), key=key), sorted(plain_losses(rows, targets, order, 300), key=key), strict=True):
+    for found, expected in zip(
+        sorted(scores.collect(), key=key), sorted(plain_losses(rows, targets, order, 300), key=key), strict=True
+    ):
         assert found[:4] == pytest.approx(expected) and found.score == found.target_loss - found.background_loss
 
 
@@ -77,7 +87,9 @@ def test_unlabelled_documents_in_the_target_style_score_lowest(spark):
         return " ".join(chance.sample(counting().split(), 60))
 
     rows = [(n, counting() if n % 2 else shuffled()) for n in range(300)]
-    scores = dict(score_documents(documents(spark, rows), ids(spark, range(1, 150, 2))).select("doc_id", "score").collect())
+    scores = dict(
+        score_documents(documents(spark, rows), ids(spark, range(1, 150, 2))).select("doc_id", "score").collect()
+    )
     assert max(scores[n] for n in range(151, 300, 2)) < 0 < min(scores[n] for n in range(0, 300, 2))
 
 

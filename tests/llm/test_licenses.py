@@ -18,19 +18,36 @@ def plain_words(text):
 def plain_places(text):
     words = plain_words(text)
     starts = ((at, phrase) for at in range(len(words)) for phrase in PHRASES)
-    return tuple((at, PHRASES[phrase]) for at, phrase in starts if words[at : at + len(phrase.split())] == phrase.split())
+    return tuple(
+        (at, PHRASES[phrase]) for at, phrase in starts if words[at : at + len(phrase.split())] == phrase.split()
+    )
 
 
 def test_exact_phrases_equal_brute_force(spark):
     chance = random.Random(1)
-    pieces = [*PHRASES, "CC BY-NC", "cc by", "under the MIT", "the mit license", "Apache_License,Version 2.0", "é", "version 20"]
-    rows = odd_rows() + [(100 + n, chance.choice([" ", "\n", "-"]).join(chance.choices(pieces, k=12))) for n in range(150)]
-    rows += [rows[-1], (rows[-1][0], "cc by nc cc by nc"), (None, "UNDER THE MIT LICENSE"), (1, "under the mİt license")]
+    pieces = [
+        *PHRASES,
+        "CC BY-NC",
+        "cc by",
+        "under the MIT",
+        "the mit license",
+        "Apache_License,Version 2.0",
+        "é",
+        "version 20",
+    ]
+    rows = odd_rows() + [
+        (100 + n, chance.choice([" ", "\n", "-"]).join(chance.choices(pieces, k=12))) for n in range(150)
+    ]
+    rows += [
+        rows[-1], (rows[-1][0], "cc by nc cc by nc"), (None, "UNDER THE MIT LICENSE"), (1, "under the mİt license")
+    ]
 
     scanned = scan_licenses(documents(spark, rows, ("words", "label", "spans", "hash")))
 
     assert not runs_python(scanned)
-    found = [(r.doc_id, r.n_words, tuple((s.first_word, s.label) for s in r.spans if s.exact)) for r in scanned.collect()]
+    found = [
+        (r.doc_id, r.n_words, tuple((s.first_word, s.label) for s in r.spans if s.exact)) for r in scanned.collect()
+    ]
     assert Counter(found) == Counter((i, len(plain_words(text)), plain_places(text)) for i, text in rows)
 
 
@@ -44,7 +61,9 @@ def test_an_edited_notice_is_one_span_over_neighbouring_diagonals(spark):
         (3, " ".join(notice * 2)),
         (4, "This work is licensed under the GNU General Public License, version 3."),
     ]
-    spans = find_license_spans(documents(spark, rows)).select("doc_id", "label", "first_word", "last_word", "similarity")
+    spans = find_license_spans(documents(spark, rows)).select(
+        "doc_id", "label", "first_word", "last_word", "similarity"
+    )
     size = len(notice)
     assert sorted(map(tuple, spans.collect())) == [
         (1, "mit", 50, 50 + size, pytest.approx((size - 1) / (size + 1))),

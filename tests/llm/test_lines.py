@@ -49,7 +49,9 @@ def test_odd_rows_and_exact_ties(spark):
     ]
     found = dedup_lines(documents(spark, rows, ("doc", "spot", "row", "numbers", "a.b", "removed_lines"))).collect()
 
-    changed = {4: ("", [0]), 20: ("a b c d e\n\n\nb c d", [2, 5]), 21: ("p q r s t u v w x", [1, 2]), 22: ("same line", [1])}
+    changed = {
+        4: ("", [0]), 20: ("a b c d e\n\n\nb c d", [2, 5]), 21: ("p q r s t u v w x", [1, 2]), 22: ("same line", [1])
+    }
     expected = [(doc_id, *changed.get(doc_id, (text, []))) for doc_id, text in rows]
     assert Counter(str((row.doc_id, row.text, row.removed_lines)) for row in found) == Counter(map(str, expected))
     assert {row[2:7] for row in found} == {("extra",) * 5}

@@ -37,7 +37,9 @@ def test_every_id_lies_in_one_piece_and_little_is_padding(spark):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         expected.update((doc_id, len(ids), at, value) for at, value in enumerate(ids))
 
-    sequences = pack_documents(documents(spark, rows, ("ids", "pieces", "leftover")), path, capacity=256, open_windows=32)
+    sequences = pack_documents(
+        documents(spark, rows, ("ids", "pieces", "leftover")), path, capacity=256, open_windows=32
+    )
 
     found, filled = Counter(), defaultdict(int)
     for piece in list_pieces(sequences).orderBy("sequence_id", "offset").collect():

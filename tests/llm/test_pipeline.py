@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.samples import odd_rows, prose
 
-SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()})
+SCHEMA = pa.schema(
+    {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+)
 
 
 def write_corpus(folder, rows, labels):

@@ -25,7 +25,9 @@ def test_groups_equal_brute_force(spark):
     rows = odd_rows() + [(100 + n, edited(chance, chance.choice(originals), n % 3)) for n in range(120)]
     prints = [plain_fingerprint(text) for _, text in rows]
     roots = components(set(prints), [(a, b) for a, b in combinations(set(prints), 2) if (a ^ b).bit_count() <= 2])
-    ids = {root: [i for (i, _), p in zip(rows, prints) if roots[p] == root and i is not None] for root in roots.values()}
+    ids = {
+        root: [i for (i, _), p in zip(rows, prints) if roots[p] == root and i is not None] for root in roots.values()
+    }
     expected = Counter((i, p, min(ids[roots[p]], default=None)) for (i, _), p in zip(rows, prints))
 
     found = simhash_groups(documents(spark, rows, ("fingerprint", "component_id", "root")), bucket_limit=8).collect()
@@ -47,7 +49,9 @@ def test_crowded_buckets_are_split_without_losing_or_repeating_a_pair(spark, dis
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, other = prose(random.Random(3), 300), prose(random.Random(4), 300)
-    rows = [(7, text), (3, text.upper()), (3, text.upper()), (3, other), (9, None), (8, ""), (None, other), (None, "lone")]
+    rows = [
+        (7, text), (3, text.upper()), (3, text.upper()), (3, other), (9, None), (8, ""), (None, other), (None, "lone")
+    ]
     kept = drop_near_duplicates(documents(spark, rows, ("id", "row", "hash"))).collect()
     assert Counter(row[:2] for row in kept) == Counter([(3, text.upper()), (3, other), (8, ""), (None, "lone")])
     assert {row[2:] for row in kept} == {("extra",) * 3}
