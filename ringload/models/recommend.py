@@ -55,7 +55,9 @@ def recommend(model: FactorModel, rated: DataFrame, length: int, block_bytes: in
             finished, open_count = [], model.user_count
             for number in range(block_count):
                 inputs, left = (rows.where(F.col("_block") == number) for rows in (items, seen)), Observation()
-                improved = _improved(open_users, open_count, *inputs, length).observe(left, F.count_if("open").alias("n"))
+                improved = _improved(open_users, open_count, *inputs, length)
+                improved = improved.observe(left, F.count_if("open").alias("n"))
+                # After the last block no user stays open.
                 improved = improved.withColumn("open", F.col("open").cast("int") * int(number < block_count - 1))
                 improved = stored(improved, f"users-{number}", "open")
                 finished.append(materialize(improved.where("open = 0").drop("factors", "open")))
@@ -93,10 +95,11 @@ def _seen(rated: DataFrame, items: DataFrame) -> DataFrame:
 def _improved(users: DataFrame, user_count: int, block: DataFrame, seen: DataFrame, length: int) -> DataFrame:
     """The users' lists with one block merged in, and whether shorter items could still improve each."""
     shards = max(users.sparkSession.sparkContext.defaultParallelism, user_count // _USERS_PER_SHARD)
-    sharded = users.join(seen.drop("_block"), USER, "left").withColumn("_shard", F.pmod(F.xxhash64(USER), F.lit(shards)))
+    shard = F.pmod(F.xxhash64(USER), F.lit(shards))
+    sharded = users.join(seen.drop("_block"), USER, "left").withColumn("_shard", shard).repartition(shards, "_shard")
     copies = block.select(ITEM, "factors").toDF(ITEM, "vector")
     copies = copies.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1))))
-    grouped = sharded.repartition(shards, "_shard").groupBy("_shard").cogroup(copies.repartition(shards, "_copy").groupBy("_copy"))
+    grouped = sharded.groupBy("_shard").cogroup(copies.repartition(shards, "_copy").groupBy("_copy"))
     return grouped.applyInArrow(lambda shard, held: improve_lists(shard, held, length), _LISTS)
 
 

@@ -31,7 +31,8 @@ def improve_lists(users: pa.Table, items: pa.Table, length: int) -> pa.Table:
     item_ids, item_vectors = item_ids[longest_first], item_vectors[longest_first]
     by_id, improved = np.argsort(item_ids), []
     for tile in users.to_batches(_TILE_USERS):
-        vectors, ids, scores = _matrix(tile["factors"]), _matrix(tile["item_ids"]).copy(), _matrix(tile["scores"]).copy()
+        vectors = _matrix(tile["factors"])
+        ids, scores = _matrix(tile["item_ids"]).copy(), _matrix(tile["scores"]).copy()
         seen_rows = pc.list_parent_indices(tile["seen"]).to_numpy()
         seen_places = by_id[np.searchsorted(item_ids, tile["seen"].flatten().to_numpy(), sorter=by_id)]
         _improve(vectors, ids, scores, seen_rows, seen_places, item_ids, item_vectors)

@@ -125,7 +125,8 @@ def append_export(
 def save_manifest(table: KeyedTable, batch: Batch, ranges: int) -> DataFrame:
     """Store beside a bulk export what each of ``ranges`` token ranges holds, and return it."""
     runs = table.scan([batch], [TOKEN, INPUT_ROWS]).withColumn(RANGE_ID, token_range(F.col(TOKEN), ranges))
-    return write_once(export_manifest(runs, table.stored_spec), table.path / "batches" / batch.name / f"manifest-{ranges}")
+    folder = table.path / "batches" / batch.name / f"manifest-{ranges}"
+    return write_once(export_manifest(runs, table.stored_spec), folder)
 
 
 def _export(

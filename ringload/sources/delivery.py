@@ -131,7 +131,11 @@ def _copy_runs(runs: Sequence[Run], target: StoragePath, throttle: Throttle) ->
     senders = min(throttle.senders, len(runs))
     # Receipts must not skip a run, so several senders get theirs only when all have finished.
     copies = [
-        (run.folder.encoded(), (target / run.folder.name).encoded(), run.receipt.encoded() if run.receipt and senders == 1 else None)
+        (
+            run.folder.encoded(),
+            (target / run.folder.name).encoded(),
+            run.receipt.encoded() if run.receipt and senders == 1 else None,
+        )
         for run in runs
     ]
     limits = throttle.share(senders)

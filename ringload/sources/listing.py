@@ -25,7 +25,8 @@ def stored_bytes(path: StoragePath) -> int:
         return path.summary_bytes()
     entries = path.spark.range(1, numPartitions=1).select(F.lit("").alias("folder"), F.col("id").alias("size_bytes"))
     for _ in range(_SPREAD_LEVELS):
-        entries = _opened(entries, path.encoded(), recursive=False).repartition(path.spark.sparkContext.defaultParallelism)
+        entries = _opened(entries, path.encoded(), recursive=False)
+        entries = entries.repartition(path.spark.sparkContext.defaultParallelism)
     return _opened(entries, path.encoded(), recursive=True).agg(F.sum("size_bytes")).first()[0]
 
 

@@ -210,7 +210,9 @@ class KeyedTable:
         ]
         if not tokens:
             return renamed(rows.select(*fields), original_name)
-        rows = rows.select(*fields, TOKEN) if has_tokens else with_token(rows.select(*fields), self.stored_spec.partition_key)
+        if has_tokens:
+            return _with_original_names(rows.select(*fields, TOKEN), TOKEN)
+        rows = with_token(rows.select(*fields), self.stored_spec.partition_key)
         return _with_original_names(rows, TOKEN)
 
     def written_keys(self, without: str | None = None) -> DataFrame | None:
@@ -238,9 +240,10 @@ class KeyedTable:
             if batch.rejects_schema and batch.export_id != without:
                 folders[json.dumps(batch.rejects_schema)].append(str(self.quarantine_folder(batch.name)))
         parts = [
-            _with_original_names(self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(*paths), REASON)
+            self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(*paths)
             for schema, paths in folders.items()
         ]
+        parts = [_with_original_names(part, REASON) for part in parts]
         return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts) if parts else None
 
     def compact(self, min_batches: int = 2) -> None:

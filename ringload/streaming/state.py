@@ -51,8 +51,9 @@ def first_seen(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 
     def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.table([*batch.select(names).columns, np.arange(len(batch))], [*map(str, range(len(names))), "row"])
-            firsts = numbered.group_by(numbered.column_names[:-1]).aggregate([("row", "min")])
+            keys = [*map(str, range(len(names)))]
+            numbered = pa.table([*batch.select(names).columns, np.arange(len(batch))], [*keys, "row"])
+            firsts = numbered.group_by(keys).aggregate([("row", "min")])
             yield batch.take(firsts["row_min"].to_numpy())
 
     return stream.mapInArrow(thinned, stream.schema).dropDuplicates(names)

@@ -55,7 +55,9 @@ def test_a_bulk_export_combines_before_its_first_shuffle_and_cuts_on_the_whole_k
             super().write_rows(rows, folder)
 
     rows = spark.range(10).selectExpr("id % 3 AS user", "id % 2 AS item", "string(id) AS text")
-    bulk_export(Dataset.of(rows, "rows"), Recorded(spark, str(tmp_path), TableSpec("ks", "t", ["user"], ["item"])), ranges=1)
+    bulk_export(
+        Dataset.of(rows, "rows"), Recorded(spark, str(tmp_path), TableSpec("ks", "t", ["user"], ["item"])), ranges=1
+    )
     _, ordering, combining = plans[0].split("Exchange")
     assert re.match(r" rangepartitioning\(token#.*, user#.*, item#", ordering)
     assert combining.startswith(" hashpartitioning") and "partial_max" in combining and "Python" not in plans[0]

@@ -38,7 +38,9 @@ def test_change_counts_treat_nan_as_equal_and_null_as_a_value(spark):
     initial = local_frame(spark, [(1, NAN), (2, 1.0), (3, None)], "id int, value double")
     writes = [(1, 1, NAN), (2, 1, None), (3, 1, None), (4, 1, None), (4, 2, 5.0), (2, 2, None), (5, 2, 0.0)]
     exports = local_frame(spark, writes, "id int, export int, value double")
-    assert tuples(change_counts(initial, exports, ["id"], "export", ["value"])) == [(1, 1, 1, 2, 1, 4), (2, 1, 1, 1, 0, 5)]
+    assert tuples(
+        change_counts(initial, exports, ["id"], "export", ["value"])
+    ) == [(1, 1, 1, 2, 1, 4), (2, 1, 1, 1, 0, 5)]
 
 
 def test_an_overwrite_is_late_only_if_it_is_strictly_older_than_the_export_before(spark):
@@ -70,21 +72,36 @@ def test_the_widest_partitions_break_ties_by_key_and_share_in_the_whole_table(sp
 
 
 def test_tombstones_come_from_surviving_nulls_and_from_every_collection(spark):
-    rows = [(1, 1, 1, None, ["a"]), (1, 1, 2, NAN, None), (1, 2, None, None, []), (2, 1, 1, 0.0, None), (None, 1, 1, None, None)]
+    rows = [
+        (1, 1, 1, None, ["a"]),
+        (1, 1, 2, NAN, None),
+        (1, 2, None, None, []),
+        (2, 1, 1, 0.0, None),
+        (None, 1, 1, None, None),
+    ]
     frame = local_frame(spark, rows, "user int, item int, version int, score double, tags array<string>")
-    assert tuples(tombstones(frame, BY_USER, ["version"], warning_at=1)) == [(1, 2, 2, 2, 4, True), (2, 1, 0, 1, 1, False)]
+    assert tuples(
+        tombstones(frame, BY_USER, ["version"], warning_at=1)
+    ) == [(1, 2, 2, 2, 4, True), (2, 1, 0, 1, 1, False)]
 
 
 def test_documents_order_members_by_bytes_and_keep_nulls(spark):
-    rows = local_frame(spark, [(1, "é", 'a"'), (1, "z", None), (1, "Z", ""), (2, "a", "b")], "id int, name string, value string")
-    assert tuples(build_documents(rows, ["id"], "name", "value")) == [(1, '{"Z":"","z":null,"é":"a\\""}', 3), (2, '{"a":"b"}', 1)]
+    rows = local_frame(
+        spark, [(1, "é", 'a"'), (1, "z", None), (1, "Z", ""), (2, "a", "b")], "id int, name string, value string"
+    )
+    assert tuples(build_documents(rows, ["id"], "name", "value")) == [
+        (1, '{"Z":"","z":null,"é":"a\\""}', 3), (2, '{"a":"b"}', 1)
+    ]
 
 
 def _runs(spark):
     # "Aa" and "BB" have the same Java hash code, so their configurations share a signature.
     runs = [(1, "Aa", "FAILED", 1), (3, "Aa", "SUCCESS", 2), (2, "Aa", "SUCCESS", 2), (4, "Aa", None, None)]
     runs += [(5, "BB", "FAILED", 3), (6, "other", "SUCCESS", None), (7, "other", "FAILED", 9)]
-    rows = [{"run_id": n, "user_col": name, "run_state": state, "started_at": day and at(day)} for n, name, state, day in runs]
+    rows = [
+        {"run_id": n, "user_col": name, "run_state": state, "started_at": day and at(day)}
+        for n, name, state, day in runs
+    ]
     return input_frame(spark, "als_runs", rows)
 
 
@@ -101,23 +118,40 @@ def test_redundant_runs_follow_a_success_by_time_then_id_with_unstarted_ones_las
 
 
 def test_top_lists_use_each_items_latest_usable_score(spark, tmp_path):
-    scorings = [(10, 9.0, 1, ["old"]), (10, NAN, 2, None), (12, 2.0, 1, None), (11, 2.0, 1, ["a"]), (13, 1.0, 1, None), (14, None, 1, None)]
-    rows = [{"user_id": 1, "surface": "home", "item_id": item, "score": score, "scored_at": at(day), "reasons": reasons} for item, score, day, reasons in scorings]
+    scorings = [
+        (10, 9.0, 1, ["old"]),
+        (10, NAN, 2, None),
+        (12, 2.0, 1, None),
+        (11, 2.0, 1, ["a"]),
+        (13, 1.0, 1, None),
+        (14, None, 1, None),
+    ]
+    rows = [
+        {"user_id": 1, "surface": "home", "item_id": item, "score": score, "scored_at": at(day), "reasons": reasons}
+        for item, score, day, reasons in scorings
+    ]
     found = export_top_lists(spark, write_input(spark, tmp_path, "user_recs", rows), length=2)
     assert tuples(found) == [(1, "home", ["11", "12"], [["a"], []], 2.0)]
 
 
 def test_the_history_keeps_one_scoring_per_millisecond(spark, tmp_path):
     scorings = [(at(1, 100), 7, 1.0), (at(1, 900), 6, 2.0), (at(1, 1_000), 5, None), (None, 9, 9.0)]
-    rows = [{"user_id": 1, "surface": "home", "item_id": 2, "scored_at": time, "run_id": run, "score": score} for time, run, score in scorings]
+    rows = [
+        {"user_id": 1, "surface": "home", "item_id": 2, "scored_at": time, "run_id": run, "score": score}
+        for time, run, score in scorings
+    ]
     found = export_scoring_history(spark, write_input(spark, tmp_path, "user_recs", rows))
     day = date(2025, 3, 1)
-    assert tuples(found.drop("token")) == [(1, day, at(1), "home", 2, 7, 1.0), (1, day, at(1, 1_000), "home", 2, 5, None)]
+    assert tuples(found.drop("token")) == [
+        (1, day, at(1), "home", 2, 7, 1.0), (1, day, at(1, 1_000), "home", 2, 5, None)
+    ]
 
 
 def test_a_repaired_edit_replaces_only_older_ones(spark, tmp_path):
     edits = [(1, "a", ["x"], 1), (2, "a", ["y", None], 2), (3, "b", [None], 1), (4, "b", None, 2), (5, "", [None], 3)]
-    rows = [{"edit_id": n, "sku": sku, "locale": "en", "tags": tags, "updated_at": at(day)} for n, sku, tags, day in edits]
+    rows = [
+        {"edit_id": n, "sku": sku, "locale": "en", "tags": tags, "updated_at": at(day)} for n, sku, tags, day in edits
+    ]
     found = repair_catalog(spark, write_input(spark, tmp_path, "item_catalog", rows))
     assert tuples(found) == [("a", "en", 2, ["y"], None, True), ("b", "en", 4, None, None, False)]
 

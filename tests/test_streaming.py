@@ -114,7 +114,12 @@ def test_each_message_is_written_or_quarantined_once(spark, odd_dir, tmp_path, m
 def test_the_stored_rating_does_not_depend_on_arrival_order(spark, tmp_path):
     (tmp_path / "item_ratings.parquet").mkdir()
     for number, day in enumerate((9, 1)):
-        rating = {"user_id": [1], "item_id": [2], "rating": pa.array([day], pa.float32()), "rated_at": [datetime(2025, 3, day)]}
+        rating = {
+            "user_id": [1],
+            "item_id": [2],
+            "rating": pa.array([day], pa.float32()),
+            "rated_at": [datetime(2025, 3, day)],
+        }
         pq.write_table(pa.table(rating), path := tmp_path / f"item_ratings.parquet/{number}.parquet")
         os.utime(path, (86_400 * (number + 1),) * 2)
     (totals,) = monitors.follow_ratings(spark, str(tmp_path), str(tmp_path / "out"), batch_bytes=1).collect()
