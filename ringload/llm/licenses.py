@@ -116,10 +116,9 @@ def _grams(texts: DataFrame, carried: Sequence[str], gram_words: int) -> DataFra
 
 
 def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> DataFrame:
-    listed = spark.createDataFrame(
-        [(number, *template) for number, template in enumerate(templates)],
-        "template int, label string, text string, exact boolean",
-    ).withColumn("words", license_words(F.col("text")))
+    literals = [F.struct(*(F.lit(value).alias(name) for name, value in t._asdict().items())) for t in templates]
+    listed = spark.range(1, numPartitions=1).select(F.posexplode(F.array(*literals)).alias("template", "fields"))
+    listed = listed.select("template", "fields.*").withColumn("words", license_words(F.col("text")))
     too_short = F.raise_error(F.concat(F.lit(f"a template needs {gram_words} words: "), "text"))
     length = F.when(F.size("words") >= gram_words, F.size("words")).otherwise(too_short)
     sized = listed.withColumn("template_words", length)

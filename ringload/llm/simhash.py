@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ringload.functions.columns import column
 from ringload.llm.components import connected_components
 from ringload.llm.frames import Workspace, keep, text_of, whole_row
+from ringload.sources.local import local_frame
 
 _SEED = 42
 _BITS = 64
@@ -115,7 +116,7 @@ def close_pairs(prints: DataFrame, max_distance: int, bucket_limit: int, space:
     masks, pairs = [0], []
     while masks:
         rules = [rule for mask in masks for rule in _refinements(mask, max_distance)]
-        table = spark.createDataFrame(rules, "mask long, finer long, passed array<long>")
+        table = local_frame(spark, rules, "mask long, finer long, passed array<long>")
         entries = crowded.join(F.broadcast(table), "mask").select(
             "fingerprint",
             F.col("finer").alias("mask"),

@@ -13,7 +13,7 @@ SCHEMA = pa.schema(
 
 
 def write_corpus(folder, rows, labels):
-    listed = [{"doc_id": doc_id, "text": text, "n_chars": text and len(text)} for doc_id, text in rows]
+    listed = [{"doc_id": doc_id, "text": text, "n_chars": None if text is None else len(text)} for doc_id, text in rows]
     pq.write_table(pa.Table.from_pylist(listed, SCHEMA), folder / "documents.parquet")
     columns = {"doc_id": list(labels), "toxic": list(labels.values())}
     pq.write_table(pa.table(columns, pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})), folder / "labels.parquet")
