@@ -29,6 +29,11 @@ def text_of(name: str) -> Column:
     return F.coalesce(column(name), F.lit(""))
 
 
+def id_key(name: str) -> Column:
+    """An id column as a join key that is never null: a missing id reads as the smallest long."""
+    return F.coalesce(column(name).cast("long"), F.lit(-(2**63)))
+
+
 def text_bytes(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Only ``doc_id`` and the binary ``text``, in which null reads as empty."""
     return documents.select(column(id_col).cast("long").alias("doc_id"), text_of(text_col).cast("binary").alias("text"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ringload.functions.columns import column
 from ringload.llm.components import connected_components
-from ringload.llm.frames import Workspace, keep, text_of, whole_row
+from ringload.llm.frames import Workspace, id_key, keep, text_of, whole_row
 from ringload.sources.local import local_frame
 
 _SEED = 42
@@ -87,16 +87,15 @@ def drop_near_duplicates(
     groups = simhash_groups(documents, shingle_words, max_distance, id_col=id_col, text_col=text_col)
     leaders = (
         groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .groupBy("doc_id", "fingerprint")
-        .agg(F.min("text_hash").alias("text_hash"))
+        .groupBy(id_key("doc_id").alias("id"), "fingerprint")
+        .agg(F.min("text_hash").alias("hash"))
     )
     rows = documents.select(
-        column(id_col).cast("long").alias("id"),
-        F.xxhash64(text_of(text_col)).alias("hash"),
-        whole_row(documents).alias("row"),
+        id_key(id_col).alias("id"), F.xxhash64(text_of(text_col)).alias("hash"), whole_row(documents).alias("row")
     )
-    chosen = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
-    return rows.join(leaders.hint("shuffle_hash"), chosen, "semi").dropDuplicates(["id", "hash"]).select("row.*")
+    # The join and the removal of repeated rows have the same key, so the texts are shuffled once.
+    key = ["id", "hash"]
+    return rows.join(leaders.hint("shuffle_hash"), key, "semi").dropDuplicates(key).select("row.*")
 
 
 def close_pairs(prints: DataFrame, max_distance: int, bucket_limit: int, space: Workspace) -> DataFrame:
