@@ -3,7 +3,7 @@
 Items are taken in blocks of bounded size, longest vectors first. A block is shuffled to each shard of the
 users who are still open, and they merge it into their lists. A score is at most the product of the two
 vectors' lengths, so a user is finished as soon as the longest remaining item cannot beat the end of their
-list. The blocks stop when no user is open. No vector passes through the driver.
+list. The blocks stop when no user is open. No vector is collected.
 """
 
 from functools import reduce
