@@ -48,7 +48,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     key = column(rows.columns[0])
     # The order is fixed, so that a task which runs again sees its rows as it did the first time.
     dealt = rows.repartition(spark.sparkContext.defaultParallelism, key)
-    return dealt.sortWithinPartitions(key, F.xxhash64(whole_row(rows)))
+    hashable = [column(name) for name, kind in rows.dtypes if "map<" not in kind]
+    return dealt.sortWithinPartitions(key, F.xxhash64(*hashable))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
