@@ -7,6 +7,7 @@ the last return the columns of the documents.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringload.functions.columns import column
 from ringload.llm import lines, queries, simhash, toxicity
 from ringload.llm.frames import Workspace, keep, read_table
 
@@ -20,7 +21,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Remove lines that match an earlier one, and the documents that this leaves without a word."""
     removed = "_" + max(docs.columns, key=len)
     cleaned = lines.dedup_lines(docs, threshold=0.8, removed_col=removed)
-    emptied = (F.size(cleaned[removed]) > 0) & ~F.col("text").rlike(r"\S")
+    emptied = (F.size(column(removed)) > 0) & ~F.col("text").rlike(r"\S")
     return cleaned.where(~emptied).drop(removed).withColumn("n_chars", F.length("text").cast("long"))
 
 
