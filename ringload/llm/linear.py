@@ -52,7 +52,9 @@ def fit_logistic(
             step /= 2
         if step @ (trial[1] - gradient) > 0:
             history.append((step, trial[1] - gradient))
-        weights, (loss, gradient) = weights + step, trial
+        gain, weights, (loss, gradient) = loss - trial[0], weights + step, trial
+        if gain < 1e-5 * loss:
+            break
     return weights
 
 

@@ -27,6 +27,8 @@ _BLOCK_BYTES = 4 * 2**20
 _STEM_LENGTHS = (4, 6)
 # A G statistic that chance exceeds about once in 15,000 terms.
 _MIN_EVIDENCE = 16.0
+# A term must multiply the odds of a category by this. Common words would pass the test for length alone.
+_MIN_ODDS_RATIO = 4.0
 # The value of the constant feature. A large one needs only a small weight, which the penalty hardly touches.
 _INTERCEPT = 4.0
 _PUNCTUATION = string.punctuation.encode()
@@ -77,7 +79,7 @@ def fit_chain(
     """Train a chain on texts with one 0/1 or boolean column per category, in the order of ``categories``.
 
     At most ``max_rows`` distinct texts, chosen by hash, are used. Spark counts their terms and picks the
-    ``max_terms`` that are most surely tied to a category; only counts of these reach the driver. A link is
+    ``max_terms`` that are most surely tied to a category; only counts of these are collected. A link is
     trained on the out-of-fold probabilities of the links before it, which are as imperfect as those it will
     meet later. Its threshold is the one with the best out-of-fold F1.
 
@@ -198,10 +200,11 @@ def _telling_terms(sample: DataFrame, names: list[str], max_terms: int) -> tuple
 
 
 def _evidence(positives: Column, texts: Column, share: float) -> Column:
-    """The G statistic of a term's texts against the share of positives among all; zero unless it exceeds it."""
+    """The G statistic of a term's texts against the share of positives among all; zero unless far above it."""
     cells = ((positives, texts * share), (texts - positives, texts * (1 - share)))
     statistic = sum(F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells)
-    return F.when(positives > texts * share, statistic).otherwise(0.0)
+    telling = positives * (1 - share) >= _MIN_ODDS_RATIO * (texts - positives) * share
+    return F.when(telling, statistic).otherwise(0.0)
 
 
 def _count_terms(sample: DataFrame, terms: tuple[str, ...], names: list[str]) -> DataFrame:
