@@ -42,7 +42,8 @@ def partition_size_quantiles(rows: DataFrame, spec: TableSpec, quantiles: Sequen
     """Quantiles of the distinct keys per partition, off by at most 0.0001 in rank; 1.0 is the maximum."""
     keys = rows.where(~any_null(spec.primary_key)).select(*columns(spec.primary_key)).distinct()
     sizes = keys.groupBy(*columns(spec.partition_key)).agg(F.count("*").alias("_size"))
-    summary = sizes.agg(
+    groups = min(_MERGE_GROUPS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    summary = sizes.select("_size").repartition(groups).agg(
         F.percentile_approx("_size", list(quantiles), _QUANTILE_ACCURACY).alias("_sizes"),
         F.max("_size").alias("_greatest"),
         F.count("*").alias("partition_count"),
