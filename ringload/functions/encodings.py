@@ -9,16 +9,26 @@ _VALID_UTF16 = {
     "UTF-16LE": r"\A(?:..(?!D[89A-F])..|..D[89AB]..D[C-F])*+\z",
     "UTF-16BE": r"\A(?:(?!D[89A-F])....|D[89AB]..D[C-F]..)*+\z",
 }
+# The same for UTF-32, with each byte order's mark: code points up to 10FFFF, without the surrogates.
+_UTF32 = {
+    "UTF-32LE": (b"\xff\xfe\0\0", r"\A(?:(?:..(?!D[89A-F])..00|....0[1-9A-F]|....10)00)*+\z"),
+    "UTF-32BE": (b"\0\0\xfe\xff", r"\A(?:00(?:00(?!D[89A-F])|0[1-9A-F]|10)....)*+\z"),
+}
 
 
 def decode_text(data: Column, charset: str = "UTF-8") -> Column:
     """Bytes as text; null if they are invalid in their encoding, never a replacement character.
 
     A byte-order mark selects UTF-8, UTF-16LE or UTF-16BE and is dropped. Without one, ``charset``
-    says which of the three it is.
+    says which of the three it is. UTF-32LE and UTF-32BE are never detected, because one of their marks
+    begins like that of UTF-16LE; when ``charset`` names one, all values are read as that.
     """
+    if charset in _UTF32:
+        mark, valid = _UTF32[charset]
+        marked = F.when(F.startswith(data, F.lit(mark)), data).otherwise(F.concat(F.lit(mark), data))
+        return F.when(F.hex(data).rlike(valid), F.decode(marked, "UTF-32"))
     if charset not in _BYTE_ORDER_MARKS:
-        raise ValueError(f"the charset must be one of {list(_BYTE_ORDER_MARKS)}, not {charset!r}")
+        raise ValueError(f"the charset must be one of {[*_BYTE_ORDER_MARKS, *_UTF32]}, not {charset!r}")
     text = _decode(data, charset)
     for marked_charset, mark in _BYTE_ORDER_MARKS.items():
         after_mark = F.substr(data, F.lit(len(mark) + 1))

@@ -355,3 +355,14 @@ def test_the_stated_limits_of_the_parser_hold(spark):
 def test_a_value_is_serialized_once(spark, encode):
     plan = spark.range(2).select(encode(F.struct("id")).alias("text"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("to_json") + plan.count("StructsToJsonEvaluator") == 1
+
+
+@pytest.mark.parametrize("charset", ["UTF-32LE", "UTF-32BE"])
+def test_utf32_is_decoded_on_request(spark, charset):
+    text = '"é🧩\U0010ffff"'
+    # Deliberately corrupted: a lone surrogate, a code point beyond Unicode, and a cut-off unit.
+    corrupted = ['"\ud800"'.encode(charset, "surrogatepass"), b"\0\x11\x11\0", text.encode(charset)[:-1]]
+    values = [text.encode(charset), f"\ufeff{text}".encode(charset), *corrupted, None]
+    rows = spark.createDataFrame([(value,) for value in values], "data binary").coalesce(1)
+    decoded = rows.select(decode_json_bytes(F.col("data"), "string", charset=charset)).collect()
+    assert [row[0] for row in decoded] == [text[1:-1]] * 2 + [None] * 4
