@@ -79,8 +79,10 @@ def _later_matches(lines: DataFrame, ratio: Fraction, space: Workspace) -> DataF
     space.release(signed)
 
     followers = space.save(_verified(_leader_pairs(distinct, ratio), lines, ratio, space))
-    unsettled = distinct.join(followers.hint("shuffle_hash"), _PLACE, "anti")
-    return copies.union(followers).union(_verified(_prefix_pairs(unsettled, distinct, ratio), lines, ratio, space))
+    unsettled, settled = (distinct.join(followers.hint("shuffle_hash"), _PLACE, how) for how in ("anti", "semi"))
+    # The first join has the same rows on both sides, and the second shares them, so they are shuffled once.
+    pairs = _prefix_pairs(unsettled, unsettled, ratio).union(_prefix_pairs(unsettled, settled, ratio))
+    return copies.union(followers).union(_verified(pairs, lines, ratio, space))
 
 
 def _rarity(lines: DataFrame, space: Workspace) -> Column:
@@ -166,7 +168,10 @@ def _prefix_pairs(probes: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFr
         return exploded.withColumn("left", F.col("size") - F.col("position")).drop("position")
 
     enough_left = F.least("left", "earlier_left") >= _overlap_needed(ratio)
-    return postings(probes).join(_as_earlier(postings(sets), "token"), "token").where(enough_left & _may_match(ratio))
+    later, earlier = postings(probes).alias("later"), postings(sets).alias("earlier")
+    # Renaming after the join leaves equal sides equal, so that Spark reuses their shuffle.
+    renamed = [F.col(f"earlier.{name}").alias(f"earlier_{name}") for name in earlier.columns if name != "token"]
+    return later.join(earlier, "token").select("later.*", *renamed).where(enough_left & _may_match(ratio))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, ratio: Fraction, space: Workspace) -> DataFrame:
