@@ -10,6 +10,8 @@ from ringload.llm.frames import Workspace, keep, text_of, whole_row
 
 _RARITY_SLOTS = 2**20
 _HASH_BITS = 56
+# Lines that share one of this many prefix endings with a crowd of others are compared with its first line.
+_ENDINGS, _CROWD = 3, 8
 _NO_ID = -(2**63)
 # A line's place: its document, then a hash that tells apart rows sharing that id, above its number.
 _PLACE = ["doc", "spot"]
@@ -149,15 +151,19 @@ def _as_earlier(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _leader_pairs(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """Each line with the first line whose prefix ends as its own does.
+    """Each line with the first line that has the same two tokens near the end of its prefix.
 
-    This settles a large group of near copies with one comparison per line, so the join need not pair them up.
+    This settles a large group of near copies with a few comparisons per line, so the join need not pair them up.
+    An edit brings a rare token to the front and moves the others back, hence more than one place is tried.
     """
-    ending = F.xxhash64(F.slice(F.reverse("prefix"), 1, 2)).alias("ending")
-    keyed = sets.select(ending, *_PLACE, "size", "bitmap")
-    leaders = keyed.groupBy("ending").agg(F.min(F.struct(*_PLACE, "size", "bitmap")).alias("first"), F.count("*").alias("lines"))
-    shared = _as_earlier(leaders.where("lines > 1").select("ending", "first.*"), "ending")
-    return keyed.join(shared.hint("shuffle_hash"), "ending").where(_may_match(ratio))
+    backwards = F.reverse("prefix")
+    endings = F.array(*(F.xxhash64(F.get(backwards, back), F.get(backwards, back + 1)) for back in range(_ENDINGS)))
+    tried = F.slice(endings, 1, F.greatest(F.size("prefix") - 1, F.lit(1)))
+    keyed = sets.select(F.explode(tried).alias("ending"), *_PLACE, "size", "bitmap")
+    crowds = keyed.groupBy("ending").count().where(F.col("count") >= _CROWD).select("ending")
+    crowded = keyed.join(crowds.hint("shuffle_hash"), "ending")
+    leaders = crowded.groupBy("ending").agg(F.min(F.struct(*_PLACE, "size", "bitmap")).alias("first"))
+    return crowded.join(_as_earlier(leaders.select("ending", "first.*"), "ending"), "ending").where(_may_match(ratio))
 
 
 def _prefix_pairs(probes: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
@@ -175,13 +181,21 @@ def _prefix_pairs(probes: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFr
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, ratio: Fraction, space: Workspace) -> DataFrame:
-    """The places of the later lines of those pairs whose words reach the similarity."""
+    """The places of the later lines of those pairs whose words reach the similarity.
+
+    One match is enough, so a line's other candidates are looked at only if its earliest one fails.
+    """
     earlier = [f"earlier_{name}" for name in _PLACE]
     pairs = space.save(pairs.select(*_PLACE, *earlier).distinct())
     places = pairs.select(_PLACE).union(pairs.select(earlier)).distinct()
     wanted = lines.join(places.hint("shuffle_hash"), _PLACE, "semi")
     sets = space.save(wanted.select(*_PLACE, F.array_distinct(F.transform(_words(F.col("line")), _token)).alias("tokens")))
-    both = pairs.join(sets, _PLACE).join(_as_earlier(sets), earlier)
-    sized = both.withColumns({"size": F.size("tokens"), "earlier_size": F.size("earlier_tokens")})
-    similar = F.size(F.array_intersect("tokens", "earlier_tokens")) >= _overlap_needed(ratio)
-    return sized.where(similar).select(_PLACE).distinct()
+
+    def matching(candidates: DataFrame) -> DataFrame:
+        both = candidates.join(sets, _PLACE).join(_as_earlier(sets), earlier)
+        sized = both.withColumns({"size": F.size("tokens"), "earlier_size": F.size("earlier_tokens")})
+        return sized.where(F.size(F.array_intersect("tokens", "earlier_tokens")) >= _overlap_needed(ratio)).select(_PLACE)
+
+    earliest = pairs.groupBy(_PLACE).agg(F.min(F.struct(*earlier)).alias("first")).select(*_PLACE, "first.*")
+    matched = space.save(matching(earliest))
+    return matched.union(matching(pairs.join(matched, _PLACE, "anti")).distinct())
