@@ -5,14 +5,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringload.functions.columns import bind, column, once
-from ringload.llm.frames import Workspace, keep, text_of, whole_row
+from ringload.functions.columns import bind, once
+from ringload.llm.frames import Workspace, id_key, keep, text_of, whole_row
 
-_RARITY_SLOTS = 2**20
+_SLOTS = 2**19
+_FILTER_WORDS = 2**16
 _HASH_BITS = 56
 # Lines that share one of this many prefix endings with a crowd of others are compared with its first line.
 _ENDINGS, _CROWD = 3, 8
-_NO_ID = -(2**63)
 # A line's place: its document, then a hash that tells apart rows sharing that id, above its number.
 _PLACE = ["doc", "spot"]
 
@@ -37,10 +37,10 @@ def dedup_lines(
     ratio = Fraction(threshold).limit_denominator(1000)
     if not 0 < ratio <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    doc, variant = F.coalesce(column(id_col).cast("long"), F.lit(_NO_ID)), F.hash(text_of(text_col)).cast("long")
+    doc, variant = id_key(id_col), F.hash(text_of(text_col)).cast("long")
     texts = documents.select(doc.alias("doc"), variant.alias("variant"), text_of(text_col).alias("text"))
     with Workspace(documents.sparkSession) as space:
-        later = _later_matches(_lines(texts), ratio, space)
+        later = _later_matches(texts, ratio, space)
         numbers = F.sort_array(F.collect_set(F.col("spot").bitwiseAND(2**32 - 1).cast("int")))
         removals = keep(later.groupBy("doc", F.shiftright("spot", 32).alias("variant")).agg(numbers.alias("numbers")))
 
@@ -72,9 +72,10 @@ def _token(word: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
 
 
-def _later_matches(lines: DataFrame, ratio: Fraction, space: Workspace) -> DataFrame:
+def _later_matches(texts: DataFrame, ratio: Fraction, space: Workspace) -> DataFrame:
     """The places of all lines that match an earlier one, in three steps of which each leaves less for the next."""
-    signed = space.save(_signatures(lines, _rarity(lines, space), ratio))
+    lines = _lines(texts)
+    signed = space.save(_signatures(lines, _rarity(texts, space), ratio))
     firsts = signed.groupBy("set_hash").agg(F.min(F.struct(*_PLACE, "size", "bitmap", "prefix")).alias("first"))
     distinct = space.save(firsts.select("first.*"))
     copies = space.save(signed.select(_PLACE).join(distinct.select(_PLACE), _PLACE, "anti"))
@@ -87,18 +88,35 @@ def _later_matches(lines: DataFrame, ratio: Fraction, space: Workspace) -> DataF
     return copies.union(followers).union(_verified(pairs, lines, ratio, space))
 
 
-def _rarity(lines: DataFrame, space: Workspace) -> Column:
-    """A table from token hash to the logarithm of its count in the whole corpus.
+def _slot(*values: Column | str) -> Column:
+    return F.hash(*values).bitwiseAND(_SLOTS - 1)
 
-    Tokens share a fixed number of slots, so every task can hold the table. Sharing can only make a rare token
+
+def _rarity(texts: DataFrame, space: Workspace) -> Column:
+    """A table from a word's slot to the logarithm of its count in the whole corpus, placed above a token's bits.
+
+    Words share a fixed number of slots, so every task can hold the table. Sharing can only make a rare word
     look frequent, and the join is exact under any order that all lines use.
     """
-    words = lines.select(F.explode_outer(_words(F.col("line"))).alias("word"))
-    counts = words.groupBy((_token(F.col("word")) % _RARITY_SLOTS).alias("id")).count()
-    level = F.coalesce(F.least(F.floor(4 * F.log2("count")), F.lit(127)), F.lit(0))
-    slots = lines.sparkSession.range(_RARITY_SLOTS).join(counts, "id", "left").select((F.col("id") * 128 + level).alias("cell"))
-    cells = F.sort_array(F.collect_list("cell"))
-    return space.save(slots.agg(F.transform(cells, lambda cell: (cell % 128).cast("byte")).alias("levels"))).scalar()
+    words = texts.select(F.explode_outer(_words(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("word"))
+    counts = words.groupBy(_slot("word").alias("slot")).count()
+    level = F.least(F.floor(4 * F.log2("count")), F.lit(127))
+    return _slot_table(counts.select("slot", F.shiftleft(level, _HASH_BITS).alias("value")), _SLOTS, space)
+
+
+def _slot_table(values: DataFrame, size: int, space: Workspace) -> Column:
+    """Rows ``(slot, value)`` as an array of ``size`` longs, zero elsewhere, that an expression can index."""
+    slots = values.sparkSession.range(size).join(values.hint("shuffle_hash"), F.col("id") == F.col("slot"), "left")
+    cells = F.sort_array(F.collect_list(F.struct("id", F.coalesce("value", F.lit(0)).alias("value"))))
+    return space.save(slots.agg(cells["value"].alias("table"))).scalar()
+
+
+def _lines_at(lines: DataFrame, places: DataFrame, space: Workspace) -> DataFrame:
+    """The lines at the given places. A fixed-size bitmap of the places keeps most other lines out of the shuffle."""
+    position = F.hash(*_PLACE).bitwiseAND(_FILTER_WORDS * 64 - 1)
+    word, bit = F.shiftright(position, 6), F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63))
+    marks = _slot_table(places.groupBy(word.alias("slot")).agg(F.bit_or(bit).alias("value")), _FILTER_WORDS, space)
+    return lines.where(marks[word].bitwiseAND(bit) != 0).join(places.hint("shuffle_hash"), _PLACE, "semi")
 
 
 def _signatures(lines: DataFrame, rarity: Column, ratio: Fraction) -> DataFrame:
@@ -107,11 +125,10 @@ def _signatures(lines: DataFrame, rarity: Column, ratio: Fraction) -> DataFrame:
     Two sets that are similar enough share a token within these prefixes.
     """
 
-    def ranked(token: Column) -> Column:
-        return F.shiftleft(F.col("levels")[(token % _RARITY_SLOTS).cast("int")].cast("long"), _HASH_BITS) + token
+    def ranked(word: Column) -> Column:
+        return F.get("levels", _slot(word)).bitwiseOR(_token(word))
 
-    hashes = F.transform(_words(F.col("line")), _token)
-    tokens = F.sort_array(F.array_distinct(F.transform(hashes, ranked)))
+    tokens = F.sort_array(F.array_distinct(F.transform(_words(F.col("line")), ranked)))
     # The two projections collapse, so the table is read where it lies and never copied into a row.
     ordered = lines.withColumn("levels", rarity).select(*_PLACE, tokens.alias("tokens"))
     sets = ordered.select(*_PLACE, once(F.col("tokens")).alias("tokens"))
@@ -188,13 +205,15 @@ def _verified(pairs: DataFrame, lines: DataFrame, ratio: Fraction, space: Worksp
     earlier = [f"earlier_{name}" for name in _PLACE]
     pairs = space.save(pairs.select(*_PLACE, *earlier).distinct())
     places = pairs.select(_PLACE).union(pairs.select(earlier)).distinct()
-    wanted = lines.join(places.hint("shuffle_hash"), _PLACE, "semi")
-    sets = space.save(wanted.select(*_PLACE, F.array_distinct(F.transform(_words(F.col("line")), _token)).alias("tokens")))
+    wanted = _lines_at(lines, places, space)
+    tokens = F.array_distinct(F.transform(_words(F.col("line")), _token))
+    sets = space.save(wanted.select(*_PLACE, tokens.alias("tokens")))
 
     def matching(candidates: DataFrame) -> DataFrame:
         both = candidates.join(sets, _PLACE).join(_as_earlier(sets), earlier)
         sized = both.withColumns({"size": F.size("tokens"), "earlier_size": F.size("earlier_tokens")})
-        return sized.where(F.size(F.array_intersect("tokens", "earlier_tokens")) >= _overlap_needed(ratio)).select(_PLACE)
+        overlap = F.size(F.array_intersect("tokens", "earlier_tokens"))
+        return sized.where(overlap >= _overlap_needed(ratio)).select(_PLACE)
 
     earliest = pairs.groupBy(_PLACE).agg(F.min(F.struct(*earlier)).alias("first")).select(*_PLACE, "first.*")
     matched = space.save(matching(earliest))

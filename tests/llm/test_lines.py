@@ -4,8 +4,9 @@ from fractions import Fraction
 
 import pytest
 
+from ringload.llm.frames import Workspace
 from ringload.llm.lines import dedup_lines
-from tests.llm.samples import documents, edited, odd_rows, prose, runs_python
+from tests.llm.samples import documents, edited, odd_rows, plan_of, prose, runs_python
 
 
 def plain_dedup(rows, threshold):
@@ -59,3 +60,10 @@ def test_odd_rows_and_exact_ties(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
+
+
+def test_no_step_runs_python_or_copies_the_rarity_table_into_rows(spark, monkeypatch):
+    plans, save = [], Workspace.save
+    monkeypatch.setattr(Workspace, "save", lambda space, rows: plans.append(rows) or save(space, rows))
+    dedup_lines(documents(spark, [(1, "a b c d e\na b c d")]))
+    assert plans and not any(runs_python(rows) or " AS levels" in plan_of(rows) for rows in plans)
