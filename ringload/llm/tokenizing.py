@@ -39,7 +39,9 @@ class TextEncoder:
         if not self._by_word:
             return self._encode_each(texts)
         data, text_offsets = bytes_of(texts)
-        cuts = np.union1d(_word_starts(data), text_offsets)
+        borders = np.zeros(len(data) + 1, bool)
+        borders[_word_starts(data)] = borders[text_offsets] = True
+        cuts = np.flatnonzero(borders)
         words = binaries_of(data, cuts).dictionary_encode()
         ids = self._lookup(words.dictionary).take(words.indices)
         lengths = np.diff(ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)])
