@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringload.functions.columns import column
+from ringload.functions.columns import bind, column
 from ringload.llm.arrays import lists_of, matrix_of, runs_of, scramble
 from ringload.llm.components import connected_components, spanning_stars
 from ringload.llm.frames import Workspace, keep
@@ -36,8 +36,9 @@ def link_near_duplicates(
 
     Each tree halves a group again and again by random hyperplanes through its mean direction, until a leaf is
     expected to hold ``leaf_size`` vectors. A vector close to a plane goes to both sides: ``spill`` is that margin,
-    in standard deviations of how far apart a pair at the threshold falls. At the defaults a split parts such a
-    pair 1.3% of the time, so all trees miss it less than once in a million even at depth 30.
+    in standard deviations of how far apart a pair at the threshold falls. At the defaults, among vectors
+    spread over the sphere, a split parts such a pair 1.3% of the time, and at depth 30 all trees miss it about
+    once in a million.
 
     Vectors are compared within leaves, and a pair counts in the first leaf that it shares. Copies are one vector
     throughout. A leaf above ``tile_rows``, such as a mass of near copies, is compared tile by tile over many
@@ -84,12 +85,12 @@ def _descend(nodes: DataFrame, trees: int, leaf_size: int, margin: float, seed:
     """Each node with the sorted ids of all its ``leaves``."""
     doubles = F.col("vector").cast("array<double>")
     largest = F.array_max(F.transform(doubles, lambda value: F.abs(value)))
-    shrunk = F.transform(doubles, lambda value: value / F.col("largest"))
-    scaled = nodes.withColumn("largest", largest).select("group", shrunk.alias("v"))
+    shrunk = bind(largest, lambda divisor: F.transform(doubles, lambda value: value / divisor))
+    scaled = nodes.select("group", shrunk.alias("v"))
     norms = scaled.withColumn("norm", F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, value: total + value * value)))
     # Rounding keeps the order of summation out of the planes.
     means = (
-        norms.select("group", "norm", F.posexplode("v"))
+        norms.select("group", "norm", F.posexplode_outer("v"))
         .groupBy("group", "pos")
         .agg(F.round(F.avg(F.col("col") / F.col("norm")), 6).alias("mean"), F.count("*").alias("size"))
         .groupBy("group")
