@@ -17,7 +17,7 @@ from ringload.llm.graph_kernels import EDGES
 from ringload.llm.vectors import gather_copies, one_row_per_id
 
 # Nodes are hashed into blocks of about this size. What a task holds is bounded by it times the degree.
-_BLOCK_NODES = 4096
+_BLOCK_NODES = 8192
 _BLOCK_QUERIES = 256
 _SEED_GROUP_NODES = 512
 _ENTRY_NODES = 32
