@@ -13,6 +13,7 @@ _FILTER_WORDS = 2**16
 _HASH_BITS = 56
 # Lines that share one of this many prefix endings with a crowd of others are compared with its first line.
 _ENDINGS, _CROWD = 3, 8
+_COUNTED_EXACTLY = 8
 # A line's place: its document, then a hash that tells apart rows sharing that id, above its number.
 _PLACE = ["doc", "spot"]
 
@@ -133,17 +134,22 @@ def _signatures(lines: DataFrame, rarity: Column, ratio: Fraction) -> DataFrame:
     ordered = lines.withColumn("levels", rarity).select(*_PLACE, tokens.alias("tokens"))
     sets = ordered.select(*_PLACE, once(F.col("tokens")).alias("tokens"))
     size = F.size("tokens")
-    bitmap = F.expr("aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63)))")
+    bitmap = F.aggregate("tokens", F.lit(0).cast("long"), _toggle)
     prefix = F.slice("tokens", 1, size - _ceil(size, ratio) + 1)
     return sets.where(size > 0).select(
         *_PLACE,
         size.alias("size"),
         F.xxhash64("tokens").alias("set_hash"),
         bitmap.alias("bitmap"),
-        F.transform(prefix, lambda token: F.hash(token)).alias("prefix"),
+        F.transform(prefix, lambda token: F.shiftright(F.shiftleft(token, 32), 32).cast("int")).alias("prefix"),
     )
 
 
+def _toggle(bitmap: Column, token: Column) -> Column:
+    """Flip the bit of a token, which its lowest six bits name."""
+    return bitmap.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int")))
+
+
 def _ceil(value: Column, ratio: Fraction) -> Column:
     """``value * ratio`` rounded up, in integers."""
     scaled = value.cast("long") * ratio.numerator + (ratio.denominator - 1)
@@ -154,10 +160,10 @@ def _overlap_needed(ratio: Fraction) -> Column:
     return _ceil(F.col("size") + F.col("earlier_size"), ratio / (1 + ratio))
 
 
-def _may_match(ratio: Fraction) -> Column:
+def _may_match(ratio: Fraction, also_differing: Column | int = 0) -> Column:
     """Order, length filter and bitmap filter: each differing bit stands for a token that only one line has."""
     size, earlier_size, needed = F.col("size"), F.col("earlier_size"), _overlap_needed(ratio)
-    differing = F.bit_count(F.col("bitmap").bitwiseXOR(F.col("earlier_bitmap")))
+    differing = F.bit_count(F.col("bitmap").bitwiseXOR(F.col("earlier_bitmap"))) + also_differing
     same_document = F.col("earlier_doc") == F.col("doc")
     in_order = (F.col("earlier_doc") < F.col("doc")) | (same_document & (F.col("earlier_spot") < F.col("spot")))
     return in_order & (F.least(size, earlier_size) >= needed) & (differing <= size + earlier_size - 2 * needed)
@@ -184,17 +190,28 @@ def _leader_pairs(sets: DataFrame, ratio: Fraction) -> DataFrame:
 
 
 def _prefix_pairs(probes: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """Lines and earlier lines that share a prefix token, with enough tokens left behind it to be similar."""
+    """Lines and earlier lines that share a prefix token, with enough tokens left behind it to be similar.
+
+    A pair needs to be found only at its first common token. All tokens before that one differ for certain, so
+    the first of them are counted exactly and taken out of the bitmap, where they could cancel one another.
+    """
 
     def postings(rows: DataFrame) -> DataFrame:
-        exploded = rows.select(*_PLACE, "size", "bitmap", F.posexplode("prefix").alias("position", "token"))
-        return exploded.withColumn("left", F.col("size") - F.col("position")).drop("position")
+        def posting(token: Column, position: Column) -> Column:
+            passed = F.slice("prefix", 1, F.least(position, F.lit(_COUNTED_EXACTLY)))
+            rest = F.aggregate(passed, F.col("bitmap"), _toggle)
+            return F.struct(token.alias("token"), (F.col("size") - position).alias("left"), rest.alias("bitmap"))
+
+        return rows.select(*_PLACE, "size", F.inline(F.transform("prefix", posting)))
+
+    positions = (F.col(f"{side}size") - F.col(f"{side}left") for side in ("", "earlier_"))
+    passed = sum(F.least(position, F.lit(_COUNTED_EXACTLY)) for position in positions)
 
     enough_left = F.least("left", "earlier_left") >= _overlap_needed(ratio)
     later, earlier = postings(probes).alias("later"), postings(sets).alias("earlier")
     # Renaming after the join leaves equal sides equal, so that Spark reuses their shuffle.
     renamed = [F.col(f"earlier.{name}").alias(f"earlier_{name}") for name in earlier.columns if name != "token"]
-    return later.join(earlier, "token").select("later.*", *renamed).where(enough_left & _may_match(ratio))
+    return later.join(earlier, "token").select("later.*", *renamed).where(enough_left & _may_match(ratio, passed))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, ratio: Fraction, space: Workspace) -> DataFrame:
