@@ -11,8 +11,8 @@ from ringload.llm.frames import Workspace, id_key, keep, text_of, whole_row
 _SLOTS = 2**19
 _FILTER_WORDS = 2**16
 _HASH_BITS = 56
-# Lines that share one of this many prefix endings with a crowd of others are compared with its first line.
-_ENDINGS, _CROWD = 3, 8
+# Lines that share one of this many prefix endings with a crowd of others are compared with a few early ones.
+_ENDINGS, _CROWD, _LEADERS = 3, 8, 6
 _COUNTED_EXACTLY = 8
 # A line's place: its document, then a hash that tells apart rows sharing that id, above its number.
 _PLACE = ["doc", "spot"]
@@ -174,7 +174,7 @@ def _as_earlier(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _leader_pairs(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """Each line with the first line that has the same two tokens near the end of its prefix.
+    """Each line with a few early lines that have the same two tokens near the end of its prefix.
 
     This settles a large group of near copies with a few comparisons per line, so the join need not pair them up.
     An edit brings a rare token to the front and moves the others back, hence more than one place is tried.
@@ -185,7 +185,8 @@ def _leader_pairs(sets: DataFrame, ratio: Fraction) -> DataFrame:
     keyed = sets.select(F.explode(tried).alias("ending"), *_PLACE, "size", "bitmap")
     crowds = keyed.groupBy("ending").count().where(F.col("count") >= _CROWD).select("ending")
     crowded = keyed.join(crowds.hint("shuffle_hash"), "ending")
-    leaders = crowded.groupBy("ending").agg(F.min(F.struct(*_PLACE, "size", "bitmap")).alias("first"))
+    shares = crowded.groupBy("ending", F.pmod(F.hash(*_PLACE), F.lit(_LEADERS)))
+    leaders = shares.agg(F.min(F.struct(*_PLACE, "size", "bitmap")).alias("first"))
     return crowded.join(_as_earlier(leaders.select("ending", "first.*"), "ending"), "ending").where(_may_match(ratio))
 
 
