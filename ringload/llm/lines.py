@@ -1,6 +1,8 @@
 """Near-duplicate lines removed across a corpus by an exact set-similarity join (Xiao et al., 2008). All SQL."""
 
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from ringload.llm.frames import Workspace, id_key, keep, text_of, whole_row
 _SLOTS = 2**19
 _FILTER_WORDS = 2**16
 _HASH_BITS = 56
+_RARE_SPACES = "\t\r\f\v"
 # Lines that share one of this many prefix endings with a crowd of others are compared with a few early ones.
 _ENDINGS, _CROWD, _LEADERS = 3, 8, 6
 _COUNTED_EXACTLY = 8
@@ -63,10 +66,10 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _words(line: Column) -> Column:
-    # Splitting at one plain character needs no regular expression.
-    for space in "\t\r\f\v":
-        line = F.replace(line, F.lit(space), F.lit(" "))
-    return F.array_remove(F.split(F.lower(line), " "), "")
+    # Splitting at one plain character needs no regular expression, and looking is far cheaper than replacing.
+    spaced = reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), _RARE_SPACES, line)
+    plain = F.when(reduce(or_, map(line.contains, _RARE_SPACES)), spaced).otherwise(line)
+    return F.array_remove(F.split(F.lower(plain), " "), "")
 
 
 def _token(word: Column) -> Column:
@@ -76,7 +79,7 @@ def _token(word: Column) -> Column:
 def _later_matches(texts: DataFrame, ratio: Fraction, space: Workspace) -> DataFrame:
     """The places of all lines that match an earlier one, in three steps of which each leaves less for the next."""
     lines = _lines(texts)
-    signed = space.save(_signatures(lines, _rarity(texts, space), ratio))
+    signed = space.save(_signatures(lines, _rarity(lines, space), ratio))
     firsts = signed.groupBy("set_hash").agg(F.min(F.struct(*_PLACE, "size", "bitmap", "prefix")).alias("first"))
     distinct = space.save(firsts.select("first.*"))
     copies = space.save(signed.select(_PLACE).join(distinct.select(_PLACE), _PLACE, "anti"))
@@ -93,13 +96,13 @@ def _slot(*values: Column | str) -> Column:
     return F.hash(*values).bitwiseAND(_SLOTS - 1)
 
 
-def _rarity(texts: DataFrame, space: Workspace) -> Column:
+def _rarity(lines: DataFrame, space: Workspace) -> Column:
     """A table from a word's slot to the logarithm of its count in the whole corpus, placed above a token's bits.
 
     Words share a fixed number of slots, so every task can hold the table. Sharing can only make a rare word
     look frequent, and the join is exact under any order that all lines use.
     """
-    words = texts.select(F.explode_outer(_words(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("word"))
+    words = lines.select(F.explode(_words(F.col("line"))).alias("word"))
     counts = words.groupBy(_slot("word").alias("slot")).count()
     level = F.least(F.floor(4 * F.log2("count")), F.lit(127))
     return _slot_table(counts.select("slot", F.shiftleft(level, _HASH_BITS).alias("value")), _SLOTS, space)
@@ -115,7 +118,7 @@ def _slot_table(values: DataFrame, size: int, space: Workspace) -> Column:
 def _lines_at(lines: DataFrame, places: DataFrame, space: Workspace) -> DataFrame:
     """The lines at the given places. A fixed-size bitmap of the places keeps most other lines out of the shuffle."""
     position = F.hash(*_PLACE).bitwiseAND(_FILTER_WORDS * 64 - 1)
-    word, bit = F.shiftright(position, 6), F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63))
+    word, bit = F.shiftright(position, 6), _bit(position)
     marks = _slot_table(places.groupBy(word.alias("slot")).agg(F.bit_or(bit).alias("value")), _FILTER_WORDS, space)
     return lines.where(marks[word].bitwiseAND(bit) != 0).join(places.hint("shuffle_hash"), _PLACE, "semi")
 
@@ -127,14 +130,15 @@ def _signatures(lines: DataFrame, rarity: Column, ratio: Fraction) -> DataFrame:
     """
 
     def ranked(word: Column) -> Column:
-        return F.get("levels", _slot(word)).bitwiseOR(_token(word))
+        # Spark sorts an array as plain longs only if it knows that no element is null.
+        return F.coalesce(F.get("levels", _slot(word)).bitwiseOR(_token(word)), F.lit(0).cast("long"))
 
     tokens = F.sort_array(F.array_distinct(F.transform(_words(F.col("line")), ranked)))
     # The two projections collapse, so the table is read where it lies and never copied into a row.
     ordered = lines.withColumn("levels", rarity).select(*_PLACE, tokens.alias("tokens"))
     sets = ordered.select(*_PLACE, once(F.col("tokens")).alias("tokens"))
     size = F.size("tokens")
-    bitmap = F.aggregate("tokens", F.lit(0).cast("long"), _toggle)
+    bitmap = F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, token: bits.bitwiseXOR(_bit(token)))
     prefix = F.slice("tokens", 1, size - _ceil(size, ratio) + 1)
     return sets.where(size > 0).select(
         *_PLACE,
@@ -145,9 +149,9 @@ def _signatures(lines: DataFrame, rarity: Column, ratio: Fraction) -> DataFrame:
     )
 
 
-def _toggle(bitmap: Column, token: Column) -> Column:
-    """Flip the bit of a token, which its lowest six bits name."""
-    return bitmap.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int")))
+def _bit(value: Column) -> Column:
+    """The long in which one bit is set: the one that the value's lowest six bits name."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(63).cast("int"))
 
 
 def _ceil(value: Column, ratio: Fraction) -> Column:
@@ -198,12 +202,12 @@ def _prefix_pairs(probes: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFr
     """
 
     def postings(rows: DataFrame) -> DataFrame:
-        def posting(token: Column, position: Column) -> Column:
-            passed = F.slice("prefix", 1, F.least(position, F.lit(_COUNTED_EXACTLY)))
-            rest = F.aggregate(passed, F.col("bitmap"), _toggle)
-            return F.struct(token.alias("token"), (F.col("size") - position).alias("left"), rest.alias("bitmap"))
-
-        return rows.select(*_PLACE, "size", F.inline(F.transform("prefix", posting)))
+        # Written out term by term, because Spark compiles this but would interpret a lambda.
+        position, rest = F.col("position"), F.col("bitmap")
+        for before in range(_COUNTED_EXACTLY):
+            rest = rest.bitwiseXOR(F.when(position > before, _bit(F.get("prefix", before))).otherwise(0))
+        tokens = rows.select("*", F.posexplode("prefix").alias("position", "token"))
+        return tokens.select(*_PLACE, "size", "token", (F.col("size") - position).alias("left"), rest.alias("bitmap"))
 
     positions = (F.col(f"{side}size") - F.col(f"{side}left") for side in ("", "earlier_"))
     passed = sum(F.least(position, F.lit(_COUNTED_EXACTLY)) for position in positions)
