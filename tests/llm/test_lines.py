@@ -58,6 +58,13 @@ def test_odd_rows_and_exact_ties(spark):
     assert {row[2:7] for row in found} == {("extra",) * 5}
 
 
+def test_words_end_at_any_ascii_white_space_and_at_no_other(spark):
+    spaces = [" ", "\t", "\r", "\f", "\v", " \t\r", "\N{NO-BREAK SPACE}"]
+    text = "\n".join(space.join(["red", "green", "blue"]) for space in spaces)
+
+    assert dedup_lines(documents(spark, [(1, text)])).first().removed_lines == [1, 2, 3, 4, 5]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
 
