@@ -1,6 +1,7 @@
 """Documents scored by the cross-entropy difference of two n-gram models (Moore and Lewis, 2010)."""
 
 import string
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -11,29 +12,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringload.functions.columns import column
-from ringload.llm.arrays import offsets_of, runs_of, scramble, text_blocks
-from ringload.llm.exchange import exchange, id_arrays, ids_from, pack, unpack
+from ringload.llm.arrays import binaries_of, bytes_of, offsets_of, runs_of, scramble
+from ringload.llm.exchange import exchange, id_arrays, ids_from, pack, skewed_arrays, skewed_from, unpack
 from ringload.llm.frames import Workspace, keep, text_of
 
 _BLOCK_BYTES = 4 * 2**20
+_TEXT_BYTES_PER_BUCKET = 32 * 2**20
 _GRAMS_PER_BUCKET = 2_000_000
-# Word numbers begin above zero, so that n-grams of different lengths never pack to the same key.
+# Word numbers begin above zero, which pads the shorter n-grams.
 _START, _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3, 4
+_NUMBERED = "state binary, tokens array<long>, ends array<long>, unknown array<long>, bucket_words map<long, long>"
 _SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double"
 
 
-class Unigrams(NamedTuple):
-    """The shared vocabulary, and by word number the counts in the target (row 0) and the background (row 1)."""
+class Totals(NamedTuple):
+    """The size of the vocabulary, and the corpus's tokens, end marks and unknown words in target and background."""
 
-    words: pa.Array
+    words: int
+    tokens: np.ndarray
+    ends: np.ndarray
+    unknown: np.ndarray
+
+
+class Block(NamedTuple):
+    """Texts as ``numbers``, which are places in ``words``, the corpus-wide numbers of the block's own words.
+
+    ``counts`` holds how often the corpus has each of these in the target (row 0) and the background (row 1).
+    """
+
+    doc_ids: pa.Array
+    in_target: np.ndarray
+    lengths: np.ndarray
+    numbers: np.ndarray
+    words: np.ndarray
     counts: np.ndarray
 
+    def packed(self) -> bytes:
+        rows = (*id_arrays(self.doc_ids), self.in_target, self.lengths)
+        return pack(*rows, np.diff(self.words, prepend=0), *self.counts, *skewed_arrays(self.numbers))
+
+    @classmethod
+    def unpacked(cls, state: bytes) -> "Block":
+        arrays = unpack(state)
+        doc_ids, missing, in_target, lengths, steps, *counts = (array.astype(np.int64) for array in arrays[:-3])
+        numbers = skewed_from(*arrays[-3:]).astype(np.int64)
+        return cls(ids_from(doc_ids, missing), in_target, lengths, numbers, np.cumsum(steps), np.array(counts))
+
 
 def score_documents(
     documents: DataFrame,
     target_ids: DataFrame,
     order: int = 2,
-    vocabulary_size: int = 2**18,
     prior: float = 200.0,
     block_bytes: int = _BLOCK_BYTES,
     id_col: str = "doc_id",
@@ -43,9 +72,9 @@ def score_documents(
 
     The target model counts the documents whose id is in ``target_ids``, and the background model counts all.
     They are matched: both have the same ``order``, vocabulary and smoothing, and background counts are scaled to
-    the size of the target. The vocabulary holds the most frequent words of the corpus that occur twice or more,
-    at most ``vocabulary_size``, which bounds its broadcast; all others are one unknown word. Longer n-grams are
-    all counted and stay distributed. Each order backs off to the one below with the weight of ``prior`` counts.
+    the size of the target. The vocabulary holds every word that the corpus has twice or more; all others are one
+    unknown word. Words and longer n-grams are counted exactly and stay distributed: a block of documents looks
+    up only its own. Each order backs off to the one below with the weight of ``prior`` counts.
     A document is scored without its own counts, so belonging to the target gains it nothing.
 
     Returns for each row ``doc_id``, ``n_tokens`` (its words and an end mark), ``target_loss`` and
@@ -55,92 +84,126 @@ def score_documents(
     A null or empty text is the end mark alone. Repeated rows each count and each get a score; repeated or null
     target ids add nothing. With no target text, the target model is uniform. Other columns are ignored.
     """
-    if order < 1 or (vocabulary_size + _FIRST_WORD) ** order >= 2**63:
-        raise ValueError("an n-gram must fit 63 bits: lower order or vocabulary_size")
+    if order < 1:
+        raise ValueError("order must be at least 1")
     spark = documents.sparkSession
     targets = target_ids.select(column(id_col).cast("long").alias("doc_id"), F.lit(True).alias("target")).distinct()
     rows = documents.select(column(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
     with Workspace(spark) as space:
         marked = rows.join(targets.hint("shuffle_hash"), "doc_id", "left").fillna({"target": False})
         texts = space.save(marked.withColumn("text", F.make_valid_utf8("text")))
-        fitted = _count_unigrams(texts, vocabulary_size, block_bytes, space)
-        bucket_count = 1 + int(fitted.counts[1].sum()) * (order - 1) // _GRAMS_PER_BUCKET
-        shared = spark.sparkContext.broadcast(tuple(fitted))
-
-        def ask(block: pa.RecordBatch) -> tuple[bytes, dict[int, bytes]]:
-            unigrams = Unigrams(*shared.value)
-            numbers, lengths = _numbered(block["text"], unigrams.words)
-            in_target = block["target"].to_numpy(zero_copy_only=False).astype(np.uint8)
-            keys, places = _distinct_grams(numbers, lengths, order, unigrams)
-            weights = np.broadcast_to(np.repeat(in_target, lengths), places.shape)
-            counts = [np.bincount(places.ravel(), w, len(keys)).astype(np.int64) for w in (weights.ravel(), None)]
+        numbered = space.save(_number_words(texts, block_bytes))
+        space.release(texts)
+        corpus = _corpus_totals(numbered)
+        bucket_count = 1 + int(corpus.tokens[1]) * (order - 1) // _GRAMS_PER_BUCKET
+
+        def ask(saved: pa.RecordBatch) -> tuple[bytes, dict[int, bytes]]:
+            state = saved["text"][0].as_py()
+            block = Block.unpacked(state)
+            grams, places = _distinct_grams(block, order)
+            weights = np.broadcast_to(np.repeat(block.in_target, block.lengths), places.shape)
+            counts = [np.bincount(places.ravel(), w, grams.shape[1]).astype(np.int64) for w in (weights.ravel(), None)]
             messages = {
-                bucket: pack(np.diff(keys[chosen], prepend=0), counts[0][chosen], counts[1][chosen])
-                for bucket, chosen in runs_of(_homes(keys, bucket_count))
+                bucket: pack(np.diff(grams[0, chosen], prepend=0), *grams[1:, chosen], *(c[chosen] for c in counts))
+                for bucket, chosen in runs_of(_homes(grams, bucket_count))
             }
-            return pack(*id_arrays(block["doc_id"]), in_target, lengths, numbers), messages
+            return state, messages
 
         def finish(state: bytes, replies: dict[int, bytes]) -> pa.Table:
-            unigrams = Unigrams(*shared.value)
-            doc_ids, missing, in_target, lengths, numbers = (array.astype(np.int64) for array in unpack(state))
-            keys, places = _distinct_grams(numbers, lengths, order, unigrams)
-            totals = np.zeros((2, len(keys)), np.int64)
-            for bucket, chosen in runs_of(_homes(keys, bucket_count)):
+            block = Block.unpacked(state)
+            grams, places = _distinct_grams(block, order)
+            totals = np.zeros((2, grams.shape[1]), np.int64)
+            for bucket, chosen in runs_of(_homes(grams, bucket_count)):
                 totals[:, chosen] = unpack(replies[bucket])
-            losses = _losses(numbers, lengths, in_target, places, totals, unigrams, prior)
+            losses = _losses(block, places, totals, corpus, prior)
             names = ["doc_id", "n_tokens", "target_loss", "background_loss"]
-            return pa.table([ids_from(doc_ids, missing), lengths, *losses], names)
+            return pa.table([block.doc_ids, block.lengths, *losses], names)
 
-        scores = keep(exchange(texts, block_bytes, ask, _total_counts, finish, _SCORES))
+        # Each saved row is a whole block already, so no two are put together.
+        scores = keep(exchange(numbered.select(F.col("state").alias("text")), 1, ask, _total_counts, finish, _SCORES))
     return scores.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The words that the texts use, possibly with repeats; the word at each position; and the text of each."""
+    """The distinct words that the texts use, frequent ones first; the word at each position; and the text of each."""
     split = pc.ascii_split_whitespace(texts)
     coded = split.flatten().dictionary_encode()
-    words = pc.utf8_lower(pc.utf8_trim(coded.dictionary, string.punctuation))
-    positions = coded.indices.to_numpy()
-    real = pc.binary_length(words).to_numpy()[positions] > 0
-    return words, positions[real], pc.list_parent_indices(split).to_numpy()[real]
-
-
-def _count_unigrams(texts: DataFrame, vocabulary_size: int, block_bytes: int, space: Workspace) -> Unigrams:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, block_bytes):
-            words, positions, owners = _words(block["text"])
-            in_target = block["target"].to_numpy(zero_copy_only=False)[owners]
-            counts = [np.bincount(chosen, minlength=len(words)) for chosen in (positions[in_target], positions)]
-            yield pa.record_batch([words, *counts], ["word", "target", "background"])
-
-    sums = [F.sum(name).alias(name) for name in ("target", "background")]
-    by_block = texts.mapInArrow(count, "word string, target long, background long")
-    counted = space.save(by_block.groupBy("word").agg(*sums))
-    # A corpus of n words has fewer than sqrt(2n) different counts.
-    histogram = counted.groupBy(F.col("background").alias("times")).agg(F.count("*").alias("words"), *sums).collect()
-    size, least = 0, np.iinfo(np.int64).max
-    for row in sorted(histogram, reverse=True):
-        size += row.words
-        if size > vocabulary_size or row.times < 2:
-            break
-        least = row.times
-    chosen = counted.where(F.col("background") >= least).toArrow()
-    chosen = chosen.sort_by([("background", "descending"), ("word", "ascending")])
-    ends = texts.agg(F.count_if("target"), F.count("*")).first()
-    counts = np.zeros((2, _FIRST_WORD + len(chosen)), np.int64)
-    for model, name in enumerate(("target", "background")):
-        counts[model, _FIRST_WORD:] = chosen[name].to_numpy()
-        counts[model, _UNKNOWN] = sum(row[name] for row in histogram) - counts[model].sum()
-        counts[model, _END] = ends[model]
-    return Unigrams(chosen["word"].combine_chunks(), counts)
-
-
-def _numbered(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The word numbers of all texts, each text closed by the end mark, and the length of each."""
-    words, positions, owners = _words(texts)
-    numbers = pc.index_in(words, value_set=vocabulary).fill_null(_UNKNOWN - _FIRST_WORD).to_numpy() + _FIRST_WORD
-    lengths = np.bincount(owners, minlength=len(texts))
-    return np.insert(numbers[positions], offsets_of(lengths)[1:], _END).astype(np.int64), lengths + 1
+    plain = pc.utf8_lower(pc.utf8_trim(coded.dictionary, string.punctuation)).dictionary_encode()
+    positions = plain.indices.to_numpy()[coded.indices.to_numpy()]
+    real = pc.binary_length(plain.dictionary).to_numpy()[positions] > 0
+    counts = np.bincount(positions[real], minlength=len(plain.dictionary))
+    ranking = np.argsort(-counts, kind="stable")
+    words = plain.dictionary.take(ranking[: np.count_nonzero(counts)]).cast(pa.binary())
+    return words, np.argsort(ranking)[positions[real]], pc.list_parent_indices(split).to_numpy()[real]
+
+
+def _number_words(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """One row per block of texts: the packed :class:`Block`, and its share of the :class:`Totals`."""
+    bucket_count = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _TEXT_BYTES_PER_BUCKET
+
+    def ask(block: pa.RecordBatch) -> tuple[bytes, dict[int, bytes]]:
+        words, positions, owners = _words(block["text"])
+        in_target = block["target"].to_numpy(zero_copy_only=False)
+        counts = [np.bincount(chosen, minlength=len(words)) for chosen in (positions[in_target[owners]], positions)]
+        homes = np.fromiter(map(zlib.crc32, words.to_pylist()), np.int64, len(words)) % bucket_count
+        messages = {}
+        for bucket, chosen in runs_of(homes):
+            data, offsets = bytes_of(words.take(chosen))
+            messages[bucket] = pack(data, np.diff(offsets), counts[0][chosen], counts[1][chosen])
+        rows = (*id_arrays(block["doc_id"]), in_target.astype(np.uint8), np.bincount(owners, minlength=len(block)))
+        return pack(*rows, homes, *skewed_arrays(positions)), messages
+
+    def finish(state: bytes, replies: dict[int, bytes]) -> pa.Table:
+        doc_ids, missing, in_target, lengths, homes, *positions = unpack(state)
+        # For each mark and each of the block's words: its number and its two counts.
+        found, bucket_words = np.zeros((3, _FIRST_WORD + len(homes)), np.int64), {}
+        found[0, :_FIRST_WORD] = range(_FIRST_WORD)
+        for bucket, chosen in runs_of(homes):
+            ranks, *counts, size = (array.astype(np.int64) for array in unpack(replies[bucket]))
+            numbers = np.where(counts[1] > 1, _FIRST_WORD + ranks * bucket_count + bucket, _UNKNOWN)
+            found[:, _FIRST_WORD + chosen], bucket_words[bucket] = [numbers, *counts], int(size[0])
+        words, first, places = np.unique(found[0], return_index=True, return_inverse=True)
+        numbers = np.insert(places[_FIRST_WORD + skewed_from(*positions)], offsets_of(lengths)[1:], _END)
+        lengths = lengths.astype(np.int64) + 1
+        block = Block(ids_from(doc_ids, missing), in_target, lengths, numbers, words, found[1:, first])
+        models = (numbers[np.repeat(in_target > 0, lengths)], numbers)
+        shares = {
+            "tokens": [len(tokens) for tokens in models],
+            "ends": [np.count_nonzero(tokens == _END) for tokens in models],
+            "unknown": [np.count_nonzero(tokens == _UNKNOWN) for tokens in models],
+        }
+        return pa.table(
+            {
+                "state": [block.packed()],
+                **{name: pa.array([pair], pa.list_(pa.int64())) for name, pair in shares.items()},
+                "bucket_words": pa.array([list(bucket_words.items())], pa.map_(pa.int64(), pa.int64())),
+            }
+        )
+
+    return exchange(texts, block_bytes, ask, _rank_words, finish, _NUMBERED)
+
+
+def _rank_words(messages: list[bytes]) -> Iterator[bytes]:
+    """Tell each block the ranks and total counts of its words in a bucket, and how many words the bucket keeps.
+
+    Ranks go by count and then by word, so they do not depend on the order of the messages.
+    """
+    parts = [unpack(message) for message in messages]
+    coded = pa.concat_arrays([binaries_of(part[0], offsets_of(part[1])) for part in parts]).dictionary_encode()
+    places = coded.indices.to_numpy()
+    totals = [np.bincount(places, np.concatenate([part[n] for part in parts])).astype(np.int64) for n in (2, 3)]
+    ranking = pa.table({"count": totals[1], "word": coded.dictionary})
+    ranks = np.argsort(pc.sort_indices(ranking, [("count", "descending"), ("word", "ascending")]).to_numpy())
+    known = totals[1] > 1
+    ranks, size = np.where(known, ranks, 0), np.array([np.count_nonzero(known)])
+    for chosen in np.split(places, np.cumsum([len(part[1]) for part in parts])[:-1]):
+        yield pack(ranks[chosen], totals[0][chosen], totals[1][chosen], size)
+
+
+def _corpus_totals(numbered: DataFrame) -> Totals:
+    words = numbered.select(F.explode("bucket_words")).distinct().agg(F.sum("value")).first()[0]
+    pairs = [F.array(*(F.coalesce(F.sum(F.col(name)[n]), F.lit(0)) for n in (0, 1))) for name in Totals._fields[1:]]
+    return Totals(words or 0, *map(np.array, numbered.agg(*pairs).first()))
 
 
 def _previous(values: np.ndarray, lengths: np.ndarray, at_start) -> np.ndarray:
@@ -150,53 +213,64 @@ def _previous(values: np.ndarray, lengths: np.ndarray, at_start) -> np.ndarray:
     return shifted
 
 
-def _distinct_grams(numbers: np.ndarray, lengths: np.ndarray, order: int, unigrams: Unigrams):
-    """The sorted keys of all n-grams from two words up, and for each length the key that ends at each position."""
-    base, grams, earlier = unigrams.counts.shape[1], [numbers], numbers
-    for length in range(1, order):
-        earlier = _previous(earlier, lengths, _START)
-        grams.append(grams[-1] + earlier * base**length)
-    keys, places = np.unique(np.array(grams[1:], np.int64), return_inverse=True)
-    return keys, places.reshape(order - 1, len(numbers))
+def _distinct_columns(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of a matrix of word numbers, sorted, and the place of each column among them."""
+    keys = grams[0]
+    for numbers in grams[1:]:
+        base = int(numbers.max(initial=0)) + 1
+        # Ranks take the place of keys that would outgrow 63 bits, so any order fits any vocabulary.
+        if (int(keys.max(initial=0)) + 1) * base >= 2**63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys * base + numbers
+    keys, places = np.unique(keys, return_inverse=True)
+    examples = np.empty(len(keys), np.int64)
+    examples[places] = np.arange(len(places))
+    return grams[:, examples], places
+
+
+def _distinct_grams(block: Block, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams from two words up as sorted columns, and for each length the one that ends at each position."""
+    grams, earlier = np.zeros((order, order - 1, len(block.numbers)), np.int64), block.numbers
+    for back in range(order):
+        grams[order - 1 - back, max(back - 1, 0) :] = earlier
+        earlier = _previous(earlier, block.lengths, _START)
+    distinct, places = _distinct_columns(grams.reshape(order, -1))
+    return block.words[distinct], places.reshape(grams.shape[1:])
 
 
-def _homes(keys: np.ndarray, bucket_count: int) -> np.ndarray:
-    return (scramble(keys) % np.uint64(bucket_count)).astype(np.min_scalar_type(bucket_count))
+def _homes(grams: np.ndarray, bucket_count: int) -> np.ndarray:
+    mixed = np.zeros(grams.shape[1], np.uint64)
+    for numbers in grams:
+        mixed = scramble(mixed + numbers.astype(np.uint64))
+    return (mixed % np.uint64(bucket_count)).astype(np.min_scalar_type(bucket_count))
 
 
 def _total_counts(messages: list[bytes]) -> Iterator[bytes]:
     """Sum a bucket's counts over all blocks, and tell each block the totals of its own n-grams."""
     parts = [unpack(message) for message in messages]
-    _, places = np.unique(np.concatenate([np.cumsum(part[0], dtype=np.int64) for part in parts]), return_inverse=True)
-    totals = [np.bincount(places, np.concatenate([part[n] for part in parts])).astype(np.int64) for n in (1, 2)]
+    _, places = _distinct_columns(np.hstack([[np.cumsum(part[0], dtype=np.int64), *part[1:-2]] for part in parts]))
+    totals = [np.bincount(places, np.concatenate([part[n] for part in parts])).astype(np.int64) for n in (-2, -1)]
     for chosen in np.split(places, np.cumsum([len(part[0]) for part in parts])[:-1]):
         yield pack(totals[0][chosen], totals[1][chosen])
 
 
-def _losses(
-    numbers: np.ndarray,
-    lengths: np.ndarray,
-    in_target: np.ndarray,
-    places: np.ndarray,
-    totals: np.ndarray,
-    unigrams: Unigrams,
-    prior: float,
-) -> list[np.ndarray]:
+def _losses(block: Block, places: np.ndarray, totals: np.ndarray, corpus: Totals, prior: float) -> list[np.ndarray]:
     """Mean bits per token of each text under the target and the background model."""
+    numbers, lengths, in_target, unigrams = block.numbers, block.lengths, block.in_target, block.counts.copy()
+    unigrams[:, _END], unigrams[:, _UNKNOWN] = corpus.ends, corpus.unknown
     owners = np.repeat(np.arange(len(lengths)), lengths)
     repeats = []
     for keys in (numbers, *places):
         _, which, times = np.unique(owners * (keys.max() + 1) + keys, return_inverse=True, return_counts=True)
         repeats.append(times[which])
-    sizes, losses = unigrams.counts.sum(axis=1), []
+    sizes, outcomes, losses = corpus.tokens, corpus.words + _FIRST_WORD - _END, []
     for model, counted in enumerate((in_target, np.ones_like(in_target))):
         scale, own = (sizes[0] / sizes[model] if sizes[0] else 1.0), counted[owners]
-        count = unigrams.counts[model][numbers] - own * repeats[0]
-        outcomes = unigrams.counts.shape[1] - _END
+        count = unigrams[model][numbers] - own * repeats[0]
         chance = (scale * count + 1) / (scale * (sizes[model] - own * lengths[owners]) + outcomes)
         for keys, times in zip(places, repeats[1:]):
             # Every n-gram but one that ends a text is followed by a token, so its count is that of the context.
-            context = _previous(count, lengths, unigrams.counts[model, _END] - counted)
+            context = _previous(count, lengths, corpus.ends[model] - counted)
             count = totals[model][keys] - own * times
             chance = (scale * count + prior * chance) / (scale * context + prior)
         losses.append(np.bincount(owners, -np.log2(chance)) / lengths)

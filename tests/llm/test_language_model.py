@@ -12,14 +12,13 @@ from tests.llm.samples import documents, odd_rows, prose
 PRIOR = 200.0
 
 
-def plain_losses(rows, targets, order, vocabulary_size):
+def plain_losses(rows, targets, order):
     """Both models by counting in dictionaries, leaving each document out of its own score."""
     split = [
         [word.decode().strip(string.punctuation).lower() for word in (text or "").encode().split()] for _, text in rows
     ]
     counts = Counter(word for words in split for word in words if word)
-    least = next(n for n in range(2, 10**6) if sum(count >= n for count in counts.values()) <= vocabulary_size)
-    known = {word for word, count in counts.items() if count >= least}
+    known = {word for word, count in counts.items() if count >= 2}
     texts = [
         ["<s>"] * order + [word if word in known else "<?>" for word in words if word] + ["</s>"] for words in split
     ]
@@ -56,9 +55,10 @@ def ids(spark, values):
     return spark.createDataFrame([(value,) for value in values], "doc_id long")
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
+@pytest.mark.parametrize("order", [1, 2, 3, 8])
 def test_losses_equal_brute_force(spark, monkeypatch, order):
     monkeypatch.setattr(language_model, "_GRAMS_PER_BUCKET", 20_000)
+    monkeypatch.setattr(language_model, "_TEXT_BYTES_PER_BUCKET", 100_000)
     chance = random.Random(1)
     rows = [
         row for row in odd_rows() if "İ" not in (row[1] or "")
@@ -66,17 +66,29 @@ def test_losses_equal_brute_force(spark, monkeypatch, order):
     targets = {-5, 3, *range(100, 180, 3)}
     frame = documents(spark, rows, ("target", "score"))
 
-    scores = score_documents(frame, ids(spark, [*targets, 3, None]), order, vocabulary_size=300, block_bytes=3000)
+    scores = score_documents(frame, ids(spark, [*targets, 3, None]), order, block_bytes=3000)
 
     def key(row):
         return row[0] or 0, row[1]
 
     for found, expected in zip(
-        sorted(scores.collect(), key=key), sorted(plain_losses(rows, targets, order, 300), key=key), strict=True
+        sorted(scores.collect(), key=key), sorted(plain_losses(rows, targets, order), key=key), strict=True
     ):
         assert found[:4] == pytest.approx(expected) and found.score == found.target_loss - found.background_loss
 
 
+def test_rare_words_count_however_large_the_vocabulary(spark):
+    size = 2**18 + 1000
+    common = [" ".join(f"w{n}" for n in range(start, size, 20)) for start in range(20)]
+    rows = list(enumerate(["ours", "ours", "theirs", "theirs", "once", *common * 3]))
+    scores = {row.doc_id: row for row in score_documents(documents(spark, rows), ids(spark, [0]), order=1).collect()}
+    # The target is one word and its end mark. The outcomes are all repeated words, the unknown one and that mark.
+    outcomes = size + 2 + 2
+    assert scores[1].target_loss == pytest.approx(math.log2((2 + outcomes) / 2), rel=1e-12)
+    assert scores[2].target_loss == pytest.approx(scores[1].target_loss + 0.5, rel=1e-12)
+    assert scores[1].score < scores[2].score
+
+
 def test_unlabelled_documents_in_the_target_style_score_lowest(spark):
     chance = random.Random(2)
 
