@@ -18,6 +18,11 @@ class Features(NamedTuple):
     def with_column(self, values: np.ndarray) -> "Features":
         return self._replace(dense=np.column_stack([self.dense, values]))
 
+    def only(self, chosen: np.ndarray) -> "Features":
+        """Without the sparse columns for which ``chosen`` is false."""
+        kept, numbers = chosen[self.columns], np.cumsum(chosen) - 1
+        return Features(self.rows[kept], numbers[self.columns[kept]], self.values[kept], int(chosen.sum()), self.dense)
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         sparse = np.bincount(self.rows, self.values * weights[self.columns], len(self.dense))
         return sparse + self.dense @ weights[self.width :]

@@ -3,6 +3,7 @@
 import string
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from ringload.functions.columns import column, quoted
 from ringload.llm.arrays import binaries_of, bytes_of, lists_of, scramble, text_blocks
 from ringload.llm.frames import Workspace, text_of
 from ringload.llm.linear import Features, fit_logistic, probabilities
+from ringload.llm.selection import choose_columns
 
 # Words that put a toxic text into a category, for corpora whose labels say only whether it is toxic.
 CATEGORY_SEEDS = {
@@ -25,8 +27,6 @@ CATEGORY_SEEDS = {
 _BLOCK_BYTES = 4 * 2**20
 # The beginnings of a word are terms too, so that the model knows inflections that it has not seen.
 _STEM_LENGTHS = (4, 6)
-# A G statistic that chance exceeds about once in 15,000 terms.
-_MIN_EVIDENCE = 16.0
 # A term must multiply the odds of a category by this. Common words would pass the test for length alone.
 _MIN_ODDS_RATIO = 4.0
 # The value of the constant feature. A large one needs only a small weight, which the penalty hardly touches.
@@ -79,7 +79,8 @@ def fit_chain(
     """Train a chain on texts with one 0/1 or boolean column per category, in the order of ``categories``.
 
     At most ``max_rows`` distinct texts, chosen by hash, are used. Spark counts their terms and picks the
-    ``max_terms`` that are most surely tied to a category; only counts of these are collected. A link is
+    ``max_terms`` that are most surely tied to a category; only counts of these are collected. How much evidence
+    they need to enter the model is chosen by out-of-fold F1 (see :func:`choose_columns`). A link is
     trained on the out-of-fold probabilities of the links before it, which are as imperfect as those it will
     meet later. Its threshold is the one with the best out-of-fold F1.
 
@@ -102,6 +103,8 @@ def fit_chain(
     entries = (pc.list_parent_indices(found), found.flatten(), pc.list_flatten(counted["counts"]))
     features = _features(*(part.to_numpy() for part in entries), len(counted), len(terms))
     fold_of = scramble(counted["key"].to_numpy()) % np.uint64(folds)
+    chosen = choose_columns(features, [counted[name].to_numpy().astype(float) for name in names], fold_of, penalty)
+    features, terms = features.only(chosen), tuple(compress(terms, chosen))
     weights, thresholds = [], []
     for name in names:
         labels, out_of_fold = counted[name].to_numpy().astype(float), np.zeros(len(counted))
@@ -179,7 +182,7 @@ def _features(rows: np.ndarray, columns: np.ndarray, counts: np.ndarray, height:
 
 
 def _telling_terms(sample: DataFrame, names: list[str], max_terms: int) -> tuple[str, ...]:
-    """The terms whose texts are positive in some category more often than chance explains."""
+    """The terms whose texts are positive in some category far more often than others, the surest first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
@@ -195,7 +198,7 @@ def _telling_terms(sample: DataFrame, names: list[str], max_terms: int) -> tuple
     totals = sample.mapInArrow(count, schema).groupBy("term").agg(*(F.sum(n).alias(n) for n in ["texts", *names]))
     evidence = [_evidence(F.col(n), F.col("texts"), share) for n, share in zip(names, shares) if share and share < 1]
     ranked = totals.withColumn("evidence", F.greatest(F.lit(0.0), F.lit(0.0), *evidence))
-    best = ranked.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(max_terms)
+    best = ranked.where(F.col("evidence") > 0).orderBy(F.desc("evidence"), "term").limit(max_terms)
     return tuple(row.term for row in best.collect())
 
 

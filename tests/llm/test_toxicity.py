@@ -35,6 +35,15 @@ def test_held_out_categories_are_predicted(spark, chain):
         assert row.toxicity.rejected == row.toxic
 
 
+def test_a_language_with_few_labels_is_learnt(spark):
+    chance = random.Random(5)
+    # Made up: the only four toxic texts of another language, too few for a significant test.
+    few = [(1000 + n, f"{prose(chance, 8)} vlorpat, kwazzik vlorpat kwazzik", 1, 0, 1) for n in range(4)]
+    trained = fit_chain(spark.createDataFrame([*labelled_rows(300, 6), *few], LABELLED), ["insult", "toxic"])
+    unseen = documents(spark, [(1, "w1 kwazzik kwazzik vlorpat w2 vlorpat"), (2, "w1 w2"), (3, "")])
+    assert sorted(row.doc_id for row in drop_toxic(unseen, trained).collect()) == [2, 3]
+
+
 def test_later_links_weigh_the_earlier_probabilities(chain):
     assert [len(weights) - len(chain.terms) for weights in chain.weights] == [1, 2, 3]
     assert (chain.weights[-1][-2:] > 0).all()
