@@ -21,7 +21,6 @@ _BLOCK_NODES = 8192
 _BLOCK_QUERIES = 256
 _SEED_GROUP_NODES = 512
 _ENTRY_NODES = 32
-_SETTLED_SHARE = 0.01
 _MODULUS, _MULTIPLIER = 2**31 - 1, 950_706_376
 
 
@@ -37,7 +36,6 @@ class NeighbourGraph(NamedTuple):
 def build_graph(
     embeddings: DataFrame,
     degree: int = 32,
-    max_rounds: int = 8,
     min_change: float = 0.1,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -46,7 +44,7 @@ def build_graph(
 
     Nodes start with the best of two small random groups. Each round joins every node to the nodes that it
     points to or is pointed to by, proposes these to one another, and keeps the best edges. The rounds end when
-    less than ``min_change`` of the edges are new. Each round is written to the shared folder.
+    less than ``min_change`` of the edges are new, or none is. Each round is written to the shared folder.
 
     Copies of a vector are one node. Vectors that are null, zero or hold a null or non-finite value take no part,
     nor do rows without an id or vectors of another length than the most common one. Rows that share an id count
@@ -71,11 +69,12 @@ def build_graph(
         groups = [F.struct(F.lit(salt), F.pmod(F.xxhash64("node", F.lit(salt)), group_count)) for salt in (1, 2)]
         seeded = nodes.withColumn("group", F.explode(F.array(*map(F.xxhash64, groups)))).groupBy("group")
         edges = space.save(best(seeded.applyInArrow(lambda group: kernels.compare_group(group, degree, scale), EDGES)))
-        for _ in range(max_rounds):
+        while True:
             proposals = _proposals(edges, nodes, degree, blocks, scale)
             previous, edges = edges, space.save(best(edges.withColumn("fresh", F.lit(False)).union(proposals)))
             space.release(previous)
-            if _share(edges, "fresh") < min_change:
+            changed = _share(edges, "fresh")
+            if changed < min_change or not changed:
                 break
         around = _circles(edges, degree).groupBy(F.col("pivot").alias("node"))
         adjacency = around.agg(F.collect_set("node").alias("neighbours"))
@@ -134,7 +133,7 @@ def search(
     """The ``k`` nearest rows found for each query: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
     All queries walk the graph together. Each keeps the ``beam`` best nodes that it has seen, and in every step
-    expands the best of them that it has not, until hardly any is left. It starts at a few fixed nodes and at the
+    expands the best of them that it has not, until none of its own is left. It starts at a few fixed nodes and at the
     row with its own id, which is never returned. The default beam grows with the root of the graph's size, as
     vectors without any structure need for a recall of 0.9; :func:`recall` tells whether a smaller one will do.
 
@@ -162,7 +161,7 @@ def search(
             )
             previous, beams = beams, space.save(advanced)
             space.release(previous)
-            if _share(beams, "fresh") < _SETTLED_SHARE:
+            if not _share(beams, "fresh"):
                 break
             wanted = _expanded(beams, graph.nodes, asking)
         found = beams.where(F.col("place") <= k).select("node", "neighbour", "score").toDF("query", "node", "score")

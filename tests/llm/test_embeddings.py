@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from ringload.llm import neighbours
 from ringload.llm.forest import link_near_duplicates
-from ringload.llm.neighbours import build_graph, recall, search
+from ringload.llm.neighbours import NeighbourGraph, build_graph, recall, search
 from tests.llm.samples import components
 
 WIDTH = 24
@@ -68,6 +68,23 @@ def test_search_finds_the_largest_inner_products(spark, monkeypatch):
     assert recall(graph, results, k=10) == pytest.approx(np.mean(hits))
 
 
+def test_a_slow_query_walks_on_after_the_others_have_settled(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_ENTRY_NODES", 0)
+    path = [(n, [1.0 + n, 0.0], [min(n + 1, 4)]) for n in range(5)]
+    islands = [(n, [0.0, float(n)], [n]) for n in range(100, 400)]
+    nodes = spark.createDataFrame(path + islands, "node long, vector array<float>, neighbours array<long>")
+    graph = NeighbourGraph(nodes, nodes.selectExpr("node as id", "node"), len(path + islands), 2)
+    found = search(graph, nodes.where("node = 0 or node >= 100"), k=1, id_col="node", vector_col="vector")
+    assert [tuple(row) for row in found.collect()] == [(0, 1, 4, 5.0)]
+
+
+def test_the_build_goes_on_while_edges_change(spark, monkeypatch):
+    shares = [1.0] * 8 + [0.0]
+    monkeypatch.setattr(neighbours, "_share", lambda *_: shares.pop(0))
+    build_graph(embeddings(spark, [(n, [1.0, float(n)], 0) for n in range(3)]))
+    assert not shares
+
+
 def test_few_rows_ties_and_unusable_vectors(spark):
     a, b = [1.0] + [0.0] * (WIDTH - 1), [0.0] * (WIDTH - 1) + [-2.0]
     rows = [(20, a, 0), (30, a, 0), (30, a, 0), (25, b, None), (21, [-1.0, *a[1:]], 0), (None, a, 0), (40, [1.0], 0)]
