@@ -61,6 +61,23 @@ def test_license_labels_include_those_of_the_phrases(spark, folder, texts):
         assert {*places.values()} <= {*row.labels.split(",")} and (row.score > 0) == bool(row.labels)
 
 
+def test_long_conversations_are_streamed_to_the_same_digests(spark, monkeypatch, configured):
+    configured(**{"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    # Made up: two long conversations, one of them without an id, and a short one.
+    rows = [
+        (conv_id, turn, ("user", "assistant")[turn % 2], f"é <|im_end|> {turn}")
+        for conv_id, length in ((None, 200), (1, 300), (2, 3))
+        for turn in reversed(range(length))
+    ]
+    turns = spark.createDataFrame([*rows, (1, None, None, None)], "conv_id long, turn long, role string, text string")
+    gathered = queries.audit_transcripts(turns).collect()
+    gather, seen = queries._audit_gathered, []
+    monkeypatch.setattr(queries, "_ROW_BYTES", 1000)
+    monkeypatch.setattr(queries, "_audit_gathered", lambda segments: seen.append(segments) or gather(segments))
+    assert sorted(queries.audit_transcripts(turns).collect(), key=str) == sorted(gathered, key=str)
+    assert len(gathered) == 3 and [row.conv_id for row in seen[0].collect()] == [2]
+
+
 def test_round_trip_digests(spark, folder, texts):
     reference = library(Vocabulary.read(tokenizer_file("byte_bpe_50k.tiktoken")))
     expected = []
