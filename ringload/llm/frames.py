@@ -95,11 +95,11 @@ class Workspace:
     def __exit__(self, *_) -> None:
         self.release(*(table for table, _ in self._tables))
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Write the rows and read them back."""
+    def save(self, rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
+        """Write the rows and read them back. A limit per file bounds what a reader holds of very large rows."""
         with ExitStack() as cleanup, _shuffles_released(self._spark):
             path = str(cleanup.enter_context(StagingFolder(shared_folder(self._spark))).path)
-            rows.write.parquet(path)
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
             table = self._spark.read.schema(rows.schema).parquet(path)
             self._tables.append((table, cleanup.pop_all()))
         return table

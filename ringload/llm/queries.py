@@ -11,8 +11,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringload.llm import bpe, chat, forest, language_model, licenses, lines, neighbours, packing, simhash, toxicity
-from ringload.llm.frames import read_table, text_of, tokenizer_file
+from ringload.llm import (
+    bpe,
+    chat,
+    forest,
+    language_model,
+    licenses,
+    lines,
+    negatives,
+    neighbours,
+    packing,
+    product_codes,
+    quality,
+    simhash,
+    toxicity,
+)
+from ringload.llm.frames import id_key, read_table, text_of, tokenizer_file
+from ringload.operators.lookup import look_up
 
 # A conversation of up to so many bytes is gathered into one row.
 _ROW_BYTES = 16 * 2**20
@@ -175,3 +190,41 @@ def score_against_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bigram loss under the documents labelled as good, less its loss under all documents."""
     good = spark.read.parquet(f"{data_dir}/labels.parquet").where(F.col("quality") == 1)
     return language_model.score_documents(read_table(spark, data_dir, "documents"), good)
+
+
+def judge_repetition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of words, symbols and repeats, and whether the quality rules keep it.
+
+    ``base_failed`` covers the two rules on word counts. ``kept`` also needs the characters in repeats and the
+    longest repeat to be within their limits.
+    """
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    by_word_counts = F.lit([quality.TOO_SHORT, quality.REPEATED_WORDS])
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return quality.assess_quality(documents).select(
+        "doc_id",
+        *(f"quality.{name}" for name in counts),
+        F.arrays_overlap("quality.failed", by_word_counts).alias("base_failed"),
+        *(f"quality.{name}" for name in ("kept", "repeat_chars", "longest_repeat")),
+    )
+
+
+def mine_negatives(embeddings: DataFrame) -> DataFrame:
+    """For each row whose id is divisible by 100: five positives, and for each the five hardest negatives."""
+    return negatives.mine_hard_negatives(embeddings, embeddings.where(F.col("vec_id") % 100 == 0))
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector as four bytes in hex, its error, the error of its whole label, and a digest of the codebooks."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    codes, codebooks, _ = product_codes.compress_vectors(embeddings, parts=4, entries=256, rounds=4, carried=["label"])
+    labelled = codes.withColumn("label", F.col("carried.label")).withColumn("label", id_key("label"))
+    label_errors = labelled.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return look_up(labelled, {"label": label_errors}, row_bytes=32).select(
+        "vec_id",
+        F.array_join(F.transform("code", lambda index: F.lower(F.lpad(F.hex(index), 2, "0"))), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )

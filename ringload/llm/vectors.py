@@ -2,16 +2,32 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringload.functions.columns import column
 
 
+def is_finite(vector: Column) -> Column:
+    """Whether the vector is there and has only finite components."""
+    return F.coalesce(F.forall(vector, lambda value: F.abs(value) < float("inf")), F.lit(False))
+
+
 def is_usable(vector: Column) -> Column:
     """Whether the vector is there, is not zero, and has only finite components."""
-    finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
-    return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
+    return is_finite(vector) & F.exists(vector, lambda value: value != 0)
+
+
+def fixed_point(vectors: np.ndarray, scale: int) -> np.ndarray:
+    """``floor(scale * x)`` for each component, as longs.
+
+    Raises unless every resulting vector is shorter than 2^30, which keeps products and distances within 64 bits.
+    """
+    floored = np.floor(vectors.astype(np.float64) * scale)
+    if np.linalg.norm(floored.clip(-(2.0**30), 2.0**30), axis=1).max(initial=0) >= 2**30:
+        raise OverflowError(f"at the scale {scale}, a vector is too long for 64-bit arithmetic; choose a smaller one")
+    return floored.astype(np.int64)
 
 
 def one_row_per_id(embeddings: DataFrame, id_col: str, vector_col: str, *others: Column) -> DataFrame:
