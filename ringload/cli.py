@@ -14,11 +14,10 @@ from ringload.plans.spec import TableSpec
 from ringload.session import build_session, size_shuffles
 from ringload.sources.cluster import HOSTS_SETTING, ClusterTable
 from ringload.sources.datasets import Dataset, dataset_size
-from ringload.sources.delivery import BUFFER_SETTING, RATE_SETTING, Throttle
+from ringload.sources.delivery import BUFFER_SETTING, RATE_SETTING
 from ringload.sources.table import KeyedTable
 
 
-
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "jobs":
@@ -60,7 +59,7 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
         for setting, value in {RATE_SETTING: options.mbits_per_second, BUFFER_SETTING: options.buffer_mib}.items():
             if value is not None:
                 spark.conf.set(setting, str(value))
-        result = bulk_export(source, table, Throttle.from_settings(spark), ranges=options.ranges, **choices)
+        result = bulk_export(source, table, ranges=options.ranges, verify=options.verify, **choices)
     else:
         result = append_export(source, table, writers=options.writers or SESSION_WRITERS, **choices)
     if result.skipped:
@@ -99,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     bulk.add_argument("--ranges", type=int, help="the number of runs; by default one per 256 MiB of input")
     bulk.add_argument("--mbits-per-second", type=float, help="required, here or as a Spark setting")
     bulk.add_argument("--buffer-mib", type=int, help="required, here or as a Spark setting")
+    bulk.add_argument("--verify", action="store_true", help="compare every delivered file with the staged one")
 
     append = commands.add_parser("append", parents=[export], help="upsert through a fixed number of writers")
     append.add_argument("--writers", type=int, help=f"by default {WRITERS_SETTING}, or else {DEFAULT_WRITERS}")

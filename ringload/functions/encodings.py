@@ -14,21 +14,50 @@ _UTF32 = {
     "UTF-32LE": (b"\xff\xfe\0\0", r"\A(?:(?:..(?!D[89A-F])..00|....0[1-9A-F]|....10)00)*+\z"),
     "UTF-32BE": (b"\0\0\xfe\xff", r"\A(?:00(?:00(?!D[89A-F])|0[1-9A-F]|10)....)*+\z"),
 }
+# How JSON without a mark begins, in hex digits: its first character is ASCII, so zero bytes stand around it.
+_ZERO_PATTERNS = {"UTF-32BE": "000000__", "UTF-32LE": "__000000", "UTF-16BE": "00__%", "UTF-16LE": "__00%"}
+# Longest first, because the mark of UTF-32LE begins like that of UTF-16LE.
+_ALL_MARKS = {**{charset: mark for charset, (mark, _) in _UTF32.items()}, **_BYTE_ORDER_MARKS}
+
+# As a charset: whichever :func:`detect_encoding` finds for each value.
+DETECT = "detect"
+
+
+def marked_encoding(data: Column) -> Column:
+    """The encoding of the longest byte-order mark that the bytes begin with; null without one."""
+    return F.coalesce(*(F.when(F.startswith(data, F.lit(mark)), charset) for charset, mark in _ALL_MARKS.items()))
+
+
+def detect_encoding(data: Column) -> Column:
+    """Whether JSON bytes are UTF-8, or UTF-16 or UTF-32 in either byte order; null for null.
+
+    A byte-order mark decides. Without one, the zeros among the first four bytes do (RFC 4627, section 3), and
+    anything else is UTF-8.
+    """
+    head = F.hex(F.substring(data, 1, 4))
+    by_zeros = (F.when(head.like(pattern), charset) for charset, pattern in _ZERO_PATTERNS.items())
+    return F.coalesce(marked_encoding(data), *by_zeros, F.when(data.isNotNull(), "UTF-8"))
 
 
 def decode_text(data: Column, charset: str = "UTF-8") -> Column:
     """Bytes as text; null if they are invalid in their encoding, never a replacement character.
 
     A byte-order mark selects UTF-8, UTF-16LE or UTF-16BE and is dropped. Without one, ``charset``
-    says which of the three it is. UTF-32LE and UTF-32BE are never detected, because one of their marks
-    begins like that of UTF-16LE; when ``charset`` names one, all values are read as that.
+    says which of the three it is. When it names UTF-32LE or UTF-32BE, all values are read as that. With
+    ``"detect"``, each value may be in any of the five (see :func:`detect_encoding`).
     """
+    if charset == DETECT:
+        detected, marked = detect_encoding(data), marked_encoding(data).isNotNull()
+        texts = {name: decode_text(data, name) for name in _UTF32}
+        for name, mark in _BYTE_ORDER_MARKS.items():
+            texts[name] = _decode(F.substr(data, F.when(marked, len(mark) + 1).otherwise(1)), name)
+        return F.coalesce(*(F.when(detected == name, text) for name, text in texts.items()))
     if charset in _UTF32:
         mark, valid = _UTF32[charset]
         marked = F.when(F.startswith(data, F.lit(mark)), data).otherwise(F.concat(F.lit(mark), data))
         return F.when(F.hex(data).rlike(valid), F.decode(marked, "UTF-32"))
     if charset not in _BYTE_ORDER_MARKS:
-        raise ValueError(f"the charset must be one of {[*_BYTE_ORDER_MARKS, *_UTF32]}, not {charset!r}")
+        raise ValueError(f"the charset must be one of {[*_ALL_MARKS, DETECT]}, not {charset!r}")
     text = _decode(data, charset)
     for marked_charset, mark in _BYTE_ORDER_MARKS.items():
         after_mark = F.substr(data, F.lit(len(mark) + 1))

@@ -13,6 +13,7 @@ from ringload.operators.documents import (
     document_members,
     field_census,
     keep_undecoded,
+    recover_documents,
 )
 from ringload.operators.validation import Screened, key_fault, split_by_reason
 from ringload.plans.exports import bulk_export
@@ -59,6 +60,13 @@ def decode_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return stored.select("blob_id", OUTCOME, "step", "cart", "coupon")
 
 
+def recover_sessions(sessions: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Recover the text of sessions that clients saved in any Unicode encoding. Undecodable ones keep their bytes."""
+    recovered = recover_documents(sessions.select("blob_id", "doc_bytes"), "doc_bytes")
+    stored = _store_by_outcome(recovered, "doc_bytes", output_folder(sessions.sparkSession, out_dir) / "session_texts")
+    return stored.select("blob_id", "encoding", "has_mark", "doc", "is_object")
+
+
 def feedback_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every top-level member of every message, with its type and value, whatever the message's shape."""
     messages = read_input(spark, data_dir, "feedback_messages").select("msg_id", "payload").distinct()

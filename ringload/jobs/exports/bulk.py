@@ -15,7 +15,8 @@ from ringload.jobs.common import (
     output_folder,
 )
 from ringload.operators.conform import encode_structs
-from ringload.plans.exports import append_export, bulk_export, save_manifest
+from ringload.plans.exports import append_export, bulk_export
+from ringload.plans.manifest import read_manifest
 from ringload.plans.spec import TableSpec
 from ringload.sources.delivery import Throttle
 from ringload.sources.table import KeyedTable
@@ -69,11 +70,11 @@ def export_by_user_and_by_item(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def export_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None, ranges: int = 4) -> DataFrame:
-    """Write order lines as sorted runs and return the saved manifest of what each token range holds."""
+    """Write order lines as sorted runs and return the manifest that was gathered during that write."""
     table = KeyedTable(spark, output_folder(spark, out_dir), ORDER_LINES)
     lines = input_dataset(spark, data_dir, "lineitem")
-    bulk_export(lines, table, ranges=ranges)
-    return save_manifest(table, table.exports()[lines.name], ranges)
+    bulk_export(lines, table, throttle=None, ranges=ranges, manifest=True)
+    return read_manifest(table, table.exports()[lines.name], ranges)
 
 
 def export_sessions(

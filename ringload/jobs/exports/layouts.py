@@ -1,24 +1,27 @@
 """Jobs that lay recommendations out in files for a loader, and return them as they were stored."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringload.functions.tokens import RANGE_ID, TOKEN, with_token
-from ringload.jobs.common import LATEST_SCORING, RECOMMENDATIONS, input_path, output_folder, read_input
+from ringload.functions.tokens import RANGE_ID, TOKEN
+from ringload.jobs.common import LATEST_SCORING, RECOMMENDATIONS, input_dataset, input_path, output_folder, read_input
 from ringload.operators.layout import (
-    SESSION_WRITERS,
     PARTITION_MIB,
+    SESSION_WRITERS,
     partitions_for_size,
     repartition_by_size,
     repartition_for_writers,
     sort_partitions,
 )
-from ringload.operators.upsert import latest_by_key
-from ringload.operators.validation import split_rejects
-from ringload.session import run_together
+from ringload.plans.exports import bulk_export
 from ringload.sources.datasets import dataset_size
-from ringload.sources.outputs import produce_once, write_once
-from ringload.sources.runs import read_runs, with_stored_position, write_sorted_runs
+from ringload.sources.outputs import write_once
+from ringload.sources.runs import read_runs, with_stored_position
+from ringload.sources.table import KeyedTable
+
+RECOMMENDATION_RUNS = replace(RECOMMENDATIONS, name="recommendation_runs")
 
 
 def write_size_partitions(
@@ -53,13 +56,9 @@ def write_recommendation_runs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, ranges: int = 16
 ) -> DataFrame:
     """Write one row per key as sorted runs over disjoint token ranges, and return each row's place."""
-    folder, key = output_folder(spark, out_dir), RECOMMENDATIONS.primary_key
-    accepted, rejected = split_rejects(read_input(spark, data_dir, "user_recs"), RECOMMENDATIONS)
-    winners = latest_by_key(with_token(accepted, RECOMMENDATIONS.partition_key), [TOKEN, *key], LATEST_SCORING)
-    runs, _ = run_together(
-        spark,
-        lambda: produce_once(folder / "runs", lambda path: write_sorted_runs(winners, RECOMMENDATIONS, path, ranges)),
-        lambda: write_once(rejected.hint("rebalance"), folder / "quarantine"),
-    )
-    stored = with_stored_position(read_runs(spark, runs, winners.schema))
-    return stored.select(*key, TOKEN, RANGE_ID, "row_position")
+    table = KeyedTable(spark, output_folder(spark, out_dir), RECOMMENDATION_RUNS)
+    recs = input_dataset(spark, data_dir, "user_recs")
+    bulk_export(recs, table, throttle=None, order_by=LATEST_SCORING, ranges=ranges)
+    (folder,) = table.exports()[recs.name].folders
+    stored = with_stored_position(read_runs(spark, table.path / folder, table.stored_schema().add(TOKEN, "long")))
+    return stored.select(*RECOMMENDATIONS.primary_key, TOKEN, RANGE_ID, "row_position")

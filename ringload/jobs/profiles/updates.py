@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from ringload.jobs.common import LATEST_CHANGE, PROFILES, REPORT_TIME, input_dataset, output_folder, read_input
 from ringload.operators.expiry import live_cells
 from ringload.operators.history import change_counts, late_overwrites
+from ringload.operators.layout import partitions_for_size
 from ringload.operators.upsert import latest_by_key
 from ringload.operators.validation import loadable_rows
 from ringload.plans.exports import append_export
 from ringload.plans.series import append_by_day
+from ringload.sources.listing import stored_bytes
 from ringload.sources.table import KeyedTable
 
 PROFILE_STATE = replace(PROFILES, name="profile_state")
@@ -35,10 +37,12 @@ def append_profile_updates(spark: SparkSession, data_dir: str, out_dir: str | No
 def merge_profile_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the full profiles, upsert each day's updates, and write and return the merged table.
 
-    Updates carry only some columns. The others keep their values, or stay null for new users.
+    Updates carry only some columns. The others keep their values, or stay null for new users. The full export
+    lies in buckets, so the merge shuffles only the updates.
     """
     table = KeyedTable(spark, output_folder(spark, out_dir), PROFILES)
-    append_export(input_dataset(spark, data_dir, "user_profiles"), table, writers=None, order_by=LATEST_CHANGE)
+    profiles = input_dataset(spark, data_dir, "user_profiles")
+    append_export(profiles, table, order_by=LATEST_CHANGE, buckets=partitions_for_size(stored_bytes(profiles.location)))
     updates = read_input(spark, data_dir, FEED)
     append_by_day(updates, FEED, "export_day", table, store_day=False, writers=None, order_by=LATEST_CHANGE)
     table.compact()

@@ -23,9 +23,14 @@ def encode_structs(rows: DataFrame) -> DataFrame:
     return _convert(rows, rows.columns, (T.StructType,), lambda value, _: encode_container(value))
 
 
-def floor_times(rows: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
-    """Floor the times in the named columns, or in all, to the milliseconds that the store keeps."""
-    return _convert(rows, rows.columns if names is None else names, TIME_TYPES, floor_to_millis)
+def floor_times(rows: DataFrame, names: Iterable[str] | None = None, unless: Column | None = None) -> DataFrame:
+    """Floor the times in the named columns, or in all, to the store's milliseconds, except in rows with ``unless``."""
+
+    def floored(time: Column, data_type: T.DataType) -> Column:
+        value = floor_to_millis(time, data_type)
+        return value if unless is None else F.when(unless, time).otherwise(value)
+
+    return _convert(rows, rows.columns if names is None else names, TIME_TYPES, floored)
 
 
 def as_instants(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, StructType
 
 from ringload.functions.columns import column, columns, once
-from ringload.functions.encodings import decode_text
+from ringload.functions.encodings import DETECT, decode_text, detect_encoding, marked_encoding
 from ringload.functions.json_decoding import decode_json, json_members, member_fields
 from ringload.functions.json_encoding import encode_container
 
@@ -15,17 +15,20 @@ OUTCOME = "outcome"
 OK, MISSING, BAD_ENCODING, MALFORMED = "ok", "missing", "bad_encoding", "malformed"
 
 
-def decode_documents(rows: DataFrame, document: str, schema: StructType | str, strict: bool = False) -> DataFrame:
+def decode_documents(
+    rows: DataFrame, document: str, schema: StructType | str, strict: bool = False, charset: str = "UTF-8"
+) -> DataFrame:
     """Add the fields of the JSON object in a text or binary column, and an ``outcome``.
 
     The outcome is ``missing`` for a null document, ``bad_encoding`` for bytes that are invalid in
     their encoding, ``malformed`` for text that does not decode, else ``ok``. The fields are null
-    unless it is ``ok``. With ``strict``, any other outcome fails the job.
+    unless it is ``ok``. With ``strict``, any other outcome fails the job. ``charset`` is that of
+    ``decode_text``.
     """
     schema = DataType.fromDDL(schema) if isinstance(schema, str) else schema
     original = column(document)
     is_binary = isinstance(rows.schema[document].dataType, BinaryType)
-    texts = rows.withColumn("_text", once(decode_text(original)) if is_binary else original)
+    texts = rows.withColumn("_text", once(decode_text(original, charset)) if is_binary else original)
     decoded = texts.withColumn("_decoded", once(decode_json(F.col("_text"), schema, strict)))
     outcome = (
         F.when(original.isNull(), MISSING)
@@ -36,6 +39,19 @@ def decode_documents(rows: DataFrame, document: str, schema: StructType | str, s
     return decoded.select(*columns(rows.columns), outcome.alias(OUTCOME), "_decoded.*")
 
 
+def recover_documents(rows: DataFrame, document: str) -> DataFrame:
+    """Add what a binary column of JSON in unknown encodings holds, judged by the bytes alone.
+
+    That is the ``encoding``, whether the bytes begin with a byte-order mark (``has_mark``), the text ``doc`` without
+    it, whether that ``is_object``, and an ``outcome``: ``missing``, ``bad_encoding`` or, with a text, ``ok``.
+    """
+    original = column(document)
+    found = {"encoding": detect_encoding(original), "has_mark": marked_encoding(original).isNotNull()}
+    texts = rows.withColumns(found).withColumn("doc", once(decode_text(original, DETECT)))
+    outcome = F.when(original.isNull(), MISSING).when(F.col("doc").isNull(), BAD_ENCODING).otherwise(OK)
+    return texts.withColumns({"is_object": json_members(F.col("doc")).isNotNull(), OUTCOME: outcome})
+
+
 def keep_undecoded(decoded: DataFrame, document: str, also: Column | None = None) -> DataFrame:
     """Blank the original document where it was decoded, unless ``also`` holds, so that rejects keep it."""
     keep = F.col(OUTCOME) != OK

@@ -26,7 +26,7 @@ from ringload.plans.spec import TableSpec
 
 def expire_rows(rows: DataFrame, written_at: str, ttl_seconds: int | None, as_of: datetime) -> DataFrame:
     """The rows that expire strictly after ``as_of``. Rows without a write time were never written."""
-    if not _expires(ttl_seconds):
+    if not expires(ttl_seconds):
         return rows.where(column(written_at).isNotNull())
     # A comparison with a constant, which the scan can use to skip whole files.
     oldest = F.lit((epoch_seconds_of(as_of) - ttl_seconds + 1) * MICROS_PER_SECOND)
@@ -44,7 +44,7 @@ def live_rows(
     alive = expire_rows(rows, written_at, spec.ttl_seconds, as_of)
     winners = latest_by_key(alive, spec.primary_key, [written_at, *order_by])
     time_type = rows.schema[written_at].dataType
-    ttl = F.lit(spec.ttl_seconds if _expires(spec.ttl_seconds) else None).cast("long")
+    ttl = F.lit(spec.ttl_seconds if expires(spec.ttl_seconds) else None).cast("long")
     end = floor_div(epoch_micros(column(written_at), time_type), MICROS_PER_SECOND) + ttl
     return winners.withColumns(
         {
@@ -65,7 +65,7 @@ def live_cells(writes: Sequence[DataFrame], spec: TableSpec, written_at: str, as
 
 def expiry_schedule(rows: DataFrame, spec: TableSpec, written_at: str) -> DataFrame:
     """Per UTC day, the keys and whole partitions that expire if the table is never refreshed."""
-    if not _expires(spec.ttl_seconds):
+    if not expires(spec.ttl_seconds):
         raise ValueError(f"{spec.qualified_name} has no time to live")
     time_type = rows.schema[written_at].dataType
     end = from_epoch_micros(epoch_micros(F.max(column(written_at)), time_type) + _micros(spec), time_type)
@@ -85,7 +85,8 @@ def expiry_schedule(rows: DataFrame, spec: TableSpec, written_at: str) -> DataFr
     return days.withColumn("rows_left", from_this_day_on - F.col("expiring_rows"))
 
 
-def _expires(ttl_seconds: int | None) -> bool:
+def expires(ttl_seconds: int | None) -> bool:
+    """Whether rows ever go under this time to live."""
     return ttl_seconds is not None and ttl_seconds > 0
 
 

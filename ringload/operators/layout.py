@@ -1,10 +1,12 @@
 """How rows are spread over partitions and ordered inside them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringload.functions.columns import column, columns
 from ringload.functions.tokens import RANGE_ID, TOKEN, token_range
+from ringload.operators.census import KeyCensus, take_census, with_cuts_passed
+from ringload.operators.routing import REJECTS, is_rejected
 from ringload.plans.spec import TableSpec
 
 MIB = 2**20
@@ -14,6 +16,8 @@ DEFAULT_WRITERS = 10
 WRITERS_SETTING = "spark.cassandra.write.cores"
 # As a number of writers: as many as that setting says, or else the default.
 SESSION_WRITERS = 0
+# The number of the task that holds a row, which rises along the storage order.
+SLICE = "_slice"
 
 
 def partitions_for_size(size_bytes: int, partition_mib: int = PARTITION_MIB) -> int:
@@ -35,9 +39,14 @@ def repartition_by_size(rows: DataFrame, size_bytes: int, partition_mib: int = P
     return rows.repartition(partitions_for_size(size_bytes, partition_mib))
 
 
+def writer_count(spark: SparkSession, writers: int = SESSION_WRITERS) -> int:
+    """The given number of writers, or the session's."""
+    return writers or int(spark.conf.get(WRITERS_SETTING, str(DEFAULT_WRITERS)))
+
+
 def repartition_for_writers(rows: DataFrame, writers: int = SESSION_WRITERS) -> DataFrame:
     """Deal the rows evenly, whatever their keys, to a fixed number of writing tasks, by default the session's."""
-    return rows.repartition(writers or int(rows.sparkSession.conf.get(WRITERS_SETTING, str(DEFAULT_WRITERS))))
+    return rows.repartition(writer_count(rows.sparkSession, writers))
 
 
 def sort_partitions(rows: DataFrame, by: str | None = None) -> DataFrame:
@@ -45,24 +54,41 @@ def sort_partitions(rows: DataFrame, by: str | None = None) -> DataFrame:
     return rows.sortWithinPartitions(column(by or rows.columns[0]))
 
 
-def spread_by_token(rows: DataFrame, spec: TableSpec, ranges: int) -> DataFrame:
-    """Give each task a stretch of the storage order, and each row its ``range_id``.
+def task_count(spark: SparkSession, ranges: int, needed: int) -> int:
+    """How many tasks share the ring: those that the size has ``needed``, or more to use the cores.
+
+    Where there are more tasks than ranges, each range gets the same number.
+    """
+    cores = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(needed, cores)
+    return tasks if tasks < ranges else -(-tasks // ranges) * ranges
+
+
+def spread_by_token(rows: DataFrame, spec: TableSpec, ranges: int, tasks: int, census: KeyCensus) -> DataFrame:
+    """Give each task a stretch of the storage order, and each row its ``range_id`` and ``_slice``.
 
-    The stretches are cut on the whole primary key, so a hot partition is split by its clustering
-    columns. They do not follow the ranges: a small export still uses all cores, and a large one gets
-    at least one task per range.
+    Tokens are hashes, so equal slices of the ring hold about equally many partitions, and a row's task is computed
+    from its token. Each cut of the census adds a task, which splits a heavy partition by its clustering columns.
+    Judged rows keep their rejects, which need no order and go to the task of the same number as their last.
     """
-    order = [TOKEN, *columns(spec.primary_key)]
-    outgrown = ranges > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = rows.repartitionByRange(ranges, *order) if outgrown else rows.repartitionByRange(*order)
-    return spread.withColumn(RANGE_ID, token_range(F.col(TOKEN), ranges))
+    slices, rejected = tasks + census.cut_count, is_rejected(rows)
+    computed = token_range(F.col(TOKEN), tasks) + F.col(SLICE)
+    place = {
+        SLICE: F.when(rejected, F.spark_partition_id() % slices).otherwise(computed),
+        RANGE_ID: F.when(rejected, REJECTS).otherwise(token_range(F.col(TOKEN), ranges)),
+    }
+    return with_cuts_passed(rows, spec, census, SLICE).withColumns(place).repartitionById(slices, SLICE)
 
 
 def sort_by_token(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Sort each task's rows by token, partition key and clustering columns."""
-    return rows.sortWithinPartitions(RANGE_ID, TOKEN, *columns(spec.primary_key))
+    """Sort each task's rows by token, partition key and clustering columns, unless they are already."""
+    return rows.sortWithinPartitions(RANGE_ID, SLICE, TOKEN, *columns(spec.primary_key)).drop(SLICE)
 
 
-def cluster_by_token(rows: DataFrame, spec: TableSpec, ranges: int) -> DataFrame:
-    """Put rows that have a ``token`` in storage order, over ``ranges`` disjoint token ranges."""
-    return sort_by_token(spread_by_token(rows, spec, ranges), spec)
+def cluster_by_token(rows: DataFrame, spec: TableSpec, ranges: int, census: KeyCensus | None = None) -> DataFrame:
+    """Put rows that have a ``token`` in storage order, over ``ranges`` disjoint token ranges.
+
+    Without a ``census`` of their heavy keys, one is taken first.
+    """
+    tasks = task_count(rows.sparkSession, ranges, ranges)
+    return sort_by_token(spread_by_token(rows, spec, ranges, tasks, census or take_census(rows, spec, tasks)), spec)

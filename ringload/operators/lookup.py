@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
@@ -15,6 +15,14 @@ BROADCAST_BYTES = 64 * 2**20
 # Keys with at least this share of the rows are salted. There can be about a thousand of them at most.
 _HOT_SHARE = 0.001
 _SALT, _SALTS = "_salt", "_salts"
+# What a row takes in a hash table, and a value in a row, beside the bytes of its text.
+ROW_OVERHEAD, _VALUE_OVERHEAD = 48, 32
+
+
+def measured_bytes(rows: DataFrame) -> Column:
+    """A generous measure of what each row would take in a broadcast."""
+    text = F.struct(*columns(rows.columns)).cast("string")
+    return F.octet_length(text).cast("long") + ROW_OVERHEAD + _VALUE_OVERHEAD * len(rows.columns)
 
 
 def look_up(rows: DataFrame, tables: Mapping[str, DataFrame], row_bytes: int) -> DataFrame:
@@ -25,7 +33,7 @@ def look_up(rows: DataFrame, tables: Mapping[str, DataFrame], row_bytes: int) ->
     execution alone would not do: it measures compressed bytes, and misses a key with many similar rows.
 
     Args:
-        row_bytes: an upper bound on the size of a row of any of the tables.
+        row_bytes: an upper bound on the mean size of a row of any of the tables.
     """
     joined = rows
     for key, table in tables.items():

@@ -45,7 +45,7 @@ def latest_by_key(
         ranked.pop()
     aggregates = [F.count("*").alias(INPUT_ROWS)]
     if ranked:
-        aggregates.append(F.max(_comparable_row(rows.schema, ranked)).alias("_winner"))
+        aggregates.append(F.max(comparable_row(rows.schema, ranked)).alias("_winner"))
     winners = rows.groupBy(*columns(key)).agg(*aggregates)
     fields = [column(field.name) if field.name in key else _field("_winner", field) for field in kept]
     return winners.select(*fields, *([INPUT_ROWS] if count_rows else []))
@@ -80,6 +80,41 @@ def merge_exports(exports: Sequence[DataFrame], key: Sequence[str], version_by:
     return tagged.groupBy(*columns(key)).agg(F.count("*"), *latest).select(*columns(field.name for field in fields))
 
 
+def overlay_exports(
+    base: DataFrame,
+    later: Sequence[DataFrame],
+    key: Sequence[str],
+    version_by: Sequence[str] = (),
+    buckets: int | None = None,
+) -> DataFrame:
+    """:func:`merge_exports` of a large export and later ones, which does not shuffle the large one.
+
+    The later exports are merged among themselves and joined to it. If it lies in so many ``buckets`` of the key, they
+    are dealt into the same. Otherwise they are broadcast, so the caller must have checked their size, and the large
+    export's key columns are read a second time to tell which keys are new.
+    """
+    exports = [base, *later]
+    tagged = _stacked(exports)
+    names = [name for name in tagged.columns if name != _EXPORT]
+    carriers = {name: _carriers(exports, name) for name in names if name not in key}
+    contests = _contests(tagged.schema, version_by, carriers)
+    held = (candidate.alias(f"_held_{place}") for place, (candidate, _) in enumerate(contests))
+    offered = (F.max(candidate).alias(f"_offered_{place}") for place, (candidate, _) in enumerate(contests))
+    numbered = {f"_key_{place}": name for place, name in enumerate(key)}
+    keys, on = [column(name).alias(number) for number, name in numbered.items()], list(numbered)
+    stored = tagged.where(F.col(_EXPORT) == 0).select(*keys, *held)
+    updates = tagged.where(F.col(_EXPORT) > 0).groupBy(*keys).agg(F.count("*").alias("_writes"), *offered)
+    if buckets:
+        joined = stored.join(updates.repartition(buckets, *on).hint("merge"), on, "full")
+    else:
+        known = stored.select(on).join(F.broadcast(updates.select(on)), on, "semi")
+        added = updates.join(F.broadcast(known), on, "anti")
+        joined = stored.join(F.broadcast(updates), on, "left").unionByName(added, allowMissingColumns=True)
+    winners = {f"_winner_{place}": F.greatest(f"_held_{place}", f"_offered_{place}") for place in range(len(contests))}
+    restored = (F.col(number).alias(name) for number, name in numbered.items())
+    return joined.withColumns(winners).select(*restored, *_outcomes(contests)).select(*columns(names))
+
+
 def merge_cells(writes: Sequence[DataFrame], key: Sequence[str], written_at: str) -> DataFrame:
     """Per key and column, the value of the latest write that carried the column, even if it is null.
 
@@ -90,25 +125,44 @@ def merge_cells(writes: Sequence[DataFrame], key: Sequence[str], written_at: str
 
     def latest(name: str) -> Column:
         carried = F.col(_EXPORT).isin(*_carriers(writes, name))
-        return F.max(F.when(carried, _comparable_row(tagged.schema, [written_at, name])))
+        return F.max(F.when(carried, comparable_row(tagged.schema, [written_at, name])))
 
     merged = tagged.groupBy(*columns(key)).agg(*(latest(cell.name).alias(f"_cell_{n}") for n, cell in enumerate(cells)))
     return merged.select(*columns(key), *(_field(f"_cell_{n}", cell) for n, cell in enumerate(cells)))
 
 
+def comparable_row(schema: T.StructType, names: Sequence[str]) -> Column:
+    """The named columns as one struct that Spark can compare, even if they hold maps."""
+    return F.struct(*(_as_entries(column(name), schema[name].dataType).alias(name) for name in names))
+
+
 def _merge_versions(
     tagged: DataFrame, key: Sequence[str], version_by: Sequence[str], carriers: Mapping[str, tuple[int, ...]]
 ) -> DataFrame:
-    """Columns that the same exports carry are decided together, so that a tie never mixes two rows."""
+    contests = _contests(tagged.schema, version_by, carriers)
+    winners = (F.max(candidate).alias(f"_winner_{place}") for place, (candidate, _) in enumerate(contests))
+    return tagged.groupBy(*columns(key)).agg(F.count("*"), *winners).select(*columns(key), *_outcomes(contests))
+
+
+def _contests(
+    schema: T.StructType, version_by: Sequence[str], carriers: Mapping[str, tuple[int, ...]]
+) -> list[tuple[Column, list[T.StructField]]]:
+    """For each group of columns: what a row offers for them, of which the greatest wins, and the columns.
+
+    With versions, columns that the same exports carry are decided together, so that a tie never mixes two rows.
+    """
     together = defaultdict(list)
     for name, numbers in carriers.items():
-        together[numbers].append(name)
-    aggregates, values = [F.count("*")], []
-    for place, (numbers, names) in enumerate(together.items()):
-        candidate = _comparable_row(tagged.schema, list(dict.fromkeys([*version_by, *names])))
-        aggregates.append(F.max(F.when(F.col(_EXPORT).isin(*numbers), candidate)).alias(f"_winner_{place}"))
-        values += [_field(f"_winner_{place}", tagged.schema[name]) for name in names]
-    return tagged.groupBy(*columns(key)).agg(*aggregates).select(*columns(key), *values)
+        together[numbers if version_by else name].append(name)
+    contests = []
+    for names in together.values():
+        offer = comparable_row(schema, list(dict.fromkeys([*(version_by or [_EXPORT]), *names])))
+        contests.append((F.when(F.col(_EXPORT).isin(*carriers[names[0]]), offer), [schema[name] for name in names]))
+    return contests
+
+
+def _outcomes(contests: Sequence[tuple[Column, list[T.StructField]]]) -> list[Column]:
+    return [_field(f"_winner_{place}", field) for place, (_, fields) in enumerate(contests) for field in fields]
 
 
 def _stacked(exports: Sequence[DataFrame]) -> DataFrame:
@@ -120,10 +174,6 @@ def _carriers(exports: Sequence[DataFrame], name: str) -> tuple[int, ...]:
     return tuple(number for number, rows in enumerate(exports) if name in rows.columns)
 
 
-def _comparable_row(schema: T.StructType, names: Sequence[str]) -> Column:
-    return F.struct(*(_as_entries(column(name), schema[name].dataType).alias(name) for name in names))
-
-
 def _field(row: str, field: T.StructField) -> Column:
     return _as_maps(F.col(row)[field.name], field.dataType).alias(field.name)
 

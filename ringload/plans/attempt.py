@@ -6,19 +6,22 @@ from itertools import batched
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from ringload.functions.tokens import RANGE_ID, TOKEN, with_token
-from ringload.operators.conform import floor_times
-from ringload.operators.upsert import INPUT_ROWS, latest_by_key
+from ringload.functions.tokens import RANGE_ID
+from ringload.operators.routing import REJECTS, is_rejected, judged
+from ringload.operators.upsert import INPUT_ROWS
 from ringload.operators.validation import REASON, reject_reason, split_rejects
+from ringload.plans.manifest import FIGURES, store_manifest
+from ringload.session import run_together
 from ringload.sources.datasets import Dataset
-from ringload.sources.delivery import Throttle, check_access
+from ringload.sources.delivery import Throttle, check_access, verify_runs
+from ringload.sources.log import Batch, rows_folder
 from ringload.sources.names import renamed, stored_name
-from ringload.sources.receipts import Receipts, RowCounts
+from ringload.sources.receipts import Receipts, Totals
 from ringload.sources.runs import list_runs, run_name
-from ringload.sources.scratch import shared_folder
-from ringload.sources.storage import StagingFolder
-from ringload.sources.table import Batch, KeyedTable, rows_folder
+from ringload.sources.storage import StagingFolder, StoragePath
+from ringload.sources.table import KeyedTable
 
 
 class UnloadableRowsError(ValueError):
@@ -35,100 +38,147 @@ class Attempt:
     Creating an attempt writes nothing. It raises if the columns do not fit or, without a quarantine,
     if any row is unloadable.
 
+    Rejects travel with the rows and are parted from them by the write itself, so the input is scanned once. They
+    take a pass of their own only if the dataset screens itself, or if its rows go straight into a cluster.
+
+    Args:
+        staged: whether the rows will be staged as runs and delivered, which a later attempt can continue.
+
     Attributes:
         schema: the dataset's columns.
-        rows: its loadable rows, under their stored names.
-        fingerprint: if ``resumable``, the dataset's, taken before its files were listed for reading.
+        rows: its rows under their stored names, judged or all loadable (see :mod:`ringload.operators.routing`).
+        fingerprint: if ``staged``, the dataset's, taken before its files were listed for reading.
+        built: the token ranges whose runs this attempt has written.
+        sent: those that it has delivered.
     """
 
-    def __init__(self, source: Dataset, table: KeyedTable, quarantine: bool, resumable: bool = False):
+    def __init__(self, source: Dataset, table: KeyedTable, quarantine: bool, staged: bool = False):
         self.name = table.new_batch_name()
-        self.fingerprint = source.fingerprint() if resumable else None
+        self.fingerprint = source.fingerprint() if staged else None
         self.rows, self._rejected = source.load()
-        self.schema = self.rows.schema
+        self.schema = source.reduced_from or self.rows.schema
         table.check(self.schema)
-        self.rows = renamed(self.rows, stored_name)
-        if not source.screened:
-            self.rows, self._rejected = split_rejects(self.rows, table.stored_spec)
+        if not source.reduced_from:
+            self.rows = renamed(self.rows, stored_name)
+            if not source.screened and quarantine and (staged or table.keeps_files):
+                self.rows = judged(self.rows, table.stored_spec)
+            elif not source.screened:
+                self.rows, self._rejected = split_rejects(self.rows, table.stored_spec)
         if self._rejected is not None and not quarantine:
             if counts := dict(self._rejected.groupBy(REASON).count().collect()):
                 raise UnloadableRowsError(source.name, counts)
             self._rejected = None
 
+        self.built: list[int] = []
+        self.sent: list[int] = []
         self._source, self._table = source, table
-        self._observation = Observation()
-        self._folders: list[str] = []
-        self._counts = RowCounts(0, 0)
-        self._has_tokens = False
-
-    def winners(self, order_by: Sequence[str], tokens: bool) -> DataFrame:
-        """One row per key. Keys are compared as the store keeps them, values before they are floored."""
-        spec, key = self._table.stored_spec, self._table.stored_spec.primary_key
-        keyed = floor_times(self.rows, key)
-        if tokens:
-            keyed, key = with_token(keyed, spec.partition_key), (TOKEN, *key)
-        if self._source.unique:
-            winners = keyed.withColumn(INPUT_ROWS, F.lit(1).cast("long"))
-        else:
-            winners = latest_by_key(keyed, key, [*spec.version_by, *map(stored_name, order_by)], count_rows=True)
-        self._has_tokens = tokens
-        # Versions stay exact until they are read, since later exports are compared with them.
-        return floor_times(winners, [name for name in self.rows.columns if name not in (*key, *spec.version_by)])
-
-    def counted(self, winners: DataFrame) -> DataFrame:
-        """Count rows after their last shuffle, where Spark takes each task once even if it runs again."""
-        unchecked = self._source.screened
-        unloadable = reject_reason(self.rows.schema, self._table.stored_spec).isNotNull() if unchecked else F.lit(False)
-        return winners.observe(
-            self._observation,
-            F.sum(INPUT_ROWS).alias("accepted"),
-            F.count("*").alias("stored"),
-            F.count_if(unloadable).alias("unloadable"),
-        )
-
-    def write(self, counted: DataFrame) -> None:
-        """Write straight to the table."""
-        self._table.write_rows(counted, self._table.path / rows_folder(self.name))
-        self._counts = self._observed_counts()
-        self._folders = [rows_folder(self.name)]
-
-    def stage_and_deliver(self, runs: DataFrame, throttle: Throttle, receipts: Receipts) -> None:
-        """Finish all runs in the shared folder, then deliver them in ring order and remove those that have arrived."""
-        table = self._table
-        with StagingFolder(shared_folder(table.spark)) as stage:
+        self._fields = [StructField(stored_name(field.name), field.dataType) for field in self.schema]
+        self._batch = Batch(self.name, source.name, [field.name for field in self._fields], [], awaits_marker=True)
+
+    def write(self, winners: DataFrame, ranges: int | None = None, buckets: int | None = None) -> None:
+        """Write straight to the table: runs of so many ``ranges``, hash ``buckets``, or rows as they lie."""
+        folder = self._table.path / rows_folder(self.name)
+        if self._carries_rejects and not ranges:
+            winners = winners.withColumn(RANGE_ID, F.when(is_rejected(winners), REJECTS).otherwise(0))
+        counted, observation = self._counted(winners)
+        self._table.write_rows(counted, folder, buckets)
+        self._record(self._totals(observation), folders=[rows_folder(self.name)], ranges=ranges, buckets=buckets)
+        self._quarantine_from(folder)
+        self.built = self.sent = [run.range_id for run in list_runs(folder)] if ranges else []
+
+    def stage_and_deliver(
+        self,
+        runs: DataFrame,
+        throttle: Throttle,
+        receipts: Receipts,
+        staging: StoragePath,
+        rows_per_file: int = 0,
+        verify: bool = False,
+    ) -> None:
+        """Finish all runs under ``staging``, then deliver them in ring order and remove those that have arrived."""
+        table, target = self._table, self._table.path / rows_folder(self.name)
+        counted, observation = self._counted(runs)
+        with StagingFolder(staging) as stage:
             check_access(stage.path, table.path)
-            runs.write.partitionBy(RANGE_ID).parquet(str(stage.path))
-            self._counts = receipts.whole_counts(self._observed_counts())
+            counted.write.option("maxRecordsPerFile", rows_per_file).partitionBy(RANGE_ID).parquet(str(stage.path))
+            totals = receipts.whole_totals(self._totals(observation))
             staged = [replace(run, receipt=receipts.receipt(run.range_id)) for run in list_runs(stage.path)]
-            for shipment in batched(staged, throttle.runs_per_job):
-                table.receive_runs(shipment, table.path / rows_folder(self.name), throttle)
-                for run in shipment:
-                    stage.discard(run.folder.name)
+            self.built = [run.range_id for run in staged]
+
+            def deliver() -> None:
+                for shipment in batched(staged, throttle.runs_per_job):
+                    # A run that is to be verified gets its receipt only then.
+                    handed = [replace(run, receipt=None) for run in shipment] if verify else shipment
+                    table.receive_runs(handed, target, throttle)
+                    if verify:
+                        verify_runs(shipment, target)
+                    for run in shipment:
+                        self.sent.append(run.range_id)
+                        stage.discard(run.folder.name)
+
+            run_together(table.spark, deliver, lambda: self._quarantine_from(stage.path))
         earlier = [f"{rows_folder(name)}/{run_name(range_id)}" for range_id, name in receipts.earlier.items()]
-        self._folders = [*earlier, rows_folder(self.name)] if staged else earlier
+        folders = [*earlier, rows_folder(self.name)] if staged else earlier
+        self._record(totals, folders=folders, ranges=receipts.ranges, receipts=receipts.folder_name)
 
-    def write_quarantine(self) -> None:
+    def write_screened_rejects(self) -> None:
+        """Quarantine the rejects that do not travel with the rows."""
         if self._rejected is not None:
-            # Rejects are few; without the rebalance every input file would leave a tiny file of them.
-            self._rejected.hint("rebalance").write.parquet(str(self._table.quarantine_folder(self.name)))
+            self._write_quarantine(self._rejected)
 
-    def batch(self) -> Batch:
+    def batch(self, written_at: int) -> Batch:
         """The log entry for what has been written."""
-        return Batch(
-            name=self.name,
-            export_id=self._source.name,
-            columns=self.rows.columns,
-            folders=self._folders,
-            has_tokens=self._has_tokens,
-            accepted_rows=self._counts.accepted,
-            stored_rows=self._counts.stored,
-            rejects_schema=None if self._rejected is None else self._rejected.schema.jsonValue(),
-            replaces=self._table.unmarked_batches(self._source.name),
-            awaits_marker=True,
+        if self._carries_rejects:
+            rejects_schema = self._carried_schema().jsonValue()
+        else:
+            rejects_schema = None if self._rejected is None else self._rejected.schema.jsonValue()
+        replaced = self._table.unmarked_batches(self._source.name)
+        return replace(self._batch, written_at=written_at, rejects_schema=rejects_schema, replaces=replaced)
+
+    @property
+    def _carries_rejects(self) -> bool:
+        return REASON in self.rows.columns
+
+    def _carried_schema(self) -> StructType:
+        return StructType([*self._fields, StructField(REASON, StringType())])
+
+    def _quarantine_from(self, written: StoragePath) -> None:
+        """Turn the rejects' folder of a finished write into the quarantine."""
+        if not self._carries_rejects:
+            return
+        rejects, quarantine = written / run_name(REJECTS), self._table.quarantine_folder(self.name)
+        if not rejects.exists():
+            quarantine.make_folder()
+        elif rejects.is_under(self._table.path):
+            rejects.move_to(quarantine)
+        else:
+            self._write_quarantine(self._table.spark.read.schema(self._carried_schema()).parquet(str(rejects)))
+
+    def _write_quarantine(self, rejected: DataFrame) -> None:
+        # Rejects are few; without the rebalance every input file would leave a tiny file of them.
+        rejected.hint("rebalance").write.parquet(str(self._table.quarantine_folder(self.name)))
+
+    def _counted(self, winners: DataFrame) -> tuple[DataFrame, Observation]:
+        """Count rows after their last shuffle, where Spark takes each task once even if it runs again."""
+        observation, accepted = Observation(), ~is_rejected(winners)
+        unchecked = self._source.screened
+        unloadable = reject_reason(self.rows.schema, self._table.stored_spec).isNotNull() if unchecked else F.lit(False)
+        counted = winners.observe(
+            observation,
+            F.sum(F.when(accepted, F.col(INPUT_ROWS))).alias("accepted"),
+            F.count_if(accepted).alias("stored"),
+            F.count_if(unloadable).alias("unloadable"),
+            *([F.collect_list(FIGURES).alias("stretches")] if FIGURES in winners.columns else []),
         )
+        return counted.drop(FIGURES), observation
 
-    def _observed_counts(self) -> RowCounts:
-        observed = self._observation.get
+    def _totals(self, observation: Observation) -> Totals:
+        observed = observation.get
         if observed["unloadable"]:
             raise UnloadableRowsError(self._source.name, {"after screening": observed["unloadable"]})
-        return RowCounts(observed["accepted"] or 0, observed["stored"])
+        return Totals(observed["accepted"] or 0, observed["stored"], observed.get("stretches"))
+
+    def _record(self, totals: Totals, **layout) -> None:
+        self._batch = replace(self._batch, accepted_rows=totals.accepted, stored_rows=totals.stored, **layout)
+        if totals.stretches is not None:
+            store_manifest(self._table, self._batch, totals.stretches)

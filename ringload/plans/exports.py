@@ -7,40 +7,61 @@ rows are written.
 """
 
 import logging
+import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
+from typing import Literal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ringload.functions.tokens import RANGE_ID, TOKEN, token_range
+from ringload.functions.columns import columns
+from ringload.functions.times import epoch_seconds_of
+from ringload.operators.census import EVEN_KEYS, KeyCensus, take_census
 from ringload.operators.layout import (
+    MIB,
     SESSION_WRITERS,
     partitions_for_size,
     repartition_for_writers,
     sort_by_token,
-    spread_by_token,
+    task_count,
+    writer_count,
 )
-from ringload.operators.upsert import INPUT_ROWS
 from ringload.plans.attempt import Attempt
+from ringload.plans.manifest import with_figures
+from ringload.plans.winners import winners_by_hash, winners_by_token
 from ringload.session import run_together
 from ringload.sources.datasets import Dataset
 from ringload.sources.delivery import Throttle
 from ringload.sources.listing import stored_bytes
-from ringload.sources.outputs import write_once
+from ringload.sources.log import Batch
 from ringload.sources.receipts import Receipts
-from ringload.sources.runs import export_manifest
-from ringload.sources.table import Batch, KeyedTable
+from ringload.sources.scratch import shared_folder
+from ringload.sources.storage import StoragePath
+from ringload.sources.table import KeyedTable
 
 logger = logging.getLogger(__name__)
 
+_LEAST_FILE_BYTES = 16 * MIB
+
 
 @dataclass(frozen=True)
 class ExportResult:
-    """What one call did. A skipped call did nothing and has no batch."""
+    """What one call did. A skipped call did nothing and has no batch.
+
+    Attributes:
+        writers: how many writers an append was divided among.
+        throttle: the limits that a bulk export's delivery kept to.
+        built: the token ranges whose runs this call wrote; a restart leaves out those that had arrived.
+        sent: the ranges whose runs it delivered.
+    """
 
     batch: Batch | None = None
     created_table: bool = False
+    built: Sequence[int] = ()
+    sent: Sequence[int] = ()
+    writers: int | None = None
+    throttle: Throttle | None = None
 
     @property
     def skipped(self) -> bool:
@@ -55,45 +76,68 @@ class ExportResult:
 def bulk_export(
     source: Dataset,
     table: KeyedTable,
-    throttle: Throttle | None = None,
+    throttle: Throttle | Literal["session"] | None = "session",
     *,
     order_by: Sequence[str] = (),
     ranges: int | None = None,
     quarantine: bool = True,
+    census: KeyCensus | None = None,
+    manifest: bool = False,
+    verify: bool = False,
+    staging: str | StoragePath | None = None,
+    written_at: datetime | None = None,
 ) -> ExportResult:
-    """Export through sorted runs, the fast way to fill a table.
+    """Export through sorted runs, the fast way to fill a table: one scan, one shuffle, one sort and one write.
 
-    The runs are built in parallel in the shared folder and then delivered in ring order within the
+    The runs are built in parallel in a staging folder and then delivered in ring order within the
     throttle's limits. If the export stops, the next call builds and delivers only the runs that have not
     arrived, provided that the source's fingerprint shows it to be unchanged.
 
     Args:
-        throttle: the limits of the delivery. Without one the runs are written straight to the table.
+        throttle: the limits of the delivery. By default the session must name them (see
+            :meth:`Throttle.from_settings`). With None the runs are written straight to the table.
         order_by: the columns that choose among rows of one key, before the others in schema order.
         ranges: the number of token ranges; by default one per 256 MiB of stored input. A DataFrame has no
             known size, so it needs this.
         quarantine: keep rejects with their reason. If false, any reject fails the whole export.
+        census: the known heavy keys, whose partitions are split over tasks: ``EVEN_KEYS``, or what
+            :func:`take_census` found in this or a similar dataset. Without it the key columns are read once more
+            to take one, unless the whole input is under 512 MiB and so not too much for a task.
+        manifest: gather what each range holds while the runs are written (see :func:`read_manifest`).
+        verify: compare every delivered file with the staged one, and note the result in the run's receipt.
+        staging: where runs are built; by default in ``spark.checkpoint.dir``.
+        written_at: when the rows count as written, for the table's time to live; by default now.
     """
     if not ranges and source.location is None:
         raise ValueError(f"the size of {source.name} is unknown, so its export needs ranges")
+    if verify and not (throttle and table.keeps_files):
+        raise ValueError("only runs that are delivered as files can be verified")
+    limits = Throttle.from_settings(table.spark) if throttle == "session" else throttle
+    spark, spec = table.spark, table.stored_spec
 
     def write(attempt: Attempt) -> None:
-        count = ranges or partitions_for_size(stored_bytes(source.location))
-        winners = attempt.winners(order_by, tokens=True)
+        size = None if source.location is None else stored_bytes(source.location)
+        needed = ranges if size is None else partitions_for_size(size)
+        count = ranges or needed
+        tasks = task_count(spark, count, needed)
+        fits_a_task = size is not None and needed == 1
+        keys = census or (EVEN_KEYS if fits_a_task else take_census(attempt.rows, spec, tasks))
 
         def runs_from(first: int) -> DataFrame:
-            missing = winners.where(token_range(F.col(TOKEN), count) >= first) if first else winners
-            spread = spread_by_token(missing, table.stored_spec, count)
-            return sort_by_token(attempt.counted(spread), table.stored_spec)
+            winners = winners_by_token(attempt.rows, spec, order_by, count, tasks, keys, first)
+            return sort_by_token(with_figures(winners, spec) if manifest else winners, spec)
 
-        if throttle is None:
-            attempt.write(runs_from(0))
-        else:
-            same_runs = [source.name, attempt.fingerprint or attempt.name, attempt.rows.schema.json(), order_by, count]
-            receipts = Receipts(table.path / "progress", attempt.name, same_runs)
-            attempt.stage_and_deliver(runs_from(receipts.next_range), throttle, receipts)
+        if limits is None:
+            attempt.write(runs_from(0), ranges=count)
+            return
+        same_input = [source.name, attempt.fingerprint or attempt.name, attempt.schema.json()]
+        receipts = Receipts(table.path, attempt.name, count, [*same_input, order_by, manifest, verify])
+        rows_per_file = math.ceil(keys.rows * _file_bytes(limits) / size) if size else 0
+        folder = StoragePath(spark, staging) if staging else shared_folder(spark)
+        attempt.stage_and_deliver(runs_from(receipts.next_range), limits, receipts, folder, rows_per_file, verify)
 
-    return _export(source, table, quarantine, write, resumable=throttle is not None)
+    result = _export(source, table, quarantine, write, written_at, staged=limits is not None)
+    return result if result.skipped else replace(result, throttle=limits)
 
 
 def append_export(
@@ -103,6 +147,8 @@ def append_export(
     writers: int | None = SESSION_WRITERS,
     order_by: Sequence[str] = (),
     quarantine: bool = True,
+    buckets: int | None = None,
+    written_at: datetime | None = None,
 ) -> ExportResult:
     """Upsert a dataset through a fixed number of writers, the gentle way to update a table in use.
 
@@ -113,38 +159,54 @@ def append_export(
             None leaves that to Spark and saves a shuffle.
         order_by: the columns that choose among rows of one key, before the others in schema order.
         quarantine: keep rejects with their reason. If false, any reject fails the whole export.
+        buckets: store the rows in so many hash buckets of the primary key, with one writer for each. Give this to
+            a table's first, large export: later ones of any size are then merged into it without shuffling it.
+        written_at: when the rows count as written, for the table's time to live; by default now.
     """
+    if buckets and not table.keeps_files:
+        raise ValueError("a cluster has no buckets")
+    count = buckets or (None if writers is None else writer_count(table.spark, writers))
 
     def write(attempt: Attempt) -> None:
-        winners = attempt.winners(order_by, tokens=False)
-        attempt.write(attempt.counted(winners if writers is None else repartition_for_writers(winners, writers)))
+        spec, winners = table.stored_spec, attempt.rows
+        if not source.reduced_from:
+            winners = winners_by_hash(winners, spec, order_by, source.unique)
+        if buckets:
+            winners = winners.repartition(buckets, *columns(spec.primary_key))
+        elif count:
+            winners = repartition_for_writers(winners, count)
+        attempt.write(winners, buckets=buckets)
 
-    return _export(source, table, quarantine, write)
+    result = _export(source, table, quarantine, write, written_at)
+    return result if result.skipped else replace(result, writers=count)
 
 
-def save_manifest(table: KeyedTable, batch: Batch, ranges: int) -> DataFrame:
-    """Store beside a bulk export what each of ``ranges`` token ranges holds, and return it."""
-    runs = table.scan([batch], [TOKEN, INPUT_ROWS]).withColumn(RANGE_ID, token_range(F.col(TOKEN), ranges))
-    folder = table.path / "batches" / batch.name / f"manifest-{ranges}"
-    return write_once(export_manifest(runs, table.stored_spec), folder)
+def _file_bytes(limits: Throttle) -> int:
+    """The size to aim at for staged files. Those that fit a sender's buffer can travel many to a job."""
+    return max(limits.share(limits.senders).buffer_bytes // 2, _LEAST_FILE_BYTES)
 
 
 def _export(
-    source: Dataset, table: KeyedTable, quarantine: bool, write: Callable[[Attempt], None], resumable: bool = False
+    source: Dataset,
+    table: KeyedTable,
+    quarantine: bool,
+    write: Callable[[Attempt], None],
+    written_at: datetime | None,
+    staged: bool = False,
 ) -> ExportResult:
     with table.turn():
         if table.is_exported(source.name) or (source.marker and source.marker.exists()):
             logger.info("%s is in %s already", source.name, table.spec.qualified_name)
             return ExportResult()
-        attempt = Attempt(source, table, quarantine, resumable)
+        attempt = Attempt(source, table, quarantine, staged)
         created = table.define(attempt.schema)
-        run_together(table.spark, lambda: write(attempt), attempt.write_quarantine)
+        run_together(table.spark, lambda: write(attempt), attempt.write_screened_rejects)
 
-        batch = attempt.batch()
+        batch = attempt.batch(epoch_seconds_of(written_at or datetime.now(UTC)))
         table.commit(batch)
         table.mark_exported(source.name)
         table.seal(batch)
         if source.marker:
             source.marker.make_folder()
         logger.info("exported %d rows of %s to %s", batch.stored_rows, source.name, table.spec.qualified_name)
-        return ExportResult(batch, created)
+        return ExportResult(batch, created, attempt.built, attempt.sent)

@@ -1,21 +1,28 @@
 """Apply a feed of dated exports to one table, oldest first."""
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ringload.functions.columns import column
 from ringload.operators.layout import SESSION_WRITERS
+from ringload.operators.routing import judged
+from ringload.operators.upsert import INPUT_ROWS
+from ringload.operators.validation import REASON, Screened, split_by_reason
 from ringload.plans.exports import ExportResult, append_export
-from ringload.sources.datasets import Dataset
+from ringload.plans.winners import winners_by_hash
+from ringload.sources.datasets import Dataset, scan_parquet
 from ringload.sources.local import local_frame
+from ringload.sources.names import renamed, stored_name
 from ringload.sources.scratch import shared_folder
-from ringload.sources.storage import StagingFolder
+from ringload.sources.storage import StagingFolder, StoragePath
 from ringload.sources.table import KeyedTable
 
-_DAY = "landed_day"
+_DAY = "_landed_day"
 
 
 def daily_name(feed_name: str, day: date | str) -> str:
@@ -35,24 +42,36 @@ def append_by_day(
 ) -> dict[date, ExportResult]:
     """Append the rows of each value of the date column ``day`` as one export, in ascending order.
 
-    Days that have their marker are skipped and not read. One pass splits the others into a Parquet
-    dataset each, so the feed is scanned once however many days it holds. After a stop, or when the
-    feed has grown by new days, call this again with the same ``name``.
+    Days that have their marker are skipped and not read. One pass with all cores prepares the others: it judges
+    their rows, picks each day's winners and splits them into a Parquet dataset per day. So the feed is scanned once,
+    and the few writers never wait for a day to be validated or reduced. While one day is written, the files of the
+    next are listed. After a stop, or when the feed has grown by new days, call this again with the same ``name``.
     """
     prefix = daily_name(name, "")
     known = (export for export in table.exports() if export.startswith(prefix) and table.is_exported(export))
     results = {date.fromisoformat(export.removeprefix(prefix)): ExportResult() for export in known}
-    pending = feed.where(column(day).isNull() | ~column(day).isin(list(results))).withColumn(_DAY, column(day))
-    pending = pending if store_day else pending.drop(day)
-    schema = pending.drop(_DAY).schema
+    schema = StructType([field for field in feed.schema if store_day or field.name != day])
     table.define(schema)
 
-    with StagingFolder(shared_folder(table.spark)) as stage:
-        pending.write.partitionBy(_DAY).parquet(str(stage.path))
+    pending = renamed(feed.where(column(day).isNull() | ~column(day).isin(list(results))), stored_name)
+    dated = pending.select(*(column(stored_name(kept)) for kept in schema.names), column(stored_name(day)).alias(_DAY))
+    winners = winners_by_hash(judged(dated, table.stored_spec), table.stored_spec, order_by, within=[_DAY])
+    stored = winners.drop(_DAY).schema
+
+    def load(folder: StoragePath) -> Screened:
+        rows = scan_parquet(table.spark, folder, stored)
+        if table.keeps_files:
+            return Screened(rows, None)
+        accepted, rejected = split_by_reason(rows, F.col(REASON))
+        return Screened(accepted.drop(REASON), rejected.drop(INPUT_ROWS))
+
+    with StagingFolder(shared_folder(table.spark)) as stage, ThreadPoolExecutor(1) as ahead:
+        winners.write.partitionBy(_DAY).parquet(str(stage.path))
         landed = {_day_of(folder.name, name): folder for folder in stage.path.children()}
-        for when in sorted(landed):
-            source = Dataset.parquet(table.spark, landed[when], daily_name(name, when), schema)
-            results[when] = append_export(source, table, writers=writers, order_by=order_by)
+        loading = {when: ahead.submit(load, folder) for when, folder in sorted(landed.items())}
+        for when, loaded in loading.items():
+            source = Dataset(daily_name(name, when), loaded.result, landed[when], reduced_from=schema)
+            results[when] = append_export(source, table, writers=writers)
     return dict(sorted(results.items()))
 
 

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 _TABLE_NAME = re.compile(r"[A-Za-z0-9_]{1,48}")
 
@@ -56,6 +56,10 @@ class TableSpec:
         if missing:
             raise SchemaError(f"{self.qualified_name} needs the columns {missing}, which the data lacks")
 
+    def without_versions(self) -> "TableSpec":
+        """The spec for work on the key columns alone."""
+        return replace(self, version_by=())
+
     @property
     def primary_key(self) -> tuple[str, ...]:
         return (*self.partition_key, *self.clustering)

@@ -1,7 +1,8 @@
 """A Spark session with the settings that suit these jobs, and a way to overlap independent actions."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,6 +37,25 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
         spark.conf.set("spark.sql.shuffle.partitions", needed)
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str | None]) -> Iterator[None]:
+    """Set the session's settings, or unset them with None, for a ``with`` block. All its threads see the change."""
+
+    def apply(values: Mapping[str, str | None]) -> None:
+        for name, value in values.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+    found = spark.conf.getAll
+    try:
+        apply(settings)
+        yield
+    finally:
+        apply({name: found.get(name) for name in settings})
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -1,6 +1,7 @@
 """A keyed table in a running cluster, reached through a Spark data source such as the Cassandra connector."""
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,8 @@ class ClusterTable(KeyedTable):
         options: further data source options, such as ``spark.cassandra.connection.host``.
     """
 
+    keeps_files = False
+
     def __init__(
         self,
         spark: SparkSession,
@@ -62,17 +65,19 @@ class ClusterTable(KeyedTable):
 
         return cls(spark, bookkeeping, spec, execute, {HOSTS_OPTION: hosts})
 
-    def write_rows(self, rows: DataFrame, folder: StoragePath) -> None:
-        carried = [name for name in self._schema().names if name in rows.columns]
+    def write_rows(self, rows: DataFrame, folder: StoragePath, buckets: int | None = None) -> None:
+        carried = [name for name in self.stored_schema().names if name in rows.columns]
         writer = as_instants(renamed(rows.select(*columns(carried)), original_name)).write.format(self._format)
         writer.options(**self._options).mode("append").save()
 
     def receive_runs(self, runs: Sequence[Run], folder: StoragePath, throttle: Throttle) -> None:
         write_runs(runs, throttle, lambda rows, _: self.write_rows(rows, folder))
 
-    def read(self, tokens: bool = False, without: str | None = None) -> DataFrame:
-        if without is not None:
-            raise ValueError("a cluster keeps no earlier states of a table")
+    def read(
+        self, tokens: bool = False, without: str | None = None, as_of: datetime | None = None, write_times: bool = False
+    ) -> DataFrame:
+        if without or as_of or write_times:
+            raise ValueError("a cluster keeps no history of its exports")
         rows = self.spark.read.format(self._format).options(**self._options).load()
         return with_token(rows, self.spec.partition_key) if tokens else rows
 

@@ -38,6 +38,8 @@ class Dataset:
         unique: whether no two rows have the same key in the table.
         marker: a folder beside the input that also says it is exported (see :meth:`marked_in_place`).
         versions: for each step, the version that its caller gave it.
+        reduced_from: if the rows are what ``winners_by_hash`` made of a dataset, that dataset's columns. An append
+            then only has to write them.
     """
 
     name: str
@@ -47,6 +49,7 @@ class Dataset:
     unique: bool = False
     marker: StoragePath | None = None
     versions: tuple[str | None, ...] = ()
+    reduced_from: StructType | None = None
 
     @classmethod
     def parquet(
@@ -106,7 +109,7 @@ class Dataset:
         return replace(self, load=lambda: split(self.load().accepted), screened=True, versions=versions)
 
     def loadable(self) -> Dataset:
-        """Declare that the steps yield only loadable rows, which saves a second pass over them.
+        """Declare that the steps yield only loadable rows, so that the export needs no quarantine.
 
         The export still counts unloadable rows as it writes, and fails if it meets one.
         """

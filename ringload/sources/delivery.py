@@ -1,5 +1,6 @@
 """Deliver finished runs without flooding the destination."""
 
+import json
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -10,9 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringload.functions.tokens import RANGE_ID
 from ringload.operators.layout import MIB
 from ringload.session import run_together
 from ringload.sources.arrow_files import arrow_reaches, locate
+from ringload.sources.relay import relay_runs
 from ringload.sources.runs import Run, file_order, list_runs
 from ringload.sources.storage import StoragePath
 from ringload.sources.transfer import copy_runs, pass_rows
@@ -25,6 +28,14 @@ BUFFER_SETTING = "spark.cassandra.throughput_buffer_size"
 SENDERS_SETTING = "spark.ringload.senders"
 
 
+class MissingSettingError(ValueError):
+    """The session lacks a setting that has no default. Raised before anything is written."""
+
+
+class DamagedRunError(OSError):
+    """A delivered run differs from the staged one. It got no receipt, and its export was not committed."""
+
+
 @dataclass(frozen=True)
 class Throttle:
     """The limits of a delivery. They change how long it takes, never what arrives.
@@ -50,8 +61,9 @@ class Throttle:
         """The limits that the session names. Without a ``fallback``, rate and buffer are required."""
         settings = (RATE_SETTING, BUFFER_SETTING, SENDERS_SETTING)
         rate, buffer_mib, senders = (spark.conf.get(name, None) for name in settings)
-        if fallback is None and None in (rate, buffer_mib):
-            raise ValueError(f"a delivery needs its limits: set {RATE_SETTING} and {BUFFER_SETTING}")
+        missing = [name for name, value in zip(settings, (rate, buffer_mib)) if value is None]
+        if missing and fallback is None:
+            raise MissingSettingError(f"a delivery needs its limits: set {' and '.join(missing)}")
         limits = fallback or cls(float(rate), int(buffer_mib) * MIB)
         return replace(
             limits,
@@ -70,15 +82,44 @@ class Throttle:
 
 
 def send_runs(runs: Sequence[Run], target: StoragePath, throttle: Throttle) -> None:
-    """Transfer runs into the folder ``target``, in order.
+    """Copy the files of runs unchanged into the folder ``target``, in order, and leave the runs' receipts.
 
-    Where Arrow may open both file systems, one job's senders work through all the runs and copy the files as they
-    are. Elsewhere Spark reads and writes the rows with its own settings, in one job per run.
+    Each sender is one task that works through its share of the runs. Where Arrow may open both file systems, it
+    copies with Arrow. Elsewhere the files pass through Spark's own readers and writers (see :func:`relay_runs`).
     """
     if arrow_reaches(target, *(run.folder for run in runs)):
         _copy_runs(runs, target, throttle)
-    else:
-        write_runs(runs, throttle, lambda rows, run: rows.write.parquet(str(target / run.folder.name)))
+        return
+    senders = min(throttle.senders, len(runs))
+    limits = throttle.share(senders)
+    relay = partial(relay_runs, bytes_per_second=limits.bytes_per_second, buffer_bytes=limits.buffer_bytes)
+    run_together(target.spark, *(partial(relay, runs[start::senders], target) for start in range(senders)))
+    leave_receipts(runs)
+
+
+def verify_runs(runs: Sequence[Run], target: StoragePath) -> None:
+    """Hash the staged and the delivered files on executors, and leave receipts that hold what was measured.
+
+    Raises :class:`DamagedRunError` at the first run whose names or contents differ.
+    """
+
+    def measure(folders: Sequence[StoragePath]) -> dict[str, tuple[int, str]]:
+        files = target.spark.read.format("binaryFile").load(list(map(str, folders)))
+        digest = F.concat(F.substring_index("path", "/", -1), F.sha2("content", 256))
+        per_run = files.groupBy(F.split_part("path", F.lit("/"), F.lit(-2))).agg(
+            F.sum("length"), F.sha2(F.concat_ws("/", F.sort_array(F.collect_list(digest))), 256)
+        )
+        return {name: (size, content) for name, size, content in per_run.collect()}
+
+    ends = [run.folder for run in runs], [target / run.folder.name for run in runs]
+    staged, delivered = run_together(target.spark, *(partial(measure, folders) for folders in ends))
+    for run in runs:
+        before, after = staged[run.folder.name], delivered.get(run.folder.name)
+        if before != after:
+            raise DamagedRunError(f"{target / run.folder.name} differs from {run.folder}")
+        found = {RANGE_ID: run.range_id, "staged_bytes": before[0], "delivered_bytes": after[0], "intact": True}
+        if run.receipt:
+            run.receipt.publish(json.dumps(found))
 
 
 def write_runs(runs: Sequence[Run], throttle: Throttle, write: Callable[[DataFrame, Run], None]) -> None:

@@ -7,12 +7,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from ringload.functions.tokens import RANGE_ID, TOKEN
-from ringload.operators.upsert import INPUT_ROWS
 from ringload.operators.validation import REASON
 from ringload.plans.spec import TableSpec
 
 _PREFIX = "own_"
-_CLASHING = re.compile(f"({_PREFIX})*({TOKEN}|{RANGE_ID}|{INPUT_ROWS}|{REASON})", re.IGNORECASE)
+# All other columns that an export adds begin with an underscore.
+_CLASHING = re.compile(f"({_PREFIX})*({TOKEN}|{RANGE_ID}|{REASON}|_.*)", re.IGNORECASE | re.DOTALL)
 
 
 def stored_name(name: str) -> str:
@@ -31,6 +31,12 @@ def renamed(rows: DataFrame, rename: Callable[[str], str]) -> DataFrame:
     return rows if names == rows.columns else rows.toDF(*names)
 
 
+def with_original_names(rows: DataFrame, added: str) -> DataFrame:
+    """Restore the names, except those that would clash with the ``added`` column."""
+    clashing = re.compile(f"({_PREFIX})*{added}", re.IGNORECASE)
+    return renamed(rows, lambda name: name if clashing.fullmatch(name) else original_name(name))
+
+
 def stored_spec(spec: TableSpec) -> TableSpec:
     """The spec in stored names."""
     parts = ("partition_key", "clustering", "version_by")

@@ -4,14 +4,18 @@ import hashlib
 import json
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
+from ringload.sources.log import Batch
 from ringload.sources.storage import StoragePath
 
 
-class RowCounts(NamedTuple):
-    """An export's loadable input rows, repeats included, and the distinct keys among them."""
+class Totals(NamedTuple):
+    """An export's loadable input rows, repeats included, the distinct keys among them, and any manifest figures."""
 
     accepted: int
     stored: int
+    stretches: list | None
 
 
 class Receipts:
@@ -22,23 +26,31 @@ class Receipts:
 
     Args:
         batch_name: this attempt's batch, whose leading number tells how many exports came before.
-        same_runs: everything that decides what the runs hold.
+        same_runs: everything else that decides what the runs hold.
     """
 
-    def __init__(self, root: StoragePath, batch_name: str, same_runs: list):
-        identity = json.dumps([batch_name.partition("-")[0], same_runs])
-        self._folder = root / hashlib.sha256(identity.encode()).hexdigest()
+    def __init__(self, table_path: StoragePath, batch_name: str, ranges: int, same_runs: list):
+        identity = json.dumps([batch_name.partition("-")[0], ranges, same_runs])
+        self.ranges = ranges
+        self.folder_name = f"progress/{hashlib.sha256(identity.encode()).hexdigest()}"
+        self._folder = table_path / self.folder_name
         self._batch_name = batch_name
         names = (receipt.name.partition("@") for receipt in self._folder.children())
         self.earlier = {int(range_id): attempt for range_id, _, attempt in names if attempt}
         self.next_range = max(self.earlier, default=-1) + 1
 
-    def whole_counts(self, staged: RowCounts) -> RowCounts:
-        """The export's row counts. The first attempt stages every run and leaves them for later ones."""
-        record = self._folder / "counts"
+    def whole_totals(self, staged: Totals) -> Totals:
+        """The export's totals. The first attempt stages every run and leaves them for later ones."""
+        record = self._folder / "_totals"
         record.publish(json.dumps(staged))
-        return RowCounts(*json.loads(record.read_text()))
+        return Totals(*json.loads(record.read_text()))
 
     def receipt(self, range_id: int) -> StoragePath:
         """The file that says that this attempt has delivered a run."""
         return self._folder / f"{range_id}@{self._batch_name}"
+
+
+def read_receipts(table_path: StoragePath, batch: Batch) -> DataFrame:
+    """What was measured on each run of a verified delivery: its bytes at either end, and whether they agree."""
+    reader = table_path.spark.read.schema("range_id int, staged_bytes long, delivered_bytes long, intact boolean")
+    return reader.json(str(table_path / batch.receipts))

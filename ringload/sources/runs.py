@@ -5,6 +5,7 @@ another, so even a single huge partition never passes through one task.
 """
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +34,12 @@ class Run:
 
     def files(self) -> list[StoragePath]:
         """The files in the order in which they continue one another."""
-        return sorted(self.folder.children(), key=lambda file: [int(re.search(n, file.name)[1]) for n in FILE_NUMBERS])
+        return [self.folder / name for name in in_written_order(file.name for file in self.folder.children())]
+
+
+def in_written_order(file_names: Iterable[str]) -> list[str]:
+    """The files of one write, task by task and in the order in which each task wrote them."""
+    return sorted(file_names, key=lambda name: [int(re.search(number, name)[1]) for number in FILE_NUMBERS])
 
 
 def run_name(range_id: int) -> str:
@@ -48,7 +54,7 @@ def write_sorted_runs(rows: DataFrame, spec: TableSpec, path: str | StoragePath,
 
 def list_runs(path: StoragePath) -> list[Run]:
     """The runs under a folder, in ring order."""
-    named = (child for child in path.children() if child.name.startswith(f"{RANGE_ID}="))
+    named = (child for child in path.children() if re.fullmatch(rf"{RANGE_ID}=\d+", child.name))
     runs = [Run(int(folder.name.partition("=")[2]), folder) for folder in named]
     return sorted(runs, key=lambda run: run.range_id)
 

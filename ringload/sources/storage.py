@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import copy
+from collections.abc import Collection
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Up to so many names are looked for one by one, instead of listing their folder.
+_PROBED_NAMES = 64
+
 
 class StoragePath:
     """A location such as ``hdfs://…``, ``s3a://…`` or a local path, with the session's credentials."""
@@ -51,6 +55,9 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path())
 
+    def is_under(self, folder: StoragePath) -> bool:
+        return self._uri.startswith(f"{folder}/")
+
     def children(self) -> list[StoragePath]:
         """What the folder holds, by name and without hidden names; nothing if it does not exist."""
         if not self.exists():
@@ -63,7 +70,19 @@ class StoragePath:
         listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         folder = paths[0].toString().rpartition("/")[0]
         names = sorted(f",{listing[1:-1]}".split(f",{folder}/")[1:])
-        return [self / name for name in names if not name.startswith((".", "_"))]
+        return [self / name for name in names if not _is_hidden(name)]
+
+    def existing(self, names: Collection[str]) -> list[str]:
+        """Those of the names that the folder holds, in order."""
+        if len(names) <= _PROBED_NAMES:
+            return [name for name in sorted(names) if (self / name).exists()]
+        return [child.name for child in self.children() if child.name in names]
+
+    def file_sizes(self) -> dict[str, int]:
+        """The length of each file in the folder, without hidden names; nothing if it does not exist."""
+        listed = self._files.listStatus(self._path()) if self.exists() else []
+        named = ((status.getPath().getName(), status) for status in listed)
+        return {name: status.getLen() for name, status in named if not _is_hidden(name)}
 
     def summary_bytes(self) -> int:
         """The file system's own figure for the bytes under the path, hidden files included."""
@@ -80,6 +99,12 @@ class StoragePath:
         if not self._files.mkdirs(self._path()):
             raise OSError(f"could not create {self}")
 
+    def move_to(self, place: StoragePath) -> None:
+        """Give something that this run has written its final, unused name on the same file system."""
+        place.parent.make_folder()
+        if not self._files.rename(self._path(), place._path()):
+            raise OSError(f"could not rename {self} to {place}")
+
     def publish(self, text: str = "") -> None:
         """Create a small file that appears whole or not at all. An existing file is kept."""
         if self.exists():
@@ -107,11 +132,11 @@ class StoragePath:
 class StagingFolder:
     """A new folder for work in progress, removed when the ``with`` block ends, also after an error.
 
-    It is the only thing the library ever deletes on shared storage.
+    It is the only thing the library ever deletes on shared storage. Readers of its parent skip a ``hidden`` one.
     """
 
-    def __init__(self, parent: StoragePath):
-        self.path = parent / f"staging-{uuid4().hex}"
+    def __init__(self, parent: StoragePath, hidden: bool = False):
+        self.path = parent / f"{'_' if hidden else ''}staging-{uuid4().hex}"
 
     def __enter__(self) -> StagingFolder:
         return self
@@ -124,3 +149,8 @@ class StagingFolder:
         if name in ("", ".", "..") or "/" in name:
             raise ValueError(f"{name!r} is not the name of a child of {self.path}")
         self.path._files.delete((self.path / name)._path(), True)
+
+
+def _is_hidden(name: str) -> bool:
+    """Spark's rule, under which a partition's folder is visible whatever its column is called."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)

@@ -8,7 +8,7 @@ Every export adds a batch of files and never changes older ones::
         batches/<batch>/sealed says that the export got as far as its marker
         quarantine/<batch>/    the export's rejects, each with its reason
         progress/              runs of a bulk export that have arrived, for a restart
-        log/<batch>.json       makes the batch visible, all at once
+        log/<n>/<batch>.json   makes the batch visible, all at once
         markers/<hash>         says that a dataset is exported; delete it to export the dataset again
 
 An export that stops leaves no log entry, so readers never see half of it. Reading merges the batches.
@@ -22,26 +22,33 @@ import json
 import threading
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
+from datetime import datetime
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from ringload.functions.columns import column
+from ringload.functions.times import MICROS_PER_SECOND, epoch_seconds_of, from_epoch_micros
 from ringload.functions.tokens import RANGE_ID, TOKEN, with_token
 from ringload.operators.conform import floor_times
-from ringload.operators.upsert import merge_exports
+from ringload.operators.expiry import expires
 from ringload.operators.validation import REASON
 from ringload.plans.spec import SchemaError, TableSpec
 from ringload.plans.statements import check_schema, create_statement, insert_statement
+from ringload.sources.buckets import read_buckets, write_buckets
 from ringload.sources.delivery import Throttle, send_runs
-from ringload.sources.names import original_name, renamed, stored_name, stored_spec
+from ringload.sources.log import Batch, BatchLog, rows_folder
+from ringload.sources.merging import layers, merge_batches
+from ringload.sources.names import original_name, renamed, stored_name, stored_spec, with_original_names
 from ringload.sources.runs import Run
 from ringload.sources.storage import StoragePath
 
+WRITTEN_AT = "_written_at"
+
 _KEY_PARTS = ("partition_key", "clustering", "version_by")
 
 _turns: dict[str, threading.RLock] = {}
@@ -65,44 +72,18 @@ class Definition:
         return cls(**{**stored, "spec": TableSpec(**stored["spec"]), "schema": StructType.fromJson(stored["schema"])})
 
 
-@dataclass(frozen=True)
-class Batch:
-    """A log entry. Names sort in the order in which exports began.
-
-    Attributes:
-        folders: where the rows are, relative to the table.
-        rejects_schema: the columns of the export's quarantine, if it has one.
-        replaces: earlier batches that a compaction has merged into this one, or stopped tries at its export.
-        awaits_marker: whether the batch counts as finished only once it is sealed.
-    """
-
-    name: str
-    export_id: str | None
-    columns: list[str]
-    folders: list[str]
-    has_tokens: bool = False
-    accepted_rows: int = 0
-    stored_rows: int = 0
-    rejects_schema: dict | None = None
-    replaces: list[str] = field(default_factory=list)
-    awaits_marker: bool = False
-
-
-def rows_folder(batch_name: str) -> str:
-    """Where a batch keeps its rows, relative to the table."""
-    return f"batches/{batch_name}/rows"
-
-
 class KeyedTable:
     """The destination of exports. Creating the object writes nothing."""
 
+    keeps_files = True
+
     def __init__(self, spark: SparkSession, warehouse: str | StoragePath, spec: TableSpec):
         self.spark = spark
         self.spec = spec
         self.stored_spec = stored_spec(spec)
         self.path = StoragePath(spark, warehouse) / spec.keyspace / spec.name
         self._definition: Definition | None = None
-        self._log: dict[str, Batch] = {}
+        self._log = BatchLog(self.path / "log")
 
     @classmethod
     def open(cls, spark: SparkSession, warehouse: str | StoragePath, keyspace: str, name: str) -> KeyedTable:
@@ -163,15 +144,23 @@ class KeyedTable:
 
     def unmarked_batches(self, export_id: str) -> list[str]:
         """The live batches of a dataset whose export stopped before its marker."""
-        own = (batch for batch in self._live_batches() if batch.export_id == export_id and batch.awaits_marker)
+        own = (batch for batch in self.live_batches() if batch.export_id == export_id and batch.awaits_marker)
         return [batch.name for batch in own if not self._seal(batch).exists()]
 
     def batches(self) -> list[Batch]:
         """All log entries, oldest first."""
-        for entry in (self.path / "log").children():
-            if entry.name not in self._log:
-                self._log[entry.name] = Batch(**json.loads(entry.read_text()))
-        return [self._log[name] for name in sorted(self._log)]
+        return self._log.batches()
+
+    def live_batches(self, without: str | None = None, as_of: datetime | None = None) -> list[Batch]:
+        """The batches that a read merges, oldest first. The arguments are those of :meth:`read`."""
+        batches = self.batches()
+        if as_of is not None and batches:
+            now, ttl = epoch_seconds_of(as_of), self.definition().spec.ttl_seconds
+            batches = [batch for batch in batches if batch.written_at <= now]
+            batches = [batch for batch in batches if not expires(ttl) or now < batch.written_at + ttl]
+        replaced = {name for batch in batches for name in batch.replaces}
+        live = [batch for batch in batches if batch.name not in replaced]
+        return [batch for batch in live if without is None or batch.export_id != without]
 
     def exports(self) -> dict[str, Batch]:
         """The latest batch of each dataset. A repeated export supersedes its counts and rejects."""
@@ -183,41 +172,55 @@ class KeyedTable:
 
     def commit(self, batch: Batch) -> None:
         """Make a batch visible."""
-        (self.path / "log" / f"{batch.name}.json").publish(json.dumps(asdict(batch)))
+        self._log.add(batch)
 
-    def write_rows(self, rows: DataFrame, folder: StoragePath) -> None:
-        """Store a batch's rows as they are partitioned, by token range if they have one."""
-        ranges = [RANGE_ID] if RANGE_ID in rows.columns else []
-        rows.write.partitionBy(*ranges).parquet(str(folder))
+    def write_rows(self, rows: DataFrame, folder: StoragePath, buckets: int | None = None) -> None:
+        """Store a batch's rows as they are partitioned, by ``range_id`` if they have one."""
+        writer = rows.write.partitionBy(RANGE_ID) if RANGE_ID in rows.columns else rows.write
+        if buckets:
+            write_buckets(writer, folder, self.stored_spec.primary_key, buckets)
+        else:
+            writer.parquet(str(folder))
 
     def receive_runs(self, runs: Sequence[Run], folder: StoragePath, throttle: Throttle) -> None:
         """Take finished runs into a batch."""
         send_runs(runs, folder, throttle)
 
-    def read(self, tokens: bool = False, without: str | None = None) -> DataFrame:
-        """One row per key, in the table's columns and, with ``tokens``, the partition's ``token``.
-
-        ``without`` leaves one dataset out, which lets a repeated export see the table as it was before.
-        A column of the table that is itself called ``token`` then appears as ``own_token``.
+    def read(
+        self, tokens: bool = False, without: str | None = None, as_of: datetime | None = None, write_times: bool = False
+    ) -> DataFrame:
+        """One row per key, in the table's columns.
+
+        Args:
+            tokens: add the partition's ``token``. A column of that name then appears as ``own_token``.
+            without: leave one dataset out, which lets a repeated export see the table as it was before.
+            as_of: read the table as it is at this instant: without later exports, and without what has outlived the
+                time to live of the stored definition. Expired batches are not opened. By default nothing expires.
+            write_times: add ``_written_at``, the time in UTC of the export that last won the key.
         """
-        batches = self._live_batches(without)
-        has_tokens = tokens and len(batches) == 1 and batches[0].has_tokens
-        rows = self.scan(batches, [TOKEN] if has_tokens else []) if len(batches) <= 1 else self._merged(batches)
-        rows = floor_times(rows, self.stored_spec.version_by)
+        batches = self.live_batches(without, as_of)
+        if write_times:
+            return self.presented(merge_batches(batches, self._scan_with_times, self.stored_spec), tokens)
+        if tokens and len(batches) == 1 and batches[0].ranges:
+            return self.presented(self.scan(batches, [TOKEN]), tokens)
+        return self.presented(merge_batches(batches, self.scan, self.stored_spec), tokens)
+
+    def presented(self, merged: DataFrame, tokens: bool = False) -> DataFrame:
+        """Merged rows as readers see them: with all the table's columns, under their own names."""
+        rows = floor_times(merged, self.stored_spec.version_by)
         fields = [
             column(field.name) if field.name in rows.columns else F.lit(None).cast(field.dataType).alias(field.name)
-            for field in self._schema()
+            for field in self.stored_schema()
         ]
+        rows = rows.select(*fields, *(name for name in (WRITTEN_AT, TOKEN) if name in rows.columns))
         if not tokens:
-            return renamed(rows.select(*fields), original_name)
-        if has_tokens:
-            return _with_original_names(rows.select(*fields, TOKEN), TOKEN)
-        rows = with_token(rows.select(*fields), self.stored_spec.partition_key)
-        return _with_original_names(rows, TOKEN)
+            return renamed(rows, original_name)
+        rows = rows if TOKEN in rows.columns else with_token(rows, self.stored_spec.partition_key)
+        return with_original_names(rows, TOKEN)
 
     def written_keys(self, without: str | None = None) -> DataFrame | None:
         """The primary key of every stored row, repeats included; None if nothing is stored."""
-        batches = self._live_batches(without)
+        batches = self.live_batches(without)
         if not batches:
             return None
         return renamed(self.scan(batches).select(*map(column, self.stored_spec.primary_key)), original_name)
@@ -225,10 +228,12 @@ class KeyedTable:
     def scan(self, batches: Sequence[Batch], counters: Sequence[str] = ()) -> DataFrame:
         """The rows of some batches as stored, unmerged. ``counters`` adds ``token`` or the input rows."""
         carried = {name for batch in batches for name in batch.columns}
-        fields = [field for field in self._schema() if field.name in carried or not batches]
+        fields = [field for field in self.stored_schema() if field.name in carried or not batches]
         schema = StructType([*fields, *(StructField(name, LongType()) for name in counters)])
-        folders = [str(self.path / folder) for batch in batches for folder in batch.folders]
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
+        folders = [self.path / folder for batch in batches for folder in batch.folders]
+        if len(batches) == 1 and batches[0].buckets:
+            return read_buckets(*folders, schema, self.stored_spec.primary_key, batches[0].buckets)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*map(str, folders))
 
     def quarantine_folder(self, batch_name: str) -> StoragePath:
         return self.path / "quarantine" / batch_name
@@ -243,57 +248,58 @@ class KeyedTable:
             self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(*paths)
             for schema, paths in folders.items()
         ]
-        parts = [_with_original_names(part, REASON) for part in parts]
+        parts = [with_original_names(part, REASON) for part in parts]
         return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts) if parts else None
 
     def compact(self, min_batches: int = 2) -> None:
-        """Write the merged rows as one batch, so that later reads need not merge.
+        """Write the merged rows as one batch, so that later reads need not merge. Buckets are kept.
 
-        The replaced files stay, because running readers may still use them.
+        The replaced files stay, because running readers may still use them. A table with a time to live is left as
+        it is, since each of its batches ends at its own time.
         """
         with self.turn():
-            live = self._live_batches()
+            live = self.live_batches()
+            if not live or expires(self.definition().spec.ttl_seconds):
+                return
             # With versions, columns that were written apart keep their own version and so their own batch.
-            for batches in self._layers(live) if self.spec.version_by else [live]:
+            for batches in layers(live, self.spec) if self.spec.version_by else [live]:
                 if len(batches) >= max(2, min_batches):
-                    name, rows = self.new_batch_name(), self._merged(batches)
-                    self.write_rows(rows, self.path / rows_folder(name))
-                    replaced = [batch.name for batch in batches]
-                    self.commit(Batch(name, None, rows.columns, [rows_folder(name)], replaces=replaced))
+                    self.commit(self._merged_batch(batches))
 
-    def _seal(self, batch: Batch) -> StoragePath:
-        return self.path / "batches" / batch.name / "sealed"
-
-    def _create(self, definition: Definition) -> None:
-        (self.path / "definition.json").publish(definition.to_json())
-
-    def _schema(self) -> StructType:
+    def stored_schema(self) -> StructType:
+        """The table's columns under their stored names."""
         stored = self.definition()
         if stored is None:
             raise FileNotFoundError(f"{self.spec.qualified_name} has not been created in {self.path}")
         return StructType([StructField(stored_name(field.name), field.dataType) for field in stored.schema])
 
-    def _live_batches(self, without: str | None = None) -> list[Batch]:
-        batches = self.batches()
-        replaced = {name for batch in batches for name in batch.replaces}
-        live = [batch for batch in batches if batch.name not in replaced]
-        return [batch for batch in live if without is None or batch.export_id != without]
-
-    def _layers(self, batches: Sequence[Batch]) -> list[list[Batch]]:
-        """Batches that one scan can read. Where versions decide, only their columns keep them apart."""
-        layers = defaultdict(list)
-        for batch in batches:
-            layers[frozenset(batch.columns) if self.spec.version_by else batch.name].append(batch)
-        return list(layers.values())
-
-    def _merged(self, batches: Sequence[Batch]) -> DataFrame:
-        layers = [self.scan(layer) for layer in self._layers(batches)]
-        return merge_exports(layers, self.stored_spec.primary_key, self.stored_spec.version_by)
+    def _merged_batch(self, batches: Sequence[Batch]) -> Batch:
+        name, rows, written = self.new_batch_name(), merge_batches(batches, self.scan, self.stored_spec), Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        self.write_rows(counted, self.path / rows_folder(name), batches[0].buckets)
+        return Batch(
+            name,
+            None,
+            rows.columns,
+            [rows_folder(name)],
+            buckets=batches[0].buckets,
+            written_at=max(batch.written_at for batch in batches),
+            stored_rows=written.get["rows"],
+            replaces=[batch.name for batch in batches],
+        )
+
+    def _scan_with_times(self, batches: Sequence[Batch]) -> DataFrame:
+        def stamped(own: Sequence[Batch], seconds: int) -> DataFrame:
+            time = from_epoch_micros(F.lit(seconds * MICROS_PER_SECOND), TimestampNTZType())
+            return self.scan(own).withColumn(WRITTEN_AT, time)
+
+        return reduce(DataFrame.union, [stamped([batch], batch.written_at) for batch in batches] or [stamped([], 0)])
 
+    def _seal(self, batch: Batch) -> StoragePath:
+        return self.path / "batches" / batch.name / "sealed"
 
-def _with_original_names(rows: DataFrame, added: str) -> DataFrame:
-    """Restore the names, except those that would clash with the ``added`` column."""
-    return renamed(rows, lambda name: name if name.lower().endswith(added) else original_name(name))
+    def _create(self, definition: Definition) -> None:
+        (self.path / "definition.json").publish(definition.to_json())
 
 
 def _typed_names(schema: StructType) -> set[str]:

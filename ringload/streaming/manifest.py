@@ -52,7 +52,7 @@ def start_with_manifest(
     def handle(batch: DataFrame, name: str) -> None:
         with staged(batch, table.spark) as entries:
             rows = entries.where(F.col(_KIND) == _ROW).drop(_KIND)
-            bulk_export(Dataset.of(rows, name), table, ranges=ranges)
+            bulk_export(Dataset.of(rows, name), table, throttle=None, ranges=ranges)
             counted = entries.where((F.col(_KIND) != _ROW) | reject_reason(rows.schema, spec).isNull())
             add_to_totals(_figures(with_token(counted, spec.partition_key), ranges), name, manifest, _COMBINE)
 

@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from ringload.session import changed_settings
+
 PARTITIONS_SETTING = "spark.ringload.state_partitions"
 
 _STORE = "spark.sql.streaming.stateStore"
@@ -29,17 +31,8 @@ def state_settings(spark: SparkSession) -> Iterator[None]:
     settings = {name: spark.conf.get(name, None) or value for name, value in _STORE_DEFAULTS.items()}
     cores = str(spark.sparkContext.defaultParallelism)
     settings["spark.sql.shuffle.partitions"] = spark.conf.get(PARTITIONS_SETTING, cores)
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+    with changed_settings(spark, settings):
         yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
 
 
 def first_seen(stream: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,50 +1,27 @@
 """Results and counts stay exact when shuffle output is lost and stages run again."""
 
-import threading
-import time
 from functools import partial
 
 import pytest
-from pyspark.sql import functions as F
 
-from ringload import Dataset, KeyedTable, TableSpec, Throttle, append_export, bulk_export
+from ringload import EVEN_KEYS, Dataset, KeyedTable, TableSpec, Throttle, append_export, bulk_export
+from tests.losses import losing_shuffle_output
 from tests.support import tuples
 
+EXPORTS = {
+    "append": append_export,
+    "bulk": partial(bulk_export, throttle=Throttle(1000, 2**20), ranges=1, census=EVEN_KEYS),
+}
 
-def _lose_shuffle_output_once(spark, done: threading.Event) -> None:
-    """Forget all map output while the first stage is finishing, as Spark does when an executor dies."""
-    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
-    executor, status = spark._jvm.org.apache.spark.SparkEnv.get().executorId(), spark.sparkContext.statusTracker()
-    while not done.is_set():
-        stages = [status.getStageInfo(stage) for stage in status.getActiveStageIds()]
-        if any(stage and 0 < stage.numCompletedTasks < stage.numTasks for stage in stages):
-            tracker.removeOutputsOnExecutor(executor)
-            return
-        time.sleep(0.02)
 
-
-@pytest.mark.parametrize("export", [append_export, partial(bulk_export, throttle=Throttle(1000, 2**20), ranges=1)])
-def test_an_export_survives_the_loss_of_its_shuffle_output(spark, many_tasks, tmp_path, export):
-    rows_read = spark.sparkContext.accumulator(0)
-
-    def last_task_is_slow(batches):
-        for batch in batches:
-            rows_read.add(batch.num_rows)
-            time.sleep(3 if batch["id"][0].as_py() >= 600 else 0)
-            yield batch
-
-    rows = spark.range(900, numPartitions=3).select((F.col("id") % 300).alias("key"), "id")
-    source = Dataset.of(rows.mapInArrow(last_task_is_slow, rows.schema), "rows").loadable()
+@pytest.mark.parametrize("kind", EXPORTS)
+def test_an_export_survives_the_loss_of_its_shuffle_output(spark, many_tasks, tmp_path, kind):
+    rows = spark.range(900, numPartitions=3).selectExpr("nullif(id % 300, 0) AS key", "id")
     table = KeyedTable(spark, str(tmp_path), TableSpec("ks", "t", ["key"]))
-    done = threading.Event()
-    saboteur = threading.Thread(target=_lose_shuffle_output_once, args=(spark, done))
-    saboteur.start()
-    try:
-        batch = export(source, table).batch
-    finally:
-        done.set()
-        saboteur.join()
+    with losing_shuffle_output(rows, tmp_path) as (source, rows_read):
+        batch = EXPORTS[kind](Dataset.of(source, "rows"), table).batch
 
     assert rows_read.value > 900
-    assert (batch.accepted_rows, batch.stored_rows) == (900, 300)
-    assert tuples(table.read()) == [(key, key + 600) for key in range(300)]
+    assert (batch.accepted_rows, batch.stored_rows) == (897, 299)
+    assert tuples(table.read()) == [(key, key + 600) for key in range(1, 300)]
+    assert tuples(table.quarantine()) == [(None, number, "null_key") for number in (0, 300, 600)]

@@ -21,12 +21,12 @@ from ringload import (
     UnloadableRowsError,
     append_export,
     bulk_export,
+    read_manifest,
     run_chain,
 )
 from ringload.functions.tokens import with_token
 from ringload.operators.conform import conform_columns
 from ringload.operators.layout import WRITERS_SETTING
-from ringload.plans.exports import save_manifest
 from ringload.plans.refresh import export_delta, verify_export
 from ringload.plans.series import append_by_day, daily_name, series_report
 from ringload.session import run_together
@@ -46,7 +46,7 @@ STORED = [(None, 3), ("a", 2), ("b", 1)]
 FAST = Throttle(10_000, 2**20)
 EXPORTS = {
     "bulk": partial(bulk_export, throttle=FAST, ranges=1),
-    "direct": partial(bulk_export, ranges=1),
+    "direct": partial(bulk_export, throttle=None, ranges=1),
     "append": append_export,
 }
 
@@ -133,14 +133,14 @@ def test_runs_follow_the_size_of_the_input(source, table, monkeypatch):
 
 def test_appends_use_their_writers(spark, table):
     append_export(Dataset.of(spark.range(1000), "numbers"), table, writers=7)
-    assert len(list(_local(table.path).glob("batches/*/rows/part-*"))) == 7
+    assert len(list(_local(table.path).glob("batches/*/rows/*/part-*"))) == 7
 
 
 def test_appends_follow_the_writer_count_of_the_session(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(WRITERS_SETTING, "3")
     append_export(Dataset.of(session.range(1000), "numbers"), KeyedTable(session, str(tmp_path), SPEC))
-    assert len(list(tmp_path.glob("ks/t/batches/*/rows/part-*"))) == 3
+    assert len(list(tmp_path.glob("ks/t/batches/*/rows/*/part-*"))) == 3
 
 
 def _stopping(table, monkeypatch, after_runs):
@@ -166,16 +166,17 @@ def test_a_restart_sends_only_what_is_missing(spark, table, tmp_path, monkeypatc
     spark.range(200).select(F.nullif("id", F.lit(7)).alias("id")).write.parquet(path)
     sent = _stopping(table, monkeypatch, after_runs=2)
     with pytest.raises(Stop):
-        bulk_export(Dataset.parquet(spark, path), table, FAST, ranges=4)
+        bulk_export(Dataset.parquet(spark, path), table, FAST, ranges=4, manifest=True)
     assert table.read().count() == 0 and table.quarantine() is None and not _staging_folders(spark)
 
     if input_changes:
         spark.range(200, 300).write.mode("append").parquet(path)
-    result = bulk_export(Dataset.parquet(spark, path), table, FAST, ranges=4)
+    result = bulk_export(Dataset.parquet(spark, path), table, FAST, ranges=4, manifest=True)
+    assert result.built == result.sent == sent[3:]
     assert sent == ([0, 1, 2, 0, 1, 2, 3] if input_changes else [0, 1, 2, 2, 3])
     assert tuples(table.read()) == [(key,) for key in range(300 if input_changes else 200) if key != 7]
     assert table.quarantine().count() == 1 and not _staging_folders(spark)
-    assert save_manifest(table, result.batch, 4).agg(F.sum("row_count")).first()[0] == result.accepted_rows
+    assert read_manifest(table, result.batch).agg(F.sum("row_count")).first()[0] == result.accepted_rows
 
 
 def test_a_restart_notices_a_nested_file_rewritten_at_the_same_length(spark, table, tmp_path, monkeypatch):
@@ -301,6 +302,17 @@ def test_columns_may_have_the_names_of_helper_columns(spark, frame, tmp_path, ki
     assert tuples(table.read()) == [(1, 7, "b", "y"), (2, 8, "c", "w")]
 
 
+@pytest.mark.parametrize("kind", EXPORTS)
+def test_columns_may_have_any_name(frame, spark, tmp_path, kind):
+    names = ["_slice", "a.b", "_hash", "_winner", "_apart", "_input_rows", "_export", "_metadata", "x y", "TOKEN"]
+    columns = ", ".join(f"`{name}` long" for name in names)
+    table = KeyedTable(spark, str(tmp_path), TableSpec("ks", "t", ["_slice"], ["a.b"]))
+    for export in ("first", "second"):
+        EXPORTS[kind](frame(export, [range(10), [None] * 10], columns), table)
+    assert table.read().columns == table.definition().schema.names == table.quarantine().columns[:-1] == names
+    assert tuples(table.read(tokens=True)) == [(*range(10), plain.long_token(0))]
+
+
 def test_without_a_quarantine_one_reject_fails_the_export(source, table):
     with pytest.raises(UnloadableRowsError) as refusal:
         bulk_export(source, table, FAST, quarantine=False)
@@ -320,7 +332,7 @@ def test_keys_are_floored_before_and_values_after_the_choice(spark, frame, tmp_p
     rows, columns = [(1, early, "z"), (1, late, "a")], "id long, at timestamp_ntz, v string"
     for clustering, winner in (([], "a"), (["at"], "z")):
         table = KeyedTable(spark, str(tmp_path / winner), replace(SPEC, clustering=clustering))
-        bulk_export(frame("times", rows, columns), table, order_by=["at"], ranges=1)
+        bulk_export(frame("times", rows, columns), table, FAST, order_by=["at"], ranges=1)
         assert tuples(table.read()) == [(1, floored, winner)]
 
 
@@ -350,9 +362,9 @@ def test_concurrent_exports_take_turns(spark, tmp_path):
     writing, overlaps = threading.Lock(), []
 
     class Watched(KeyedTable):
-        def write_rows(self, rows, folder):
+        def write_rows(self, *arguments):
             overlaps.append(not writing.acquire(blocking=False))
-            super().write_rows(rows, folder)
+            super().write_rows(*arguments)
             writing.release()
 
     def export(name):

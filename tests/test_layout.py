@@ -82,7 +82,7 @@ def test_measuring_the_inputs(spark, odd_dir):
 
 def test_a_hot_partition_is_split_over_tasks(spark, many_tasks):
     sizes = _task_sizes(cluster_by_token(with_token(_skewed(spark), ["user"]), SPEC, ranges=2))
-    assert len(sizes) == 4 and max(sizes) < 0.4 * sum(sizes)
+    assert len(sizes) > 4 and max(sizes) < 0.3 * sum(sizes)
 
 
 @pytest.mark.parametrize("ranges", [1, 3, 300])

@@ -5,7 +5,6 @@ import re
 
 import pytest
 
-from ringload import Dataset, KeyedTable, TableSpec, bulk_export
 from ringload.jobs.registry import all_jobs
 from tests.support import data_folder, physical_plan
 
@@ -44,20 +43,3 @@ def test_scans_read_only_the_columns_in_use(plan_of, name, read):
 
 def test_the_time_to_live_reaches_the_scan(plan_of):
     assert "GreaterThanOrEqual(scored_at,2025-03-22T00:00:01)" in plan_of("live_recommendations")
-
-
-def test_a_bulk_export_combines_before_its_first_shuffle_and_cuts_on_the_whole_key(spark, tmp_path):
-    plans = []
-
-    class Recorded(KeyedTable):
-        def write_rows(self, rows, folder):
-            plans.append(physical_plan(rows))
-            super().write_rows(rows, folder)
-
-    rows = spark.range(10).selectExpr("id % 3 AS user", "id % 2 AS item", "string(id) AS text")
-    bulk_export(
-        Dataset.of(rows, "rows"), Recorded(spark, str(tmp_path), TableSpec("ks", "t", ["user"], ["item"])), ranges=1
-    )
-    _, ordering, combining = plans[0].split("Exchange")
-    assert re.match(r" rangepartitioning\(token#.*, user#.*, item#", ordering)
-    assert combining.startswith(" hashpartitioning") and "partial_max" in combining and "Python" not in plans[0]
