@@ -95,7 +95,8 @@ def encode_documents(
     A frequent word therefore costs one entry per block, however often it occurs.
 
     A null or empty text has no ids. Bytes that are not UTF-8 read as U+FFFD. Repeated rows and rows without an
-    id are encoded like any other, and other columns are ignored.
+    id are encoded like any other, other columns are ignored, and an empty table gives no row. A text longer than
+    ``block_bytes`` is a block of its own, so it must fit one task's memory.
     """
     spark = documents.sparkSession
     ranks, pattern = spark.sparkContext.broadcast(dict(vocabulary.ranks)), vocabulary.pattern

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
-from urllib.parse import unquote
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringload.functions.columns import column
-from ringload.sources.datasets import dataset_size
+from ringload.session import changed_settings
 from ringload.sources.scratch import materialize, shared_folder
 from ringload.sources.storage import StagingFolder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_ONE_SPLIT_BYTES = 128 * 2**20
+# If set, corpus tables are dealt into so many partitions when they are read. That helps tables of one row group.
+INPUT_PARTITIONS_SETTING = "spark.ringload.input_partitions"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_owner: ContextVar[Workspace | None] = ContextVar("owner", default=None)
 
 
 def whole_row(rows: DataFrame) -> Column:
@@ -40,14 +43,14 @@ def text_bytes(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``<data_dir>/<name>.parquet``. A lone small file, which Spark would give to one task, is dealt to all cores."""
+    """``<data_dir>/<name>.parquet``, as Spark splits it unless the session sets ``spark.ringload.input_partitions``."""
     rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    files = rows.inputFiles()
-    if len(files) != 1 or dataset_size(spark, unquote(files[0])) > _ONE_SPLIT_BYTES:
+    partitions = spark.conf.get(INPUT_PARTITIONS_SETTING, None)
+    if not partitions:
         return rows
     key = column(rows.columns[0])
     # The order is fixed, so that a task which runs again sees its rows as it did the first time.
-    dealt = rows.repartition(spark.sparkContext.defaultParallelism, key)
+    dealt = rows.repartition(int(partitions), key)
     hashable = [column(name) for name, kind in rows.dtypes if "map<" not in kind]
     return dealt.sortWithinPartitions(key, F.xxhash64(*hashable))
 
@@ -62,19 +65,18 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each action when it ends, instead of at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+def _shuffles_released(spark: SparkSession) -> AbstractContextManager:
+    """Have Spark drop an action's shuffle files when it ends, unless the session has its own value for that setting.
+
+    They would otherwise stay until some later garbage collection, and take several times the input's size.
+    """
+    return changed_settings(spark, {SHUFFLE_CLEANUP_SETTING: spark.conf.get(SHUFFLE_CLEANUP_SETTING, "true")})
 
 
 def keep(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder for good, because a returned DataFrame reads them."""
+    """Write rows that a returned DataFrame reads: for good, or for a caller that is :meth:`Workspace.owning` them."""
+    if owner := _owner.get():
+        return owner.save(rows)
     with _shuffles_released(rows.sparkSession):
         return materialize(rows)
 
@@ -104,6 +106,15 @@ class Workspace:
             self._tables.append((table, cleanup.pop_all()))
         return table
 
+    @contextmanager
+    def owning(self) -> Iterator[None]:
+        """Take over the results of the operators that are called in this block, so that they go with the workspace."""
+        previous = _owner.set(self)
+        try:
+            yield
+        finally:
+            _owner.reset(previous)
+
     def release(self, *tables: DataFrame) -> None:
         """Remove tables of this workspace that no later step reads."""
         for table, cleanup in self._tables:

@@ -82,7 +82,9 @@ def score_documents(
     target. Words end at white space, are lower-cased and lose the punctuation around them.
 
     A null or empty text is the end mark alone. Repeated rows each count and each get a score; repeated or null
-    target ids add nothing. With no target text, the target model is uniform. Other columns are ignored.
+    target ids add nothing. With no target text, the target model is uniform. Other columns are ignored, and an
+    empty table gives no row. A text longer than ``block_bytes`` is a block of its own, so it must fit one task's
+    memory. Lower-casing maps each code point to one, so a dotted capital I becomes a plain i.
     """
     if order < 1:
         raise ValueError("order must be at least 1")

@@ -92,7 +92,8 @@ def pack_documents(
     two) and ``pieces``, each with ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``offset``.
 
     A null or empty text is the end id alone. Every row is packed, also a repeated one or one without an id.
-    Other columns are ignored. ``tokenizer_path`` is read here, so executors need not see it.
+    Other columns are ignored, and an empty table gives no sequence. A text of any length is tokenized whole in one
+    task, so it must fit that task's memory. ``tokenizer_path`` is read here, so executors need not see it.
     """
     if capacity < 1 or open_windows < 1:
         raise ValueError("capacity and open_windows must be positive")

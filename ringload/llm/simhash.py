@@ -49,7 +49,8 @@ def simhash_groups(
     Returns ``doc_id``, ``fingerprint`` (long), ``component_id`` (the group's smallest id) and ``text_hash``,
     which tells apart rows that share an id. Every input row gives one row, repeated ones too. Null and empty
     texts have the fingerprint zero and link like any other. A row without an id links like any other, but
-    names no group. Other columns are ignored.
+    names no group. Other columns are ignored, and an empty table gives no row. A text of any length is hashed
+    whole in one task, which needs about 100 bytes a word.
 
     Copies of a fingerprint become one before any search. ``bucket_limit`` does not affect the result: larger
     buckets are split again, exactly (see :func:`close_pairs`).
@@ -68,7 +69,8 @@ def simhash_groups(
     prints = keep(texts.mapInArrow(fingerprints, "doc_id long, text_hash long, fingerprint long"))
     with Workspace(documents.sparkSession) as space:
         distinct = space.save(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-        roots = connected_components(close_pairs(distinct, max_distance, bucket_limit, space))
+        with space.owning():
+            roots = connected_components(close_pairs(distinct, max_distance, bucket_limit, space))
         rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
             "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root")
         )

@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from ringload.llm.bpe import Vocabulary, decode_documents, encode_documents, encode_word
 from ringload.llm.exchange import pack, skewed_arrays, skewed_from, unpack
@@ -42,6 +43,12 @@ def test_documents_encode_as_in_tiktoken_and_decode_to_their_bytes(spark, many_t
     assert Counter((row.doc_id, tuple(row.ids), bytes(row.decoded)) for row in found) == Counter(expected)
 
 
+def test_bytes_that_are_not_utf8_read_as_the_replacement_character(spark, vocabulary):
+    # Deliberately corrupted: the byte FF never occurs in UTF-8.
+    rows = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a \xff b").cast("string").alias("text"))
+    assert decode_documents(encode_documents(rows, vocabulary), vocabulary).first().decoded == "a \ufffd b".encode()
+
+
 def test_null_lists_and_unknown_ids_have_a_defined_decoding(spark, vocabulary):
     a = vocabulary.ranks[b"a"]
     encoded = spark.createDataFrame([(1, None), (2, []), (3, [a, None, -1, 10**6, a])], "doc_id long, ids array<int>")

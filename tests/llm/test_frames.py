@@ -1,9 +1,10 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from ringload.llm.frames import Workspace, read_table
+from ringload.llm.frames import INPUT_PARTITIONS_SETTING, SHUFFLE_CLEANUP_SETTING, Workspace, keep, read_table
 from ringload.sources.scratch import shared_folder
 
 
@@ -28,8 +29,36 @@ def test_a_saved_table_is_read_without_its_lineage(spark):
         assert sorted(map(tuple, saved.collect())) == [(0, 34), (1, 33), (2, 33)]
 
 
-def test_a_lone_small_file_is_dealt_to_several_tasks(spark, tmp_path):
+def test_what_is_kept_for_an_owner_goes_with_its_workspace(spark):
+    with Workspace(spark) as space:
+        with space.owning():
+            owned = keep(spark.range(3))
+        assert len(staged_folders(spark)) == 1
+        lasting = keep(owned)
+    assert not staged_folders(spark) and lasting.count() == 3
+
+
+def test_a_session_that_chose_to_keep_its_shuffle_files_keeps_them(spark, configured, monkeypatch):
+    seen, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        seen.append(spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    keep(spark.range(1))
+    configured(**{SHUFFLE_CLEANUP_SETTING: "false"})
+    keep(spark.range(1))
+    assert seen == ["true", "false"]
+
+
+def test_a_table_is_dealt_to_several_tasks_only_on_request(spark, configured, tmp_path):
     spark.range(1000).coalesce(1).write.parquet(str(tmp_path / "a b/rows.parquet"))
-    rows = read_table(spark, str(tmp_path / "a b"), "rows")
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 1000 and len(sizes) == spark.sparkContext.defaultParallelism
+
+    def task_sizes():
+        rows = read_table(spark, str(tmp_path / "a b"), "rows")
+        return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+    assert task_sizes() == [1000]
+    configured(**{INPUT_PARTITIONS_SETTING: "5"})
+    assert sum(sizes := task_sizes()) == 1000 and len(sizes) == 5

@@ -14,9 +14,8 @@ PRIOR = 200.0
 
 def plain_losses(rows, targets, order):
     """Both models by counting in dictionaries, leaving each document out of its own score."""
-    split = [
-        [word.decode().strip(string.punctuation).lower() for word in (text or "").encode().split()] for _, text in rows
-    ]
+    dotless = ((text or "").replace("İ", "I") for _, text in rows)
+    split = [[word.decode().strip(string.punctuation).lower() for word in text.encode().split()] for text in dotless]
     counts = Counter(word for words in split for word in words if word)
     known = {word for word, count in counts.items() if count >= 2}
     texts = [
@@ -60,9 +59,7 @@ def test_losses_equal_brute_force(spark, monkeypatch, order):
     monkeypatch.setattr(language_model, "_GRAMS_PER_BUCKET", 20_000)
     monkeypatch.setattr(language_model, "_TEXT_BYTES_PER_BUCKET", 100_000)
     chance = random.Random(1)
-    rows = [
-        row for row in odd_rows() if "İ" not in (row[1] or "")
-    ] + [(100 + n, prose(chance, n, 60)) for n in range(80)]
+    rows = [*odd_rows(), (99, "istanbul"), *((100 + n, prose(chance, n, 60)) for n in range(80))]
     targets = {-5, 3, *range(100, 180, 3)}
     frame = documents(spark, rows, ("target", "score"))
 
