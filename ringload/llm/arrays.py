@@ -37,6 +37,14 @@ def matrix_of(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
+def padded_matrix(vectors: pa.Array | pa.ChunkedArray, least_width: int = 0) -> np.ndarray:
+    """Lists of any lengths as the rows of a matrix of doubles, each filled up with zeros."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    matrix = np.zeros((len(vectors), lengths.max(initial=least_width)))
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
+    return matrix
+
+
 def runs_of(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct key with the positions that hold it, both ascending."""
     order = np.argsort(keys, kind="stable")

@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from ringload.llm.arrays import matrix_of, offsets_of
+from ringload.llm.arrays import offsets_of, padded_matrix
 
 EDGES = "node long, neighbour long, score double, fresh boolean"
 _PIVOTS_AT_ONCE = 512
@@ -82,11 +82,11 @@ def score_candidates(requests: pa.Table, members: pa.Table, beam: int) -> pa.Tab
     if not len(requests):
         return no_edges()
     members = members.sort_by("node")
-    nodes, vectors = members["node"].to_numpy(), matrix_of(members["vector"]).astype(np.float64)
+    nodes, vectors = members["node"].to_numpy(), padded_matrix(members["vector"])
     candidates = requests["candidates"].combine_chunks()
     borders = offsets_of(candidates.value_lengths())[1:-1]
     places = np.split(np.searchsorted(nodes, candidates.flatten().to_numpy()), borders)
-    query_vectors = matrix_of(requests["vector"]).astype(np.float64)
+    query_vectors = padded_matrix(requests["vector"], vectors.shape[1])[:, : vectors.shape[1]]
     found, scores = [], []
     for query, floor, chosen in zip(query_vectors, requests["floor"].to_numpy(), places):
         products = np.einsum("ij,j->i", vectors[chosen], query)
@@ -98,19 +98,23 @@ def score_candidates(requests: pa.Table, members: pa.Table, beam: int) -> pa.Tab
     return edge_table(queries, nodes[np.concatenate(found)], np.concatenate(scores))
 
 
-def advance_beams(edges: pa.Table, beam: int, width: int) -> pa.Table:
+def advance_beams(edges: pa.Table, beam: int, width: int, results: int) -> pa.Table:
     """Cut each query's beam to size, and mark as ``due`` its ``width`` best entries that are not yet expanded.
 
-    ``floor`` is the score that a candidate needs to enter the beam.
+    ``floor`` is the score that a candidate needs to enter the beam. A query without such an entry is no longer
+    ``walking``, and keeps only its ``results`` best.
     """
     kept = best_edges(edges, beam)
     queries, scores, fresh = (kept[name].to_numpy() for name in ("node", "score", "fresh"))
     _, starts, sizes = np.unique(queries, return_index=True, return_counts=True)
     floors = np.repeat(np.where(sizes == beam, scores[starts + sizes - 1], -np.inf), sizes)
+    walking = np.repeat(np.logical_or.reduceat(fresh, starts), sizes)
     kept = kept.append_column("due", pa.array(fresh & (ranks_in_runs(queries, fresh) < width)))
-    return kept.append_column("floor", pa.array(floors)).append_column("place", pa.array(ranks_in_runs(queries)))
+    kept = kept.append_column("floor", pa.array(floors)).append_column("walking", pa.array(walking))
+    places = ranks_in_runs(queries)
+    return kept.append_column("place", pa.array(places)).filter(walking | (places < results))
 
 
 def _scaled(members: pa.Table, scale: float) -> np.ndarray:
     """Single precision is enough to choose edges, once no product can overflow."""
-    return (matrix_of(members["vector"]) / np.float64(scale)).astype(np.float32)
+    return (padded_matrix(members["vector"]) / scale).astype(np.float32)

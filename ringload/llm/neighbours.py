@@ -2,25 +2,32 @@
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ringload.llm import graph_kernels as kernels
-from ringload.llm.arrays import lists_of, matrix_of
+from ringload.llm.arrays import lists_of, padded_matrix
 from ringload.llm.frames import Workspace, keep
 from ringload.llm.graph_kernels import EDGES
 from ringload.llm.vectors import gather_copies, one_row_per_id
+from ringload.operators.lookup import look_up
 
 # Nodes are hashed into blocks of about this size. What a task holds is bounded by it times the degree.
 _BLOCK_NODES = 8192
 _BLOCK_QUERIES = 256
 _SEED_GROUP_NODES = 512
-_ENTRY_NODES = 32
+# Each query starts at a few nodes of a pool, chosen by its id.
+_ENTRY_POOL, _ENTRIES_PER_QUERY = 512, 16
+# A block that more queries ask at once is copied, and they are dealt to the copies.
+_GROUP_REQUESTS = 8192
+# If a step can need no more nodes than this, their ids are broadcast and the rest of the graph is not shuffled.
+_BROADCAST_NODES = 1_000_000
 _MODULUS, _MULTIPLIER = 2**31 - 1, 950_706_376
 
 
@@ -30,7 +37,7 @@ class NeighbourGraph(NamedTuple):
     nodes: DataFrame
     members: DataFrame
     size: int
-    width: int
+    degree: int
 
 
 def build_graph(
@@ -47,18 +54,15 @@ def build_graph(
     less than ``min_change`` of the edges are new, or none is. Each round is written to the shared folder.
 
     Copies of a vector are one node. Vectors that are null, zero or hold a null or non-finite value take no part,
-    nor do rows without an id or vectors of another length than the most common one. Rows that share an id count
-    as one (see :func:`one_row_per_id`). Other columns are ignored.
+    nor do rows without an id. A shorter vector counts as padded with zeros. Rows that share an id count as one (see
+    :func:`one_row_per_id`). Other columns are ignored, and an empty table gives an empty graph.
     """
     spark = embeddings.sparkSession
     with Workspace(spark) as space:
         rows = space.save(one_row_per_id(embeddings, id_col, vector_col).dropna())
-        largest = F.max(F.greatest(F.array_max("vector"), -F.array_min("vector"))).alias("scale")
-        common = rows.groupBy(F.size("vector").alias("width")).agg(F.count("*").alias("rows"), largest)
-        width, _, scale = common.orderBy(F.desc("rows"), "width").first() or (0, 0, 1.0)
-        members = space.save(gather_copies(rows.where(F.size("vector") == width), ["vector"]))
+        members = space.save(gather_copies(rows, ["vector"]))
         nodes = members.where("id = node").select("node", "vector")
-        size = nodes.count()
+        size, scale = nodes.agg(F.count("*"), F.max(F.greatest(F.array_max("vector"), -F.array_min("vector")))).first()
         blocks = _block_count(nodes, size, _BLOCK_NODES)
 
         def best(edges: DataFrame) -> DataFrame:
@@ -79,7 +83,7 @@ def build_graph(
         around = _circles(edges, degree).groupBy(F.col("pivot").alias("node"))
         adjacency = around.agg(F.collect_set("node").alias("neighbours"))
         linked = keep(nodes.join(adjacency, "node", "left"))
-        return NeighbourGraph(linked, keep(members.select("id", "node")), size, width)
+        return NeighbourGraph(linked, keep(members.select("id", "node")), size, degree)
 
 
 def _block_count(rows: DataFrame, size: int, block_rows: int) -> int:
@@ -126,62 +130,76 @@ def search(
     graph: NeighbourGraph,
     queries: DataFrame,
     k: int = 20,
-    beam: int | None = None,
+    beam: int = 256,
+    min_recall: float = 0.0,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
     All queries walk the graph together. Each keeps the ``beam`` best nodes that it has seen, and in every step
-    expands the best of them that it has not, until none of its own is left. It starts at a few fixed nodes and at the
-    row with its own id, which is never returned. The default beam grows with the root of the graph's size, as
-    vectors without any structure need for a recall of 0.9; :func:`recall` tells whether a smaller one will do.
+    expands the best of them that it has not. When none is left it is settled, and takes no part in later steps. It
+    starts at a few nodes chosen by its id, and at the row with that id, which is never returned.
+
+    Large tables without any structure need a wider beam. With ``min_recall``, the result is measured against brute
+    force (see :func:`recall`), and the search is repeated with twice the beam while it falls short.
 
     The score is the inner product in double precision, and ties go to the smaller id. Queries that could not be
     indexed (see :func:`build_graph`) get no row.
     """
-    beam = max(beam or max(8 * k, math.ceil(1.2 * math.sqrt(graph.size))), k + 1)
+    beam = max(beam, k + 1)
     with Workspace(queries.sparkSession) as space:
-        asking = space.save(_usable_queries(queries, graph.width, id_col, vector_col))
-        query_blocks = _block_count(asking, asking.count(), _BLOCK_QUERIES)
-        blocks = _block_count(asking, graph.size, _BLOCK_NODES)
-        fixed = graph.nodes.select("node").orderBy(F.xxhash64("node")).limit(_ENTRY_NODES)
-        entries = [row.node for row in fixed.collect()]
-        own = asking.join(graph.members.withColumnRenamed("id", "query"), "query", "left")
-        starts = F.array_union(F.array_compact(F.array("node")), F.lit(entries).cast("array<long>"))
-        wanted = own.select("query", "vector", F.lit(float("-inf")).alias("floor"), starts.alias("candidates"))
-        beams = None
+        asking = space.save(one_row_per_id(queries, id_col, vector_col).dropna().withColumnRenamed("id", "query"))
         while True:
-            edges = _scored(wanted, graph.nodes, blocks, beam)
-            if beams is not None:
-                edges = edges.union(beams.select("node", "neighbour", "score", F.col("fresh") & ~F.col("due")))
-            advanced = edges.withColumn("block", _block("node", query_blocks)).groupBy("block").applyInArrow(
-                lambda group: kernels.advance_beams(group.drop_columns("block"), beam, beam // 3 + 1),
-                f"{EDGES}, due boolean, floor double, place long",
-            )
-            previous, beams = beams, space.save(advanced)
-            space.release(previous)
-            if not _share(beams, "fresh"):
-                break
-            wanted = _expanded(beams, graph.nodes, asking)
-        found = beams.where(F.col("place") <= k).select("node", "neighbour", "score").toDF("query", "node", "score")
-        return keep(_ranked(found, graph.members, k))
-
-
-def _usable_queries(queries: DataFrame, width: int, id_col: str, vector_col: str) -> DataFrame:
-    return one_row_per_id(queries, id_col, vector_col).where(F.size("vector") == width).withColumnRenamed("id", "query")
-
-
-def _expanded(beams: DataFrame, nodes: DataFrame, queries: DataFrame) -> DataFrame:
-    """For each query, the neighbours of its due nodes."""
-    due = beams.where("due").select(F.col("node").alias("query"), F.col("neighbour").alias("node"), "floor")
-    reached = due.join(nodes.select("node", "neighbours"), "node").groupBy("query")
-    candidates = F.array_distinct(F.flatten(F.collect_list("neighbours")))
-    return reached.agg(F.max("floor").alias("floor"), candidates.alias("candidates")).join(queries, "query")
-
-
-def _scored(wanted: DataFrame, nodes: DataFrame, blocks: int, beam: int) -> DataFrame:
-    """Send each query to the blocks that hold its candidates, once per block, and score them there."""
+            found = space.save(_ranked(_walk(graph, asking, k, beam, space), graph.members, k))
+            if not min_recall or beam >= graph.size or recall(graph, found, k) >= min_recall:
+                return keep(found)
+            beam *= 2
+
+
+def _walk(graph: NeighbourGraph, asking: DataFrame, k: int, beam: int, space: Workspace) -> DataFrame:
+    """``(query, node, score)``: the best ``k + 1`` nodes in each query's settled beam."""
+    nodes, beams, settled, width = graph.nodes, None, [], beam // 3 + 1
+    wanted, walking = _starts(graph, asking), asking.count()
+    while walking:
+        edges = _scored(wanted, nodes, _block_count(asking, graph.size, _BLOCK_NODES), beam, walking, space)
+        if beams is not None:
+            unexpanded = F.col("fresh") & ~F.col("due")
+            edges = edges.union(beams.where("walking").select("node", "neighbour", "score", unexpanded))
+        grouped = edges.withColumn("block", _block("node", _block_count(asking, walking, _BLOCK_QUERIES)))
+        advanced = grouped.groupBy("block").applyInArrow(
+            lambda group: kernels.advance_beams(group.drop_columns("block"), beam, width, k + 1),
+            f"{EDGES}, due boolean, floor double, walking boolean, place long",
+        )
+        left = Observation()
+        previous, beams = beams, space.save(advanced.observe(left, F.expr("count_if(walking and place = 0) as n")))
+        space.release(previous)
+        before, walking = walking, left.get["n"]
+        if walking < before:
+            settled.append(space.save(beams.where("not walking").select("node", "neighbour", "score")))
+
+        due = beams.where("due").select(F.col("node").alias("query"), F.col("neighbour").alias("node"), "floor")
+        few = walking * width * 2 * graph.degree <= _BROADCAST_NODES
+        reached = graph.nodes.select("node", "neighbours").join(F.broadcast(due) if few else due, "node")
+        candidates = F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("candidates")
+        wanted = reached.groupBy("query").agg(F.max("floor").alias("floor"), candidates).join(asking, "query")
+        if few:
+            nodes = graph.nodes.join(F.broadcast(reached.select(F.explode("neighbours").alias("node"))), "node", "semi")
+    nothing = asking.select("query", "query", F.lit(0.0)).limit(0)
+    return reduce(DataFrame.union, settled, nothing).toDF("query", "node", "score")
+
+
+def _starts(graph: NeighbourGraph, asking: DataFrame) -> DataFrame:
+    pool = [row.node for row in graph.nodes.select("node").orderBy(F.xxhash64("node")).limit(_ENTRY_POOL).collect()]
+    first = F.pmod(F.hash("query"), F.lit(max(1, len(pool) - _ENTRIES_PER_QUERY + 1))) + 1
+    entries = F.slice(F.lit(np.array(pool, np.int64)), first, _ENTRIES_PER_QUERY)
+    own = asking.join(graph.members.withColumnRenamed("id", "query"), "query", "left")
+    starts = F.array_union(F.array_compact(F.array("node")), entries)
+    return own.select("query", "vector", F.lit(float("-inf")).alias("floor"), starts.alias("candidates"))
+
+
+def _scored(wanted: DataFrame, nodes: DataFrame, blocks: int, beam: int, queries: int, space: Workspace) -> DataFrame:
+    """Send each of so many ``queries`` to the blocks that hold its candidates, once per block, and score them there."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,7 +217,15 @@ def _scored(wanted: DataFrame, nodes: DataFrame, blocks: int, beam: int) -> Data
     schema = f"query long, vector {vector_type}, floor double, candidates array<long>, block long"
     requests = wanted.mapInArrow(split, schema)
     homes = nodes.select("node", "vector", _block("node", blocks).alias("home"))
-    grouped = requests.groupBy("block").cogroup(homes.groupBy("home"))
+    if queries <= _GROUP_REQUESTS:
+        requests, homes = requests.withColumn("copies", F.lit(1)), homes.withColumn("copies", F.lit(1))
+    else:
+        copies = space.save(requests.groupBy("block").agg(F.ceil(F.count("*") / _GROUP_REQUESTS).alias("copies")))
+        requests = look_up(requests, {"block": copies}, row_bytes=32)
+        homes = look_up(homes, {"home": copies.toDF("home", "copies")}, row_bytes=32)
+    requests = requests.withColumn("copy", F.pmod(F.xxhash64("query"), "copies")).drop("copies")
+    homes = homes.withColumn("home_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)))
+    grouped = requests.groupBy("block", "copy").cogroup(homes.drop("copies").groupBy("home", "home_copy"))
     return grouped.applyInArrow(lambda asked, members: kernels.score_candidates(asked, members, beam), EDGES)
 
 
@@ -222,11 +248,11 @@ def recall(graph: NeighbourGraph, results: DataFrame, k: int = 20, sample_querie
     sample = sample.join(graph.nodes.select("node", "vector"), "node").toArrow()
     if not len(sample):
         return 1.0
-    ids, vectors = sample["id"].to_numpy(), matrix_of(sample["vector"]).astype(np.float64)
+    ids, vectors = sample["id"].to_numpy(), padded_matrix(sample["vector"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = vectors @ matrix_of(batch["vector"]).astype(np.float64).T
+            scores = vectors @ padded_matrix(batch["vector"], vectors.shape[1])[:, : vectors.shape[1]].T
             best = np.argsort(-scores, axis=1)[:, : k + 1]
             nodes, kept = batch["node"].to_numpy()[best], np.take_along_axis(scores, best, 1)
             found = [np.repeat(ids, best.shape[1]), nodes.ravel(), kept.ravel()]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from ringload.functions.columns import column, columns
-from ringload.llm.arrays import lists_of, matrix_of
+from ringload.llm.arrays import lists_of, matrix_of, padded_matrix
 from ringload.llm.ball_trees import BallTree, Codebook, build_tree, entry_totals, nearest_entries
 from ringload.llm.frames import Workspace, keep
 from ringload.llm.vectors import fixed_point, is_finite
@@ -105,8 +105,7 @@ def compress_vectors(
 
 def _cut(vectors: pa.ListArray, parts: int, part_width: int, scale: int) -> np.ndarray:
     """Padded integer vectors, by part, row and position."""
-    padded = np.zeros((len(vectors), parts * part_width))
-    padded[np.arange(parts * part_width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
+    padded = padded_matrix(vectors, parts * part_width)
     return fixed_point(padded, scale).reshape(len(vectors), parts, part_width).transpose(1, 0, 2).copy()
 
 

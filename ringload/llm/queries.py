@@ -26,7 +26,7 @@ from ringload.llm import (
     simhash,
     toxicity,
 )
-from ringload.llm.frames import id_key, read_table, text_of, tokenizer_file
+from ringload.llm.frames import Workspace, id_key, read_table, text_of, tokenizer_file
 from ringload.operators.lookup import look_up
 
 # A conversation of up to so many bytes is gathered into one row.
@@ -34,9 +34,13 @@ _ROW_BYTES = 16 * 2**20
 
 
 def find_nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each vector whose id is divisible by 20, the 20 others with the largest inner product."""
+    """For each vector whose id is divisible by 20, the 20 others with the largest inner product, at a recall of 0.9."""
     embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
-    return neighbours.search(neighbours.build_graph(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+    with Workspace(spark) as space:
+        with space.owning():
+            graph = neighbours.build_graph(embeddings)
+        # The recall is measured on 200 queries, so it is asked for with a margin.
+        return neighbours.search(graph, embeddings.where(F.col("vec_id") % 20 == 0), k=20, min_recall=0.92)
 
 
 def fit_toxicity(spark: SparkSession, data_dir: str, max_rows: int = 30_000) -> toxicity.ToxicityChain:

@@ -2,10 +2,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ringload.llm import neighbours
+from ringload.llm import neighbours, queries
 from ringload.llm.forest import link_near_duplicates
 from ringload.llm.neighbours import NeighbourGraph, build_graph, recall, search
 from tests.llm.samples import components
+from tests.llm.test_frames import staged_folders
+from tests.support import data_folder, input_rows
 
 WIDTH = 24
 UNUSABLE = [None, [], [0.0] * WIDTH, *([value] + [1.0] * (WIDTH - 1) for value in (None, float("nan"), float("inf")))]
@@ -44,6 +46,21 @@ def test_links_equal_brute_force(spark, many_tasks):
     assert sorted(map(tuple, found.collect())) == sorted(expected + [(i, 0, i, True) for i, _, _ in loners])
 
 
+def test_the_corpus_queries_match_brute_force(spark):
+    folder = data_folder("sf0.1")
+    rows = sorted(input_rows(folder, "embeddings"), key=lambda row: row["vec_id"])
+    ids, vectors, labels = (np.array([row[name] for row in rows]) for name in ("vec_id", "embedding", "label"))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = ((units @ units.T >= 0.98) & (labels[:, None] == labels)).sum(axis=1) - 1
+    linked = queries.link_close_embeddings(spark, folder).orderBy("vec_id").collect()
+    assert [row.n_links for row in linked] == links.tolist()
+
+    scores = np.where(np.eye(len(ids), dtype=bool), -np.inf, vectors @ vectors.T)
+    truth = {(ids[n], other) for n in np.flatnonzero(ids % 20 == 0) for other in ids[np.argsort(-scores[n])[:20]]}
+    found = {(row.query_id, row.vec_id) for row in queries.find_nearest_embeddings(spark, folder).collect()}
+    assert len(found) == len(truth) and len(found & truth) >= 0.99 * len(truth) and not staged_folders(spark)
+
+
 def test_search_finds_the_largest_inner_products(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_SEED_GROUP_NODES", 40)
     chance = np.random.default_rng(2)
@@ -69,13 +86,27 @@ def test_search_finds_the_largest_inner_products(spark, monkeypatch):
 
 
 def test_a_slow_query_walks_on_after_the_others_have_settled(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "_ENTRY_NODES", 0)
+    monkeypatch.setattr(neighbours, "_ENTRIES_PER_QUERY", 0)
+    scored, walking = neighbours._scored, []
+    monkeypatch.setattr(neighbours, "_scored", lambda *given: walking.append(given[0].count()) or scored(*given))
     path = [(n, [1.0 + n, 0.0], [min(n + 1, 4)]) for n in range(5)]
     islands = [(n, [0.0, float(n)], [n]) for n in range(100, 400)]
     nodes = spark.createDataFrame(path + islands, "node long, vector array<float>, neighbours array<long>")
-    graph = NeighbourGraph(nodes, nodes.selectExpr("node as id", "node"), len(path + islands), 2)
+    graph = NeighbourGraph(nodes, nodes.selectExpr("node as id", "node"), len(path + islands), degree=1)
     found = search(graph, nodes.where("node = 0 or node >= 100"), k=1, id_col="node", vector_col="vector")
     assert [tuple(row) for row in found.collect()] == [(0, 1, 4, 5.0)]
+    assert walking == [301, 301, 1, 1, 1, 1]
+
+
+def test_the_beam_is_widened_until_the_measured_recall_is_reached(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_GROUP_REQUESTS", 7)
+    monkeypatch.setattr(neighbours, "_BROADCAST_NODES", 0)
+    vectors = np.random.default_rng(4).standard_normal((150, WIDTH))
+    frame = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())])
+    graph, measured = build_graph(frame, degree=3), []
+    monkeypatch.setattr(neighbours, "recall", lambda *given: measured.append(recall(*given)) or measured[-1])
+    search(graph, frame.where("vec_id < 30"), k=12, beam=13, min_recall=0.95)
+    assert measured[0] < 0.95 <= measured[-1]
 
 
 def test_the_build_goes_on_while_edges_change(spark, monkeypatch):
@@ -90,9 +121,13 @@ def test_few_rows_ties_and_unusable_vectors(spark):
     rows = [(20, a, 0), (30, a, 0), (30, a, 0), (25, b, None), (21, [-1.0, *a[1:]], 0), (None, a, 0), (40, [1.0], 0)]
     frame = embeddings(spark, rows + [(n, vector, 0) for n, vector in enumerate(UNUSABLE)])
     found = search(build_graph(frame), frame.where("vec_id not in (21, 30)")).collect()
-    assert sorted(map(tuple, found)) == [
-        (20, 1, 30, 1.0), (20, 2, 25, 0.0), (20, 3, 21, -1.0), (25, 1, 20, 0.0), (25, 2, 21, 0.0), (25, 3, 30, 0.0)
-    ]
+    # The short vector counts as padded with zeros, and so equals a.
+    lists = {
+        20: [(30, 1.0), (40, 1.0), (25, 0.0), (21, -1.0)],
+        25: [(20, 0.0), (21, 0.0), (30, 0.0), (40, 0.0)],
+        40: [(20, 1.0), (30, 1.0), (25, 0.0), (21, -1.0)],
+    }
+    assert sorted(map(tuple, found)) == [(q, rank, *hit) for q in lists for rank, hit in enumerate(lists[q], 1)]
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0, 2.0], 0)]])
