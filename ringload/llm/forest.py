@@ -17,6 +17,8 @@ from ringload.llm.vectors import gather_copies, one_row_per_id
 
 # Each split takes one of this many random directions, chosen by its place in its tree.
 _DIRECTIONS = 1024
+# A vector within so many margins of its group's centre would go to both sides of over a quarter of all planes.
+_CORE_MARGINS = 3
 _FOUND = "a long, b long, links long"
 
 
@@ -38,7 +40,8 @@ def link_near_duplicates(
     expected to hold ``leaf_size`` vectors. A vector close to a plane goes to both sides: ``spill`` is that margin,
     in standard deviations of how far apart a pair at the threshold falls. At the defaults, among vectors
     spread over the sphere, a split parts such a pair 1.3% of the time, and at depth 30 all trees miss it about
-    once in a million.
+    once in a million. Vectors so close to the mean that they would spill again and again are not split at all: they
+    form one leaf, together with every vector that is near enough to link with them.
 
     Vectors are compared within leaves, and a pair counts in the first leaf that it shares. Copies are one vector
     throughout. A leaf above ``tile_rows``, such as a mass of near copies, is compared tile by tile over many
@@ -47,7 +50,7 @@ def link_near_duplicates(
     Returns per id: ``vec_id``, ``n_links``, ``component_id`` (the smallest id reachable) and ``kept``. Vectors that
     are null, zero or hold a null or non-finite value, and those in a null group, link with nothing; nor do
     vectors of different lengths. Rows without an id are left out, rows that share an id count as one (see
-    :func:`one_row_per_id`), and other columns are ignored.
+    :func:`one_row_per_id`), and other columns are ignored. An empty table gives no row.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -57,9 +60,10 @@ def link_near_duplicates(
         usable = rows.dropna().withColumn("group", F.struct("label", F.size("vector").alias("width"))).drop("label")
         members = space.save(gather_copies(usable, ["group", "vector"]))
         nodes = members.where("id = node").drop("id")
-        placed = space.save(_descend(nodes, trees, leaf_size, spill * math.sqrt(2 - 2 * threshold), seed))
+        placed = space.save(_descend(nodes, trees, leaf_size, math.sqrt(2 - 2 * threshold), spill, seed))
         found = space.save(_compare(placed, threshold, tile_rows))
-        roots = connected_components(found.where("b is not null"))
+        with space.owning():
+            roots = connected_components(found.where("b is not null"))
         degrees = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
         linked = rows.select("id").join(members.select("id", "node", "copies"), "id", "left")
         component = F.coalesce("component", "node", "id")
@@ -81,8 +85,8 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _descend(nodes: DataFrame, trees: int, leaf_size: int, margin: float, seed: int) -> DataFrame:
-    """Each node with the sorted ids of all its ``leaves``."""
+def _descend(nodes: DataFrame, trees: int, leaf_size: int, reach: float, spill: float, seed: int) -> DataFrame:
+    """Each node with the sorted ids of all its ``leaves``. Linked unit vectors are at most ``reach`` apart."""
     doubles = F.col("vector").cast("array<double>")
     largest = F.array_max(F.transform(doubles, lambda value: F.abs(value)))
     shrunk = bind(largest, lambda divisor: F.transform(doubles, lambda value: value / divisor))
@@ -106,7 +110,8 @@ def _descend(nodes: DataFrame, trees: int, leaf_size: int, margin: float, seed:
                 part = batch.take(chosen)
                 points = _unit(matrix_of(part["vector"])) - matrix_of(part["centre"])
                 directions = np.random.default_rng([seed, width]).standard_normal((_DIRECTIONS, width))
-                leaves = _leaves(points, part["root"].to_numpy(), part["depth"].to_numpy(), directions, trees, margin)
+                roots, depths = part["root"].to_numpy(), part["depth"].to_numpy()
+                leaves = _leaves(points, roots, depths, directions, trees, reach, spill * reach)
                 yield part.select(["node", "copies", "vector"]).append_column("leaves", leaves)
 
     vector_type = nodes.schema["vector"].dataType.simpleString()
@@ -114,12 +119,20 @@ def _descend(nodes: DataFrame, trees: int, leaf_size: int, margin: float, seed:
 
 
 def _leaves(
-    points: np.ndarray, roots: np.ndarray, depths: np.ndarray, directions: np.ndarray, trees: int, margin: float
+    points: np.ndarray,
+    roots: np.ndarray,
+    depths: np.ndarray,
+    directions: np.ndarray,
+    trees: int,
+    reach: float,
+    margin: float,
 ) -> pa.ListArray:
-    """Walk all points down each tree. A branch is named by a hash of its parent's name and its side."""
-    owners, names = [], []
+    """Walk all points outside the core down each tree. A branch is named by a hash of its parent's name and side."""
+    radii = np.linalg.norm(points, axis=1)
+    outside, near = np.flatnonzero(radii > _CORE_MARGINS * margin), radii <= _CORE_MARGINS * margin + reach + 1e-9
+    owners, names = [np.flatnonzero(near)], [roots[near]]
     for tree in range(trees):
-        rows, branches = np.arange(len(points)), scramble(roots ^ tree)
+        rows, branches = outside, scramble(roots[outside] ^ tree)
         for level in range(depths.max()):
             heights = np.einsum("ij,ij->i", points[rows], directions[branches % np.uint64(_DIRECTIONS)])
             arrived = depths[rows] <= level

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ringload.llm import neighbours, queries
+from ringload.llm import forest, neighbours, queries
 from ringload.llm.forest import link_near_duplicates
 from ringload.llm.neighbours import NeighbourGraph, build_graph, recall, search
 from tests.llm.samples import components
@@ -46,6 +46,23 @@ def test_links_equal_brute_force(spark, many_tasks):
     assert sorted(map(tuple, found.collect())) == sorted(expected + [(i, 0, i, True) for i, _, _ in loners])
 
 
+def test_a_label_of_near_copies_is_one_leaf_and_keeps_all_its_links(spark, monkeypatch):
+    chance, compare, most_leaves = np.random.default_rng(3), forest._compare, []
+
+    def count_leaves_and_compare(placed, *arguments):
+        most_leaves.append(placed.where("node < 20000").agg(F.max(F.size("leaves"))).first()[0])
+        return compare(placed, *arguments)
+
+    # The mass links only in part, and a fringe reaches from it to where the trees take over.
+    spread = np.r_[np.full(20_000, 0.03), np.linspace(0.03, 0.15, 300)][:, None]
+    vectors = (np.full(WIDTH, WIDTH**-0.5) + spread * chance.standard_normal((len(spread), WIDTH))).astype(np.float32)
+    units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    expected = np.concatenate([(part @ units.T >= 0.98).sum(axis=1) - 1 for part in np.array_split(units, 20)])
+    monkeypatch.setattr(forest, "_compare", count_leaves_and_compare)
+    found = link_near_duplicates(embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]))
+    assert most_leaves == [1] and [row.n_links for row in found.orderBy("vec_id").collect()] == expected.tolist()
+
+
 def test_the_corpus_queries_match_brute_force(spark):
     folder = data_folder("sf0.1")
     rows = sorted(input_rows(folder, "embeddings"), key=lambda row: row["vec_id"])
