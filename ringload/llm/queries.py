@@ -4,8 +4,6 @@ Each function takes a session and the folder, which holds ``<table>.parquet``.
 """
 
 import hashlib
-from collections.abc import Iterator
-from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +24,9 @@ from ringload.llm import (
     simhash,
     toxicity,
 )
-from ringload.llm.frames import Workspace, id_key, read_table, text_of, tokenizer_file
+from ringload.llm.frames import Workspace, id_key, read_table, tokenizer_file
 from ringload.operators.lookup import look_up
 
-# A conversation of up to so many bytes is gathered into one row.
-_ROW_BYTES = 16 * 2**20
-
 
 def find_nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vector whose id is divisible by 20, the 20 others with the largest inner product, at a recall of 0.9."""
@@ -67,17 +62,22 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_transcripts(turns: DataFrame) -> DataFrame:
     """Format text turns, then read them back: per conversation, digests of its turns and of its loss text.
 
-    SQL can hash only a text that fits one row, so longer conversations are streamed to the same digests.
+    Formatting spreads a conversation over tasks. SQL can hash only a single value, though, so this audit gathers each
+    conversation's text in one row, which must stay below 2 GB and fit a task's memory several times over.
     """
-    # A turn costs something even if its text is empty.
-    size = F.sum(F.octet_length(text_of("role")) + F.octet_length(text_of("text")) + 32)
-    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).agg(size.alias("size"))
-    long_ones = F.broadcast(sizes.where(F.col("size") > _ROW_BYTES))
-    if long_ones.isEmpty():
-        return _audit_gathered(_read_back(turns))
-    same = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    short, long = (_read_back(turns.join(long_ones, same, how)) for how in ("anti", "semi"))
-    return _audit_gathered(short).unionByName(_audit_streamed(long))
+    conversations = _read_back(turns).groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        F.sort_array(F.collect_list(F.struct("segment", "turns", "loss"))).alias("parts"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+    )
+    return conversations.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
+        F.length(F.array_join("parts.loss", "")).cast("long").alias("loss_chars"),
+        F.sha2(F.array_join("parts.loss", ""), 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
 
 
 def _read_back(turns: DataFrame) -> DataFrame:
@@ -95,44 +95,6 @@ def _read_back(turns: DataFrame) -> DataFrame:
     )
 
 
-def _audit_gathered(segments: DataFrame) -> DataFrame:
-    conversations = segments.groupBy("conv_id").agg(
-        F.sum("n_turns").alias("n_turns"),
-        F.sort_array(F.collect_list(F.struct("segment", "turns", "loss"))).alias("parts"),
-        F.sum("formatted_chars").alias("formatted_chars"),
-    )
-    return conversations.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
-        F.length(F.array_join("parts.loss", "")).cast("long").alias("loss_chars"),
-        F.sha2(F.array_join("parts.loss", ""), 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
-
-
-def _audit_streamed(segments: DataFrame) -> DataFrame:
-    """The rows of :func:`_audit_gathered`, with only one batch of segments in memory at a time."""
-    counts = ("n_turns", "loss_chars", "formatted_chars")
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((batch.schema.field("conv_id").type, row) for batch in batches for row in batch.to_pylist())
-        for (id_type, conv_id), conversation in groupby(rows, lambda typed: (typed[0], typed[1]["conv_id"])):
-            turns, loss, sums = hashlib.sha256(), hashlib.sha256(), dict.fromkeys(counts, 0)
-            for _, segment in conversation:
-                turns.update(segment["turns"])
-                loss.update(segment["loss"])
-                sums = {name: total + segment[name] for name, total in sums.items()}
-            found = {**sums, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
-            yield pa.record_batch({"conv_id": pa.array([conv_id], id_type), **{k: [v] for k, v in found.items()}})
-
-    fields = [f"conv_id {segments.schema['conv_id'].dataType.simpleString()}", *(f"{name} long" for name in counts)]
-    texts = {name: F.col(name).cast("binary") for name in ("turns", "loss")}
-    measured = segments.withColumn("loss_chars", F.length("loss")).withColumns(texts)
-    ordered = measured.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    return ordered.mapInArrow(digest, ", ".join([*fields, "turns_sha256 string", "loss_sha256 string"]))
-
-
 def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that share 80% of their words with an earlier line, and their numbers."""
     cleaned = lines.dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"), threshold=0.8)

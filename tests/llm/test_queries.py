@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 from ringload.llm import queries
 from ringload.llm.bpe import Vocabulary
 from ringload.llm.frames import tokenizer_file
+from tests.llm.samples import plan_of, runs_python
 from tests.llm.test_bpe import library
 from tests.llm.test_licenses import plain_places, plain_words
 from tests.llm.test_simhash import plain_fingerprint
@@ -61,8 +62,7 @@ def test_license_labels_include_those_of_the_phrases(spark, folder, texts):
         assert {*places.values()} <= {*row.labels.split(",")} and (row.score > 0) == bool(row.labels)
 
 
-def test_long_conversations_are_streamed_to_the_same_digests(spark, monkeypatch, configured):
-    configured(**{"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+def test_conversations_of_many_segments_are_digested_in_sql(spark):
     # Made up: two long conversations, one of them without an id, and a short one.
     rows = [
         (conv_id, turn, ("user", "assistant")[turn % 2], f"é <|im_end|> {turn}")
@@ -70,12 +70,14 @@ def test_long_conversations_are_streamed_to_the_same_digests(spark, monkeypatch,
         for turn in reversed(range(length))
     ]
     turns = spark.createDataFrame([*rows, (1, None, None, None)], "conv_id long, turn long, role string, text string")
-    gathered = queries.audit_transcripts(turns).collect()
-    gather, seen = queries._audit_gathered, []
-    monkeypatch.setattr(queries, "_ROW_BYTES", 1000)
-    monkeypatch.setattr(queries, "_audit_gathered", lambda segments: seen.append(segments) or gather(segments))
-    assert sorted(queries.audit_transcripts(turns).collect(), key=str) == sorted(gathered, key=str)
-    assert len(gathered) == 3 and [row.conv_id for row in seen[0].collect()] == [2]
+    audit = queries.audit_transcripts(turns)
+    assert not runs_python(audit) and "Broadcast" not in plan_of(audit)
+    for row in audit.collect():
+        said = [("", "")] * (row.conv_id == 1) + [turn[2:] for turn in reversed(rows) if turn[0] == row.conv_id]
+        loss = "".join(text for role, text in said if role == "assistant")
+        digests = (hashlib.sha256(text.encode()).hexdigest() for text in ("".join(f"{r}\n{t}\n" for r, t in said), loss))
+        assert (row.n_turns, row.loss_chars, row.turns_sha256, row.loss_sha256) == (len(said), len(loss), *digests)
+    assert audit.count() == 3
 
 
 def test_round_trip_digests(spark, folder, texts):
