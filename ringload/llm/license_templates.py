@@ -43,10 +43,16 @@ NOTICES = (
     Template("gpl", "under the GNU General Public License"),
     Template("gpl", "under the terms of the GNU General Public License as published by the Free Software Foundation"),
     Template("lgpl", "GNU Lesser General Public License"),
+    Template("lgpl", "GNU Library General Public License"),
     Template("agpl", "GNU Affero General Public License"),
     Template("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     Template("cc-by", "Creative Commons Attribution 4.0 International License"),
     Template("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
+    Template("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
+    Template("cc-by-nd", "Creative Commons Attribution-NoDerivs"),
     Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
+    Template("cc-by-nc-sa", "Creative Commons Attribution-NonCommercial-ShareAlike"),
+    Template("cc-by-nc-nd", "Creative Commons Attribution-NonCommercial-NoDerivatives"),
+    Template("cc-by-nc-nd", "Creative Commons Attribution-NonCommercial-NoDerivs"),
     Template("unlicense", "This is free and unencumbered software released into the public domain."),
 )

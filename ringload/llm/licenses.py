@@ -37,11 +37,13 @@ def find_license_spans(
     dropped word moves the rest of a notice to a neighbouring diagonal, so diagonals at most ``max_drift`` apart
     are merged. A span is then verified on the words themselves: its ``similarity`` is the number of words that
     agree with the template, over the length of the span or the template, whichever is longer. An exact template
-    must agree in full on one diagonal.
+    must agree in full on one diagonal. One word can turn a notice into that of another license, so of overlapping
+    notices only the best-matching label stays, and among equals the longest. Exact templates always stay.
 
     Returns ``doc_id``, ``text_hash`` (which tells apart rows that share an id), ``label``, ``exact``,
     ``first_word`` and ``last_word`` (from 0, inclusive) and ``similarity``. Null and short texts have no span,
     repeated rows give their spans once, and other columns are ignored. Templates need ``gram_words`` words.
+    A text of any length is split in one task, which needs about 150 bytes a word. An empty table gives no row.
     """
     wanted = _template_grams(documents.sparkSession, templates, gram_words)
     texts = documents.select(*_identity(id_col, text_col), license_words(text_of(text_col)).alias("words"))
@@ -71,7 +73,7 @@ def find_license_spans(
     spans = bands.select(
         *_DOCUMENT, "label", "exact", first.alias("first_word"), last.alias("last_word"), similarity.alias("similarity")
     )
-    return spans.where(F.col("similarity") >= F.when(F.col("exact"), 1.0).otherwise(min_similarity))
+    return _most_specific(spans.where(F.col("similarity") >= F.when(F.col("exact"), 1.0).otherwise(min_similarity)))
 
 
 def scan_licenses(
@@ -98,6 +100,15 @@ def scan_licenses(
     return rows.join(found, same, "left").select("doc_id", "n_words", F.coalesce("spans", no_spans).alias("spans"))
 
 
+def _most_specific(spans: DataFrame) -> DataFrame:
+    """Without the notices of which some word is better explained by a notice of another label."""
+    merit = F.struct("similarity", F.col("last_word") - F.col("first_word"), "label")
+    best = F.max(F.when(~F.col("exact"), merit)).over(Window.partitionBy(*_DOCUMENT, "word"))
+    words = spans.withColumn("word", F.explode(F.sequence("first_word", "last_word"))).withColumn("best", best)
+    stays = F.bool_and(F.col("exact") | (F.col("best.label") == F.col("label")))
+    return words.groupBy(spans.columns).agg(stays.alias("stays")).where("stays").drop("stays")
+
+
 def _identity(id_col: str, text_col: str) -> list[Column]:
     return [column(id_col).alias("doc_id"), F.xxhash64(text_of(text_col)).alias("text_hash")]
 

@@ -73,6 +73,25 @@ def test_an_edited_notice_is_one_span_over_neighbouring_diagonals(spark):
     ]
 
 
+def test_a_restrictive_notice_gets_only_its_own_label(spark):
+    commons = "Creative Commons Attribution{} 4.0 International License"
+    gnu = "under the terms of the GNU {} General Public License as published by the Free Software Foundation"
+    notices = {
+        "cc-by": commons.format(""),
+        "cc-by-nd": commons.format("-NoDerivatives"),
+        "cc-by-sa": commons.format("-ShareAlike"),
+        "cc-by-nc": commons.format("-NonCommercial"),
+        "cc-by-nc-sa": commons.format("-NonCommercial-ShareAlike"),
+        "cc-by-nc-nd": commons.format("-NonCommercial-NoDerivatives"),
+        "gpl": gnu.format(""),
+        "lgpl": gnu.format("Lesser"),
+        "agpl": gnu.format("Affero"),
+    }
+    rows = list(enumerate([*notices.values(), " or else in part ".join(notices.values())]))
+    scanned = scan_licenses(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [{span.label for span in row.spans} for row in scanned] == [*({label} for label in notices), set(notices)]
+
+
 def test_a_template_shorter_than_a_gram_is_refused(spark):
     with pytest.raises(Exception, match="a template needs 3 words"):
         find_license_spans(documents(spark, [(1, "a b c")]), [Template("gpl", "GPL v3")]).collect()
