@@ -36,10 +36,8 @@ def probabilities(features: Features, weights: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -features.times(weights)))
 
 
-def fit_logistic(
-    features: Features, labels: np.ndarray, used: np.ndarray, penalty: float, steps: int = 80
-) -> np.ndarray:
-    """The weights that minimise the log loss of the ``used`` rows plus a ridge penalty, by L-BFGS."""
+def fit_logistic(features: Features, labels: np.ndarray, used: np.ndarray, penalty: float) -> np.ndarray:
+    """The weights that minimise the log loss of the ``used`` rows plus a ridge penalty, by L-BFGS until it settles."""
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         margins = features.times(weights)
@@ -49,9 +47,7 @@ def fit_logistic(
 
     weights = np.zeros(features.width + features.dense.shape[1])
     (loss, gradient), history = objective(weights), deque(maxlen=10)
-    for _ in range(steps):
-        if np.abs(gradient).max() < 1e-3:
-            break
+    while np.abs(gradient).max() >= 1e-3:
         step = -_inverse_curvature_times(gradient, history)
         while (trial := objective(weights + step))[0] > loss + 1e-4 * gradient @ step and np.abs(step).max() > 1e-12:
             step /= 2

@@ -39,17 +39,16 @@ def find_nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_toxicity(spark: SparkSession, data_dir: str, max_rows: int = 30_000) -> toxicity.ToxicityChain:
-    """A chain of the seeded categories and then ``toxic``, trained on at most ``max_rows`` labelled documents."""
+    """A chain of the derived categories and then ``toxic``, trained on at most ``max_rows`` labelled documents."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic").dropna()
     sample = toxicity.labelled_sample(read_table(spark, data_dir, "documents"), labels, max_rows)
-    categories = toxicity.seeded_categories(F.col("toxic") == 1, F.col("text"))
-    return toxicity.fit_chain(sample.withColumns(categories), [*categories, "toxic"], max_rows)
+    return toxicity.fit_chain(sample, ["toxic"], max_rows, derive=True)
 
 
 def rate_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of every category, and whether it is rejected as toxic."""
     rated = toxicity.classify(read_table(spark, data_dir, "documents"), fit_toxicity(spark, data_dir))
-    chances = [F.col("toxicity")[name].alias(f"p_{name}") for name in (*toxicity.CATEGORY_SEEDS, "toxic")]
+    chances = [F.col("toxicity")[name].alias(f"p_{name}") for name in (*toxicity.DERIVED_CATEGORIES, "toxic")]
     return rated.select("doc_id", *chances, "toxicity.rejected")
 
 

@@ -1,7 +1,7 @@
 """Toxicity categories predicted by a chain of linear classifiers (Read et al., 2011)."""
 
 import string
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import compress
 
@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ringload.functions.columns import column, quoted
 from ringload.llm.arrays import binaries_of, bytes_of, lists_of, scramble, text_blocks
@@ -17,12 +18,9 @@ from ringload.llm.frames import Workspace, text_of
 from ringload.llm.linear import Features, fit_logistic, probabilities
 from ringload.llm.selection import choose_columns
 
-# Words that put a toxic text into a category, for corpora whose labels say only whether it is toxic.
-CATEGORY_SEEDS = {
-    "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
-    "degradation": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "worthless"),
-    "threat": ("destroy", "hurt", "kill", "murder", "shoot", "strangle"),
-}
+# Categories for corpora whose labels say only whether a text is toxic. They tell how a toxic text uses the terms
+# that mark such texts, which means the same in every language: for its length, in how many kinds, and in all.
+DERIVED_CATEGORIES = ("dense", "varied", "sustained")
 
 _BLOCK_BYTES = 4 * 2**20
 # The beginnings of a word are terms too, so that the model knows inflections that it has not seen.
@@ -51,13 +49,6 @@ class ToxicityChain:
         return features.dense[:, 1:]
 
 
-def seeded_categories(
-    toxic: Column, text: Column, seeds: Mapping[str, Sequence[str]] = CATEGORY_SEEDS
-) -> dict[str, Column]:
-    """Weak labels by category: a toxic text belongs to each category of which it holds a seed word."""
-    return {name: toxic & text.rlike(rf"(?i)\b(?:{'|'.join(words)})\b") for name, words in seeds.items()}
-
-
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, id_col: str = "doc_id") -> DataFrame:
     """The column ``text`` and the columns of ``labels``, for at most ``max_rows`` labels chosen by hash.
 
@@ -71,19 +62,22 @@ def fit_chain(
     labelled: DataFrame,
     categories: Sequence[str],
     max_rows: int = 30_000,
-    max_terms: int = 4096,
+    derive: bool = False,
     folds: int = 5,
     penalty: float = 1.0,
     text_col: str = "text",
 ) -> ToxicityChain:
     """Train a chain on texts with one 0/1 or boolean column per category, in the order of ``categories``.
 
-    At most ``max_rows`` distinct texts, chosen by hash, are used. Spark counts their terms and picks the
-    ``max_terms`` that are most surely tied to a category; only counts of these are collected. How much evidence
+    At most ``max_rows`` distinct texts, chosen by hash, are used; that is the only bound. Spark counts their terms
+    and picks all that are tied to a category; only counts of these are collected. How much evidence
     they need to enter the model is chosen by out-of-fold F1 (see :func:`choose_columns`). A link is
     trained on the out-of-fold probabilities of the links before it, which are as imperfect as those it will
     meet later. Its threshold is the one with the best out-of-fold F1.
 
+    With ``derive``, the chain begins with the ``DERIVED_CATEGORIES``. Each holds those positive texts of the last
+    category that are at or above their median in its measure.
+
     Copies of a text count once and are positive if any of them is. A null label is negative, and a null text is
     empty. A category without positive rows, as with an empty table, flags nothing.
     """
@@ -96,18 +90,20 @@ def fit_chain(
         texts = space.save(labelled.groupBy(F.make_valid_utf8(text_of(text_col)).alias("text")).agg(*flags))
         texts = texts.withColumn("key", F.xxhash64("text"))
         sample = texts.join(F.broadcast(texts.select("key").orderBy("key").limit(max_rows)), "key", "semi")
-        terms = _telling_terms(sample, names, max_terms)
+        terms = _telling_terms(sample, names)
         counted = _count_terms(sample, terms, names).toArrow().sort_by("key")
 
     found = counted["terms"].combine_chunks()
     entries = (pc.list_parent_indices(found), found.flatten(), pc.list_flatten(counted["counts"]))
     features = _features(*(part.to_numpy() for part in entries), len(counted), len(terms))
     fold_of = scramble(counted["key"].to_numpy()) % np.uint64(folds)
-    chosen = choose_columns(features, [counted[name].to_numpy().astype(float) for name in names], fold_of, penalty)
+    given = [counted[name].to_numpy().astype(float) for name in names]
+    chosen = choose_columns(features, given, fold_of, penalty)
     features, terms = features.only(chosen), tuple(compress(terms, chosen))
+    derived = _derived_labels(features, counted["words"].to_numpy(), given[-1]) if derive else {}
     weights, thresholds = [], []
-    for name in names:
-        labels, out_of_fold = counted[name].to_numpy().astype(float), np.zeros(len(counted))
+    for labels in (*derived.values(), *given):
+        out_of_fold = np.zeros(len(counted))
         for fold in range(folds):
             held_out = fold_of == fold
             without_fold = fit_logistic(features, labels, ~held_out, penalty)
@@ -115,16 +111,17 @@ def fit_chain(
         weights.append(fit_logistic(features, labels, np.ones(len(labels)), penalty))
         thresholds.append(_best_threshold(out_of_fold, labels))
         features = features.with_column(out_of_fold)
-    return ToxicityChain(tuple(categories), terms, tuple(weights), tuple(thresholds))
+    return ToxicityChain((*derived, *categories), terms, tuple(weights), tuple(thresholds))
 
 
 def classify(
     documents: DataFrame, chain: ToxicityChain, text_col: str = "text", output_col: str = "toxicity"
 ) -> DataFrame:
-    """Add a struct with each category's probability and ``rejected``: whether the last one passes its threshold.
+    """Add a struct with each category's probability and ``rejected``: whether the last one is above its threshold.
 
     Whole texts are read, and nothing is shuffled. A null or empty text gets the probabilities of a text without
-    any known term. Every row is classified by itself, and a column named ``output_col`` is replaced.
+    any known term. Every row is classified by itself, and a column named ``output_col`` is replaced. An empty table
+    stays empty, and a text of any length is read in one task.
     """
     fields = ", ".join(f"{quoted(name)}: double" for name in chain.categories)
 
@@ -181,8 +178,15 @@ def _features(rows: np.ndarray, columns: np.ndarray, counts: np.ndarray, height:
     return Features(rows, columns, np.log1p(counts.astype(float)), width, np.full((height, 1), _INTERCEPT))
 
 
-def _telling_terms(sample: DataFrame, names: list[str], max_terms: int) -> tuple[str, ...]:
-    """The terms whose texts are positive in some category far more often than others, the surest first."""
+def _derived_labels(features: Features, words: np.ndarray, toxic: np.ndarray) -> dict[str, np.ndarray]:
+    uses = np.bincount(features.rows, np.expm1(features.values).round(), len(toxic))
+    measures = uses / words.clip(1), np.bincount(features.rows, minlength=len(toxic)), uses
+    medians = (np.median(measure[toxic > 0]) if toxic.any() else 0 for measure in measures)
+    return {name: toxic * (measure >= median) for name, measure, median in zip(DERIVED_CATEGORIES, measures, medians)}
+
+
+def _telling_terms(sample: DataFrame, names: list[str]) -> tuple[str, ...]:
+    """The terms whose texts are positive in some category far more often than others."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
@@ -197,9 +201,8 @@ def _telling_terms(sample: DataFrame, names: list[str], max_terms: int) -> tuple
     schema = ", ".join(["term string", "texts long", *(f"{name} long" for name in names)])
     totals = sample.mapInArrow(count, schema).groupBy("term").agg(*(F.sum(n).alias(n) for n in ["texts", *names]))
     evidence = [_evidence(F.col(n), F.col("texts"), share) for n, share in zip(names, shares) if share and share < 1]
-    ranked = totals.withColumn("evidence", F.greatest(F.lit(0.0), F.lit(0.0), *evidence))
-    best = ranked.where(F.col("evidence") > 0).orderBy(F.desc("evidence"), "term").limit(max_terms)
-    return tuple(row.term for row in best.collect())
+    telling = totals.where(F.greatest(F.lit(0.0), F.lit(0.0), *evidence) > 0).select("term")
+    return tuple(sorted(telling.toArrow()["term"].to_pylist()))
 
 
 def _evidence(positives: Column, texts: Column, share: float) -> Column:
@@ -213,13 +216,15 @@ def _evidence(positives: Column, texts: Column, share: float) -> Column:
 def _count_terms(sample: DataFrame, terms: tuple[str, ...], names: list[str]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
-            rows, numbers, counts = _known_terms(block["text"], pa.array(terms, pa.string()))
-            lengths = np.bincount(rows, minlength=len(block))
+            owners, positions, kinds = _term_occurrences(block["text"])
+            rows, numbers, counts = _tally(owners, positions, kinds, vocabulary)
+            lengths, words = (np.bincount(held_by, minlength=len(block)) for held_by in (rows, owners))
             lists = [lists_of(values.astype(np.int32), lengths) for values in (numbers, counts)]
-            yield block.select(["key", *names]).append_column("terms", lists[0]).append_column("counts", lists[1])
+            yield pa.record_batch([*block.select(["key", *names]).columns, words, *lists], schema.names)
 
-    labels = ", ".join(f"{name} int" for name in names)
-    return sample.mapInArrow(count, f"key long, {labels}, terms array<int>, counts array<int>")
+    vocabulary, labels = pa.array(terms, pa.string()), ", ".join(f"{name} int" for name in names)
+    schema = StructType.fromDDL(f"key long, {labels}, words long, terms array<int>, counts array<int>")
+    return sample.mapInArrow(count, schema)
 
 
 def _best_threshold(chances: np.ndarray, labels: np.ndarray) -> float:

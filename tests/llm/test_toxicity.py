@@ -1,11 +1,12 @@
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ringload.llm import toxicity
-from ringload.llm.queries import fit_toxicity
+from ringload.llm.queries import fit_toxicity, rate_toxicity
 from ringload.llm.toxicity import classify, drop_toxic, fit_chain, labelled_sample
 from tests.llm.samples import documents, odd_rows, prose
 from tests.support import data_folder
@@ -65,6 +66,46 @@ def test_later_links_train_on_out_of_fold_probabilities(spark, monkeypatch):
         np.testing.assert_allclose(fed[~used], toxicity.probabilities(features, weights)[~used])
 
 
+def test_the_chain_matches_an_independent_fit(spark, monkeypatch):
+    def newton(matrix, labels):
+        weights = np.zeros(matrix.shape[1])
+        for _ in range(30):
+            chances = 1 / (1 + np.exp(-matrix @ weights))
+            curvature = matrix.T * (chances * (1 - chances)) @ matrix + np.eye(len(weights))
+            weights -= np.linalg.solve(curvature, matrix.T @ (chances - labels) + weights)
+        return weights
+
+    fits, fit = [], toxicity.fit_logistic
+    monkeypatch.setattr(toxicity, "fit_logistic", lambda *given: fits.append(given) or fit(*given))
+    trained = fit_chain(spark.createDataFrame(list(labelled_rows(300, 7)), LABELLED), [*CUES, "toxic"], folds=3)
+    features = fits[0][0]
+    counts = np.zeros((300, features.width))
+    counts[features.rows, features.columns] = features.values
+    training = applied = np.hstack([counts, features.dense])
+    for link in range(3):
+        out_of_fold = np.zeros(300)
+        for _, labels, used, _ in fits[4 * link : 4 * link + 3]:
+            out_of_fold[~used] = 1 / (1 + np.exp(-training[~used] @ newton(training[used], labels[used])))
+        applied = np.column_stack([applied, 1 / (1 + np.exp(-applied @ newton(training, labels)))])
+        training = np.column_stack([training, out_of_fold])
+    np.testing.assert_allclose(trained.predict(features), applied[:, -3:], atol=0.01)
+
+
+def test_derived_categories_have_members_in_every_language(spark):
+    folder = data_folder("sf0.1")
+    rated = rate_toxicity(spark, folder).join(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id")
+    members = (F.count_if(F.col(f"p_{name}") > 0.5) for name in toxicity.DERIVED_CATEGORIES)
+    found = rated.where("rejected").groupBy("lang").agg(F.count("*"), *members).collect()
+    assert len(found) == 4 and all(0 < count < rejected for _, rejected, *counts in found for count in counts)
+
+
+def test_a_probability_exactly_at_the_threshold_stays(spark, chain):
+    rows = documents(spark, [(1, "snarf")])
+    chance = classify(rows, chain).first().toxicity.toxic
+    for threshold, left in ((chance, 1), (np.nextafter(chance, 0), 0)):
+        assert drop_toxic(rows, replace(chain, thresholds=(1, 1, threshold))).count() == left
+
+
 def test_odd_rows_stay_and_the_end_of_a_long_text_counts(spark, chain):
     late = (50, prose(random.Random(4), 60_000) + " snarf,grobble")
     kept = drop_toxic(documents(spark, [*odd_rows(), late], ("toxicity", "_toxicity")), chain).collect()
