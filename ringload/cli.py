@@ -1,11 +1,12 @@
-"""The command line: export a Parquet dataset, or run one of the jobs."""
+"""The command line: export a Parquet dataset, read a table, or run one of the jobs."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ringload.jobs.registry import all_jobs
 from ringload.operators.layout import DEFAULT_WRITERS, SESSION_WRITERS, WRITERS_SETTING
@@ -13,8 +14,9 @@ from ringload.plans.exports import append_export, bulk_export
 from ringload.plans.spec import TableSpec
 from ringload.session import build_session, size_shuffles
 from ringload.sources.cluster import HOSTS_SETTING, ClusterTable
-from ringload.sources.datasets import Dataset, dataset_size
+from ringload.sources.datasets import Dataset, dataset_size, scan_parquet
 from ringload.sources.delivery import BUFFER_SETTING, RATE_SETTING
+from ringload.sources.partitions import read_partitions
 from ringload.sources.table import KeyedTable
 
 
@@ -27,21 +29,29 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("ringload").setLevel(logging.INFO)
     spark = build_session(options.master)
-    if options.command == "run":
-        _run_job(spark, options)
-    else:
-        _export(spark, options)
+    {"run": _run_job, "read": _read, "bulk": _export, "append": _export}[options.command](spark, options)
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
     size_shuffles(spark, dataset_size(spark, options.data_dir))
     writes = "out_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data_dir, options.out_dir) if writes else job(spark, options.data_dir)
-    if options.result:
-        result.write.parquet(options.result)
+    _present(job(spark, options.data_dir, options.out_dir) if writes else job(spark, options.data_dir), options.result)
+
+
+def _read(spark: SparkSession, options: argparse.Namespace) -> None:
+    table = KeyedTable.open(spark, options.warehouse, *options.table.split(".", 1))
+    if options.keys:
+        _present(read_partitions(table, scan_parquet(spark, options.keys), options.as_of), options.result)
     else:
-        result.show()
+        _present(table.read(as_of=options.as_of), options.result)
+
+
+def _present(rows: DataFrame, folder: str | None) -> None:
+    if folder:
+        rows.write.parquet(folder)
+    else:
+        rows.show()
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -61,7 +71,8 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
                 spark.conf.set(setting, str(value))
         result = bulk_export(source, table, ranges=options.ranges, verify=options.verify, **choices)
     else:
-        result = append_export(source, table, writers=options.writers or SESSION_WRITERS, **choices)
+        writers = options.writers or SESSION_WRITERS
+        result = append_export(source, table, writers=writers, buckets=options.buckets, **choices)
     if result.skipped:
         markers = [str(marker) for marker in (table.marker(source.name), source.marker) if marker and marker.exists()]
         print(f"skipped; to export it again, delete {' and '.join(markers)}")
@@ -81,6 +92,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--out-dir", help="where the job keeps its tables; the same folder again skips finished work")
     run.add_argument("--result", help="write the job's result to this new folder instead of showing its first rows")
 
+    read = commands.add_parser("read", help="read an exported table, or some of its partitions")
+    read.add_argument("warehouse", help="the folder that holds the tables")
+    read.add_argument("table", help="keyspace.table")
+    read.add_argument("--keys", help="a Parquet file or folder with the partition keys to look up")
+    read.add_argument("--as-of", type=datetime.fromisoformat, help="apply the time to live as of this time, in UTC")
+    read.add_argument("--result", help="write the rows to this new folder instead of showing the first")
+
     export = argparse.ArgumentParser(add_help=False)
     export.add_argument("input", help="a Parquet file or folder")
     export.add_argument("warehouse", help="the folder that holds the tables, or with --cluster their markers")
@@ -102,4 +120,5 @@ def _parser() -> argparse.ArgumentParser:
 
     append = commands.add_parser("append", parents=[export], help="upsert through a fixed number of writers")
     append.add_argument("--writers", type=int, help=f"by default {WRITERS_SETTING}, or else {DEFAULT_WRITERS}")
+    append.add_argument("--buckets", type=int, help="store a large first export in so many buckets, for cheap merges")
     return parser

@@ -1,7 +1,8 @@
 WITH ${loadable_recs},
 export_days AS (SELECT DATE '2025-03-08' + 7 * week::INT AS read_day FROM range(4) AS weeks(week)),
 writes AS (
-    SELECT *, coalesce((SELECT min(read_day) FROM export_days WHERE read_day > scored_at), DATE '2025-03-29') AS written_day
+    SELECT *, coalesce((SELECT min(read_day) FROM export_days WHERE read_day > scored_at),
+                       DATE '2025-03-29') AS written_day
     FROM loadable_recs
 )
 SELECT read_day, user_id, surface, item_id, score, written_day

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from ringload.jobs.common import CATALOG, LATEST_EDIT, input_dataset, output_folder, read_input
 from ringload.operators.conform import conform_columns, encode_structs
 from ringload.operators.profiling import column_profile
-from ringload.operators.validation import REASON, repair_rejects, split_rejects
+from ringload.operators.routing import is_rejected, judged
+from ringload.operators.validation import REASON, repair_rejects
 from ringload.plans.exports import append_export
-from ringload.session import run_together
 from ringload.sources.datasets import Dataset
 from ringload.sources.outputs import write_once
 from ringload.sources.table import KeyedTable
@@ -31,13 +31,9 @@ def profile_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the loadable edits and the rejects apart, and return each reject's reason and key size."""
-    folder = output_folder(spark, out_dir)
-    accepted, rejected = split_rejects(read_input(spark, data_dir, "item_catalog"), CATALOG)
-    _, stored = run_together(
-        spark,
-        lambda: write_once(accepted, folder / "accepted"),
-        lambda: write_once(rejected.hint("rebalance"), folder / "rejected"),
-    )
+    edits = judged(read_input(spark, data_dir, "item_catalog"), CATALOG)
+    routed = edits.withColumn("verdict", F.when(is_rejected(edits), "rejected").otherwise("accepted"))
+    stored = write_once(routed, output_folder(spark, out_dir) / "screened", "verdict").where("verdict = 'rejected'")
     return stored.select("edit_id", F.octet_length("sku").alias("sku_bytes"), F.col(REASON).alias("reason"))
 
 

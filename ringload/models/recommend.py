@@ -21,6 +21,8 @@ from ringload.sources.storage import StagingFolder
 # The most that one block of item ids and vectors may weigh.
 BLOCK_BYTES = 64 * 2**20
 _USERS_PER_SHARD = 200_000
+# The block is first dealt to so many tasks that each writes no more than this many blocks' worth of copies.
+_COPIES_PER_TASK = 8
 _EMPTY_SLOT = float("-inf")
 _LISTS = f"{USER} long, factors array<float>, item_ids array<long>, scores array<float>, open boolean"
 
@@ -98,6 +100,8 @@ def _improved(users: DataFrame, user_count: int, block: DataFrame, seen: DataFra
     shard = F.pmod(F.xxhash64(USER), F.lit(shards))
     sharded = users.join(seen.drop("_block"), USER, "left").withColumn("_shard", shard).repartition(shards, "_shard")
     copies = block.select(ITEM, "factors").toDF(ITEM, "vector")
+    if shards > _COPIES_PER_TASK:
+        copies = copies.repartition(-(-shards // _COPIES_PER_TASK), ITEM)
     copies = copies.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1))))
     grouped = sharded.groupBy("_shard").cogroup(copies.repartition(shards, "_copy").groupBy("_copy"))
     return grouped.applyInArrow(lambda shard, held: improve_lists(shard, held, length), _LISTS)

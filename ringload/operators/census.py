@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -65,10 +65,14 @@ def with_cuts_passed(rows: DataFrame, spec: TableSpec, census: KeyCensus, name:
     order = columns([TOKEN, *spec.primary_key])
     schema = rows.select(*order).schema.toNullable()
     listed = rows.sparkSession.createDataFrame(census.cuts.rename_columns(schema.names), schema)
-    cuts = listed.agg(F.sort_array(F.collect_list(F.struct(*order)))).scalar()
-    # A binary search, with one projection per step. Beyond the last cut the comparison is null.
+    cuts = F.sort_array(F.collect_list(F.struct(*order)))
+
+    def met_at(stride: int) -> Column:
+        return listed.agg(F.filter(cuts, lambda _, place: (place + 1) % (2 * stride) == stride)).scalar()
+
+    # A binary search, with one projection per step. Each holds only the cuts that it can meet, so a task receives
+    # every cut once. Beyond the last cut the comparison is null.
     for power in reversed(range(census.cut_count.bit_length())):
-        further = F.col(name) + 2**power
-        passed = F.get(cuts, further - 1) <= F.struct(*order)
-        rows = rows.withColumn(name, F.when(passed, further).otherwise(F.col(name)))
+        passed = F.get(met_at(2**power), F.shiftright(name, power + 1)) <= F.struct(*order)
+        rows = rows.withColumn(name, F.when(passed, F.col(name) + 2**power).otherwise(F.col(name)))
     return rows

@@ -1,9 +1,11 @@
 """How rows are spread over partitions and ordered inside them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringload.functions.columns import column, columns
+from ringload.functions.columns import any_of, column, columns
 from ringload.functions.tokens import RANGE_ID, TOKEN, token_range
 from ringload.operators.census import KeyCensus, take_census, with_cuts_passed
 from ringload.operators.routing import REJECTS, is_rejected
@@ -49,6 +51,12 @@ def repartition_for_writers(rows: DataFrame, writers: int = SESSION_WRITERS) ->
     return rows.repartition(writer_count(rows.sparkSession, writers))
 
 
+def repartition_into_buckets(rows: DataFrame, key: Sequence[str], buckets: int) -> DataFrame:
+    """One task for each of Spark's hash buckets of the key. Rejects without any key are dealt to all of them."""
+    keyless = ~any_of(value.isNotNull() for value in columns(key))
+    return rows.repartitionById(buckets, F.when(keyless, F.spark_partition_id()).otherwise(F.hash(*columns(key))))
+
+
 def sort_partitions(rows: DataFrame, by: str | None = None) -> DataFrame:
     """Sort each partition ascending, nulls first, by one column; by default the first."""
     return rows.sortWithinPartitions(column(by or rows.columns[0]))

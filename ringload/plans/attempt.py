@@ -1,13 +1,16 @@
 """One try at turning a dataset into a batch of a table."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable
 from dataclasses import replace
+from datetime import UTC, datetime
 from itertools import batched
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ringload.functions.times import epoch_seconds_of
 from ringload.functions.tokens import RANGE_ID
 from ringload.operators.routing import REJECTS, is_rejected, judged
 from ringload.operators.upsert import INPUT_ROWS
@@ -23,6 +26,8 @@ from ringload.sources.runs import list_runs, run_name
 from ringload.sources.storage import StagingFolder, StoragePath
 from ringload.sources.table import KeyedTable
 
+logger = logging.getLogger(__name__)
+
 
 class UnloadableRowsError(ValueError):
     """An export met rows that the table cannot take and had no quarantine for them. It was not committed."""
@@ -43,6 +48,7 @@ class Attempt:
 
     Args:
         staged: whether the rows will be staged as runs and delivered, which a later attempt can continue.
+        name: the batch's name, if it is to follow batches that are not yet committed.
 
     Attributes:
         schema: the dataset's columns.
@@ -52,8 +58,10 @@ class Attempt:
         sent: those that it has delivered.
     """
 
-    def __init__(self, source: Dataset, table: KeyedTable, quarantine: bool, staged: bool = False):
-        self.name = table.new_batch_name()
+    def __init__(
+        self, source: Dataset, table: KeyedTable, quarantine: bool, staged: bool = False, name: str | None = None
+    ):
+        self.name = name or table.new_batch_name()
         self.fingerprint = source.fingerprint() if staged else None
         self.rows, self._rejected = source.load()
         self.schema = source.reduced_from or self.rows.schema
@@ -75,16 +83,22 @@ class Attempt:
         self._fields = [StructField(stored_name(field.name), field.dataType) for field in self.schema]
         self._batch = Batch(self.name, source.name, [field.name for field in self._fields], [], awaits_marker=True)
 
-    def write(self, winners: DataFrame, ranges: int | None = None, buckets: int | None = None) -> None:
-        """Write straight to the table: runs of so many ``ranges``, hash ``buckets``, or rows as they lie."""
+    def planned_write(
+        self, winners: DataFrame, ranges: int | None = None, buckets: int | None = None
+    ) -> Callable[[], None]:
+        """The action that writes straight to the table: runs of ``ranges``, hash ``buckets``, or rows as they lie."""
         folder = self._table.path / rows_folder(self.name)
         if self._carries_rejects and not ranges:
             winners = winners.withColumn(RANGE_ID, F.when(is_rejected(winners), REJECTS).otherwise(0))
         counted, observation = self._counted(winners)
-        self._table.write_rows(counted, folder, buckets)
-        self._record(self._totals(observation), folders=[rows_folder(self.name)], ranges=ranges, buckets=buckets)
-        self._quarantine_from(folder)
-        self.built = self.sent = [run.range_id for run in list_runs(folder)] if ranges else []
+
+        def write() -> None:
+            self._table.write_rows(counted, folder, buckets)
+            self._record(self._totals(observation), folders=[rows_folder(self.name)], ranges=ranges, buckets=buckets)
+            self._quarantine_from(folder)
+            self.built = self.sent = [run.range_id for run in list_runs(folder)] if ranges else []
+
+        return write
 
     def stage_and_deliver(
         self,
@@ -126,14 +140,22 @@ class Attempt:
         if self._rejected is not None:
             self._write_quarantine(self._rejected)
 
-    def batch(self, written_at: int) -> Batch:
-        """The log entry for what has been written."""
+    def commit(self, written_at: datetime | None = None) -> Batch:
+        """Make what has been written visible, and then mark the dataset as exported."""
+        source, table = self._source, self._table
         if self._carries_rejects:
             rejects_schema = self._carried_schema().jsonValue()
         else:
             rejects_schema = None if self._rejected is None else self._rejected.schema.jsonValue()
-        replaced = self._table.unmarked_batches(self._source.name)
-        return replace(self._batch, written_at=written_at, rejects_schema=rejects_schema, replaces=replaced)
+        seconds, replaced = epoch_seconds_of(written_at or datetime.now(UTC)), table.unmarked_batches(source.name)
+        batch = replace(self._batch, written_at=seconds, rejects_schema=rejects_schema, replaces=replaced)
+        table.commit(batch)
+        table.mark_exported(source.name)
+        table.seal(batch)
+        if source.marker:
+            source.marker.make_folder()
+        logger.info("exported %d rows of %s to %s", batch.stored_rows, source.name, table.spec.qualified_name)
+        return batch
 
     @property
     def _carries_rejects(self) -> bool:

@@ -10,19 +10,18 @@ import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime
+from datetime import datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from ringload.functions.columns import columns
-from ringload.functions.times import epoch_seconds_of
 from ringload.operators.census import EVEN_KEYS, KeyCensus, take_census
 from ringload.operators.layout import (
     MIB,
     SESSION_WRITERS,
     partitions_for_size,
     repartition_for_writers,
+    repartition_into_buckets,
     sort_by_token,
     task_count,
     writer_count,
@@ -128,7 +127,7 @@ def bulk_export(
             return sort_by_token(with_figures(winners, spec) if manifest else winners, spec)
 
         if limits is None:
-            attempt.write(runs_from(0), ranges=count)
+            attempt.planned_write(runs_from(0), ranges=count)()
             return
         same_input = [source.name, attempt.fingerprint or attempt.name, attempt.schema.json()]
         receipts = Receipts(table.path, attempt.name, count, [*same_input, order_by, manifest, verify])
@@ -168,14 +167,13 @@ def append_export(
     count = buckets or (None if writers is None else writer_count(table.spark, writers))
 
     def write(attempt: Attempt) -> None:
-        spec, winners = table.stored_spec, attempt.rows
-        if not source.reduced_from:
-            winners = winners_by_hash(winners, spec, order_by, source.unique)
+        spec = table.stored_spec
+        winners = winners_by_hash(attempt.rows, spec, order_by, source.unique)
         if buckets:
-            winners = winners.repartition(buckets, *columns(spec.primary_key))
+            winners = repartition_into_buckets(winners, spec.primary_key, buckets)
         elif count:
             winners = repartition_for_writers(winners, count)
-        attempt.write(winners, buckets=buckets)
+        attempt.planned_write(winners, buckets=buckets)()
 
     result = _export(source, table, quarantine, write, written_at)
     return result if result.skipped else replace(result, writers=count)
@@ -201,12 +199,4 @@ def _export(
         attempt = Attempt(source, table, quarantine, staged)
         created = table.define(attempt.schema)
         run_together(table.spark, lambda: write(attempt), attempt.write_screened_rejects)
-
-        batch = attempt.batch(epoch_seconds_of(written_at or datetime.now(UTC)))
-        table.commit(batch)
-        table.mark_exported(source.name)
-        table.seal(batch)
-        if source.marker:
-            source.marker.make_folder()
-        logger.info("exported %d rows of %s to %s", batch.stored_rows, source.name, table.spec.qualified_name)
-        return ExportResult(batch, created, attempt.built, attempt.sent)
+        return ExportResult(attempt.commit(written_at), created, attempt.built, attempt.sent)

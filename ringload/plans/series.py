@@ -1,20 +1,22 @@
 """Apply a feed of dated exports to one table, oldest first."""
 
-from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ringload.functions.columns import column
-from ringload.operators.layout import SESSION_WRITERS
+from ringload.functions.columns import column, columns
+from ringload.operators.layout import SESSION_WRITERS, repartition_for_writers, writer_count
 from ringload.operators.routing import judged
 from ringload.operators.upsert import INPUT_ROWS
 from ringload.operators.validation import REASON, Screened, split_by_reason
-from ringload.plans.exports import ExportResult, append_export
+from ringload.plans.attempt import Attempt
+from ringload.plans.exports import ExportResult
 from ringload.plans.winners import winners_by_hash
+from ringload.session import run_together
 from ringload.sources.datasets import Dataset, scan_parquet
 from ringload.sources.local import local_frame
 from ringload.sources.names import renamed, stored_name
@@ -44,35 +46,60 @@ def append_by_day(
 
     Days that have their marker are skipped and not read. One pass with all cores prepares the others: it judges
     their rows, picks each day's winners and splits them into a Parquet dataset per day. So the feed is scanned once,
-    and the few writers never wait for a day to be validated or reduced. While one day is written, the files of the
-    next are listed. After a stop, or when the feed has grown by new days, call this again with the same ``name``.
+    and the few writers never wait for a day to be validated or reduced. After a stop, or when the feed has grown by
+    new days, call this again with the same ``name``.
     """
     prefix = daily_name(name, "")
-    known = (export for export in table.exports() if export.startswith(prefix) and table.is_exported(export))
-    results = {date.fromisoformat(export.removeprefix(prefix)): ExportResult() for export in known}
     schema = StructType([field for field in feed.schema if store_day or field.name != day])
-    table.define(schema)
+    with table.turn(), StagingFolder(shared_folder(table.spark)) as stage:
+        table.define(schema)
+        known = (export for export in table.exports() if export.startswith(prefix) and table.is_exported(export))
+        results = {date.fromisoformat(export.removeprefix(prefix)): ExportResult() for export in known}
+        pending = renamed(feed.where(column(day).isNull() | ~column(day).isin(list(results))), stored_name)
+        dated = pending.select(*columns(map(stored_name, schema.names)), column(stored_name(day)).alias(_DAY))
+        winners = winners_by_hash(judged(dated, table.stored_spec), table.stored_spec, order_by, within=[_DAY])
+        winners.write.partitionBy(_DAY).parquet(str(stage.path))
 
-    pending = renamed(feed.where(column(day).isNull() | ~column(day).isin(list(results))), stored_name)
-    dated = pending.select(*(column(stored_name(kept)) for kept in schema.names), column(stored_name(day)).alias(_DAY))
-    winners = winners_by_hash(judged(dated, table.stored_spec), table.stored_spec, order_by, within=[_DAY])
-    stored = winners.drop(_DAY).schema
+        landed = dict(sorted((_day_of(folder.name, name), folder) for folder in stage.path.children()))
+        load = partial(_load_day, schema=winners.drop(_DAY).schema, table=table)
+        days = [Dataset(daily_name(name, when), partial(load, landed[when]), reduced_from=schema) for when in landed]
+        results.update(zip(landed, _append_in_turn(days, table, writers)))
+    return dict(sorted(results.items()))
 
-    def load(folder: StoragePath) -> Screened:
-        rows = scan_parquet(table.spark, folder, stored)
-        if table.keeps_files:
-            return Screened(rows, None)
-        accepted, rejected = split_by_reason(rows, F.col(REASON))
-        return Screened(accepted.drop(REASON), rejected.drop(INPUT_ROWS))
 
-    with StagingFolder(shared_folder(table.spark)) as stage, ThreadPoolExecutor(1) as ahead:
-        winners.write.partitionBy(_DAY).parquet(str(stage.path))
-        landed = {_day_of(folder.name, name): folder for folder in stage.path.children()}
-        loading = {when: ahead.submit(load, folder) for when, folder in sorted(landed.items())}
-        for when, loaded in loading.items():
-            source = Dataset(daily_name(name, when), loaded.result, landed[when], reduced_from=schema)
-            results[when] = append_export(source, table, writers=writers)
-    return dict(sorted(results.items()))
+def _load_day(folder: StoragePath, schema: StructType, table: KeyedTable) -> Screened:
+    """A prepared day. A cluster takes no rejects along with its rows, so for one they are set apart here."""
+    rows = scan_parquet(table.spark, folder, schema)
+    if table.keeps_files:
+        return Screened(rows, None)
+    accepted, rejected = split_by_reason(rows, F.col(REASON))
+    return Screened(accepted.drop(REASON), rejected.drop(INPUT_ROWS))
+
+
+def _append_in_turn(days: Sequence[Dataset], table: KeyedTable, writers: int | None) -> list[ExportResult]:
+    """Write one day at a time. Meanwhile the next is listed and planned, and the one before is committed."""
+    count = None if writers is None else writer_count(table.spark, writers)
+    names = [table.new_batch_name(waiting) for waiting in range(len(days))]
+    planned: dict[int, tuple[Attempt, Callable[[], None]]] = {}
+    results = []
+
+    def plan(number: int) -> None:
+        attempt = Attempt(days[number], table, quarantine=True, name=names[number])
+        rows = repartition_for_writers(attempt.rows, count) if count else attempt.rows
+        planned[number] = attempt, attempt.planned_write(rows)
+
+    def write(number: int) -> None:
+        attempt, write_rows = planned[number]
+        write_rows()
+        attempt.write_screened_rejects()
+
+    def commit(number: int) -> None:
+        results.append(ExportResult(planned.pop(number)[0].commit(), writers=count))
+
+    for current in range(-1, len(days) + 1):
+        steps = enumerate((commit, write, plan), current - 1)
+        run_together(table.spark, *(partial(step, number) for number, step in steps if 0 <= number < len(days)))
+    return results
 
 
 def series_report(results: Mapping[date, ExportResult], name: str, day: str, table: KeyedTable) -> DataFrame:

@@ -31,9 +31,9 @@ def renamed(rows: DataFrame, rename: Callable[[str], str]) -> DataFrame:
     return rows if names == rows.columns else rows.toDF(*names)
 
 
-def with_original_names(rows: DataFrame, added: str) -> DataFrame:
-    """Restore the names, except those that would clash with the ``added`` column."""
-    clashing = re.compile(f"({_PREFIX})*{added}", re.IGNORECASE)
+def with_original_names(rows: DataFrame, *added: str) -> DataFrame:
+    """Restore the names, except those that would clash with an ``added`` column."""
+    clashing = re.compile(f"({_PREFIX})*({'|'.join(added)})", re.IGNORECASE)
     return renamed(rows, lambda name: name if clashing.fullmatch(name) else original_name(name))
 
 

@@ -37,14 +37,14 @@ def read_partitions(table: KeyedTable, keys: DataFrame, as_of: datetime | None =
     spec, batches, schema = table.stored_spec, table.live_batches(as_of=as_of), table.stored_schema()
     names = zip(table.spec.partition_key, spec.partition_key)
     typed = keys.select(*(column(own).try_cast(schema[stored].dataType).alias(stored) for own, stored in names))
-    hashed = with_token(floor_times(typed), spec.partition_key).where(F.col(TOKEN).isNotNull()).distinct()
+    hashed = with_token(floor_times(typed), spec.partition_key).where(F.col(TOKEN).isNotNull())
     key = F.struct(*columns(spec.partition_key))
-    key_bytes = F.sum(key_length(schema, spec.partition_key)).alias("_bytes")
+    key_bytes = F.max(key_length(schema, spec.partition_key)).alias("_bytes")
 
     seen = Observation()
     counts = {batch.ranges for batch in batches if batch.ranges}
     ranges = (F.collect_set(token_range(F.col(TOKEN), count)).alias(str(count)) for count in counts)
-    asked = hashed.groupBy(TOKEN).agg(F.collect_list(key).alias(_KEYS), key_bytes)
+    asked = hashed.groupBy(TOKEN).agg(F.collect_set(key).alias(_KEYS), key_bytes)
     asked = asked.observe(seen, F.count("*").alias("tokens"), F.max("_bytes").alias("longest"), *ranges)
     asked, figures = materialize(asked.drop("_bytes")), seen.get
     few = asked.select(TOKEN).toArrow()[TOKEN].to_pylist() if figures["tokens"] <= _PUSHED_TOKENS else None

@@ -18,7 +18,8 @@ from ringload.sources.storage import StagingFolder, StoragePath
 
 # The end of Parquet's closing "PAR1". By chance it also occurs about every 64 KiB, which cuts a large file into pieces.
 _ENDING = "R1"
-_LISTING_THREADS = 8
+# Listing and renaming mostly wait for the file system.
+_THREADS = 8
 _NANOS_PER_MILLI = 1_000_000
 
 
@@ -33,9 +34,9 @@ def relay_runs(runs: Sequence[Run], target: StoragePath, bytes_per_second: float
     """Send the runs' files that ``target`` lacks through one task, one file at a time and run after run.
 
     Files that fit the buffer travel whole, all in one job. A larger one is streamed in pieces, in a job of its own.
-    Copies are written to a hidden folder and get their names, in order, once their job has succeeded.
+    Copies are written to a hidden folder and get their names once their job has succeeded.
     """
-    with ThreadPoolExecutor(_LISTING_THREADS) as pool:
+    with ThreadPoolExecutor(_THREADS) as pool:
         files = [file for missing in pool.map(lambda run: _missing_files(run, target), runs) for file in missing]
     for fits, stretch in groupby(files, lambda file: file.size <= buffer_bytes):
         for job in [list(stretch)] if fits else ([file] for file in stretch):
@@ -59,7 +60,7 @@ def _send_whole(files: Sequence[_File], transit: StoragePath, bytes_per_second:
 
     # One scan would take its files by size, so each run has its own.
     by_run = [[str(file.source) for file in run] for _, run in groupby(files, lambda file: file.run)]
-    with ThreadPoolExecutor(_LISTING_THREADS) as pool:
+    with ThreadPoolExecutor(_THREADS) as pool:
         queue = _concatenated(list(pool.map(scan, by_run))).coalesce(1)
     sent = Observation()
     queue = queue.observe(sent, F.collect_list(F.substring_index("path", "/", -2)).alias("names"))
@@ -108,5 +109,5 @@ def _put_in_place(files: Sequence[_File], transit: StoragePath) -> None:
     written = in_written_order(sizes)
     if [sizes[name] for name in written] != [file.size for file in files]:
         raise OSError(f"the copies in {transit} differ in size from their sources")
-    for name, file in zip(written, files):
-        (transit / name).move_to(file.copy)
+    with ThreadPoolExecutor(_THREADS) as pool:
+        list(pool.map(lambda name, file: (transit / name).move_to(file.copy), written, files))

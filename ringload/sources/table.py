@@ -166,9 +166,9 @@ class KeyedTable:
         """The latest batch of each dataset. A repeated export supersedes its counts and rejects."""
         return {batch.export_id: batch for batch in self.batches() if batch.export_id is not None}
 
-    def new_batch_name(self) -> str:
-        """A name that sorts after all visible batches and that no other attempt uses."""
-        return f"{len(self.batches()) + 1:010d}-{uuid4().hex}"
+    def new_batch_name(self, waiting: int = 0) -> str:
+        """A name that no other attempt uses. It sorts after all visible batches, and so many that are ``waiting``."""
+        return f"{len(self.batches()) + waiting + 1:010d}-{uuid4().hex}"
 
     def commit(self, batch: Batch) -> None:
         """Make a batch visible."""
@@ -212,11 +212,11 @@ class KeyedTable:
             column(field.name) if field.name in rows.columns else F.lit(None).cast(field.dataType).alias(field.name)
             for field in self.stored_schema()
         ]
-        rows = rows.select(*fields, *(name for name in (WRITTEN_AT, TOKEN) if name in rows.columns))
-        if not tokens:
-            return renamed(rows, original_name)
-        rows = rows if TOKEN in rows.columns else with_token(rows, self.stored_spec.partition_key)
-        return with_original_names(rows, TOKEN)
+        added = [name for name in (WRITTEN_AT, TOKEN) if name in rows.columns]
+        rows = rows.select(*fields, *added)
+        if tokens and TOKEN not in added:
+            rows, added = with_token(rows, self.stored_spec.partition_key), [*added, TOKEN]
+        return with_original_names(rows, *added)
 
     def written_keys(self, without: str | None = None) -> DataFrame | None:
         """The primary key of every stored row, repeats included; None if nothing is stored."""

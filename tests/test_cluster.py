@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from ringload import ClusterTable, Dataset, TableSpec, Throttle, append_export, bulk_export
+from ringload.plans.series import append_by_day
 from ringload.sources.cluster import HOSTS_SETTING
 from tests import plain
 
@@ -62,6 +63,14 @@ def test_an_append_creates_the_table_and_writes_through_its_writers(spark, clust
     assert table.quarantine().count() == 2
 
 
+def test_a_series_sends_no_reject_to_the_cluster(spark, cluster):
+    table, _, writes = cluster
+    feed = spark.range(6).selectExpr("nullif(id % 3, 0) AS id", "DATE '2025-03-01' + int(id div 3) AS day")
+    append_by_day(feed, "feed", "day", table, store_day=False, writers=1)
+    assert [sorted(row["id"] for row in write["rows"]) for write in writes()] == [[1, 2]] * 2
+    assert table.quarantine().collect() == [(None, "null_key")] * 2
+
+
 def test_a_bulk_load_sends_each_run_in_token_order_under_the_cap(spark, cluster):
     table, _, writes = cluster
     pace, paced = table.receive_runs, []

@@ -1,6 +1,7 @@
 """What exports cost: scans, shuffles and sorts, the load on tasks under heavy keys, and the manifest."""
 
 import re
+import time
 from collections import Counter
 from datetime import date, datetime
 from functools import partial
@@ -126,6 +127,22 @@ def test_a_series_scans_its_feed_once_and_commits_its_days_in_order(spark, table
     assert tuples(table.read()) == [(1, "i", days[0])] and table.quarantine().count() == 3
 
 
+def test_a_series_plans_the_next_day_while_it_writes_one_and_never_writes_two(spark, table, monkeypatch):
+    events, write, check = [], table.write_rows, table.check
+
+    def write_slowly(*arguments):
+        time.sleep(0.5)
+        write(*arguments)
+        events.append("written")
+
+    feed = local_frame(spark, [(1, "i", date(2025, 3, day)) for day in (1, 2, 3)], "user long, item string, day date")
+    table.define(feed.schema)
+    monkeypatch.setattr(table, "write_rows", write_slowly)
+    monkeypatch.setattr(table, "check", lambda schema: events.append("planned") or check(schema))
+    append_by_day(feed, "feed", "day", table, writers=None)
+    assert events[1:] == ["planned", "planned", "written", "planned", "written", "written"]
+
+
 def test_a_heavy_partition_is_split_and_counted_once(spark, table, tmp_path):
     rows = _skewed(spark)
     census = take_census(rows, SPEC, tasks=16)
@@ -145,6 +162,11 @@ def test_a_heavy_partition_is_split_and_counted_once(spark, table, tmp_path):
     assert read_manifest(table, batch, ranges=1).first()[1:3] == (len(expected), 499)
 
 
+def test_a_census_reads_only_the_key_columns(spark):
+    rows = _skewed(spark).withColumn("costly", F.raise_error(F.lit("this column was computed")))
+    assert take_census(rows, SPEC, tasks=8).cut_count in range(3, 8)
+
+
 def test_a_key_with_a_third_of_all_rows_is_combined_first(spark, table, tmp_path):
     rows = _skewed(spark, item="'same'")
     bulk_export(Dataset.of(rows, "rows"), table, None, ranges=8)
@@ -155,8 +177,8 @@ def test_a_key_with_a_third_of_all_rows_is_combined_first(spark, table, tmp_path
 
 def test_cuts_work_on_composite_keys_of_any_type(spark, tmp_path):
     spec = TableSpec("ks", "t", ["a", "b"], ["at", "x"])
-    time = F.timestamp_micros(F.col("id") * 700).alias("at")
-    rows = spark.range(4000).select(F.lit("é").alias("a"), F.lit(b"\xff").alias("b"), time, F.lit(1.5).alias("x"), "id")
+    at = F.timestamp_micros(F.col("id") * 700).alias("at")
+    rows = spark.range(4000).select(F.lit("é").alias("a"), F.lit(b"\xff").alias("b"), at, F.lit(1.5).alias("x"), "id")
     table = KeyedTable(spark, str(tmp_path), spec)
     bulk_export(Dataset.of(rows, "rows"), table, None, ranges=1)
     files = [pq.ParquetFile(file).read()["id"].to_pylist() for file in sorted(tmp_path.rglob("part-*"))]
