@@ -1,5 +1,6 @@
 """Near-duplicate lines removed across a corpus by an exact set-similarity join (Xiao et al., 2008). All SQL."""
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
 from operator import or_
@@ -17,6 +18,8 @@ _RARE_SPACES = "\t\r\f\v"
 # Lines that share one of this many prefix endings with a crowd of others are compared with a few early ones.
 _ENDINGS, _CROWD, _LEADERS = 3, 8, 6
 _COUNTED_EXACTLY = 8
+# A line of up to this many words is not joined on a token alone if the corpus has it about a thousand times or more.
+_SHORT_LINE, _FREQUENT_LEVEL = 32, 40
 # A line's place: its document, then a hash that tells apart rows sharing that id, above its number.
 _PLACE = ["doc", "spot"]
 
@@ -36,7 +39,8 @@ def dedup_lines(
     Returns every row with all its columns, ``text_col`` rewritten, and ``removed_col`` added or replaced: the
     numbers, from 0, of the lines removed. Lines without a word always stay, and a null text stays null. Rows
     without an id come first. Rows that share an id are ordered by a hash of their text, and if that is the same
-    too they are one document, so each of them keeps the same lines.
+    too they are one document, so each of them keeps the same lines. A text of any length is split in one task,
+    and an empty table stays empty.
     """
     ratio = Fraction(threshold).limit_denominator(1000)
     if not 0 < ratio <= 1:
@@ -65,11 +69,17 @@ def _lines(texts: DataFrame) -> DataFrame:
     return numbered.select("doc", (F.shiftleft("variant", 32) + F.col("number")).alias("spot"), "line")
 
 
-def _words(line: Column) -> Column:
+def _pieces(line: Column) -> Column:
+    """The lower-cased words, with empty strings between adjacent spaces."""
     # Splitting at one plain character needs no regular expression, and looking is far cheaper than replacing.
     spaced = reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), _RARE_SPACES, line)
     plain = F.when(reduce(or_, map(line.contains, _RARE_SPACES)), spaced).otherwise(line)
-    return F.array_remove(F.split(F.lower(plain), " "), "")
+    return F.split(F.lower(plain), " ")
+
+
+def _token_set(line: Column, token: Callable[[Column], Column], of_empty: Column) -> Column:
+    """The distinct tokens of the line's words. The empty string is cheaper to remove once it is a number."""
+    return F.array_remove(F.array_distinct(F.transform(_pieces(line), token)), of_empty)
 
 
 def _token(word: Column) -> Column:
@@ -79,17 +89,22 @@ def _token(word: Column) -> Column:
 def _later_matches(texts: DataFrame, ratio: Fraction, space: Workspace) -> DataFrame:
     """The places of all lines that match an earlier one, in three steps of which each leaves less for the next."""
     lines = _lines(texts)
-    signed = space.save(_signatures(lines, _rarity(lines, space), ratio))
-    firsts = signed.groupBy("set_hash").agg(F.min(F.struct(*_PLACE, "size", "bitmap", "prefix")).alias("first"))
-    distinct = space.save(firsts.select("first.*"))
-    copies = space.save(signed.select(_PLACE).join(distinct.select(_PLACE), _PLACE, "anti"))
+    signed = _signatures(lines, _rarity(lines, space), ratio)
+    signed = space.save(signed.withColumn("id", F.monotonically_increasing_id()))
+    firsts = signed.groupBy("set_hash").agg(F.min(F.struct(*_PLACE, F.col("id").alias("first_id"))).alias("first"))
+    copies = signed.select(*_PLACE, "id").join(firsts.select("first.*").hint("shuffle_hash"), _PLACE, "left")
+    copies = space.save(copies.where("id is distinct from first_id"))
+    led = _leader_pairs(signed, copies.select("id"), ratio, space)
+    followers = space.save(led.select(*_PLACE, "id").distinct().join(_verified(led, lines, ratio, space), _PLACE))
+
+    marks = copies.select("id", F.lit(True).alias("copy")).union(followers.select("id", F.lit(False)))
+    marked = signed.drop("set_hash").join(marks.hint("shuffle_hash"), "id", "left").where("copy is not true")
+    sets = space.save(marked.withColumn("settled", F.col("copy").isNotNull()).drop("copy"))
     space.release(signed)
-
-    followers = space.save(_verified(_leader_pairs(distinct, ratio), lines, ratio, space))
-    unsettled, settled = (distinct.join(followers.hint("shuffle_hash"), _PLACE, how) for how in ("anti", "semi"))
-    # The first join has the same rows on both sides, and the second shares them, so they are shuffled once.
-    pairs = _prefix_pairs(unsettled, unsettled, ratio).union(_prefix_pairs(unsettled, settled, ratio))
-    return copies.union(followers).union(_verified(pairs, lines, ratio, space))
+    pairs = _in_order(space.save(_prefix_pairs(sets, ratio, space).where("possible").select("id", "other_id")), sets)
+    # A repeated row has its lines at the same places, and these stay.
+    later_copies = copies.where("first_id is null").select(_PLACE)
+    return later_copies.union(followers.select(_PLACE)).union(_verified(pairs, lines, ratio, space))
 
 
 def _slot(*values: Column | str) -> Column:
@@ -102,7 +117,7 @@ def _rarity(lines: DataFrame, space: Workspace) -> Column:
     Words share a fixed number of slots, so every task can hold the table. Sharing can only make a rare word
     look frequent, and the join is exact under any order that all lines use.
     """
-    words = lines.select(F.explode(_words(F.col("line"))).alias("word"))
+    words = lines.select(F.explode(_pieces(F.col("line"))).alias("word"))
     counts = words.groupBy(_slot("word").alias("slot")).count()
     level = F.least(F.floor(4 * F.log2("count")), F.lit(127))
     return _slot_table(counts.select("slot", F.shiftleft(level, _HASH_BITS).alias("value")), _SLOTS, space)
@@ -115,37 +130,37 @@ def _slot_table(values: DataFrame, size: int, space: Workspace) -> Column:
     return space.save(slots.agg(cells["value"].alias("table"))).scalar()
 
 
-def _lines_at(lines: DataFrame, places: DataFrame, space: Workspace) -> DataFrame:
-    """The lines at the given places. A fixed-size bitmap of the places keeps most other lines out of the shuffle."""
-    position = F.hash(*_PLACE).bitwiseAND(_FILTER_WORDS * 64 - 1)
+def _perhaps_among(wanted: DataFrame, space: Workspace) -> Column:
+    """True where ``wanted`` has the same values in its columns, and for few other rows: a bitmap of fixed size."""
+    position = F.hash(*wanted.columns).bitwiseAND(_FILTER_WORDS * 64 - 1)
     word, bit = F.shiftright(position, 6), _bit(position)
-    marks = _slot_table(places.groupBy(word.alias("slot")).agg(F.bit_or(bit).alias("value")), _FILTER_WORDS, space)
-    return lines.where(marks[word].bitwiseAND(bit) != 0).join(places.hint("shuffle_hash"), _PLACE, "semi")
+    marks = _slot_table(wanted.groupBy(word.alias("slot")).agg(F.bit_or(bit).alias("value")), _FILTER_WORDS, space)
+    return marks[word].bitwiseAND(bit) != 0
 
 
 def _signatures(lines: DataFrame, rarity: Column, ratio: Fraction) -> DataFrame:
     """For each line with a word: its size, a hash and a bitmap of its set, and its rarest tokens in order.
 
-    Two sets that are similar enough share a token within these prefixes.
+    Two sets that are similar enough have their first two common tokens within these prefixes.
     """
 
-    def ranked(word: Column) -> Column:
+    def ranked(word: Column, levels: Column) -> Column:
         # Spark sorts an array as plain longs only if it knows that no element is null.
-        return F.coalesce(F.get("levels", _slot(word)).bitwiseOR(_token(word)), F.lit(0).cast("long"))
+        return F.coalesce(F.get(levels, _slot(word)).bitwiseOR(_token(word)), F.lit(0).cast("long"))
 
-    tokens = F.sort_array(F.array_distinct(F.transform(_words(F.col("line")), ranked)))
+    tokens = _token_set(F.col("line"), lambda word: ranked(word, F.col("levels")), ranked(F.lit(""), rarity))
     # The two projections collapse, so the table is read where it lies and never copied into a row.
-    ordered = lines.withColumn("levels", rarity).select(*_PLACE, tokens.alias("tokens"))
+    ordered = lines.withColumn("levels", rarity).select(*_PLACE, F.sort_array(tokens).alias("tokens"))
     sets = ordered.select(*_PLACE, once(F.col("tokens")).alias("tokens"))
     size = F.size("tokens")
     bitmap = F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, token: bits.bitwiseXOR(_bit(token)))
-    prefix = F.slice("tokens", 1, size - _ceil(size, ratio) + 1)
+    prefix = F.slice("tokens", 1, size - _ceil(size, ratio) + 2)
     return sets.where(size > 0).select(
         *_PLACE,
         size.alias("size"),
         F.xxhash64("tokens").alias("set_hash"),
         bitmap.alias("bitmap"),
-        F.transform(prefix, lambda token: F.shiftright(F.shiftleft(token, 32), 32).cast("int")).alias("prefix"),
+        prefix.alias("prefix"),
     )
 
 
@@ -160,63 +175,102 @@ def _ceil(value: Column, ratio: Fraction) -> Column:
     return F.call_function("div", scaled, F.lit(ratio.denominator)).cast("int")
 
 
-def _overlap_needed(ratio: Fraction) -> Column:
-    return _ceil(F.col("size") + F.col("earlier_size"), ratio / (1 + ratio))
+def _overlap_needed(ratio: Fraction, other: str = "earlier") -> Column:
+    return _ceil(F.col("size") + F.col(f"{other}_size"), ratio / (1 + ratio))
+
+
+def _may_match(ratio: Fraction, other: str = "earlier", also_differing: Column | int = 0) -> Column:
+    """Length filter and bitmap filter: each differing bit stands for a token that only one line has."""
+    size, other_size, needed = F.col("size"), F.col(f"{other}_size"), _overlap_needed(ratio, other)
+    differing = F.bit_count(F.col("bitmap").bitwiseXOR(F.col(f"{other}_bitmap"))) + also_differing
+    return (F.least(size, other_size) >= needed) & (differing <= size + other_size - 2 * needed)
 
 
-def _may_match(ratio: Fraction, also_differing: Column | int = 0) -> Column:
-    """Order, length filter and bitmap filter: each differing bit stands for a token that only one line has."""
-    size, earlier_size, needed = F.col("size"), F.col("earlier_size"), _overlap_needed(ratio)
-    differing = F.bit_count(F.col("bitmap").bitwiseXOR(F.col("earlier_bitmap"))) + also_differing
+def _follows() -> Column:
     same_document = F.col("earlier_doc") == F.col("doc")
-    in_order = (F.col("earlier_doc") < F.col("doc")) | (same_document & (F.col("earlier_spot") < F.col("spot")))
-    return in_order & (F.least(size, earlier_size) >= needed) & (differing <= size + earlier_size - 2 * needed)
+    return (F.col("earlier_doc") < F.col("doc")) | (same_document & (F.col("earlier_spot") < F.col("spot")))
 
 
 def _as_earlier(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"earlier_{name}" for name in rows.columns if name not in keys})
 
 
-def _leader_pairs(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """Each line with a few early lines that have the same two tokens near the end of its prefix.
+def _leader_pairs(sets: DataFrame, copies: DataFrame, ratio: Fraction, space: Workspace) -> DataFrame:
+    """Each line but the ``copies``, with a few early lines that have the same two tokens near the end of its prefix.
 
     This settles a large group of near copies with a few comparisons per line, so the join need not pair them up.
     An edit brings a rare token to the front and moves the others back, hence more than one place is tried.
     """
-    backwards = F.reverse("prefix")
-    endings = F.array(*(F.xxhash64(F.get(backwards, back), F.get(backwards, back + 1)) for back in range(_ENDINGS)))
+    last = [F.get("prefix", F.size("prefix") - 1 - back) for back in range(_ENDINGS + 1)]
+    endings = F.array(*map(F.xxhash64, last, last[1:]))
     tried = F.slice(endings, 1, F.greatest(F.size("prefix") - 1, F.lit(1)))
-    keyed = sets.select(F.explode(tried).alias("ending"), *_PLACE, "size", "bitmap")
-    crowds = keyed.groupBy("ending").count().where(F.col("count") >= _CROWD).select("ending")
-    crowded = keyed.join(crowds.hint("shuffle_hash"), "ending")
+    keyed = sets.select(F.explode(tried).alias("ending"), *_PLACE, "id", "size", "bitmap")
+    crowds = space.save(keyed.groupBy("ending").count().where(F.col("count") >= _CROWD).select("ending"))
+    crowded = keyed.where(_perhaps_among(crowds, space)).join(copies, "id", "anti")
+    crowded = space.save(crowded.join(crowds.hint("shuffle_hash"), "ending"))
     shares = crowded.groupBy("ending", F.pmod(F.hash(*_PLACE), F.lit(_LEADERS)))
     leaders = shares.agg(F.min(F.struct(*_PLACE, "size", "bitmap")).alias("first"))
-    return crowded.join(_as_earlier(leaders.select("ending", "first.*"), "ending"), "ending").where(_may_match(ratio))
+    led = crowded.join(_as_earlier(leaders.select("ending", "first.*"), "ending"), "ending")
+    return led.where(_follows() & _may_match(ratio))
 
 
-def _prefix_pairs(probes: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """Lines and earlier lines that share a prefix token, with enough tokens left behind it to be similar.
+def _prefix_pairs(sets: DataFrame, ratio: Fraction, space: Workspace) -> DataFrame:
+    """Lines that share a key of :func:`_postings`, unless both are settled, and whether a match is ``possible``.
 
-    A pair needs to be found only at its first common token. All tokens before that one differ for certain, so
-    the first of them are counted exactly and taken out of the bitmap, where they could cancel one another.
+    The shorter line of a pair needs a larger share of its tokens in common, so a shorter prefix of it is indexed.
+    The positional filter asks that enough tokens are left behind the common one.
     """
+    longer = _postings(sets, ratio, partners_from=_ceil(F.col("size"), ratio))
+    shorter = _postings(sets, 2 * ratio / (1 + ratio), partners_from=F.col("size"))
+    # Settled lines probe under the complement of their key, under which only unsettled ones are indexed.
+    complement = F.bitwise_not("key")
+    sought = ~F.col("settled") & _perhaps_among(longer.where("settled").select("key"), space)
+    probes = longer.withColumn("key", F.when(F.col("settled"), complement).otherwise(F.col("key"))).drop("settled")
+    index = shorter.withColumn("key", F.explode(F.when(sought, F.array("key", complement)).otherwise(F.array("key"))))
+    index = index.select("key", *(F.col(name).alias(f"other_{name}") for name in probes.columns if name != "key"))
+
+    size, other_size = F.col("size"), F.col("other_size")
+    positions = size - F.col("left"), other_size - F.col("other_left")
+    passed = sum(F.least(position, F.lit(_COUNTED_EXACTLY)) for position in positions)
+    is_longer = (size > other_size) | ((size == other_size) & (F.col("id") > F.col("other_id")))
+    enough_left = F.least("left", "other_left") >= _overlap_needed(ratio, "other")
+    possible = is_longer & enough_left & _may_match(ratio, "other", passed)
+    return probes.join(index, "key").withColumn("possible", possible)
 
-    def postings(rows: DataFrame) -> DataFrame:
-        # Written out term by term, because Spark compiles this but would interpret a lambda.
-        position, rest = F.col("position"), F.col("bitmap")
-        for before in range(_COUNTED_EXACTLY):
-            rest = rest.bitwiseXOR(F.when(position > before, _bit(F.get("prefix", before))).otherwise(0))
-        tokens = rows.select("*", F.posexplode("prefix").alias("position", "token"))
-        return tokens.select(*_PLACE, "size", "token", (F.col("size") - position).alias("left"), rest.alias("bitmap"))
 
-    positions = (F.col(f"{side}size") - F.col(f"{side}left") for side in ("", "earlier_"))
-    passed = sum(F.least(position, F.lit(_COUNTED_EXACTLY)) for position in positions)
+def _postings(sets: DataFrame, shared: Fraction, partners_from: Column) -> DataFrame:
+    """A line under each ``key`` that it could share with a partner who has at least the part ``shared`` of its tokens.
 
-    enough_left = F.least("left", "earlier_left") >= _overlap_needed(ratio)
-    later, earlier = postings(probes).alias("later"), postings(sets).alias("earlier")
-    # Renaming after the join leaves equal sides equal, so that Spark reuses their shuffle.
-    renamed = [F.col(f"earlier.{name}").alias(f"earlier_{name}") for name in earlier.columns if name != "token"]
-    return later.join(earlier, "token").select("later.*", *renamed).where(enough_left & _may_match(ratio, passed))
+    A pair needs to be found only at its first common token. If that is frequent and the pair's shorter line is short,
+    the key also holds their second common token, which parts lines that merely follow one template. All tokens before
+    the first differ for certain, so some are counted exactly and taken out of the bitmap, where they could cancel.
+
+    Args:
+        partners_from: the least size that the shorter line of a pair can have.
+    """
+    size, position, rest = F.col("size"), F.col("position"), F.col("bitmap")
+    # Written out term by term, because Spark compiles this but would interpret a lambda.
+    for before in range(_COUNTED_EXACTLY):
+        rest = rest.bitwiseXOR(F.when(position > before, _bit(F.get("prefix", before))).otherwise(0))
+    firsts = size - _ceil(size, shared) + 1
+    tokens = sets.select("*", F.posexplode(F.slice("prefix", 1, firsts)).alias("position", "token"))
+
+    # The token's own position stands for a key without a second token.
+    frequent = F.shiftright("token", _HASH_BITS) >= _FREQUENT_LEVEL
+    start = F.when(frequent & (size <= _SHORT_LINE), position + 1).otherwise(position)
+    stop = F.when(frequent & (partners_from <= _SHORT_LINE), firsts).otherwise(position)
+    keyed = tokens.withColumn("second", F.explode(F.sequence(start, stop)))
+    key = F.hash("token", F.when(F.col("second") > position, F.get("prefix", F.col("second"))))
+    posted = keyed.withColumns({"key": key, "left": size - position, "bitmap": rest})
+    return posted.select("key", "id", "settled", "size", "left", "bitmap")
+
+
+def _in_order(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of ids as the places of a line that is not yet settled and of an earlier one."""
+    both_ways = pairs.distinct().select(F.inline(F.arrays_zip(F.array("id", "other_id"), F.array("other_id", "id"))))
+    places = sets.select("id", *_PLACE, "settled").hint("shuffle_hash")
+    placed = both_ways.toDF("id", "earlier_id").join(places, "id").join(_as_earlier(places), "earlier_id")
+    return placed.where(_follows() & ~F.col("settled"))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, ratio: Fraction, space: Workspace) -> DataFrame:
@@ -227,9 +281,10 @@ def _verified(pairs: DataFrame, lines: DataFrame, ratio: Fraction, space: Worksp
     earlier = [f"earlier_{name}" for name in _PLACE]
     pairs = space.save(pairs.select(*_PLACE, *earlier).distinct())
     places = pairs.select(_PLACE).union(pairs.select(earlier)).distinct()
-    wanted = _lines_at(lines, places, space)
-    tokens = F.array_distinct(F.transform(_words(F.col("line")), _token))
-    sets = space.save(wanted.select(*_PLACE, tokens.alias("tokens")))
+    # The bitmap keeps most other lines out of the shuffle. Repeated rows have the same line at the same place.
+    wanted = lines.where(_perhaps_among(places, space)).dropDuplicates(_PLACE)
+    wanted = wanted.join(places.hint("shuffle_hash"), _PLACE, "semi")
+    sets = space.save(wanted.select(*_PLACE, _token_set(F.col("line"), _token, _token(F.lit(""))).alias("tokens")))
 
     def matching(candidates: DataFrame) -> DataFrame:
         both = candidates.join(sets, _PLACE).join(_as_earlier(sets), earlier)

@@ -5,8 +5,10 @@ from fractions import Fraction
 import pytest
 
 from ringload.llm.frames import Workspace
-from ringload.llm.lines import dedup_lines
+from ringload.llm.lines import _prefix_pairs, dedup_lines
+from ringload.llm.queries import remove_repeated_lines
 from tests.llm.samples import documents, edited, odd_rows, plan_of, prose, runs_python
+from tests.support import data_folder, input_rows
 
 
 def plain_dedup(rows, threshold):
@@ -22,8 +24,9 @@ def plain_dedup(rows, threshold):
     return cleaned
 
 
-@pytest.mark.parametrize("threshold", ["0.8", "0.55"])
-def test_removals_equal_brute_force(spark, threshold):
+@pytest.mark.parametrize(("threshold", "frequent_level"), [("0.8", 40), ("0.8", 6), ("0.55", 40), ("0.5", 0)])
+def test_removals_equal_brute_force(spark, monkeypatch, threshold, frequent_level):
+    monkeypatch.setattr("ringload.llm.lines._FREQUENT_LEVEL", frequent_level)
     chance = random.Random(1)
     lines = [prose(chance, int(120 ** chance.random()), chance.choice([12, 5000])) for _ in range(250)]
     crowd = prose(chance, 40)
@@ -40,6 +43,27 @@ def test_removals_equal_brute_force(spark, threshold):
     assert dict(cleaned.select("doc_id", "text").collect()) == plain_dedup(rows, Fraction(threshold))
 
 
+@pytest.fixture
+def joined(monkeypatch):
+    """How many rows the prefix join forms, before any filter."""
+    counts = []
+
+    def count_pairs(*given):
+        counts.append((pairs := _prefix_pairs(*given)).count())
+        return pairs
+
+    monkeypatch.setattr("ringload.llm.lines._prefix_pairs", count_pairs)
+    return counts
+
+
+def test_templated_lines_are_not_paired_for_one_common_word(spark, joined):
+    chance = random.Random(2)
+    # Three slots of 50 words each, so a line shares its rarest word with over a thousand others.
+    rows = [(n, "order a{} of b{} for c{}".format(*chance.choices(range(50), k=3))) for n in range(60_000)]
+    kept = dedup_lines(documents(spark, rows)).where("text != ''")
+    assert kept.count() == len({text for _, text in rows}) and joined[0] < 25 * len(rows)
+
+
 def test_odd_rows_and_exact_ties(spark):
     rows = odd_rows() + [
         (20, "a b c d e\n\nA B C D\n\nb c d\ne d c b a a"),
@@ -58,6 +82,12 @@ def test_odd_rows_and_exact_ties(spark):
     assert {row[2:7] for row in found} == {("extra",) * 5}
 
 
+def test_a_row_repeated_thousands_of_times_is_never_paired_with_itself(spark, joined):
+    rows = [(1, "a b c d e f g h i j\na b c d e f g h i k\na b c d e f g h i j")] * 3000
+    assert dedup_lines(documents(spark, rows)).groupBy("removed_lines").count().collect() == [([1, 2], 3000)]
+    assert joined[0] < 100
+
+
 def test_words_end_at_any_ascii_white_space_and_at_no_other(spark):
     spaces = [" ", "\t", "\r", "\f", "\v", " \t\r", "\N{NO-BREAK SPACE}"]
     text = "\n".join(space.join(["red", "green", "blue"]) for space in spaces)
@@ -65,6 +95,13 @@ def test_words_end_at_any_ascii_white_space_and_at_no_other(spark):
     assert dedup_lines(documents(spark, [(1, text)])).first().removed_lines == [1, 2, 3, 4, 5]
 
 
+def test_the_corpus_query_equals_brute_force(spark):
+    folder = data_folder("sf0.001")
+    rows = [(row["doc_id"], row["text"]) for row in input_rows(folder, "documents")]
+    cleaned = remove_repeated_lines(spark, folder).select("doc_id", "text")
+    assert dict(cleaned.collect()) == plain_dedup(rows, Fraction(4, 5)) != dict(rows)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
 
