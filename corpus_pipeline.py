@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: drop toxic ones, repeated lines and near copies, then pack.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds the corpus tables. All but
-the last return the columns of the documents.
+the last return exactly the columns of the documents, whatever else these hold and whatever that is called. Only
+``doc_id`` and ``text`` decide anything, texts are taken whole at any length, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,27 +12,47 @@ from ringload.functions.columns import column
 from ringload.llm import lines, queries, simhash, toxicity
 from ringload.llm.frames import Workspace, keep, read_table
 
+# The similarity from which a line repeats another, and the share of repeated text that makes a document a copy.
+_SIMILARITY = 0.8
+
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a chain trained on the corpus's labels does not reject."""
+    """Keep the documents that a chain trained on the corpus's labels does not reject.
+
+    Each row is judged by its text, so repeated rows stay or go together. Null and empty texts hold no toxic term,
+    and a text exactly at the threshold stays.
+    """
     return toxicity.drop_toxic(docs, queries.fit_toxicity(spark, sf_dir))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that match an earlier one, and the documents that this leaves without a word."""
-    removed = "_" + max(docs.columns, key=len)
-    cleaned = lines.dedup_lines(docs, threshold=0.8, removed_col=removed)
-    emptied = (F.size(column(removed)) > 0) & ~F.col("text").rlike(r"\S")
-    return cleaned.where(~emptied).drop(removed).withColumn("n_chars", F.length("text").cast("long"))
+    """Remove lines that match an earlier one, and the documents of which only a remnant would be left.
+
+    A document that loses all its words, or over 80% of its characters, was an edited copy. It goes here, because its
+    remnant no longer resembles its original. Null and empty texts stay, repeated rows keep the same lines, rows
+    without an id count as the earliest, and a column ``n_chars`` is set to the new length.
+    """
+    removed, before = (f"_{max(docs.columns, key=len)}_{name}" for name in ("removed", "before"))
+    cleaned = lines.dedup_lines(docs.withColumn(before, F.length("text")), _SIMILARITY, removed_col=removed)
+    remnant = ~F.col("text").rlike(r"\S") | (column(before) - F.length("text") > _SIMILARITY * column(before))
+    kept = cleaned.where((F.size(column(removed)) == 0) | ~remnant).drop(removed, before)
+    return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose 3-word SimHash fingerprints lie within 2 bits."""
+    """Keep the first document of each group whose 3-word SimHash fingerprints lie within 2 bits.
+
+    All texts without a word are one group. Of repeated rows one stays, and a row without an id stays only if its
+    group has no other.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 1024 ids, as one row per piece with its ids and its place."""
+    """Pack the documents into sequences of 1024 ids, as one row per piece with its ids and its place.
+
+    Every row is packed, also a repeated one or one without an id. A null or empty text is the end id alone.
+    """
     return queries.pack_pieces(docs)
 
 
@@ -44,10 +65,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again.
+
+    Only the last one stays there.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    with Workspace(spark) as space:
-        for _, stage in STAGES[:-1]:
-            previous, docs = docs, space.save(stage(spark, docs, sf_dir))
-            space.release(previous)
-        return keep(STAGES[-1][1](spark, docs, sf_dir))
+    with Workspace(spark) as results:
+        for number, (_, stage) in enumerate(STAGES, 1):
+            with Workspace(spark) as scratch:
+                with scratch.owning():
+                    result = stage(spark, docs, sf_dir)
+                previous, docs = docs, keep(result) if number == len(STAGES) else results.save(result)
+            results.release(previous)
+    return docs

@@ -1,10 +1,12 @@
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ringload.sources.scratch import shared_folder
 from tests.llm.samples import odd_rows, prose
 
 SCHEMA = pa.schema(
@@ -26,22 +28,29 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     # Made-up toxic documents.
     toxic = {n: f"{prose(chance, 50)} you stupid idiot {prose(chance, 50)}" for n in range(300, 340)}
     repeats = {400: f"{prose(chance, 40)}\n{clean[100].splitlines()[0]}", 401: clean[101]}
+    # A copy of many lines, of which one is rewritten.
+    clean[99] = "\n".join(prose(chance, 30) for _ in range(12))
+    repeats[403] = clean[99].replace(clean[99].splitlines()[5], prose(chance, 30))
     # The same words in other lines: no line matches, but the fingerprint does.
     rewrapped = {402: clean[102].replace("\n", " ")}
     rows = [*odd_rows(), *(clean | toxic | repeats | rewrapped).items()]
     folder = write_corpus(tmp_path, rows, {n: int(n in toxic) for n in range(100, 340, 2)} | {0: None})
 
-    docs, left = spark.read.parquet(f"{folder}/documents.parquet"), []
+    clashing = dict.fromkeys(["toxicity", "removed_lines", "fingerprint", "row", "ids", "a.b"], F.lit("extra"))
+    docs, left = spark.read.parquet(f"{folder}/documents.parquet").withColumns(clashing), []
     for name, stage in corpus_pipeline.STAGES[:-1]:
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
-        assert docs.columns == SCHEMA.names
-        left.append(dict(docs.where(F.col("doc_id").between(100, 999)).select("doc_id", "text").collect()))
+        assert docs.columns == [*SCHEMA.names, *clashing] and docs.first()[5:] == ("extra",) * 6
+        left.append(dict(docs.where(F.col("doc_id").between(99, 999)).select("doc_id", "text").collect()))
 
     shortened = {400: repeats[400].splitlines()[0]}
     assert left == [clean | repeats | rewrapped, clean | shortened | rewrapped, clean | shortened]
     assert docs.where(F.col("n_chars") != F.length("text")).isEmpty()
+    shared = Path(str(shared_folder(spark)).removeprefix("file:"))
+    before = set(shared.iterdir())
     firsts = corpus_pipeline.run(spark, folder).where("start = 0")
+    assert len(set(shared.iterdir()) - before) == 1
     assert sorted(map(str, firsts.select("doc_id").collect())) == sorted(map(str, docs.select("doc_id").collect()))
 
 
