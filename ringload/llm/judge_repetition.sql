@@ -30,8 +30,9 @@ longest AS (
     GROUP BY doc_id
 ),
 measured AS (
-    SELECT doc_id, len(words) AS n_words, length(array_to_string(words, '')) AS word_chars,
-           len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - list_unique(lines)::BIGINT AS n_dup_lines,
+    SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,
+           len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+           len(lines) - list_unique(lines)::BIGINT AS n_dup_lines,
            coalesce(covered_words, 0) AS n_repeat_words, coalesce(covered_chars, 0)::BIGINT AS repeat_chars,
            coalesce(repeat_length, 0) AS longest_repeat
     FROM texts LEFT JOIN covered USING (doc_id) LEFT JOIN longest USING (doc_id)

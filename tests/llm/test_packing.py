@@ -4,6 +4,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ringload.llm.frames import tokenizer_file
@@ -56,3 +58,18 @@ def test_every_id_lies_in_one_piece_and_little_is_padding(spark):
 
 def test_an_empty_table_has_no_sequence(spark):
     assert pack_documents(documents(spark, []), tokenizer_file("byte_bpe_50k.json")).count() == 0
+
+
+@given(st.lists(st.integers(1, 15), max_size=60), st.integers(1, 4))
+def test_placement_equals_a_plain_best_fit(lengths, limit):
+    # Windows stand in the order in which they last took a piece, which decides ties.
+    windows, closed = [], []
+    for length in lengths:
+        fitting = [window for window in windows if sum(window) + length <= 16]
+        if not fitting and len(windows) == limit:
+            closed.append(windows.pop(windows.index(max(windows, key=sum))))
+        window = [*(windows.pop(windows.index(max(fitting, key=sum))) if fitting else []), length]
+        (closed if sum(window) == 16 else windows).append(window)
+    packed = OpenWindows(16, limit).pack(Piece(0, 0, length, length, b"") for length in lengths)
+    found = [[piece.length for piece in pieces] for pieces, _ in packed]
+    assert found == closed + sorted(windows, key=sum, reverse=True)

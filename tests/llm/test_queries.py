@@ -75,7 +75,8 @@ def test_conversations_of_many_segments_are_digested_in_sql(spark):
     for row in audit.collect():
         said = [("", "")] * (row.conv_id == 1) + [turn[2:] for turn in reversed(rows) if turn[0] == row.conv_id]
         loss = "".join(text for role, text in said if role == "assistant")
-        digests = (hashlib.sha256(text.encode()).hexdigest() for text in ("".join(f"{r}\n{t}\n" for r, t in said), loss))
+        whole = "".join(f"{role}\n{text}\n" for role, text in said)
+        digests = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss))
         assert (row.n_turns, row.loss_chars, row.turns_sha256, row.loss_sha256) == (len(said), len(loss), *digests)
     assert audit.count() == 3
 
