@@ -7,7 +7,7 @@ over without them comes out exactly as it was. Nothing is decoded, sorted or shu
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from itertools import groupby
+from itertools import batched, groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -18,6 +18,8 @@ from ringload.sources.storage import StagingFolder, StoragePath
 
 # The end of Parquet's closing "PAR1". By chance it also occurs about every 64 KiB, which cuts a large file into pieces.
 _ENDING = "R1"
+# The run of a heavy partition can have any number of files, and a failed job is sent again whole.
+_FILES_PER_JOB = 4096
 # Listing and renaming mostly wait for the file system.
 _THREADS = 8
 _NANOS_PER_MILLI = 1_000_000
@@ -33,13 +35,13 @@ class _File(NamedTuple):
 def relay_runs(runs: Sequence[Run], target: StoragePath, bytes_per_second: float, buffer_bytes: int) -> None:
     """Send the runs' files that ``target`` lacks through one task, one file at a time and run after run.
 
-    Files that fit the buffer travel whole, all in one job. A larger one is streamed in pieces, in a job of its own.
+    Files that fit the buffer travel whole, many to a job. A larger one is streamed in pieces, in a job of its own.
     Copies are written to a hidden folder and get their names once their job has succeeded.
     """
     with ThreadPoolExecutor(_THREADS) as pool:
         files = [file for missing in pool.map(lambda run: _missing_files(run, target), runs) for file in missing]
     for fits, stretch in groupby(files, lambda file: file.size <= buffer_bytes):
-        for job in [list(stretch)] if fits else ([file] for file in stretch):
+        for job in batched(stretch, _FILES_PER_JOB if fits else 1):
             with StagingFolder(target, hidden=True) as transit:
                 send = _send_whole if fits else _send_in_pieces
                 _put_in_place(send(job, transit.path, bytes_per_second), transit.path)
