@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from ringload.functions.columns import column, columns
 from ringload.operators.layout import SESSION_WRITERS, repartition_for_writers, writer_count
-from ringload.operators.routing import judged
+from ringload.operators.routing import is_rejected, judged
 from ringload.operators.upsert import INPUT_ROWS
-from ringload.operators.validation import REASON, Screened, split_by_reason
+from ringload.operators.validation import REASON, Screened
 from ringload.plans.attempt import Attempt
 from ringload.plans.exports import ExportResult
 from ringload.plans.winners import winners_by_hash
@@ -24,7 +24,7 @@ from ringload.sources.scratch import shared_folder
 from ringload.sources.storage import StagingFolder, StoragePath
 from ringload.sources.table import KeyedTable
 
-_DAY = "_landed_day"
+_DAY, _REJECTED = "_landed_day", "_rejected"
 
 
 def daily_name(feed_name: str, day: date | str) -> str:
@@ -58,46 +58,44 @@ def append_by_day(
         pending = renamed(feed.where(column(day).isNull() | ~column(day).isin(list(results))), stored_name)
         dated = pending.select(*columns(map(stored_name, schema.names)), column(stored_name(day)).alias(_DAY))
         winners = winners_by_hash(judged(dated, table.stored_spec), table.stored_spec, order_by, within=[_DAY])
-        winners.write.partitionBy(_DAY).parquet(str(stage.path))
+        winners = winners.withColumn(_REJECTED, is_rejected(winners))
+        winners.write.partitionBy(_DAY, _REJECTED).parquet(str(stage.path))
 
         landed = dict(sorted((_day_of(folder.name, name), folder) for folder in stage.path.children()))
-        load = partial(_load_day, schema=winners.drop(_DAY).schema, table=table)
+        load = partial(_load_day, schema=winners.drop(_DAY).schema)
         days = [Dataset(daily_name(name, when), partial(load, landed[when]), reduced_from=schema) for when in landed]
         results.update(zip(landed, _append_in_turn(days, table, writers)))
     return dict(sorted(results.items()))
 
 
-def _load_day(folder: StoragePath, schema: StructType, table: KeyedTable) -> Screened:
-    """A prepared day. A cluster takes no rejects along with its rows, so for one they are set apart here."""
-    rows = scan_parquet(table.spark, folder, schema)
-    if table.keeps_files:
-        return Screened(rows, None)
-    accepted, rejected = split_by_reason(rows, F.col(REASON))
+def _load_day(folder: StoragePath, schema: StructType) -> Screened:
+    """A prepared day. Its rejects lie in a folder of their own, so its writers need not sort them out."""
+    rows = scan_parquet(folder.spark, folder, schema)
+    accepted, rejected = (rows.where(F.col(_REJECTED) == side).drop(_REJECTED) for side in (False, True))
     return Screened(accepted.drop(REASON), rejected.drop(INPUT_ROWS))
 
 
 def _append_in_turn(days: Sequence[Dataset], table: KeyedTable, writers: int | None) -> list[ExportResult]:
-    """Write one day at a time. Meanwhile the next is listed and planned, and the one before is committed."""
+    """Write one day at a time. Meanwhile the next is planned and its rejects are stored, and the last is committed."""
     count = None if writers is None else writer_count(table.spark, writers)
     names = [table.new_batch_name(waiting) for waiting in range(len(days))]
     planned: dict[int, tuple[Attempt, Callable[[], None]]] = {}
     results = []
 
-    def plan(number: int) -> None:
+    def prepare(number: int) -> None:
         attempt = Attempt(days[number], table, quarantine=True, name=names[number])
         rows = repartition_for_writers(attempt.rows, count) if count else attempt.rows
         planned[number] = attempt, attempt.planned_write(rows)
+        attempt.write_screened_rejects()
 
     def write(number: int) -> None:
-        attempt, write_rows = planned[number]
-        write_rows()
-        attempt.write_screened_rejects()
+        planned[number][1]()
 
     def commit(number: int) -> None:
         results.append(ExportResult(planned.pop(number)[0].commit(), writers=count))
 
     for current in range(-1, len(days) + 1):
-        steps = enumerate((commit, write, plan), current - 1)
+        steps = enumerate((commit, write, prepare), current - 1)
         run_together(table.spark, *(partial(step, number) for number, step in steps if 0 <= number < len(days)))
     return results
 
