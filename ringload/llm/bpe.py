@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import base64
 import heapq
-import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,24 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from ringload.functions.columns import column
-from ringload.llm.arrays import binaries_of, bytes_of, lists_of, offsets_of, release_memory, runs_of
-from ringload.llm.exchange import (
-    exchange,
-    id_arrays,
-    ids_from,
-    pack,
-    pack_words,
-    skewed_arrays,
-    skewed_from,
-    unpack,
-    unpack_words,
-)
-from ringload.llm.frames import shuffle_width, text_bytes
+from ringload.llm.arrays import binaries_of, bytes_of, lists_of, offsets_of, release_memory, text_blocks
+from ringload.llm.exchange import pack, skewed_arrays, skewed_from, unpack
+from ringload.llm.frames import Workspace, keep, keep_blocks, text_bytes
 
 # How the GPT-2 family of vocabularies splits a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _BLOCK_BYTES = 8 * 2**20
+# A block's documents, how many words each has, its distinct words, and each position's slot among these, compressed.
+_BLOCK = "doc_ids array<long>, lengths array<long>, words array<binary>, slots binary"
+# The number and the length of the words that are broadcast. With their ids they take at most 42 MiB.
+_HOT_WORDS, _HOT_WORD_BYTES = 2**18, 32
 _IDS_AT_ONCE = 2**18
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
@@ -82,69 +75,83 @@ def encode_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 def encode_documents(
     documents: DataFrame,
     vocabulary: Vocabulary,
-    buckets: int | None = None,
+    hot_words: int = _HOT_WORDS,
     block_bytes: int = _BLOCK_BYTES,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """``doc_id`` and ``ids`` (``array<int>``) for each row. The strings of special tokens are ordinary text.
 
-    Texts are exploded into pre-tokens, and each block of documents notes which of its distinct words stands at
-    each position. The words are shuffled into ``buckets`` (one per shuffle partition by default), where each
-    is encoded once for the whole corpus. The ids are joined back to the blocks and reassembled by position.
-    A frequent word therefore costs one entry per block, however often it occurs.
+    Texts are split into pre-tokens, and each block of documents is saved with its distinct words and the positions
+    of these. The words are exploded and grouped, so that each is encoded once for the whole corpus. Their ids are
+    joined back and reassembled by position. The ``hot_words`` that most blocks share come back by a broadcast, and all
+    others by a shuffle; that choice changes no id. The positions are never shuffled.
 
     A null or empty text has no ids. Bytes that are not UTF-8 read as U+FFFD. Repeated rows and rows without an
     id are encoded like any other, other columns are ignored, and an empty table gives no row. A text longer than
     ``block_bytes`` is a block of its own, so it must fit one task's memory.
     """
-    spark = documents.sparkSession
-    ranks, pattern = spark.sparkContext.broadcast(dict(vocabulary.ranks)), vocabulary.pattern
-    bucket_count = buckets or shuffle_width(spark)
-
-    def ask(block: pa.RecordBatch) -> tuple[bytes, dict[int, bytes]]:
-        words, homes, positions, lengths = _pre_tokens(block["text"], pattern, bucket_count)
-        messages = {bucket: pack_words(words.take(chosen).to_pylist()) for bucket, chosen in runs_of(homes)}
-        return pack(*id_arrays(block["doc_id"]), lengths, homes, *skewed_arrays(positions)), messages
-
-    def answer(messages: list[bytes]) -> Iterator[bytes]:
-        known, table = {}, ranks.value
-        for message in messages:
-            words = unpack_words(message)
-            known.update((word, tuple(encode_word(word, table))) for word in words if word not in known)
-            ids = [known[word] for word in words]
-            yield pack(np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int32))
-
-    def finish(state: bytes, replies: dict[int, bytes]) -> pa.Table:
-        doc_ids, missing, lengths, homes, *positions = unpack(state)
-        answered = [unpack(replies[bucket]) for bucket in np.unique(homes).tolist()]
-        ids, counts = (np.concatenate([np.empty(0, np.int32), *(reply[n] for reply in answered)]) for n in (0, 1))
-        places = np.argsort(np.argsort(homes, kind="stable")).astype(np.int32)
-        in_order = lists_of(ids.astype(np.int32), counts).take(places[skewed_from(*positions)])
-        doc_lengths = np.diff(in_order.offsets.to_numpy()[offsets_of(lengths)])
-        return pa.table({"doc_id": ids_from(doc_ids, missing), "ids": lists_of(in_order.flatten(), doc_lengths)})
-
-    texts = text_bytes(documents, id_col, text_col)
-    return exchange(texts, block_bytes, ask, answer, finish, "doc_id long, ids array<int>")
-
-
-def _pre_tokens(
-    texts: pa.BinaryArray, pattern: str, bucket_count: int
-) -> tuple[pa.BinaryArray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct words, frequent ones first; their buckets; the word at each position; how many each text has."""
-    compiled = regex.compile(pattern)
-    if compiled.groups:
+    pattern = regex.compile(vocabulary.pattern)
+    if pattern.groups:
         raise ValueError("the split pattern may hold only non-capturing groups")
-    split = [pa.array(compiled.findall(text.as_py().decode(errors="replace")), pa.string()) for text in texts]
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_split_block(block, pattern) for block in text_blocks(batches, block_bytes))
+
+    blocks = text_bytes(documents, id_col, text_col).mapInArrow(split, _BLOCK)
+    blocks = keep_blocks(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
+    words = blocks.select(F.col("block").alias("asked_by"), F.posexplode("words").alias("slot", "word"))
+    with Workspace(documents.sparkSession) as space:
+        lexicon = space.save(_encode_distinct(words, vocabulary))
+        short = lexicon.where(F.length("word") <= _HOT_WORD_BYTES)
+        hot = space.save(short.where("count > 1").orderBy(F.desc("count"), "word").limit(hot_words).drop("count"))
+        hot_ids = documents.sparkSession.sparkContext.broadcast(hot.toArrow())
+        rare_words = words.join(F.broadcast(hot.select("word")), "word", "anti")
+        rare_ids = keep(rare_words.join(lexicon.hint("merge"), "word").select("asked_by", "slot", "ids"))
+
+    def reassemble(block: pa.Table, rare: pa.Table) -> pa.Table:
+        release_memory()
+        return _reassembled(block, hot_ids.value, rare)
+
+    answered = blocks.groupBy("block").cogroup(rare_ids.groupBy("asked_by"))
+    return answered.applyInArrow(reassemble, "doc_id long, ids array<int>")
+
+
+def _split_block(block: pa.RecordBatch, pattern: regex.Pattern) -> pa.RecordBatch:
+    """A block of texts as one row."""
+    split = [pa.array(pattern.findall(text.as_py().decode(errors="replace")), pa.string()) for text in block["text"]]
     coded = pa.concat_arrays(split).cast(pa.binary()).dictionary_encode()
-    positions = coded.indices.to_numpy()
-    words = coded.dictionary
-    homes = np.fromiter(map(zlib.crc32, words.to_pylist()), np.int64, len(words)) % bucket_count
-    # Small numbers for frequent words make the positions compress; buckets and words compress best when sorted.
-    ranking = pa.table({"rarity": -np.frexp(np.bincount(positions))[1], "home": homes, "word": words})
+    words, positions, lengths = coded.dictionary, coded.indices.to_numpy(), pa.array(map(len, split), pa.int64())
+    # Small slots for frequent words make the positions compress, and words compress best when sorted.
+    ranking = pa.table({"rarity": -np.frexp(np.bincount(positions))[1], "word": words})
     order = pc.sort_indices(ranking, [(name, "ascending") for name in ranking.column_names]).to_numpy()
-    lengths = np.array(list(map(len, split)))
-    return words.take(order), homes[order], np.argsort(order).astype(np.int32)[positions], lengths
+    slots = pack(*skewed_arrays(np.argsort(order).astype(np.int32)[positions]))
+    lists = (lists_of(values, np.array([len(values)])) for values in (block["doc_id"], lengths, words.take(order)))
+    return pa.record_batch([*lists, [slots]], ["doc_ids", "lengths", "words", "slots"])
+
+
+def _encode_distinct(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each distinct ``word`` with the ``count`` of its rows and its ``ids``."""
+    ranks = words.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks))
+
+    @F.arrow_udf("array<int>")
+    def encode(distinct: pa.Array) -> pa.Array:
+        table = ranks.value
+        return pa.array([encode_word(word, table) for word in distinct.to_pylist()], pa.list_(pa.int32()))
+
+    return words.groupBy("word").count().withColumn("ids", encode("word"))
+
+
+def _reassembled(block: pa.Table, hot: pa.Table, rare: pa.Table) -> pa.Table:
+    """The ids of a block's documents, from those of the hot words and those of its other words by slot."""
+    doc_ids, lengths, words = (block[name][0].values for name in ("doc_ids", "lengths", "words"))
+    slots = skewed_from(*unpack(block["slots"][0].as_py()))
+    places = pc.index_in(words, value_set=hot["word"]).fill_null(-1).to_numpy().copy()
+    places[rare["slot"].to_numpy()] = len(hot) + np.arange(len(rare))
+    known = pa.chunked_array([*hot["ids"].chunks, *rare["ids"].chunks], hot["ids"].type).combine_chunks()
+    in_order = known.take(places).take(slots)
+    counts = np.diff(in_order.offsets.to_numpy()[offsets_of(lengths.to_numpy())])
+    return pa.table({"doc_id": doc_ids, "ids": lists_of(in_order.flatten(), counts)})
 
 
 def decode_documents(

@@ -113,13 +113,3 @@ def skewed_from(high: np.ndarray, low: np.ndarray, excess: np.ndarray) -> np.nda
     numbers <<= 8
     numbers[np.argsort(high > 0, kind="stable")] += low
     return numbers
-
-
-def pack_words(words: list[bytes]) -> bytes:
-    """One or more UTF-8 strings as compressed bytes, separated by a byte that UTF-8 never uses."""
-    return zstandard.compress(b"\xff".join(words), 12)
-
-
-def unpack_words(payload: bytes) -> list[bytes]:
-    """The inverse of :func:`pack_words`."""
-    return zstandard.decompress(payload).split(b"\xff")

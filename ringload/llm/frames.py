@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ringload.functions.columns import column
 from ringload.session import changed_settings
+from ringload.sources.buckets import read_buckets, write_buckets
 from ringload.sources.scratch import materialize, shared_folder
 from ringload.sources.storage import StagingFolder
 
@@ -19,6 +20,9 @@ from ringload.sources.storage import StagingFolder
 INPUT_PARTITIONS_SETTING = "spark.ringload.input_partitions"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Spark allows a table no more buckets than this by default.
+_MOST_BUCKETS = 100_000
+
 _owner: ContextVar[Workspace | None] = ContextVar("owner", default=None)
 
 
@@ -81,6 +85,11 @@ def keep(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def keep_blocks(blocks: DataFrame, key: str) -> DataFrame:
+    """Like :func:`keep`, through :meth:`Workspace.save_blocks`."""
+    return (_owner.get() or Workspace(blocks.sparkSession)).save_blocks(blocks, key)
+
+
 class Workspace:
     """Intermediate tables in the shared folder, which are removed when the ``with`` block ends.
 
@@ -106,6 +115,16 @@ class Workspace:
             self._tables.append((table, cleanup.pop_all()))
         return table
 
+    def save_blocks(self, blocks: DataFrame, key: str) -> DataFrame:
+        """Save very large rows, one to a file, in hash buckets of ``key``. A join on it then leaves them in place."""
+        buckets = min(shuffle_width(self._spark), _MOST_BUCKETS)
+        with ExitStack() as cleanup:
+            folder = cleanup.enter_context(StagingFolder(shared_folder(self._spark))).path
+            write_buckets(blocks.write.options(maxRecordsPerFile=1, compression="zstd"), folder, [key], buckets)
+            table = read_buckets(folder, blocks.schema.toNullable(), [key], buckets)
+            self._tables.append((table, cleanup.pop_all()))
+        return table
+
     @contextmanager
     def owning(self) -> Iterator[None]:
         """Take over the results of the operators that are called in this block, so that they go with the workspace."""

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from ringload.llm.bpe import Vocabulary, decode_documents, encode_documents, encode_word
 from ringload.llm.exchange import pack, skewed_arrays, skewed_from, unpack
-from ringload.llm.frames import tokenizer_file
-from tests.llm.samples import documents, odd_rows, prose
+from ringload.llm.frames import Workspace, tokenizer_file
+from ringload.sources.scratch import shared_folder
+from tests.llm.samples import documents, odd_rows, plan_of, prose
 
 
 @pytest.fixture(scope="module")
@@ -29,14 +30,13 @@ def test_words_merge_as_in_tiktoken(vocabulary):
         assert encode_word(word.encode(), vocabulary.ranks) == whole.encode_ordinary(word)
 
 
-def test_documents_encode_as_in_tiktoken_and_decode_to_their_bytes(spark, many_tasks, vocabulary):
+@pytest.mark.parametrize("hot_words", [0, 50, 10**5])
+def test_documents_encode_as_in_tiktoken_and_decode_to_their_bytes(spark, many_tasks, vocabulary, hot_words):
     chance, reference = random.Random(2), library(vocabulary)
     alphabet = "  \n\t\rab'sSé1²Ⅷ.  　\u0085\x1f\x1c\x0b​́日🙂"
     rows = odd_rows() + [(100 + n, prose(chance, n) + "".join(chance.choices(alphabet, k=60))) for n in range(200)]
 
-    encoded = encode_documents(
-        documents(spark, rows, ("ids", "block", "route")), vocabulary, buckets=5, block_bytes=4000
-    )
+    encoded = encode_documents(documents(spark, rows, ("ids", "block", "words")), vocabulary, hot_words, 4000)
     found = decode_documents(encoded, vocabulary).collect()
 
     expected = [(i, tuple(reference.encode_ordinary(text or "")), (text or "").encode()) for i, text in rows]
@@ -56,6 +56,21 @@ def test_null_lists_and_unknown_ids_have_a_defined_decoding(spark, vocabulary):
     assert decoded == [None, b"", "a���a".encode()]
 
 
+def test_words_and_ids_are_joined_while_positions_stay_in_place(spark, vocabulary, monkeypatch):
+    saved, save = [], Workspace.save
+    monkeypatch.setattr(Workspace, "save", lambda space, rows: saved.append(rows) or save(space, rows))
+    before = set(map(str, shared_folder(spark).children()))
+    with Workspace(spark) as space, space.owning():
+        encoded = encode_documents(documents(spark, [(n, "to be or not to be") for n in range(9)]), vocabulary, 2, 1)
+        lexicon, hot, rare_ids = saved
+        assert sorted(bytes(row.word) for row in lexicon.collect()) == [b" be", b" not", b" or", b" to", b"to"]
+        assert "HashAggregate(keys=[word" in plan_of(lexicon) and "SortMergeJoin [word" in plan_of(rare_ids)
+        assert hot.count() == 2 and rare_ids.count() == 3 * 9
+        plan = plan_of(encoded)
+    assert "Bucketed: true" in plan and "hashpartitioning(block" not in plan
+    assert set(map(str, shared_folder(spark).children())) == before
+
+
 def test_tables_without_rows_or_without_text(spark, vocabulary):
     assert decode_documents(encode_documents(documents(spark, []), vocabulary), vocabulary).count() == 0
     encoded = encode_documents(documents(spark, [(1, None)]), vocabulary)
