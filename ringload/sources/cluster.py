@@ -71,7 +71,7 @@ class ClusterTable(KeyedTable):
         writer.options(**self._options).mode("append").save()
 
     def receive_runs(self, runs: Sequence[Run], folder: StoragePath, throttle: Throttle) -> None:
-        write_runs(runs, throttle, lambda rows, _: self.write_rows(rows, folder))
+        write_runs(runs, throttle, lambda rows: self.write_rows(rows, folder))
 
     def read(
         self, tokens: bool = False, without: str | None = None, as_of: datetime | None = None, write_times: bool = False

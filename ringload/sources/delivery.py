@@ -16,7 +16,7 @@ from ringload.operators.layout import MIB
 from ringload.session import run_together
 from ringload.sources.arrow_files import arrow_reaches, locate
 from ringload.sources.relay import relay_runs
-from ringload.sources.runs import Run, file_order, list_runs
+from ringload.sources.runs import Run, list_runs, stream_runs
 from ringload.sources.storage import StoragePath
 from ringload.sources.transfer import copy_runs, pass_rows
 
@@ -122,24 +122,27 @@ def verify_runs(runs: Sequence[Run], target: StoragePath) -> None:
             run.receipt.publish(json.dumps(found))
 
 
-def write_runs(runs: Sequence[Run], throttle: Throttle, write: Callable[[DataFrame, Run], None]) -> None:
-    """Hand each run's rows to ``write``, as many runs at a time as there are senders, and leave their receipts."""
+def write_runs(runs: Sequence[Run], throttle: Throttle, write: Callable[[DataFrame], None]) -> None:
+    """Hand the runs' rows to ``write``, once for each sender's share, and then leave their receipts.
 
-    def send(run: Run, limits: Throttle) -> None:
-        write(paced_rows(run, limits), run)
+    After a stop all of these runs are sent again, so the destination must take a repeated row without harm.
+    """
+    if not runs:
+        return
+    senders = min(throttle.senders, len(runs))
 
-    for wave in batched(runs, throttle.senders):
-        run_together(wave[0].folder.spark, *(partial(send, run, throttle.share(len(wave))) for run in wave))
-        leave_receipts(wave)
+    def send(start: int) -> None:
+        write(paced_rows(runs[start::senders], throttle.share(senders)))
+
+    run_together(runs[0].folder.spark, *(partial(send, start) for start in range(senders)))
+    leave_receipts(runs)
 
 
-def paced_rows(run: Run, throttle: Throttle) -> DataFrame:
-    """The rows of a run in stored order, in one task and without a shuffle. Their writer keeps to the throttle."""
-    rows = run.folder.spark.read.parquet(str(run.folder))
-    ordered = rows.select("*", "_metadata").coalesce(1)
-    ordered = ordered.sortWithinPartitions(*file_order(F.col("_metadata.file_name")), "_metadata.row_index")
+def paced_rows(runs: Sequence[Run], throttle: Throttle) -> DataFrame:
+    """The rows of one or more runs, as :func:`stream_runs` reads them. Their writer keeps to the throttle."""
+    rows = stream_runs(runs)
     pace = partial(pass_rows, bytes_per_second=throttle.bytes_per_second, chunk_bytes=throttle.buffer_bytes)
-    return ordered.drop("_metadata").mapInArrow(pace, rows.schema)
+    return rows.mapInArrow(pace, rows.schema)
 
 
 def leave_receipts(runs: Sequence[Run]) -> None:

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ringload.sources.runs import Run, in_written_order
+from ringload.sources.runs import Run, concatenated, in_written_order
 from ringload.sources.storage import StagingFolder, StoragePath
 
 # The end of Parquet's closing "PAR1". By chance it also occurs about every 64 KiB, which cuts a large file into pieces.
@@ -63,7 +63,7 @@ def _send_whole(files: Sequence[_File], transit: StoragePath, bytes_per_second:
     # One scan would take its files by size, so each run has its own.
     by_run = [[str(file.source) for file in run] for _, run in groupby(files, lambda file: file.run)]
     with ThreadPoolExecutor(_THREADS) as pool:
-        queue = _concatenated(list(pool.map(scan, by_run))).coalesce(1)
+        queue = concatenated(list(pool.map(scan, by_run))).coalesce(1)
     sent = Observation()
     queue = queue.observe(sent, F.collect_list(F.substring_index("path", "/", -2)).alias("names"))
     foreign = F.raise_error(F.concat(F.lit("not a finished Parquet file: "), "path"))
@@ -86,12 +86,6 @@ def _send_in_pieces(files: Sequence[_File], transit: StoragePath, bytes_per_seco
     return files
 
 
-def _concatenated(parts: Sequence[DataFrame]) -> DataFrame:
-    """The union in order, built by halves, since each step analyses all that it joins."""
-    middle = len(parts) // 2
-    return _concatenated(parts[:middle]).union(_concatenated(parts[middle:])) if middle else parts[0]
-
-
 def _paced(rows: DataFrame, size: Column, bytes_per_second: float) -> DataFrame:
     """Hold each row back for as long as its bytes take at the rate."""
     nanos = F.ceil(size * (1e9 / bytes_per_second))

@@ -5,7 +5,8 @@ another, so even a single huge partition never passes through one task.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,8 @@ from ringload.sources.storage import StoragePath
 
 # Spark names a file after the task that wrote it and its place among that task's files.
 FILE_NUMBERS = (r"part-(\d+)", r"[.-]c(\d+)\.")
+# Listing mostly waits for the file system.
+_THREADS = 8
 
 
 @dataclass(frozen=True)
@@ -64,6 +67,24 @@ def read_runs(spark: SparkSession, path: str | StoragePath, schema: StructType)
     return spark.read.schema(StructType([*schema.fields, StructField(RANGE_ID, IntegerType())])).parquet(str(path))
 
 
+def stream_runs(runs: Sequence[Run]) -> DataFrame:
+    """The rows of one or more runs in stored order, in one task that neither sorts nor shuffles them.
+
+    One scan would take its files by size, so each file has its own.
+    """
+    spark = runs[0].folder.spark
+    schema = spark.read.parquet(str(runs[0].folder)).schema
+    with ThreadPoolExecutor(_THREADS) as pool:
+        files = [str(file) for listed in pool.map(Run.files, runs) for file in listed]
+        return concatenated(list(pool.map(lambda file: spark.read.schema(schema).parquet(file), files))).coalesce(1)
+
+
+def concatenated(parts: Sequence[DataFrame]) -> DataFrame:
+    """The union in order, built by halves, since each step analyses all that it joins."""
+    middle = len(parts) // 2
+    return concatenated(parts[:middle]).union(concatenated(parts[middle:])) if middle else parts[0]
+
+
 def file_order(file_name: Column) -> list[Column]:
     """What to sort by to take a run's files in order."""
     return [F.regexp_extract(file_name, number, 1).cast("long") for number in FILE_NUMBERS]

@@ -1,6 +1,7 @@
 """The connector's side is played by a data source that records what it is given."""
 
 import json
+import re
 import sys
 import time
 from pathlib import Path
@@ -12,6 +13,8 @@ from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMes
 from ringload import ClusterTable, Dataset, TableSpec, Throttle, append_export, bulk_export
 from ringload.plans.series import append_by_day
 from ringload.sources.cluster import HOSTS_SETTING
+from ringload.sources.runs import list_runs, stream_runs
+from ringload.sources.storage import StoragePath
 from tests import plain
 
 SPEC = TableSpec("ks", "t", ["id"], ttl_seconds=60)
@@ -82,7 +85,8 @@ def test_a_bulk_load_sends_each_run_in_token_order_under_the_cap(spark, cluster)
 
     table.receive_runs = timed
     # Each of the 39 rows has at least the 16 bytes of its two columns.
-    bulk_export(_source(spark), table, Throttle(mbits_per_second=39 * 16 * 8 / 1e6 / 2, buffer_bytes=64), ranges=2)
+    limits = Throttle(mbits_per_second=39 * 16 * 8 / 1e6 / 2, buffer_bytes=64, runs_per_job=1)
+    bulk_export(_source(spark), table, limits, ranges=2)
     assert sum(paced) >= 2
     assert sorted((row for write in writes() for row in write["rows"]), key=str) == _expected()
     assert len(writes()) == 2
@@ -91,6 +95,47 @@ def test_a_bulk_load_sends_each_run_in_token_order_under_the_cap(spark, cluster)
         assert tokens == sorted(tokens) and (tokens[0] < 0) == (tokens[-1] < 0)
 
 
+@pytest.mark.parametrize("senders", [1, 3])
+def test_a_sender_loads_all_its_runs_in_one_write_and_in_token_order(spark, cluster, senders):
+    table, _, writes = cluster
+    result = bulk_export(Dataset.of(spark.range(3000), "numbers"), table, Throttle(1000, 2**20, senders), ranges=60)
+    assert result.sent == list(range(60)) and len(writes()) == senders
+    sent = [[row["id"] for row in write["rows"]] for write in writes()]
+    assert sorted(sum(sent, [])) == list(range(3000))
+    assert all(ids == sorted(ids, key=plain.long_token) for ids in sent)
+
+
+def test_a_stopped_load_continues_after_its_last_finished_write(spark, cluster, tmp_path):
+    table, _, writes = cluster
+    spark.range(400, numPartitions=1).write.parquet(str(tmp_path / "numbers"))
+    source, limits = Dataset.parquet(spark, str(tmp_path / "numbers")), Throttle(1000, 2**20, runs_per_job=3)
+    write = table.write_rows
+
+    def only_once(*arguments):
+        if writes():
+            raise ConnectionError
+        write(*arguments)
+
+    table.write_rows = only_once
+    with pytest.raises(ConnectionError):
+        bulk_export(source, table, limits, ranges=6)
+    table.write_rows = write
+    assert bulk_export(source, table, limits, ranges=6).sent == [3, 4, 5]
+    assert sorted(row["id"] for write in writes() for row in write["rows"]) == list(range(400))
+
+
+def test_runs_stream_in_order_from_files_that_spark_splits(spark, configured, tmp_path):
+    configured(**{"spark.sql.files.maxPartitionBytes": "20000"})
+    rows = spark.range(90_000, numPartitions=2).selectExpr("id", "int(id div 50000) AS range_id")
+    writer = rows.sortWithinPartitions("range_id", "id").write.partitionBy("range_id")
+    writer.options(**{"maxRecordsPerFile": 30_000, "parquet.block.size": 16_000}).parquet(str(tmp_path / "runs"))
+
+    streamed = stream_runs(list_runs(StoragePath(spark, str(tmp_path / "runs"))))
+
+    assert [row.id for row in streamed.collect()] == list(range(90_000))
+    assert not re.search("Sort|Exchange", streamed._jdf.queryExecution().executedPlan().toString())
+
+
 def test_the_client_gets_the_hosts_and_the_create_statement(spark, tmp_path, monkeypatch):
     session, client = spark.newSession(), MagicMock()
     # Made up for the test: the hosts, and the client that would reach them.

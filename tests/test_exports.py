@@ -412,7 +412,7 @@ def test_delivery_through_spark_keeps_rows_and_order(spark, many_tasks, configur
         return [[row for file in run for row in file] for run in files]
 
     assert stored("target") == stored("runs") and sum(map(len, stored("runs"))) == rows.count()
-    paced = paced_rows(list_runs(StoragePath(spark, str(tmp_path / "runs")))[0], FAST)
+    paced = paced_rows(list_runs(StoragePath(spark, str(tmp_path / "runs")))[:1], FAST)
     assert "Exchange" not in physical_plan(paced) and paced.select(F.spark_partition_id()).distinct().count() == 1
 
 
