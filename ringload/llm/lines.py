@@ -1,5 +1,6 @@
 """Near-duplicate lines removed across a corpus by an exact set-similarity join (Xiao et al., 2008). All SQL."""
 
+import math
 from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
@@ -218,10 +219,15 @@ def _prefix_pairs(sets: DataFrame, ratio: Fraction, space: Workspace) -> DataFra
     """Lines that share a key of :func:`_postings`, unless both are settled, and whether a match is ``possible``.
 
     The shorter line of a pair needs a larger share of its tokens in common, so a shorter prefix of it is indexed.
-    The positional filter asks that enough tokens are left behind the common one.
+    The positional filter asks that enough tokens are left behind the common one. That also bounds the longer line's
+    size, whose class is part of the key, so lines of very different lengths never meet.
     """
-    longer = _postings(sets, ratio, partners_from=_ceil(F.col("size"), ratio))
-    shorter = _postings(sets, 2 * ratio / (1 + ratio), partners_from=F.col("size"))
+    size, other_size = F.col("size"), F.col("other_size")
+    longer = _postings(sets, ratio, partners_from=_ceil(size, ratio)).withColumn("class", _size_class(size))
+    shorter = _postings(sets, 2 * ratio / (1 + ratio), partners_from=size)
+    longest_partner = _ceil(F.col("left"), (1 + ratio) / ratio) - size
+    shorter = shorter.withColumn("class", F.explode(F.sequence(_size_class(size), _size_class(longest_partner))))
+    longer, shorter = (side.withColumn("key", F.hash("key", "class")).drop("class") for side in (longer, shorter))
     # Settled lines probe under the complement of their key, under which only unsettled ones are indexed.
     complement = F.bitwise_not("key")
     sought = ~F.col("settled") & _perhaps_among(longer.where("settled").select("key"), space)
@@ -229,7 +235,6 @@ def _prefix_pairs(sets: DataFrame, ratio: Fraction, space: Workspace) -> DataFra
     index = shorter.withColumn("key", F.explode(F.when(sought, F.array("key", complement)).otherwise(F.array("key"))))
     index = index.select("key", *(F.col(name).alias(f"other_{name}") for name in probes.columns if name != "key"))
 
-    size, other_size = F.col("size"), F.col("other_size")
     positions = size - F.col("left"), other_size - F.col("other_left")
     passed = sum(F.least(position, F.lit(_COUNTED_EXACTLY)) for position in positions)
     is_longer = (size > other_size) | ((size == other_size) & (F.col("id") > F.col("other_id")))
@@ -238,6 +243,11 @@ def _prefix_pairs(sets: DataFrame, ratio: Fraction, space: Workspace) -> DataFra
     return probes.join(index, "key").withColumn("possible", possible)
 
 
+def _size_class(size: Column) -> Column:
+    """A number that rises by one whenever the size has grown by half."""
+    return F.floor(F.log(size) / math.log(1.5)).cast("int")
+
+
 def _postings(sets: DataFrame, shared: Fraction, partners_from: Column) -> DataFrame:
     """A line under each ``key`` that it could share with a partner who has at least the part ``shared`` of its tokens.
 

@@ -64,6 +64,14 @@ def test_templated_lines_are_not_paired_for_one_common_word(spark, joined):
     assert kept.count() == len({text for _, text in rows}) and joined[0] < 25 * len(rows)
 
 
+def test_lines_of_very_different_lengths_never_meet(spark, joined):
+    # Each line's two rarest words are its group's, which has one line of each length.
+    common, lengths = [f"w{n}" for n in range(160)], (8, 20, 60, 160)
+    lines = [" ".join([f"a{group}", f"b{group}", *common[:length]]) for group in range(5) for length in lengths]
+    assert dedup_lines(documents(spark, list(enumerate(lines))), 1.0).where("text = ''").count() == 0
+    assert joined[0] == len(lines)
+
+
 def test_odd_rows_and_exact_ties(spark):
     rows = odd_rows() + [
         (20, "a b c d e\n\nA B C D\n\nb c d\ne d c b a a"),
