@@ -13,6 +13,8 @@ from ringload.functions.columns import bind, once
 from ringload.llm.frames import Workspace, id_key, keep, text_of, whole_row
 
 _SLOTS = 2**19
+# Slots that differ only in so many low bits are counted in one row, which keeps a task's counts in its cache.
+_LANE_BITS = 3
 _FILTER_WORDS = 2**16
 _HASH_BITS = 56
 _RARE_SPACES = "\t\r\f\v"
@@ -118,17 +120,23 @@ def _rarity(lines: DataFrame, space: Workspace) -> Column:
     Words share a fixed number of slots, so every task can hold the table. Sharing can only make a rare word
     look frequent, and the join is exact under any order that all lines use.
     """
-    words = lines.select(F.explode(_pieces(F.col("line"))).alias("word"))
-    counts = words.groupBy(_slot("word").alias("slot")).count()
-    level = F.least(F.floor(4 * F.log2("count")), F.lit(127))
-    return _slot_table(counts.select("slot", F.shiftleft(level, _HASH_BITS).alias("value")), _SLOTS, space)
+
+    def level(lane: int) -> Column:
+        count = F.sum((F.col("place").bitwiseAND(2**_LANE_BITS - 1) == lane).cast("long"))
+        return F.shiftleft(F.least(F.floor(4 * F.log2(F.greatest(count, F.lit(1)))), F.lit(127)), _HASH_BITS)
+
+    places = lines.select(F.explode(_pieces(F.col("line"))).alias("word")).select(_slot("word").alias("place"))
+    levels = places.groupBy(F.shiftright("place", _LANE_BITS).alias("slot"))
+    lanes = (level(lane).alias(f"lane_{lane}") for lane in range(2**_LANE_BITS))
+    return _slot_table(levels.agg(*lanes), _SLOTS >> _LANE_BITS, space)
 
 
 def _slot_table(values: DataFrame, size: int, space: Workspace) -> Column:
-    """Rows ``(slot, value)`` as an array of ``size`` longs, zero elsewhere, that an expression can index."""
+    """An array that an expression can index: for each ``slot`` below ``size``, its row's other columns, or zeros."""
     slots = values.sparkSession.range(size).join(values.hint("shuffle_hash"), F.col("id") == F.col("slot"), "left")
-    cells = F.sort_array(F.collect_list(F.struct("id", F.coalesce("value", F.lit(0)).alias("value"))))
-    return space.save(slots.agg(cells["value"].alias("table"))).scalar()
+    filled = F.array(*(F.coalesce(name, F.lit(0)) for name in values.columns if name != "slot"))
+    cells = F.sort_array(F.collect_list(F.struct("id", filled.alias("values"))))
+    return space.save(slots.agg(F.flatten(cells["values"]).alias("table"))).scalar()
 
 
 def _perhaps_among(wanted: DataFrame, space: Workspace) -> Column:
