@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from ringload.functions.columns import column
 from ringload.session import changed_settings
 from ringload.sources.buckets import read_buckets, write_buckets
-from ringload.sources.scratch import materialize, shared_folder
-from ringload.sources.storage import StagingFolder
+from ringload.sources.scratch import materialize, new_folder, shared_folder
+from ringload.sources.storage import StagingFolder, StoragePath
 
 # If set, corpus tables are dealt into so many partitions when they are read. That helps tables of one row group.
 INPUT_PARTITIONS_SETTING = "spark.ringload.input_partitions"
@@ -86,8 +86,11 @@ def keep(rows: DataFrame) -> DataFrame:
 
 
 def keep_blocks(blocks: DataFrame, key: str) -> DataFrame:
-    """Like :func:`keep`, through :meth:`Workspace.save_blocks`."""
-    return (_owner.get() or Workspace(blocks.sparkSession)).save_blocks(blocks, key)
+    """:func:`keep` for very large rows: one to a file, in hash buckets of ``key``, so that no join moves them."""
+    spark, owner = blocks.sparkSession, _owner.get()
+    folder, buckets = owner.folder() if owner else new_folder(spark, "table"), min(shuffle_width(spark), _MOST_BUCKETS)
+    write_buckets(blocks.write.options(maxRecordsPerFile=1, compression="zstd"), folder, [key], buckets)
+    return read_buckets(folder, blocks.schema.toNullable(), [key], buckets)
 
 
 class Workspace:
@@ -99,12 +102,14 @@ class Workspace:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._tables: list[tuple[DataFrame, ExitStack]] = []
+        self._folders = ExitStack()
 
     def __enter__(self) -> Workspace:
         return self
 
     def __exit__(self, *_) -> None:
-        self.release(*(table for table, _ in self._tables))
+        with self._folders:
+            self.release(*(table for table, _ in self._tables))
 
     def save(self, rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
         """Write the rows and read them back. A limit per file bounds what a reader holds of very large rows."""
@@ -115,15 +120,9 @@ class Workspace:
             self._tables.append((table, cleanup.pop_all()))
         return table
 
-    def save_blocks(self, blocks: DataFrame, key: str) -> DataFrame:
-        """Save very large rows, one to a file, in hash buckets of ``key``. A join on it then leaves them in place."""
-        buckets = min(shuffle_width(self._spark), _MOST_BUCKETS)
-        with ExitStack() as cleanup:
-            folder = cleanup.enter_context(StagingFolder(shared_folder(self._spark))).path
-            write_buckets(blocks.write.options(maxRecordsPerFile=1, compression="zstd"), folder, [key], buckets)
-            table = read_buckets(folder, blocks.schema.toNullable(), [key], buckets)
-            self._tables.append((table, cleanup.pop_all()))
-        return table
+    def folder(self) -> StoragePath:
+        """An unused path, for a table that the caller writes itself."""
+        return self._folders.enter_context(StagingFolder(shared_folder(self._spark))).path
 
     @contextmanager
     def owning(self) -> Iterator[None]:

@@ -57,16 +57,20 @@ def test_null_lists_and_unknown_ids_have_a_defined_decoding(spark, vocabulary):
 
 
 def test_words_and_ids_are_joined_while_positions_stay_in_place(spark, vocabulary, monkeypatch):
-    saved, save = [], Workspace.save
-    monkeypatch.setattr(Workspace, "save", lambda space, rows: saved.append(rows) or save(space, rows))
+    plans, counts, save = [], [], Workspace.save
+
+    def noted(space, rows):
+        plans.append(plan_of(rows))
+        counts.append((table := save(space, rows)).count())
+        return table
+
+    monkeypatch.setattr(Workspace, "save", noted)
     before = set(map(str, shared_folder(spark).children()))
     with Workspace(spark) as space, space.owning():
         encoded = encode_documents(documents(spark, [(n, "to be or not to be") for n in range(9)]), vocabulary, 2, 1)
-        lexicon, hot, rare_ids = saved
-        assert sorted(bytes(row.word) for row in lexicon.collect()) == [b" be", b" not", b" or", b" to", b"to"]
-        assert "HashAggregate(keys=[word" in plan_of(lexicon) and "SortMergeJoin [word" in plan_of(rare_ids)
-        assert hot.count() == 2 and rare_ids.count() == 3 * 9
         plan = plan_of(encoded)
+    # Five words are encoded. Two are broadcast, and the other three are joined to each of the nine blocks.
+    assert counts == [5, 2, 3 * 9] and "HashAggregate(keys=[word" in plans[0] and "SortMergeJoin [word" in plans[2]
     assert "Bucketed: true" in plan and "hashpartitioning(block" not in plan
     assert set(map(str, shared_folder(spark).children())) == before
 

@@ -19,8 +19,13 @@ def _some_ids(rows):
     return rows.sparkSession.range(0, 120, 10).select(F.col("id").alias("doc_id"))
 
 
+def _encode_after_a_shuffle(rows):
+    """Encoding saves its blocks before its own first shuffle, so only an earlier one makes it read texts again."""
+    return encode_documents(rows.repartition(4), Vocabulary.read(tokenizer_file("byte_bpe_50k.tiktoken")))
+
+
 OPERATORS = {
-    "encoding": lambda rows: encode_documents(rows, Vocabulary.read(tokenizer_file("byte_bpe_50k.tiktoken"))),
+    "encoding": _encode_after_a_shuffle,
     "scoring": lambda rows: score_documents(rows, _some_ids(rows)),
     "mining": lambda rows: mine_hard_negatives(rows, _some_ids(rows), id_col="doc_id"),
     "compression": lambda rows: compress_vectors(rows, entries=8, rounds=1, id_col="doc_id").codes,
