@@ -5,12 +5,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ringload.llm.bpe import Vocabulary, encode_documents
-from ringload.llm.frames import tokenizer_file
+from ringload.llm.bpe import Vocabulary, _encode_distinct, encode_documents
+from ringload.llm.frames import keep, tokenizer_file
 from ringload.llm.language_model import score_documents
 from ringload.llm.negatives import mine_hard_negatives
 from ringload.llm.product_codes import compress_vectors
-from tests.llm.samples import prose
+from tests.llm.samples import documents, prose
 from tests.losses import losing_shuffle_output
 from tests.support import assert_same_rows
 
@@ -41,3 +41,19 @@ def test_an_operator_survives_the_loss_of_its_shuffle_output(spark, tmp_path, na
         found = OPERATORS[name](source).toArrow()
     assert rows_read.value > len(listed) and len(found)
     assert_same_rows(OPERATORS[name](rows), found)
+
+
+def test_encoding_survives_the_loss_of_its_word_shuffle(spark, tmp_path, monkeypatch):
+    chance, vocabulary = random.Random(0), Vocabulary.read(tokenizer_file("byte_bpe_50k.tiktoken"))
+    rows, repeated = documents(spark, [(n, prose(chance, 30)) for n in range(120)]), []
+    expected = encode_documents(rows, vocabulary).toArrow()
+
+    def with_a_loss(words, ranks):
+        with losing_shuffle_output(words, tmp_path) as (source, rows_read):
+            lexicon = keep(_encode_distinct(source, ranks))
+        repeated.append(rows_read.value - words.count())
+        return lexicon
+
+    monkeypatch.setattr("ringload.llm.bpe._encode_distinct", with_a_loss)
+    assert_same_rows(encode_documents(rows, vocabulary, hot_words=20, block_bytes=1000), expected)
+    assert repeated[0] > 0
