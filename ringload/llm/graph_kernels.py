@@ -1,120 +1,208 @@
 """What one task does while a neighbour graph is built or searched. Edges are ``(node, neighbour, score, fresh)``."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from ringload.llm.arrays import offsets_of, padded_matrix
+from ringload.llm.arrays import lists_of, matrix_of, offsets_of, padded_matrix, runs_of, scramble
 
-EDGES = "node long, neighbour long, score double, fresh boolean"
-_PIVOTS_AT_ONCE = 512
+BEAMS = (
+    "query long, floor double, candidates array<long>, entries binary, walking boolean, "
+    "nodes array<long>, scores array<double>"
+)
+FOUND = "query long, entries binary"
+_ENTRY = np.dtype([("node", "<i8"), ("score", "<f8"), ("fresh", "?")])
+_PIVOTS_AT_ONCE = 128
+_QUERIES_AT_ONCE = 256
+_PROPOSALS_AT_ONCE = 2_000_000
+_MOST_DIRECTIONS = 1024
+_LEVELS = 2**15 - 1
 
 
 def edge_table(node: np.ndarray, neighbour: np.ndarray, score: np.ndarray) -> pa.Table:
     """Newly found edges."""
     fresh = np.ones(len(node), bool)
-    return pa.table({"node": node, "neighbour": neighbour, "score": score.astype(np.float64), "fresh": fresh})
+    return pa.table({"node": node, "neighbour": neighbour, "score": score.astype(np.float32), "fresh": fresh})
 
 
 def no_edges() -> pa.Table:
     return edge_table(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
 
 
-def ranks_in_runs(keys: np.ndarray, counted: np.ndarray | None = None) -> np.ndarray:
-    """For keys that stand in runs: how many (counted) rows of its run precede each row."""
-    before = np.arange(len(keys)) if counted is None else np.cumsum(counted) - counted
+def ranks_in_runs(keys: np.ndarray) -> np.ndarray:
+    """For keys that stand in runs: how many rows of its run precede each row."""
+    before = np.arange(len(keys))
     starts = np.r_[True, keys[1:] != keys[:-1]][: len(keys)]
     return before - np.maximum.accumulate(np.where(starts, before, 0))
 
 
+def _numbered(ids: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids in order, and the place of each row's among them. Only the distinct ones are sorted."""
+    encoded = ids.combine_chunks().dictionary_encode()
+    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, places[encoded.indices.to_numpy()]
+
+
 def best_edges(edges: pa.Table, limit: int) -> pa.Table:
     """Each node's ``limit`` best distinct neighbours, best first. An edge found again does not become fresh."""
-    node, neighbour, score, fresh = (edges[name].to_numpy() for name in ("node", "neighbour", "score", "fresh"))
-    sources, targets = (np.unique(ids, return_inverse=True)[1] for ids in (node, neighbour))
+    sources, targets = (_numbered(edges[name])[1] for name in ("node", "neighbour"))
     pairs = sources * len(edges) + targets
-    order = np.argsort(2 * pairs + fresh)
-    order = order[ranks_in_runs(pairs[order]) == 0]
-    order = order[np.lexsort((-score[order], sources[order]))]
+    order = np.argsort(2 * pairs + edges["fresh"].to_numpy())
+    order = order[np.diff(pairs[order], prepend=-1) != 0]
+    # Read as integers, floats keep their order once the negative ones are mirrored.
+    bits = edges["score"].to_numpy()[order].view(np.int32)
+    order = order[np.argsort((sources[order] << 32) - (bits ^ (bits >> 31 & 2**31 - 1)), kind="stable")]
     return edges.take(order[ranks_in_runs(sources[order]) < limit])
 
 
-def compare_group(members: pa.Table, degree: int, scale: float) -> pa.Table:
+def compact_vectors(members: pa.Table, width: int, scale: float) -> pa.Table:
+    """Each vector as 16-bit multiples of its own ``unit``. That is enough to choose edges, and no product overflows."""
+    vectors = padded_matrix(members["vector"], width)
+    largest = np.abs(vectors).max(axis=1)
+    levels = np.rint(vectors / largest[:, None] * _LEVELS).astype(np.int16)
+    units = (largest / scale / _LEVELS).astype(np.float32)
+    listed = pa.FixedSizeListArray.from_arrays(levels.ravel(), width)
+    return pa.table({"node": members["node"], "unit": units, "levels": listed})
+
+
+def cells_of(members: pa.Table, width: int, cells: int, cuts: int) -> pa.ListArray:
+    """Each member's cell in each of several ``cuts`` of the space into about so many ``cells``.
+
+    A cell holds the vectors that are nearest to the same random directions. The first cut goes by id alone, so that
+    a vector far from all others meets some too.
+    """
+    vectors = padded_matrix(members["vector"], width)
+    vectors = (vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.float32)
+    depth = max(math.ceil(math.log(cells, _MOST_DIRECTIONS)), 1)
+    names = [scramble(members["node"].to_numpy()) % np.uint64(cells)]
+    for cut in range(1, cuts):
+        name, chance = scramble(np.full(len(vectors), cut)), np.random.default_rng(cut)
+        for directions in chance.standard_normal((depth, width, math.ceil(cells ** (1 / depth))), np.float32):
+            nearest = (vectors @ (directions / np.linalg.norm(directions, axis=0))).argmax(axis=1)
+            name = scramble(name + nearest.astype(np.uint64))
+        names.append(name)
+    return lists_of(np.stack(names, axis=1).view(np.int64).ravel(), np.full(len(vectors), cuts))
+
+
+def compare_group(members: pa.Table, degree: int) -> pa.Table:
     """The best neighbours that each member has among the others of a small group."""
-    nodes, vectors = members["node"].to_numpy(), _scaled(members, scale)
+    members = members.sort_by("node")
+    nodes, vectors = members["node"].to_numpy(), matrix_of(members["levels"]) * members["unit"].to_numpy()[:, None]
     scores = vectors @ vectors.T
     np.fill_diagonal(scores, -np.inf)
-    best = np.argsort(-scores, axis=1)[:, : min(degree, len(nodes) - 1)]
-    return edge_table(np.repeat(nodes, best.shape[1]), nodes[best].ravel(), np.take_along_axis(scores, best, 1).ravel())
+    count = min(degree, len(nodes) - 1)
+    best = np.argpartition(scores, -count, axis=1)[:, len(nodes) - count :]
+    return edge_table(np.repeat(nodes, count), nodes[best].ravel(), np.take_along_axis(scores, best, 1).ravel())
+
 
+def circles_of(edges: pa.Table, reverse: pa.Table, degree: int) -> pa.Table:
+    """Each pivot's edges to its neighbours, and to the ``degree`` best of the nodes that point to it."""
+    return best_edges(pa.concat_tables([edges, best_edges(reverse, degree)]), 2 * degree)
 
-def local_join(circles: pa.Table, members: pa.Table, degree: int, scale: float) -> pa.Table:
+
+def with_floors(members: pa.Table, edges: pa.Table, degree: int) -> pa.Table:
+    """Add the score that a proposal must beat: that of the member's worst edge, once it has ``degree``."""
+    worst = edges.filter(ranks_in_runs(edges["node"].to_numpy()) == degree - 1)
+    floors = worst["score"].take(pc.index_in(members["node"], value_set=worst["node"]))
+    return members.append_column("floor", floors.fill_null(-np.inf))
+
+
+def local_join(circles: pa.Table, members: pa.Table, degree: int) -> pa.Table:
     """Introduce the nodes around each pivot to one another: they are neighbours of neighbours.
 
     A pair is proposed if one of its edges to the pivot is fresh, and it beats the node's worst edge so far.
     """
-    members = members.sort_by("node")
-    nodes, vectors = members["node"].to_numpy(), _scaled(members, scale)
-    floors = members["floor"].to_numpy().astype(np.float32)
-    circles = circles.group_by(["pivot", "node"], use_threads=False).aggregate([("fresh", "any")]).sort_by("pivot")
-    _, pivots = np.unique(circles["pivot"].to_numpy(), return_inverse=True)
-    seats = ranks_in_runs(pivots)
+    nodes, units, floors = (members[name].to_numpy() for name in ("node", "unit", "floor"))
+    levels, seats = matrix_of(members["levels"]), ranks_in_runs(circles["node"].to_numpy())
+    pivots = np.cumsum(seats == 0) - 1
     around = np.full((pivots[-1] + 1, seats.max() + 1), -1)
-    around[pivots, seats] = np.searchsorted(nodes, circles["node"].to_numpy())
+    around[pivots, seats] = pc.index_in(circles["neighbour"], value_set=members["node"]).to_numpy()
     fresh = np.zeros(around.shape, bool)
-    fresh[pivots, seats] = circles["fresh_any"].to_numpy()
+    fresh[pivots, seats] = circles["fresh"].to_numpy()
 
-    proposals = [no_edges()]
+    proposals, waiting, size = [no_edges()], 0, around.shape[1]
     for start in range(0, len(around), _PIVOTS_AT_ONCE):
-        seated, new = around[start : start + _PIVOTS_AT_ONCE], fresh[start : start + _PIVOTS_AT_ONCE]
-        gathered = vectors[seated]
-        scores = gathered @ gathered.transpose(0, 2, 1)
-        better = scores > np.where(seated >= 0, floors[seated], np.inf)[:, :, None]
-        better &= (new[:, :, None] | new[:, None, :]) & (seated >= 0)[:, None, :] & ~np.eye(seated.shape[1], dtype=bool)
-        pivot, left, right = np.nonzero(better)
-        node, neighbour = nodes[seated[pivot, left]], nodes[seated[pivot, right]]
-        proposals.append(edge_table(node, neighbour, scores[pivot, left, right]))
-        if sum(map(len, proposals[1:])) > 1_000_000:
-            proposals = [best_edges(pa.concat_tables(proposals), degree)]
+        seated, new = around[start : start + _PIVOTS_AT_ONCE], fresh[start : start + _PIVOTS_AT_ONCE].ravel()
+        gathered = levels.take(seated, axis=0) * units[seated][:, :, None]
+        scores = gathered @ np.ascontiguousarray(gathered.transpose(0, 2, 1))
+        cells = np.flatnonzero(scores > np.where(seated >= 0, floors[seated], np.inf)[:, :, None])
+        left, right, seated = cells // size, cells // size**2 * size + cells % size, seated.ravel()
+        chosen = (new[left] | new[right]) & (seated[right] >= 0) & (left != right)
+        node, neighbour = nodes[seated[left[chosen]]], nodes[seated[right[chosen]]]
+        proposals.append(edge_table(node, neighbour, scores.ravel()[cells[chosen]]))
+        waiting += len(node)
+        if waiting > max(_PROPOSALS_AT_ONCE, len(proposals[0])):
+            proposals, waiting = [best_edges(pa.concat_tables(proposals), degree)], 0
     return best_edges(pa.concat_tables(proposals), degree)
 
 
-def score_candidates(requests: pa.Table, members: pa.Table, beam: int) -> pa.Table:
-    """Inner products in double precision; for each query, the best candidates that can enter its beam."""
-    if not len(requests):
-        return no_edges()
-    members = members.sort_by("node")
+def entrances(links: pa.Table, members: pa.Table) -> pa.Table:
+    """For each ``node`` that points into a block, the ``places`` of these neighbours among the block's members."""
+    sources, owners = _numbered(links["node"])
+    places = pc.index_in(links["neighbour"], value_set=members["node"]).to_numpy()
+    return pa.table({"node": sources, "places": lists_of(places[np.argsort(owners)], np.bincount(owners))})
+
+
+def score_candidates(requests: pa.Table, members: pa.Table, links: pa.Table | None, limit: int) -> pa.Table:
+    """For each query, its ``limit`` best candidates in a block that can enter its beam, scored in double precision.
+
+    With ``links``, the neighbours of the candidates are scored in their place. Single precision only rules out
+    those that fall short by more than its rounding error.
+    """
     nodes, vectors = members["node"].to_numpy(), padded_matrix(members["vector"])
-    candidates = requests["candidates"].combine_chunks()
-    borders = offsets_of(candidates.value_lengths())[1:-1]
-    places = np.split(np.searchsorted(nodes, candidates.flatten().to_numpy()), borders)
-    query_vectors = padded_matrix(requests["vector"], vectors.shape[1])[:, : vectors.shape[1]]
-    found, scores = [], []
-    for query, floor, chosen in zip(query_vectors, requests["floor"].to_numpy(), places):
-        products = np.einsum("ij,j->i", vectors[chosen], query)
-        passing = np.flatnonzero(products >= floor)
-        passing = passing[np.lexsort((chosen[passing], -products[passing]))[:beam]]
-        found.append(chosen[passing])
-        scores.append(products[passing])
-    queries = np.repeat(requests["query"].to_numpy(), list(map(len, found)))
-    return edge_table(queries, nodes[np.concatenate(found)], np.concatenate(scores))
-
-
-def advance_beams(edges: pa.Table, beam: int, width: int, results: int) -> pa.Table:
-    """Cut each query's beam to size, and mark as ``due`` its ``width`` best entries that are not yet expanded.
-
-    ``floor`` is the score that a candidate needs to enter the beam. A query without such an entry is no longer
-    ``walking``, and keeps only its ``results`` best.
+    if links is None:
+        links = pa.table({"node": nodes, "places": lists_of(np.arange(len(nodes)), np.ones(len(nodes), int))})
+    width, scale, places = vectors.shape[1], np.abs(vectors).max(), links["places"].combine_chunks()
+    rough, slots = (vectors / scale).astype(np.float32), np.empty(len(nodes), np.int64)
+    error = (width + 4) * 2.0**-22 * np.linalg.norm(rough, axis=1).max() * width**0.5
+    rows = pc.index_in(pc.list_flatten(requests["candidates"]), value_set=links["node"]).combine_chunks()
+    borders = offsets_of(pc.list_value_length(requests["candidates"]).to_numpy())
+    queries, found = [], []
+    for start in range(0, len(requests), _QUERIES_AT_ONCE):
+        asked, cuts = requests.slice(start, _QUERIES_AT_ONCE), borders[start : start + _QUERIES_AT_ONCE + 1]
+        reached = places.take(rows[cuts[0] : cuts[-1]])
+        ends = offsets_of(pc.list_value_length(reached).fill_null(0).to_numpy())[cuts[1:-1] - cuts[0]]
+        chosen_by = np.split(reached.flatten().to_numpy().astype(np.int64), ends)
+        exact = padded_matrix(asked["vector"], width)
+        sizes = np.abs(exact).max(axis=1)
+        floors, shrunk = asked["floor"].to_numpy() / sizes / scale, (exact / sizes[:, None]).astype(np.float32)
+        for n, (query, chosen) in enumerate(zip(asked["query"].to_pylist(), chosen_by)):
+            slots[chosen] = numbers = np.arange(len(chosen))
+            chosen = chosen[slots[chosen] == numbers]
+            products = rough.take(chosen, axis=0) @ shrunk[n, :width]
+            passing = products >= floors[n] - error
+            if np.count_nonzero(passing) > limit:
+                passing &= products >= np.partition(products, -limit)[-limit] - error
+            if len(chosen := chosen[passing]):
+                entries = np.empty(len(chosen), _ENTRY)
+                entries["node"], entries["fresh"] = nodes[chosen], True
+                entries["score"] = np.einsum("ij,j->i", vectors.take(chosen, axis=0), exact[n, :width])
+                queries.append(query)
+                found.append(entries.tobytes())
+    return pa.table({"query": pa.array(queries, pa.int64()), "entries": pa.array(found, pa.binary())})
+
+
+def advance_beams(parts: pa.Table, beam: int, width: int, results: int) -> pa.Table:
+    """Merge each query's entries into its beam. Its next ``candidates`` are the ``width`` best not yet expanded.
+
+    ``floor`` is the score that a node needs to enter the beam. A query without candidates is no longer ``walking``,
+    and keeps only the ``nodes`` and ``scores`` of its ``results`` best.
     """
-    kept = best_edges(edges, beam)
-    queries, scores, fresh = (kept[name].to_numpy() for name in ("node", "score", "fresh"))
-    _, starts, sizes = np.unique(queries, return_index=True, return_counts=True)
-    floors = np.repeat(np.where(sizes == beam, scores[starts + sizes - 1], -np.inf), sizes)
-    walking = np.repeat(np.logical_or.reduceat(fresh, starts), sizes)
-    kept = kept.append_column("due", pa.array(fresh & (ranks_in_runs(queries, fresh) < width)))
-    kept = kept.append_column("floor", pa.array(floors)).append_column("walking", pa.array(walking))
-    places = ranks_in_runs(queries)
-    return kept.append_column("place", pa.array(places)).filter(walking | (places < results))
-
-
-def _scaled(members: pa.Table, scale: float) -> np.ndarray:
-    """Single precision is enough to choose edges, once no product can overflow."""
-    return (padded_matrix(members["vector"]) / scale).astype(np.float32)
+    listed, rows = parts["entries"].to_pylist(), []
+    for query, chosen in runs_of(parts["query"].to_numpy()):
+        entries = np.frombuffer(b"".join(listed[n] for n in chosen), _ENTRY)
+        order = np.lexsort((entries["fresh"], entries["node"]))
+        nodes = entries["node"][order]
+        order = order[np.r_[True, nodes[1:] != nodes[:-1]]]
+        kept = entries.take(order[np.argsort(-entries["score"][order], kind="stable")[:beam]])
+        due = np.flatnonzero(kept["fresh"])[:width]
+        kept["fresh"][due] = False
+        floor, best = kept["score"][-1] if len(kept) == beam else -np.inf, kept[: 0 if len(due) else results]
+        carried = kept.tobytes() if len(due) else None
+        rows.append((query, floor, kept["node"][due], carried, len(due) > 0, best["node"].copy(), best["score"].copy()))
+    ids, numbers = pa.list_(pa.int64()), pa.list_(pa.float64())
+    kinds = (pa.int64(), pa.float64(), ids, pa.binary(), pa.bool_(), ids, numbers)
+    names = [field.split()[0] for field in BEAMS.split(", ")]
+    return pa.table([pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)], names)

@@ -12,25 +12,40 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ringload.llm import graph_kernels as kernels
-from ringload.llm.arrays import lists_of, padded_matrix
+from ringload.llm.arrays import lists_of, padded_matrix, runs_of
 from ringload.llm.frames import Workspace, keep
-from ringload.llm.graph_kernels import EDGES
+from ringload.llm.parcels import PARCELS, each_batch, each_block, of_kind, opened, packed, parcels, unpacked
 from ringload.llm.vectors import gather_copies, one_row_per_id
 from ringload.operators.lookup import look_up
 
 # Nodes are hashed into blocks of about this size. What a task holds is bounded by it times the degree.
-_BLOCK_NODES = 8192
-_BLOCK_QUERIES = 256
-_SEED_GROUP_NODES = 512
+_BLOCK_NODES = 16_384
+# A search needs only a block's own vectors, so its blocks can be larger.
+_SEARCH_BLOCK_NODES = 65_536
+# A block with more edges into it than this is copied, and they are dealt to the copies.
+_BLOCK_LINKS = 8_000_000
+# The beams that one task advances have about so many entries.
+_BLOCK_ENTRIES = 2**20
+_SEED_GROUP_NODES, _SEED_CUTS = 1024, 12
 # Each query starts at a few nodes of a pool, chosen by its id.
 _ENTRY_POOL, _ENTRIES_PER_QUERY = 512, 16
 # A block that more queries ask at once is copied, and they are dealt to the copies.
-_GROUP_REQUESTS = 8192
-# If a step can need no more nodes than this, their ids are broadcast and the rest of the graph is not shuffled.
-_BROADCAST_NODES = 1_000_000
+_GROUP_REQUESTS = 16_384
+# If a step can reach no more nodes than this, its requests are broadcast and the graph is not shuffled.
+_BROADCAST_NODES = 16_000_000
+# With more queries than this, the beam is first widened on those by which the recall is measured.
+_PILOT_FROM, _SAMPLE_QUERIES = 8192, 200
 _MODULUS, _MULTIPLIER = 2**31 - 1, 950_706_376
 
 
+class _Blocks(NamedTuple):
+    """A graph cut up for a search. Each of ``count`` rows holds one of ``homes`` sets of nodes, and edges into it."""
+
+    rows: DataFrame
+    count: int
+    homes: int
+
+
 class NeighbourGraph(NamedTuple):
     """``nodes`` holds each distinct vector with its ``neighbours``; ``members`` maps each ``id`` to its ``node``."""
 
@@ -49,7 +64,7 @@ def build_graph(
 ) -> NeighbourGraph:
     """Index every usable vector in a graph of its ``degree`` best neighbours and as many reverse ones.
 
-    Nodes start with the best of two small random groups. Each round joins every node to the nodes that it
+    Nodes start with the best of a few small groups of similar direction. Each round joins every node to those that it
     points to or is pointed to by, proposes these to one another, and keeps the best edges. The rounds end when
     less than ``min_change`` of the edges are new, or none is. Each round is written to the shared folder.
 
@@ -62,26 +77,38 @@ def build_graph(
         rows = space.save(one_row_per_id(embeddings, id_col, vector_col).dropna())
         members = space.save(gather_copies(rows, ["vector"]))
         nodes = members.where("id = node").select("node", "vector")
-        size, scale = nodes.agg(F.count("*"), F.max(F.greatest(F.array_max("vector"), -F.array_min("vector")))).first()
+        largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
+        size, width, scale = nodes.agg(F.count("*"), F.max(F.size("vector")), F.max(largest)).first()
         blocks = _block_count(nodes, size, _BLOCK_NODES)
 
-        def best(edges: DataFrame) -> DataFrame:
-            grouped = edges.withColumn("block", _block("node", blocks)).groupBy("block")
-            return grouped.applyInArrow(lambda group: kernels.best_edges(group.drop_columns("block"), degree), EDGES)
+        def compact(part: pa.Table) -> Iterator[pa.Table]:
+            yield _sent_home("vectors", kernels.compact_vectors(part, width, scale), blocks)
+
+        def compare(group: pa.Table) -> pa.Table:
+            found = kernels.compare_group(kernels.compact_vectors(group, width, scale), degree)
+            return _sent_home("proposals", found, blocks)
 
-        group_count = F.lit(size // _SEED_GROUP_NODES + 1)
-        groups = [F.struct(F.lit(salt), F.pmod(F.xxhash64("node", F.lit(salt)), group_count)) for salt in (1, 2)]
-        seeded = nodes.withColumn("group", F.explode(F.array(*map(F.xxhash64, groups)))).groupBy("group")
-        edges = space.save(best(seeded.applyInArrow(lambda group: kernels.compare_group(group, degree, scale), EDGES)))
+        def best(block: int, received: pa.Table) -> Iterator[pa.Table]:
+            known, proposed = (opened(received, kind, kernels.no_edges()) for kind in ("edges", "proposals"))
+            known = known.set_column(3, "fresh", pa.array(np.zeros(len(known), bool)))
+            yield parcels("edges", kernels.best_edges(pa.concat_tables([known, proposed]), degree), block)
+
+        def adjacent(_: int, received: pa.Table) -> Iterator[pa.Table]:
+            circles = _circles(received, degree)
+            pivots, sizes = np.unique(circles["node"].to_numpy(), return_counts=True)
+            yield pa.table({"node": pivots, "neighbours": lists_of(circles["neighbour"].to_numpy(), sizes)})
+
+        vectors = space.save(each_batch(nodes, compact))
+        seeded = _seed_groups(nodes, size, width, space).repartition(blocks * _SEED_CUTS // 4, "group")
+        edges = space.save(each_block(seeded.groupBy("group").applyInArrow(compare, PARCELS), blocks, best))
         while True:
-            proposals = _proposals(edges, nodes, degree, blocks, scale)
-            previous, edges = edges, space.save(best(edges.withColumn("fresh", F.lit(False)).union(proposals)))
+            proposals = _proposals(edges, vectors, degree, blocks)
+            previous, edges = edges, space.save(each_block(edges.union(proposals), blocks, best))
             space.release(previous)
             changed = _share(edges, "fresh")
             if changed < min_change or not changed:
                 break
-        around = _circles(edges, degree).groupBy(F.col("pivot").alias("node"))
-        adjacency = around.agg(F.collect_set("node").alias("neighbours"))
+        adjacency = each_block(_both_ways(edges, degree, blocks), blocks, adjacent, "node long, neighbours array<long>")
         linked = keep(nodes.join(adjacency, "node", "left"))
         return NeighbourGraph(linked, keep(members.select("id", "node")), size, degree)
 
@@ -92,38 +119,72 @@ def _block_count(rows: DataFrame, size: int, block_rows: int) -> int:
     return max(math.ceil(size / block_rows), min(cores, 8 * size // block_rows), 1)
 
 
-def _block(name: str, blocks: int) -> Column:
-    """The block of an id, by a multiplicative hash that :func:`_blocks_of` repeats in NumPy."""
-    return F.pmod(F.col(name), F.lit(_MODULUS).cast("long")) * _MULTIPLIER % _MODULUS % blocks
+def _seed_groups(nodes: DataFrame, size: int, width: int, space: Workspace) -> DataFrame:
+    """Each node once for each small ``group`` that it starts in. A crowded cell is dealt to several groups."""
+    cells = size // _SEED_GROUP_NODES + 1
 
+    def place(part: pa.Table) -> Iterator[pa.Table]:
+        yield part.append_column("cells", kernels.cells_of(part, width, cells, _SEED_CUTS if cells > 1 else 1))
 
-def _blocks_of(ids: np.ndarray, blocks: int) -> np.ndarray:
-    return ids % _MODULUS * _MULTIPLIER % _MODULUS % blocks
+    schema = f"node long, vector {nodes.schema['vector'].dataType.simpleString()}, cells array<long>"
+    placed = space.save(each_batch(nodes, place, schema)).select("node", "vector", F.explode("cells").alias("cell"))
+    shares = space.save(placed.groupBy("cell").agg(F.ceil(F.count("*") / (2 * _SEED_GROUP_NODES)).alias("shares")))
+    group = F.xxhash64("cell", F.pmod(F.xxhash64("node", "cell"), "shares"))
+    return look_up(placed, {"cell": shares}, row_bytes=32).select("node", "vector", group.alias("group"))
 
 
-def _share(rows: DataFrame, flag: str) -> float:
-    return rows.agg(F.avg(F.col(flag).cast("int"))).first()[0] or 0.0
+def _blocks_of(ids: pa.ChunkedArray, blocks: int) -> np.ndarray:
+    """The block of each id, by a multiplicative hash."""
+    return ids.to_numpy() % _MODULUS * _MULTIPLIER % _MODULUS % blocks
 
 
-def _circles(edges: DataFrame, degree: int) -> DataFrame:
-    """``(pivot, node, fresh)``: each pivot's neighbours, and the ``degree`` best of the nodes that point to it.
+def _sent_home(kind: str, records: pa.Table, blocks: int) -> pa.Table:
+    return parcels(kind, records, _blocks_of(records["node"], blocks))
 
-    Spark applies that limit before the shuffle too, so a node that everything points to is no hot key.
-    """
-    closest = F.row_number().over(Window.partitionBy("neighbour").orderBy(F.desc("score"), "node"))
-    reverse = edges.withColumn("place", closest).where(F.col("place") <= degree).select("neighbour", "node", "fresh")
-    return edges.select("node", "neighbour", "fresh").union(reverse).toDF("pivot", "node", "fresh")
+
+def _share(sent: DataFrame, flag: str) -> float:
+    return sent.agg(F.try_divide(F.sum(flag), F.sum("records"))).first()[0] or 0.0
 
 
-def _proposals(edges: DataFrame, nodes: DataFrame, degree: int, blocks: int, scale: float) -> DataFrame:
+def _both_ways(edges: DataFrame, degree: int, blocks: int) -> DataFrame:
+    """The edges and their reverses. These are limited before the shuffle too, so a hub is no hot key."""
+
+    def turn(part: pa.Table) -> Iterator[pa.Table]:
+        for data in part["data"]:
+            turned = unpacked(data).rename_columns(["neighbour", "node", "score", "fresh"])
+            yield _sent_home("reverse", kernels.best_edges(turned.select([1, 0, 2, 3]), degree), blocks)
+
+    return edges.union(each_batch(edges, turn))
+
+
+def _circles(received: pa.Table, degree: int) -> pa.Table:
+    return kernels.circles_of(*(opened(received, kind, kernels.no_edges()) for kind in ("edges", "reverse")), degree)
+
+
+def _proposals(edges: DataFrame, vectors: DataFrame, degree: int, blocks: int) -> DataFrame:
     """Edges between neighbours of neighbours. A block of pivots gets each vector that it needs once."""
-    circles = _circles(edges, degree).withColumn("block", _block("pivot", blocks))
-    floor = F.when(F.count("*") == degree, F.min("score")).otherwise(float("-inf"))
-    floors = edges.groupBy("node").agg(floor.alias("floor"))
-    needed = circles.select("block", "node").distinct().join(nodes.join(floors, "node"), "node")
-    members = needed.select("block", "node", "vector", "floor").toDF("home", "node", "vector", "floor")
-    grouped = circles.toDF(*circles.columns).groupBy("block").cogroup(members.groupBy("home"))
-    return grouped.applyInArrow(lambda around, held: kernels.local_join(around, held, degree, scale), EDGES)
+
+    def ask(block: int, received: pa.Table) -> Iterator[pa.Table]:
+        circles = _circles(received, degree).drop_columns("score")
+        needed = pc.unique(circles["neighbour"])
+        yield parcels("circles", circles, block)
+        yield _sent_home("needs", pa.table({"node": needed, "asker": np.full(len(needed), block, np.int32)}), blocks)
+
+    def answer(_: int, received: pa.Table) -> Iterator[pa.Table]:
+        yield of_kind(received, "circles")
+        if needs := opened(received, "needs"):
+            held = opened(received, "vectors").combine_chunks()
+            held = kernels.with_floors(held, opened(received, "edges", kernels.no_edges()), degree)
+            places = pc.index_in(needs["node"], value_set=held["node"]).to_numpy()
+            for asker, chosen in runs_of(needs["asker"].to_numpy()):
+                yield parcels("members", held.take(places[chosen]), asker)
+
+    def introduce(_: int, received: pa.Table) -> Iterator[pa.Table]:
+        proposed = kernels.local_join(opened(received, "circles"), opened(received, "members"), degree)
+        yield _sent_home("proposals", proposed, blocks)
+
+    asked = each_block(_both_ways(edges, degree, blocks), blocks, ask)
+    return each_block(each_block(asked.union(vectors).union(edges), blocks, answer), blocks, introduce)
 
 
 def search(
@@ -142,7 +203,8 @@ def search(
     starts at a few nodes chosen by its id, and at the row with that id, which is never returned.
 
     Large tables without any structure need a wider beam. With ``min_recall``, the result is measured against brute
-    force (see :func:`recall`), and the search is repeated with twice the beam while it falls short.
+    force (see :func:`recall`), and the search is repeated with twice the beam while it falls short. Of many
+    queries, only the measured ones walk until the beam is wide enough for them.
 
     The score is the inner product in double precision, and ties go to the smaller id. Queries that could not be
     indexed (see :func:`build_graph`) get no row.
@@ -150,45 +212,78 @@ def search(
     beam = max(beam, k + 1)
     with Workspace(queries.sparkSession) as space:
         asking = space.save(one_row_per_id(queries, id_col, vector_col).dropna().withColumnRenamed("id", "query"))
-        while True:
-            found = space.save(_ranked(_walk(graph, asking, k, beam, space), graph.members, k))
-            if not min_recall or beam >= graph.size or recall(graph, found, k) >= min_recall:
-                return keep(found)
-            beam *= 2
-
-
-def _walk(graph: NeighbourGraph, asking: DataFrame, k: int, beam: int, space: Workspace) -> DataFrame:
+        blocks = _cut_up(graph, space)
+        passes = [asking]
+        if min_recall and asking.count() > _PILOT_FROM:
+            passes.insert(0, space.save(asking.orderBy(F.xxhash64("query")).limit(_SAMPLE_QUERIES)))
+        for walkers in passes:
+            while True:
+                found = space.save(_ranked(_walk(graph, blocks, walkers, k, beam, space), graph.members, k))
+                if not min_recall or beam >= graph.size or recall(graph, found, k) >= min_recall:
+                    break
+                beam *= 2
+        return keep(found)
+
+
+def _cut_up(graph: NeighbourGraph, space: Workspace) -> _Blocks:
+    """Store each edge with the vector that it points to, so that one task both expands a node and scores the result."""
+    homes = _block_count(graph.nodes, graph.size, _SEARCH_BLOCK_NODES)
+
+    def send(part: pa.Table) -> Iterator[pa.Table]:
+        sources = part["node"].take(pc.list_parent_indices(part["neighbours"]))
+        links = pa.table({"node": sources, "neighbour": pc.list_flatten(part["neighbours"])})
+        yield _sent_home("members", part.select(["node", "vector"]), homes)
+        yield parcels("links", links, _blocks_of(links["neighbour"], homes))
+
+    def gather(_: int, received: pa.Table) -> Iterator[pa.Table]:
+        if members := opened(received, "members"):
+            links = opened(received, "links", kernels.no_edges())
+            data = {"members": [packed(members)], "links": [packed(kernels.entrances(links, members))]}
+            yield pa.table({"block": received["block"][:1], **data})
+
+    sent, is_link = space.save(each_batch(graph.nodes, send)), F.col("kind") == "links"
+    most = sent.where(is_link).groupBy("block").agg(F.sum("records").alias("links")).agg(F.max("links")).first()[0]
+    copies = math.ceil((most or 1) / _BLOCK_LINKS)
+    chosen = F.when(is_link, F.array(F.pmod(F.hash("data"), copies))).otherwise(F.sequence(F.lit(0), F.lit(copies - 1)))
+    dealt = sent.withColumn("copy", F.explode(chosen)).withColumn("block", F.col("block") * copies + F.col("copy"))
+    gathered = each_block(dealt, homes * copies, gather, "block int, members binary, links binary")
+    rows = space.save(gathered, rows_per_file=1)
+    space.release(sent)
+    return _Blocks(rows, homes * copies, homes)
+
+
+def _walk(graph: NeighbourGraph, blocks: _Blocks, asking: DataFrame, k: int, beam: int, space: Workspace) -> DataFrame:
     """``(query, node, score)``: the best ``k + 1`` nodes in each query's settled beam."""
-    nodes, beams, settled, width = graph.nodes, None, [], beam // 3 + 1
+    beams, settled, width = None, [], beam // 3 + 1
+    # Nodes lie in blocks at random, so a block offers a step no more than twice its share of the beam, and the results.
+    limit = 2 * beam // blocks.homes + k + 1
     wanted, walking = _starts(graph, asking), asking.count()
+
+    def advance(_: int, parts: pa.Table) -> Iterator[pa.Table]:
+        yield kernels.advance_beams(parts, beam, width, k + 1)
+
     while walking:
-        edges = _scored(wanted, nodes, _block_count(asking, graph.size, _BLOCK_NODES), beam, walking, space)
+        few = walking <= _GROUP_REQUESTS and walking * width * 2 * graph.degree <= _BROADCAST_NODES
+        parts = _scored(wanted, blocks, limit, walking, beams is not None, few)
         if beams is not None:
-            unexpanded = F.col("fresh") & ~F.col("due")
-            edges = edges.union(beams.where("walking").select("node", "neighbour", "score", unexpanded))
-        grouped = edges.withColumn("block", _block("node", _block_count(asking, walking, _BLOCK_QUERIES)))
-        advanced = grouped.groupBy("block").applyInArrow(
-            lambda group: kernels.advance_beams(group.drop_columns("block"), beam, width, k + 1),
-            f"{EDGES}, due boolean, floor double, walking boolean, place long",
-        )
-        left = Observation()
-        previous, beams = beams, space.save(advanced.observe(left, F.expr("count_if(walking and place = 0) as n")))
+            parts = parts.union(beams.where("walking").select("query", "entries"))
+        groups, left = _block_count(asking, walking * beam, _BLOCK_ENTRIES), Observation()
+        advanced = each_block(parts.withColumn("block", _dealt(groups)), groups, advance, kernels.BEAMS)
+        previous, beams = beams, space.save(advanced.observe(left, F.count_if("walking").alias("n")))
         space.release(previous)
         before, walking = walking, left.get["n"]
         if walking < before:
-            settled.append(space.save(beams.where("not walking").select("node", "neighbour", "score")))
-
-        due = beams.where("due").select(F.col("node").alias("query"), F.col("neighbour").alias("node"), "floor")
-        few = walking * width * 2 * graph.degree <= _BROADCAST_NODES
-        reached = graph.nodes.select("node", "neighbours").join(F.broadcast(due) if few else due, "node")
-        candidates = F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("candidates")
-        wanted = reached.groupBy("query").agg(F.max("floor").alias("floor"), candidates).join(asking, "query")
-        if few:
-            nodes = graph.nodes.join(F.broadcast(reached.select(F.explode("neighbours").alias("node"))), "node", "semi")
+            results = beams.where("not walking").select("query", F.inline(F.arrays_zip("nodes", "scores")))
+            settled.append(space.save(results))
+        wanted = beams.where("walking").select("query", "floor", "candidates").join(asking, "query")
     nothing = asking.select("query", "query", F.lit(0.0)).limit(0)
     return reduce(DataFrame.union, settled, nothing).toDF("query", "node", "score")
 
 
+def _dealt(groups: int) -> Column:
+    return F.pmod(F.hash("query"), F.lit(groups))
+
+
 def _starts(graph: NeighbourGraph, asking: DataFrame) -> DataFrame:
     pool = [row.node for row in graph.nodes.select("node").orderBy(F.xxhash64("node")).limit(_ENTRY_POOL).collect()]
     first = F.pmod(F.hash("query"), F.lit(max(1, len(pool) - _ENTRIES_PER_QUERY + 1))) + 1
@@ -198,35 +293,31 @@ def _starts(graph: NeighbourGraph, asking: DataFrame) -> DataFrame:
     return own.select("query", "vector", F.lit(float("-inf")).alias("floor"), starts.alias("candidates"))
 
 
-def _scored(wanted: DataFrame, nodes: DataFrame, blocks: int, beam: int, queries: int, space: Workspace) -> DataFrame:
-    """Send each of so many ``queries`` to the blocks that hold its candidates, once per block, and score them there."""
+def _scored(wanted: DataFrame, blocks: _Blocks, limit: int, queries: int, expand: bool, few: bool) -> DataFrame:
+    """Have each block score its part of the candidates of so many ``queries``, or of their neighbours if ``expand``."""
+    requests = wanted.select("query", "vector", "floor", "candidates")
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 128):
-                part = batch.slice(start, 128)
-                candidates = part["candidates"].flatten().to_numpy()
-                owners = pc.list_parent_indices(part["candidates"]).to_numpy()
-                order = np.argsort(cells := owners * blocks + _blocks_of(candidates, blocks))
-                distinct, sizes = np.unique(cells, return_counts=True)
-                routed = part.select(["query", "vector", "floor"]).take(distinct // blocks)
-                routed = routed.append_column("candidates", lists_of(candidates[order], sizes))
-                yield routed.append_column("block", pa.array(distinct % blocks))
-
-    vector_type = wanted.schema["vector"].dataType.simpleString()
-    schema = f"query long, vector {vector_type}, floor double, candidates array<long>, block long"
-    requests = wanted.mapInArrow(split, schema)
-    homes = nodes.select("node", "vector", _block("node", blocks).alias("home"))
-    if queries <= _GROUP_REQUESTS:
-        requests, homes = requests.withColumn("copies", F.lit(1)), homes.withColumn("copies", F.lit(1))
-    else:
-        copies = space.save(requests.groupBy("block").agg(F.ceil(F.count("*") / _GROUP_REQUESTS).alias("copies")))
-        requests = look_up(requests, {"block": copies}, row_bytes=32)
-        homes = look_up(homes, {"home": copies.toDF("home", "copies")}, row_bytes=32)
-    requests = requests.withColumn("copy", F.pmod(F.xxhash64("query"), "copies")).drop("copies")
-    homes = homes.withColumn("home_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)))
-    grouped = requests.groupBy("block", "copy").cogroup(homes.drop("copies").groupBy("home", "home_copy"))
-    return grouped.applyInArrow(lambda asked, members: kernels.score_candidates(asked, members, beam), EDGES)
+    def score(asked: pa.Table, held: pa.Table) -> Iterator[pa.Table]:
+        for members, links in zip(held["members"], held["links"]):
+            yield kernels.score_candidates(asked, unpacked(members), unpacked(links) if expand else None, limit)
+
+    if few:
+        asked = requests.toArrow()
+        return each_batch(blocks.rows, lambda held: score(asked, held), kernels.FOUND)
+
+    def send(part: pa.Table) -> Iterator[pa.Table]:
+        yield parcels("requests", part, _blocks_of(part["query"], copies))
+
+    def meet(_: int, received: pa.Table) -> Iterator[pa.Table]:
+        if asked := opened(received, "requests"):
+            yield from score(asked, of_kind(received, "graph"))
+
+    copies, count = math.ceil(queries / _GROUP_REQUESTS), blocks.count
+    every_block = F.sequence(F.col("block") * count, (F.col("block") + 1) * count - 1)
+    every_copy = F.sequence(F.col("block"), F.col("block") + (copies - 1) * count, F.lit(count))
+    sent = each_batch(requests, send).select(F.explode(every_block).alias("block"), "kind", "data")
+    held = blocks.rows.select(F.explode(every_copy).alias("block"), F.lit("graph").alias("kind"), "members", "links")
+    return each_block(sent.unionByName(held, allowMissingColumns=True), copies * count, meet, kernels.FOUND)
 
 
 def _ranked(found: DataFrame, members: DataFrame, k: int) -> DataFrame:
@@ -238,7 +329,7 @@ def _ranked(found: DataFrame, members: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k)
 
 
-def recall(graph: NeighbourGraph, results: DataFrame, k: int = 20, sample_queries: int = 200) -> float:
+def recall(graph: NeighbourGraph, results: DataFrame, k: int = 20, sample_queries: int = _SAMPLE_QUERIES) -> float:
     """The share of true neighbours in the results of :func:`search`, for at most ``sample_queries`` indexed queries.
 
     The truth is one brute-force pass of that sample over all nodes. A result that ties with it counts as true.
@@ -253,7 +344,7 @@ def recall(graph: NeighbourGraph, results: DataFrame, k: int = 20, sample_querie
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = vectors @ padded_matrix(batch["vector"], vectors.shape[1])[:, : vectors.shape[1]].T
-            best = np.argsort(-scores, axis=1)[:, : k + 1]
+            best = np.argpartition(-scores, min(k, len(batch) - 1), axis=1)[:, : k + 1]
             nodes, kept = batch["node"].to_numpy()[best], np.take_along_axis(scores, best, 1)
             found = [np.repeat(ids, best.shape[1]), nodes.ravel(), kept.ravel()]
             yield pa.record_batch(found, ["query", "node", "score"])

@@ -152,3 +152,23 @@ def test_tables_without_a_pair(spark, rows):
     frame = embeddings(spark, rows)
     assert search(build_graph(frame), frame).count() == 0
     assert [tuple(row) for row in link_near_duplicates(frame).collect()] == [(0, 0, 0, True)] * len(rows)
+
+
+def test_edges_are_stored_in_parcels_and_split_blocks_find_the_same(spark, monkeypatch):
+    vectors = np.random.default_rng(5).standard_normal((400, WIDTH))
+    frame = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())])
+    share, stored = neighbours._share, []
+    monkeypatch.setattr(neighbours, "_share", lambda edges, flag: stored.append(edges.count()) or share(edges, flag))
+    monkeypatch.setattr(neighbours, "_BLOCK_NODES", 150)
+    monkeypatch.setattr(neighbours, "_SEED_GROUP_NODES", 50)
+    graph = build_graph(frame, degree=16)
+    assert max(stored) < len(vectors)
+
+    small = {"_SEARCH_BLOCK_NODES": 1000, "_BLOCK_LINKS": 2000, "_GROUP_REQUESTS": 15, "_PILOT_FROM": 0}
+    for name, value in small.items():
+        monkeypatch.setattr(neighbours, name, value)
+    found = search(graph, frame.where("vec_id < 20"), k=3, beam=100, min_recall=0.9)
+    exact = vectors.astype(np.float32).astype(float)
+    scores = np.where(np.eye(len(exact), dtype=bool), -np.inf, exact @ exact.T)
+    expected = [(n, rank, other) for n in range(20) for rank, other in enumerate(np.argsort(-scores[n])[:3], 1)]
+    assert sorted(row[:3] for row in found.collect()) == expected
