@@ -15,11 +15,14 @@ MIB = 2**20
 # How much stored input makes one partition of a bulk export, and how many tasks write an append.
 PARTITION_MIB = 256
 DEFAULT_WRITERS = 10
+# How much stored input one task sorts. Parquet takes ten times its size or more as rows in memory.
+TASK_MIB = 16
 WRITERS_SETTING = "spark.cassandra.write.cores"
 # As a number of writers: as many as that setting says, or else the default.
 SESSION_WRITERS = 0
 # The number of the task that holds a row, which rises along the storage order.
 SLICE = "_slice"
+PARTITION_ID = "partition_id"
 
 
 def partitions_for_size(size_bytes: int, partition_mib: int = PARTITION_MIB) -> int:
@@ -36,9 +39,23 @@ def size_columns(size_bytes: str) -> dict[str, Column]:
     return {"size_mib": whole(MIB), "write_partitions": whole(PARTITION_MIB * MIB)}
 
 
-def repartition_by_size(rows: DataFrame, size_bytes: int, partition_mib: int = PARTITION_MIB) -> DataFrame:
-    """Deal the rows evenly, whatever their keys, to one partition per ``partition_mib`` of input."""
-    return rows.repartition(partitions_for_size(size_bytes, partition_mib))
+def repartition_by_size(
+    rows: DataFrame, size_bytes: int, partition_mib: int = PARTITION_MIB, sliced_by: str | None = None
+) -> DataFrame:
+    """Deal the rows evenly, whatever their keys, to one partition per ``partition_mib`` of input.
+
+    Args:
+        sliced_by: share each partition among tasks of about 16 MiB of input, which hold consecutive stretches of
+            this column's order, and add its number as ``partition_id``. A frequent value spans several tasks.
+    """
+    count = partitions_for_size(size_bytes, partition_mib)
+    if sliced_by is None:
+        return rows.repartition(count)
+    # Each task deals its rows in turn, and begins with another partition than the task before.
+    turn = F.col(SLICE).bitwiseAND(2**33 - 1) + F.shiftright(SLICE, 33)
+    dealt = rows.withColumn(SLICE, F.monotonically_increasing_id()).withColumn(PARTITION_ID, (turn % count).cast("int"))
+    tasks = task_count(rows.sparkSession, 1, max(count, partitions_for_size(size_bytes, TASK_MIB)))
+    return dealt.repartitionByRange(tasks, PARTITION_ID, column(sliced_by), SLICE).drop(SLICE)
 
 
 def writer_count(spark: SparkSession, writers: int = SESSION_WRITERS) -> int:
@@ -57,9 +74,9 @@ def repartition_into_buckets(rows: DataFrame, key: Sequence[str], buckets: int)
     return rows.repartitionById(buckets, F.when(keyless, F.spark_partition_id()).otherwise(F.hash(*columns(key))))
 
 
-def sort_partitions(rows: DataFrame, by: str | None = None) -> DataFrame:
-    """Sort each partition ascending, nulls first, by one column; by default the first."""
-    return rows.sortWithinPartitions(column(by or rows.columns[0]))
+def sort_partitions(rows: DataFrame, by: str | None = None, within: Sequence[str] = ()) -> DataFrame:
+    """Sort each partition ascending, nulls first, by one column; by default the first. Those ``within`` precede it."""
+    return rows.sortWithinPartitions(*columns(within), column(by or rows.columns[0]))
 
 
 def task_count(spark: SparkSession, ranges: int, needed: int) -> int:

@@ -90,17 +90,18 @@ def file_order(file_name: Column) -> list[Column]:
     return [F.regexp_extract(file_name, number, 1).cast("long") for number in FILE_NUMBERS]
 
 
-def with_stored_position(runs: DataFrame, name: str = "row_position") -> DataFrame:
+def with_stored_position(runs: DataFrame, name: str = "row_position", folder_col: str = RANGE_ID) -> DataFrame:
     """Add each row's place in its run as stored, from 1, to the result of :func:`read_runs`.
 
     Parquet knows a row's place in its file. Only the row counts of the files are shuffled, to find
-    where each file starts.
+    where each file starts. ``folder_col`` names the run of each row.
     """
     placed = runs.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias(name))
-    through = F.sum("count").over(Window.partitionBy(RANGE_ID).orderBy(*file_order(F.col("_file"))))
-    counts = placed.groupBy(RANGE_ID, "_file").count()
-    starts = counts.select(RANGE_ID, "_file", (through - F.col("count") + 1).alias("_start"))
-    positioned = placed.join(starts, [RANGE_ID, "_file"]).withColumn(name, F.col("_start") + F.col(name))
+    through = F.sum("count").over(Window.partitionBy(folder_col).orderBy(*file_order(F.col("_file"))))
+    counts = placed.groupBy(folder_col, "_file").count()
+    starts = counts.select(folder_col, "_file", (through - F.col("count") + 1).alias("_start"))
+    # A shuffle would gather whole files in one task, and the list of files is on the driver anyway.
+    positioned = placed.join(F.broadcast(starts), [folder_col, "_file"]).withColumn(name, F.col("_start") + F.col(name))
     return positioned.select(*columns(runs.columns), name)
 
 

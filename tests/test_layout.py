@@ -177,3 +177,14 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
     best = top_rows(_skewed(spark), ["user"], [F.desc("item")], 2)
     assert "Partial" in physical_plan(best).partition("Exchange")[2]
     assert tuples(best.where("user = 0")) == [(0, -2, 2), (0, 0, 1)]
+
+
+def test_a_size_partition_is_sorted_by_many_tasks_even_if_its_rows_are_identical(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ringload.jobs.exports.layouts.dataset_size", lambda *_: 500 * MIB)
+    values = ("if(id % 2 = 0, 7, nullif(id % 50, 1)) AS user_id", "'home' AS surface", "1L AS item_id", "1F AS score")
+    spark.range(4000, numPartitions=3).selectExpr(*values).write.parquet(str(tmp_path / "user_recs.parquet"))
+    rows = dicts(write_size_partitions(spark, str(tmp_path), str(tmp_path / "out")).orderBy("row_position"))
+    users = [(row["user_id"] is not None, row["user_id"]) for row in rows]
+    assert users == sorted(users) and {(row["partition_count"], row["partition_id"]) for row in rows} == {(1, 0)}
+    assert [row["row_position"] for row in rows] == list(range(1, 4001))
+    assert max(pq.read_metadata(file).num_rows for file in (tmp_path / "out").rglob("part-*.parquet")) < 400
