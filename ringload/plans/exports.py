@@ -19,6 +19,7 @@ from ringload.operators.census import EVEN_KEYS, KeyCensus, take_census
 from ringload.operators.layout import (
     MIB,
     SESSION_WRITERS,
+    TASK_MIB,
     partitions_for_size,
     repartition_for_writers,
     repartition_into_buckets,
@@ -101,7 +102,7 @@ def bulk_export(
         quarantine: keep rejects with their reason. If false, any reject fails the whole export.
         census: the known heavy keys, whose partitions are split over tasks: ``EVEN_KEYS``, or what
             :func:`take_census` found in this or a similar dataset. Without it the key columns are read once more
-            to take one, unless the whole input is under 512 MiB and so not too much for a task.
+            to take one, unless the whole input is under 32 MiB and so not too much for a task.
         manifest: gather what each range holds while the runs are written (see :func:`read_manifest`).
         verify: compare every delivered file with the staged one, and note the result in the run's receipt.
         staging: where runs are built; by default in ``spark.checkpoint.dir``.
@@ -116,8 +117,8 @@ def bulk_export(
 
     def write(attempt: Attempt) -> None:
         size = None if source.location is None else stored_bytes(source.location)
-        needed = ranges if size is None else partitions_for_size(size)
-        count = ranges or needed
+        count = ranges or partitions_for_size(size)
+        needed = ranges if size is None else partitions_for_size(size, TASK_MIB)
         tasks = task_count(spark, count, needed)
         fits_a_task = size is not None and needed == 1
         keys = census or (EVEN_KEYS if fits_a_task else take_census(attempt.rows, spec, tasks))

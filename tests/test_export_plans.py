@@ -194,3 +194,18 @@ def test_exports_take_their_limits_from_the_session_or_are_refused(spark, table)
         with changed_settings(spark, {BUFFER_SETTING: "64"}):
             assert bulk_export(source, table, ranges=1).throttle == Throttle(200, 64 * 2**20)
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize(
+    ("spec", "throttle", "ranges"),
+    [(SPEC, FAST, None), (SPEC, None, 16), (TableSpec("ks", "t", ["user", "surface"], ["item"]), FAST, None)],
+)
+def test_sorting_tasks_follow_the_size_and_share_a_heavy_key(spark, tmp_path, monkeypatch, spec, throttle, ranges):
+    monkeypatch.setattr("ringload.plans.exports.stored_bytes", lambda _: 500 * 2**20)
+    rows = spark.range(20_000).selectExpr("if(id % 4 = 0, 0, id) AS user", "'home' AS surface", "id AS item")
+    rows.write.parquet(str(tmp_path / "input"))
+    table = KeyedTable(spark, str(tmp_path / "tables"), spec)
+    batch = bulk_export(Dataset.parquet(spark, str(tmp_path / "input")), table, throttle, ranges=ranges).batch
+    sizes = [pq.read_metadata(file).num_rows for file in (tmp_path / "tables").rglob("part-*.parquet")]
+    assert batch.ranges == (ranges or 1) and sum(sizes) == 20_000 and max(sizes) < 1500
+    assert tuples(table.read()) == tuples(rows)
