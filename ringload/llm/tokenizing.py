@@ -1,17 +1,28 @@
 """Token ids from a ``tokenizers`` file, computed once for each distinct word that a task meets."""
 
 import json
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from ringload.llm.arrays import binaries_of, bytes_of, lists_of, offsets_of
 
 _ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # White space, then characters of one or two bytes that are none: such words keep their borders when strung together.
 _CHAINABLE = r"^[ \t\n\r]+([!-~]|[\xc3-\xdf][\x80-\xbf])+$"
+# A space, then Latin or Cyrillic letters: the tokenizer's pattern would leave such a word in one piece.
+_UNSPLIT = r"^ ([A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]|[\xc4-\xc7\xd0\xd1][\x80-\xbf])+$"
+# A byte-level vocabulary spells a printable byte as itself, and the others as the characters from 256 on.
+_PRINTABLE = np.isin(np.arange(256), np.r_[33:127, 161:173, 174:256])
+_SPELLING = np.where(_PRINTABLE, np.arange(256), 255 + np.cumsum(~_PRINTABLE)).astype("<u2")
+_SPELLED_SPACE = chr(_SPELLING[ord(" ")])
+# Characters of one or two bytes that old and new versions of Unicode alike count as letters.
+_LETTERS = np.array([chr(n).isalpha() and unicodedata.ucd_3_2_0.category(chr(n))[0] == "L" for n in range(0x800)])
+_MARKS = ".,;:!?"
 _CACHED_WORDS = 1_000_000
 _WORDS_AT_ONCE = 2_000
 
@@ -19,8 +30,9 @@ _WORDS_AT_ONCE = 2_000
 class TextEncoder:
     """Gives the ids that ``Tokenizer.encode(text, add_special_tokens=False)`` gives.
 
-    A plain byte-level tokenizer never merges across the start of a run of white space. Its texts are cut there
-    into words, and a bounded cache answers the words seen before. Any other tokenizer gets whole texts.
+    A plain byte-level tokenizer never merges across the start of a run of white space, nor a letter with the
+    punctuation after it. Its texts are cut there into words, and a bounded cache answers the words seen before.
+    Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -28,6 +40,11 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _merges_within_words(json.loads(definition))
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._marks = np.isin(np.arange(256), [ord(mark) for mark in _MARKS if mark not in "".join(added)])
+        self._has_added_words = any(map(str.isalpha, added))
+        self._merger = Tokenizer(self._tokenizer.model)
+        self._merger.pre_tokenizer = CharDelimiterSplit(" ")
         self._token_bytes = np.zeros(self._tokenizer.get_vocab_size(), np.int64)
         for token, number in self._tokenizer.get_vocab().items() if self._by_word else ():
             self._token_bytes[number] = len(token)
@@ -40,7 +57,8 @@ class TextEncoder:
             return self._encode_each(texts)
         data, text_offsets = bytes_of(texts)
         borders = np.zeros(len(data) + 1, bool)
-        borders[_word_starts(data)] = borders[text_offsets] = True
+        starts = _word_starts(data)
+        borders[starts] = borders[_closing_marks(data, starts, self._marks)] = borders[text_offsets] = True
         cuts = np.flatnonzero(borders)
         words = binaries_of(data, cuts).dictionary_encode()
         ids = self._lookup(words.dictionary).take(words.indices)
@@ -49,11 +67,14 @@ class TextEncoder:
 
     def _lookup(self, words: pa.BinaryArray) -> pa.ListArray:
         """The ids of distinct words. Words met early are the frequent ones, so a full cache stays as it is."""
-        places = pc.index_in(words, value_set=self._words)
-        unknown = places.is_null().to_numpy(zero_copy_only=False)
+        # Arrow hashes the value set anew in each call, so that is the smaller side.
+        among = pc.index_in(self._words, value_set=words).fill_null(len(words)).to_numpy()
+        places = np.full(len(words) + 1, -1)
+        places[among] = np.arange(len(among))
+        places = places[:-1]
+        unknown = places < 0
         new_words, new_ids = self._encode_words(words.filter(unknown))
         all_words, all_ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
-        places = places.fill_null(0).to_numpy().copy()
         places[unknown] = pc.index_in(words.filter(unknown), value_set=new_words).to_numpy() + len(self._words)
         if len(all_words) <= _CACHED_WORDS:
             self._words, self._ids = all_words, all_ids
@@ -61,14 +82,24 @@ class TextEncoder:
 
     def _encode_words(self, words: pa.BinaryArray) -> tuple[pa.BinaryArray, pa.ListArray]:
         """The words in a new order, and their ids. Words that can be strung together share a call."""
-        plain = pc.match_substring_regex(words, _CHAINABLE)
-        chained, others = words.filter(plain), words.filter(pc.invert(plain))
-        parts = [self._encode_chain(chained.slice(at, _WORDS_AT_ONCE)) for at in range(0, len(chained), _WORDS_AT_ONCE)]
-        return pa.concat_arrays([chained, others]), pa.concat_arrays([*parts, self._encode_each(others)])
-
-    def _encode_chain(self, words: pa.BinaryArray) -> pa.ListArray:
+        ordered, ids = [], []
+        for pattern in (_CHAINABLE,) if self._has_added_words else (_UNSPLIT, _CHAINABLE):
+            matching = pc.match_substring_regex(words, pattern)
+            chained, words = words.filter(matching), words.filter(pc.invert(matching))
+            ordered.append(chained)
+            for at in range(0, len(chained), _WORDS_AT_ONCE):
+                ids.append(self._encode_chain(chained.slice(at, _WORDS_AT_ONCE), unsplit=pattern == _UNSPLIT))
+        return pa.concat_arrays([*ordered, words]), pa.concat_arrays([*ids, self._encode_each(words)])
+
+    def _encode_chain(self, words: pa.BinaryArray, unsplit: bool) -> pa.ListArray:
+        """Words that need no splitting go straight to the merges, which saves the tokenizer's pattern."""
         data, offsets = bytes_of(words)
-        (encoding,) = self._tokenizer.encode_batch_fast([data.tobytes().decode()], add_special_tokens=False)
+        if unsplit:
+            spelled = _SPELLING[data].tobytes().decode("utf-16-le")
+            tokenizer, text = self._merger, spelled.replace(_SPELLED_SPACE, " " + _SPELLED_SPACE)
+        else:
+            tokenizer, text = self._tokenizer, data.tobytes().decode()
+        (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
         ids = np.array(encoding.ids, np.uint32)
         return lists_of(ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)))
 
@@ -95,6 +126,14 @@ def _stays_within_a_word(token: dict) -> bool:
     return content.isascii() and content.split() == [content] and not (token["lstrip"] or token["rstrip"])
 
 
+def _closing_marks(data: np.ndarray, ends: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Where a word that stops at one of the ``ends`` closes with one of the ``marks`` directly after a letter."""
+    places = ends[marks[data[ends - 1]] & (ends > 2)] - 1
+    last, lead = data[places - 1].astype(np.int64), data[places - 2].astype(np.int64)
+    points = np.where(last < 0x80, last, np.where(lead >> 5 == 0b110, (lead & 0x1F) << 6 | last & 0x3F, 0))
+    return places[_LETTERS[points]]
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Where ASCII white space follows a character that is certainly not white space."""
     space = _ASCII_SPACE[data]

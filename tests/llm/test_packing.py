@@ -73,3 +73,20 @@ def test_placement_equals_a_plain_best_fit(lengths, limit):
     packed = OpenWindows(16, limit).pack(Piece(0, 0, length, length, b"") for length in lengths)
     found = [[piece.length for piece in pieces] for pieces, _ in packed]
     assert found == closed + sorted(windows, key=sum, reverse=True)
+
+
+def test_a_word_is_encoded_once_whatever_mark_closes_it():
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    encoder, text = TextEncoder(tokenizer.to_str()), "a café café, café. café! 3×. it's. x?! end"
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder.encode(pa.array([text.encode()])).to_pylist() == [expected]
+    assert [word.decode() for word in encoder._words.to_pylist() if b"caf" in word] == [" café"]
+
+
+@pytest.mark.parametrize("added", [[], ["afe", "x."]])
+def test_letters_of_one_or_two_bytes_give_the_ids_of_whole_texts(added):
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    tokenizer.add_tokens(added)
+    texts = [f"a cafe{letter} {letter}{letter}s x{letter}. {letter}, x. z" for letter in map(chr, range(0x800))]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert TextEncoder(tokenizer.to_str()).encode(pa.array([text.encode() for text in texts])).to_pylist() == expected
