@@ -30,6 +30,11 @@ def partitions_for_size(size_bytes: int, partition_mib: int = PARTITION_MIB) ->
     return max(1, size_bytes // (partition_mib * MIB))
 
 
+def tasks_for_size(size_bytes: int) -> int:
+    """How many tasks it takes to sort so much stored input in memory."""
+    return partitions_for_size(size_bytes, TASK_MIB)
+
+
 def size_columns(size_bytes: str) -> dict[str, Column]:
     """``size_mib`` and ``write_partitions`` for a column of sizes, as in :func:`partitions_for_size`."""
 
@@ -54,7 +59,7 @@ def repartition_by_size(
     # Each task deals its rows in turn, and begins with another partition than the task before.
     turn = F.col(SLICE).bitwiseAND(2**33 - 1) + F.shiftright(SLICE, 33)
     dealt = rows.withColumn(SLICE, F.monotonically_increasing_id()).withColumn(PARTITION_ID, (turn % count).cast("int"))
-    tasks = task_count(rows.sparkSession, 1, max(count, partitions_for_size(size_bytes, TASK_MIB)))
+    tasks = task_count(rows.sparkSession, 1, max(count, tasks_for_size(size_bytes)))
     return dealt.repartitionByRange(tasks, PARTITION_ID, column(sliced_by), SLICE).drop(SLICE)
 
 

@@ -19,12 +19,12 @@ from ringload.operators.census import EVEN_KEYS, KeyCensus, take_census
 from ringload.operators.layout import (
     MIB,
     SESSION_WRITERS,
-    TASK_MIB,
     partitions_for_size,
     repartition_for_writers,
     repartition_into_buckets,
     sort_by_token,
     task_count,
+    tasks_for_size,
     writer_count,
 )
 from ringload.plans.attempt import Attempt
@@ -118,7 +118,7 @@ def bulk_export(
     def write(attempt: Attempt) -> None:
         size = None if source.location is None else stored_bytes(source.location)
         count = ranges or partitions_for_size(size)
-        needed = ranges if size is None else partitions_for_size(size, TASK_MIB)
+        needed = ranges if size is None else max(partitions_for_size(size), tasks_for_size(size))
         tasks = task_count(spark, count, needed)
         fits_a_task = size is not None and needed == 1
         keys = census or (EVEN_KEYS if fits_a_task else take_census(attempt.rows, spec, tasks))
