@@ -50,7 +50,7 @@ def dedup_lines(
         raise ValueError("threshold must be above 0 and at most 1")
     doc, variant = id_key(id_col), F.hash(text_of(text_col)).cast("long")
     texts = documents.select(doc.alias("doc"), variant.alias("variant"), text_of(text_col).alias("text"))
-    with Workspace(documents.sparkSession) as space:
+    with Workspace(documents.sparkSession, hashes=True) as space:
         later = _later_matches(texts, ratio, space)
         numbers = F.sort_array(F.collect_set(F.col("spot").bitwiseAND(2**32 - 1).cast("int")))
         removals = keep(later.groupBy("doc", F.shiftright("spot", 32).alias("variant")).agg(numbers.alias("numbers")))
@@ -122,7 +122,7 @@ def _rarity(lines: DataFrame, space: Workspace) -> Column:
     """
 
     def level(lane: int) -> Column:
-        count = F.sum((F.col("place").bitwiseAND(2**_LANE_BITS - 1) == lane).cast("long"))
+        count = F.count_if(F.col("place").bitwiseAND(2**_LANE_BITS - 1) == lane)
         return F.shiftleft(F.least(F.floor(4 * F.log2(F.greatest(count, F.lit(1)))), F.lit(127)), _HASH_BITS)
 
     places = lines.select(F.explode(_pieces(F.col("line"))).alias("word")).select(_slot("word").alias("place"))
@@ -241,14 +241,28 @@ def _prefix_pairs(sets: DataFrame, ratio: Fraction, space: Workspace) -> DataFra
     sought = ~F.col("settled") & _perhaps_among(longer.where("settled").select("key"), space)
     probes = longer.withColumn("key", F.when(F.col("settled"), complement).otherwise(F.col("key"))).drop("settled")
     index = shorter.withColumn("key", F.explode(F.when(sought, F.array("key", complement)).otherwise(F.array("key"))))
-    index = index.select("key", *(F.col(name).alias(f"other_{name}") for name in probes.columns if name != "key"))
 
     positions = size - F.col("left"), other_size - F.col("other_left")
     passed = sum(F.least(position, F.lit(_COUNTED_EXACTLY)) for position in positions)
     is_longer = (size > other_size) | ((size == other_size) & (F.col("id") > F.col("other_id")))
     enough_left = F.least("left", "other_left") >= _overlap_needed(ratio, "other")
     possible = is_longer & enough_left & _may_match(ratio, "other", passed)
-    return probes.join(index, "key").withColumn("possible", possible)
+    return _joined_on_key(probes, index).withColumn("possible", possible)
+
+
+def _joined_on_key(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Postings with the ``other_`` postings of their key.
+
+    A shuffled row gives every column eight bytes, so a posting's two counts travel in one.
+    """
+    counts = F.shiftleft(F.col("size").cast("long"), 32).bitwiseOR(F.col("left")).alias("counts")
+    own, other = (postings.select("key", "id", "bitmap", counts) for postings in (probes, index))
+    joined = own.join(other.toDF("key", "other_id", "other_bitmap", "other_counts"), "key")
+    for side in ("", "other_"):
+        both = F.col(f"{side}counts")
+        size, left = F.shiftright(both, 32).cast("int"), both.bitwiseAND(2**32 - 1).cast("int")
+        joined = joined.withColumns({f"{side}size": size, f"{side}left": left})
+    return joined
 
 
 def _size_class(size: Column) -> Column:

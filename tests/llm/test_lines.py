@@ -1,7 +1,9 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from ringload.llm.frames import Workspace
@@ -119,3 +121,19 @@ def test_no_step_runs_python_or_copies_the_rarity_table_into_rows(spark, monkeyp
     monkeypatch.setattr(Workspace, "save", lambda space, rows: plans.append(rows) or save(space, rows))
     dedup_lines(documents(spark, [(1, "a b c d e\na b c d")]))
     assert plans and not any(runs_python(rows) or " AS levels" in plan_of(rows) for rows in plans)
+
+
+def test_working_tables_are_written_without_dictionaries(spark, monkeypatch):
+    encodings, save = set(), Workspace.save
+
+    def save_and_inspect(space, rows):
+        table = save(space, rows)
+        for file in table.inputFiles():
+            stored = pq.read_metadata(urlparse(file).path).to_dict()
+            chunks = (chunk for group in stored["row_groups"] for chunk in group["columns"])
+            encodings.update(name for chunk in chunks for name in chunk["encodings"])
+        return table
+
+    monkeypatch.setattr(Workspace, "save", save_and_inspect)
+    dedup_lines(documents(spark, [(1, "a b c d e\na b c d\n" * 50)]))
+    assert "PLAIN" in encodings and not any("DICTIONARY" in name for name in encodings)
