@@ -12,6 +12,8 @@ from ringload.operators.estimates import hot_values
 from ringload.sources.local import local_frame
 
 BROADCAST_BYTES = 64 * 2**20
+# A hash table cannot spill, so a shuffle partition's share of a table is hashed only up to this size.
+_HASHED_BYTES = 32 * 2**20
 # Keys with at least this share of the rows are salted. There can be about a thousand of them at most.
 _HOT_SHARE = 0.001
 _SALT, _SALTS = "_salt", "_salts"
@@ -31,21 +33,23 @@ def look_up(rows: DataFrame, tables: Mapping[str, DataFrame], row_bytes: int) ->
     A table that is counted and found to fit in 64 MiB is broadcast. A larger one is joined by a shuffle
     in which each hot key is spread over as many tasks as its share of the rows calls for. Adaptive
     execution alone would not do: it measures compressed bytes, and misses a key with many similar rows.
+    Where a task's share of the table is small it is hashed, and the rows stream past it without being sorted.
 
     Args:
         row_bytes: an upper bound on the mean size of a row of any of the tables.
     """
     joined = rows
     for key, table in tables.items():
-        if table.count() * row_bytes <= BROADCAST_BYTES:
+        table_bytes = table.count() * row_bytes
+        if table_bytes <= BROADCAST_BYTES:
             joined = joined.join(F.broadcast(table), key, "left")
         else:
-            joined = _salted_join(joined, table, key, rows)
+            joined = _salted_join(joined, table, key, rows, table_bytes)
     added = [name for key, table in tables.items() for name in table.columns if name != key]
     return joined.select(*columns([*rows.columns, *added]))
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, sample_source: DataFrame) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, sample_source: DataFrame, table_bytes: int) -> DataFrame:
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Collected, so that both sides are sure to see the same estimates.
@@ -59,4 +63,6 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, sample_source: Dat
     salted = rows.join(salts, key, "left").withColumn(_SALT, F.spark_partition_id() % spread).drop(_SALTS)
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SALTS), F.lit(1)) - 1))
     copies = table.join(salts, key, "left").withColumn(_SALT, every_salt).drop(_SALTS)
+    if table_bytes <= tasks * _HASHED_BYTES:
+        copies = copies.hint("shuffle_hash")
     return salted.join(copies, [key, _SALT], "left").drop(_SALT)

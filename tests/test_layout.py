@@ -188,3 +188,12 @@ def test_a_size_partition_is_sorted_by_many_tasks_even_if_its_rows_are_identical
     assert users == sorted(users) and {(row["partition_count"], row["partition_id"]) for row in rows} == {(1, 0)}
     assert [row["row_position"] for row in rows] == list(range(1, 4001))
     assert max(pq.read_metadata(file).num_rows for file in (tmp_path / "out").rglob("part-*.parquet")) < 400
+
+
+def test_a_lookup_too_large_to_broadcast_does_not_sort_the_rows(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr("ringload.operators.lookup.BROADCAST_BYTES", 0)
+    rows = spark.range(4000, numPartitions=8).selectExpr("if(id % 2 = 0, 7, nullif(id % 1200, 1)) AS key")
+    found = look_up(rows, {"key": spark.range(1000).selectExpr("id AS key", "-id AS value")}, 64)
+    assert "ShuffledHashJoin" in physical_plan(found) and "Sort" not in physical_plan(found)
+    expected = [{**row, "value": -row["key"] if row["key"] in range(1000) else None} for row in dicts(rows)]
+    assert_same_rows(found, expected)
