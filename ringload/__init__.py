@@ -4,6 +4,7 @@ from ringload.operators.census import EVEN_KEYS, KeyCensus, take_census
 from ringload.plans.attempt import UnloadableRowsError
 from ringload.plans.chain import ChainError, ExportTask, run_chain
 from ringload.plans.exports import ExportResult, append_export, bulk_export
+from ringload.plans.fanout import append_to_tables
 from ringload.plans.manifest import read_manifest
 from ringload.plans.spec import SchemaError, TableSpec
 from ringload.session import build_session
@@ -29,6 +30,7 @@ __all__ = [
     "Throttle",
     "UnloadableRowsError",
     "append_export",
+    "append_to_tables",
     "build_session",
     "bulk_export",
     "read_manifest",

export_to_two_tables: shuffle once for both tables

Symptom: Exporting recommendations by user and by item shuffled over eight times the size of the input.
Evidence: On 39 MB of input each table shuffled nearly all rows (167 and 163 MB), although both keys contain user_id and item_id.
Fix: The new append_to_tables stages the rows once in buckets of the shared key columns, and each append picks its winners within the buckets; hot keys stay out of them and are still combined before a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 596 -> 638 s, shuffle 3.40 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 2.59 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 436 -> 235 MB; at 6 GB of input CPU 2626 -> 2226 s, shuffle 20.70 -> 9.60 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 16.22 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 805 -> 738 MB; with hot keys, at 1 GB of input CPU 610 -> 615 s, shuffle 2.96 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 2.48 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 436 -> 285 MB.

@@ -15,7 +15,8 @@ from ringload.jobs.common import (
     output_folder,
 )
 from ringload.operators.conform import encode_structs
-from ringload.plans.exports import append_export, bulk_export
+from ringload.plans.exports import bulk_export
+from ringload.plans.fanout import append_to_tables
 from ringload.plans.manifest import read_manifest
 from ringload.plans.spec import TableSpec
 from ringload.sources.delivery import Throttle
@@ -64,8 +65,7 @@ def export_by_user_and_by_item(spark: SparkSession, data_dir: str, out_dir: str
     """
     warehouse, recs = output_folder(spark, out_dir), input_dataset(spark, data_dir, "user_recs")
     by_user, by_item = (KeyedTable(spark, warehouse, spec) for spec in (RECS_BY_USER, RECS_BY_ITEM))
-    for table in (by_user, by_item):
-        append_export(recs, table, writers=None, order_by=("scored_at", "surface", "run_id", "score"))
+    append_to_tables(recs, [by_user, by_item], writers=None, order_by=("scored_at", "surface", "run_id", "score"))
     return by_item.read().select("item_id", "user_id", "surface", "run_id", "score")
 
 

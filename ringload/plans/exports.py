@@ -168,8 +168,8 @@ def append_export(
     count = buckets or (None if writers is None else writer_count(table.spark, writers))
 
     def write(attempt: Attempt) -> None:
-        spec = table.stored_spec
-        winners = winners_by_hash(attempt.rows, spec, order_by, source.unique)
+        spec, rows = table.stored_spec, attempt.rows
+        winners = rows if source.reduced_from else winners_by_hash(rows, spec, order_by, source.unique)
         if buckets:
             winners = repartition_into_buckets(winners, spec.primary_key, buckets)
         elif count:

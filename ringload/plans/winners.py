@@ -18,7 +18,12 @@ from ringload.sources.names import stored_name
 
 
 def winners_by_hash(
-    rows: DataFrame, spec: TableSpec, order_by: Sequence[str], unique: bool = False, within: Sequence[str] = ()
+    rows: DataFrame,
+    spec: TableSpec,
+    order_by: Sequence[str],
+    unique: bool = False,
+    within: Sequence[str] = (),
+    in_place: bool = False,
 ) -> DataFrame:
     """One row per key, with its ``_input_rows``. Each task reduces its own rows before the one shuffle.
 
@@ -27,11 +32,13 @@ def winners_by_hash(
     Args:
         unique: no key occurs twice, so nothing is shuffled.
         within: columns that part the rows into datasets, each with its own winners.
+        in_place: the rows are partitioned by some of the key's columns already, so nothing is shuffled.
     """
     keyed = floor_accepted(rows, spec.primary_key)
     if unique:
         return _with_floored_values(keyed.withColumn(INPUT_ROWS, F.lit(1).cast("long")), spec)
-    return _with_floored_values(reduce_accepted(keyed, [*within, *spec.primary_key], _ranking(spec, order_by)), spec)
+    winners = reduce_accepted(keyed, [*within, *spec.primary_key], _ranking(spec, order_by), in_place)
+    return _with_floored_values(winners, spec)
 
 
 def winners_by_token(

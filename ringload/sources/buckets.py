@@ -15,10 +15,13 @@ from ringload.functions.columns import quoted
 from ringload.sources.storage import StoragePath
 
 
-def write_buckets(writer: DataFrameWriter, folder: StoragePath, key: Sequence[str], buckets: int) -> None:
-    """Finish a write into a new folder. Each task leaves one file, sorted by key, for each bucket that it holds."""
+def write_buckets(
+    writer: DataFrameWriter, folder: StoragePath, key: Sequence[str], buckets: int, sort: bool = True
+) -> None:
+    """Finish a write into a new folder. Each task leaves one file per bucket that it holds, by key if ``sort``."""
+    bucketed = writer.bucketBy(buckets, *key)
     with _catalog_entry(folder.spark) as name:
-        writer.bucketBy(buckets, *key).sortBy(*key).saveAsTable(name, "parquet", path=str(folder))
+        (bucketed.sortBy(*key) if sort else bucketed).saveAsTable(name, "parquet", path=str(folder))
 
 
 def read_buckets(folder: StoragePath, schema: StructType, key: Sequence[str], buckets: int) -> DataFrame:

@@ -38,8 +38,8 @@ class Dataset:
         unique: whether no two rows have the same key in the table.
         marker: a folder beside the input that also says it is exported (see :meth:`marked_in_place`).
         versions: for each step, the version that its caller gave it.
-        reduced_from: if the rows are what ``winners_by_hash`` made of a dataset, that dataset's columns. Only the
-            days of a series are of this kind.
+        reduced_from: if the rows are what ``winners_by_hash`` made of a dataset, that dataset's columns. Only
+            ``append_by_day`` and ``append_to_tables`` make datasets of this kind.
     """
 
     name: str
