label_licenses: search only the texts that can hold a license

Symptom: Labelling licenses took 237 CPU seconds per GB, although few documents carry a license wording.
Evidence: On 0.51 GB, one scan spent 72 JVM seconds cutting every text into k-grams for 21,297 diagonals, and a second spent 43 splitting the same texts again to count words.
Fix: One scan with a cheaper split counts the words and rules out texts that lack too many words of every template; only the rest are saved and go through the same diagonal voting.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 617 -> 227 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.67 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 5361 -> 865 s, shuffle 0.15 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.71 GB, longest task 65 -> 20 s, peak JVM execution memory of a task 76 -> 70 MB; with hot keys, at 0.6 GB of input CPU 262 -> 220 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.20 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -7,11 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringload.functions.columns import column
-from ringload.llm.frames import text_of
+from ringload.llm.frames import keep, text_of
 from ringload.llm.license_templates import NOTICES, PHRASES, Template
 
-# Words are runs of anything but ASCII controls, spaces, punctuation and capitals, which are lower-cased first.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are runs of anything but ASCII controls, spaces and punctuation. These are listed one by one, because Java
+# looks single characters up in a table but tries ranges in turn.
+_SEPARATORS = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
+_MIN_SIMILARITY = 0.8
+# Screening a text costs by the length of the templates. It does not pay where they are this many times as long.
+_SCREEN_RATIO = 8
 # The k-grams of the templates are broadcast only up to this much template text.
 _BROADCAST_CHARS = 2_000_000
 _DOCUMENT = ["doc_id", "text_hash"]
@@ -19,7 +23,7 @@ _DOCUMENT = ["doc_id", "text_hash"]
 
 def license_words(text: Column) -> Column:
     """The words of a text, with A to Z lower-cased."""
-    return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(_WORD), 0)
+    return _words(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def find_license_spans(
@@ -27,7 +31,7 @@ def find_license_spans(
     templates: Sequence[Template] = (*PHRASES, *NOTICES),
     gram_words: int = 3,
     max_drift: int = 4,
-    min_similarity: float = 0.8,
+    min_similarity: float = _MIN_SIMILARITY,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -85,19 +89,61 @@ def scan_licenses(
     """One row per input row: ``doc_id``, ``n_words``, and its ``spans`` of :func:`find_license_spans` in order.
 
     A null text has no word and no span. Rows that share an id, or have none, each get the spans of their own text.
+    The call reads the documents once, to count their words and to rule out the texts that lack too many words of every
+    template. It saves the counts and the remaining texts, and only these are cut into k-grams.
     """
+    screened = keep(_screened(documents, templates, id_col, text_col))
+    candidates, ruled_out = screened.where(F.isnotnull("text")), screened.where(F.isnull("text"))
     span = F.struct("first_word", "last_word", "label", "exact", "similarity")
     found = (
-        find_license_spans(documents, templates, id_col=id_col, text_col=text_col)
+        find_license_spans(candidates, templates)
         .groupBy(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"))
         .agg(F.sort_array(F.collect_list(span)).alias("spans"))
     )
-    # Lower-casing changes no count, so it is enough to let capitals be part of words.
-    n_words = F.regexp_count(text_of(text_col), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).cast("long")
-    rows = documents.select(*_identity(id_col, text_col), n_words.alias("n_words"))
     same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash"))
+    searched = candidates.select(*_identity("doc_id", "text"), "n_words").join(found, same, "left")
     no_spans = F.array().cast(found.schema["spans"].dataType)
-    return rows.join(found, same, "left").select("doc_id", "n_words", F.coalesce("spans", no_spans).alias("spans"))
+    return searched.select("doc_id", "n_words", F.coalesce("spans", no_spans).alias("spans")).union(
+        ruled_out.select("doc_id", "n_words", no_spans)
+    )
+
+
+def _screened(documents: DataFrame, templates: Sequence[Template], id_col: str, text_col: str) -> DataFrame:
+    """Each row's ``doc_id`` and ``n_words``, and its ``text`` unless it cannot hold a span.
+
+    A template's word that stands nowhere in a text agrees in none of its spans, which bounds their similarity.
+    """
+
+    def wording(template: Template) -> Column:
+        least = F.lit(1.0 if template.exact else _MIN_SIMILARITY)
+        return F.struct(_caseless_words(F.lit(template.text)).alias("words"), least.alias("least"))
+
+    def within_reach(wanted: Column) -> Column:
+        length, missing = F.size(wanted["words"]), F.size(F.array_except(wanted["words"], "present"))
+        return F.try_divide(length - missing, length) >= wanted["least"]
+
+    wordings = F.array(*map(wording, templates))
+    pays = F.octet_length("text") >= sum(len(template.text) for template in templates) // _SCREEN_RATIO
+    present = F.when(pays, F.array_intersect("words", F.array_distinct(F.flatten(wordings["words"]))))
+    candidate = F.isnull("present") | F.exists(wordings, within_reach)
+    return (
+        documents.select(column(id_col).alias("doc_id"), text_of(text_col).alias("text"))
+        .withColumn("words", _caseless_words(F.col("text")))
+        .withColumns({"n_words": F.size("words").cast("long"), "present": present})
+        .select("doc_id", "n_words", F.when(candidate, F.col("text")).alias("text"))
+    )
+
+
+def _caseless_words(text: Column) -> Column:
+    """A cheaper, coarser :func:`license_words`: there are as many, and those that are equal there are equal here.
+
+    Capitals, unlike small letters, do not depend on their neighbours. The collation keeps the JVM's locale out.
+    """
+    return _words(F.upper(text.cast("string collate UNICODE")).cast("string"))
+
+
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(text, _SEPARATORS), "")
 
 
 def _most_specific(spans: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from ringload.llm import licenses
 from ringload.llm.license_templates import NOTICES, Template
 from ringload.llm.licenses import find_license_spans, scan_licenses
 from tests.llm.samples import documents, odd_rows, prose, runs_python
@@ -92,6 +94,73 @@ def test_a_restrictive_notice_gets_only_its_own_label(spark):
     assert [{span.label for span in row.spans} for row in scanned] == [*({label} for label in notices), set(notices)]
 
 
+def assert_screen_loses_nothing(spark, rows, *templates):
+    texts, fields = documents(spark, rows), ["first_word", "last_word", "label", "exact", "similarity"]
+    scanned = scan_licenses(texts, *templates).collect()
+    everywhere = find_license_spans(texts, *templates).select("doc_id", *fields).collect()
+    assert everywhere and {(r.doc_id, *span) for r in scanned for span in r.spans} == set(map(tuple, everywhere))
+    assert Counter(r[:2] for r in scanned) == Counter((i, len(plain_words(text))) for i, text in rows)
+
+
+def test_a_scan_reads_once_and_searches_only_texts_with_enough_of_a_template(spark, monkeypatch):
+    searched, rows_read = [], spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def recording(texts, *arguments, **options):
+        searched.append(texts)
+        return find_license_spans(texts, *arguments, **options)
+
+    monkeypatch.setattr(licenses, "find_license_spans", recording)
+    filler = prose(random.Random(3), 200)
+    endings = ["", "the source of this software is free to use", "license MIT under the", "under the MIT license"]
+    texts = documents(spark, [(number, f"{filler} {ending}") for number, ending in enumerate(endings)])
+    scanned = scan_licenses(texts.mapInArrow(counting, texts.schema)).collect()
+    assert [row.doc_id for row in scanned if row.spans] == [3] and rows_read.value == len(scanned) == 4
+    assert sorted(row.doc_id for row in searched[0].collect()) == [2, 3]
+
+
+def test_notices_at_the_edge_of_the_similarity_pass_the_screen(spark):
+    chance = random.Random(4)
+    filler, texts = prose(chance, 80), []
+    for words in (plain_words(notice.text) for notice in NOTICES):
+        for lost in range(len(words) // 5 + 2):
+            place = chance.randrange(len(words) - lost + 1)
+            texts += [words[lost:], [*words[:place], *["x"] * lost, *words[place + lost :]]]
+    rows = [(100 + n, f"{filler} Straße {' '.join(words).title()}") for n, words in enumerate(texts)]
+    assert_screen_loses_nothing(spark, [*odd_rows(), *rows, rows[0], (100, filler), (None, rows[0][1])])
+
+
+def test_the_screen_depends_on_neither_alphabet_nor_locale(spark):
+    # Made up: wordings whose letters change with their neighbours or the locale, and every character inside a word.
+    templates = [Template("el", "ΟΡΟΙ ΤΗΣ ΑΔΕΙΑΣ", exact=True), Template("en", "in its license", exact=True)]
+    characters = " ".join(f"a{chr(code)}b" for code in range(0x20000) if not 0xD800 <= code < 0xE000)
+    rows = list(enumerate(["ΟΡΟΙ ΤΗΣ.ΑΔΕΙΑΣ.Α", "é in its license", "é IN ITS LICENSE", "ın its license", characters]))
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr"))
+    try:
+        assert_screen_loses_nothing(spark, rows, templates)
+    finally:
+        locale.setDefault(usual)
+
+
+def test_broken_utf8_hides_no_phrase(spark):
+    # Made up: a text with sequences that are cut off before a space.
+    broken = b"caf\xc3 \xe2\x82 \xf0 " * 30 + b"under the MIT license \xff"
+    texts = spark.range(1).withColumn("body", F.lit(broken).cast("string"))
+    (row,) = scan_licenses(texts, id_col="id", text_col="body").collect()
+    assert (row.n_words, [(span.first_word, span.label) for span in row.spans]) == (95, [(90, "mit")])
+
+
+def test_a_scan_refuses_a_template_without_words_even_if_no_text_could_match(spark):
+    with pytest.raises(Exception, match="a template needs 3 words"):
+        scan_licenses(documents(spark, [(1, "a b c")]), [Template("none", "--")]).collect()
+
+
 def test_a_template_shorter_than_a_gram_is_refused(spark):
     with pytest.raises(Exception, match="a template needs 3 words"):
         find_license_spans(documents(spark, [(1, "a b c")]), [Template("gpl", "GPL v3")]).collect()
