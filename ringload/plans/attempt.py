@@ -1,5 +1,7 @@
 """One try at turning a dataset into a batch of a table."""
 
+import hashlib
+import json
 import logging
 from collections.abc import Callable
 from dataclasses import replace
@@ -49,20 +51,27 @@ class Attempt:
     Args:
         staged: whether the rows will be staged as runs and delivered, which a later attempt can continue.
         name: the batch's name, if it is to follow batches that are not yet committed.
+        reusable: whether the rows need not be written again if an earlier attempt has (see :meth:`take_over`).
 
     Attributes:
         schema: the dataset's columns.
         rows: its rows under their stored names, judged or all loadable (see :mod:`ringload.operators.routing`).
-        fingerprint: if ``staged``, the dataset's, taken before its files were listed for reading.
+        fingerprint: if ``staged`` or ``reusable``, the dataset's, taken before its files were listed for reading.
         built: the token ranges whose runs this attempt has written.
         sent: those that it has delivered.
     """
 
     def __init__(
-        self, source: Dataset, table: KeyedTable, quarantine: bool, staged: bool = False, name: str | None = None
+        self,
+        source: Dataset,
+        table: KeyedTable,
+        quarantine: bool,
+        staged: bool = False,
+        name: str | None = None,
+        reusable: bool = False,
     ):
         self.name = name or table.new_batch_name()
-        self.fingerprint = source.fingerprint() if staged else None
+        self.fingerprint = source.fingerprint() if staged or reusable else None
         self.rows, self._rejected = source.load()
         self.schema = source.reduced_from or self.rows.schema
         table.check(self.schema)
@@ -83,6 +92,26 @@ class Attempt:
         self._fields = [StructField(stored_name(field.name), field.dataType) for field in self.schema]
         self._batch = Batch(self.name, source.name, [field.name for field in self._fields], [], awaits_marker=True)
 
+    def take_over(self, options: list) -> bool:
+        """Use the files of an attempt that stopped before its marker, and say whether there was one.
+
+        It must have had the same fingerprint and the same ``options``: all else that decides what the files hold.
+        """
+        if self.fingerprint is None:
+            return False
+        source, table = self._source, self._table
+        made_from = json.dumps([self.fingerprint, self.schema.json(), source.screened, source.unique, options])
+        recipe, unmarked = hashlib.sha256(made_from.encode()).hexdigest(), table.unmarked_batches(source.name)
+        self._batch = replace(self._batch, recipe=recipe)
+        earlier = next((batch for batch in table.batches() if batch.name in unmarked and batch.recipe == recipe), None)
+        if earlier is None:
+            return False
+        totals = Totals(earlier.accepted_rows, earlier.stored_rows, None)
+        self._record(totals, folders=earlier.folders, buckets=earlier.buckets)
+        if self._carries_rejects:
+            self._copy_rejects(table.quarantine_folder(earlier.name))
+        return True
+
     def planned_write(
         self, winners: DataFrame, ranges: int | None = None, buckets: int | None = None
     ) -> Callable[[], None]:
@@ -174,7 +203,10 @@ class Attempt:
         elif rejects.is_under(self._table.path):
             rejects.move_to(quarantine)
         else:
-            self._write_quarantine(self._table.spark.read.schema(self._carried_schema()).parquet(str(rejects)))
+            self._copy_rejects(rejects)
+
+    def _copy_rejects(self, folder: StoragePath) -> None:
+        self._write_quarantine(self._table.spark.read.schema(self._carried_schema()).parquet(str(folder)))
 
     def _write_quarantine(self, rejected: DataFrame) -> None:
         # Rejects are few; without the rebalance every input file would leave a tiny file of them.

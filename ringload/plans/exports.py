@@ -152,7 +152,9 @@ def append_export(
 ) -> ExportResult:
     """Upsert a dataset through a fixed number of writers, the gentle way to update a table in use.
 
-    Keys that the dataset lacks keep their rows, and columns that it lacks keep their values.
+    Keys that the dataset lacks keep their rows, and columns that it lacks keep their values. If the export stops when
+    only its marker is missing, the next call keeps the files, provided that the source's fingerprint and the options
+    that shape them are unchanged.
 
     Args:
         writers: how many tasks write at once; by default ``spark.cassandra.write.cores``, or else ten.
@@ -168,6 +170,8 @@ def append_export(
     count = buckets or (None if writers is None else writer_count(table.spark, writers))
 
     def write(attempt: Attempt) -> None:
+        if attempt.take_over([list(order_by), quarantine, buckets, count]):
+            return
         spec, rows = table.stored_spec, attempt.rows
         winners = rows if source.reduced_from else winners_by_hash(rows, spec, order_by, source.unique)
         if buckets:
@@ -176,7 +180,7 @@ def append_export(
             winners = repartition_for_writers(winners, count)
         attempt.planned_write(winners, buckets=buckets)()
 
-    result = _export(source, table, quarantine, write, written_at)
+    result = _export(source, table, quarantine, write, written_at, reusable=table.keeps_files)
     return result if result.skipped else replace(result, writers=count)
 
 
@@ -192,12 +196,13 @@ def _export(
     write: Callable[[Attempt], None],
     written_at: datetime | None,
     staged: bool = False,
+    reusable: bool = False,
 ) -> ExportResult:
     with table.turn():
         if table.is_exported(source.name) or (source.marker and source.marker.exists()):
             logger.info("%s is in %s already", source.name, table.spec.qualified_name)
             return ExportResult()
-        attempt = Attempt(source, table, quarantine, staged)
+        attempt = Attempt(source, table, quarantine, staged, reusable=reusable)
         created = table.define(attempt.schema)
         run_together(table.spark, lambda: write(attempt), attempt.write_screened_rejects)
         return ExportResult(attempt.commit(written_at), created, attempt.built, attempt.sent)

@@ -89,7 +89,7 @@ class Dataset:
     def transform(self, step: Callable[[DataFrame], DataFrame], version: str | None = None) -> Dataset:
         """Apply ``step`` to the rows that have not been rejected.
 
-        A stopped bulk export is continued only under the same ``version``, so change it with the step.
+        A stopped export is continued only under the same ``version``, so change it with the step.
         """
 
         def load() -> Screened:

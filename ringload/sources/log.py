@@ -20,6 +20,7 @@ class Batch:
         receipts: the folder of the delivered runs' receipts, relative to the table.
         replaces: earlier batches that a compaction has merged into this one, or stopped tries at its export.
         awaits_marker: whether the batch counts as finished only once it is sealed.
+        recipe: a digest of the input and the options of an append, if another try could use its files.
     """
 
     name: str
@@ -35,6 +36,7 @@ class Batch:
     receipts: str | None = None
     replaces: list[str] = field(default_factory=list)
     awaits_marker: bool = False
+    recipe: str | None = None
 
 
 def rows_folder(batch_name: str) -> str:

@@ -253,6 +253,60 @@ def test_a_stop_at_any_step_leaves_no_marker_and_doubles_nothing(source, table,
     assert table.written_keys().count() == len(STORED)
 
 
+def _stop_before_marker(monkeypatch, source, table, **options):
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(table, "mark_exported", _stop)
+        append_export(source, table, **options)
+
+
+@pytest.mark.parametrize("buckets", [None, 2])
+def test_a_chain_finishes_an_unmarked_append_without_writing_it_again(spark, source, table, monkeypatch, buckets):
+    for _ in range(2):
+        _stop_before_marker(monkeypatch, source, table, buckets=buckets)
+    table = KeyedTable(spark, table.path.parent.parent, SPEC)
+    monkeypatch.setattr(table, "write_rows", _stop)
+    report = run_chain([ExportTask("rows", source, table, export=partial(append_export, buckets=buckets))])
+    assert report.wrote("rows") and report.results["rows"].accepted_rows == 4 and table.is_exported(source.name)
+    assert [batch.buckets for batch in table.live_batches()] == [buckets]
+    assert tuples(table.read()) == STORED and tuples(table.quarantine()) == [("lost", None, "null_key")] * 2
+
+
+def test_an_empty_unmarked_append_is_finished(source, table, monkeypatch):
+    empty = source.transform(lambda rows: rows.limit(0), "1")
+    _stop_before_marker(monkeypatch, empty, table)
+    assert not append_export(empty, table).skipped
+    assert table.read().count() == table.quarantine().count() == 0
+
+
+def test_a_finished_append_counts_as_written_by_its_last_try(source, frame, table, monkeypatch):
+    _stop_before_marker(monkeypatch, source, table, written_at=datetime(2025, 3, 1))
+    append_export(frame("between", [("z", 1), ("z", 9)]), table, written_at=datetime(2025, 3, 2))
+    append_export(source, table, written_at=datetime(2025, 3, 3))
+    expected = [*((*row, datetime(2025, 3, 3)) for row in STORED), ("z", 9, datetime(2025, 3, 2))]
+    assert tuples(table.read(write_times=True)) == expected
+
+
+def test_an_unmarked_append_is_written_again_if_its_rows_may_differ(spark, source, table, tmp_path, monkeypatch):
+    def retried(first, second, **options):
+        own = KeyedTable(spark, str(tmp_path / f"warehouse{len(list(tmp_path.iterdir()))}"), SPEC)
+        _stop_before_marker(monkeypatch, first, own)
+        append_export(second, own, **options)
+        return tuples(own.read().where("id = 1").select("label"))
+
+    def labelled(text, version):
+        return source.transform(lambda rows: rows.withColumn("label", F.lit(text)), version)
+
+    ranked = source.transform(lambda rows: rows.withColumn("rank", F.col("label") == "a"), "1")
+    assert retried(ranked, ranked, order_by=["rank"]) == [("a",)]
+    assert retried(labelled("old", "1"), labelled("new", "2")) == [("new",)]
+    assert retried(labelled("old", None), labelled("new", None)) == [("new",)]
+
+    _stop_before_marker(monkeypatch, source, table)
+    local_frame(spark, [("c", 1)], COLUMNS).write.mode("overwrite").parquet(str(source.location))
+    append_export(source, table)
+    assert tuples(table.read()) == [("c", 1)] and table.quarantine().count() == 0
+
+
 def test_an_export_after_its_marker_was_removed_upserts(frame, table):
     append_export(frame("feed", [("a", 1), ("a", 2)]), table, writers=None)
     _local(table.marker("feed")).unlink()
